@@ -1,0 +1,52 @@
+"""Folder trees of raw deliveries, read into the same shapes as the tables `file_lines` and `workbooks`."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from gridloom import schemas
+from gridloom.functions import named
+from gridloom.sources.filesystem import Location
+from gridloom.workspace import materialize
+
+
+def read_lines(spark: SparkSession, folder: str, subfolder: str = "", names: str = "*.{csv,json}") -> DataFrame:
+    """Every line of the matching files below `subfolder`, with its path within `folder` and its number from 0.
+
+    Spark's CSV reader can neither skip a preamble nor take a different header in each file, so lines are
+    numbered here and split later. Large files are still read in parallel blocks: a line's number is its
+    position in its block plus the lengths of the blocks before.
+    """
+    text = spark.read.schema("line string").text(f"{folder}/{subfolder}", recursiveFileLookup=True, pathGlobFilter=names)
+    lines = materialize(
+        text.select(
+            "line",
+            *named(
+                path=relative_path(spark, folder),
+                block="_metadata.file_block_start",
+                position="monotonically_increasing_id()",
+            ),
+        )
+    )
+    earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(*named(first_position="min(position)", length="count(*)"))
+        .withColumn("lines_before", F.sum("length").over(earlier_blocks))
+    )
+    line_no = F.expr("coalesce(lines_before, 0) + position - first_position")
+    return schemas.conform(lines.join(blocks, ["path", "block"]).withColumn("line_no", line_no), schemas.FILE_LINES)
+
+
+def read_files(spark: SparkSession, folder: str, subfolder: str = "", names: str = "*") -> DataFrame:
+    """Path within `folder` and content of the matching files below `subfolder`. `path` alone reads no content."""
+    files = spark.read.load(f"{folder}/{subfolder}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    return files.select(relative_path(spark, folder).alias("path"), "content")
+
+
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path, within `folder`, of the file from which a row is being read."""
+    encoded = F.regexp_replace("_metadata.file_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    # Spark percent-encodes the path but leaves "+" as it is, which url_decode would turn into a space.
+    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    root = Location(spark, folder).absolute_path().rstrip("/") + "/"
+    return F.substr(absolute, F.lit(len(root) + 1))

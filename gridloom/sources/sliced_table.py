@@ -1,0 +1,111 @@
+"""A partitioned Parquet table that takes upserts safely.
+
+    {root}/version=…/[{column}=…/]bucket=…/*.parquet
+    {root}/_manifests/                         the versions that hold each slice now
+
+A slice is one partition folder. A change rewrites only the slices that it touches, as a new version, and then
+moves the manifest. Unlike a dynamic partition overwrite, there is no moment at which a stop would lose rows.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridloom import schemas
+from gridloom.sources.filesystem import Location, Manifest
+
+# A column to divide by is expected to have about this many values, as weather years do.
+_VALUES_PER_DIVISION = 32
+
+
+@dataclass(frozen=True)
+class SlicedTable:
+    """A table at `root`, divided by the integer columns `divide_by` and by a hash bucket of `bucket_by`.
+
+    The number of buckets is fixed by the first write. By default it gives about one slice per core.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: schemas.Schema
+    bucket_by: Sequence[str]
+    divide_by: Sequence[str] = ()
+    buckets: int | None = None
+
+    def exists(self) -> bool:
+        return self._manifest().number > 0
+
+    def bucket_count(self) -> int:
+        divisions = _VALUES_PER_DIVISION ** len(self.divide_by)
+        by_cores = math.ceil(self.spark.sparkContext.defaultParallelism / divisions)
+        return self._manifest().content.get("buckets") or self.buckets or by_cores
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch of a stream was already applied, as it may be when a restart replays it."""
+        return batch_id <= self._manifest().content.get("batch_id", -1)
+
+    def slices_of(self, rows: DataFrame) -> list[str]:
+        """The stored slices into which the given rows fall."""
+        manifest = self._manifest()
+        if not manifest.content.get("slices"):
+            return []
+        touched = self._bucketed(rows).select(*self._folders).distinct().collect()
+        names = ("/".join(f"{column}={row[column]}" for column in self._folders) for row in touched)
+        return sorted(name for name in names if name in manifest.content["slices"])
+
+    def read(self, slices: Sequence[str] | None = None) -> DataFrame:
+        """The whole table or some slices, as they are now. Later writes do not change the returned frame."""
+        stored = self._manifest().content.get("slices", {})
+        wanted = stored if slices is None else slices
+        paths = [f"{self.root}/version={version}/{name}" for name in wanted for version in stored.get(name, [])]
+        if not paths:
+            return schemas.conform(self.spark.range(0).limit(0), self.schema)
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.root)
+        return reader.parquet(*paths).select(*self.schema)
+
+    def replace(self, slices: Sequence[str], rows: DataFrame, batch_id: int | None = None) -> list[str]:
+        """Drop `slices` from the table and add `rows` to it, in one step. Returns the slices written."""
+        manifest = self._manifest()
+        version = manifest.new_version()
+        folder = f"{self.root}/version={version}"
+        bucketed = self._bucketed(schemas.conform(rows, self.schema))
+        bucketed.hint("rebalance", *self._folders).write.partitionBy(*self._folders).parquet(folder)
+
+        written = Location(self.spark, folder).find("/".join(f"{column}=*" for column in self._folders))
+        dropped = set(slices)
+        stored = {name: versions for name, versions in manifest.content.get("slices", {}).items() if name not in dropped}
+        stored.update({name: [*stored.get(name, []), version] for name in written})
+        progress = {} if batch_id is None else {"batch_id": batch_id}
+        manifest.commit({**manifest.content, **progress, "buckets": self.bucket_count(), "slices": stored})
+        return written
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> list[str]:
+        return self.replace([], rows, batch_id)
+
+    def merge(
+        self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+    ) -> list[str]:
+        """Upsert: `reduce` gets the touched slices together with `changes`, and returns what they become."""
+        slices = self.slices_of(changes)
+        together = self.read(slices).unionByName(schemas.conform(changes, self.schema))
+        return self.replace(slices, reduce(together), batch_id)
+
+    def unused_folders(self) -> list[str]:
+        """Version folders that the table no longer needs. They can be removed once no job reads or writes it."""
+        used = {version for versions in self._manifest().content.get("slices", {}).values() for version in versions}
+        found = Location(self.spark, self.root).find("version=*")
+        return [f"{self.root}/{name}" for name in found if name.removeprefix("version=") not in used]
+
+    @property
+    def _folders(self) -> tuple[str, ...]:
+        return (*self.divide_by, "bucket")
+
+    def _manifest(self) -> Manifest:
+        return Manifest.latest(self.spark, self.root)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        typed = ", ".join(f"CAST({name} AS {self.schema[name]})" for name in self.bucket_by)
+        return rows.withColumn("bucket", F.expr(f"pmod(xxhash64({typed}), {self.bucket_count()})"))
