@@ -1,0 +1,189 @@
+"""The numerical step of a capacity expansion, run inside a task for one network and weather year.
+
+`gridloom.operators.expansion` states the problem as tables. In arrays it reads
+
+    min   cost · level + size_cost · size
+    with  now @ level[t] + before @ level[t - 1] = target[t]      where t - 1 wraps around within each period
+          0 <= level[t, j] <= fixed[t, j] + per_mw[t, j] * size[size_of[j]]
+          0 <= size <= size_max
+
+and is minimised with Mehrotra's predictor-corrector steps. An hour touches only its neighbours and the few sizes,
+so a step is one cyclic reduction over the hours and one small dense solve: its work is linear in the hours.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+
+from gridloom.tasks import ship_module
+
+ship_module(__name__)
+
+_GOAL = 1e-10
+_MAX_STEPS = 300
+# Below this error, rounding rather than the method limits progress, and a few steps without any end the search.
+_ROUNDING_FLOOR, _IDLE_STEPS = 1e-6, 3
+# Both keep the equations solvable where several solutions tie. They bend the path, not the optimum.
+_DAMPING, _PIVOT_BOOST = 1e-7, 1e-13
+_SHARE_TO_BOUNDARY = 0.99
+
+
+class Optimum(NamedTuple):
+    """`price` is the marginal cost of each target; `error` is the worst of relative gap and infeasibility."""
+
+    level: np.ndarray
+    size: np.ndarray
+    price: np.ndarray
+    error: float
+
+
+@dataclass
+class Problem:
+    """The arrays above, in units in which peak demand and a typical hourly cost are near 1."""
+
+    cost: np.ndarray
+    fixed: np.ndarray
+    per_mw: np.ndarray
+    size_of: np.ndarray
+    now: np.ndarray
+    before: np.ndarray
+    target: np.ndarray
+    period_starts: np.ndarray
+    size_cost: np.ndarray
+    size_max: np.ndarray
+
+    def __post_init__(self) -> None:
+        periods = self._by_period(np.arange(len(self.cost)))
+        self._previous, self._next = (np.concatenate([np.roll(hours, by) for hours in periods]) for by in (1, -1))
+        self._owner = np.eye(len(self.size_cost))[self.size_of]
+
+    def minimize(self) -> Optimum:
+        """The best point reached. Its error stays large if the problem has no solution."""
+        best, idle = None, 0
+        with suppress(np.linalg.LinAlgError), np.errstate(all="ignore"):
+            for point in islice(self._path(), _MAX_STEPS):
+                best, idle = (point, 0) if best is None or point.error < best.error else (best, idle + 1)
+                if not _GOAL < point.error < np.inf or (best.error < _ROUNDING_FLOOR and idle >= _IDLE_STEPS):
+                    break
+        return best
+
+    def _path(self) -> Iterator[Optimum]:
+        """Points ever closer to the optimum. Levels and sizes form one vector, between a floor and a roof."""
+        cost, room = self._join(self.cost, self.size_cost), self._join(self.fixed, self.size_max) + 1e-12
+        point, price = np.full_like(cost, 0.1), np.zeros_like(self.target)
+        slack = np.maximum(room - self._room_used(point), 0.1)
+        floor_price, roof_price = abs(cost) + 1, 1 / slack
+        while True:
+            unmet = self.target - self._balance(self._split(point)[0])
+            unused = room - self._room_used(point) - slack
+            earned = self._join(self._worth(price), self._per_size(self.per_mw * self._split(roof_price)[0]))
+            unpaid = cost - earned - floor_price + roof_price
+            gap = point @ floor_price + slack @ roof_price
+            errors = gap / (len(self.cost) + abs(cost @ point)), unmet, unused, unpaid / (1 + abs(cost))
+            yield Optimum(*self._split(point), price, max(abs(error).max() for error in errors))
+
+            direction = self._newton(floor_price / point + _DAMPING, roof_price / slack)
+            floor_aim = roof_aim = 0
+            for _ in ("predictor", "corrector"):
+                floor_pull = floor_aim / point - floor_price
+                roof_pull = (roof_aim - roof_price * unused) / slack - roof_price
+                d_point, d_price = direction(floor_pull - roof_pull - unpaid, roof_pull, unmet)
+                d_used = self._room_used(d_point)
+                d_slack = unused - d_used
+                d_floor, d_roof = floor_pull - floor_price * d_point / point, roof_pull + roof_price * d_used / slack
+                primal, dual = _step(d_point / point, d_slack / slack), _step(d_floor / floor_price, d_roof / roof_price)
+                primals = point + primal * d_point, slack + primal * d_slack
+                duals = floor_price + dual * d_floor, roof_price + dual * d_roof
+                centre = (sum(map(np.dot, primals, duals)) / gap) ** 3 * gap / (2 * len(point))
+                floor_aim, roof_aim = centre - d_point * d_floor, centre - d_slack * d_roof
+            (point, slack), (floor_price, roof_price), price = primals, duals, price + dual * d_price
+
+    def _newton(self, floor_stiffness: np.ndarray, roof_stiffness: np.ndarray) -> Callable:
+        """Factorise a step's equations by eliminating first the levels, then the prices, which leaves the sizes."""
+        (floor, size_floor), (roof, size_roof) = self._split(floor_stiffness), self._split(roof_stiffness)
+        give = 1 / (floor + roof)
+        drag = give * roof * self.per_mw
+        diagonal = _hourly(give, self.now, self.now) + _hourly(give[self._previous], self.before, self.before)
+        diagonal *= 1 + _PIVOT_BOOST * np.eye(len(self.now))
+        rings = list(map(_ring_solver, self._by_period(diagonal), self._by_period(_hourly(give, self.now, self.before))))
+
+        def solve_hours(values: np.ndarray) -> np.ndarray:
+            return np.concatenate([solve(part) for solve, part in zip(rings, self._by_period(values))])
+
+        border = _hourly(drag, self.now, self._owner.T) + _hourly(drag[self._previous], self.before, self._owner.T)
+        response = solve_hours(border)
+        coupling = np.diag(self._per_size(drag * floor * self.per_mw) + size_floor + size_roof)
+        coupling += np.tensordot(border, response, ([0, 1], [0, 1]))
+
+        def direction(pull: np.ndarray, roof_pull: np.ndarray, unmet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pull, size_pull = self._split(pull)
+            size_pull = size_pull + self._per_size(self.per_mw * self._split(roof_pull)[0] + drag * pull)
+            at_same_sizes = solve_hours((unmet - self._balance(give * pull))[..., None])[..., 0]
+            d_size = np.linalg.solve(coupling, size_pull + np.tensordot(at_same_sizes, border, 2))
+            d_price = at_same_sizes - response @ d_size
+            return self._join(give * (self._worth(d_price) + pull) + drag * d_size[self.size_of], d_size), d_price
+
+        return direction
+
+    def _balance(self, levels: np.ndarray) -> np.ndarray:
+        return levels @ self.now.T + (levels @ self.before.T)[self._previous]
+
+    def _worth(self, prices: np.ndarray) -> np.ndarray:
+        return prices @ self.now + prices[self._next] @ self.before
+
+    def _room_used(self, vector: np.ndarray) -> np.ndarray:
+        levels, sizes = self._split(vector)
+        return self._join(levels - self.per_mw * sizes[self.size_of], sizes)
+
+    def _per_size(self, hourly: np.ndarray) -> np.ndarray:
+        return hourly.sum(axis=0) @ self._owner
+
+    def _by_period(self, hourly: np.ndarray) -> list[np.ndarray]:
+        return np.split(hourly, self.period_starts[1:])
+
+    def _split(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return vector[: self.cost.size].reshape(self.cost.shape), vector[self.cost.size :]
+
+    def _join(self, levels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.concatenate([levels.ravel(), sizes])
+
+
+def _step(*relative_changes: np.ndarray) -> float:
+    """The longest step, at most 1, that keeps everything positive."""
+    return 1 / max(1, *(-change.min() / _SHARE_TO_BOUNDARY for change in relative_changes))
+
+
+def _hourly(weights: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left @ diag(weights[t]) @ right.T` for every hour."""
+    return np.tensordot(weights, left.T[:, :, None] * right.T[:, None, :], 1)
+
+
+def _ring_solver(diagonal: np.ndarray, to_next: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A solver for a symmetric ring of blocks, which halves the ring by eliminating every second block."""
+    if len(diagonal) == 1 or not to_next.any():
+        root = np.linalg.inv(np.linalg.cholesky(diagonal + to_next + to_next.mT))
+        return lambda values: root.mT @ (root @ values)
+    odd = len(diagonal) // 2
+    after = (np.arange(odd) + 1) % (len(diagonal) - odd)
+    root = np.linalg.inv(np.linalg.cholesky(diagonal[1::2]))
+    back, forth = root @ to_next[0::2][:odd].mT, root @ to_next[1::2]
+    kept, kept_to_next = diagonal[0::2].copy(), to_next[0::2].copy()
+    kept[:odd] -= back.mT @ back
+    kept[after] -= forth.mT @ forth
+    kept_to_next[:odd] = -back.mT @ forth
+    solve_kept = _ring_solver(kept, kept_to_next)
+
+    def solve(values: np.ndarray) -> np.ndarray:
+        result = values.copy()
+        even, scaled = result[0::2], root @ values[1::2]
+        even[:odd] -= back.mT @ scaled
+        even[after] -= forth.mT @ scaled
+        even[:] = solve_kept(even)
+        result[1::2] = root.mT @ (scaled - back @ even[:odd] - forth @ even[after])
+        return result
+
+    return solve

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gridloom.conventions import HOURS_PER_YEAR, IS_GAS, IS_SHEDDING, SERIES
 from gridloom.functions import formulas, lookup, named, total
-from gridloom.operators import market
+from gridloom.operators import expansion, market
 from gridloom.operators.networks import TECHNOLOGY_OF_ASSET
+from gridloom.operators.skew import spread
+from gridloom.workspace import materialize, materialize_all
 
 SCALE_PCTS = (50, 100, 150)
 EQUAL_COST = 1e-9
@@ -90,3 +92,39 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
         .groupBy(*SERIES, "asset", "carrier")
         .agg(*named(size_mw=total("band_mw", where="asset = chosen"), energy_mwh=total("band_mw * band_hours", where="asset = chosen")))
     )
+
+
+def greenfield(hours: DataFrame, at_bus: DataFrame) -> DataFrame:
+    """Size the period's plants together from nothing, without limits, against unlimited load shedding.
+
+    Each series is optimised as a grid of its own. The sizes are then run through the merit order, so that
+    `annual_cost_eur` is exactly what they cost.
+    """
+    own_grid = formulas(grid="concat(period, ':', bus)", weight="1D")
+    is_option = f"NOT {IS_SHEDDING} AND carrier != 'battery' AND build_year = period AND capital_cost > 0 AND marginal_cost >= 0"
+    backstop = F.expr(f"min(CASE WHEN {IS_SHEDDING} THEN struct(marginal_cost, asset) END)").over(Window.partitionBy(*SERIES))
+    assets = (
+        at_bus.withColumn("backstop", backstop["asset"])
+        .where(f"backstop IS NOT NULL AND (asset = backstop OR {is_option})")
+        .withColumns(
+            formulas(
+                **own_grid,
+                lifetime="1D",
+                efficiency="1D",
+                p_nom_min=f"if({IS_SHEDDING}, double('infinity'), 0)",
+                p_nom_max="double('infinity')",
+                capital_cost=f"if({IS_SHEDDING}, 0, capital_cost)",
+            )
+        )
+    )
+    hours, assets = materialize_all(hours, assets)
+    solution = expansion.solve(spread(hours.withColumns(own_grid), *expansion.GRID), expansion.asset_activities(assets))
+    sizes = solution.where("measure = 'size_mw'").selectExpr(*expansion.GRID, "name AS asset", "value AS p_nom_opt_mw")
+    sized = assets.drop("p_nom_opt_mw").join(materialize(sizes), [*expansion.GRID, "asset"])
+    running = market.clear(hours, market.supply_curves(sized)).groupBy(*SERIES).agg(*named(hourly_eur="avg(cost_eur)"))
+    capital = F.expr("sum(p_nom_opt_mw * capital_cost)").over(Window.partitionBy(*SERIES))
+    return (
+        sized.where(f"NOT {IS_SHEDDING}")
+        .join(running, list(SERIES))
+        .select(*SERIES, "asset", *named(size_mw="p_nom_opt_mw", annual_cost_eur=capital + F.col("hourly_eur") * HOURS_PER_YEAR))
+    )

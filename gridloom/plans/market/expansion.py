@@ -1,0 +1,113 @@
+"""Capacity expansion: choosing what to build and how to run it, at least cost over all periods.
+
+Prices are the marginal costs of the optimum, so unlike merit-order prices they also repay what is built. Where
+several optima cost the same, as flows often do, the one returned lies between them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridloom.conventions import SCENARIO_YEAR
+from gridloom.functions import formulas
+from gridloom.operators import cases, expansion, networks
+from gridloom.operators.runs import base_runs, having_rows_in, latest, with_case
+from gridloom.operators.stacking import stack
+from gridloom.plans.market.studies import publish_study
+from gridloom.sources.tables import Tables
+from gridloom.workspace import materialize, materialize_all, output_or_new
+
+_ASSET = ("bus", "asset", "carrier", "build_year", "p_nom_opt_mw")
+
+
+def capacity_expansion_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scenario: str | None = None,
+    weather_year: int | None = None,
+) -> DataFrame:
+    """Optimise every case under each of its weather years, or just one case or year, and publish the runs.
+
+    Capacities, dispatch, flows, storage levels and prices go to the result store at `output`. Returns the
+    capacities with each run's `objective_eur`. What could not be solved is listed in `skipped.parquet`.
+    """
+    tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
+    chosen = cases.select(tables.cases, scenario, weather_year)
+    planned = cases.planned_runs(chosen).withColumns(formulas(pinned_asset="string(NULL)", pinned_mw="double(NULL)"))
+    return _expand(tables, chosen, planned, output).select(*SCENARIO_YEAR, *_ASSET, "objective_eur")
+
+
+def forced_build_long_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scenario: str | None = None,
+    weather_year: int | None = None,
+    region: str | None = None,
+    technology: str = "wind",
+    build_year: int = 2030,
+    extra_mw: float = 1000,
+) -> DataFrame:
+    """Pin one asset at its size in the latest base run plus `extra_mw`, optimise all else anew, and publish the runs.
+
+    The region defaults to each run's first. Returns the new capacities beside the base run's `base_mw`. Runs that
+    lack the asset, would exceed its limit or cannot be solved are listed in `skipped.parquet`.
+    """
+    tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
+    chosen = cases.with_defaults(cases.select(tables.cases, scenario, weather_year))
+    bases = latest(having_rows_in(base_runs(tables.runs), tables.capacities))
+    if weather_year is not None:
+        bases = bases.where(bases["weather_year"] == weather_year)
+    settings = ["regions", "interconnectors", "period_weights", "investment_periods"]
+    requests = networks.forced_requests(
+        with_case(bases.drop(*settings), chosen, settings, "inner"), region, technology, build_year, extra_mw
+    )
+    builds = materialize(networks.forced_builds(requests, chosen, tables.capacities))
+    planned = networks.forced_runs(builds).withColumnsRenamed({"asset": "pinned_asset", "p_nom_max": "pinned_mw"})
+    base_sizes = tables.capacities.selectExpr("run_id AS base_run_id", "asset", "p_nom_opt_mw AS base_mw")
+    return (
+        _expand(tables, chosen, planned, output, case_column="base_scenario", refused=[networks.refused_builds(builds)])
+        .join(planned.select("run_id", "base_run_id"), "run_id")
+        .join(base_sizes, ["base_run_id", "asset"], "left")
+        .selectExpr(*SCENARIO_YEAR, "base_run_id", *_ASSET, "base_mw", "asset = pinned_asset AS pinned", "objective_eur")
+    )
+
+
+def _expand(
+    tables: Tables,
+    definitions: DataFrame,
+    planned: DataFrame,
+    output: str,
+    case_column: str = "scenario",
+    refused: list[DataFrame] | None = None,
+) -> DataFrame:
+    """Build, solve and publish the planned runs whose case is sound, and return their capacities."""
+    network, planned = materialize_all(
+        networks.assets(definitions, tables.catalog), planned.withColumn("case_name", planned[case_column])
+    )
+    named_twice = network.groupBy("scenario", "asset").count().where("count > 1")
+    faults = stack(
+        cases.faults(definitions).selectExpr("scenario AS case_name", "rule AS reason"),
+        networks.incomplete_assets(network).selectExpr("scenario AS case_name", "'incomplete_asset' AS reason"),
+        named_twice.selectExpr("scenario AS case_name", "'asset_name_taken' AS reason"),
+    ).distinct()
+    runs = materialize(planned.join(faults, "case_name", "left_anti"))
+    assets = (
+        runs.select("run_id", "case_name", "pinned_asset", "pinned_mw")
+        .join(network.withColumnRenamed("scenario", "case_name"), "case_name")
+        .withColumns(
+            formulas(
+                p_nom_min="CASE WHEN asset = pinned_asset THEN pinned_mw WHEN extendable THEN 0 ELSE p_nom_max END",
+                p_nom_max="if(asset = pinned_asset, pinned_mw, p_nom_max)",
+            )
+        )
+    )
+    solution = materialize(expansion.optimize(runs, assets, tables.demand, tables.factors))
+    solved = materialize(expansion.solved_runs(runs, solution))
+    skipped = stack(
+        planned.join(faults, "case_name").select(*SCENARIO_YEAR, "reason"),
+        runs.join(solved, "run_id", "left_anti").selectExpr(*SCENARIO_YEAR, "'no_hours_or_no_solution' AS reason"),
+        *(refused or []),
+    )
+    results = expansion.result_tables(solved, assets, solution)
+    publish_study(output, solved, skipped, solver="interior_point", **results)
+    return results["optimal_capacities"].join(solved.select("run_id", "objective_eur"), "run_id")
