@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.conventions import DEFAULT_ROUND_TRIP, DUST_MW, SERIES
 from gridloom.functions import formulas, named
-from gridloom.operators.market import INSTALLED_MW, offered, supply_totals
+from gridloom.operators.market import INSTALLED_MW, offered, supply_totals, with_fleet
 
 
 def battery_backed(hours: DataFrame, assets: DataFrame, round_trip: float = DEFAULT_ROUND_TRIP) -> DataFrame:
@@ -40,7 +40,7 @@ def battery_backed(hours: DataFrame, assets: DataFrame, round_trip: float = DEFA
         END
     )"""
     return (
-        hours.join(supply_totals(assets), list(SERIES))
+        with_fleet(hours, supply_totals(assets))
         .withColumn("margin", F.expr(f"{offered()} - demand_mw"))
         .groupBy(*SERIES)
         .agg(*named(margins="sort_array(collect_list(struct(timestep, margin))).margin", shortfall_mwh="sum(greatest(-margin, 0))"))
@@ -59,7 +59,7 @@ def wind_capacity_credit(hours: DataFrame, assets: DataFrame) -> DataFrame:
     """
     falling = Window.partitionBy(*SERIES).orderBy(F.desc("gap_mw"))
     return (
-        hours.join(supply_totals(assets), list(SERIES))
+        with_fleet(hours, supply_totals(assets))
         .withColumns(
             formulas(gap_mw="demand_mw - firm_mw - solar_mw * solar_cf", unserved_mw=f"greatest(demand_mw - {offered()}, 0)")
         )

@@ -11,6 +11,7 @@ from gridloom.operators.profiles import FACTORS, current_values
 
 ASSET = ["run_id", "asset"]
 LEVEL_TOLERANCE_MWH = 1e-3
+ONE_WAY_EFFICIENCY = f"sqrt(if(round_trip > 0, round_trip, {DEFAULT_ROUND_TRIP}D))"
 
 
 def in_views(rows: DataFrame, regional_buses: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def storage_ledger(capacities: DataFrame, dispatch: DataFrame) -> DataFrame:
         *ASSET,
         f"{INSTALLED_MW} AS power_mw",
         "max_hours",
-        f"sqrt(if(round_trip > 0, round_trip, {DEFAULT_ROUND_TRIP}D)) AS efficiency",
+        f"{ONE_WAY_EFFICIENCY} AS efficiency",
     )
     in_time = Window.partitionBy(*ASSET, "period").orderBy("timestep")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)

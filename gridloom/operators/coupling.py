@@ -69,7 +69,7 @@ def couple(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int] = (100,
     unchanged = {name: f"first({name})" for name in (*_BOTH_WEATHERS, "link_mw")}
     in_pool = taken("(demand_mw_a + demand_mw_b)", f"({_CHEAPER['a']} + {_CHEAPER['b']})", _OWN_OFFER)
     pooled = (
-        hours.join(curves, list(RUN_PERIOD))
+        market.with_fleet(hours, curves, RUN_PERIOD)
         .withColumns(formulas(offer_mw=_OWN_OFFER, dispatch_mw=in_pool))
         .groupBy(*RUN_HOUR)
         .agg(
@@ -116,7 +116,7 @@ def dispatch(coupled: DataFrame, curves: DataFrame) -> DataFrame:
     """Each asset's `dispatch_mw` in hours whose `flow_mw` is settled."""
     demand = "if(at_a, demand_mw_a + flow_mw, demand_mw_b - flow_mw)"
     at_own_bus = taken(demand, f"if(at_a, {_CHEAPER['a']}, {_CHEAPER['b']})", _OWN_OFFER)
-    return coupled.join(curves.drop("link_mw"), list(RUN_PERIOD)).withColumn("dispatch_mw", F.expr(at_own_bus))
+    return market.with_fleet(coupled, curves.drop("link_mw"), RUN_PERIOD).withColumn("dispatch_mw", F.expr(at_own_bus))
 
 
 def bus_prices(coupled: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -45,6 +45,30 @@ def compare_scenarios(runs: DataFrame, system_totals: DataFrame) -> DataFrame:
     )
 
 
+def regional_mix(runs: DataFrame, totals: DataFrame) -> DataFrame:
+    """The energy mix of each region of the given runs, and how far each share lies from the mean of all regions.
+
+    Regions are compared within a weather year and period. The `area` of a one-region run is just its scenario.
+    """
+    group = ["weather_year", "period", "carrier"]
+    area = "if(size(regions) > 1, concat(scenario, ' / ', bus), scenario) AS area"
+    mix = materialize(totals.join(runs, "run_id").selectExpr("weather_year", "period", area, "scenario", "bus", "run_id", "inline(shares)"))
+    means = mix.groupBy(*group).agg(*named(mean_pct="avg(share_pct)"))
+    return salted_join(mix, means, group, spread_by=["run_id"]).selectExpr(*mix.columns, "share_pct - mean_pct AS above_mean_pct")
+
+
+def coverage(runs: DataFrame, dispatch: DataFrame) -> DataFrame:
+    """The weather years and periods that the given runs cover, and whether their series are of equal length."""
+    return (
+        dispatch.groupBy(*SERIES)
+        .agg(*named(hours="count(DISTINCT timestep)"))
+        .join(runs, "run_id")
+        .groupBy("weather_year", "period")
+        .agg(*named(scenarios="count(DISTINCT scenario)", series="count(*)", fewest_hours="min(hours)", most_hours="max(hours)"))
+        .selectExpr("*", "fewest_hours = most_hours AS comparable")
+    )
+
+
 def adequacy_across_years(runs: DataFrame, balance: DataFrame) -> DataFrame:
     """Expected and worst loss of load per scenario, bus and period, given one run for each weather year."""
     sheds = f"load_shedding > {DUST_MW}"

@@ -19,8 +19,8 @@ from gridloom.functions import formulas, named
 from gridloom.functions.finance import period_weight
 from gridloom.operators.cases import planned_series
 from gridloom.operators.least_cost import Problem
-from gridloom.operators.market import WEATHER, market_hours
-from gridloom.operators.skew import spread
+from gridloom.operators.market import WEATHER, market_hours, with_fleet
+from gridloom.operators.skew import task_count
 from gridloom.operators.stacking import stack
 from gridloom.tasks import ship_module
 
@@ -31,7 +31,9 @@ ACCEPTED_ERROR = 1e-6
 
 _TYPICAL_EUR_PER_MWH = 100
 _UNLIMITED_PEAKS = 1e5
-_NOISE_MW = 1e-4
+_NOISE_PEAKS = 1e-8
+# Grids differ widely in work, and more tasks than cores even that out.
+_TASKS_PER_PARTITION = 3
 
 _SOLUTION = {
     "run_id": "bigint",
@@ -111,19 +113,14 @@ def link_activities(placed_links: DataFrame) -> DataFrame:
 def optimize(runs: DataFrame, assets: DataFrame, demand: DataFrame, factors: DataFrame) -> DataFrame:
     """The packed solutions of planned `runs`, whose `assets` may be sized between `p_nom_min` and `p_nom_max`.
 
-    A grid is optimised over the hours that all its buses have. They stand for a whole year, so with complete
-    profiles each counts once. Batteries end each period as full as they began it.
+    A period's hours stand for a whole year, so with complete profiles each counts once. Batteries end each period
+    as full as they began it.
     """
     buses = grids(runs).withColumn("buses", F.count("*").over(Window.partitionBy(*GRID)))
     series = planned_series(runs)
     placed = series.join(runs.select("run_id", "period_weights"), "run_id").join(buses, ["run_id", "bus"])
-    hours = (
-        market_hours(series, demand, factors)
-        .join(placed.selectExpr(*SERIES, "grid", "buses", f"{period_weight()} AS weight"), list(SERIES))
-        .transform(spread, *GRID)
-        .withColumn("present", F.count("*").over(Window.partitionBy(*GRID, "period", "timestep")))
-        .where("present = buses")
-    )
+    placed = placed.selectExpr(*SERIES, "grid", "buses", f"{period_weight()} AS weight")
+    hours = with_fleet(market_hours(series, demand, factors), placed)
     activities = stack(
         asset_activities(assets.join(buses, ["run_id", "bus"])),
         link_activities(links(runs).join(buses.withColumnRenamed("bus", "bus0"), ["run_id", "bus0"])),
@@ -131,15 +128,26 @@ def optimize(runs: DataFrame, assets: DataFrame, demand: DataFrame, factors: Dat
     return solve(hours, activities)
 
 
-def solve(hours: DataFrame, activities: DataFrame) -> DataFrame:
+def solve(hours: DataFrame, activities: DataFrame, accepted_error: float = ACCEPTED_ERROR) -> DataFrame:
     """Rows of `measure` and `name`: a `value` for the objective and each size, and hourly `values` for the rest.
 
-    `hours` should be `spread` by grid. A grid without a solution gives no rows.
+    A grid is optimised over the hours that all its `buses` have. One without a solution gives no rows.
     """
+    tasks = _TASKS_PER_PARTITION * task_count(hours.sparkSession)
     micros = f"bigint(CAST(timestep - {_EPOCH} AS decimal(24, 6)) * 1000000)"
-    hours = hours.selectExpr(*GRID, "period", f"{micros} AS timestep", "concat('bus:', bus) AS balance", "weight", *WEATHER)
-    activities = spread(activities, *GRID).toDF(*activities.columns)
-    return hours.groupBy(*GRID).cogroup(activities.groupBy(*GRID)).applyInPandas(_solve_grid, schemas.ddl(_SOLUTION))
+    shared_hours = (
+        hours.repartition(tasks, *GRID)
+        .withColumn("present", F.count("*").over(Window.partitionBy(*GRID, "period", "timestep")))
+        .where("present = buses")
+        .selectExpr(*GRID, "period", f"{micros} AS timestep", "concat('bus:', bus) AS balance", "weight", *WEATHER)
+    )
+    # Both tables descend from the same runs, and a cogroup needs their key columns to be distinct ones.
+    activities = activities.toDF(*activities.columns).repartition(tasks, *GRID)
+
+    def solve_grid(key: tuple, grid_hours: pd.DataFrame, grid_activities: pd.DataFrame) -> pd.DataFrame:
+        return _solve_grid(key, grid_hours, grid_activities, accepted_error)
+
+    return shared_hours.groupBy(*GRID).cogroup(activities.groupBy(*GRID)).applyInPandas(solve_grid, schemas.ddl(_SOLUTION))
 
 
 def solved_runs(runs: DataFrame, solution: DataFrame) -> DataFrame:
@@ -155,6 +163,11 @@ def solved_runs(runs: DataFrame, solution: DataFrame) -> DataFrame:
     return runs.join(objectives.where("objective_eur IS NOT NULL"), "run_id")
 
 
+def unsolved_runs(runs: DataFrame, solved: DataFrame) -> DataFrame:
+    """The other runs: a grid of theirs has no hours in common, or cannot meet its demand even by shedding."""
+    return runs.join(solved, "run_id", "left_anti").selectExpr(*SCENARIO_YEAR, "'no_hours_or_no_solution' AS reason")
+
+
 def result_tables(runs: DataFrame, assets: DataFrame, solution: DataFrame) -> dict[str, DataFrame]:
     """The solutions of the given runs, unpacked into the five result tables."""
     labels = runs.select("run_id", *SCENARIO_YEAR)
@@ -195,7 +208,7 @@ def _activity(
     )"""
 
 
-def _solve_grid(key: tuple, hours: pd.DataFrame, activities: pd.DataFrame) -> pd.DataFrame:
+def _solve_grid(key: tuple, hours: pd.DataFrame, activities: pd.DataFrame, accepted_error: float) -> pd.DataFrame:
     """Lay a grid's two tables out as arrays, in units of its peak demand, and read the optimum back into rows."""
     if hours.empty or activities.empty:
         return pd.DataFrame()
@@ -236,10 +249,10 @@ def _solve_grid(key: tuple, hours: pd.DataFrame, activities: pd.DataFrame) -> pd
         size_cost=np.append(np.where(active.any(axis=0), capital / eur, 1)[sized], 1),
         size_max=np.append((roof - floor)[sized], 1),
     ).minimize()
-    if not optimum.error <= ACCEPTED_ERROR:
+    if not optimum.error <= accepted_error:
         return pd.DataFrame()
 
-    level, added = (np.where(values * mw > _NOISE_MW, values * mw, 0) for values in (optimum.level, optimum.size))
+    level, added = (np.where(values > _NOISE_PEAKS, values * mw, 0) for values in (optimum.level, optimum.size))
     size = does["p_nom_min"] + sizable * added[size_of]
     invested = is_asset & (capital != 0)
     totals = {("size_mw", name): value for name, value in zip(does["name"][is_asset], size[is_asset])}

@@ -19,8 +19,9 @@ from gridloom.conventions import BUS_HOUR, DUST_MW, IS_SHEDDING, RUN_HOUR, SERIE
 from gridloom.functions import formulas, named, total
 from gridloom.operators import market, reports
 from gridloom.operators.profiles import bus_inputs
-from gridloom.operators.runs import latest
+from gridloom.operators.runs import latest, run_series
 from gridloom.operators.skew import running_count, salted_join
+from gridloom.workspace import cached
 
 PRICE_CAP = 300
 HELD_OUT = "day(timestep) % 3 = 0"
@@ -77,8 +78,13 @@ def shedding_examples(dispatch: DataFrame) -> DataFrame:
 
 
 def with_predictors(examples: DataFrame, sources: Sources) -> DataFrame:
-    """Add the `PREDICTORS` to each example. None is null."""
-    series = _zones(examples.select(*SERIES).distinct(), sources.runs)
+    """Add the `predictors` to each example. None is null, even where nothing is known about the hour."""
+    return examples.join(predictors(sources), list(BUS_HOUR), "left").fillna(_MISSING, list(PREDICTORS))
+
+
+def predictors(sources: Sources) -> DataFrame:
+    """The `PREDICTORS` of every bus-hour for which there are profiles and a fleet, whether it was solved or not."""
+    series = _series(sources.runs)
     assets = market.in_service(series, sources.capacities).join(reports.link_capacities(sources.runs), ["run_id", "bus"], "left")
     of_batteries = f"sum(if(carrier = 'battery', {market.INSTALLED_MW} * {{}}, 0))".format
     storage = {"battery_mw": of_batteries(1), "battery_mwh": of_batteries("greatest(max_hours, 0)")}
@@ -105,8 +111,8 @@ def with_predictors(examples: DataFrame, sources: Sources) -> DataFrame:
         .withColumns({"price_nearby": F.avg("price_alone").over(same_hour), "run_margin_mw": F.sum("margin_mw").over(same_hour)})
         .withColumns(formulas(import_mw="least(link_mw, greatest(run_margin_mw - margin_mw, 0))"))
     )
-    predictors = {name: f"coalesce(rint(({sql}) * 10000) / 10000, {_MISSING}D)" for name, sql in PREDICTORS.items()}
-    return examples.join(conditions, list(BUS_HOUR), "left").select(*examples.columns, *named(**predictors))
+    steady = {name: f"coalesce(rint(({sql}) * 10000) / 10000, {_MISSING}D)" for name, sql in PREDICTORS.items()}
+    return conditions.select(*BUS_HOUR, *named(**steady))
 
 
 def predict_prices(examples: DataFrame, model_dir: str) -> DataFrame:
@@ -114,8 +120,7 @@ def predict_prices(examples: DataFrame, model_dir: str) -> DataFrame:
     # Sixteenths add up exactly in any order, which makes the fit repeatable to the last bit.
     labelled = examples.withColumns(formulas(label="rint(actual * 16) / 16"))
     model = _fit(labelled, RandomForestRegressor(**_FOREST), model_dir)
-    scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
-    return scored.select(*BUS_HOUR, "held_out", "actual", F.col("prediction").alias("predicted"))
+    return score(examples, model).selectExpr(*BUS_HOUR, "held_out", "actual", "score AS predicted")
 
 
 def predict_shedding(examples: DataFrame, model_dir: str) -> DataFrame:
@@ -123,9 +128,16 @@ def predict_shedding(examples: DataFrame, model_dir: str) -> DataFrame:
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     labelled = examples.select("*", F.col("shed").cast("double").alias("label", metadata=two_classes))
     model = _fit(labelled, RandomForestClassifier(impurity="entropy", **_FOREST), model_dir)
-    scored = model.transform(examples) if model else examples
-    risk = vector_to_array("probability")[1] if model else F.lit(0.0)
-    return scored.select(*BUS_HOUR, "held_out", "shed", risk.alias("risk"))
+    return score(examples, model).selectExpr(*BUS_HOUR, "held_out", "shed", "score AS risk")
+
+
+def score(hours: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add a model's price, or its chance of shedding, as `score` to hours with `predictors`. No model gives 0."""
+    if model is None:
+        return hours.withColumn("score", F.lit(0.0))
+    scored = model.transform(hours)
+    is_chance = "probability" in scored.columns
+    return scored.withColumn("score", vector_to_array("probability")[1] if is_chance else F.col("prediction"))
 
 
 def price_quality(scored: DataFrame) -> DataFrame:
@@ -166,20 +178,19 @@ def _fit(labelled: DataFrame, forest: RandomForestRegressor | RandomForestClassi
     if not rows:
         return None
     tasks = max(_LEAST_TASKS, math.ceil(rows / _ROWS_PER_TASK))
-    laid_out = training.repartition(tasks, *BUS_HOUR).sortWithinPartitions(*BUS_HOUR).persist()
-    try:
-        pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"), forest])
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"), forest])
+    with cached(training.repartition(tasks, *BUS_HOUR).sortWithinPartitions(*BUS_HOUR)) as laid_out:
         pipeline.fit(laid_out).save(model_dir)
-    finally:
-        laid_out.unpersist()
     return PipelineModel.load(model_dir)
 
 
-def _zones(series: DataFrame, runs: DataFrame) -> DataFrame:
-    """The zones of each series' bus. An old run that recorded none borrows those of its scenario's latest run."""
-    recorded = latest(runs.where("regions IS NOT NULL").selectExpr("scenario", "run_at", "run_id", "regions AS borrowed"), per=["scenario"])
-    regions = salted_join(runs, recorded.select("scenario", "borrowed"), ["scenario"], spread_by=["run_id"], how="left")
-    return series.join(regions.selectExpr("run_id", "weather_year", "inline(coalesce(regions, borrowed))"), ["run_id", "bus"])
+def _series(runs: DataFrame) -> DataFrame:
+    """The series of all runs. An old run that recorded no regions or periods borrows those of its scenario's latest."""
+    lists = ("regions", "period_weights")
+    recorded = runs.dropna(subset=lists).selectExpr("scenario", "run_at", "run_id", f"struct({', '.join(lists)}) AS usual")
+    usual = latest(recorded, per=["scenario"]).select("scenario", "usual")
+    filled = formulas(**{name: f"coalesce({name}, usual.{name})" for name in lists})
+    return run_series(salted_join(runs, usual, ["scenario"], spread_by=["run_id"], how="left").withColumns(filled))
 
 
 def _patched_hours(series: DataFrame, sources: Sources) -> DataFrame:

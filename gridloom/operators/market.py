@@ -77,9 +77,14 @@ def supply_totals(assets: DataFrame) -> DataFrame:
     return offers(assets).groupBy(*SERIES).agg(*named(**{size: total(size, where="NOT sheds") for size in OFFER_SIZES}))
 
 
+def with_fleet(hours: DataFrame, fleet: DataFrame, keys: Sequence[str] = SERIES, how: str = "inner") -> DataFrame:
+    """Join hours to the few rows that describe their fleet, without sorting the hours or ever broadcasting them."""
+    return hours.join(fleet.hint("shuffle_hash"), list(keys), how)
+
+
 def dispatch(hours: DataFrame, curves: DataFrame, how: str = "inner") -> DataFrame:
     """A row per hour and offering asset, with its `offer_mw` and `dispatch_mw`."""
-    return hours.join(curves, list(SERIES), how).withColumns(formulas(offer_mw=offered(), dispatch_mw=DISPATCH_MW))
+    return with_fleet(hours, curves, how=how).withColumns(formulas(offer_mw=offered(), dispatch_mw=DISPATCH_MW))
 
 
 def clear(hours: DataFrame, curves: DataFrame, how: str = "inner") -> DataFrame:
@@ -112,7 +117,7 @@ def clear(hours: DataFrame, curves: DataFrame, how: str = "inner") -> DataFrame:
 def with_marginal_asset(cleared: DataFrame, curves: DataFrame) -> DataFrame:
     """Name the price-setting asset. Doing so after `clear` keeps text out of its buffers, so it stays a hash aggregate."""
     names = curves.groupBy(*SERIES).agg(*named(assets="array_sort(collect_list(struct(merit_rank, asset))).asset"))
-    return cleared.join(names, list(SERIES)).withColumn("marginal_asset", F.expr("assets[marginal_rank - 1]")).drop("assets")
+    return with_fleet(cleared, names).withColumn("marginal_asset", F.expr("assets[marginal_rank - 1]")).drop("assets")
 
 
 def summarize(cleared: DataFrame) -> DataFrame:

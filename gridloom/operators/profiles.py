@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.conventions import FACTOR_TECHNOLOGIES, HOURS_PER_YEAR, SCENARIO_YEAR, ZONE_YEAR
+from gridloom.conventions import HOURS_PER_YEAR, SCENARIO_YEAR, ZONE_YEAR
 from gridloom.functions import formulas, named, total
 from gridloom.functions.clock import hours_after_midnight, target_year
-from gridloom.operators.skew import shared_join, spread
+from gridloom.operators.skew import fits_broadcast, shared_join, spread
+from gridloom.operators.stacking import stack
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,12 @@ def current_values(loads: DataFrame, kind: ProfileKind) -> DataFrame:
     return loads.groupBy(*kind.hour).agg(*named(**{kind.value: value}, loads="count(*)"))
 
 
+def current_weather(factors: DataFrame) -> DataFrame:
+    """The current `wind_cf` and `solar_cf` of each zone and hour, side by side. One aggregate both picks and pivots."""
+    current = "max(CASE WHEN technology = '{}' THEN struct(loaded_at, capacity_factor) END).capacity_factor".format
+    return factors.groupBy(*DEMAND.hour).agg(*named(wind_cf=current("onshore_wind"), solar_cf=current("solar")))
+
+
 def delivered_winners(delivery: DataFrame, kind: ProfileKind, precedence: Sequence[str]) -> DataFrame:
     """One delivered row per hour: the one that is greatest in the `precedence` columns."""
     winner = f"max_by(struct({kind.value}, source_file), struct({', '.join(precedence)}))"
@@ -80,35 +87,34 @@ def bus_inputs(
     that needs it. The result is partitioned by `together` (by default `keys`), so joins, windows and aggregates
     that keep to those columns need no further shuffle.
     """
-    readings = current_values(demand, DEMAND).selectExpr(*DEMAND.hour, "'demand' AS technology", "demand_mw AS value")
-    wanted = "transform(array_distinct(demand_zones), zone -> named_struct('zone', zone, 'technology', 'demand'))"
+    years = [_packed(current_values(demand, DEMAND), "demand", ["demand_mw"])]
+    wanted = "transform(array_distinct(demand_zones), zone -> named_struct('zone', zone, 'source', 'demand'))"
     if factors is not None:
-        weather = current_values(factors.where(F.col("technology").isin(*FACTOR_TECHNOLOGIES)), FACTORS)
-        readings = readings.unionByName(weather.selectExpr(*FACTORS.hour, "capacity_factor AS value"))
-        own = (f"named_struct('zone', capacity_factor_zone, 'technology', '{name}')" for name in FACTOR_TECHNOLOGIES)
-        wanted = f"concat({wanted}, array({', '.join(own)}))"
-
-    years = readings.groupBy(*FACTORS.series).agg(*named(hours="collect_list(struct(timestep, value))"))
+        years.append(_packed(current_weather(factors), "weather", ["wind_cf", "solar_cf"]))
+        wanted = f"array_append({wanted}, named_struct('zone', capacity_factor_zone, 'source', 'weather'))"
     needs = buses.selectExpr(
         *dict.fromkeys([*keys, "weather_year"]), f"{target_year('period')} AS target_year", f"inline({wanted})"
     )
+    if fits_broadcast(zone_years := needs.select(*ZONE_YEAR)):
+        # The optimizer moves this down to the scans, so that a few buses do not cost a pass over all profiles.
+        years = [packed.join(zone_years, list(ZONE_YEAR), "left_semi") for packed in years]
     return (
-        shared_join(needs, years, FACTORS.series, keys)
-        .select(*keys, "technology", "hours")
+        shared_join(needs, stack(*years), [*ZONE_YEAR, "source"], keys)
+        .selectExpr(*keys, "source = 'demand' AS is_demand", "hours")
         .repartition(*(together or keys))
-        .selectExpr(*keys, "technology", "inline(hours)")
+        .selectExpr(*keys, "is_demand", "inline(hours)")
         .groupBy(*keys, "timestep")
         .agg(
             *named(
-                zones="count_if(technology = 'demand')",
-                zones_with_value="count_if(technology = 'demand' AND value IS NOT NULL)",
-                demand_mw=total("double(value)", where="technology = 'demand'"),
-                wind_cf="max(CASE WHEN technology = 'onshore_wind' THEN double(value) END)",
-                solar_cf="max(CASE WHEN technology = 'solar' THEN double(value) END)",
+                has_demand="bool_or(is_demand)",
+                zones_with_value="count(demand_mw)",
+                demand_mw=total("demand_mw"),
+                wind_cf="double(max(wind_cf))",
+                solar_cf="double(max(solar_cf))",
             )
         )
-        .where("zones > 0")
-        .drop("zones")
+        .where("has_demand")
+        .drop("has_demand")
     )
 
 
@@ -122,7 +128,8 @@ def system_inputs(inputs: DataFrame) -> DataFrame:
 def synthetic_profiles(cases: DataFrame, hours: int = HOURS_PER_YEAR) -> DataFrame:
     """Formula-made demand, wind and solar for each case and period, for trial runs without source data.
 
-    Each has a daily and a seasonal wave. The hour count runs on from one period into the next.
+    Each has a daily and a seasonal wave. The hour count runs on from one period into the next. The factors
+    stay between 0 and 1 by construction.
     """
     return (
         cases.selectExpr("scenario", "posexplode(array_sort(array_distinct(investment_periods))) AS (earlier, period)")
@@ -139,3 +146,10 @@ def synthetic_profiles(cases: DataFrame, hours: int = HOURS_PER_YEAR) -> DataFra
             "float(sin(pi() * day) * (0.55D + 0.15D * sin(2 * pi() * season))) AS solar_cf",
         )
     )
+
+
+def _packed(current: DataFrame, source: str, values: Sequence[str]) -> DataFrame:
+    """Each zone's year as one row. Demand and weather get the same fields, so that they can share a frame."""
+    fields = (name if name in values else f"float(NULL) AS {name}" for name in ("demand_mw", "wind_cf", "solar_cf"))
+    hours = f"collect_list(struct(timestep, {', '.join(fields)}))"
+    return current.groupBy(*ZONE_YEAR).agg(*named(source=f"'{source}'", hours=hours))

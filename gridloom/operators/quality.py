@@ -22,6 +22,7 @@ from gridloom.operators.balance import bus_balance
 from gridloom.operators.cases import planned_runs, planned_series
 from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.profiles import DEMAND, FACTORS, bus_inputs, current_values
+from gridloom.operators.skew import salted_join
 from gridloom.operators.stacking import stack
 from gridloom.operators.wide_profiles import FACTOR_FILE, FactorLayout, factor_files, missing_factor_files
 
@@ -77,7 +78,8 @@ def uncovered_series(cases: DataFrame, demand: DataFrame, factors: DataFrame) ->
         buses.selectExpr("*", "capacity_factor_zone AS zone", f"explode(array{FACTOR_TECHNOLOGIES}) AS series"),
     )
     columns = (*SCENARIO_YEAR, "period", "zone", "series", "target_year")
-    return needs.where("zone IS NOT NULL").join(stored.distinct(), [*ZONE_YEAR, "series"], "left_anti").select(*columns).distinct()
+    unmet = salted_join(needs.where("zone IS NOT NULL"), stored.distinct(), [*ZONE_YEAR, "series"], ["scenario"], "left_anti")
+    return unmet.select(*columns).distinct()
 
 
 def undelivered_files(files: DataFrame, cases: DataFrame, factors: DataFrame, layout: FactorLayout) -> DataFrame:

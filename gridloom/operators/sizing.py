@@ -1,5 +1,6 @@
 """Quick ways to size the fleet of one bus in one period, short of a full capacity expansion."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,6 @@ from gridloom.conventions import HOURS_PER_YEAR, IS_GAS, IS_SHEDDING, SERIES
 from gridloom.functions import formulas, lookup, named, total
 from gridloom.operators import expansion, market
 from gridloom.operators.networks import TECHNOLOGY_OF_ASSET
-from gridloom.operators.skew import spread
 from gridloom.workspace import materialize, materialize_all
 
 SCALE_PCTS = (50, 100, 150)
@@ -76,7 +76,7 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
         option.asset AS asset
     ))).asset"""
     return (
-        hours.join(market.supply_totals(active), list(SERIES))
+        market.with_fleet(hours, market.supply_totals(active))
         .withColumn("residual_mw", F.expr("greatest(demand_mw - wind_mw * wind_cf - solar_mw * solar_cf, 0)"))
         .withColumns(
             {
@@ -86,7 +86,7 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
             }
         )
         .where("band_mw > 0 OR band_hours = 1")
-        .join(menus, list(SERIES))
+        .transform(market.with_fleet, menus)
         .withColumns(formulas(chosen=cheapest))
         .selectExpr(*SERIES, "band_mw", "band_hours", "chosen", "inline(options)")
         .groupBy(*SERIES, "asset", "carrier")
@@ -100,7 +100,7 @@ def greenfield(hours: DataFrame, at_bus: DataFrame) -> DataFrame:
     Each series is optimised as a grid of its own. The sizes are then run through the merit order, so that
     `annual_cost_eur` is exactly what they cost.
     """
-    own_grid = formulas(grid="concat(period, ':', bus)", weight="1D")
+    own_grid = formulas(grid="concat(period, ':', bus)", buses="1", weight="1D")
     is_option = f"NOT {IS_SHEDDING} AND carrier != 'battery' AND build_year = period AND capital_cost > 0 AND marginal_cost >= 0"
     backstop = F.expr(f"min(CASE WHEN {IS_SHEDDING} THEN struct(marginal_cost, asset) END)").over(Window.partitionBy(*SERIES))
     assets = (
@@ -118,7 +118,8 @@ def greenfield(hours: DataFrame, at_bus: DataFrame) -> DataFrame:
         )
     )
     hours, assets = materialize_all(hours, assets)
-    solution = expansion.solve(spread(hours.withColumns(own_grid), *expansion.GRID), expansion.asset_activities(assets))
+    # With unlimited shedding any sizes are feasible, so no outcome needs to be refused.
+    solution = expansion.solve(hours.withColumns(own_grid), expansion.asset_activities(assets), accepted_error=math.inf)
     sizes = solution.where("measure = 'size_mw'").selectExpr(*expansion.GRID, "name AS asset", "value AS p_nom_opt_mw")
     sized = assets.drop("p_nom_opt_mw").join(materialize(sizes), [*expansion.GRID, "asset"])
     running = market.clear(hours, market.supply_curves(sized)).groupBy(*SERIES).agg(*named(hourly_eur="avg(cost_eur)"))

@@ -23,14 +23,23 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the optimizer puts the frame within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many facts to few lookup rows per key, where one key (a file, a run, a parent) may be hot.
 
-    Each key is split `SALTS` ways by a hash of `spread_by`. Both sides then come straight from a shuffle, which
-    is the shape in which adaptive execution can split whatever is still too large. `how` is an inner or left join.
+    A lookup that is small enough is broadcast, and then no key is hot. Otherwise each key is split `SALTS` ways by
+    a hash of `spread_by`. Both sides then come straight from a shuffle, which is the shape in which adaptive
+    execution can split whatever is still too large. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -39,13 +48,14 @@ def salted_join(
 def shared_join(users: DataFrame, shared: DataFrame, keys: Sequence[str], user_keys: Sequence[str]) -> DataFrame:
     """Give each small user row the bulky shared rows of its key, where a key may have any number of users.
 
-    The output is far larger than the input, so adaptive execution cannot see the skew coming. Users are dealt
-    into as many lanes as there are tasks, and shared rows are copied only to the lanes that ask for them.
+    The output is far larger than the input, so adaptive execution cannot see the skew coming, and broadcasting
+    the users would leave a hot key's whole output to one task. Users are therefore dealt into as many lanes as
+    there are tasks, and shared rows are copied only to the lanes that ask for them.
     """
-    lanes = task_count(users.sparkSession)
-    dealt = users.withColumn("_lane", F.pmod(F.xxhash64(*user_keys), F.lit(lanes)))
-    copies = shared.join(dealt.select(*keys, "_lane").distinct(), list(keys))
-    return dealt.join(copies, [*keys, "_lane"]).drop("_lane")
+    lane = [*keys, "_lane"]
+    dealt = users.withColumn("_lane", F.pmod(F.xxhash64(*user_keys), F.lit(task_count(users.sparkSession))))
+    copies = shared.join(dealt.select(*lane).distinct(), list(keys))
+    return spread(copies, *lane).join(spread(dealt, *lane).hint("shuffle_hash"), lane).drop("_lane")
 
 
 def running_count(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: str) -> DataFrame:

@@ -81,37 +81,36 @@ def dispatch(lines: DataFrame, bundles: DataFrame) -> DataFrame:
         .groupBy("folder", "file", "asset")
         .agg(*named(first="min_by(struct(bus, carrier, build_year), line_no)"))
     )
-    return (
-        _matrix_cells(lines, bundles, list(_DISPATCH_LISTS))
+    columns = (
+        _matrix_columns(lines, bundles, list(_DISPATCH_LISTS), "asset")
         .replace(_DISPATCH_LISTS, subset="file")
-        .withColumnsRenamed({"name": "asset", "value": "dispatch_mw"})
         .join(listed, ["folder", "file", "asset"], "left")
-        .select(*bundles.columns, "period", "timestep", "asset", "dispatch_mw", "first.*")
     )
+    cells = _matrix_cells(lines, bundles, list(_DISPATCH_LISTS), columns, "dispatch_mw")
+    return cells.select(*bundles.columns, "period", "timestep", "asset", "dispatch_mw", "first.*")
 
 
 def flows(lines: DataFrame, bundles: DataFrame) -> DataFrame:
     """Hourly flow per link, with the end buses from the first line with its name in `links.csv`, if any."""
     links = (
-        _rows(lines, bundles, ["links.csv"])
+        _list_rows(lines, bundles, ["links.csv"])
         .select("folder", "line_no", *named(link=_field("name"), bus0=_field("bus0"), bus1=_field("bus1")))
         .groupBy("folder", "link")
         .agg(*named(ends="min_by(struct(bus0, bus1), line_no)"))
     )
-    return (
-        _matrix_cells(lines, bundles, [FLOW_FILE])
-        .withColumnsRenamed({"name": "link", "value": "flow_bus0_to_bus1_mw"})
-        .join(links, ["folder", "link"], "left")
-        .select(*bundles.columns, "period", "timestep", "link", "ends.*", "flow_bus0_to_bus1_mw")
-    )
+    columns = _matrix_columns(lines, bundles, [FLOW_FILE], "link").join(links, ["folder", "link"], "left")
+    cells = _matrix_cells(lines, bundles, [FLOW_FILE], columns, "flow_bus0_to_bus1_mw")
+    return cells.select(*bundles.columns, "period", "timestep", "link", "ends.*", "flow_bus0_to_bus1_mw")
 
 
 def prices_and_levels(
     lines: DataFrame, bundles: DataFrame, measures: Sequence[str] = tuple(_MEASURES.values())
 ) -> DataFrame:
     """Hourly price per bus and state of charge per storage unit, told apart by `measure`."""
-    cells = _matrix_cells(lines, bundles, [file for file, measure in _MEASURES.items() if measure in measures])
-    return cells.replace(_MEASURES, subset="file").withColumnRenamed("file", "measure")
+    files = [file for file, measure in _MEASURES.items() if measure in measures]
+    columns = _matrix_columns(lines, bundles, files, "name").withColumn("measure", F.col("file"))
+    cells = _matrix_cells(lines, bundles, files, columns.replace(_MEASURES, subset="measure"), "value")
+    return cells.select(*bundles.columns, "measure", "period", "timestep", "name", "value")
 
 
 def catalogued(bundles: DataFrame, root: str = "output") -> DataFrame:
@@ -211,14 +210,14 @@ def as_runs(described: DataFrame) -> DataFrame:
     )
 
 
-def bus_from_name(assets: DataFrame, buses: DataFrame) -> DataFrame:
-    """Add `named_bus`: the longest of the folder's buses that starts the asset's name, else the single bus.
+def buses_by_name(assets: DataFrame, buses: DataFrame) -> DataFrame:
+    """The `named_bus` of each asset whose name starts with a bus of its folder; the longest, if several do.
 
     Old bundles do not say where an asset is. Each underscore in a name marks one candidate, which makes the
     prefix match an equi-join.
     """
     candidates = "transform(parts, (part, n) -> array_join(slice(parts, 1, n), '_'))"
-    matches = (
+    return (
         assets.select("folder", "asset")
         .distinct()
         .withColumn("parts", F.split("asset", "_"))
@@ -227,23 +226,18 @@ def bus_from_name(assets: DataFrame, buses: DataFrame) -> DataFrame:
         .groupBy("folder", "asset")
         .agg(*named(named_bus="max_by(bus, length(bus))"))
     )
-    return assets.join(matches, ["folder", "asset"], "left").fillna({"named_bus": SINGLE_BUS})
 
 
 def _listed_assets(lines: DataFrame, bundles: DataFrame) -> DataFrame:
     def number(name: str) -> Column:
         return parsing.decimal_number(_field(name))
 
-    buses = (
-        _headers(lines, bundles, ["marginal_price.csv"])
-        .selectExpr("folder", "explode(header) AS bus")
-        .where("bus NOT IN ('period', 'timestep')")
-    )
+    buses = _matrix_columns(lines, bundles, ["marginal_price.csv"], "bus")
+    rows = _list_rows(lines, bundles, list(_DISPATCH_LISTS.values())).withColumn("asset", _field("name"))
     return (
-        _rows(lines, bundles, list(_DISPATCH_LISTS.values()))
-        .withColumn("asset", _field("name"))
-        .where("asset IS NOT NULL")
-        .transform(bus_from_name, buses)
+        rows.where("asset IS NOT NULL")
+        .join(buses_by_name(rows, buses), ["folder", "asset"], "left")
+        .fillna({"named_bus": SINGLE_BUS})
         .select(
             *bundles.columns,
             "file",
@@ -265,28 +259,39 @@ def _listed_assets(lines: DataFrame, bundles: DataFrame) -> DataFrame:
     )
 
 
-def _matrix_cells(lines: DataFrame, bundles: DataFrame, files: Sequence[str]) -> DataFrame:
-    """A row per line and named column. Lines without a whole period and a valid timestep are left out."""
+def _matrix_columns(lines: DataFrame, bundles: DataFrame, files: Sequence[str], name: str) -> DataFrame:
+    """A row per value column of each matrix, with its `position` and its header as `name`."""
     return (
-        _rows(lines, bundles, files)
-        .withColumns(
-            formulas(
-                period=parsing.whole_number(parsing.decimal_number(_field("period"))),
-                timestep=parsing.timestep(_field("timestep")),
-            )
-        )
-        .selectExpr("*", "posexplode(CASE WHEN period IS NOT NULL AND timestep IS NOT NULL THEN header END) AS (position, name)")
-        .where("name NOT IN ('period', 'timestep')")
-        .withColumn("value", parsing.decimal_number(F.expr("get(fields, position)")))
-        .select(*bundles.columns, "file", "period", "timestep", "name", "value")
+        _headers(lines, bundles, files)
+        .selectExpr("path", "folder", "file", f"posexplode(header) AS (position, {name})")
+        .where(f"{name} NOT IN ('period', 'timestep')")
+    )
+
+
+def _matrix_cells(lines: DataFrame, bundles: DataFrame, files: Sequence[str], columns: DataFrame, value: str) -> DataFrame:
+    """A row per line and each of its file's `columns`. Lines without a whole period and a valid timestep are left out.
+
+    Whatever describes a column travels with its file's header, so the cells themselves are never shuffled.
+    """
+    described = F.collect_list(F.struct(*columns.drop("path", "folder", "file").columns)).alias("columns")
+    headers = _headers(lines, bundles, files).join(columns.groupBy("path").agg(described), "path")
+    period = parsing.whole_number(parsing.decimal_number(_field("period")))
+    return (
+        _rows(lines, files, headers)
+        .withColumns({"period": period, "timestep": parsing.timestep(_field("timestep"))})
+        .selectExpr("*", "inline(CASE WHEN period IS NOT NULL AND timestep IS NOT NULL THEN columns END)")
+        .withColumn(value, parsing.decimal_number(F.expr("get(fields, position)")))
     )
 
 
-def _rows(lines: DataFrame, bundles: DataFrame, files: Sequence[str]) -> DataFrame:
-    """The data lines of the bundles' files, once each, split into `fields` beside their file's `header`."""
+def _list_rows(lines: DataFrame, bundles: DataFrame, files: Sequence[str]) -> DataFrame:
+    return _rows(lines, files, _headers(lines, bundles, files))
+
+
+def _rows(lines: DataFrame, files: Sequence[str], headers: DataFrame) -> DataFrame:
+    """The data lines of the files, once each, split into `fields` beside their file's `header`."""
     body = _files_named(lines, files).where("line_no > 0").select(*schemas.FILE_LINES).distinct()
-    rows = salted_join(body, _headers(lines, bundles, files), ["path"], spread_by=["line_no"])
-    return rows.selectExpr(*bundles.columns, "file", "line_no", "header", "split(line, ',') AS fields")
+    return salted_join(body, headers, ["path"], spread_by=["line_no"]).withColumn("fields", F.split("line", ","))
 
 
 def _headers(lines: DataFrame, bundles: DataFrame, files: Sequence[str]) -> DataFrame:

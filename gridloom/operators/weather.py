@@ -5,11 +5,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.conventions import FACTOR_TECHNOLOGIES, ZONE_YEAR
+from gridloom.conventions import ZONE_YEAR
 from gridloom.functions import named, total
-from gridloom.operators.profiles import DEMAND
+from gridloom.operators.profiles import DEMAND, current_values, current_weather
 from gridloom.operators.skew import spread
-from gridloom.operators.stacking import stack
 from gridloom.tasks import ship_module
 
 ship_module(__name__)
@@ -29,24 +28,25 @@ def rank_years(demand: DataFrame, factors: DataFrame, calm_below: float = CALM_B
 
     Only hours with all three values count, and a spell runs by the clock, so a missing hour ends it.
     """
-    loads = stack(demand.selectExpr("*", "'demand' AS technology", "demand_mw AS value"), _weather_loads(factors))
     in_time = Window.partitionBy(*ZONE_YEAR).orderBy("timestep")
     continues = F.lag(F.expr("CASE WHEN calm THEN timestep + INTERVAL 1 HOUR END")).over(in_time).eqNullSafe(F.col("timestep"))
     spell_start = F.expr("max(CASE WHEN NOT continues THEN position END)").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     hardest_first = Window.partitionBy("zone", "target_year").orderBy(F.desc("longest_calm_hours"), F.desc("peak_demand_mw"), "weather_year")
     return (
-        _current_side_by_side(loads, ("demand", *FACTOR_TECHNOLOGIES))
-        .withColumn("calm", F.greatest(*FACTOR_TECHNOLOGIES) < calm_below)
+        current_values(demand, DEMAND)
+        .join(current_weather(factors), DEMAND.hour)
+        .dropna(subset=["demand_mw", "wind_cf", "solar_cf"])
+        .withColumn("calm", F.greatest("wind_cf", "solar_cf") < calm_below)
         .withColumns({"position": F.row_number().over(in_time), "continues": continues})
         .withColumn("spell_hours", F.col("position") - spell_start + 1)
         .groupBy(*ZONE_YEAR)
         .agg(
             *named(
                 hours="count(*)",
-                peak_demand_mw="max(demand)",
-                mean_wind_cf="avg(onshore_wind)",
-                mean_solar_cf="avg(solar)",
-                calm_demand_mwh=total("demand", where="calm"),
+                peak_demand_mw="double(max(demand_mw))",
+                mean_wind_cf="avg(wind_cf)",
+                mean_solar_cf="avg(solar_cf)",
+                calm_demand_mwh=total("demand_mw", where="calm"),
                 longest_calm_hours="bigint(max(if(calm, spell_hours, 0)))",
             )
         )
@@ -57,12 +57,13 @@ def rank_years(demand: DataFrame, factors: DataFrame, calm_below: float = CALM_B
 def usable_days(factors: DataFrame) -> DataFrame:
     """The days with wind and solar at all 24 full hours, each described by those 48 values as its `shape`."""
     return (
-        _current_side_by_side(_weather_loads(factors), FACTOR_TECHNOLOGIES)
+        current_weather(factors)
+        .dropna()
         .where("minute(timestep) = 0 AND extract(SECOND FROM timestep) = 0")
         .groupBy(*ZONE_YEAR, *named(day="date(timestep)"))
-        .agg(*named(hours="sort_array(collect_list(struct(timestep, onshore_wind, solar)))"))
+        .agg(*named(hours="sort_array(collect_list(struct(timestep, wind_cf, solar_cf)))"))
         .where("size(hours) = 24")
-        .selectExpr(*ZONE_YEAR, "day", "concat(hours.onshore_wind, hours.solar) AS shape")
+        .selectExpr(*ZONE_YEAR, "day", "concat(hours.wind_cf, hours.solar_cf) AS shape")
     )
 
 
@@ -75,7 +76,7 @@ def representative_days(factors: DataFrame, count: int = REPRESENTATIVES) -> Dat
 
     def cluster(days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values(["weather_year", "day"], ignore_index=True)
-        shapes = np.stack(days.pop("shape"))
+        shapes = np.stack(days.pop("shape"), dtype=float)
         random = np.random.default_rng(0)
         attempts = (_settled(shapes, _seeds(shapes, count, random)) for _ in range(_RESTARTS))
         nearest, distance = min(attempts, key=lambda attempt: attempt[1].sum())
@@ -85,16 +86,6 @@ def representative_days(factors: DataFrame, count: int = REPRESENTATIVES) -> Dat
     return spread(usable_days(factors), *group).groupBy(*group).applyInPandas(cluster, _DAYS)
 
 
-def _weather_loads(factors: DataFrame) -> DataFrame:
-    return factors.where(F.col("technology").isin(*FACTOR_TECHNOLOGIES)).withColumnRenamed("capacity_factor", "value")
-
-
-def _current_side_by_side(loads: DataFrame, technologies: tuple[str, ...]) -> DataFrame:
-    """The hours in which every technology has a current value, with a column for each. One aggregate does both."""
-    current = "double(max(CASE WHEN technology = '{}' THEN struct(loaded_at, value) END).value)"
-    return loads.groupBy(*DEMAND.hour).agg(*named(**{name: current.format(name) for name in technologies})).dropna()
-
-
 def _seeds(shapes: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Distinct days, each drawn the more readily the further it is from those drawn before."""
     seeds, gap = [], np.full(len(shapes), np.inf)

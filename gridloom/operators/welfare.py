@@ -3,7 +3,8 @@
 Periods are weighted by the years that they stand for, without discounting. Hours are not scaled to a full year.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from gridloom.conventions import DUST_MW, IS_ACTIVE, IS_SHEDDING, RUN_HOUR, RUN_PERIOD, SERIES
 from gridloom.functions import named, total
@@ -111,11 +112,12 @@ def components(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, pric
 def effects(pairs: DataFrame, welfare: DataFrame) -> DataFrame:
     """Forced minus parent `components` in MEUR, by the parent's regions and by period, with totals at each `level`."""
     pair = ["run_id", "parent_run_id"]
-    parent_regions = welfare.selectExpr("run_id AS parent_run_id", "bus").distinct()
     changes = {f"{name}_meur": f"sum(if(is_parent, -{name}_eur, {name}_eur)) / 1e6" for name in COMPONENTS}
     return (
         both_sides(pairs, welfare)
-        .join(parent_regions, ["parent_run_id", "bus"], "left_semi")
+        .repartition("run_id")
+        .withColumn("parent_has_bus", F.bool_or("is_parent").over(Window.partitionBy("run_id", "bus")))
+        .where("parent_has_bus")
         .groupingSets([[*pair, "bus", "period"], [*pair, "bus"], [*pair, "period"], pair], *pair, "bus", "period")
         .agg(*named(**changes))
         .selectExpr(
@@ -130,6 +132,20 @@ def effects(pairs: DataFrame, welfare: DataFrame) -> DataFrame:
     )
 
 
+def gains_and_losses(changes: DataFrame) -> DataFrame:
+    """The detail rows of `effects` as bars per forced run and period: gains stacked upwards, losses downwards."""
+    entries = ", ".join(f"named_struct('component', '{name}', 'meur', {name}_meur)" for name in COMPONENTS)
+    side = Window.partitionBy(*RUN_PERIOD, "is_loss").orderBy("bus", "layer")
+    return (
+        changes.where("level = 'detail'")
+        .selectExpr(*RUN_PERIOD, "bus", f"posexplode(array({entries})) AS (layer, change)")
+        .selectExpr("*", "change.*", f"change.meur < -{NOISE_MEUR} AS is_loss")
+        .withColumn("top_meur", F.sum("meur").over(side))
+        .withColumn("side_meur", F.sum("meur").over(side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .selectExpr(*RUN_PERIOD, "bus", "component", "meur", "top_meur - meur AS base_meur", "top_meur", "side_meur")
+    )
+
+
 def cost_effects(pairs: DataFrame, costs: DataFrame) -> DataFrame:
     """The welfare effect of each forced build as minus the change in `system_cost`.
 

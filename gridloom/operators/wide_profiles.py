@@ -143,14 +143,19 @@ def parse_demand_sheets(cells: DataFrame, layout: DemandLayout = DemandLayout())
         cells.where(row_idx > layout.header_row)
         .withColumn("number", decimal_number(F.col("cell")))
         .groupBy("row_idx", *sheet)
-        .agg(*named(numbers="map_from_entries(collect_set(struct(col_idx, number)))"))
+        .agg(*named(cells="collect_set(struct(col_idx, number))"))
+        .selectExpr(*sheet, "row_idx", "cells.col_idx AS filled", "cells.number AS numbers")
     )
-    month, day, hour = (whole_number(F.expr(f"numbers[{name}_at]")) for name in ("month", "day", "hour"))
+
+    def number_at(position: str) -> Column:
+        return F.expr(f"get(numbers, int(array_position(filled, {position})) - 1)")
+
+    month, day, hour = (whole_number(number_at(f"{name}_at")) for name in ("month", "day", "hour"))
     values = (
         salted_join(rows, accepted(sheets).drop("reason"), sheet, spread_by=["row_idx"])
         .withColumns(formulas(month=month + 1, day=day, hour=hour))
         .selectExpr("*", "inline(years)")
-        .withColumn("demand_mw", single_precision(F.expr("numbers[position]")))
+        .withColumn("demand_mw", single_precision(number_at("position")))
         .transform(_place_in_time)
         .select(*DEMAND_COLUMNS, *sheet, "row_idx", "reason")
     )

@@ -16,6 +16,18 @@ def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensembles.compare_scenarios(_latest_with(tables.runs, tables.dispatch, tables.prices), totals)
 
 
+def regional_mix_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the energy mix across the latest runs of all scenarios, with linked runs split into their regions."""
+    tables = Tables(spark, data_dir)
+    return ensembles.regional_mix(_latest_with(tables.runs, tables.dispatch), reports.series_totals(bus_balance(tables.dispatch)))
+
+
+def ensemble_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the weather years and periods in which scenarios can be compared, and flag series of unequal length."""
+    tables = Tables(spark, data_dir)
+    return ensembles.coverage(_latest_with(tables.runs, tables.dispatch), tables.dispatch)
+
+
 def ensemble_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise expected and worst-case loss of load for each scenario across its weather years."""
     tables = Tables(spark, data_dir)
@@ -38,4 +50,4 @@ def approx_scarcity_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_with(runs: DataFrame, *results: DataFrame) -> DataFrame:
-    return latest(having_rows_in(runs.select("run_id", "run_at", *SCENARIO_YEAR), *results))
+    return latest(having_rows_in(runs.select("run_id", "run_at", "regions", *SCENARIO_YEAR), *results))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.operators import comparisons, welfare
 from gridloom.operators.runs import forced_pairs, having_rows_in
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize_all
 
 
 def system_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,12 @@ def welfare_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who gains from each forced build, by region and period, with totals."""
     tables = Tables(spark, data_dir)
     pairs = forced_pairs(tables.runs, having_rows_in(tables.runs, tables.capacities, tables.dispatch, tables.prices))
-    return welfare.effects(*materialize_all(pairs, welfare_components(spark, data_dir)))
+    return welfare.effects(pairs, welfare_components(spark, data_dir))
+
+
+def welfare_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the winners and the losers of each forced build, to show the transfers behind its net effect."""
+    return welfare.gains_and_losses(welfare_effects(spark, data_dir))
 
 
 def cost_based_welfare(spark: SparkSession, data_dir: str) -> DataFrame:

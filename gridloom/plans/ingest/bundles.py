@@ -1,12 +1,17 @@
 """Solvers' output folders into long result tables."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.conventions import SCENARIO_YEAR
+from gridloom.conventions import SCENARIO_YEAR, SINGLE_BUS
 from gridloom.errors import refuse_none
+from gridloom.functions import formulas
 from gridloom.operators import solver_bundles
+from gridloom.operators.skew import salted_join
+from gridloom.schemas import PERIOD_WEIGHTS
+from gridloom.sources import parquet_bundles
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.raw_files import read_files, read_lines
 from gridloom.sources.sinks import write_table
@@ -44,32 +49,55 @@ def import_bundles(lines: DataFrame, output: str, root: str = "output") -> DataF
 
     Folders that lack a required file are skipped, and listed in `incomplete_bundles.parquet`.
     """
-    spark = lines.sparkSession
     found = materialize(solver_bundles.folders(lines, root))
-    runs = materialize(solver_bundles.as_runs(solver_bundles.with_metadata(solver_bundles.complete(found), lines, root)))
+    runs = materialize(_as_runs(found, lines, root))
     bundles = runs.select("folder", "run_id", *SCENARIO_YEAR)
 
     def measure(name: str, of: str) -> DataFrame:
         rows = solver_bundles.prices_and_levels(lines, bundles, measures=[name])
         return rows.withColumnsRenamed({"name": of, "value": name})
 
-    store = BundleStore(spark, output)
-    publish = partial(
-        store.publish_runs,
-        runs,
-        keys=["folder"],
-        optimal_capacities=solver_bundles.capacities(lines, bundles),
-        hourly_dispatch=solver_bundles.dispatch(lines, bundles),
-        hourly_flows=solver_bundles.flows(lines, bundles),
-        hourly_prices=measure("price_eur_per_mwh", of="bus"),
-        hourly_storage_levels=measure("state_of_charge_mwh", of="asset"),
-    )
-    incomplete = found.where("size(missing_files) > 0").select("folder", "missing_files")
-    run_together(spark, publish, partial(write_table, incomplete, f"{store.root}/incomplete_bundles.parquet"))
-    dispatch = store.table("hourly_dispatch")
+    results = {
+        "optimal_capacities": solver_bundles.capacities(lines, bundles),
+        "hourly_dispatch": solver_bundles.dispatch(lines, bundles),
+        "hourly_flows": solver_bundles.flows(lines, bundles),
+        "hourly_prices": measure("price_eur_per_mwh", of="bus"),
+        "hourly_storage_levels": measure("state_of_charge_mwh", of="asset"),
+    }
+    dispatch = _publish(output, found, runs, results).table("hourly_dispatch")
     return dispatch.select("folder", "period", "timestep", "asset", "dispatch_mw", "bus", "carrier", "build_year")
 
 
+def import_parquet_bundles(
+    spark: SparkSession,
+    source_dir: str,
+    output: str,
+    root: str = "output",
+    period_weights: Mapping[int, float] | None = None,
+) -> DataFrame:
+    """Import the Parquet bundles in the tree `{source_dir}/{root}` into a result store, and return its runs.
+
+    Such bundles do not record how many years each period stands for, so `period_weights` says it for all of them.
+    """
+    files = read_files(spark, source_dir, root)
+    found = materialize(solver_bundles.folders(files, root, parquet_bundles.REQUIRED_FILES))
+    metadata = read_lines(spark, source_dir, root, solver_bundles.METADATA_FILE)
+    weights = ", ".join(f"({int(period)}, double({float(weight)}))" for period, weight in (period_weights or {}).items())
+    runs = materialize(_as_runs(found, metadata, root).selectExpr("*", f"CAST(array({weights}) AS {PERIOD_WEIGHTS}) AS period_weights"))
+
+    bundles = runs.select("folder", "run_id", *SCENARIO_YEAR)
+    results = {}
+    for name in parquet_bundles.FILES:
+        rows = parquet_bundles.read_table(files, name).drop("run_id", *SCENARIO_YEAR)
+        results[name] = salted_join(rows, bundles, ["folder"], spread_by=rows.columns)
+    buses = results["hourly_prices"].select("folder", "bus").distinct()
+    homes = materialize(solver_bundles.buses_by_name(results["optimal_capacities"], buses))
+    for name in ("optimal_capacities", "hourly_dispatch"):
+        placed = results[name].join(homes, ["folder", "asset"], "left")
+        results[name] = placed.withColumns(formulas(bus=f"coalesce(bus, named_bus, '{SINGLE_BUS}')"))
+    return _publish(output, found, runs, results).catalog()
+
+
 def run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bundles in `file_lines` that stand for runs, and read their metadata. Fails if there is none."""
     lines = Tables(spark, data_dir).file_lines
@@ -82,6 +110,21 @@ def catalog_bundle_folder(spark: SparkSession, source_dir: str, root: str = "out
     return _catalog(read_files(spark, source_dir, root), metadata, root)
 
 
+def _as_runs(found: DataFrame, metadata_lines: DataFrame, root: str) -> DataFrame:
+    return solver_bundles.as_runs(solver_bundles.with_metadata(solver_bundles.complete(found), metadata_lines, root))
+
+
+def _publish(output: str, found: DataFrame, runs: DataFrame, results: Mapping[str, DataFrame]) -> BundleStore:
+    store = BundleStore(runs.sparkSession, output)
+    incomplete = found.where("size(missing_files) > 0").select("folder", "missing_files")
+    run_together(
+        store.spark,
+        partial(store.publish_runs, runs, keys=["folder"], **results),
+        partial(write_table, incomplete, f"{store.root}/incomplete_bundles.parquet"),
+    )
+    return store
+
+
 def _catalog(files: DataFrame, metadata_lines: DataFrame, root: str) -> DataFrame:
     complete = solver_bundles.complete(solver_bundles.folders(files, root))
     bundles = materialize(solver_bundles.catalogued(complete, root))

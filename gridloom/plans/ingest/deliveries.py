@@ -4,6 +4,8 @@ Each ingest reads either the raw tables of a data folder or real files, and leav
 output: for `demand.parquet`, the rejected input is in `demand.quarantine.parquet`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,29 +111,37 @@ def ingest_catalog_folder(
     metric_rows: MetricRows = METRIC_ROWS,
     year: int = 2040,
     anchors: tuple[int, int] = (2030, 2050),
+    sheet_technologies: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Extract the central cost estimates of the xlsx workbooks below `catalog/` in a folder."""
+    """Extract the central cost estimates of the xlsx workbooks below `catalog/` in a folder.
+
+    `sheet_technologies` names the technology of sheets that are not called after it.
+    """
     table_format(output)
     cells = materialize(workbooks.unpack(read_files(spark, source_dir, "catalog", "*.xlsx")))
     write_table(rejected(cells, "path"), beside(output, "unreadable"))
-    return ingest_catalog(accepted(cells), output, metric_rows, year, anchors)
+    renamed = accepted(cells).replace(dict(sheet_technologies or {}), subset="sheet")
+    return ingest_catalog(renamed, output, metric_rows, year, anchors)
 
 
 def ingest_catalog(
     cells: DataFrame, output: str, metric_rows: MetricRows, year: int, anchors: tuple[int, int]
 ) -> DataFrame:
-    """Write the catalogue in year order, with its `quarantine` and the sheets with `missing_anchors`."""
+    """Write the catalogue in year order, with its `quarantine` and the sheets with `missing_anchors`.
+
+    The written table also has an `edition`, the workbook's folder name, so that it can serve as `tech_catalog`.
+    """
     table_format(output)
     parsed = materialize(catalog_sheets.parse_catalog_sheets(cells, metric_rows))
     catalog = catalog_sheets.interpolate_year(accepted(parsed), year, *anchors)
     written, *_ = write_tables(
         {
-            output: catalog.orderBy("year", *catalog_sheets.SHEET),
+            output: catalog.selectExpr("*", "split_part(path, '/', -2) AS edition").orderBy("year", *catalog_sheets.SHEET),
             beside(output, "quarantine"): rejected(parsed, *catalog_sheets.SHEET).distinct(),
             beside(output, "missing_anchors"): catalog_sheets.missing_anchors(accepted(parsed), year, *anchors),
         }
     )
-    return written
+    return written.drop("edition")
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from gridloom.functions import formulas
 from gridloom.operators import cases, expansion, networks
 from gridloom.operators.runs import base_runs, having_rows_in, latest, with_case
 from gridloom.operators.stacking import stack
-from gridloom.plans.market.studies import publish_study
+from gridloom.plans.market.publishing import publish_study
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, materialize_all, output_or_new
 
@@ -105,7 +105,7 @@ def _expand(
     solved = materialize(expansion.solved_runs(runs, solution))
     skipped = stack(
         planned.join(faults, "case_name").select(*SCENARIO_YEAR, "reason"),
-        runs.join(solved, "run_id", "left_anti").selectExpr(*SCENARIO_YEAR, "'no_hours_or_no_solution' AS reason"),
+        expansion.unsolved_runs(runs, solved),
         *(refused or []),
     )
     results = expansion.result_tables(solved, assets, solution)

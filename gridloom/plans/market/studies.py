@@ -1,27 +1,16 @@
-"""Studies that derive new runs from solved ones, clear them, and publish them to a result store at `output`.
-
-A derived run's id follows from what it was derived from. Running a study again therefore gives the same bundles,
-and replaces only its own.
-"""
-
-from collections.abc import Sequence
-from functools import partial
+"""Studies that derive new runs from solved ones, clear them, and publish them to a result store at `output`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridloom.conventions import IS_ACTIVE, IS_SHEDDING, RUN_PERIOD, SCENARIO_YEAR, SERIES, SINGLE_BUS
-from gridloom.functions import formulas, named, total
-from gridloom.functions.clock import UTC_NOW
+from gridloom.conventions import IS_ACTIVE, RUN_PERIOD, SCENARIO_YEAR, SERIES
+from gridloom.functions import formulas, named
 from gridloom.functions.finance import period_weight
-from gridloom.functions.naming import island_scenario
 from gridloom.operators import cases, coupling, market, networks
-from gridloom.operators.runs import base_runs, having_rows_in, latest, run_series, with_case
+from gridloom.operators.runs import base_runs, having_rows_in, latest
 from gridloom.operators.stacking import stack
-from gridloom.sources.bundle_store import BundleStore
-from gridloom.sources.sinks import write_table
+from gridloom.plans.market.publishing import publish_study
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize, materialize_all, output_or_new, run_together
+from gridloom.workspace import materialize, materialize_all, output_or_new
 
 
 def scenario_dispatch_sweep(
@@ -47,7 +36,7 @@ def scenario_dispatch_sweep(
     curves = market.supply_curves(market.in_service(series, capacities))
     cleared = materialize(market.clear(market.market_hours(series, tables.demand, tables.factors), curves))
 
-    runs = having_rows_in(planned, cleared)
+    runs = materialize(having_rows_in(planned, cleared))
     skipped = stack(
         planned.join(runs, "run_id", "left_anti").selectExpr(
             *SCENARIO_YEAR, "if(fleet_run_id IS NULL, 'no_fleet', 'no_bus_with_hours_and_assets') AS reason"
@@ -61,78 +50,12 @@ def scenario_dispatch_sweep(
         solver="merit_order",
         optimal_capacities=capacities.join(runs, "run_id", "left_semi"),
         hourly_dispatch=market.dispatch(cleared, curves),
-        hourly_prices=cleared.join(series, list(SERIES)).withColumnRenamed("price", "price_eur_per_mwh"),
+        hourly_prices=market.with_fleet(cleared, series).withColumnRenamed("price", "price_eur_per_mwh"),
     )
     totals = market.summarize(cleared)
     return totals.join(planned, "run_id").select(*cases.CASE_SERIES, "fleet_run_id", *totals.drop(*SERIES).columns)
 
 
-def islanding_study(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    source_run_id: int | None = None,
-    region: str | None = None,
-    period: int | None = None,
-    weather_years: Sequence[int] | None = None,
-    keep_older: bool = False,
-) -> DataFrame:
-    """Cut each region of each linked base run loose, and dispatch its fleet alone under its case's weather years.
-
-    The fleet is what the region built in the period; `keep_older` adds older assets that are still in service.
-    Batteries stay idle. Regions without a fleet are listed in `skipped.parquet`.
-    """
-    tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
-    sources = with_case(base_runs(tables.runs).where("size(regions) > 1"), cases.with_defaults(tables.cases), ["climate_years"], "inner")
-    if weather_years is not None:
-        sources = sources.withColumn("climate_years", F.lit(list(weather_years)).cast("array<smallint>"))
-    regions = run_series(sources, "run_at", "climate_years", "period_weights")
-    for column, wanted in {"run_id": source_run_id, "bus": region, "period": period}.items():
-        if wanted is not None:
-            regions = regions.where(F.col(column) == wanted)
-
-    fleets = materialize(networks.region_fleets(regions.select(*SERIES), tables.capacities, keep_older))
-    islands = materialize(_island_runs(regions, fleets))
-    source = {"run_id": "base_run_id", "bus": "source_region"}
-    assets = (
-        islands.select(*SERIES, *SCENARIO_YEAR, *source.values())
-        .join(fleets.withColumnsRenamed(source), [*source.values(), "period"])
-        .withColumn("capital_cost", F.lit(0.0))
-    )
-    curves = market.supply_curves(assets.where(IS_ACTIVE))
-    cleared = materialize(market.clear(market.market_hours(islands, tables.demand, tables.factors), curves, "left"))
-
-    runs = materialize(latest(islands, order=["run_at", "base_run_id"]))
-    published = runs.select("run_id")
-    local_name = {"asset": F.col("local_name")}
-    publish_study(
-        output,
-        runs,
-        regions.join(fleets.where(f"NOT {IS_SHEDDING}"), list(SERIES), "left_anti").selectExpr(*SERIES, "'empty_fleet' AS reason"),
-        solver="merit_order",
-        optimal_capacities=assets.join(published, "run_id").withColumns(local_name),
-        hourly_dispatch=market.dispatch(cleared, curves.join(published, "run_id")).withColumns(local_name),
-        hourly_prices=cleared.join(runs, list(SERIES)).withColumnRenamed("price", "price_eur_per_mwh"),
-    )
-    return (
-        market.summarize(cleared)
-        .join(islands, list(SERIES))
-        .selectExpr(
-            "base_run_id AS run_id",
-            "source_region AS bus",
-            "period",
-            "weather_year",
-            "scenario AS island_scenario",
-            "hours",
-            "lole_hours",
-            "shed_mwh AS eens_mwh",
-            "variable_cost_eur",
-            "mean_price",
-            "idle_battery_mw",
-        )
-    )
-
-
 def forced_build_study(
     spark: SparkSession,
     data_dir: str,
@@ -151,14 +74,14 @@ def forced_build_study(
     requests = networks.forced_requests(coupling.two_region_runs(tables.runs), region, technology, build_year, extra_mw)
     builds = materialize(networks.forced_builds(requests, tables.cases, tables.capacities))
     base, forced = builds.where("status = 'ok'"), networks.forced_runs(builds)
-    forced_capacities = (
+    forced_capacities = materialize(
         forced.select("run_id", *SCENARIO_YEAR, "base_run_id", "forced")
         .join(tables.capacities.drop(*SCENARIO_YEAR).withColumnRenamed("run_id", "base_run_id"), "base_run_id")
         .withColumns(formulas(p_nom_opt_mw="p_nom_opt_mw + if(asset = forced.asset, forced.extra_mw, 0)"))
     )
 
-    both = stack(base, forced)
-    curves = coupling.pooled_curves(both, stack(tables.capacities, forced_capacities))
+    both = stack(base, forced).select("run_id", *SCENARIO_YEAR, "regions", "period_weights", "bus_a", "link_mw")
+    curves = materialize(coupling.pooled_curves(both, stack(tables.capacities, forced_capacities)))
     coupled, runs = materialize_all(
         coupling.couple(coupling.paired_hours(both, tables.demand, tables.factors), curves),
         latest(forced, order=["run_at", "base_run_id"]),
@@ -177,7 +100,7 @@ def forced_build_study(
 
     totals = coupled.groupBy(*RUN_PERIOD).agg(*named(shed_mwh="sum(shed_a_mw + shed_b_mw)", cost_eur="sum(cost_eur)"))
     return (
-        forced.join(tables.capacities.drop(*SCENARIO_YEAR).withColumnRenamed("run_id", "base_run_id"), ["base_run_id", "asset"])
+        forced.join(forced_capacities.drop("base_run_id"), ["run_id", "asset"])
         .join(totals, "run_id")
         .join(totals.toDF("base_run_id", "period", "base_shed_mwh", "base_cost_eur"), ["base_run_id", "period"])
         .selectExpr(
@@ -190,49 +113,3 @@ def forced_build_study(
             f"(0 - delta_variable_cost_eur - delta_capital_cost_eur) * {period_weight()} AS sew_eur",
         )
     )
-
-
-def publish_study(output: str, runs: DataFrame, skipped: DataFrame, solver: str, **results: DataFrame) -> None:
-    """Publish runs, stamped with the time and method, and list beside them what the study had to skip."""
-    spark = runs.sparkSession
-    stamped = runs.withColumns(formulas(run_at=UTC_NOW, solver=F.lit(solver)))
-    run_together(
-        spark,
-        partial(BundleStore(spark, output).publish_runs, stamped, **results),
-        partial(write_table, skipped, f"{output}/skipped.parquet"),
-    )
-
-
-def _island_runs(regions: DataFrame, fleets: DataFrame) -> DataFrame:
-    """A one-bus run, which is also a single series, for each region with a fleet and each of its weather years."""
-    sizes = (
-        fleets.where(f"NOT {IS_SHEDDING}")
-        .groupBy(*SERIES, "local_name")
-        .agg(*named(mw="sum(p_nom_opt_mw)", battery_mw=total(market.INSTALLED_MW, where="carrier = 'battery'")))
-        .groupBy(*SERIES)
-        .agg(
-            *named(
-                fixed_capacities_mw="map_from_entries(sort_array(collect_list(struct(local_name, mw))))",
-                idle_battery_mw="sum(battery_mw)",
-            )
-        )
-    )
-    return (
-        regions.join(sizes, list(SERIES))
-        .withColumn("island_year", F.explode(F.array_distinct("climate_years")))
-        .withColumns(
-            formulas(
-                run_id="xxhash64(run_id, bus, period, island_year)",
-                scenario=island_scenario("scenario", "bus", "period", "weather_year"),
-                weather_year="island_year",
-                kind="'fixed'",
-                bus=f"'{SINGLE_BUS}'",
-                regions=f"array(struct('{SINGLE_BUS}' AS bus, demand_zones, capacity_factor_zone))",
-                period_weights="filter(period_weights, entry -> entry.period = period)",
-                base_scenario="scenario",
-                base_run_id="run_id",
-                source_region="bus",
-                fixed_fleet="struct(bus AS source_region, weather_year AS source_weather_year, period)",
-            )
-        )
-    )

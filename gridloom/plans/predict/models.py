@@ -7,9 +7,11 @@ its held-out quality beside that of a constant prediction.
 import uuid
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.conventions import BUS_HOUR
 from gridloom.operators import learning
 from gridloom.sources.sinks import write_table
 from gridloom.sources.tables import Tables
@@ -29,6 +31,16 @@ def shedding_risk_model(spark: SparkSession, data_dir: str, output: str | None =
     return _learn(tables, examples, learning.predict_shedding, learning.shedding_quality, output)
 
 
+def screen_fleets(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Apply a saved price or shedding model to every bus-hour of the runs in a data folder, solved or not."""
+    hours = learning.predictors(_sources(Tables(spark, data_dir)))
+    return learning.score(hours, PipelineModel.load(model_dir)).select(*BUS_HOUR, "score")
+
+
+def _sources(tables: Tables) -> learning.Sources:
+    return learning.Sources(tables.runs, tables.capacities, tables.demand, tables.factors)
+
+
 def _learn(
     tables: Tables,
     examples: DataFrame,
@@ -36,8 +48,8 @@ def _learn(
     quality: Callable[[DataFrame], DataFrame],
     output: str,
 ) -> DataFrame:
-    sources = learning.Sources(tables.runs, tables.capacities, tables.demand, tables.factors)
+    examples = materialize(learning.with_predictors(examples, _sources(tables)))
     model_dir = f"{output}/models/{uuid.uuid4().hex}"
-    scored = write_table(predict(materialize(learning.with_predictors(examples, sources)), model_dir), f"{output}/scores.parquet")
+    scored = write_table(predict(examples, model_dir), f"{output}/scores.parquet")
     write_table(quality(scored).withColumn("model", F.lit(model_dir)), f"{output}/quality.parquet")
     return scored

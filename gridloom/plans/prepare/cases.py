@@ -1,11 +1,22 @@
-"""Checking case definitions and planning a sweep."""
+"""Importing and checking case definitions and planning a sweep."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.errors import refuse_any
 from gridloom.operators import cases, quality
 from gridloom.operators.runs import having_rows_in
+from gridloom.sources.case_files import parse_case_files
+from gridloom.sources.raw_files import read_files
+from gridloom.sources.sinks import write_table
 from gridloom.sources.tables import Tables
+from gridloom.workspace import materialize
+
+
+def import_case_files(spark: SparkSession, source_dir: str, output: str, edition: str | None = None) -> DataFrame:
+    """Turn a folder of YAML case files into a `model_cases` table whose cases use one catalogue `edition`."""
+    definitions = materialize(parse_case_files(read_files(spark, source_dir, names="*.{yaml,yml}"), edition))
+    refuse_any(definitions.groupBy("scenario").count().where("count > 1"), "cases are defined more than once")
+    return write_table(definitions, output)
 
 
 def case_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

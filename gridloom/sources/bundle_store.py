@@ -29,6 +29,7 @@ OWN_FOLDER_BUNDLES = 128
 BUNDLES_PER_SHARED_FOLDER = 2000
 
 _FOLDERS = ("scenario_folder", "weather_year")
+_FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _ROW_ORDER = ("scenario", "period", "timestep")
 
 
@@ -53,7 +54,7 @@ class BundleStore:
             raise InputError(f"the store at {self.root} holds bundles with other keys or tables")
 
         publication = manifest.new_version()
-        catalog.write.json(self._folder("catalog", publication))
+        catalog.write.option("timestampNTZFormat", _FULL_PRECISION).json(self._folder("catalog", publication))
         scenario_folder = _scenario_folder(self.spark.read.text(self._folder("catalog", publication)).count())
         run_together(
             self.spark,

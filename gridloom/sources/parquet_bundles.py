@@ -1,0 +1,47 @@
+"""Result bundles that a single-machine model wrote with pandas, as a few Parquet files per run.
+
+Such files drift: times come in nanoseconds, an empty column has no type, and old runs lack columns. Spark's own
+reader refuses most of that, so each file, which holds one run's table, is cast with Arrow in a task.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from gridloom import schemas
+from gridloom.tasks import ship_module
+
+ship_module(__name__)
+
+FILES = {
+    "optimal_capacities": "optimal_capacities.parquet",
+    "hourly_dispatch": "hourly_dispatch.parquet",
+    "hourly_prices": "hourly_prices.parquet",
+    "hourly_flows": "hourly_interconnector_flows.parquet",
+    "hourly_storage_levels": "hourly_storage_state_of_charge.parquet",
+}
+REQUIRED_FILES = (FILES["optimal_capacities"], FILES["hourly_dispatch"], FILES["hourly_prices"])
+
+_RENAMED = {"generator": "asset", "storage_unit": "asset"}
+
+
+def read_table(files: DataFrame, name: str) -> DataFrame:
+    """One result table from all `files` that hold it, with each row's `folder`. Absent columns are null."""
+    schema = StructType.fromDDL(schemas.ddl({"folder": "string", **schemas.RESULT_TABLES[name]}))
+    wanted = to_arrow_schema(schema)
+
+    def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
+                    found = {_RENAMED.get(label, label): rows[label] for label in rows.column_names}
+                    found["folder"] = pa.repeat(path.as_py().rpartition("/")[0], len(rows))
+                    columns = [found.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in wanted]
+                    yield pa.record_batch(columns, wanted)
+
+    return files.where(F.col("path").endswith(f"/{FILES[name]}")).mapInArrow(cast, schema)

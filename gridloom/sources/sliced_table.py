@@ -48,7 +48,7 @@ class SlicedTable:
         return batch_id <= self._manifest().content.get("batch_id", -1)
 
     def slices_of(self, rows: DataFrame) -> list[str]:
-        """The stored slices into which the given rows fall."""
+        """The stored slices into which the given rows fall: at most one name per bucket and division."""
         manifest = self._manifest()
         if not manifest.content.get("slices"):
             return []

@@ -9,7 +9,7 @@ from gridloom.operators.stacking import stack
 from gridloom.sources.sliced_table import SlicedTable
 from gridloom.sources.tables import Tables
 from gridloom.streaming.runner import run_stream
-from gridloom.workspace import materialize, output_or_new
+from gridloom.workspace import cached, output_or_new
 
 BRIDGED_HOURS = 3
 
@@ -67,9 +67,9 @@ def stream_adequacy_totals(
     table = SlicedTable(spark, output_or_new(spark, output, "adequacy_totals"), dict(running.dtypes), SCENARIO_YEAR)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        slices = table.slices_of(changed)
-        table.replace(slices, table.read(slices).join(changed, keys, "left_anti").unionByName(changed))
+        with cached(changed):
+            slices = table.slices_of(changed)
+            table.replace(slices, table.read(slices).join(changed, keys, "left_anti").unionByName(changed))
 
     run_stream(running, publish, table.root, poll_every)
     return table.read()
@@ -152,14 +152,16 @@ def stream_carrier_revenue(
             prices.append(arrivals.where("price IS NOT NULL"), batch_id)
         slices = waiting.slices_of(arrivals)
         open_dispatch = waiting.read(slices).unionByName(arrivals.where("price IS NULL").drop("price"))
-        outcome = materialize(
+        # Matched rows lose their bus and hour, and so collapse into totals. The others keep them, and wait.
+        outcome = (
             open_dispatch.join(prices.read(prices.slices_of(arrivals)), list(BUS_HOUR), "left")
             .groupBy(*per_carrier, *named(**{name: f"CASE WHEN price IS NULL THEN {name} END" for name in ("bus", "timestep")}))
             .agg(*named(rows="sum(rows)", energy_mwh="sum(energy_mwh)", revenue_eur="sum(energy_mwh * price)"))
         )
-        if not revenue.has_batch(batch_id):
-            revenue.merge(outcome.where("bus IS NULL").withColumnRenamed("rows", "matched_rows"), add_up, batch_id)
-        waiting.replace(slices, outcome.where("bus IS NOT NULL"), batch_id)
+        with cached(outcome):
+            if not revenue.has_batch(batch_id):
+                revenue.merge(outcome.where("bus IS NULL").withColumnRenamed("rows", "matched_rows"), add_up, batch_id)
+            waiting.replace(slices, outcome.where("bus IS NOT NULL"), batch_id)
 
     arrivals = stack(
         tables.stream("hourly_dispatch", files_per_batch)

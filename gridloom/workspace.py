@@ -3,8 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,15 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the actions inside the block. Its lineage stays, so lost blocks are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
