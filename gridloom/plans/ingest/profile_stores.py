@@ -77,7 +77,7 @@ def price_area_onboarding(spark: SparkSession, data_dir: str, output: str | None
     known = stack(tables.demand.select("zone"), tables.factors.select("zone"))
     zones = materialize(quality.delivered_zones(new_demand, new_factors, known))
 
-    cases = SlicedTable(spark, f"{output}/onboarded_cases", schemas.MODEL_CASES, bucket_by=["scenario"], buckets=1)
+    cases = _case_table(spark, output)
     flat_cases = zones.where("status = 'added'").selectExpr(
         "zone AS scenario", "array(zone) AS demand_zones", "zone AS capacity_factor_zone"
     )
@@ -96,6 +96,15 @@ def price_area_onboarding(spark: SparkSession, data_dir: str, output: str | None
     return zones
 
 
+def onboarded_cases(spark: SparkSession, output: str) -> DataFrame:
+    """List the flat case definitions that onboarding has written under `output`, ready to be given their settings."""
+    return _case_table(spark, output).read()
+
+
+def _case_table(spark: SparkSession, output: str) -> SlicedTable:
+    return SlicedTable(spark, f"{output}/onboarded_cases", schemas.MODEL_CASES, bucket_by=["scenario"], buckets=1)
+
+
 def _prepare(tables: Tables, output: str, kind: ProfileKind) -> list:
     """The seeded store and the delivery's winning rows."""
     return run_together(

@@ -17,11 +17,11 @@ from gridloom.functions import formulas
 from gridloom.operators import expansion, islands, market, networks, reports
 from gridloom.operators.assets import ONE_WAY_EFFICIENCY
 from gridloom.operators.balance import bus_balance
-from gridloom.operators.runs import latest
+from gridloom.operators.runs import having_rows_in, latest
 from gridloom.operators.stacking import stack
 from gridloom.plans.market.publishing import publish_study
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize, materialize_all, output_or_new
+from gridloom.workspace import materialize, output_or_new
 
 
 def islanding_study(
@@ -37,8 +37,9 @@ def islanding_study(
     """Dispatch each region's fixed fleet alone in merit order, with its batteries idle."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
     runs, assets, empty = _cut_loose(tables, weather_years, keep_older, run_id=source_run_id, bus=region, period=period)
-    curves, published = materialize_all(market.supply_curves(assets.where(IS_ACTIVE)), _from_latest_source(runs))
+    curves = materialize(market.supply_curves(assets.where(IS_ACTIVE)))
     cleared = materialize(market.clear(market.market_hours(runs, tables.demand, tables.factors), curves, "left"))
+    published = materialize(_from_latest_source(having_rows_in(runs, cleared)))
     publish_study(
         output,
         published,

@@ -1,0 +1,157 @@
+"""Capacity expansion reaches the optimum: by hand, by enumeration, and by the conditions that only an optimum meets."""
+
+from itertools import combinations
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from gridloom.operators import assets, quality
+from gridloom.operators.costs import BatteryTerms
+from gridloom.operators.least_cost import Problem
+from gridloom.plans.compare.welfare import congestion_rents, system_cost
+from gridloom.plans.market.expansion import capacity_expansion_sweep, forced_build_long_run
+from gridloom.sources.bundle_store import BundleStore
+from gridloom.sources.tables import Tables
+from tests import systems
+from tests.support import rows_of, write_folder
+
+
+def solar_and_battery(demand, sun, size_cost, efficiency=0.8) -> Problem:
+    """One bus. The activities are solar, shedding, discharge, charge and holding; the sizes solar and the battery."""
+    hours = len(demand)
+    return Problem(
+        cost=np.tile([0, 20, 0.01, 0, 0], (hours, 1)),
+        fixed=np.tile([0, 9.0, 0, 0, 0], (hours, 1)),
+        per_mw=np.column_stack([sun, np.tile([0, 1, 1, 2], (hours, 1))]),
+        size_of=np.array([0, 0, 1, 1, 1]),
+        now=np.array([[1, 1, 1, -1, 0], [0, 0, -1 / efficiency, efficiency, -1]]),
+        before=np.array([[0, 0, 0, 0, 0], [0, 0, 0, 0, 1.0]]),
+        target=np.column_stack([demand, np.zeros(hours)]),
+        period_starts=np.array([0]),
+        size_cost=np.array(size_cost) * hours,
+        size_max=np.array([50.0, 3.0]),
+    )
+
+
+def cost_of(problem: Problem, level: np.ndarray, size: np.ndarray) -> float:
+    return (problem.cost * level).sum() + problem.size_cost @ size
+
+
+quarters = st.integers(0, 4).map(lambda count: count / 4)
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=150)
+@given(st.lists(st.tuples(quarters, quarters), min_size=1, max_size=70), st.tuples(quarters, quarters), st.sampled_from([0.5, 1]))
+def test_the_prices_prove_that_no_cheaper_solution_exists(hours, size_cost, efficiency):
+    problem = solar_and_battery(*zip(*hours), size_cost, efficiency)
+    level, size, price, error = problem.minimize()
+    assert error < 1e-7
+
+    balance = level @ problem.now.T + np.roll(level, 1, axis=0) @ problem.before.T
+    assert balance == pytest.approx(problem.target, abs=1e-6)
+    assert (level >= 0).all() and (level <= problem.fixed + problem.per_mw * size[problem.size_of] + 1e-6).all()
+
+    # At any prices, what demand pays less the most that anyone could earn is a lower bound on the cost.
+    margin = np.maximum(price @ problem.now + np.roll(price, -1, axis=0) @ problem.before - problem.cost, 0)
+    profit_per_mw = np.bincount(problem.size_of, (margin * problem.per_mw).sum(axis=0)) - problem.size_cost
+    bound = (price * problem.target).sum() - (margin * problem.fixed).sum() - np.maximum(profit_per_mw, 0) @ problem.size_max
+    assert cost_of(problem, level, size) == pytest.approx(bound, rel=1e-6, abs=1e-5)
+
+
+def test_two_plants_match_the_best_corner(spark, tmp_path):
+    demand, wind = np.array([90, 40, 60, 75, 10]), np.array([0.5, 0.75, 0, 0.125, 1])
+    limits = {"wind": 5000, "gas_turbine": 5000, "solar": 0, "gas_turbine_cc": 0}
+    data_dir = write_folder(
+        tmp_path,
+        model_cases=[systems.case("A", capacity_limits=[{"technology": name, "limit_mw": mw} for name, mw in limits.items()])],
+        demand_profiles=systems.demand("A", demand.tolist()),
+        capacity_factors=systems.factors("A", "onshore_wind", wind.tolist()),
+    )
+
+    def cost(wind_mw: float, gas_mw: float) -> float:
+        residual = np.maximum(demand - wind * wind_mw, 0)
+        hourly = 2 * (demand - residual) + 200 * np.minimum(residual, gas_mw) + systems.VOLL * np.maximum(residual - gas_mw, 0)
+        return 10 * (90_000 * wind_mw + 45_000 * gas_mw + 8760 * hourly.mean())
+
+    kinks = [(1, 0, 0), (0, 1, 0), *((cf, gas, mw) for cf, mw in zip(wind, demand) for gas in (0, 1))]
+    crossings = (np.array(pair, dtype=float) for pair in combinations(kinks, 2))
+    corners = [np.linalg.solve(pair[:, :2], pair[:, 2]) for pair in crossings if abs(np.linalg.det(pair[:, :2])) > 1e-9]
+    best = min((corner for corner in corners if corner.min() >= 0), key=lambda corner: cost(*corner))
+
+    built = {row.asset: row for row in capacity_expansion_sweep(spark, data_dir).collect()}
+    assert [built[name].p_nom_opt_mw for name in ("wind_2030", "gas_turbine_2030")] == pytest.approx(best)
+    assert built["solar_2030"].p_nom_opt_mw == 0
+    assert built["wind_2030"].objective_eur == pytest.approx(cost(*best))
+
+
+def test_a_full_year_with_links_batteries_and_vintages_breaks_even(spark, tmp_path):
+    """In a least-cost system whose limits do not bind, everything that is built earns exactly its cost."""
+    random, clock = np.random.default_rng(0), np.arange(8760)
+    sun = np.maximum(np.sin((clock % 24 - 6) * np.pi / 12), 0)
+    demand, weather = [], []
+    for zone in "AB":
+        for target_year in (2030, 2040):
+            wind = np.convolve(random.random(8760) ** 6, np.ones(12) / 12, "same")
+            demand += systems.demand(zone, (500 + 200 * random.random(8760)).tolist(), target_year=target_year)
+            weather += systems.factors(zone, "onshore_wind", wind.tolist(), target_year=target_year)
+            weather += systems.factors(zone, "solar", (sun * random.uniform(0.5, 1)).tolist(), target_year=target_year)
+    case = systems.case("AB", [systems.link("A", "B", 100)], [2030, 2040], batteries=[{"technology": "cell", "duration_hours": 4}])
+    data_dir = write_folder(tmp_path, model_cases=[case], demand_profiles=demand, capacity_factors=weather)
+    objective = capacity_expansion_sweep(spark, data_dir, output=data_dir).first().objective_eur
+    tables = Tables(spark, data_dir)
+
+    # Reports apply marginal cost to signed dispatch, and so credit a battery for charging. The optimum does not.
+    charging = tables.dispatch.where("dispatch_mw < 0").groupBy("asset").sum("dispatch_mw").collect()
+    credit = {asset: -mwh * BatteryTerms().marginal_cost for asset, mwh in charging}
+    reported = system_cost(spark, data_dir).groupBy().sum("total_eur").first()[0]
+    assert reported + 10 * sum(credit.values()) == pytest.approx(objective)
+    earnings = assets.profitability(tables.capacities, tables.dispatch, tables.prices)
+    lifetime = earnings.groupBy("asset", "carrier").sum("margin_eur", "capital_eur").collect()
+    for asset, _, margin, capital in lifetime:
+        assert margin - credit.get(asset, 0) == pytest.approx(capital, rel=1e-5, abs=10)
+    assert {"battery", "solar", "gas_turbine_cc"} <= {carrier for _, carrier, _, capital in lifetime if capital > 1e5}
+    assert congestion_rents(spark, data_dir).where("rent_eur > 0 AND full_hours > 0").count() == 2
+
+    balance = quality.audit_energy_balance(tables.runs, tables.dispatch, tables.flows, tables.demand)
+    assert rows_of(balance, "checked_hours", "unbalanced_hours") == [(8760, 0)] * 4
+    ledger = assets.storage_ledger(tables.capacities, tables.dispatch)
+    assert ledger.where("power_breach OR energy_breach OR NOT cyclic").isEmpty()
+    assert tables.read("hourly_storage_levels").count() == ledger.count()
+
+
+def test_unlinked_buses_are_solved_apart_and_unsolvable_cases_are_reported(spark, tmp_path):
+    nothing = [{"technology": name, "limit_mw": 0} for name in ("wind", "solar", "gas_turbine", "gas_turbine_cc")]
+    links = [systems.link("A", "B", 5), systems.link("C", "A", 0)]
+    data_dir = write_folder(
+        tmp_path / "data",
+        model_cases=[
+            systems.case("ABC", links, scenario="all"),
+            systems.case("AB", links[:1], scenario="pair"),
+            systems.case("C", scenario="alone", periods=[2030, 2060], climate_years=[2009, 1999]),
+            systems.case("A", scenario="starved", capacity_limits=nothing, shedding_max_mw=1),
+            systems.case("A", scenario="draft", discount_rate=None),
+        ],
+        demand_profiles=systems.demand("A", [90, 40]) + systems.demand("B", [20, 80]) + systems.demand("C", [7, 8, 9]),
+    )
+    output = f"{tmp_path}/store"
+    objectives = dict(rows_of(capacity_expansion_sweep(spark, data_dir, output), "scenario", "objective_eur"))
+    assert objectives["all"] == pytest.approx(objectives["pair"] + objectives["alone"])
+    assert rows_of(BundleStore(spark, output).catalog(), "scenario") == [("all",), ("alone",), ("pair",)]
+    assert rows_of(spark.read.parquet(f"{output}/skipped.parquet")) == [
+        ("alone", 1999, "no_hours_or_no_solution"),
+        ("draft", 2009, "missing_setting"),
+        ("starved", 2009, "no_hours_or_no_solution"),
+    ]
+
+
+def test_forcing_a_build_never_lowers_the_cost(spark, small_dir):
+    free = capacity_expansion_sweep(spark, small_dir).selectExpr("scenario", "weather_year", "objective_eur AS free_eur")
+    forced = forced_build_long_run(spark, small_dir).where("pinned").drop("scenario", "weather_year")
+    bases = Tables(spark, small_dir).runs.selectExpr("run_id AS base_run_id", "scenario", "weather_year")
+    pairs = forced.join(bases, "base_run_id").join(free.distinct(), ["scenario", "weather_year"]).collect()
+    assert pairs
+    for pair in pairs:
+        assert pair.p_nom_opt_mw == pair.base_mw + 1000
+        assert pair.objective_eur >= pair.free_eur * (1 - 1e-8)
