@@ -48,6 +48,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name. Refused input ends the program with its message."""
     options = vars(parser().parse_args(arguments))
     job, save, master = (options.pop(name) for name in ("job", "save", "master"))
     logging.basicConfig(format="%(message)s")

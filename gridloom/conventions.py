@@ -7,6 +7,7 @@ anything wider is aggregated first or spread with `gridloom.operators.skew`.
 
 SERIES = ("run_id", "bus", "period")
 BUS_HOUR = (*SERIES, "timestep")
+ASSET = ("run_id", "asset")
 RUN_PERIOD = ("run_id", "period")
 RUN_HOUR = (*RUN_PERIOD, "timestep")
 SCENARIO_YEAR = ("scenario", "weather_year")
@@ -31,6 +32,9 @@ DEFAULT_FACTOR_ZONE = "DKW1"
 DEFAULT_WEATHER_YEAR = 1982
 DEFAULT_ROUND_TRIP = 0.86
 
+# Result tables list load shedding as built in year 0 with this lifetime.
+SHEDDING_LIFETIME = 999
+
 HOURS_PER_YEAR = 8760
 HOURS_PER_WEEK = 168
 

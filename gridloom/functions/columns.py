@@ -30,6 +30,11 @@ def total(term: str, where: str | None = None) -> str:
     return f"coalesce(sum({kept}), 0)"
 
 
+def array_total(numbers: str) -> str:
+    """SQL for the sum of a list, in which nulls, and a list that is null, count as 0."""
+    return f"coalesce(aggregate({numbers}, 0D, (so_far, number) -> so_far + coalesce(number, 0)), 0)"
+
+
 def lookup(entries: str, key: str) -> str:
     """SQL for the value that a list of (key, value) structs holds for a key; null if it holds none."""
     return f"try_element_at(map_from_entries({entries}), {key})"

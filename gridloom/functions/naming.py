@@ -1,5 +1,10 @@
 """SQL for the names of assets, derived scenarios and folders."""
 
+from gridloom.conventions import SINGLE_BUS
+
+FILE_OF_PATH = "substring_index(path, '/', -1)"
+FOLDER_OF_PATH = f"left(path, length(path) - length({FILE_OF_PATH}) - 1)"
+
 _READABLE_CHARACTERS = 48
 
 
@@ -14,6 +19,12 @@ def without_bus(asset: str, bus: str) -> str:
     return f"CASE WHEN {prefixed} THEN substring({asset}, length({bus}) + 2) ELSE {asset} END"
 
 
+def bus_by_name(asset: str, buses: str) -> str:
+    """For old results that name no bus: the longest of `buses` that starts the asset's name, else the single bus."""
+    matching = f"filter({buses}, candidate -> startswith({asset}, concat(candidate, '_')))"
+    return f"coalesce(array_max({matching}), '{SINGLE_BUS}')"
+
+
 def forced_scenario(scenario: str, asset: str, extra_mw: str) -> str:
     """The scenario of a forced build. 1000 MW is written `1000` and 12.5 MW `12p5`."""
     digits = f"CAST(try_cast({extra_mw} AS decimal(38, 6)) AS string)"

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.conventions import DEFAULT_ROUND_TRIP, DUST_MW, SERIES
-from gridloom.functions import formulas, named
+from gridloom.functions import named
+from gridloom.functions.windows import so_far, whole
 from gridloom.operators.market import INSTALLED_MW, offered, supply_totals, with_fleet
 
 
@@ -39,11 +40,12 @@ def battery_backed(hours: DataFrame, assets: DataFrame, round_trip: float = DEFA
             )
         END
     )"""
+    in_time = "sort_array(collect_list(struct(timestep, margin))).margin"
     return (
         with_fleet(hours, supply_totals(assets))
         .withColumn("margin", F.expr(f"{offered()} - demand_mw"))
         .groupBy(*SERIES)
-        .agg(*named(margins="sort_array(collect_list(struct(timestep, margin))).margin", shortfall_mwh="sum(greatest(-margin, 0))"))
+        .agg(*named(margins=in_time, shortfall_mwh="sum(greatest(-margin, 0))"))
         .join(batteries, list(SERIES), "left")
         .fillna(0.0, ["power_mw", "storage_mwh"])
         .selectExpr(*SERIES, "power_mw", "storage_mwh", "shortfall_mwh", f"inline(array({fold}))")
@@ -60,14 +62,13 @@ def wind_capacity_credit(hours: DataFrame, assets: DataFrame) -> DataFrame:
     falling = Window.partitionBy(*SERIES).orderBy(F.desc("gap_mw"))
     return (
         with_fleet(hours, supply_totals(assets))
-        .withColumns(
-            formulas(gap_mw="demand_mw - firm_mw - solar_mw * solar_cf", unserved_mw=f"greatest(demand_mw - {offered()}, 0)")
-        )
+        .withColumn("gap_mw", F.expr("demand_mw - firm_mw - solar_mw * solar_cf"))
+        .withColumn("unserved_mw", F.expr(f"greatest(demand_mw - {offered()}, 0)"))
         .withColumns(
             {
                 "gaps": F.row_number().over(falling),
-                "gaps_mwh": F.sum("gap_mw").over(falling.rowsBetween(Window.unboundedPreceding, 0)),
-                "eens_mwh": F.sum("unserved_mw").over(falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "gaps_mwh": F.sum("gap_mw").over(so_far(falling)),
+                "eens_mwh": F.sum("unserved_mw").over(whole(falling)),
             }
         )
         .groupBy(*SERIES)

@@ -3,32 +3,40 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.conventions import BUS_HOUR, DEFAULT_ROUND_TRIP, DUST_MW, HOURS_PER_YEAR, IS_ACTIVE, IS_SHEDDING, SERIES
+from gridloom.conventions import (
+    ASSET,
+    BUS_HOUR,
+    CARRIERS,
+    DEFAULT_ROUND_TRIP,
+    DUST_MW,
+    HOURS_PER_YEAR,
+    IS_ACTIVE,
+    IS_SHEDDING,
+    SERIES,
+)
 from gridloom.functions import formulas, named, total
 from gridloom.functions.clock import target_year
-from gridloom.operators.market import INSTALLED_MW, in_service
+from gridloom.functions.windows import so_far, whole
+from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.profiles import FACTORS, current_values
+from gridloom.operators.skew import broadcast_if_small, narrowed
 
-ASSET = ["run_id", "asset"]
 LEVEL_TOLERANCE_MWH = 1e-3
 ONE_WAY_EFFICIENCY = f"sqrt(if(round_trip > 0, round_trip, {DEFAULT_ROUND_TRIP}D))"
 
 
-def in_views(rows: DataFrame, regional_buses: DataFrame) -> DataFrame:
-    """Each row under `view` `system` and, if its bus is among `regional_buses`, again under `region:{bus}`."""
-    regional = regional_buses.selectExpr("run_id", "bus", "concat('region:', bus) AS region_view")
+def in_views(rows: DataFrame, regional: DataFrame) -> DataFrame:
+    """Each row under `view` `system` and, if `regional` lists its run (or its run and bus), under `region:{bus}`."""
     return (
-        rows.join(regional, ["run_id", "bus"], "left")
-        .withColumn("view", F.expr("explode(array('system', region_view))"))
-        .where("view IS NOT NULL")
-        .drop("region_view")
+        rows.join(regional.withColumn("regional", F.lit(True)), regional.columns, "left")
+        .withColumn("view", F.expr("explode(if(regional, array('system', concat('region:', bus)), array('system')))"))
+        .drop("regional")
     )
 
 
-def buses_of_networks(capacities: DataFrame) -> DataFrame:
-    """The buses of those runs whose assets lie at more than one bus."""
-    buses = capacities.select("run_id", "bus").distinct()
-    return buses.join(buses.groupBy("run_id").count().where("count > 1"), "run_id", "left_semi")
+def runs_with_several_buses(capacities: DataFrame) -> DataFrame:
+    """The `run_id` of the runs whose assets lie at more than one bus."""
+    return capacities.select("run_id", "bus").distinct().groupBy("run_id").count().where("count > 1").drop("count")
 
 
 def built_capacity(viewed: DataFrame) -> DataFrame:
@@ -40,17 +48,28 @@ def built_capacity(viewed: DataFrame) -> DataFrame:
     )
 
 
-def active_capacity(series: DataFrame, capacities: DataFrame) -> DataFrame:
-    """Capacity in service by carrier, and the number of build years behind it, for each series."""
+def active_capacity(periods: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Capacity in service by carrier, and the number of build years behind it, in the `periods` of each run or bus."""
     return (
-        in_service(series, capacities.where(f"NOT {IS_SHEDDING}"))
+        periods.join(capacities.where(f"NOT {IS_SHEDDING}"), periods.drop("period").columns)
+        .where(IS_ACTIVE)
         .groupBy(*SERIES, "carrier")
         .agg(*named(active_mw=f"sum({INSTALLED_MW})", vintages="count(DISTINCT build_year)"))
     )
 
 
+def capacity_stack(active: DataFrame) -> DataFrame:
+    """`active_capacity` as bars from `base_mw` to `top_mw`, in report order with other carriers last, by name."""
+    layer = F.expr(f"nullif(array_position(array{CARRIERS}, carrier), 0)")
+    upwards = Window.partitionBy(*SERIES).orderBy(layer.asc_nulls_last(), "carrier")
+    top_mw, all_mw = (F.sum("active_mw").over(frame(upwards)) for frame in (so_far, whole))
+    share_pct = F.try_divide(100 * F.col("active_mw"), all_mw)
+    bar = named(base_mw=top_mw - F.col("active_mw"), top_mw=top_mw, share_pct=F.coalesce(share_pct, F.lit(0.0)))
+    return active.select(*SERIES, "carrier", "active_mw", *bar)
+
+
 def unit_capex(capacities: DataFrame) -> DataFrame:
-    """Overnight cost per MW and investment of each asset. `legacy` runs recorded none and show their annuity instead."""
+    """Overnight cost per MW and investment of each asset. `legacy` runs recorded none, and show their annuity."""
     eras = capacities.groupBy("run_id").agg(*named(legacy="count(unit_capex_eur_per_mw) = 0"))
     return (
         capacities.where(f"NOT {IS_SHEDDING}")
@@ -69,19 +88,20 @@ def unit_capex(capacities: DataFrame) -> DataFrame:
 
 def earnings(dispatch: DataFrame, prices: DataFrame, keys: list[str]) -> DataFrame:
     """`hours`, `energy_mwh` and `revenue_eur` of the dispatch rows that have both a value and a price."""
-    priced_mw = "CASE WHEN price_eur_per_mwh IS NOT NULL THEN dispatch_mw END"
+    priced = broadcast_if_small(prices.selectExpr(*BUS_HOUR, "price_eur_per_mwh AS price"))
+    priced_mw = "CASE WHEN price IS NOT NULL THEN dispatch_mw END"
     return (
-        dispatch.join(prices.select(*BUS_HOUR, "price_eur_per_mwh"), list(BUS_HOUR), "left")
+        dispatch.join(priced, list(BUS_HOUR), "left")
         .groupBy(*keys)
-        .agg(*named(hours=f"count({priced_mw})", energy_mwh=total(priced_mw), revenue_eur=total("dispatch_mw * price_eur_per_mwh")))
+        .agg(*named(hours=f"count({priced_mw})", energy_mwh=total(priced_mw), revenue_eur=total("dispatch_mw * price")))
     )
 
 
 def profitability(capacities: DataFrame, dispatch: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each active asset's margin, and the share of its yearly capital cost that a full year at that rate would repay."""
+    """Each active asset's margin, and the share of its yearly capital cost that a year at that rate would repay."""
     return (
         earnings(dispatch, prices, [*ASSET, "period"])
-        .join(capacities, ASSET)
+        .join(capacities, list(ASSET))
         .where(f"{IS_ACTIVE} AND NOT {IS_SHEDDING}")
         .selectExpr(
             *ASSET,
@@ -109,13 +129,12 @@ def storage_ledger(capacities: DataFrame, dispatch: DataFrame) -> DataFrame:
         f"{ONE_WAY_EFFICIENCY} AS efficiency",
     )
     in_time = Window.partitionBy(*ASSET, "period").orderBy("timestep")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_ledger = {"lowest_mwh": F.min, "closing_mwh": F.last}
     return (
         dispatch.selectExpr(*ASSET, "period", "timestep", "coalesce(dispatch_mw, 0) AS mw")
-        .join(batteries, ASSET)
-        .withColumn("gained_mwh", F.expr("sum(if(mw < 0, -mw * efficiency, -mw / efficiency))").over(so_far))
-        .withColumns({"lowest_mwh": F.min("gained_mwh").over(whole), "closing_mwh": F.last("gained_mwh").over(whole)})
+        .join(broadcast_if_small(batteries), list(ASSET))
+        .withColumn("gained_mwh", F.expr("sum(if(mw < 0, -mw * efficiency, -mw / efficiency))").over(so_far(in_time)))
+        .withColumns({name: pick("gained_mwh").over(whole(in_time)) for name, pick in of_ledger.items()})
         .selectExpr(
             *ASSET,
             "period",
@@ -136,14 +155,17 @@ def curtailment(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, fac
     output = dispatch.where("carrier IN ('wind', 'solar') AND dispatch_mw IS NOT NULL").selectExpr(
         *BUS_HOUR, "asset", "dispatch_mw", "carrier = 'wind' AS is_wind"
     )
+    sizes = capacities.select(*ASSET, "carrier", "build_year", "lifetime", "p_nom_opt_mw")
+    (factors,) = narrowed([factors], zones.select("zone", "weather_year"))
+    weather = current_values(factors, FACTORS).where("capacity_factor IS NOT NULL")
     return (
-        output.join(capacities.select(*ASSET, "carrier", "build_year", "lifetime", "p_nom_opt_mw"), ASSET)
+        output.join(broadcast_if_small(sizes), list(ASSET))
         .where(IS_ACTIVE)
         .groupBy(*BUS_HOUR, "is_wind")
         .agg(*named(realised_mw="sum(dispatch_mw)", installed_mw=f"sum({INSTALLED_MW})"))
-        .join(zones, ["run_id", "bus"])
+        .join(broadcast_if_small(zones), ["run_id", "bus"])
         .withColumns(formulas(target_year=target_year("period"), technology="if(is_wind, 'onshore_wind', 'solar')"))
-        .join(current_values(factors, FACTORS).where("capacity_factor IS NOT NULL"), FACTORS.hour)
+        .join(weather.hint("merge"), FACTORS.hour)
         .groupBy(*SERIES, *named(carrier="if(is_wind, 'wind', 'solar')"))
         .agg(
             *named(
@@ -152,7 +174,6 @@ def curtailment(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, fac
                 potential_mwh="sum(installed_mw * least(greatest(double(capacity_factor), 0), 1))",
             )
         )
-        .selectExpr(
-            "*", "potential_mwh - realised_mwh AS curtailed_mwh", "try_divide(100 * curtailed_mwh, potential_mwh) AS curtailed_pct"
-        )
+        .withColumns(formulas(curtailed_mwh="potential_mwh - realised_mwh"))
+        .withColumns(formulas(curtailed_pct="try_divide(100 * curtailed_mwh, potential_mwh)"))
     )

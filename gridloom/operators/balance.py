@@ -17,7 +17,8 @@ def bus_balance(dispatch: DataFrame, flows: DataFrame | None = None, prices: Dat
     The tables are stacked and aggregated together rather than joined: one shuffle, of rows that are already
     summed over assets and links.
     """
-    parts = [dispatch.selectExpr(*BUS_HOUR, "carrier", "dispatch_mw", "double(NULL) AS import_mw", "double(NULL) AS price")]
+    unknown = named(import_mw="double(NULL)", price="double(NULL)")
+    parts = [dispatch.select(*BUS_HOUR, "carrier", "dispatch_mw", *unknown)]
     if flows is not None:
         ends = "stack(2, bus1, flow_bus0_to_bus1_mw, bus0, -flow_bus0_to_bus1_mw) AS (bus, import_mw)"
         parts.append(flows.selectExpr(*RUN_HOUR, ends))
@@ -47,12 +48,18 @@ def bus_balance(dispatch: DataFrame, flows: DataFrame | None = None, prices: Dat
     )
 
 
-def system_balance(runs: DataFrame, dispatch: DataFrame, prices: DataFrame) -> DataFrame:
-    """The `bus_balance` of each run as if it were the one bus `system`, priced at its `price_bus`."""
+def system_balance(runs: DataFrame, dispatch: DataFrame, prices: DataFrame | None = None) -> DataFrame:
+    """The `bus_balance` of each run as if it were the one bus `system`, priced, if at all, at its `price_bus`."""
+    if prices is None:
+        return bus_balance(as_system(dispatch))
     chosen = price_buses(runs, prices)
     at_price_bus = prices.join(chosen.withColumnRenamed("price_bus", "bus"), ["run_id", "bus"], "left_semi")
-    as_one = {"bus": F.lit("system")}
-    return bus_balance(dispatch.withColumns(as_one), prices=at_price_bus.withColumns(as_one)).join(chosen, "run_id", "left")
+    return bus_balance(as_system(dispatch), prices=as_system(at_price_bus)).join(chosen, "run_id", "left")
+
+
+def as_system(results: DataFrame) -> DataFrame:
+    """The rows of a result table, moved from their buses to the one bus `system`."""
+    return results.withColumn("bus", F.lit("system"))
 
 
 def price_buses(runs: DataFrame, prices: DataFrame) -> DataFrame:

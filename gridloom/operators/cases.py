@@ -11,13 +11,15 @@ from gridloom.conventions import (
     TECHNOLOGY_CARRIERS,
 )
 from gridloom.errors import refuse_none
-from gridloom.functions import formulas, lookup, named
+from gridloom.functions import array_total, formulas, lookup, named
 
 CASE_SERIES = (*SCENARIO_YEAR, "period", "bus")
 REQUIRED_SETTINGS = ("investment_periods", "discount_rate", "voll", "shedding_max_mw")
 
 LINKS_AT_BUS = "filter(interconnectors, link -> link.bus0 = bus OR link.bus1 = bus)"
-LINK_MW_AT_BUS = f"coalesce(aggregate({LINKS_AT_BUS}, 0D, (mw, link) -> mw + coalesce(link.capacity_mw, 0)), 0)"
+LINK_MW_AT_BUS = array_total(f"{LINKS_AT_BUS}.capacity_mw")
+CARRIES_POWER = """link.capacity_mw > 0 AND link.bus0 != link.bus1
+    AND array_contains(regions.bus, link.bus0) AND array_contains(regions.bus, link.bus1)"""
 
 
 def with_defaults(cases: DataFrame) -> DataFrame:
@@ -70,11 +72,15 @@ def planned_runs(cases: DataFrame) -> DataFrame:
     )
 
 
+def planned_periods(planned: DataFrame) -> DataFrame:
+    """A row per planned run and distinct investment `period`, with the run's regions."""
+    periods = "explode(array_distinct(investment_periods)) AS period"
+    return planned.selectExpr("run_id", *SCENARIO_YEAR, "regions", periods)
+
+
 def planned_series(planned: DataFrame) -> DataFrame:
     """A row per planned run, distinct investment `period` and `bus`, with the bus's zones."""
-    return planned.selectExpr(
-        "run_id", *SCENARIO_YEAR, "regions", "explode(array_distinct(investment_periods)) AS period"
-    ).selectExpr("run_id", *SCENARIO_YEAR, "period", "inline(regions)")
+    return planned_periods(planned).selectExpr("run_id", *SCENARIO_YEAR, "period", "inline(regions)")
 
 
 def bus_zones(cases: DataFrame) -> DataFrame:
@@ -125,11 +131,12 @@ def faults(cases: DataFrame) -> DataFrame:
 
     unset = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in REQUIRED_SETTINGS)
     technologies = f"concat(array{tuple(TECHNOLOGY_CARRIERS)}, coalesce(batteries.technology, array()))"
+    fuel_prices = "coalesce(gas_dkk_per_gj, gas_dkk_per_mwh, gas_eur_per_mwh)"
     link_ends = "concat(interconnectors.bus0, interconnectors.bus1)"
     rules = {
         "missing_setting": f"array_compact(array({unset}))",
         "missing_weight": without_value("investment_periods", "period_weights"),
-        "missing_fuel_price": without_value("investment_periods", "coalesce(gas_dkk_per_gj, gas_dkk_per_mwh, gas_eur_per_mwh)"),
+        "missing_fuel_price": without_value("investment_periods", fuel_prices),
         "missing_limit": without_value(technologies, "capacity_limits"),
         "no_demand_zones": "filter(regions, region -> coalesce(array_size(region.demand_zones), 0) = 0).bus",
         "unknown_bus": f"filter({link_ends}, bus -> bus IS NULL OR NOT array_contains(regions.bus, bus))",

@@ -28,33 +28,30 @@ METRIC_ROWS = {
 SHEET = ("path", "technology")
 
 
-def parse_catalog_sheets(cells: DataFrame, metric_rows: MetricRows = METRIC_ROWS, folder: str = "catalog/") -> DataFrame:
+def parse_catalog_sheets(
+    cells: DataFrame, metric_rows: MetricRows = METRIC_ROWS, year_columns: Mapping[int, int] | None = None
+) -> DataFrame:
     """A row per sheet and year with a central estimate; rejected sheets have rows with a `reason` instead.
 
-    Only sheets named in `metric_rows` are read. Where a year is given twice, its leftmost column counts. A
-    metric without a row or a cell is null, but one cell that is no number rejects the whole sheet.
+    Only sheets named in `metric_rows` are read. The central columns are found by their heads, the leftmost where
+    a year is given twice, unless `year_columns` names the column of each year. A metric without a row or a cell
+    is null, but one cell that is no number rejects the whole sheet.
     """
     unknown = sorted({metric for rows in metric_rows.values() for metric in rows} - set(CATALOG_METRICS))
     if unknown:
         raise InputError(f"unknown metrics {unknown}; the catalogue holds {list(CATALOG_METRICS)}")
 
-    cells = cells.withColumnRenamed("sheet", "technology").where(
-        F.col("path").startswith(folder) & F.col("technology").isin(list(metric_rows))
-    )
-    used_rows = {YEAR_ROW, ESTIMATE_ROW, *(row for rows in metric_rows.values() for row in rows.values())}
-    row_of = {"year": F.lit(YEAR_ROW), "estimate": F.lit(ESTIMATE_ROW)}
-    for metric in CATALOG_METRICS:
-        rows = F.lit([rows.get(metric, -1) for rows in metric_rows.values()])
-        row_of[metric] = F.map_from_arrays(F.lit(list(metric_rows)), rows)[F.col("technology")]
-
+    cells = cells.withColumnRenamed("sheet", "technology").where(F.col("technology").isin(list(metric_rows)))
+    if year_columns:
+        year = F.map_from_arrays(F.lit(list(year_columns.values())), F.lit(list(year_columns)))[F.col("col_idx")]
+    else:
+        year = F.when(F.lower(F.trim("estimate")) == CENTRAL_ESTIMATE, year_label(F.col("year")))
     numbers = {metric: single_precision(decimal_number(F.col(metric))) for metric in CATALOG_METRICS}
     filled = f"size(array_compact(array({', '.join(CATALOG_METRICS)})))"
     central = (
-        cells.where(F.col("row_idx").isin(sorted(used_rows)))
-        .groupBy(*SHEET, "col_idx")
-        .agg(*(F.max(F.when(F.col("row_idx") == row, F.col("cell"))).alias(name) for name, row in row_of.items()))
-        .withColumn("year", year_label(F.col("year")))
-        .where(f"year IS NOT NULL AND lower(trim(estimate)) = '{CENTRAL_ESTIMATE}'")
+        _sheet_columns(cells, metric_rows)
+        .withColumn("year", year.cast("smallint"))
+        .where("year IS NOT NULL")
         .repartition(*SHEET)
         .withColumn("leftmost", F.min("col_idx").over(Window.partitionBy(*SHEET, "year")))
         .where("col_idx = leftmost")
@@ -79,7 +76,8 @@ def interpolate_year(catalog: DataFrame, year: int, from_year: int, to_year: int
     added = (
         catalog.groupBy(*SHEET)
         .agg(*named(years="collect_set(int(year))", **{metric: between_anchors(metric) for metric in CATALOG_METRICS}))
-        .where(f"array_contains(years, {from_year}) AND array_contains(years, {to_year}) AND NOT array_contains(years, {year})")
+        .where(f"array_contains(years, {from_year}) AND array_contains(years, {to_year})")
+        .where(f"NOT array_contains(years, {year})")
         .selectExpr(*SHEET, f"smallint({year}) AS year", *CATALOG_METRICS, "true AS interpolated")
     )
     return catalog.selectExpr(*SHEET, "year", *CATALOG_METRICS, "false AS interpolated").unionByName(added)
@@ -93,3 +91,17 @@ def missing_anchors(catalog: DataFrame, year: int, from_year: int, to_year: int)
         .where(f"NOT array_contains(years, {year})")
         .selectExpr(*SHEET, f"explode(array_except(array({from_year}, {to_year}), years)) AS missing_anchor_year")
     )
+
+
+def _sheet_columns(cells: DataFrame, metric_rows: MetricRows) -> DataFrame:
+    """A row per column of each sheet, with the text of its `year`, its `estimate` and each metric."""
+    used_rows = {YEAR_ROW, ESTIMATE_ROW, *(row for rows in metric_rows.values() for row in rows.values())}
+    row_of = {"year": F.lit(YEAR_ROW), "estimate": F.lit(ESTIMATE_ROW)}
+    for metric in CATALOG_METRICS:
+        rows = F.lit([rows.get(metric, -1) for rows in metric_rows.values()])
+        row_of[metric] = F.map_from_arrays(F.lit(list(metric_rows)), rows)[F.col("technology")]
+    return (
+        cells.where(F.col("row_idx").isin(sorted(used_rows)))
+        .groupBy(*SHEET, "col_idx")
+        .agg(*(F.max(F.when(F.col("row_idx") == row, F.col("cell"))).alias(name) for name, row in row_of.items()))
+    )

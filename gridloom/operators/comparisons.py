@@ -8,6 +8,7 @@ from gridloom.functions import named, total
 from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.runs import both_sides
 from gridloom.operators.skew import salted_join, shared_join
+from gridloom.operators.stacking import stack
 from gridloom.operators.weeks import STACK_ORDER, preset_weeks, with_active_carriers
 
 OUTAGE_METRICS = {
@@ -35,7 +36,7 @@ def outage_metrics(sides: DataFrame, totals: DataFrame) -> DataFrame:
     metrics = ", ".join(f"'{name}', coalesce(double({value}), 0)" for name, value in OUTAGE_METRICS.items())
     per_series = totals.selectExpr(*SERIES, f"map({metrics}) AS metrics")
     return (
-        salted_join(sides, per_series, SERIES, spread_by=["fixed_run_id"])
+        shared_join(sides, per_series, SERIES, user_keys=["fixed_run_id"])
         .selectExpr("fixed_run_id AS run_id", "parent_run_id", "side", "explode(metrics) AS (metric, value)")
         .groupBy("run_id", "metric", "parent_run_id")
         .agg(*named(**{side: f"max(CASE WHEN side = '{side}' THEN value END)" for side in _OUTAGE_SIDES}))
@@ -58,28 +59,32 @@ def outage_weeks(sides: DataFrame, balance: DataFrame) -> DataFrame:
         .where("islanded IS NOT NULL AND linked_hours > 0")
         .withColumn("load_shedding", F.col("islanded.load_shedding"))
     )
+    week = ("run_id", "preset", "side")
     return (
         preset_weeks(side_by_side, ["run_id"])
-        .selectExpr("*", "explode(map('linked', linked, 'islanded', islanded)) AS (side, hour)")
+        .selectExpr("*", "stack(2, 'linked', linked, 'islanded', islanded) AS (side, hour)")
         .where("hour IS NOT NULL")
-        .select("run_id", "preset", "side", "timestep", "parent_run_id", "hour.*")
-        .transform(with_active_carriers, ["run_id", "preset", "side"], _OUTAGE_CARRIERS)
-        .select("run_id", "preset", "side", "timestep", "parent_run_id", "demand", "load_shedding", "net_import", "price", "carriers")
+        .select(*week, "timestep", "parent_run_id", "hour.*")
+        .transform(with_active_carriers, week, _OUTAGE_CARRIERS)
+        .select(*week, "timestep", "parent_run_id", "demand", "load_shedding", "net_import", "price", "carriers")
     )
 
 
 def physical_deltas(pairs: DataFrame, capacities: DataFrame, dispatch: DataFrame, prices: DataFrame) -> DataFrame:
     """Capacity, overnight investment, generation and mean price in both runs of each pair, and the change."""
+    overnight_eur = total(f"{INSTALLED_MW} * unit_capex_eur_per_mw")
     built = (
         capacities.where(f"NOT {IS_SHEDDING}")
         .groupBy("run_id", *named(item="carrier", year="build_year"))
-        .agg(*named(capacity_mw=f"sum({INSTALLED_MW})", overnight_meur=f"{total(f'{INSTALLED_MW} * unit_capex_eur_per_mw')} / 1e6"))
+        .agg(*named(capacity_mw=f"sum({INSTALLED_MW})", overnight_meur=f"{overnight_eur} / 1e6"))
         .unpivot(["run_id", "item", "year"], ["capacity_mw", "overnight_meur"], "measure", "value")
     )
     generated = dispatch.groupBy("run_id", *named(item="carrier", year="period")).agg(
         *named(measure="'generation_mwh'", value=total("dispatch_mw"))
     )
-    priced = prices.groupBy("run_id", *named(item="bus", year="period")).agg(*named(measure="'mean_price'", value="avg(price_eur_per_mwh)"))
+    priced = prices.groupBy("run_id", *named(item="bus", year="period")).agg(
+        *named(measure="'mean_price'", value="avg(price_eur_per_mwh)")
+    )
 
     def value_where(side: str) -> str:
         return f"coalesce(max(CASE WHEN {side} THEN value END), if(measure = 'mean_price', NULL, 0))"
@@ -92,26 +97,31 @@ def physical_deltas(pairs: DataFrame, capacities: DataFrame, dispatch: DataFrame
     )
 
 
-def reconcile(reruns: DataFrame, capacities: DataFrame, dispatch: DataFrame, prices: DataFrame, costs: DataFrame) -> DataFrame:
+def reconcile(
+    reruns: DataFrame, capacities: DataFrame, dispatch: DataFrame, prices: DataFrame, costs: DataFrame
+) -> DataFrame:
     """How far each rerun is from its predecessor in what equal optima must share.
 
-    Flows and dispatch by bus are not compared: they can differ between two solutions of the same cost.
+    Flows and dispatch by bus are not compared: they can differ between two solutions of the same cost. A value
+    counts positive for its own run and negative for the next, so the differences are sums and need no self-join.
     """
-    no_hour = ("int(NULL) AS period", "CAST(NULL AS timestamp_ntz) AS timestep")
-    quantities = (
-        dispatch.selectExpr("run_id", "'dispatch' AS quantity", "period", "timestep", "carrier AS item", "dispatch_mw AS value")
-        .union(prices.selectExpr("run_id", "'price'", "period", "timestep", "bus", "price_eur_per_mwh"))
-        .union(capacities.selectExpr("run_id", "'capacity'", *no_hour, "asset", "p_nom_opt_mw"))
-        .union(costs.selectExpr("run_id", "'cost'", *no_hour, "''", "total_eur"))
+    hour = ("run_id", "period", "timestep")
+    quantities = stack(
+        dispatch.select(*hour, *named(quantity="'dispatch'", item="carrier", value="dispatch_mw")),
+        prices.select(*hour, *named(quantity="'price'", item="bus", value="price_eur_per_mwh")),
+        capacities.select("run_id", *named(quantity="'capacity'", item="asset", value="p_nom_opt_mw")),
+        costs.select("run_id", *named(quantity="'cost'", value="total_eur")),
+    )
+    roles = reruns.withColumnRenamed("run_id", "rerun_id").selectExpr(
+        "*", "stack(2, 1, rerun_id, -1, previous_run_id) AS (sign, run_id)"
     )
-    roles = reruns.selectExpr("run_id AS rerun_id", "previous_run_id", "explode(map(1, run_id, -1, previous_run_id)) AS (sign, member)")
     largest = {
         "max_capacity_diff_mw": "quantity = 'capacity'",
         "max_dispatch_diff_mw": "quantity = 'dispatch'",
         "max_price_diff": "quantity = 'price' AND readings = 2",
     }
     return (
-        salted_join(quantities, roles.withColumnRenamed("member", "run_id"), ["run_id"], spread_by=["timestep", "item"])
+        salted_join(quantities, roles, ["run_id"], spread_by=["timestep", "item"])
         .groupBy("rerun_id", "previous_run_id", "quantity", "period", "timestep", "item")
         .agg(*named(change=total("sign * value"), readings="count(value)"))
         .groupBy(*named(run_id="rerun_id"), "previous_run_id")

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.conventions import DUST_MW, RUN_HOUR, RUN_PERIOD
-from gridloom.functions import formulas, named, total
+from gridloom.conventions import DUST_MW, RUN_HOUR, RUN_PERIOD, SCENARIO_YEAR
+from gridloom.functions import array_total, formulas, named, total
+from gridloom.functions.windows import earlier
 from gridloom.operators import market
 from gridloom.operators.market import OFFER_SIZES, WEATHER, offered, taken
 from gridloom.operators.runs import run_series
+from gridloom.operators.skew import broadcast_if_small
 
 SIDES = ("a", "b")
 
@@ -26,6 +28,7 @@ _JOINING_LINKS = """filter(interconnectors, link -> link.capacity_mw > 0 AND (
 _OWN_OFFER = f"if(at_a, {offered('', '_a')}, {offered('', '_b')})"
 _CHEAPER = {side: offered(f"_before_{side}", f"_{side}") for side in SIDES}
 _BOTH_WEATHERS = tuple(f"{name}_{side}" for side in SIDES for name in WEATHER)
+_OF_THE_HOUR = {name: f"first({name})" for name in (*_BOTH_WEATHERS, "link_mw")}
 
 
 def two_region_runs(runs: DataFrame) -> DataFrame:
@@ -33,14 +36,14 @@ def two_region_runs(runs: DataFrame) -> DataFrame:
     return (
         runs.where("size(regions) = 2")
         .withColumns(formulas(bus_a="get(regions, 0).bus", bus_b="get(regions, 1).bus"))
-        .withColumn("link_mw", F.expr(f"coalesce(aggregate({_JOINING_LINKS}, 0D, (mw, link) -> mw + link.capacity_mw), 0)"))
+        .withColumn("link_mw", F.expr(array_total(f"{_JOINING_LINKS}.capacity_mw")))
     )
 
 
 def pooled_curves(pairs: DataFrame, capacities: DataFrame) -> DataFrame:
     """The offers of both buses in one merit order, each with the sizes of the cheaper offers at either bus."""
     assets = market.in_service(run_series(pairs, "bus_a", "link_mw"), capacities)
-    cheaper = Window.partitionBy(*RUN_PERIOD).orderBy(*market.MERIT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    cheaper = earlier(Window.partitionBy(*RUN_PERIOD).orderBy(*market.MERIT_ORDER))
     before = {
         f"{size}_before_{side}": F.coalesce(F.expr(f"sum(if({there}, {size}, 0))").over(cheaper), F.lit(0.0))
         for side, there in zip(SIDES, ("at_a", "NOT at_a"))
@@ -66,29 +69,14 @@ def couple(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int] = (100,
 
     The pool does not depend on the link, so it is cleared once for all percentages.
     """
-    unchanged = {name: f"first({name})" for name in (*_BOTH_WEATHERS, "link_mw")}
-    in_pool = taken("(demand_mw_a + demand_mw_b)", f"({_CHEAPER['a']} + {_CHEAPER['b']})", _OWN_OFFER)
-    pooled = (
-        market.with_fleet(hours, curves, RUN_PERIOD)
-        .withColumns(formulas(offer_mw=_OWN_OFFER, dispatch_mw=in_pool))
-        .groupBy(*RUN_HOUR)
-        .agg(
-            *named(
-                **unchanged,
-                pool_flow_mw=f"{total('dispatch_mw', where='at_a')} - first(demand_mw_a)",
-                spare_mw_a=f"greatest({total('offer_mw', where='at_a AND NOT sheds')} - first(demand_mw_a), 0)",
-                spare_mw_b=f"greatest({total('offer_mw', where='NOT at_a AND NOT sheds')} - first(demand_mw_b), 0)",
-                pool_price=_dearest_running("true"),
-                both_offer="bool_or(at_a) AND bool_or(NOT at_a)",
-            )
-        )
-        .where("both_offer")
-    )
     flows = (
-        pooled.withColumn("link_pct", F.explode(F.lit(list(link_pcts))))
-        .withColumns(formulas(link_mw="link_mw * (link_pct / 100)", wanted_mw="greatest(least(pool_flow_mw, spare_mw_a), -spare_mw_b)"))
+        _clear_pool(hours, curves)
+        .withColumns(formulas(wanted_mw="greatest(least(pool_flow_mw, spare_mw_a), -spare_mw_b)"))
+        .withColumn("link_pct", F.explode(F.lit(list(link_pcts))))
+        .withColumns(formulas(link_mw="link_mw * (link_pct / 100)"))
         .withColumns(
             formulas(
+                # Adding zero turns -0.0 into 0.0.
                 flow_mw="greatest(least(wanted_mw, link_mw), -link_mw) + 0D",
                 congested=f"abs(wanted_mw) - link_mw > {DUST_MW}",
             )
@@ -99,7 +87,7 @@ def couple(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int] = (100,
         .groupBy(*RUN_HOUR, "link_pct")
         .agg(
             *named(
-                **unchanged,
+                **_OF_THE_HOUR,
                 flow_mw="first(flow_mw)",
                 congested="first(congested)",
                 price_a=f"if(first(congested), {_dearest_running('at_a')}, first(pool_price))",
@@ -121,9 +109,9 @@ def dispatch(coupled: DataFrame, curves: DataFrame) -> DataFrame:
 
 def bus_prices(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
     """The two prices of each coupled hour as a row per bus."""
-    return coupled.join(pairs.drop("link_mw"), "run_id").selectExpr(
-        *RUN_HOUR, "scenario", "weather_year", "explode(map(bus_a, price_a, bus_b, price_b)) AS (bus, price_eur_per_mwh)"
-    )
+    buses = broadcast_if_small(pairs.select("run_id", *SCENARIO_YEAR, "bus_a", "bus_b"))
+    per_bus = "stack(2, bus_a, price_a, bus_b, price_b) AS (bus, price_eur_per_mwh)"
+    return coupled.join(buses, "run_id").selectExpr(*RUN_HOUR, *SCENARIO_YEAR, per_bus)
 
 
 def link_flows(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -131,14 +119,14 @@ def link_flows(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
     joins = f"array_contains({_JOINING_LINKS}.name, name)"
     shares = pairs.selectExpr("*", "inline(interconnectors)").selectExpr(
         "run_id",
-        "scenario",
-        "weather_year",
+        *SCENARIO_YEAR,
         "name AS link",
         "bus0",
         "bus1",
         f"if({joins}, if(bus0 = bus_a, 1, -1) * try_divide(capacity_mw, link_mw), 0) AS share",
     )
-    return coupled.join(shares, "run_id").withColumn("flow_bus0_to_bus1_mw", F.expr("flow_mw * share"))
+    shared = coupled.join(broadcast_if_small(shares), "run_id")
+    return shared.withColumns(formulas(flow_bus0_to_bus1_mw="flow_mw * share"))
 
 
 def value_links(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int]) -> DataFrame:
@@ -162,5 +150,26 @@ def value_links(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int]) -
     )
 
 
+def _clear_pool(hours: DataFrame, curves: DataFrame) -> DataFrame:
+    """The flow and price of each hour if the link had no limit, and what each bus can spare without shedding."""
+    in_pool = taken("(demand_mw_a + demand_mw_b)", f"({_CHEAPER['a']} + {_CHEAPER['b']})", _OWN_OFFER)
+    return (
+        market.with_fleet(hours, curves, RUN_PERIOD)
+        .withColumns(formulas(offer_mw=_OWN_OFFER, dispatch_mw=in_pool))
+        .groupBy(*RUN_HOUR)
+        .agg(
+            *named(
+                **_OF_THE_HOUR,
+                pool_flow_mw=f"{total('dispatch_mw', where='at_a')} - first(demand_mw_a)",
+                spare_mw_a=f"greatest({total('offer_mw', where='at_a AND NOT sheds')} - first(demand_mw_a), 0)",
+                spare_mw_b=f"greatest({total('offer_mw', where='NOT at_a AND NOT sheds')} - first(demand_mw_b), 0)",
+                pool_price=_dearest_running("true"),
+                both_offer="bool_or(at_a) AND bool_or(NOT at_a)",
+            )
+        )
+        .where("both_offer")
+    )
+
+
 def _dearest_running(among: str) -> str:
     return f"max(CASE WHEN {among} AND dispatch_mw > {DUST_MW} THEN marginal_cost END)"

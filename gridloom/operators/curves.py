@@ -59,7 +59,8 @@ def pooled_prices(prices: DataFrame) -> DataFrame:
             "100 * (count_before + ties) DIV count_all AS last_pct",
         )
         .where("first_pct <= last_pct")
-        .selectExpr(*group, "explode(sequence(int(first_pct), int(last_pct))) AS exceedance_pct", "price", "count_all AS hours")
+        .withColumn("exceedance_pct", F.expr("explode(sequence(int(first_pct), int(last_pct)))"))
+        .selectExpr(*group, "exceedance_pct", "price", "count_all AS hours")
     )
 
 

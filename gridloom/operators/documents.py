@@ -36,6 +36,7 @@ SUMMARY_SCHEMA = """scenario string, weather_year smallint, run_id bigint, views
 >>"""
 
 _VIEW = ["run_id", "bus"]
+_REGION_VIEW = "concat('region:', bus)"
 _WEEK_COLUMNS = ("demand", "price", *weeks.STACK_ORDER)
 
 
@@ -43,11 +44,35 @@ def view_balance(runs: DataFrame, dispatch: DataFrame, prices: DataFrame, flows:
     """The hourly balance of each view of the given runs, with the view's name as its `bus`."""
     system = system_balance(runs, dispatch, prices).join(runs, "run_id", "left_semi").drop("price_bus")
     regional = bus_balance(dispatch, flows, prices).join(_regional_buses(runs), _VIEW, "left_semi")
-    return system.unionByName(regional.withColumns(formulas(bus="concat('region:', bus)")))
+    return system.unionByName(regional.withColumns(formulas(bus=_REGION_VIEW)))
 
 
-def run_documents(runs: DataFrame, capacities: DataFrame, balance: DataFrame) -> DataFrame:
-    """One row per run: its `metadata` and its `views`, each with capacities and the reports of every period."""
+def period_reports(balance: DataFrame) -> DataFrame:
+    """Per view and period, from one pass over its hours: the totals, the `duration_curve` and the preset `weeks`.
+
+    Weeks may overlap, so their hours are held once, as `week_hours`, and each week names its first and last.
+    """
+    by_price = f"struct(price IS NULL, -price, timestep, {_thousandths(['price', 'demand'])})"
+    by_time = f"struct({minute_text('timestep')} AS timestep, {_thousandths(_WEEK_COLUMNS)})"
+    totals = reports.series_totals(
+        weeks.mark_preset_weeks(balance),
+        duration_curve=f"sort_array(collect_list({by_price}))",
+        week_hours=f"sort_array(collect_list(CASE WHEN {weeks.IN_ANY_PRESET} THEN {by_time} END))",
+        weeks=f"array({', '.join(map(_week, weeks.PRESETS))})",
+    )
+    return totals.withColumns(
+        formulas(
+            duration_curve=_by_column("duration_curve", ["price", "demand"]),
+            week_hours=_by_column("week_hours", ["timestep", *_WEEK_COLUMNS]),
+        )
+    )
+
+
+def run_documents(runs: DataFrame, capacities: DataFrame, periods: DataFrame, reported: DataFrame) -> DataFrame:
+    """One row per run: its `metadata` and its `views`, each with capacities and the `period_reports`.
+
+    `periods` lists the dispatched periods of each run.
+    """
 
     def by_view(rows: DataFrame) -> DataFrame:
         return assets.in_views(rows, _regional_buses(runs)).withColumns(formulas(bus="view"))
@@ -55,14 +80,15 @@ def run_documents(runs: DataFrame, capacities: DataFrame, balance: DataFrame) ->
     viewed = by_view(capacities)
     built = assets.built_capacity(viewed).withColumnRenamed("view", "bus")
     views = (
-        _nested(_periods(runs, viewed, balance), _VIEW, "periods")
+        _nested(_period_sections(runs, viewed, periods, reported), _VIEW, "periods")
         .join(_nested(built, _VIEW, "built_capacity"), _VIEW, "left")
         .join(_nested(by_view(assets.unit_capex(capacities)).drop("view"), _VIEW, "capex"), _VIEW, "left")
         .join(viewed.where(IS_GAS).groupBy(*_VIEW).agg(*named(dearest_gas="max(marginal_cost)")), _VIEW, "left")
         .withColumnRenamed("bus", "view")
     )
     details = ", ".join(name for name in schemas.MODEL_RUNS if name not in ("run_id", *SCENARIO_YEAR))
-    return runs.selectExpr("run_id", *SCENARIO_YEAR, f"struct({details}) AS metadata").join(_nested(views, ["run_id"], "views"), "run_id")
+    described = runs.selectExpr("run_id", *SCENARIO_YEAR, f"struct({details}) AS metadata")
+    return described.hint("shuffle_hash").join(_nested(views, ["run_id"], "views"), "run_id")
 
 
 def summaries(documents: DataFrame) -> DataFrame:
@@ -74,30 +100,24 @@ def summaries(documents: DataFrame) -> DataFrame:
     )
 
 
-def _periods(runs: DataFrame, capacities: DataFrame, balance: DataFrame) -> DataFrame:
-    links = reports.link_capacities(runs).withColumns(formulas(bus="concat('region:', bus)"))
-    totals = reports.with_lost_load_value(reports.with_utilisation(reports.series_totals(balance), links), capacities)
-    summary = ", ".join(f"{value} AS {name}" for name, value in SUMMARY.items())
-    security = ", ".join((*reports.ADEQUACY, *reports.SCARCITY, *reports.TRADE))
-    active = assets.active_capacity(balance.select(*SERIES).distinct(), capacities)
-    falling = "sort_array(collect_list(struct(price IS NULL, -price, timestep, {})))".format(_thousandths(["price", "demand"]))
-    curves = (
-        balance.groupBy(*SERIES)
-        .agg(*named(hours=falling))
-        .selectExpr(*SERIES, "struct(hours.price AS price, hours.demand AS demand) AS duration_curve")
-    )
-    presets = (
-        weeks.preset_weeks(balance.select(*SERIES, "timestep", *_WEEK_COLUMNS))
-        .groupBy(*SERIES, "preset", "label")
-        .agg(*named(hours=f"sort_array(collect_list(struct({minute_text('timestep')} AS timestep, {_thousandths(_WEEK_COLUMNS)})))"))
-        .select(*SERIES, "preset", "label", *(f"hours.{name}" for name in ("timestep", *_WEEK_COLUMNS)))
-    )
-    return (
-        totals.selectExpr(*SERIES, f"struct({summary}) AS summary", f"struct({security}) AS security", "capture", "shares")
-        .join(_nested(active, SERIES, "active_capacity"), list(SERIES), "left")
-        .join(curves, list(SERIES))
-        .join(_nested(presets, SERIES, "weeks"), list(SERIES))
+def _period_sections(runs: DataFrame, viewed: DataFrame, periods: DataFrame, reported: DataFrame) -> DataFrame:
+    links = reports.link_capacities(runs).withColumns(formulas(bus=_REGION_VIEW))
+    totals = reports.with_lost_load_value(reports.with_utilisation(reported, links), viewed)
+    sections = named(
+        summary=f"struct({', '.join(f'{value} AS {name}' for name, value in SUMMARY.items())})",
+        security=f"struct({', '.join((*reports.ADEQUACY, *reports.SCARCITY, *reports.TRADE))})",
     )
+    active = _nested(assets.active_capacity(periods, viewed), SERIES, "active_capacity")
+    charted = ("capture", "shares", "duration_curve", "weeks", "week_hours")
+    return totals.select(*SERIES, *sections, *charted).join(active, list(SERIES), "left")
+
+
+def _week(preset: str) -> str:
+    first, last = (f"{edge}(CASE WHEN in_{preset} THEN timestep END)" for edge in ("min", "max"))
+    return f"""named_struct(
+        'preset', '{preset}', 'label', {weeks.date_range(first, last)},
+        'first_hour', {minute_text(first)}, 'last_hour', {minute_text(last)}
+    )"""
 
 
 def _regional_buses(runs: DataFrame) -> DataFrame:
@@ -110,5 +130,9 @@ def _nested(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*named(**{name: f"sort_array(collect_list(struct({fields})))"}))
 
 
+def _by_column(records: str, columns: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{records}.{name} AS {name}' for name in columns)})"
+
+
 def _thousandths(columns: Sequence[str]) -> str:
     return ", ".join(f"rint({name} * 1000) / 1000 AS {name}" for name in columns)

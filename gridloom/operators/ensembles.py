@@ -29,12 +29,10 @@ def compare_scenarios(runs: DataFrame, system_totals: DataFrame) -> DataFrame:
     share = "map_from_arrays(shares.carrier, shares.share_pct)['{}']".format
     mix = {name: " + ".join(map(share, carriers)) for name, carriers in _MIX.items()}
     group = ["weather_year", "period"]
+    price_level = "coalesce(round(mean_price, 6), double('infinity'))"
     figures = materialize(
         system_totals.join(runs.select("run_id", *SCENARIO_YEAR), "run_id").select(
-            *group,
-            "scenario",
-            "run_id",
-            *named(baseload_price="mean_price", **mix, price_level="coalesce(round(mean_price, 6), double('infinity'))"),
+            *group, "scenario", "run_id", *named(baseload_price="mean_price", **mix, price_level=price_level)
         )
     )
     levels = running_count(figures.groupBy(*group, "price_level").count(), group, ["price_level"], "count")
@@ -52,9 +50,11 @@ def regional_mix(runs: DataFrame, totals: DataFrame) -> DataFrame:
     """
     group = ["weather_year", "period", "carrier"]
     area = "if(size(regions) > 1, concat(scenario, ' / ', bus), scenario) AS area"
-    mix = materialize(totals.join(runs, "run_id").selectExpr("weather_year", "period", area, "scenario", "bus", "run_id", "inline(shares)"))
+    region = ("weather_year", "period", area, "scenario", "bus", "run_id")
+    mix = materialize(totals.join(runs, "run_id").selectExpr(*region, "inline(shares)"))
     means = mix.groupBy(*group).agg(*named(mean_pct="avg(share_pct)"))
-    return salted_join(mix, means, group, spread_by=["run_id"]).selectExpr(*mix.columns, "share_pct - mean_pct AS above_mean_pct")
+    compared = salted_join(mix, means, group, spread_by=["run_id"])
+    return compared.selectExpr(*mix.columns, "share_pct - mean_pct AS above_mean_pct")
 
 
 def coverage(runs: DataFrame, dispatch: DataFrame) -> DataFrame:
@@ -64,7 +64,14 @@ def coverage(runs: DataFrame, dispatch: DataFrame) -> DataFrame:
         .agg(*named(hours="count(DISTINCT timestep)"))
         .join(runs, "run_id")
         .groupBy("weather_year", "period")
-        .agg(*named(scenarios="count(DISTINCT scenario)", series="count(*)", fewest_hours="min(hours)", most_hours="max(hours)"))
+        .agg(
+            *named(
+                scenarios="count(DISTINCT scenario)",
+                series="count(*)",
+                fewest_hours="min(hours)",
+                most_hours="max(hours)",
+            )
+        )
         .selectExpr("*", "fewest_hours = most_hours AS comparable")
     )
 
@@ -113,13 +120,14 @@ def scarcity_hours(dispatch: DataFrame) -> DataFrame:
     Rows are sketched once, at the finest level; the coarser levels merge those sketches.
     """
     counted = {"distinct_hours": "timestep", "distinct_scenarios": "scenario"}
-    sketches = {name: f"hll_sketch_agg(xxhash64({column}), {DISTINCT_SKETCH_BITS})" for name, column in counted.items()}
+    sketches = {name: f"hll_sketch_agg(xxhash64({item}), {DISTINCT_SKETCH_BITS})" for name, item in counted.items()}
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
     return (
         dispatch.where(f"{IS_SHEDDING} AND dispatch_mw > {DUST_MW}")
         .groupBy("weather_year", "period")
         .agg(*named(shed_rows="count(*)", **sketches))
         .rollup("weather_year", "period")
-        .agg(*named(shed_rows="sum(shed_rows)", **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}))
+        .agg(*named(shed_rows="sum(shed_rows)", **estimates))
         .selectExpr(
             "CASE WHEN weather_year IS NULL THEN 'all' WHEN period IS NULL THEN 'year' ELSE 'period' END AS level",
             "coalesce(weather_year, 0S) AS weather_year",

@@ -8,77 +8,60 @@ A grid is as large as its case says (buses times periods) times at most a year o
 weather years make more grids, never larger ones.
 """
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridloom import schemas
-from gridloom.conventions import HOURS_PER_YEAR, IS_SHEDDING, SCENARIO_YEAR, SERIES
-from gridloom.functions import formulas, named
+from gridloom.conventions import IS_SHEDDING, SCENARIO_YEAR, SERIES
+from gridloom.functions import named
 from gridloom.functions.finance import period_weight
-from gridloom.operators.cases import planned_series
-from gridloom.operators.least_cost import Problem
-from gridloom.operators.market import WEATHER, market_hours, with_fleet
-from gridloom.operators.skew import task_count
+from gridloom.operators.cases import CARRIES_POWER
+from gridloom.operators.grid_arrays import SOLUTION, solve_grid
+from gridloom.operators.market import WEATHER, with_fleet
+from gridloom.operators.skew import broadcast_if_small, task_count
 from gridloom.operators.stacking import stack
-from gridloom.tasks import ship_module
-
-ship_module(__name__)
 
 GRID = ["run_id", "grid"]
 ACCEPTED_ERROR = 1e-6
 
-_TYPICAL_EUR_PER_MWH = 100
-_UNLIMITED_PEAKS = 1e5
-_NOISE_PEAKS = 1e-8
 # Grids differ widely in work, and more tasks than cores even that out.
 _TASKS_PER_PARTITION = 3
 
-_SOLUTION = {
-    "run_id": "bigint",
-    "grid": "string",
-    "measure": "string",
-    "name": "string",
-    "value": "double",
-    "periods": "array<int>",
-    "timesteps": "array<bigint>",
-    "values": "array<double>",
-}
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_USABLE_LINKS = """filter(interconnectors, link -> link.capacity_mw > 0 AND link.bus0 != link.bus1
-    AND array_contains(regions.bus, link.bus0) AND array_contains(regions.bus, link.bus1))"""
+_USABLE_LINKS = f"filter(interconnectors, link -> {CARRIES_POWER})"
+
+# A label for each of a run's buses. It starts as the bus's name, and each link gives both its sides one label.
+_GRID_LABELS = f"""aggregate({_USABLE_LINKS}, regions.bus, (labels, link) -> transform(labels, label -> if(
+    label = element_at(labels, int(array_position(regions.bus, link.bus1))),
+    element_at(labels, int(array_position(regions.bus, link.bus0))),
+    label
+)))"""
 
 
 def grids(runs: DataFrame) -> DataFrame:
-    """The `grid` of each bus, named after one of its buses. Buses that no chain of links joins are optimised apart."""
-    label = "element_at(labels, int(array_position(regions.bus, link.{})))".format
-    merged = f"transform(labels, label -> if(label = {label('bus1')}, {label('bus0')}, label))"
-    return runs.selectExpr(
-        "run_id", "regions", f"aggregate({_USABLE_LINKS}, regions.bus, (labels, link) -> {merged}) AS labels"
-    ).selectExpr("run_id", "explode(map_from_arrays(regions.bus, labels)) AS (bus, grid)")
+    """A row per run and `bus`, with its `grid` and the number of `buses` in it. Unlinked buses are optimised apart."""
+    return (
+        runs.selectExpr("run_id", "regions", "investment_periods", "period_weights", f"{_GRID_LABELS} AS labels")
+        .selectExpr("*", "explode(map_from_arrays(regions.bus, labels)) AS (bus, grid)")
+        .selectExpr("* EXCEPT (regions, labels)", "size(labels) - size(array_remove(labels, grid)) AS buses")
+    )
 
 
 def links(runs: DataFrame) -> DataFrame:
     """The links that can carry power. Links that share a name, as unnamed ones do, are numbered."""
-    return runs.selectExpr("run_id", "interconnectors", f"posexplode({_USABLE_LINKS}) AS (position, entry)").selectExpr(
-        "run_id",
-        """if(
-            size(filter(interconnectors, other -> other.name = entry.name)) > 1, concat(entry.name, '_', position + 1), entry.name
-        ) AS link""",
-        "entry.bus0",
-        "entry.bus1",
-        "entry.capacity_mw",
-    )
+    usable = runs.selectExpr("run_id", "interconnectors", f"posexplode({_USABLE_LINKS}) AS (position, entry)")
+    namesakes = "size(filter(interconnectors, other -> other.name = entry.name))"
+    name = f"if({namesakes} > 1, concat(entry.name, '_', position + 1), entry.name)"
+    return usable.selectExpr("run_id", f"{name} AS link", "entry.bus0", "entry.bus1", "entry.capacity_mw")
 
 
 def asset_activities(assets: DataFrame) -> DataFrame:
-    """A plant generates. A battery charges, discharges, and holds energy from one hour to the next."""
+    """A plant generates. A battery discharges, charges, and holds energy from one hour to the next."""
     bus, store = "concat('bus:', bus)", "concat('store:', asset)"
     battery = (
         _activity("dispatch_mw", 1, feeds=bus, draws=store, drawn="try_divide(1, efficiency)", cost="marginal_cost"),
         _activity("dispatch_mw", -1, feeds=store, fed="efficiency", draws=bus),
-        _activity("state_of_charge_mwh", 1, feeds=store, draws=store, per_mw="max_hours", next_hour=True),
+        _activity("state_of_charge_mwh", 1, feeds=store, draws=store, per_mw="greatest(max_hours, 0)", next_hour=True),
     )
     plant = _activity("dispatch_mw", 1, feeds=bus, draws=bus, drawn="0", cost="marginal_cost")
     return assets.selectExpr(
@@ -97,7 +80,8 @@ def asset_activities(assets: DataFrame) -> DataFrame:
 def link_activities(placed_links: DataFrame) -> DataFrame:
     """A link flows either way, free and without loss, up to its fixed capacity."""
     start, end = "concat('bus:', bus0)", "concat('bus:', bus1)"
-    flow = "flow_bus0_to_bus1_mw"
+    forwards = _activity("flow_bus0_to_bus1_mw", 1, feeds=end, draws=start)
+    backwards = _activity("flow_bus0_to_bus1_mw", -1, feeds=start, draws=end)
     return placed_links.selectExpr(
         *GRID,
         "link AS name",
@@ -106,87 +90,89 @@ def link_activities(placed_links: DataFrame) -> DataFrame:
         "capacity_mw AS p_nom_min",
         "capacity_mw AS p_nom_max",
         "0D AS capital_cost",
-        f"inline(array({_activity(flow, 1, feeds=end, draws=start)}, {_activity(flow, -1, feeds=start, draws=end)}))",
+        f"inline(array({forwards}, {backwards}))",
     )
 
 
-def optimize(runs: DataFrame, assets: DataFrame, demand: DataFrame, factors: DataFrame) -> DataFrame:
-    """The packed solutions of planned `runs`, whose `assets` may be sized between `p_nom_min` and `p_nom_max`.
+def optimize(runs: DataFrame, assets: DataFrame, hours: DataFrame) -> DataFrame:
+    """`solve` planned `runs` over their `market_hours`. `assets` may be sized between `p_nom_min` and `p_nom_max`.
 
     A period's hours stand for a whole year, so with complete profiles each counts once. Batteries end each period
     as full as they began it.
     """
-    buses = grids(runs).withColumn("buses", F.count("*").over(Window.partitionBy(*GRID)))
-    series = planned_series(runs)
-    placed = series.join(runs.select("run_id", "period_weights"), "run_id").join(buses, ["run_id", "bus"])
-    placed = placed.selectExpr(*SERIES, "grid", "buses", f"{period_weight()} AS weight")
-    hours = with_fleet(market_hours(series, demand, factors), placed)
+    buses = grids(runs)
+    series = buses.withColumn("period", F.explode(F.array_distinct("investment_periods")))
+    placed = series.selectExpr(*SERIES, "grid", "buses", f"{period_weight()} AS weight")
+    homes = buses.select(*GRID, "bus")
     activities = stack(
-        asset_activities(assets.join(buses, ["run_id", "bus"])),
-        link_activities(links(runs).join(buses.withColumnRenamed("bus", "bus0"), ["run_id", "bus0"])),
+        asset_activities(assets.join(homes, ["run_id", "bus"])),
+        link_activities(links(runs).join(homes.withColumnRenamed("bus", "bus0"), ["run_id", "bus0"])),
     )
-    return solve(hours, activities)
+    return solve(with_fleet(hours, placed), activities)
 
 
-def solve(hours: DataFrame, activities: DataFrame, accepted_error: float = ACCEPTED_ERROR) -> DataFrame:
-    """Rows of `measure` and `name`: a `value` for the objective and each size, and hourly `values` for the rest.
+def solve(
+    hours: DataFrame, activities: DataFrame, accepted_error: float = ACCEPTED_ERROR, hourly: bool = True
+) -> DataFrame:
+    """Rows of `measure` and `name`: a `total` for the objective and each size and, if `hourly`, packed `hours`.
 
     A grid is optimised over the hours that all its `buses` have. One without a solution gives no rows.
     """
     tasks = _TASKS_PER_PARTITION * task_count(hours.sparkSession)
-    micros = f"bigint(CAST(timestep - {_EPOCH} AS decimal(24, 6)) * 1000000)"
     shared_hours = (
         hours.repartition(tasks, *GRID)
         .withColumn("present", F.count("*").over(Window.partitionBy(*GRID, "period", "timestep")))
         .where("present = buses")
-        .selectExpr(*GRID, "period", f"{micros} AS timestep", "concat('bus:', bus) AS balance", "weight", *WEATHER)
+        .select(*GRID, "period", "timestep", "bus", "buses", "weight", *WEATHER)
     )
     # Both tables descend from the same runs, and a cogroup needs their key columns to be distinct ones.
     activities = activities.toDF(*activities.columns).repartition(tasks, *GRID)
 
-    def solve_grid(key: tuple, grid_hours: pd.DataFrame, grid_activities: pd.DataFrame) -> pd.DataFrame:
-        return _solve_grid(key, grid_hours, grid_activities, accepted_error)
+    def per_grid(key: tuple, grid_hours: pa.Table, grid_activities: pa.Table) -> pa.Table:
+        return solve_grid(key, grid_hours, grid_activities, accepted_error, hourly)
 
-    return shared_hours.groupBy(*GRID).cogroup(activities.groupBy(*GRID)).applyInPandas(solve_grid, schemas.ddl(_SOLUTION))
+    together = shared_hours.groupBy(*GRID).cogroup(activities.groupBy(*GRID))
+    return together.applyInArrow(per_grid, from_arrow_schema(SOLUTION, prefer_timestamp_ntz=True))
 
 
-def solved_runs(runs: DataFrame, solution: DataFrame) -> DataFrame:
-    """The runs of which every grid was solved, with their `objective_eur`."""
-    objectives = (
-        grids(runs)
-        .select(*GRID)
-        .distinct()
-        .join(solution.where("measure = 'objective_eur'"), GRID, "left")
-        .groupBy("run_id")
-        .agg(*named(objective_eur="CASE WHEN count(value) = count(*) THEN sum(value) END"))
-    )
-    return runs.join(objectives.where("objective_eur IS NOT NULL"), "run_id")
+def sizes(solution: DataFrame) -> DataFrame:
+    """The `p_nom_opt_mw` of each `asset` of each grid."""
+    return solution.where("measure = 'size_mw'").selectExpr(*GRID, "name AS asset", "total AS p_nom_opt_mw")
+
 
+def with_objective(runs: DataFrame, solution: DataFrame) -> DataFrame:
+    """Add each run's `objective_eur`.
 
-def unsolved_runs(runs: DataFrame, solved: DataFrame) -> DataFrame:
-    """The other runs: a grid of theirs has no hours in common, or cannot meet its demand even by shedding."""
-    return runs.join(solved, "run_id", "left_anti").selectExpr(*SCENARIO_YEAR, "'no_hours_or_no_solution' AS reason")
+    It is null if a grid of the run has no hours in common, or cannot meet its demand even by shedding.
+    """
+    objectives = solution.where("measure = 'objective_eur'")
+    solved = objectives.groupBy("run_id").agg(*named(solved_grids="count(*)", solved_eur="sum(total)"))
+    objective = f"CASE WHEN solved_grids = size(array_distinct({_GRID_LABELS})) THEN solved_eur END"
+    return runs.join(solved, "run_id", "left").select(*runs.columns, *named(objective_eur=objective))
 
 
-def result_tables(runs: DataFrame, assets: DataFrame, solution: DataFrame) -> dict[str, DataFrame]:
-    """The solutions of the given runs, unpacked into the five result tables."""
-    labels = runs.select("run_id", *SCENARIO_YEAR)
-    assets = assets.drop(*SCENARIO_YEAR)
+def unsolved_runs(runs: DataFrame) -> DataFrame:
+    """The runs of `with_objective` that have none, with the reason."""
+    return runs.where("objective_eur IS NULL").selectExpr(*SCENARIO_YEAR, "'no_hours_or_no_solution' AS reason")
+
 
-    def packed(measure: str, of: str) -> DataFrame:
-        return solution.where(F.col("measure") == measure).withColumnRenamed("name", of).join(labels, "run_id")
+def result_tables(runs: DataFrame, assets: DataFrame, solution: DataFrame) -> dict[str, DataFrame]:
+    """The solutions of the given runs as the five result tables. Rows are described first and unpacked last."""
+    labels = broadcast_if_small(runs.select("run_id", *SCENARIO_YEAR))
+    assets, ends = broadcast_if_small(assets.drop(*SCENARIO_YEAR)), broadcast_if_small(links(runs))
 
-    def hourly(rows: DataFrame, measure: str) -> DataFrame:
-        unpacked = rows.selectExpr("*", f"inline(arrays_zip(periods, timesteps, values)) AS (period, micros, {measure})")
-        return unpacked.withColumns(formulas(timestep=f"{_EPOCH} + micros * INTERVAL 1 MICROSECOND"))
+    def hourly(measure: str, of: str, described: DataFrame | None = None) -> DataFrame:
+        rows = solution.where(F.col("measure") == measure).withColumnRenamed("name", of).join(labels, "run_id")
+        if described is not None:
+            rows = rows.join(described, ["run_id", of])
+        return rows.selectExpr("*", f"inline(hours) AS (period, timestep, {measure})")
 
-    price, flow, level = "price_eur_per_mwh", "flow_bus0_to_bus1_mw", "state_of_charge_mwh"
     return {
-        "optimal_capacities": packed("size_mw", "asset").withColumnRenamed("value", "p_nom_opt_mw").join(assets, ["run_id", "asset"]),
-        "hourly_dispatch": hourly(packed("dispatch_mw", "asset").join(assets, ["run_id", "asset"]), "dispatch_mw"),
-        "hourly_flows": hourly(packed(flow, "link").join(links(runs), ["run_id", "link"]), flow),
-        "hourly_prices": hourly(packed(price, "bus"), price),
-        "hourly_storage_levels": hourly(packed(level, "asset"), level),
+        "optimal_capacities": sizes(solution).join(labels, "run_id").join(assets, ["run_id", "asset"]),
+        "hourly_dispatch": hourly("dispatch_mw", "asset", assets),
+        "hourly_flows": hourly("flow_bus0_to_bus1_mw", "link", ends),
+        "hourly_prices": hourly("price_eur_per_mwh", "bus"),
+        "hourly_storage_levels": hourly("state_of_charge_mwh", "asset"),
     }
 
 
@@ -206,61 +192,3 @@ def _activity(
         'measure', '{measure}', 'sign', {sign}, 'feeds', {feeds}, 'fed', double({fed}), 'draws', {draws},
         'drawn', double({drawn}), 'cost', double({cost}), 'per_mw', double({per_mw}), 'next_hour', {next_hour}
     )"""
-
-
-def _solve_grid(key: tuple, hours: pd.DataFrame, activities: pd.DataFrame, accepted_error: float) -> pd.DataFrame:
-    """Lay a grid's two tables out as arrays, in units of its peak demand, and read the optimum back into rows."""
-    if hours.empty or activities.empty:
-        return pd.DataFrame()
-    activities = activities.sort_values(["measure", "name", "sign"])
-    does = {name: column.to_numpy() for name, column in activities.items()}
-    (periods, timesteps), hour = np.unique([hours["period"], hours["timestep"]], axis=1, return_inverse=True)
-    balances = np.unique([does["feeds"], does["draws"]])
-    feeds, draws, bus = (np.searchsorted(balances, names) for names in (does["feeds"], does["draws"], hours["balance"]))
-    demand, wind, solar = weather = np.zeros((3, len(periods), len(balances)))
-    weather[:, hour, bus] = hours[list(WEATHER)].to_numpy().T
-    _, starts, period, lengths = np.unique(periods, return_index=True, return_inverse=True, return_counts=True)
-    years = np.zeros(len(periods))
-    years[hour] = hours["weight"] / lengths[period[hour]]
-
-    active = (does["opens"] <= periods[:, None]) & (periods[:, None] < does["closes"])
-    available = np.select([does["carrier"] == "wind", does["carrier"] == "solar"], [wind[:, feeds], solar[:, feeds]], 1)
-    per_mw = active * available * does["per_mw"]
-    capital = years @ active * does["capital_cost"]
-    is_asset = (does["measure"] == "dispatch_mw") & (does["sign"] == 1)
-    sizable = does["p_nom_max"] != does["p_nom_min"]
-    sized = is_asset & sizable
-    size_of = np.where(sizable, np.searchsorted(does["name"][sized], does["name"]), -1)
-    fed, drawn = (np.eye(len(balances))[:, rows] * does[share] for rows, share in ((feeds, "fed"), (draws, "drawn")))
-
-    mw, eur = demand.max() or 1, (abs(years).mean() or 1) * HOURS_PER_YEAR * _TYPICAL_EUR_PER_MWH
-    cost = np.outer(years * HOURS_PER_YEAR, does["cost"])
-    floor, roof = (np.minimum(does[bound] / mw, _UNLIMITED_PEAKS) for bound in ("p_nom_min", "p_nom_max"))
-    # Activities of fixed capacity point at one more size, which has no effect.
-    optimum = Problem(
-        cost=cost / eur,
-        fixed=per_mw * floor,
-        per_mw=per_mw * sizable,
-        size_of=size_of,
-        now=fed * ~does["next_hour"] - drawn,
-        before=fed * does["next_hour"],
-        target=demand / mw,
-        period_starts=starts,
-        size_cost=np.append(np.where(active.any(axis=0), capital / eur, 1)[sized], 1),
-        size_max=np.append((roof - floor)[sized], 1),
-    ).minimize()
-    if not optimum.error <= accepted_error:
-        return pd.DataFrame()
-
-    level, added = (np.where(values > _NOISE_PEAKS, values * mw, 0) for values in (optimum.level, optimum.size))
-    size = does["p_nom_min"] + sizable * added[size_of]
-    invested = is_asset & (capital != 0)
-    totals = {("size_mw", name): value for name, value in zip(does["name"][is_asset], size[is_asset])}
-    totals["objective_eur", None] = (cost * level).sum() + capital[invested] @ size[invested]
-    price = np.divide(optimum.price.T * eur, years * HOURS_PER_YEAR, out=np.zeros(demand.T.shape), where=years != 0)
-    series = {("price_eur_per_mwh", balances[row].removeprefix("bus:")): price[row] for row in np.unique(bus)}
-    for measure, name, values in zip(does["measure"], does["name"], (level * does["sign"]).T):
-        series[measure, name] = series.get((measure, name), 0) + values
-    rows = [(*key, *what, value, None, None, None) for what, value in totals.items()]
-    rows += [(*key, *what, None, periods.astype("int32"), timesteps, values) for what, values in series.items()]
-    return pd.DataFrame(rows, columns=list(_SOLUTION))

@@ -1,0 +1,135 @@
+"""Inside a task: one grid's hours and activities laid out as arrays, and its optimum read back as rows."""
+
+import numpy as np
+import pyarrow as pa
+
+from gridloom.conventions import HOURS_PER_WEEK, HOURS_PER_YEAR
+from gridloom.operators.least_cost import Optimum, Problem
+from gridloom.tasks import ship_module
+
+ship_module(__name__)
+
+_HOUR = pa.struct({"period": pa.int32(), "timestep": pa.timestamp("us"), "value": pa.float64()})
+SOLUTION = pa.schema(
+    {
+        "run_id": pa.int64(),
+        "grid": pa.string(),
+        "measure": pa.string(),
+        "name": pa.string(),
+        "total": pa.float64(),
+        "hours": pa.list_(_HOUR),
+    }
+)
+
+_TYPICAL_EUR_PER_MWH = 100
+# In multiples of peak demand: what stands in for an infinite bound, and what is too little to report.
+_UNLIMITED_PEAKS, _NOISE_PEAKS = 1e5, 1e-8
+
+Label = tuple[str, str | None]
+
+
+def solve_grid(key: tuple, hours: pa.Table, activities: pa.Table, accepted_error: float, hourly: bool) -> pa.Table:
+    """The `SOLUTION` rows of one grid; none if it has no hours, no activities or no solution."""
+    if not (hours.num_rows and activities.num_rows):
+        return SOLUTION.empty_table()
+    grid = Grid(hours, activities)
+    optimum = grid.problem().minimize()
+    if not optimum.error <= accepted_error:
+        return SOLUTION.empty_table()
+    return grid.rows(key, grid.totals(optimum), grid.series(optimum) if hourly else {})
+
+
+class Grid:
+    """Arrays with a row per hour and a column per activity or balance. The first balances are those of the buses."""
+
+    def __init__(self, hours: pa.Table, activities: pa.Table):
+        hours = hours.sort_by([(name, "ascending") for name in ("period", "timestep", "bus")])
+        activities = activities.sort_by([(name, "ascending") for name in ("measure", "name", "sign")])
+        self.activity = activity = {name: activities[name].to_numpy() for name in activities.column_names}
+        self.buses = hours["bus"][: hours["buses"][0].as_py()].to_pylist()
+        self.balances = np.unique([*(f"bus:{bus}" for bus in self.buses), *activity["feeds"], *activity["draws"]])
+        self.feeds, self.draws = (np.searchsorted(self.balances, activity[end]) for end in ("feeds", "draws"))
+
+        def by_hour(name: str) -> np.ndarray:
+            return hours[name].to_numpy()[:: len(self.buses)]
+
+        def by_balance(name: str) -> np.ndarray:
+            return hours[name].to_numpy().reshape(-1, len(self.buses)) @ np.eye(len(self.buses), len(self.balances))
+
+        self.periods, self.timesteps, self.demand = by_hour("period"), by_hour("timestep"), by_balance("demand_mw")
+        _, self.period_starts, lengths = np.unique(self.periods, return_index=True, return_counts=True)
+        # The years that each hour stands for.
+        self.years = by_hour("weight") / np.repeat(lengths, lengths)
+        self.active = (activity["opens"] <= self.periods[:, None]) & (self.periods[:, None] < activity["closes"])
+        self.available = np.select(
+            [activity["carrier"] == "wind", activity["carrier"] == "solar"],
+            [by_balance("wind_cf")[:, self.feeds], by_balance("solar_cf")[:, self.feeds]],
+            default=1,
+        )
+        self.running_cost = np.outer(self.years * HOURS_PER_YEAR, activity["cost"])
+        self.capital_cost = self.years @ self.active * activity["capital_cost"]
+
+        # An asset's activities share the size of its output. Those of fixed capacity point at a last, idle size.
+        self.is_output = (activity["measure"] == "dispatch_mw") & (activity["sign"] == 1)
+        self.sizable = activity["p_nom_max"] != activity["p_nom_min"]
+        self.sized = self.is_output & self.sizable
+        self.size_of = np.where(self.sizable, np.searchsorted(activity["name"][self.sized], activity["name"]), -1)
+        self.unit_mw = self.demand.max() or 1
+        self.unit_eur = (abs(self.years).mean() or 1) * HOURS_PER_YEAR * _TYPICAL_EUR_PER_MWH
+
+    def problem(self) -> Problem:
+        """The grid in units of its peak demand. A size is what an asset gets beyond its `p_nom_min`."""
+        activity, one_hot = self.activity, np.eye(len(self.balances))
+        fed, drawn = one_hot[:, self.feeds] * activity["fed"], one_hot[:, self.draws] * activity["drawn"]
+        least, most = (np.minimum(activity[end] / self.unit_mw, _UNLIMITED_PEAKS) for end in ("p_nom_min", "p_nom_max"))
+        per_mw = self.active * self.available * activity["per_mw"]
+        # An asset that is never in service costs nothing, and needs some cost to stay unbuilt.
+        size_cost = np.where(self.active.any(axis=0), self.capital_cost / self.unit_eur, 1)
+        return Problem(
+            cost=self.running_cost / self.unit_eur,
+            fixed=per_mw * least,
+            per_mw=per_mw * self.sizable,
+            size_of=self.size_of,
+            now=fed * ~activity["next_hour"] - drawn,
+            before=fed * activity["next_hour"],
+            target=self.demand / self.unit_mw,
+            period_starts=self.period_starts,
+            size_cost=np.append(size_cost[self.sized], 1),
+            size_max=np.append((most - least)[self.sized], 1),
+        )
+
+    def totals(self, optimum: Optimum) -> dict[Label, float]:
+        """The objective and each asset's size."""
+        size = self.activity["p_nom_min"] + self.sizable * self._in_mw(optimum.size)[self.size_of]
+        paid = self.is_output & (self.capital_cost != 0)
+        objective = (self.running_cost * self._in_mw(optimum.level)).sum() + self.capital_cost[paid] @ size[paid]
+        sizes = zip(self.activity["name"][self.is_output], size[self.is_output])
+        return {("objective_eur", None): objective, **{("size_mw", name): mw for name, mw in sizes}}
+
+    def series(self, optimum: Optimum) -> dict[Label, np.ndarray]:
+        """Each bus's hourly price, and each asset's and link's activities netted by their signs."""
+        per_mwh = self.unit_eur / np.where(self.years == 0, np.inf, self.years * HOURS_PER_YEAR)
+        series = {("price_eur_per_mwh", bus): price * per_mwh for bus, price in zip(self.buses, optimum.price.T)}
+        labels = zip(self.activity["measure"], self.activity["name"])
+        for label, values in zip(labels, (self._in_mw(optimum.level) * self.activity["sign"]).T):
+            series[label] = series.get(label, 0) + values
+        return series
+
+    def rows(self, key: tuple, totals: dict[Label, float], series: dict[Label, np.ndarray]) -> pa.Table:
+        """A row per total, and one per week of each series, which keeps rows small and yet few."""
+        hours = len(self.periods)
+        weeks = np.arange(0, hours, HOURS_PER_WEEK)
+        labels = [*totals, *(label for label in series for _ in weeks)]
+        starts = np.add.outer(np.arange(len(series)) * hours, weeks).ravel()
+        when = (np.tile(column, len(series)) for column in (self.periods, self.timesteps))
+        values = pa.StructArray.from_arrays([*when, np.ravel(list(series.values()))], fields=list(_HOUR))
+        columns = [
+            *(pa.repeat(part, len(labels)) for part in key),
+            *zip(*labels),
+            [totals.get(label) for label in labels],
+            pa.ListArray.from_arrays(np.r_[np.zeros(len(totals), int), starts, len(values)], values),
+        ]
+        return pa.table(columns, schema=SOLUTION)
+
+    def _in_mw(self, peaks: np.ndarray) -> np.ndarray:
+        return np.where(peaks > _NOISE_PEAKS, peaks * self.unit_mw, 0)

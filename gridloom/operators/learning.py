@@ -1,65 +1,33 @@
-"""Learning what a solver would find from what is known before it runs: fleet, demand, weather and calendar.
-
-The merit order of each bus alone already explains most of a price or a shortage, so its results are the
-predictors. A random forest learns what links and batteries add.
-"""
+"""Random forests that learn, from the `predictors` of solved runs, what the solver found for them."""
 
 import math
-from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.conventions import BUS_HOUR, DUST_MW, IS_SHEDDING, RUN_HOUR, SERIES
+from gridloom.conventions import BUS_HOUR, DUST_MW, IS_SHEDDING
 from gridloom.functions import formulas, named, total
-from gridloom.operators import market, reports
-from gridloom.operators.profiles import bus_inputs
-from gridloom.operators.runs import latest, run_series
-from gridloom.operators.skew import running_count, salted_join
+from gridloom.operators.predictors import PREDICTORS, PRICE_CAP
+from gridloom.operators.skew import running_count
 from gridloom.workspace import cached
 
-PRICE_CAP = 300
 HELD_OUT = "day(timestep) % 3 = 0"
 
-_FOREST = {"numTrees": 12, "maxDepth": 8, "maxBins": 64, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5", "seed": 1}
+_FOREST = {
+    "numTrees": 12,
+    "maxDepth": 8,
+    "maxBins": 64,
+    "minInstancesPerNode": 5,
+    "featureSubsetStrategy": "0.5",
+    "seed": 1,
+}
 _ROWS_PER_TASK = 2_000_000
 _LEAST_TASKS = 8
-# Far below any real value, so that a tree can split the rows without a predictor from the others.
-_MISSING = -1000.0
-
-# Sizes are relative to the series' mean demand, so that what is learnt carries over between small and large buses.
-PREDICTORS = {
-    "hour": "hour(timestep)",
-    "month": "month(timestep)",
-    "price_alone": "price_alone",
-    "price_importing": "price_importing",
-    "price_exporting": "price_exporting",
-    "price_nearby": "price_nearby",
-    "price_coupled": "least(greatest(price_nearby, price_importing), price_exporting)",
-    "margin": "try_divide(margin_mw, mean_demand_mw)",
-    "margin_with_imports": "try_divide(margin_mw + import_mw, mean_demand_mw)",
-    "margin_with_battery": "try_divide(margin_mw + battery_mw, mean_demand_mw)",
-    "margin_with_both": "try_divide(margin_mw + import_mw + battery_mw, mean_demand_mw)",
-    "margin_with_charge_left": "try_divide(margin_mw + import_mw + least(battery_mw, greatest(battery_mwh - recent_gap_mwh, 0)), mean_demand_mw)",
-    "recent_gap": "try_divide(recent_gap_mwh, mean_demand_mw)",
-    "renewable_surplus": "try_divide(renewable_mw - demand_mw, mean_demand_mw)",
-    "link_share": "try_divide(link_mw, mean_demand_mw)",
-}
-
-
-@dataclass(frozen=True)
-class Sources:
-    """The tables from which predictors may come. Neither prices nor dispatch are among them."""
-
-    runs: DataFrame
-    capacities: DataFrame
-    demand: DataFrame
-    factors: DataFrame
 
 
 def price_examples(prices: DataFrame) -> DataFrame:
@@ -77,44 +45,6 @@ def shedding_examples(dispatch: DataFrame) -> DataFrame:
     )
 
 
-def with_predictors(examples: DataFrame, sources: Sources) -> DataFrame:
-    """Add the `predictors` to each example. None is null, even where nothing is known about the hour."""
-    return examples.join(predictors(sources), list(BUS_HOUR), "left").fillna(_MISSING, list(PREDICTORS))
-
-
-def predictors(sources: Sources) -> DataFrame:
-    """The `PREDICTORS` of every bus-hour for which there are profiles and a fleet, whether it was solved or not."""
-    series = _series(sources.runs)
-    assets = market.in_service(series, sources.capacities).join(reports.link_capacities(sources.runs), ["run_id", "bus"], "left")
-    of_batteries = f"sum(if(carrier = 'battery', {market.INSTALLED_MW} * {{}}, 0))".format
-    storage = {"battery_mw": of_batteries(1), "battery_mwh": of_batteries("greatest(max_hours, 0)")}
-    assets = assets.fillna({"link_mw": 0.0}).withColumns({name: F.expr(sql).over(Window.partitionBy(*SERIES)) for name, sql in storage.items()})
-
-    def price_at(demand: str) -> str:
-        return f"least(max(CASE WHEN merit_rank = 1 OR {market.offered('_before')} < {demand} THEN marginal_cost END), {PRICE_CAP})"
-
-    in_time, same_hour = Window.partitionBy(*SERIES).orderBy("timestep"), Window.partitionBy(*RUN_HOUR)
-    conditions = (
-        market.dispatch(_patched_hours(series, sources), market.supply_curves(assets))
-        .groupBy(*BUS_HOUR)
-        .agg(
-            *named(
-                **{name: f"first({name})" for name in ("demand_mw", "mean_demand_mw", "link_mw", *storage)},
-                margin_mw=f"{total('offer_mw', where='NOT sheds')} - first(demand_mw)",
-                renewable_mw="sum(offer_mw - firm_mw)",
-                price_alone=price_at("demand_mw"),
-                price_importing=price_at("demand_mw - link_mw"),
-                price_exporting=price_at("demand_mw + link_mw"),
-            )
-        )
-        .withColumn("recent_gap_mwh", F.coalesce(F.expr("sum(greatest(-margin_mw, 0))").over(in_time.rowsBetween(-12, -1)), F.lit(0)))
-        .withColumns({"price_nearby": F.avg("price_alone").over(same_hour), "run_margin_mw": F.sum("margin_mw").over(same_hour)})
-        .withColumns(formulas(import_mw="least(link_mw, greatest(run_margin_mw - margin_mw, 0))"))
-    )
-    steady = {name: f"coalesce(rint(({sql}) * 10000) / 10000, {_MISSING}D)" for name, sql in PREDICTORS.items()}
-    return conditions.select(*BUS_HOUR, *named(**steady))
-
-
 def predict_prices(examples: DataFrame, model_dir: str) -> DataFrame:
     """Fit on the examples that are not held out, save the model, and add the reloaded model's `predicted` price."""
     # Sixteenths add up exactly in any order, which makes the fit repeatable to the last bit.
@@ -143,15 +73,17 @@ def score(hours: DataFrame, model: PipelineModel | None) -> DataFrame:
 def price_quality(scored: DataFrame) -> DataFrame:
     """Mean absolute error on the held-out rows, beside that of always predicting the training median."""
     (median,) = scored.where("NOT held_out").approxQuantile("actual", [0.5], 1e-4) or [None]
+    baseline = F.avg(F.abs(F.lit(median) - F.col("actual")))
     return scored.where("held_out").agg(
-        *named(rows="count(*)", mae="avg(abs(predicted - actual))", baseline_mae=F.avg(F.abs(F.lit(median) - F.col("actual"))))
+        *named(rows="count(*)", mae="avg(abs(predicted - actual))", baseline_mae=baseline)
     )
 
 
 def shedding_quality(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve and mean squared error on the held-out rows, beside always predicting the training rate."""
+    """Area under the ROC curve and mean squared error on held-out rows, beside those of the training rate."""
     (rate,) = scored.where("NOT held_out").agg(F.expr("avg(double(shed))")).first()
-    levels = scored.where("held_out").groupBy("risk").agg(*named(sheds="count_if(shed)", serves="count_if(NOT shed)"))
+    outcomes = named(sheds="count_if(shed)", serves="count_if(NOT shed)")
+    levels = scored.where("held_out").groupBy("risk").agg(*outcomes)
     squared_error = "try_divide(sum(sheds * pow(1 - {0}, 2) + serves * pow({0}, 2)), sum(sheds + serves))".format
     return (
         running_count(levels, [], ["risk"], "serves")
@@ -168,7 +100,7 @@ def shedding_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _fit(labelled: DataFrame, forest: RandomForestRegressor | RandomForestClassifier, model_dir: str) -> PipelineModel | None:
+def _fit(labelled: DataFrame, forest: Estimator, model_dir: str) -> PipelineModel | None:
     """The model as reloaded from `model_dir`, or none if there is nothing to learn from.
 
     A forest samples by position, so the rows are laid out by their keys alone, whatever the cluster or file order.
@@ -182,25 +114,3 @@ def _fit(labelled: DataFrame, forest: RandomForestRegressor | RandomForestClassi
     with cached(training.repartition(tasks, *BUS_HOUR).sortWithinPartitions(*BUS_HOUR)) as laid_out:
         pipeline.fit(laid_out).save(model_dir)
     return PipelineModel.load(model_dir)
-
-
-def _series(runs: DataFrame) -> DataFrame:
-    """The series of all runs. An old run that recorded no regions or periods borrows those of its scenario's latest."""
-    lists = ("regions", "period_weights")
-    recorded = runs.dropna(subset=lists).selectExpr("scenario", "run_at", "run_id", f"struct({', '.join(lists)}) AS usual")
-    usual = latest(recorded, per=["scenario"]).select("scenario", "usual")
-    filled = formulas(**{name: f"coalesce({name}, usual.{name})" for name in lists})
-    return run_series(salted_join(runs, usual, ["scenario"], spread_by=["run_id"], how="left").withColumns(filled))
-
-
-def _patched_hours(series: DataFrame, sources: Sources) -> DataFrame:
-    """Hourly demand and weather in which a null is taken for a gap in the record, and filled from the hour before."""
-    in_time = Window.partitionBy(*SERIES).orderBy("timestep")
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        bus_inputs(series, sources.demand, sources.factors, SERIES)
-        .withColumns({"zones": F.max("zones_with_value").over(whole), "mean_demand_mw": F.avg("demand_mw").over(whole)})
-        .withColumns(formulas(demand_mw="CASE WHEN zones_with_value = zones THEN demand_mw END"))
-        .withColumns({name: F.greatest(F.last(name, ignorenulls=True).over(so_far), F.lit(0)) for name in market.WEATHER})
-    )

@@ -1,4 +1,4 @@
-"""The numerical step of a capacity expansion, run inside a task for one network and weather year.
+"""The numerical step of a capacity expansion, run inside a task for one grid and weather year.
 
 `gridloom.operators.expansion` states the problem as tables. In arrays it reads
 
@@ -11,7 +11,7 @@ and is minimised with Mehrotra's predictor-corrector steps. An hour touches only
 so a step is one cyclic reduction over the hours and one small dense solve: its work is linear in the hours.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import islice
@@ -41,6 +41,26 @@ class Optimum(NamedTuple):
     error: float
 
 
+class _Iterate(NamedTuple):
+    """A point on the way to the optimum, or a change to one. `point` holds all levels and sizes in one vector."""
+
+    point: np.ndarray
+    slack: np.ndarray
+    lower_dual: np.ndarray
+    upper_dual: np.ndarray
+    price: np.ndarray
+
+    def gap(self) -> float:
+        return self.point @ self.lower_dual + self.slack @ self.upper_dual
+
+    def moved(self, change: "_Iterate") -> "_Iterate":
+        """Follow a change as far as its primal part, and separately its dual part, stays inside the bounds."""
+        primal = _step_length(change.point / self.point, change.slack / self.slack)
+        dual = _step_length(change.lower_dual / self.lower_dual, change.upper_dual / self.upper_dual)
+        lengths = (primal, primal, dual, dual, dual)
+        return self._make(value + length * delta for value, length, delta in zip(self, lengths, change))
+
+
 @dataclass
 class Problem:
     """The arrays above, in units in which peak demand and a typical hourly cost are near 1."""
@@ -57,8 +77,10 @@ class Problem:
     size_max: np.ndarray
 
     def __post_init__(self) -> None:
-        periods = self._by_period(np.arange(len(self.cost)))
-        self._previous, self._next = (np.concatenate([np.roll(hours, by) for hours in periods]) for by in (1, -1))
+        lengths = np.diff(self.period_starts, append=len(self.cost))
+        self._next = _successors(lengths)
+        self._previous = np.argsort(self._next)
+        self._halvings = list(_halvings(lengths)) if self.before.any() else []
         self._owner = np.eye(len(self.size_cost))[self.size_of]
 
     def minimize(self) -> Optimum:
@@ -72,62 +94,64 @@ class Problem:
         return best
 
     def _path(self) -> Iterator[Optimum]:
-        """Points ever closer to the optimum. Levels and sizes form one vector, between a floor and a roof."""
+        """Points ever closer to the optimum, which need not be feasible at first."""
         cost, room = self._join(self.cost, self.size_cost), self._join(self.fixed, self.size_max) + 1e-12
-        point, price = np.full_like(cost, 0.1), np.zeros_like(self.target)
-        slack = np.maximum(room - self._room_used(point), 0.1)
-        floor_price, roof_price = abs(cost) + 1, 1 / slack
+        start = np.full_like(cost, 0.1)
+        slack = np.maximum(room - self._room_used(start), 0.1)
+        at = _Iterate(start, slack, abs(cost) + 1, 1 / slack, np.zeros_like(self.target))
         while True:
-            unmet = self.target - self._balance(self._split(point)[0])
-            unused = room - self._room_used(point) - slack
-            earned = self._join(self._worth(price), self._per_size(self.per_mw * self._split(roof_price)[0]))
-            unpaid = cost - earned - floor_price + roof_price
-            gap = point @ floor_price + slack @ roof_price
-            errors = gap / (len(self.cost) + abs(cost @ point)), unmet, unused, unpaid / (1 + abs(cost))
-            yield Optimum(*self._split(point), price, max(abs(error).max() for error in errors))
-
-            direction = self._newton(floor_price / point + _DAMPING, roof_price / slack)
-            floor_aim = roof_aim = 0
-            for _ in ("predictor", "corrector"):
-                floor_pull = floor_aim / point - floor_price
-                roof_pull = (roof_aim - roof_price * unused) / slack - roof_price
-                d_point, d_price = direction(floor_pull - roof_pull - unpaid, roof_pull, unmet)
-                d_used = self._room_used(d_point)
-                d_slack = unused - d_used
-                d_floor, d_roof = floor_pull - floor_price * d_point / point, roof_pull + roof_price * d_used / slack
-                primal, dual = _step(d_point / point, d_slack / slack), _step(d_floor / floor_price, d_roof / roof_price)
-                primals = point + primal * d_point, slack + primal * d_slack
-                duals = floor_price + dual * d_floor, roof_price + dual * d_roof
-                centre = (sum(map(np.dot, primals, duals)) / gap) ** 3 * gap / (2 * len(point))
-                floor_aim, roof_aim = centre - d_point * d_floor, centre - d_slack * d_roof
-            (point, slack), (floor_price, roof_price), price = primals, duals, price + dual * d_price
-
-    def _newton(self, floor_stiffness: np.ndarray, roof_stiffness: np.ndarray) -> Callable:
+            levels, sizes = self._split(at.point)
+            earned = self._join(self._worth(at.price), self._per_size(self.per_mw * self._split(at.upper_dual)[0]))
+            unmet = self.target - self._balance(levels)
+            unused = room - self._room_used(at.point) - at.slack
+            unpaid = cost - earned - at.lower_dual + at.upper_dual
+            gap = at.gap()
+            errors = gap / (len(self.cost) + abs(cost @ at.point)), unmet, unused, unpaid / (1 + abs(cost))
+            yield Optimum(levels, sizes, at.price, np.max([abs(error).max() for error in errors]))
+
+            direction = self._newton(at, unmet, unused, unpaid)
+            guess = direction(0, 0)
+            centre = (at.moved(guess).gap() / gap) ** 3 * gap / (2 * len(cost))
+            at = at.moved(direction(centre - guess.point * guess.lower_dual, centre - guess.slack * guess.upper_dual))
+
+    def _newton(self, at: _Iterate, unmet: np.ndarray, unused: np.ndarray, unpaid: np.ndarray) -> Callable:
+        """The change that removes the three residuals and brings each distance to a bound times its dual to an aim."""
+        solve = self._factorize(at.lower_dual / at.point + _DAMPING, at.upper_dual / at.slack)
+
+        def direction(lower_aim: np.ndarray | float, upper_aim: np.ndarray | float) -> _Iterate:
+            lower_pull = lower_aim / at.point - at.lower_dual
+            upper_pull = (upper_aim - at.upper_dual * unused) / at.slack - at.upper_dual
+            point, price = solve(lower_pull - upper_pull - unpaid, upper_pull, unmet)
+            used = self._room_used(point)
+            lower_dual = lower_pull - at.lower_dual * point / at.point
+            upper_dual = upper_pull + at.upper_dual * used / at.slack
+            return _Iterate(point, unused - used, lower_dual, upper_dual, price)
+
+        return direction
+
+    def _factorize(self, lower_stiffness: np.ndarray, upper_stiffness: np.ndarray) -> Callable:
         """Factorise a step's equations by eliminating first the levels, then the prices, which leaves the sizes."""
-        (floor, size_floor), (roof, size_roof) = self._split(floor_stiffness), self._split(roof_stiffness)
-        give = 1 / (floor + roof)
-        drag = give * roof * self.per_mw
+        (lower, size_lower), (upper, size_upper) = self._split(lower_stiffness), self._split(upper_stiffness)
+        # How far each level yields to a change of its price, and how far it follows a change of its size.
+        give = 1 / (lower + upper)
+        follow = give * upper * self.per_mw
         diagonal = _hourly(give, self.now, self.now) + _hourly(give[self._previous], self.before, self.before)
         diagonal *= 1 + _PIVOT_BOOST * np.eye(len(self.now))
-        rings = list(map(_ring_solver, self._by_period(diagonal), self._by_period(_hourly(give, self.now, self.before))))
-
-        def solve_hours(values: np.ndarray) -> np.ndarray:
-            return np.concatenate([solve(part) for solve, part in zip(rings, self._by_period(values))])
+        solve_hours = _ring_solver(diagonal, _hourly(give, self.now, self.before), self._halvings)
 
-        border = _hourly(drag, self.now, self._owner.T) + _hourly(drag[self._previous], self.before, self._owner.T)
-        response = solve_hours(border)
-        coupling = np.diag(self._per_size(drag * floor * self.per_mw) + size_floor + size_roof)
-        coupling += np.tensordot(border, response, ([0, 1], [0, 1]))
+        border = _hourly(follow, self.now, self._owner.T) + _hourly(follow[self._previous], self.before, self._owner.T)
+        border, response = (blocks.reshape(self.target.size, -1) for blocks in (border, solve_hours(border)))
+        coupling = border.T @ response + np.diag(self._per_size(follow * lower * self.per_mw) + size_lower + size_upper)
 
-        def direction(pull: np.ndarray, roof_pull: np.ndarray, unmet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def solve(pull: np.ndarray, upper_pull: np.ndarray, unmet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             pull, size_pull = self._split(pull)
-            size_pull = size_pull + self._per_size(self.per_mw * self._split(roof_pull)[0] + drag * pull)
-            at_same_sizes = solve_hours((unmet - self._balance(give * pull))[..., None])[..., 0]
-            d_size = np.linalg.solve(coupling, size_pull + np.tensordot(at_same_sizes, border, 2))
-            d_price = at_same_sizes - response @ d_size
-            return self._join(give * (self._worth(d_price) + pull) + drag * d_size[self.size_of], d_size), d_price
+            size_pull = size_pull + self._per_size(self.per_mw * self._split(upper_pull)[0] + follow * pull)
+            at_same_sizes = solve_hours((unmet - self._balance(give * pull))[..., None]).ravel()
+            sizes = np.linalg.solve(coupling, size_pull + at_same_sizes @ border)
+            price = (at_same_sizes - response @ sizes).reshape(self.target.shape)
+            return self._join(give * (self._worth(price) + pull) + follow * sizes[self.size_of], sizes), price
 
-        return direction
+        return solve
 
     def _balance(self, levels: np.ndarray) -> np.ndarray:
         return levels @ self.now.T + (levels @ self.before.T)[self._previous]
@@ -142,9 +166,6 @@ class Problem:
     def _per_size(self, hourly: np.ndarray) -> np.ndarray:
         return hourly.sum(axis=0) @ self._owner
 
-    def _by_period(self, hourly: np.ndarray) -> list[np.ndarray]:
-        return np.split(hourly, self.period_starts[1:])
-
     def _split(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return vector[: self.cost.size].reshape(self.cost.shape), vector[self.cost.size :]
 
@@ -152,38 +173,55 @@ class Problem:
         return np.concatenate([levels.ravel(), sizes])
 
 
-def _step(*relative_changes: np.ndarray) -> float:
+def _step_length(*relative_changes: np.ndarray) -> float:
     """The longest step, at most 1, that keeps everything positive."""
     return 1 / max(1, *(-change.min() / _SHARE_TO_BOUNDARY for change in relative_changes))
 
 
 def _hourly(weights: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """`left @ diag(weights[t]) @ right.T` for every hour."""
-    return np.tensordot(weights, left.T[:, :, None] * right.T[:, None, :], 1)
+    outer = (left[:, None] * right).reshape(-1, weights.shape[1])
+    return (weights @ outer.T).reshape(-1, len(left), len(right))
+
+
+def _successors(lengths: np.ndarray) -> np.ndarray:
+    """For rings of these lengths laid end to end, the position that follows each."""
+    following = np.arange(1, lengths.sum() + 1)
+    following[lengths.cumsum() - 1] -= lengths
+    return following
+
+
+def _halvings(lengths: np.ndarray) -> Iterator[tuple]:
+    """Until each ring has one block: the blocks kept, those eliminated, and their two neighbours among the kept."""
+    while lengths.max() > 1:
+        is_odd = np.concatenate([np.arange(length) % 2 == 1 for length in lengths])
+        even, odd = np.flatnonzero(~is_odd), np.flatnonzero(is_odd)
+        lengths = (lengths + 1) // 2
+        left = np.searchsorted(even, odd - 1)
+        yield even, odd, left, _successors(lengths)[left]
 
 
-def _ring_solver(diagonal: np.ndarray, to_next: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A solver for a symmetric ring of blocks, which halves the ring by eliminating every second block."""
-    if len(diagonal) == 1 or not to_next.any():
+def _ring_solver(diagonal: np.ndarray, to_next: np.ndarray, halvings: Sequence[tuple]) -> Callable:
+    """A solver for symmetric rings of blocks, which halves them all by eliminating every second block."""
+    if not halvings:
         root = np.linalg.inv(np.linalg.cholesky(diagonal + to_next + to_next.mT))
         return lambda values: root.mT @ (root @ values)
-    odd = len(diagonal) // 2
-    after = (np.arange(odd) + 1) % (len(diagonal) - odd)
-    root = np.linalg.inv(np.linalg.cholesky(diagonal[1::2]))
-    back, forth = root @ to_next[0::2][:odd].mT, root @ to_next[1::2]
-    kept, kept_to_next = diagonal[0::2].copy(), to_next[0::2].copy()
-    kept[:odd] -= back.mT @ back
-    kept[after] -= forth.mT @ forth
-    kept_to_next[:odd] = -back.mT @ forth
-    solve_kept = _ring_solver(kept, kept_to_next)
+    even, odd, left, right = halvings[0]
+    root = np.linalg.inv(np.linalg.cholesky(diagonal[odd]))
+    back, forth = root @ to_next[odd - 1].mT, root @ to_next[odd]
+    kept, kept_to_next = diagonal[even], to_next[even]
+    kept[left] -= back.mT @ back
+    kept[right] -= forth.mT @ forth
+    kept_to_next[left] = -back.mT @ forth
+    solve_kept = _ring_solver(kept, kept_to_next, halvings[1:])
 
     def solve(values: np.ndarray) -> np.ndarray:
-        result = values.copy()
-        even, scaled = result[0::2], root @ values[1::2]
-        even[:odd] -= back.mT @ scaled
-        even[after] -= forth.mT @ scaled
-        even[:] = solve_kept(even)
-        result[1::2] = root.mT @ (scaled - back @ even[:odd] - forth @ even[after])
+        reduced, scaled = values[even], root @ values[odd]
+        reduced[left] -= back.mT @ scaled
+        reduced[right] -= forth.mT @ scaled
+        result = np.empty_like(values)
+        result[even] = reduced = solve_kept(reduced)
+        result[odd] = root.mT @ (scaled - back @ reduced[left] - forth @ reduced[right])
         return result
 
     return solve

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.conventions import BUS_HOUR, DUST_MW, IS_ACTIVE, IS_SHEDDING, SERIES
+from gridloom.conventions import BUS_HOUR, DUST_MW, IS_ACTIVE, IS_SHEDDING, SCENARIO_YEAR, SERIES
 from gridloom.functions import formulas, named, total
-from gridloom.operators.profiles import bus_inputs
+from gridloom.functions.windows import earlier
+from gridloom.operators.profiles import bus_inputs, synthetic_profiles
 
 INSTALLED_MW = "greatest(p_nom_opt_mw, 0)"
 OFFER_SIZES = {
@@ -39,7 +40,9 @@ def taken(demand: str, cheaper: str, offer: str) -> str:
 DISPATCH_MW = taken("demand_mw", offered("_before"), offered())
 
 
-def market_hours(series: DataFrame, demand: DataFrame, factors: DataFrame, together: Sequence[str] = SERIES) -> DataFrame:
+def market_hours(
+    series: DataFrame, demand: DataFrame, factors: DataFrame, together: Sequence[str] = SERIES
+) -> DataFrame:
     """Hourly demand and factors of each series as a market needs them: no nulls and nothing out of range."""
     return bus_inputs(series, demand, factors, SERIES, together).selectExpr(
         *BUS_HOUR,
@@ -49,9 +52,16 @@ def market_hours(series: DataFrame, demand: DataFrame, factors: DataFrame, toget
     )
 
 
+def synthetic_hours(planned: DataFrame, hours: int) -> DataFrame:
+    """Formula-made `market_hours`, the same at every bus, for each period of the planned runs."""
+    buses = planned.selectExpr("run_id", "investment_periods", "explode(regions.bus) AS bus")
+    profiles = synthetic_profiles(buses, hours, keys=["run_id", "bus"])
+    return profiles.select(*BUS_HOUR, *(F.col(name).cast("double") for name in WEATHER))
+
+
 def at_bus(series: DataFrame, capacities: DataFrame) -> DataFrame:
     """All assets at the bus of each series, of any vintage."""
-    return series.drop("demand_zones", "capacity_factor_zone").join(capacities.drop("scenario", "weather_year"), ["run_id", "bus"])
+    return series.drop("demand_zones", "capacity_factor_zone").join(capacities.drop(*SCENARIO_YEAR), ["run_id", "bus"])
 
 
 def in_service(series: DataFrame, capacities: DataFrame) -> DataFrame:
@@ -67,8 +77,7 @@ def offers(assets: DataFrame) -> DataFrame:
 def supply_curves(assets: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The `offers` of each fleet with their `merit_rank` and the summed sizes of all cheaper ones."""
     order = Window.partitionBy(*keys).orderBy(*MERIT_ORDER)
-    cheaper = order.rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{size}_before": F.coalesce(F.sum(size).over(cheaper), F.lit(0.0)) for size in OFFER_SIZES}
+    before = {f"{size}_before": F.coalesce(F.sum(size).over(earlier(order)), F.lit(0.0)) for size in OFFER_SIZES}
     return offers(assets).withColumns({"merit_rank": F.row_number().over(order), **before})
 
 
@@ -115,11 +124,16 @@ def clear(hours: DataFrame, curves: DataFrame, how: str = "inner") -> DataFrame:
 
 
 def with_marginal_asset(cleared: DataFrame, curves: DataFrame) -> DataFrame:
-    """Name the price-setting asset. Doing so after `clear` keeps text out of its buffers, so it stays a hash aggregate."""
+    """Name the price-setting asset. Within `clear`, the text would turn a hash aggregate into a sort."""
     names = curves.groupBy(*SERIES).agg(*named(assets="array_sort(collect_list(struct(merit_rank, asset))).asset"))
     return with_fleet(cleared, names).withColumn("marginal_asset", F.expr("assets[marginal_rank - 1]")).drop("assets")
 
 
+def prices(cleared: DataFrame) -> DataFrame:
+    """The prices of cleared hours, as a result table holds them."""
+    return cleared.selectExpr(*BUS_HOUR, "price AS price_eur_per_mwh")
+
+
 def summarize(cleared: DataFrame) -> DataFrame:
     """Totals of the cleared hours of each series, neither weighted nor scaled to a year."""
     return cleared.groupBy(*SERIES).agg(

@@ -10,7 +10,7 @@ from gridloom import schemas
 from gridloom.conventions import HOURS_PER_YEAR, SCENARIO_YEAR, ZONE_YEAR
 from gridloom.functions import formulas, named, total
 from gridloom.functions.clock import hours_after_midnight, target_year
-from gridloom.operators.skew import fits_broadcast, shared_join, spread
+from gridloom.operators.skew import narrowed, shared_join, spread
 from gridloom.operators.stacking import stack
 
 
@@ -25,12 +25,16 @@ class ProfileKind:
 
     @property
     def hour(self) -> list[str]:
+        """The columns that name one hour of a series."""
         return [*self.series, "timestep"]
 
 
 DEMAND = ProfileKind("demand_profiles", schemas.DEMAND_PROFILES, ZONE_YEAR, "demand_mw")
 FACTORS = ProfileKind("capacity_factors", schemas.CAPACITY_FACTORS, (*ZONE_YEAR, "technology"), "capacity_factor")
 
+# What `revise` records about each hour, beside its values.
+CHANGE_LOG = {"action": "string", "previous": "float"}
+
 
 def current_rows(loads: DataFrame, kind: ProfileKind) -> DataFrame:
     """The row that counts for each hour: the latest load, then the largest value, then the greatest file name.
@@ -43,14 +47,20 @@ def current_rows(loads: DataFrame, kind: ProfileKind) -> DataFrame:
 
 def current_values(loads: DataFrame, kind: ProfileKind) -> DataFrame:
     """The values of `current_rows` with the number of `loads` behind each. File names are not even read."""
-    value = f"max(struct(loaded_at, {kind.value})).{kind.value}"
-    return loads.groupBy(*kind.hour).agg(*named(**{kind.value: value}, loads="count(*)"))
+    return loads.groupBy(*kind.hour).agg(*named(**{kind.value: _current(kind.value)}, loads="count(*)"))
 
 
 def current_weather(factors: DataFrame) -> DataFrame:
     """The current `wind_cf` and `solar_cf` of each zone and hour, side by side. One aggregate both picks and pivots."""
-    current = "max(CASE WHEN technology = '{}' THEN struct(loaded_at, capacity_factor) END).capacity_factor".format
-    return factors.groupBy(*DEMAND.hour).agg(*named(wind_cf=current("onshore_wind"), solar_cf=current("solar")))
+    return factors.groupBy(*DEMAND.hour).agg(*named(**_current_factors()))
+
+
+def zone_hours(demand: DataFrame, factors: DataFrame) -> DataFrame:
+    """The `current_weather` of each zone and hour with its current `demand_mw`, and whether it `has_demand` at all."""
+    loads = stack(demand.selectExpr("*", "true AS is_demand"), factors.selectExpr("*", "false AS is_demand"))
+    return loads.groupBy(*DEMAND.hour).agg(
+        *named(has_demand="bool_or(is_demand)", demand_mw=_current("demand_mw", "is_demand"), **_current_factors())
+    )
 
 
 def delivered_winners(delivery: DataFrame, kind: ProfileKind, precedence: Sequence[str]) -> DataFrame:
@@ -62,51 +72,74 @@ def delivered_winners(delivery: DataFrame, kind: ProfileKind, precedence: Sequen
 def revise(stored: DataFrame, delivered: DataFrame, kind: ProfileKind) -> DataFrame:
     """Stored rows with delivered ones put in their place, even where the delivered value is null.
 
-    A delivered row that only repeats the stored value and file leaves the stored row, with its load time, as it
-    is. Applying a delivery twice therefore changes nothing.
+    Each hour also gets its `action` (`inserted`, `replaced` or `kept`) and its `previous` value. A delivered row
+    that only repeats the stored value and file leaves the stored row, with its load time, as it is. Applying a
+    delivery twice therefore changes nothing.
     """
     same = f"old.{kind.value} <=> new.{kind.value} AND old.source_file = new.source_file"
     payload = f"struct({kind.value}, source_file, loaded_at)"
     return (
         stored.selectExpr(*kind.hour, f"{payload} AS old")
         .join(delivered.selectExpr(*kind.hour, f"{payload} AS new"), kind.hour, "full")
-        .selectExpr(*kind.hour, f"CASE WHEN new IS NULL OR {same} THEN old ELSE new END AS winner")
-        .select(*kind.hour, "winner.*")
+        .withColumns(
+            formulas(
+                winner=f"CASE WHEN new IS NULL OR {same} THEN old ELSE new END",
+                action="CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' ELSE 'replaced' END",
+                previous=f"old.{kind.value}",
+            )
+        )
+        .select(*kind.hour, "winner.*", *CHANGE_LOG)
+    )
+
+
+def demand_changes(revised: DataFrame) -> DataFrame:
+    """What `revise` did to each demand series that it touched: hours by action, energy before and after, new peak."""
+    hours = {action: f"count_if(action = '{action}')" for action in ("inserted", "replaced", "kept")}
+    return (
+        revised.groupBy(*ZONE_YEAR)
+        .agg(*named(**hours, before_mwh=total("previous"), after_mwh=total("demand_mw"), peak_mw="max(demand_mw)"))
+        .where("inserted + replaced > 0")
     )
 
 
 def bus_inputs(
-    buses: DataFrame, demand: DataFrame, factors: DataFrame | None, keys: Sequence[str], together: Sequence[str] = ()
+    buses: DataFrame, demand: DataFrame, factors: DataFrame, keys: Sequence[str], together: Sequence[str] = ()
 ) -> DataFrame:
     """Hourly `demand_mw`, `wind_cf` and `solar_cf` for each row of `buses`, which `keys` must identify.
 
     A row of `buses` gives a `weather_year`, a `period`, its `demand_zones` and a `capacity_factor_zone`. Its
     hours are those that any demand zone has; `zones_with_value` counts the zones that are not null in each.
 
-    Each zone's year travels as one packed row, which the calendar bounds, and is unpacked only in the task
-    that needs it. The result is partitioned by `together` (by default `keys`), so joins, windows and aggregates
-    that keep to those columns need no further shuffle.
+    Current values are picked once per zone, before they fan out to the buses. The result is partitioned by
+    `together` (by default `keys`), so joins, windows and aggregates that keep to those columns need no shuffle.
     """
-    years = [_packed(current_values(demand, DEMAND), "demand", ["demand_mw"])]
-    wanted = "transform(array_distinct(demand_zones), zone -> named_struct('zone', zone, 'source', 'demand'))"
-    if factors is not None:
-        years.append(_packed(current_weather(factors), "weather", ["wind_cf", "solar_cf"]))
-        wanted = f"array_append({wanted}, named_struct('zone', capacity_factor_zone, 'source', 'weather'))"
-    needs = buses.selectExpr(
-        *dict.fromkeys([*keys, "weather_year"]), f"{target_year('period')} AS target_year", f"inline({wanted})"
+    needs = (
+        buses.withColumn("zone", F.expr("explode(array_union(demand_zones, array(capacity_factor_zone)))"))
+        .withColumns(
+            formulas(
+                target_year=target_year("period"),
+                for_demand="array_contains(demand_zones, zone)",
+                for_weather="zone = capacity_factor_zone",
+            )
+        )
+        .select(*dict.fromkeys([*keys, *ZONE_YEAR]), "for_demand", "for_weather")
     )
-    if fits_broadcast(zone_years := needs.select(*ZONE_YEAR)):
-        # The optimizer moves this down to the scans, so that a few buses do not cost a pass over all profiles.
-        years = [packed.join(zone_years, list(ZONE_YEAR), "left_semi") for packed in years]
+    current = zone_hours(*narrowed([demand, factors], needs.select(*ZONE_YEAR)))
     return (
-        shared_join(needs, stack(*years), [*ZONE_YEAR, "source"], keys)
-        .selectExpr(*keys, "source = 'demand' AS is_demand", "hours")
+        shared_join(needs, current, ZONE_YEAR, keys)
+        .selectExpr(
+            *keys,
+            "timestep",
+            "for_demand AND has_demand AS has_demand",
+            "CASE WHEN for_demand THEN demand_mw END AS demand_mw",
+            "CASE WHEN for_weather THEN wind_cf END AS wind_cf",
+            "CASE WHEN for_weather THEN solar_cf END AS solar_cf",
+        )
         .repartition(*(together or keys))
-        .selectExpr(*keys, "is_demand", "inline(hours)")
         .groupBy(*keys, "timestep")
         .agg(
             *named(
-                has_demand="bool_or(is_demand)",
+                has_demand="bool_or(has_demand)",
                 zones_with_value="count(demand_mw)",
                 demand_mw=total("demand_mw"),
                 wind_cf="double(max(wind_cf))",
@@ -118,22 +151,26 @@ def bus_inputs(
     )
 
 
-def system_inputs(inputs: DataFrame) -> DataFrame:
-    """The buses of each case as one: demand summed, and the plain mean of the factors that are not null."""
-    return inputs.groupBy(*SCENARIO_YEAR, "period", "timestep").agg(
-        *named(buses="count(*)", demand_mw="sum(demand_mw)", wind_cf="avg(wind_cf)", solar_cf="avg(solar_cf)")
+def system_inputs(buses: DataFrame, demand: DataFrame, factors: DataFrame) -> DataFrame:
+    """The `bus_inputs` of each case as one: demand summed, and the plain mean of the factors that are not null."""
+    case_period = (*SCENARIO_YEAR, "period")
+    hour = (*case_period, "timestep")
+    return (
+        bus_inputs(buses, demand, factors, (*case_period, "bus"), together=hour)
+        .groupBy(*hour)
+        .agg(*named(buses="count(*)", demand_mw="sum(demand_mw)", wind_cf="avg(wind_cf)", solar_cf="avg(solar_cf)"))
     )
 
 
-def synthetic_profiles(cases: DataFrame, hours: int = HOURS_PER_YEAR) -> DataFrame:
+def synthetic_profiles(cases: DataFrame, hours: int = HOURS_PER_YEAR, keys: Sequence[str] = ("scenario",)) -> DataFrame:
     """Formula-made demand, wind and solar for each case and period, for trial runs without source data.
 
     Each has a daily and a seasonal wave. The hour count runs on from one period into the next. The factors
     stay between 0 and 1 by construction.
     """
     return (
-        cases.selectExpr("scenario", "posexplode(array_sort(array_distinct(investment_periods))) AS (earlier, period)")
-        .transform(spread, "scenario", "period")
+        cases.selectExpr(*keys, "posexplode(array_sort(array_distinct(investment_periods))) AS (earlier, period)")
+        .transform(spread, *keys, "period")
         .selectExpr("*", f"{hours_after_midnight('period', '1', '1', '0')} AS new_year")
         .selectExpr("*", f"explode(sequence(0, {hours - 1})) AS hour")
         .withColumns(formulas(day=f"(earlier * {hours}L + hour) % 24 / 24", season=f"hour / {hours}"))
@@ -148,8 +185,11 @@ def synthetic_profiles(cases: DataFrame, hours: int = HOURS_PER_YEAR) -> DataFra
     )
 
 
-def _packed(current: DataFrame, source: str, values: Sequence[str]) -> DataFrame:
-    """Each zone's year as one row. Demand and weather get the same fields, so that they can share a frame."""
-    fields = (name if name in values else f"float(NULL) AS {name}" for name in ("demand_mw", "wind_cf", "solar_cf"))
-    hours = f"collect_list(struct(timestep, {', '.join(fields)}))"
-    return current.groupBy(*ZONE_YEAR).agg(*named(source=f"'{source}'", hours=hours))
+def _current(value: str, among: str = "true") -> str:
+    """SQL for the value of the latest load and, within that load, the largest."""
+    return f"max(CASE WHEN {among} THEN struct(loaded_at, {value}) END).{value}"
+
+
+def _current_factors() -> dict[str, str]:
+    technologies = {"wind_cf": "onshore_wind", "solar_cf": "solar"}
+    return {column: _current("capacity_factor", f"technology = '{name}'") for column, name in technologies.items()}

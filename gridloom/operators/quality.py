@@ -1,32 +1,19 @@
-"""Checks on profiles, cases and results. Each returns its findings as a table."""
+"""Checks on profiles and deliveries. Each returns its findings as a table."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.conventions import (
-    BUS_HOUR,
-    DUST_MW,
-    FACTOR_TECHNOLOGIES,
-    HOURS_PER_YEAR,
-    IS_ACTIVE,
-    RUN_HOUR,
-    SCENARIO_YEAR,
-    SERIES,
-    TARGET_YEARS,
-    ZONE_YEAR,
-)
-from gridloom.functions import named, total
+from gridloom.conventions import FACTOR_TECHNOLOGIES, HOURS_PER_YEAR, SCENARIO_YEAR, TARGET_YEARS, ZONE_YEAR
+from gridloom.functions import formulas, named, total
 from gridloom.functions.clock import target_year
-from gridloom.operators.assets import ASSET
-from gridloom.operators.balance import bus_balance
 from gridloom.operators.cases import planned_runs, planned_series
-from gridloom.operators.market import INSTALLED_MW
-from gridloom.operators.profiles import DEMAND, FACTORS, bus_inputs, current_values
+from gridloom.operators.profiles import DEMAND, FACTORS, current_values
 from gridloom.operators.skew import salted_join
 from gridloom.operators.stacking import stack
 from gridloom.operators.wide_profiles import FACTOR_FILE, FactorLayout, factor_files, missing_factor_files
-
-BALANCE_TOLERANCE_MW = 0.01
+from gridloom.workspace import materialize
 
 
 def profile_quality(demand: DataFrame, factors: DataFrame) -> DataFrame:
@@ -52,7 +39,12 @@ def profile_quality(demand: DataFrame, factors: DataFrame) -> DataFrame:
                 total=total("value"),
             )
         )
-        .selectExpr("*", f"hours = {HOURS_PER_YEAR} AS complete", "raw_rows = hours AND null_hours + out_of_range_hours = 0 AS clean")
+        .withColumns(
+            formulas(
+                complete=f"hours = {HOURS_PER_YEAR}",
+                clean="raw_rows = hours AND null_hours + out_of_range_hours = 0",
+            )
+        )
     )
 
 
@@ -65,29 +57,34 @@ def demand_summary(demand: DataFrame) -> DataFrame:
 
 def factor_summary(factors: DataFrame) -> DataFrame:
     """Rows and range of a capacity-factor table per weather year; the row with a null year covers all of it."""
-    return factors.rollup("weather_year").agg(*named(rows="count(*)", min_cf="min(capacity_factor)", max_cf="max(capacity_factor)"))
+    return factors.rollup("weather_year").agg(
+        *named(rows="count(*)", min_cf="min(capacity_factor)", max_cf="max(capacity_factor)")
+    )
 
 
 def uncovered_series(cases: DataFrame, demand: DataFrame, factors: DataFrame) -> DataFrame:
     """The demand, wind and solar series that a case needs and of which the stores hold no row at all."""
-    weather = factors.where(F.col("technology").isin(*FACTOR_TECHNOLOGIES))
-    stored = stack(demand.selectExpr(*ZONE_YEAR, "'demand' AS series"), weather.selectExpr(*ZONE_YEAR, "technology AS series"))
+    loads = stack(
+        demand.selectExpr(*ZONE_YEAR, "'demand' AS series"),
+        factors.where(f"technology IN {FACTOR_TECHNOLOGIES}").selectExpr(*ZONE_YEAR, "technology AS series"),
+    )
+    stored = materialize(loads.distinct())
     buses = planned_series(planned_runs(cases)).withColumn("target_year", F.expr(target_year("period", "int")))
     needs = stack(
         buses.selectExpr("*", "explode(demand_zones) AS zone", "'demand' AS series"),
         buses.selectExpr("*", "capacity_factor_zone AS zone", f"explode(array{FACTOR_TECHNOLOGIES}) AS series"),
-    )
-    columns = (*SCENARIO_YEAR, "period", "zone", "series", "target_year")
-    unmet = salted_join(needs.where("zone IS NOT NULL"), stored.distinct(), [*ZONE_YEAR, "series"], ["scenario"], "left_anti")
-    return unmet.select(*columns).distinct()
+    ).where("zone IS NOT NULL")
+    unmet = salted_join(needs, stored, stored.columns, spread_by=["scenario"], how="left_anti")
+    return unmet.select(*SCENARIO_YEAR, "period", "zone", "series", "target_year").distinct()
 
 
 def undelivered_files(files: DataFrame, cases: DataFrame, factors: DataFrame, layout: FactorLayout) -> DataFrame:
     """The capacity-factor files that are wanted, by a case or by a partial delivery, and were not delivered."""
     delivered = factor_files(files.select("path").distinct(), layout)
     weather_zones = "coalesce(regions.capacity_factor_zone, array(capacity_factor_zone))"
+    of_cases = cases.selectExpr("scenario", f"explode(array_distinct({weather_zones})) AS zone")
     wanted = (
-        stack(cases.selectExpr("scenario", f"explode(array_distinct({weather_zones})) AS zone"), delivered.select("zone"))
+        stack(of_cases, delivered.select("zone"))
         .where("zone IS NOT NULL")
         .groupBy("zone")
         .agg(*named(cases="count(scenario)"))
@@ -103,8 +100,9 @@ def undelivered_files(files: DataFrame, cases: DataFrame, factors: DataFrame, la
 def delivered_zones(new_demand: DataFrame, new_factors: DataFrame, known_zones: DataFrame) -> DataFrame:
     """Each delivered zone's `status`: `known`, `no_demand`, `no_factors`, or `added` if it is new and complete."""
 
-    def covers(technologies: tuple[str, ...]) -> str:
-        return " AND ".join(f"bool_or(technology = '{name}' AND target_year = {year})" for name in technologies for year in TARGET_YEARS)
+    def covers(technologies: Sequence[str]) -> str:
+        has = "bool_or(technology = '{}' AND target_year = {})".format
+        return " AND ".join(has(name, year) for name in technologies for year in TARGET_YEARS)
 
     figures = {
         "cf_rows": "count_if(technology != 'demand')",
@@ -113,95 +111,16 @@ def delivered_zones(new_demand: DataFrame, new_factors: DataFrame, known_zones:
         "min_cf": "min(capacity_factor)",
         "max_cf": "max(capacity_factor)",
     }
-    status = "CASE WHEN known THEN 'known' WHEN NOT has_demand THEN 'no_demand' WHEN NOT has_factors THEN 'no_factors' ELSE 'added' END"
+    status = """CASE
+        WHEN known THEN 'known'
+        WHEN NOT has_demand THEN 'no_demand'
+        WHEN NOT has_factors THEN 'no_factors'
+        ELSE 'added'
+    END"""
     return (
         stack(new_demand.withColumn("technology", F.lit("demand")), new_factors)
         .groupBy("zone")
-        .agg(*named(**figures, has_demand=covers(("demand",)), has_factors=covers(FACTOR_TECHNOLOGIES)))
+        .agg(*named(**figures, has_demand=covers(["demand"]), has_factors=covers(FACTOR_TECHNOLOGIES)))
         .join(known_zones.selectExpr("zone", "true AS known").distinct(), "zone", "left")
         .selectExpr("zone", f"{status} AS status", *figures)
     )
-
-
-def audit_bundles(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
-    """Per run: whether its tables are all there, and counts of holes and of dispatch beyond installed capacity."""
-    listed_links = runs.selectExpr("run_id", "explode(interconnectors.name) AS link")
-    reported_flows = flows.where("flow_bus0_to_bus1_mw IS NOT NULL").join(listed_links, ["run_id", "link"], "left_semi")
-    bus_hours = (
-        stack(dispatch.select(*BUS_HOUR, "carrier", "dispatch_mw"), prices.select(*BUS_HOUR, "price_eur_per_mwh"))
-        .groupBy(*BUS_HOUR)
-        .agg(
-            *named(
-                dispatched="count(carrier) > 0",
-                has_prices="count(carrier) < count(*)",
-                nulls="count(carrier) - count(dispatch_mw)",
-                unpriced="count(carrier) > 0 AND count(price_eur_per_mwh) = 0",
-            )
-        )
-    )
-    hours = (
-        stack(bus_hours, reported_flows.select(*RUN_HOUR, "link"))
-        .groupBy(*RUN_HOUR)
-        .agg(
-            *named(
-                dispatched="bool_or(dispatched)",
-                has_prices="bool_or(has_prices)",
-                nulls="sum(nulls)",
-                unpriced="count_if(unpriced)",
-                links_reported="count(link)",
-            )
-        )
-    )
-    overloads = (
-        dispatch.where(f"abs(dispatch_mw) > {DUST_MW}")
-        .select(*ASSET, "period", "dispatch_mw")
-        .join(capacities, ASSET, "left")
-        .where(f"abs(dispatch_mw) - if({IS_ACTIVE}, {INSTALLED_MW}, 0) > {DUST_MW}")
-        .selectExpr("run_id", "true AS overload")
-    )
-    findings = (
-        stack(hours, overloads, capacities.select(*ASSET), runs.selectExpr("run_id", "greatest(size(interconnectors), 0) AS links"))
-        .groupBy("run_id")
-        .agg(
-            *named(
-                listed="count(links) > 0",
-                complete="count(asset) > 0 AND count_if(dispatched) > 0 AND count_if(has_prices) > 0",
-                hours="count_if(dispatched)",
-                null_dispatch_rows=total("nulls"),
-                over_capacity_rows="count(overload)",
-                unpriced_bus_hours=total("unpriced"),
-                missing_link_hours=f"count_if(dispatched) * max(links) - {total('links_reported', where='dispatched')}",
-            )
-        )
-    )
-    return findings.where("listed").drop("listed")
-
-
-def audit_energy_balance(runs: DataFrame, dispatch: DataFrame, flows: DataFrame, demand: DataFrame) -> DataFrame:
-    """Per series: the hours in which dispatch and trade miss the demand that the profile store holds now.
-
-    An hour can be checked only if every zone of the bus has a value for it.
-    """
-    regions = runs.selectExpr("run_id", "weather_year", "inline(regions)").selectExpr("*", "size(array_distinct(demand_zones)) AS zones_needed")
-    series = dispatch.select(*SERIES).distinct().join(regions, ["run_id", "bus"])
-    stored = (
-        bus_inputs(series, demand, None, [*SERIES, "zones_needed"])
-        .where("zones_with_value = zones_needed")
-        .select(*BUS_HOUR, "demand_mw")
-    )
-    unbalanced = f"gap_mw > {BALANCE_TOLERANCE_MW}"
-    return (
-        bus_balance(dispatch, flows)
-        .join(stored, list(BUS_HOUR), "left")
-        .withColumn("gap_mw", F.expr("abs(supply - demand_mw)"))
-        .groupBy(*SERIES)
-        .agg(
-            *named(
-                hours="count(*)",
-                checked_hours="count(gap_mw)",
-                unbalanced_hours=f"count_if({unbalanced})",
-                max_gap_mw=f"max(if({unbalanced}, gap_mw, 0))",
-                first_gap=f"min(CASE WHEN {unbalanced} THEN timestep END)",
-            )
-        )
-    )

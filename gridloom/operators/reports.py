@@ -19,8 +19,11 @@ _SHED = "greatest(load_shedding, 0)"
 _SHEDS = f"load_shedding > {DUST_MW}"
 
 
-def series_totals(balance: DataFrame) -> DataFrame:
-    """One row per series of an hourly balance. `capture` and `shares` are lists, with an entry per technology."""
+def series_totals(balance: DataFrame, **more: str) -> DataFrame:
+    """One row per series of an hourly balance, with any `more` aggregates that the caller wants from the same pass.
+
+    `capture` and `shares` are lists, with an entry per technology.
+    """
     return balance.groupBy(*SERIES).agg(
         *named(
             hours="count(*)",
@@ -40,6 +43,7 @@ def series_totals(balance: DataFrame) -> DataFrame:
             traded_mwh="sum(abs(net_import))",
             capture=_capture(),
             shares=_shares(),
+            **more,
         )
     )
 
@@ -47,7 +51,7 @@ def series_totals(balance: DataFrame) -> DataFrame:
 def link_capacities(runs: DataFrame) -> DataFrame:
     """The `link_mw` that ends at each linked bus of each run."""
     ends = "explode(array_union(interconnectors.bus0, interconnectors.bus1)) AS bus"
-    return runs.selectExpr("run_id", "interconnectors", ends).selectExpr("run_id", "bus", f"{LINK_MW_AT_BUS} AS link_mw")
+    return runs.selectExpr("run_id", "interconnectors", ends).select("run_id", "bus", *named(link_mw=LINK_MW_AT_BUS))
 
 
 def with_utilisation(totals: DataFrame, links: DataFrame) -> DataFrame:
@@ -60,9 +64,10 @@ def with_utilisation(totals: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def with_lost_load_value(totals: DataFrame, capacities: DataFrame) -> DataFrame:
-    """Add the `voll` of the bus's first shedding asset by name, and what the unserved energy is worth at that price."""
+    """Add the `voll` of the bus's first shedding asset by name, and what the unserved energy costs at that price."""
     volls = capacities.where(IS_SHEDDING).groupBy("run_id", "bus").agg(*named(voll="min_by(marginal_cost, asset)"))
-    return totals.join(volls, ["run_id", "bus"], "left").withColumns(formulas(voll_meur="eens_mwh * coalesce(voll, 0) / 1e6"))
+    worth = formulas(voll_meur="eens_mwh * coalesce(voll, 0) / 1e6")
+    return totals.join(volls, ["run_id", "bus"], "left").withColumns(worth)
 
 
 def _capture() -> str:

@@ -1,28 +1,44 @@
 """Choosing among model runs, and how they descend from each other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gridloom import schemas
 from gridloom.conventions import SCENARIO_YEAR, SINGLE_BUS
 from gridloom.functions import named
-from gridloom.operators.skew import running_count, salted_join
+from gridloom.operators.skew import running_count, salted_join, shared_join
+from gridloom.operators.stacking import stack
 from gridloom.workspace import materialize
 
 
 def base_runs(runs: DataFrame) -> DataFrame:
+    """The runs that solve a case as it is defined, with nothing forced or fixed."""
     return runs.where("kind = 'base'")
 
 
 def having_rows_in(runs: DataFrame, *tables: DataFrame) -> DataFrame:
     """The runs that have at least one row in each of the result tables."""
-    for table in tables:
-        runs = runs.join(table.select("run_id").distinct(), "run_id")
-    return runs
+    return runs.join(_presence(tables).where(f"bit_count(present) = {len(tables)}").drop("present"), "run_id")
 
 
-def latest(runs: DataFrame, per: Sequence[str] = SCENARIO_YEAR, order: Sequence[str] = ("run_at", "run_id")) -> DataFrame:
+def with_missing_tables(runs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `missing_tables`, the names of the result tables in which each run has no row."""
+    missing = (f"if(getbit(present, {index}) = 1, NULL, '{name}')" for index, name in enumerate(tables))
+    marked = runs.join(_presence(list(tables.values())), "run_id", "left")
+    return marked.selectExpr(*runs.columns, f"array_compact(array({', '.join(missing)})) AS missing_tables")
+
+
+def rows_of_runs(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of a result table that belong to the given runs, under those runs' scenario and weather year."""
+    labels = runs.select("run_id", *SCENARIO_YEAR)
+    return salted_join(results.drop(*SCENARIO_YEAR), labels, ["run_id"], spread_by=[schemas.finest_key(results)])
+
+
+def latest(
+    runs: DataFrame, per: Sequence[str] = SCENARIO_YEAR, order: Sequence[str] = ("run_at", "run_id")
+) -> DataFrame:
     """The newest run of each scenario and weather year. However many reruns there are, they collapse map-side."""
     newest = F.max_by(F.struct(*(name for name in runs.columns if name not in per)), F.struct(*order))
     return runs.groupBy(*per).agg(newest.alias("newest")).select(*per, "newest.*")
@@ -72,14 +88,16 @@ def forced_pairs(runs: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
-def both_sides(pairs: DataFrame, per_run: DataFrame) -> DataFrame:
-    """The rows of `per_run` for both runs of each pair, under the pair's `run_id`; `is_parent` tells them apart.
+def members(pairs: DataFrame) -> DataFrame:
+    """The `run_id` of both runs of each pair."""
+    return pairs.selectExpr("explode(array(run_id, parent_run_id)) AS run_id")
 
-    One parent may have any number of children. Its rows are copied to each salt once and fan out from there.
-    """
-    sides = pairs.selectExpr("*", "explode(map(false, run_id, true, parent_run_id)) AS (is_parent, side_run_id)")
+
+def both_sides(pairs: DataFrame, per_run: DataFrame) -> DataFrame:
+    """The rows of `per_run` for both runs of each pair, under the pair's `run_id`; `is_parent` tells them apart."""
+    sides = pairs.selectExpr("*", "stack(2, false, run_id, true, parent_run_id) AS (is_parent, side_run_id)")
     values = per_run.withColumnRenamed("run_id", "side_run_id")
-    return salted_join(sides, values, ["side_run_id"], spread_by=["run_id"]).drop("side_run_id")
+    return shared_join(sides, values, ["side_run_id"], user_keys=["run_id"]).drop("side_run_id")
 
 
 def outage_sides(runs: DataFrame) -> DataFrame:
@@ -144,10 +162,17 @@ def lineage(runs: DataFrame) -> DataFrame:
         open_before = open_trails
         trails, open_trails = _settle(trails.where("next_run_id IS NULL").unionByName(extended))
 
-    if_rooted = {name: f"CASE WHEN next_run_id IS NULL THEN {name} END" for name in ("root_run_id", "depth", "stale", "orphan")}
+    findings = ("root_run_id", "depth", "stale", "orphan")
+    if_rooted = {name: f"CASE WHEN next_run_id IS NULL THEN {name} END" for name in findings}
     return trails.select("run_id", "parent_run_id", *named(**if_rooted))
 
 
+def _presence(tables: Sequence[DataFrame]) -> DataFrame:
+    """Per run, a bit for each table in which it is `present`. Only `run_id` is read, and it collapses map-side."""
+    marks = (table.selectExpr("run_id", f"{1 << index} AS mark") for index, table in enumerate(tables))
+    return stack(*marks).groupBy("run_id").agg(*named(present="bit_or(mark)"))
+
+
 def _settle(trails: DataFrame) -> tuple[DataFrame, int]:
     """Write the trails, counting on the way those that have not reached a root."""
     progress = Observation()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridloom.conventions import HOURS_PER_YEAR, IS_GAS, IS_SHEDDING, SERIES
 from gridloom.functions import formulas, lookup, named, total
+from gridloom.functions.windows import whole
 from gridloom.operators import expansion, market
 from gridloom.operators.networks import TECHNOLOGY_OF_ASSET
 from gridloom.workspace import materialize, materialize_all
@@ -16,6 +17,7 @@ SCALE_PCTS = (50, 100, 150)
 EQUAL_COST = 1e-9
 
 _SCALED = {"wind_pct": "carrier = 'wind'", "solar_pct": "carrier = 'solar'", "gas_pct": IS_GAS}
+_CANDIDATE = (*SERIES, *_SCALED)
 
 
 def cheapest_portfolio(hours: DataFrame, assets: DataFrame, pcts: Sequence[int] = SCALE_PCTS) -> DataFrame:
@@ -25,34 +27,14 @@ def cheapest_portfolio(hours: DataFrame, assets: DataFrame, pcts: Sequence[int]
     out. Candidates multiply only the supply curves. They meet the hours in a join that feeds straight into a sum,
     so the product is never shuffled or stored.
     """
-    candidate = (*SERIES, *_SCALED)
-    whole_fleet = Window.partitionBy(*candidate)
-    variants = assets.where("carrier != 'battery'").withColumn("limit_mw", F.expr(lookup("capacity_limits", TECHNOLOGY_OF_ASSET)))
-    for name in _SCALED:
-        variants = variants.withColumn(name, F.explode(F.lit(list(pcts))))
-    pct = f"CASE {' '.join(f'WHEN {applies} THEN {name}' for name, applies in _SCALED.items())} ELSE 100 END"
-    curves = (
-        variants.withColumn("p_nom_opt_mw", F.expr(f"{market.INSTALLED_MW} * ({pct} / 100)"))
-        .transform(market.supply_curves, candidate)
-        .withColumns(
-            {
-                "out": F.expr(f"count_if({pct} > 100 AND p_nom_opt_mw > limit_mw)").over(whole_fleet),
-                "capital_eur": F.expr("sum(if(sheds, 0, p_nom_opt_mw * capital_cost))").over(whole_fleet),
-            }
-        )
-        .where("out = 0")
-    )
+    # The cheapest offer stays in every hour, running or not, and so counts the hours.
+    yearly_running = f"sum(dispatch_mw * marginal_cost) * {HOURS_PER_YEAR} / count_if(merit_rank = 1)"
     series = Window.partitionBy(*SERIES)
     return (
-        market.dispatch(hours, curves)
+        market.dispatch(hours, _candidate_curves(assets, pcts))
         .where("merit_rank = 1 OR dispatch_mw > 0")
-        .groupBy(*candidate)
-        .agg(
-            *named(
-                annual_cost_eur=f"first(capital_eur) + sum(dispatch_mw * marginal_cost) * {HOURS_PER_YEAR} / count_if(merit_rank = 1)",
-                shed_mwh=total("dispatch_mw", where="sheds"),
-            )
-        )
+        .groupBy(*_CANDIDATE)
+        .agg(*named(annual_cost_eur=f"first(capital_eur) + {yearly_running}", shed_mwh=total("dispatch_mw", "sheds")))
         .withColumns({"least_eur": F.min("annual_cost_eur").over(series), "candidates": F.count("*").over(series)})
         .where(f"annual_cost_eur - least_eur <= {EQUAL_COST} * abs(least_eur)")
         .groupBy(*SERIES)
@@ -67,14 +49,18 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
     Sorted, that load is a stack of bands, the k-th of which is needed in k hours. Each band goes to the option
     that is cheapest for that many hours a year.
     """
-    options = at_bus.where(f"{IS_SHEDDING} OR ({IS_GAS} AND build_year = period)")
-    menus = options.groupBy(*SERIES).agg(*named(options="collect_list(struct(asset, carrier, capital_cost, marginal_cost))"))
+    menus = (
+        at_bus.where(f"{IS_SHEDDING} OR ({IS_GAS} AND build_year = period)")
+        .groupBy(*SERIES)
+        .agg(*named(options="collect_list(struct(asset, carrier, capital_cost, marginal_cost))"))
+    )
     falling = Window.partitionBy(*SERIES).orderBy(F.desc("residual_mw"))
     cheapest = f"""array_min(transform(options, option -> struct(
         all_hours * option.capital_cost + {HOURS_PER_YEAR} * band_hours * option.marginal_cost AS cost,
         option.capital_cost AS capital_cost,
         option.asset AS asset
     ))).asset"""
+    wins = "asset = chosen"
     return (
         market.with_fleet(hours, market.supply_totals(active))
         .withColumn("residual_mw", F.expr("greatest(demand_mw - wind_mw * wind_cf - solar_mw * solar_cf, 0)"))
@@ -82,7 +68,7 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
             {
                 "band_hours": F.row_number().over(falling).cast("bigint"),
                 "band_mw": F.col("residual_mw") - F.lead("residual_mw", 1, 0.0).over(falling),
-                "all_hours": F.count("*").over(falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "all_hours": F.count("*").over(whole(falling)),
             }
         )
         .where("band_mw > 0 OR band_hours = 1")
@@ -90,7 +76,7 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
         .withColumns(formulas(chosen=cheapest))
         .selectExpr(*SERIES, "band_mw", "band_hours", "chosen", "inline(options)")
         .groupBy(*SERIES, "asset", "carrier")
-        .agg(*named(size_mw=total("band_mw", where="asset = chosen"), energy_mwh=total("band_mw * band_hours", where="asset = chosen")))
+        .agg(*named(size_mw=total("band_mw", where=wins), energy_mwh=total("band_mw * band_hours", where=wins)))
     )
 
 
@@ -101,14 +87,55 @@ def greenfield(hours: DataFrame, at_bus: DataFrame) -> DataFrame:
     `annual_cost_eur` is exactly what they cost.
     """
     own_grid = formulas(grid="concat(period, ':', bus)", buses="1", weight="1D")
-    is_option = f"NOT {IS_SHEDDING} AND carrier != 'battery' AND build_year = period AND capital_cost > 0 AND marginal_cost >= 0"
-    backstop = F.expr(f"min(CASE WHEN {IS_SHEDDING} THEN struct(marginal_cost, asset) END)").over(Window.partitionBy(*SERIES))
-    assets = (
-        at_bus.withColumn("backstop", backstop["asset"])
+    hours, options = materialize_all(hours, _greenfield_options(at_bus).withColumns(own_grid))
+    # With unlimited shedding any sizes are feasible, so no outcome needs to be refused.
+    solution = expansion.solve(
+        hours.withColumns(own_grid), expansion.asset_activities(options), accepted_error=math.inf, hourly=False
+    )
+    sized = options.drop("p_nom_opt_mw").join(materialize(expansion.sizes(solution)), [*expansion.GRID, "asset"])
+    yearly = f"if(sheds, 0, first(p_nom_opt_mw * capital_cost)) + avg(dispatch_mw * marginal_cost) * {HOURS_PER_YEAR}"
+    return (
+        market.dispatch(hours, market.supply_curves(sized))
+        .groupBy(*SERIES, "asset", "sheds")
+        .agg(*named(size_mw="first(p_nom_opt_mw)", annual_cost_eur=yearly))
+        .withColumn("annual_cost_eur", F.sum("annual_cost_eur").over(Window.partitionBy(*SERIES)))
+        .where("NOT sheds")
+        .drop("sheds")
+    )
+
+
+def _candidate_curves(assets: DataFrame, pcts: Sequence[int]) -> DataFrame:
+    """The supply curve and yearly `capital_eur` of each candidate that keeps within the limits."""
+    variants = assets.withColumn("limit_mw", F.expr(lookup("capacity_limits", TECHNOLOGY_OF_ASSET)))
+    # Partitioning by series before the fan-out serves both the windows here and the join with the hours.
+    variants = variants.drop("capacity_limits").repartition(*SERIES)
+    for name in _SCALED:
+        variants = variants.withColumn(name, F.explode(F.lit(list(pcts))))
+    pct = f"CASE {' '.join(f'WHEN {applies} THEN {name}' for name, applies in _SCALED.items())} ELSE 100 END"
+    fleet = Window.partitionBy(*_CANDIDATE)
+    return (
+        variants.withColumn("p_nom_opt_mw", F.expr(f"{market.INSTALLED_MW} * ({pct} / 100)"))
+        .transform(market.supply_curves, _CANDIDATE)
+        .withColumns(
+            {
+                "out": F.expr(f"count_if({pct} > 100 AND p_nom_opt_mw > limit_mw)").over(fleet),
+                "capital_eur": F.expr("sum(if(sheds, 0, p_nom_opt_mw * capital_cost))").over(fleet),
+            }
+        )
+        .where("out = 0 AND (merit_rank = 1 OR p_nom_opt_mw > 0)")
+    )
+
+
+def _greenfield_options(at_bus: DataFrame) -> DataFrame:
+    """What each series with load shedding may build, without bounds, and its cheapest shedding, without limit."""
+    is_plant = f"NOT {IS_SHEDDING} AND carrier != 'battery'"
+    is_option = f"{is_plant} AND build_year = period AND capital_cost > 0 AND marginal_cost >= 0"
+    backstop = F.expr(f"min(CASE WHEN {IS_SHEDDING} THEN struct(marginal_cost, asset) END)")
+    return (
+        at_bus.withColumn("backstop", backstop.over(Window.partitionBy(*SERIES))["asset"])
         .where(f"backstop IS NOT NULL AND (asset = backstop OR {is_option})")
         .withColumns(
             formulas(
-                **own_grid,
                 lifetime="1D",
                 efficiency="1D",
                 p_nom_min=f"if({IS_SHEDDING}, double('infinity'), 0)",
@@ -117,15 +144,3 @@ def greenfield(hours: DataFrame, at_bus: DataFrame) -> DataFrame:
             )
         )
     )
-    hours, assets = materialize_all(hours, assets)
-    # With unlimited shedding any sizes are feasible, so no outcome needs to be refused.
-    solution = expansion.solve(hours.withColumns(own_grid), expansion.asset_activities(assets), accepted_error=math.inf)
-    sizes = solution.where("measure = 'size_mw'").selectExpr(*expansion.GRID, "name AS asset", "value AS p_nom_opt_mw")
-    sized = assets.drop("p_nom_opt_mw").join(materialize(sizes), [*expansion.GRID, "asset"])
-    running = market.clear(hours, market.supply_curves(sized)).groupBy(*SERIES).agg(*named(hourly_eur="avg(cost_eur)"))
-    capital = F.expr("sum(p_nom_opt_mw * capital_cost)").over(Window.partitionBy(*SERIES))
-    return (
-        sized.where(f"NOT {IS_SHEDDING}")
-        .join(running, list(SERIES))
-        .select(*SERIES, "asset", *named(size_mw="p_nom_opt_mw", annual_cost_eur=capital + F.col("hourly_eur") * HOURS_PER_YEAR))
-    )

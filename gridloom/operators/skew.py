@@ -1,13 +1,23 @@
-"""Joins, ranks and fan-outs that stay balanced when one key holds a large share of all rows."""
+"""Joins, ranks and fan-outs that stay balanced when one key holds a large share of all rows.
+
+Every broadcast that the library asks for is decided here: behind a check of its size, with a shuffle beyond it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridloom.functions.windows import earlier
 from gridloom.workspace import materialize
 
 SALTS = 16
+USERS_PER_LANE = 64
+_LANES_PER_TASK = 4
+
+BROADCAST_BYTES = 8 << 20
+BROADCAST_ROWS = 500_000
+_NEGLIGIBLE_BYTES = 256 << 10
 
 
 def task_count(spark: SparkSession) -> int:
@@ -24,9 +34,30 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the optimizer puts the frame within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the session allows broadcasts and the frame is within `BROADCAST_BYTES` and `BROADCAST_ROWS`.
+
+    The optimizer's estimate counts compressed bytes and unexploded lists. It rules out large frames for free,
+    but unless it is negligible, the rows are counted before the frame is trusted to be small.
+    """
+    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= _NEGLIGIBLE_BYTES or (estimate <= BROADCAST_BYTES and frame.count() <= BROADCAST_ROWS)
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join without hot keys: broadcast if it fits, else a merge join, which can spill."""
+    return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")
+
+
+def narrowed(tables: Sequence[DataFrame], wanted: DataFrame) -> Sequence[DataFrame]:
+    """Drop at the scan the rows whose key is not in `wanted`, if that takes no shuffle.
+
+    Otherwise all rows stay, so this only saves work ahead of a join that would drop them anyway.
+    """
+    if not fits_broadcast(wanted):
+        return tables
+    return [table.join(F.broadcast(wanted), wanted.columns, "left_semi") for table in tables]
 
 
 def salted_join(
@@ -42,20 +73,32 @@ def salted_join(
         return facts.join(F.broadcast(lookup), list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def shared_join(users: DataFrame, shared: DataFrame, keys: Sequence[str], user_keys: Sequence[str]) -> DataFrame:
-    """Give each small user row the bulky shared rows of its key, where a key may have any number of users.
+    """Give each user row all the shared rows of its key, where a key (a zone, a parent) may have any number of users.
 
-    The output is far larger than the input, so adaptive execution cannot see the skew coming, and broadcasting
-    the users would leave a hot key's whole output to one task. Users are therefore dealt into as many lanes as
-    there are tasks, and shared rows are copied only to the lanes that ask for them.
+    The output is far larger than the input, so adaptive execution cannot see the skew coming. The users of a busy
+    key are therefore dealt into lanes, and its shared rows are copied to each. Only as many keys as there are tasks
+    can have more than a task's share of the users, which bounds the list of keys that need lanes.
     """
-    lane = [*keys, "_lane"]
-    dealt = users.withColumn("_lane", F.pmod(F.xxhash64(*user_keys), F.lit(task_count(users.sparkSession))))
-    copies = shared.join(dealt.select(*lane).distinct(), list(keys))
-    return spread(copies, *lane).join(spread(dealt, *lane).hint("shuffle_hash"), lane).drop("_lane")
+    keys = list(keys)
+    if fits_broadcast(users):
+        return shared.join(F.broadcast(users), keys)
+    tasks = task_count(users.sparkSession)
+    busiest = F.broadcast(
+        users.groupBy(*keys)
+        .count()
+        .where(f"count > {USERS_PER_LANE}")
+        .orderBy(F.desc("count"), *keys)
+        .limit(tasks)
+        .selectExpr(*keys, f"least(ceil(count / {USERS_PER_LANE}), {_LANES_PER_TASK * tasks}) AS _lanes")
+    )
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = users.join(busiest, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*user_keys), lanes))
+    copies = shared.join(busiest, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return copies.drop("_lanes").join(dealt.drop("_lanes"), [*keys, "_lane"]).drop("_lane")
 
 
 def running_count(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: str) -> DataFrame:
@@ -66,7 +109,6 @@ def running_count(frame: DataFrame, keys: Sequence[str], order: Sequence[str | C
     within a group.
     """
     ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()))
-    earlier = (Window.unboundedPreceding, -1)
     group = Window.partitionBy(*keys)
     pieces = (
         ranged.groupBy(*keys, "_piece")
@@ -74,11 +116,11 @@ def running_count(frame: DataFrame, keys: Sequence[str], order: Sequence[str | C
         .select(
             *keys,
             "_piece",
-            F.sum("_size").over(group.orderBy("_piece").rowsBetween(*earlier)).alias("_before_piece"),
+            F.sum("_size").over(earlier(group.orderBy("_piece"))).alias("_before_piece"),
             F.sum("_size").over(group).alias("count_all"),
         )
     )
-    within_piece = F.sum(count).over(Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(*earlier))
+    within_piece = F.sum(count).over(earlier(Window.partitionBy(*keys, "_piece").orderBy(*order)))
     return (
         ranged.join(pieces, [*keys, "_piece"])
         .withColumn("count_before", F.coalesce("_before_piece", F.lit(0)) + F.coalesce(within_piece, F.lit(0)))

@@ -1,313 +1,204 @@
 """Folders of wide CSV files, as solvers write them, as long result tables.
 
 A bundle holds *lists*, with a line per asset or link, and *matrices*, with a line per hour and a column per
-name. Every file brings its own header, so columns are found by name, file by file.
+name. Every file brings its own header, so columns are found by name, file by file. Headers and lists are first
+condensed into one small *layout* per matrix. The lines meet only that, and their cells are never shuffled.
 
-Functions that take `bundles` read only the folders listed there, and start each row with that frame's columns.
+Whatever columns a row of `bundles` has besides its `headers`, such as its run, reach all rows of that bundle.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom import schemas
-from gridloom.conventions import SINGLE_BUS
 from gridloom.functions import formulas, named, parsing
+from gridloom.functions.naming import FILE_OF_PATH, FOLDER_OF_PATH, bus_by_name
 from gridloom.operators.skew import salted_join
 
-REQUIRED_FILES = ("plants.csv", "plants_p.csv", "marginal_price.csv")
+PRICE_FILE = "marginal_price.csv"
+LEVEL_FILE = "state_of_charge.csv"
 FLOW_FILE = "links_p0.csv"
-METADATA_FILE = "model_metadata.json"
-
-# Each dispatch matrix and the list that describes its columns; each other matrix and what it measures.
-_DISPATCH_LISTS = {"plants_p.csv": "plants.csv", "storage_units_p.csv": "storage_units.csv"}
-_MEASURES = {"marginal_price.csv": "price_eur_per_mwh", "state_of_charge.csv": "state_of_charge_mwh"}
-
-# Base, forced and fixed-fleet runs each write some of these fields.
-METADATA = {
-    "active_model": "string",
-    "weather_year": "string",
-    "run_at": "string",
-    "solver": "string",
-    "objective": "double",
-    "model_regions": "map<string, struct<demand_zones: array<string>, capacity_factor_zone: string>>",
-    "interconnectors": schemas.INTERCONNECTORS,
-    "base_model_case": "string",
-    "forced_capacity": "struct<generator: string, base_capacity_mw: double, extra_mw: double, forced_capacity_mw: double>",
-    "source_model_case": "string",
-    "source_region": "string",
-    "source_weather_year": "smallint",
-    "fixed_capacity_period": "int",
-    "fixed_capacities_mw": "map<string, double>",
-}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_PLACE = {"folder": "left(path, length(path) - length(substring_index(path, '/', -1)) - 1)", "file": "substring_index(path, '/', -1)"}
-
-
-def folders(files: DataFrame, root: str = "output", required: Sequence[str] = REQUIRED_FILES) -> DataFrame:
-    """Every folder from `root` down that holds a file, with the required files that it lacks."""
-    known = F.when(F.col("file").isin(*required, FLOW_FILE), F.col("file"))
-    return (
-        files.where(F.col("path").startswith(f"{root}/"))
-        .select("path")
-        .distinct()
-        .withColumns(formulas(**_PLACE))
-        .groupBy("folder")
-        .agg(F.collect_set(known).alias("files"))
-        .select(
-            "folder",
-            F.array_except(F.lit(list(required)), "files").alias("missing_files"),
-            F.array_contains("files", FLOW_FILE).alias("has_flows"),
-        )
-    )
+DISPATCH_FILES = ("plants_p.csv", "storage_units_p.csv")
+MATRIX_FILES = (*DISPATCH_FILES, FLOW_FILE, PRICE_FILE, LEVEL_FILE)
+REQUIRED_FILES = ("plants.csv", "plants_p.csv", PRICE_FILE)
 
+# The list that describes the columns of a matrix, and what the matrices without a list measure.
+_LISTS = {"plants_p.csv": "plants.csv", "storage_units_p.csv": "storage_units.csv", FLOW_FILE: "links.csv"}
+MEASURES = {PRICE_FILE: "price_eur_per_mwh", LEVEL_FILE: "state_of_charge_mwh"}
 
-def complete(found: DataFrame) -> DataFrame:
-    """Of `folders`, those that are bundles."""
-    return found.where("size(missing_files) = 0").drop("missing_files")
+_HOUR_COLUMNS = ("period", "timestep")
 
 
-def capacities(lines: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Plants and storage units in one table, whichever of the old and new list layouts a bundle has."""
-    return _listed_assets(lines, bundles).drop("file", "line_no")
-
+def folders(files: DataFrame, required: Sequence[str] = REQUIRED_FILES) -> DataFrame:
+    """Every folder that holds one of the files, with the `missing_files` that keep it from being a bundle."""
+    return _folders(files.selectExpr("path", "string(NULL) AS header"), required).drop("headers")
 
-def dispatch(lines: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Hourly output per asset, described by the first line with its name in the matching list, if any."""
-    listed = (
-        _listed_assets(lines, bundles)
-        .groupBy("folder", "file", "asset")
-        .agg(*named(first="min_by(struct(bus, carrier, build_year), line_no)"))
-    )
-    columns = (
-        _matrix_columns(lines, bundles, list(_DISPATCH_LISTS), "asset")
-        .replace(_DISPATCH_LISTS, subset="file")
-        .join(listed, ["folder", "file", "asset"], "left")
-    )
-    cells = _matrix_cells(lines, bundles, list(_DISPATCH_LISTS), columns, "dispatch_mw")
-    return cells.select(*bundles.columns, "period", "timestep", "asset", "dispatch_mw", "first.*")
 
+def folders_with_headers(lines: DataFrame) -> DataFrame:
+    """The `folders` of CSV lines, each with the `headers` of its lists and matrices by file name."""
+    return _folders(lines.selectExpr("path", "CASE WHEN line_no = 0 THEN line END AS header"), REQUIRED_FILES)
 
-def flows(lines: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Hourly flow per link, with the end buses from the first line with its name in `links.csv`, if any."""
-    links = (
-        _list_rows(lines, bundles, ["links.csv"])
-        .select("folder", "line_no", *named(link=_field("name"), bus0=_field("bus0"), bus1=_field("bus1")))
-        .groupBy("folder", "link")
-        .agg(*named(ends="min_by(struct(bus0, bus1), line_no)"))
-    )
-    columns = _matrix_columns(lines, bundles, [FLOW_FILE], "link").join(links, ["folder", "link"], "left")
-    cells = _matrix_cells(lines, bundles, [FLOW_FILE], columns, "flow_bus0_to_bus1_mw")
-    return cells.select(*bundles.columns, "period", "timestep", "link", "ends.*", "flow_bus0_to_bus1_mw")
 
+def complete(found: DataFrame) -> DataFrame:
+    """Of `folders`, those that are bundles."""
+    return found.where("size(missing_files) = 0").drop("missing_files")
 
-def prices_and_levels(
-    lines: DataFrame, bundles: DataFrame, measures: Sequence[str] = tuple(_MEASURES.values())
-) -> DataFrame:
-    """Hourly price per bus and state of charge per storage unit, told apart by `measure`."""
-    files = [file for file, measure in _MEASURES.items() if measure in measures]
-    columns = _matrix_columns(lines, bundles, files, "name").withColumn("measure", F.col("file"))
-    cells = _matrix_cells(lines, bundles, files, columns.replace(_MEASURES, subset="measure"), "value")
-    return cells.select(*bundles.columns, "measure", "period", "timestep", "name", "value")
 
+def incomplete(found: DataFrame) -> DataFrame:
+    """The other `folders`, with what they lack."""
+    return found.where("size(missing_files) > 0").select("folder", "missing_files")
 
-def catalogued(bundles: DataFrame, root: str = "output") -> DataFrame:
-    """The bundles that stand for runs.
 
-    These are a case's weather-year subfolders; without any, the case's own folder; and only if no case has
-    either, the root itself.
-    """
-    below_root = F.substr("folder", F.lit(len(root) + 1))
-    placed = bundles.withColumns(
-        formulas(
-            depth=F.size(F.split(below_root, "/")) - 1,
-            case_folder=F.concat(F.lit(root), F.substring_index(below_root, "/", 2)),
-        )
-    ).where("depth <= 2")
-    ancestors = F.slice(F.array(F.lit(root), "case_folder"), 1, F.col("depth"))
-    outranked = placed.select(F.explode(ancestors).alias("folder")).distinct()
-    return placed.join(outranked, "folder", "left_anti").select(*bundles.columns)
+def capacities(lines: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Plants and storage units in one table, whichever of the old and new list layouts a bundle has."""
+    return _listed(lines, bundles, [_LISTS[file] for file in DISPATCH_FILES]).select(
+        *bundles.drop("headers").columns,
+        *named(
+            asset="name",
+            bus="bus",
+            carrier="carrier",
+            build_year="build_year",
+            lifetime=_number("lifetime"),
+            p_nom_opt_mw=F.coalesce(_number("p_nom_opt"), _number("p_nom")),
+            capital_cost=_number("capital_cost"),
+            unit_capex_eur_per_mw=_number("unit_capex_eur_per_mw"),
+            marginal_cost=_number("marginal_cost"),
+            battery_technology=_field("battery_technology"),
+            max_hours=_number("max_hours"),
+        ),
+    )
 
 
-def with_metadata(bundles: DataFrame, lines: DataFrame, root: str = "output") -> DataFrame:
-    """Add each bundle's `metadata`, null unless its file is one whole JSON object, and what identifies its run.
+def matrix_layouts(lines: DataFrame, bundles: DataFrame, files: Sequence[str] = MATRIX_FILES) -> DataFrame:
+    """A row per matrix: the positions of its period and timestep, and its value `columns`.
 
-    The metadata's scenario and weather year win over those that the folder's name suggests.
+    Each column has a `position` and a `name`. It is `listed` as in the first line with that name in the matrix's
+    list, if there is one.
     """
-    # Spark's JSON parser stops after the first value. Within brackets, whatever trails it becomes an error.
-    objects = F.from_json(F.expr("concat('[', text, ']')"), "array<map<string, string>>", _STRICT_JSON)
-    documents = (
-        _files_named(lines, [METADATA_FILE])
-        .groupBy("folder")
-        .agg(*named(text=r"array_join(array_sort(collect_set(struct(line_no, line))).line, '\n')"))
-        .where(F.col("text").rlike(r"(?s)^\s*\{.*\}\s*\z") & (F.size(objects) == 1))
-        .select("folder", F.from_json("text", schemas.ddl(METADATA), _STRICT_JSON).alias("metadata"))
+    per_file = [*bundles.drop("headers").columns, "path", "file"]
+    hour_at = {f"{name}_at": _position(name) for name in _HOUR_COLUMNS}
+    columns = (
+        _headers(bundles, files)
+        .select(*per_file, *named(**hour_at), F.posexplode("header").alias("position", "name"))
+        .where(f"name NOT IN {_HOUR_COLUMNS}")
     )
-    case = F.get(F.split(F.substr("folder", F.lit(len(root) + 1)), "/"), 1)
-    stated_year = parsing.whole_number(parsing.decimal_number(F.col("metadata.weather_year")))
-    folder_year = F.regexp_extract("folder", r"/weather_(\d+)\z", 1)
-    return bundles.join(documents, "folder", "left").withColumns(
-        formulas(
-            scenario=F.coalesce("metadata.active_model", case),
-            weather_year=F.coalesce(stated_year.try_cast("smallint"), folder_year.try_cast("smallint")),
-            run_at=parsing.utc_time(F.col("metadata.run_at")),
+    described = ["position", "name"]
+    if matrix_of := {_LISTS[file]: file for file in files if file in _LISTS}:
+        first_lines = (
+            _listed(lines, bundles, list(matrix_of))
+            .replace(matrix_of, subset="file")
+            .withColumns({end: _field(end) for end in ("bus0", "bus1")})
+            .groupBy("folder", "file", "name")
+            .agg(*named(listed="min_by(struct(bus, carrier, build_year, bus0, bus1), line_no)"))
         )
-    )
+        columns = columns.join(first_lines, ["folder", "file", "name"], "left")
+        described.append("listed")
+    return columns.groupBy(*per_file, *hour_at).agg(F.collect_list(F.struct(*described)).alias("columns"))
 
 
-def catalog_entries(described: DataFrame) -> DataFrame:
-    """A line of overview for each bundle of `with_metadata`."""
-    return described.selectExpr(
-        "folder",
-        "scenario",
-        "weather_year",
-        "metadata IS NOT NULL AS has_metadata",
-        "run_at",
-        "greatest(size(metadata.model_regions), 0) AS regions",
-        "coalesce(aggregate(metadata.interconnectors.capacity_mw, 0D, (sum, mw) -> sum + coalesce(mw, 0)), 0) AS link_mw",
-        "has_flows",
-    )
+def dispatch(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Hourly output per asset. Bus, carrier and build year are null for an asset that is not listed."""
+    described = ("listed.bus", "listed.carrier", "listed.build_year")
+    return _cells(lines, layouts, DISPATCH_FILES, "name AS asset", "value AS dispatch_mw", *described)
 
 
-def as_runs(described: DataFrame) -> DataFrame:
-    """Each bundle of `with_metadata` as a model run, whose id follows from its folder."""
-    return described.selectExpr(
-        "folder",
-        "xxhash64(folder) AS run_id",
-        "scenario",
-        "weather_year",
-        "run_at",
-        """CASE
-            WHEN metadata.forced_capacity IS NOT NULL THEN 'forced'
-            WHEN metadata.fixed_capacity_period IS NOT NULL THEN 'fixed'
-            ELSE 'base'
-        END AS kind""",
-        "metadata.solver",
-        "metadata.objective AS objective_eur",
-        """transform(map_entries(metadata.model_regions), region -> named_struct(
-            'bus', region.key,
-            'demand_zones', region.value.demand_zones,
-            'capacity_factor_zone', region.value.capacity_factor_zone
-        )) AS regions""",
-        "metadata.interconnectors",
-        "coalesce(metadata.base_model_case, metadata.source_model_case) AS base_scenario",
-        """CASE WHEN kind = 'forced' THEN named_struct(
-            'asset', metadata.forced_capacity.generator, 'extra_mw', metadata.forced_capacity.extra_mw
-        ) END AS forced""",
-        """CASE WHEN kind = 'forced' THEN named_struct(
-            'base_mw', metadata.forced_capacity.base_capacity_mw,
-            'extra_mw', metadata.forced_capacity.extra_mw,
-            'forced_mw', metadata.forced_capacity.forced_capacity_mw
-        ) END AS forced_capacity""",
-        """CASE WHEN kind = 'fixed' THEN named_struct(
-            'source_region', metadata.source_region,
-            'source_weather_year', metadata.source_weather_year,
-            'period', metadata.fixed_capacity_period
-        ) END AS fixed_fleet""",
-        "metadata.fixed_capacities_mw",
-    )
+def flows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Hourly flow per link. The end buses are null for a link that is not listed."""
+    ends = ("listed.bus0", "listed.bus1")
+    return _cells(lines, layouts, [FLOW_FILE], "name AS link", *ends, "value AS flow_bus0_to_bus1_mw")
 
 
-def buses_by_name(assets: DataFrame, buses: DataFrame) -> DataFrame:
-    """The `named_bus` of each asset whose name starts with a bus of its folder; the longest, if several do.
+def prices(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Hourly price per bus."""
+    return _cells(lines, layouts, [PRICE_FILE], "name AS bus", f"value AS {MEASURES[PRICE_FILE]}")
 
-    Old bundles do not say where an asset is. Each underscore in a name marks one candidate, which makes the
-    prefix match an equi-join.
-    """
-    candidates = "transform(parts, (part, n) -> array_join(slice(parts, 1, n), '_'))"
-    return (
-        assets.select("folder", "asset")
-        .distinct()
-        .withColumn("parts", F.split("asset", "_"))
-        .withColumn("bus", F.expr(f"explode(slice({candidates}, 2, size(parts)))"))
-        .join(buses, ["folder", "bus"], "left_semi")
-        .groupBy("folder", "asset")
-        .agg(*named(named_bus="max_by(bus, length(bus))"))
-    )
+
+def storage_levels(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Hourly state of charge per storage unit."""
+    return _cells(lines, layouts, [LEVEL_FILE], "name AS asset", f"value AS {MEASURES[LEVEL_FILE]}")
 
 
-def _listed_assets(lines: DataFrame, bundles: DataFrame) -> DataFrame:
-    def number(name: str) -> Column:
-        return parsing.decimal_number(_field(name))
+def prices_and_levels(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """`prices` and `storage_levels` from one pass, as a `name` and a `value` told apart by `measure`."""
+    cells = _cells(lines, layouts, list(MEASURES), "file AS measure", "name", "value")
+    return cells.replace(MEASURES, subset="measure")
 
-    buses = _matrix_columns(lines, bundles, ["marginal_price.csv"], "bus")
-    rows = _list_rows(lines, bundles, list(_DISPATCH_LISTS.values())).withColumn("asset", _field("name"))
+
+def _folders(files: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Only the few files that a bundle can have are collected, however many others lie in its folder."""
+    known = F.col("file").isin(*required, *MATRIX_FILES, *_LISTS.values())
+    header = F.when(known & F.col("header").isNotNull(), F.struct("file", F.split("header", ",")))
     return (
-        rows.where("asset IS NOT NULL")
-        .join(buses_by_name(rows, buses), ["folder", "asset"], "left")
-        .fillna({"named_bus": SINGLE_BUS})
+        files.distinct()
+        .withColumns(formulas(folder=FOLDER_OF_PATH, file=FILE_OF_PATH))
+        .groupBy("folder")
+        .agg(*named(files=F.collect_set(F.when(known, F.col("file"))), headers=F.collect_list(header)))
         .select(
-            *bundles.columns,
-            "file",
-            "line_no",
-            "asset",
+            "folder",
             *named(
-                bus=F.when(F.array_contains("header", "bus"), _field("bus")).otherwise(F.col("named_bus")),
-                carrier=_field("carrier"),
-                build_year=parsing.whole_number(number("build_year")),
-                lifetime=number("lifetime"),
-                p_nom_opt_mw=F.coalesce(number("p_nom_opt"), number("p_nom")),
-                capital_cost=number("capital_cost"),
-                unit_capex_eur_per_mw=number("unit_capex_eur_per_mw"),
-                marginal_cost=number("marginal_cost"),
-                battery_technology=_field("battery_technology"),
-                max_hours=number("max_hours"),
+                missing_files=F.array_except(F.lit(list(required)), "files"),
+                has_flows=F.array_contains("files", FLOW_FILE),
+                headers="map_from_entries(headers)",
             ),
         )
     )
 
 
-def _matrix_columns(lines: DataFrame, bundles: DataFrame, files: Sequence[str], name: str) -> DataFrame:
-    """A row per value column of each matrix, with its `position` and its header as `name`."""
+def _headers(bundles: DataFrame, files: Sequence[str]) -> DataFrame:
+    """The `path` and `header` of each of the files that a bundle has."""
     return (
-        _headers(lines, bundles, files)
-        .selectExpr("path", "folder", "file", f"posexplode(header) AS (position, {name})")
-        .where(f"{name} NOT IN ('period', 'timestep')")
+        bundles.selectExpr("*", "explode(headers) AS (file, header)")
+        .where(F.col("file").isin(*files))
+        .withColumns(formulas(path="concat(folder, '/', file)"))
     )
 
 
-def _matrix_cells(lines: DataFrame, bundles: DataFrame, files: Sequence[str], columns: DataFrame, value: str) -> DataFrame:
-    """A row per line and each of its file's `columns`. Lines without a whole period and a valid timestep are left out.
-
-    Whatever describes a column travels with its file's header, so the cells themselves are never shuffled.
-    """
-    described = F.collect_list(F.struct(*columns.drop("path", "folder", "file").columns)).alias("columns")
-    headers = _headers(lines, bundles, files).join(columns.groupBy("path").agg(described), "path")
-    period = parsing.whole_number(parsing.decimal_number(_field("period")))
+def _listed(lines: DataFrame, bundles: DataFrame, files: Sequence[str]) -> DataFrame:
+    """The named lines of lists. Where a list has no bus column, the bus follows from the name."""
+    priced_buses = formulas(buses=f"array_except(headers['{PRICE_FILE}'], array{_HOUR_COLUMNS})")
+    headers = _headers(bundles, files).withColumns(priced_buses).drop("headers")
+    bus = F.when(F.array_contains("header", "bus"), _field("bus")).otherwise(F.expr(bus_by_name("name", "buses")))
     return (
-        _rows(lines, files, headers)
-        .withColumns({"period": period, "timestep": parsing.timestep(_field("timestep"))})
-        .selectExpr("*", "inline(CASE WHEN period IS NOT NULL AND timestep IS NOT NULL THEN columns END)")
-        .withColumn(value, parsing.decimal_number(F.expr("get(fields, position)")))
+        _data_lines(lines, files, headers)
+        .withColumn("name", _field("name"))
+        .where("name IS NOT NULL")
+        .withColumns({"bus": bus, "carrier": _field("carrier")})
+        .withColumn("build_year", parsing.whole_number(_number("build_year")))
     )
 
 
-def _list_rows(lines: DataFrame, bundles: DataFrame, files: Sequence[str]) -> DataFrame:
-    return _rows(lines, files, _headers(lines, bundles, files))
-
-
-def _rows(lines: DataFrame, files: Sequence[str], headers: DataFrame) -> DataFrame:
-    """The data lines of the files, once each, split into `fields` beside their file's `header`."""
-    body = _files_named(lines, files).where("line_no > 0").select(*schemas.FILE_LINES).distinct()
-    return salted_join(body, headers, ["path"], spread_by=["line_no"]).withColumn("fields", F.split("line", ","))
-
-
-def _headers(lines: DataFrame, bundles: DataFrame, files: Sequence[str]) -> DataFrame:
+def _cells(lines: DataFrame, layouts: DataFrame, files: Sequence[str], *wanted: str) -> DataFrame:
+    """A row per line and value column of matrices. Lines without a whole period and a valid timestep are left out."""
+    labels = layouts.drop("path", "file", "period_at", "timestep_at", "columns").columns
+    period, timestep, value = (F.expr(f"get(fields, {at})") for at in ("period_at", "timestep_at", "position"))
     return (
-        _files_named(lines, files)
-        .where("line_no = 0")
-        .distinct()
-        .join(bundles, "folder")
-        .selectExpr(*bundles.columns, "path", "file", "split(line, ',') AS header")
+        _data_lines(lines, files, layouts.where(F.col("file").isin(*files)))
+        .withColumn("period", parsing.whole_number(parsing.decimal_number(period)))
+        .withColumn("timestep", parsing.timestep(timestep))
+        .selectExpr("*", "inline(CASE WHEN period IS NOT NULL AND timestep IS NOT NULL THEN columns END)")
+        .withColumn("value", parsing.decimal_number(value))
+        .selectExpr(*labels, *_HOUR_COLUMNS, *wanted)
     )
 
 
-def _files_named(lines: DataFrame, files: Sequence[str]) -> DataFrame:
-    return lines.withColumns(formulas(**_PLACE)).where(F.col("file").isin(*files))
+def _data_lines(lines: DataFrame, files: Sequence[str], per_path: DataFrame) -> DataFrame:
+    """The lines below the header, once each, split into `fields` beside their file's row of `per_path`."""
+    in_files = reduce(operator.or_, (F.col("path").endswith(f"/{file}") for file in files))
+    body = lines.where(in_files).where("line_no > 0").distinct()
+    return salted_join(body, per_path, ["path"], spread_by=["line_no"]).withColumn("fields", F.split("line", ","))
+
+
+def _position(name: str) -> str:
+    return f"int(array_position(header, '{name}')) - 1"
 
 
 def _field(name: str) -> Column:
     """The line's field under a header name; null if there is no such column or the field is empty."""
-    return F.expr(f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '')")
+    return F.expr(f"nullif(get(fields, {_position(name)}), '')")
+
+
+def _number(name: str) -> Column:
+    return parsing.decimal_number(_field(name))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridloom.conventions import ZONE_YEAR
 from gridloom.functions import named, total
-from gridloom.operators.profiles import DEMAND, current_values, current_weather
+from gridloom.functions.windows import so_far
+from gridloom.operators.profiles import current_weather, zone_hours
 from gridloom.operators.skew import spread
 from gridloom.tasks import ship_module
 
@@ -29,12 +30,14 @@ def rank_years(demand: DataFrame, factors: DataFrame, calm_below: float = CALM_B
     Only hours with all three values count, and a spell runs by the clock, so a missing hour ends it.
     """
     in_time = Window.partitionBy(*ZONE_YEAR).orderBy("timestep")
-    continues = F.lag(F.expr("CASE WHEN calm THEN timestep + INTERVAL 1 HOUR END")).over(in_time).eqNullSafe(F.col("timestep"))
-    spell_start = F.expr("max(CASE WHEN NOT continues THEN position END)").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
-    hardest_first = Window.partitionBy("zone", "target_year").orderBy(F.desc("longest_calm_hours"), F.desc("peak_demand_mw"), "weather_year")
+    follows_calm_at = F.lag(F.expr("CASE WHEN calm THEN timestep + INTERVAL 1 HOUR END")).over(in_time)
+    continues = follows_calm_at.eqNullSafe(F.col("timestep"))
+    spell_start = F.expr("max(CASE WHEN NOT continues THEN position END)").over(so_far(in_time))
+    hardest_first = Window.partitionBy("zone", "target_year").orderBy(
+        F.desc("longest_calm_hours"), F.desc("peak_demand_mw"), "weather_year"
+    )
     return (
-        current_values(demand, DEMAND)
-        .join(current_weather(factors), DEMAND.hour)
+        zone_hours(demand, factors)
         .dropna(subset=["demand_mw", "wind_cf", "solar_cf"])
         .withColumn("calm", F.greatest("wind_cf", "solar_cf") < calm_below)
         .withColumns({"position": F.row_number().over(in_time), "continues": continues})
@@ -80,7 +83,8 @@ def representative_days(factors: DataFrame, count: int = REPRESENTATIVES) -> Dat
         random = np.random.default_rng(0)
         attempts = (_settled(shapes, _seeds(shapes, count, random)) for _ in range(_RESTARTS))
         nearest, distance = min(attempts, key=lambda attempt: attempt[1].sum())
-        return days.assign(rep_weather_year=days["weather_year"].values[nearest], rep_day=days["day"].values[nearest], distance=distance)
+        representative = {f"rep_{name}": days[name].to_numpy()[nearest] for name in ("weather_year", "day")}
+        return days.assign(**representative, distance=distance)
 
     group = ("zone", "target_year")
     return spread(usable_days(factors), *group).groupBy(*group).applyInPandas(cluster, _DAYS)

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from gridloom.conventions import DUST_MW, HOURS_PER_WEEK, SERIES
 from gridloom.errors import InputError
 from gridloom.functions import named
+from gridloom.functions.windows import so_far, whole
 
+# The month and day on which each season's week starts.
 SEASON_STARTS = {"winter": (1, 15), "summer": (7, 15)}
+PRESETS = (*SEASON_STARTS, "shed")
+IN_ANY_PRESET = " OR ".join(f"in_{preset}" for preset in PRESETS)
 
 # Carriers from the axis outwards, as a dispatch chart stacks them.
 STACK_ORDER = (
@@ -50,50 +54,67 @@ def shedding_episodes(balance: DataFrame) -> DataFrame:
     )
 
 
-def preset_weeks(balance: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The rows of each series' `winter`, `summer` and `shed` week, each with its `preset` and a `label` of dates.
+def mark_preset_weeks(balance: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Flag the rows that are `in_winter`, `in_summer` and `in_shed`, the three preset weeks of each series.
 
     A season's week starts on its date, or is the last week if the series ends earlier. The `shed` week is centred
     on the episode with the most energy, or is the first week if nothing is shed.
     """
-    series = Window.partitionBy(*keys)
-    spell = Window.partitionBy(*keys, "spell")
+    series, spell = Window.partitionBy(*keys), Window.partitionBy(*keys, "spell")
     shed = f"CASE WHEN {_SHEDS} THEN load_shedding END"
-    starts = {
-        season: f"min(CASE WHEN date(timestep) >= make_date(year(first_hour), {month}, {day}) THEN position END)"
-        for season, (month, day) in SEASON_STARTS.items()
-    }
-    worst = "min(CASE WHEN spell_mwh IS NOT NULL THEN struct(-spell_mwh, spell, spell_moment / spell_mwh AS centre) END)"
+    of_spell = {"spell_mwh": f"sum({shed})", "spell_moment": f"sum(position * {shed})"}
+    by_severity = "struct(-spell_mwh, spell, spell_moment / spell_mwh AS centre)"
+    of_series = {"length": "count(*)", "worst": f"min(CASE WHEN spell_mwh IS NOT NULL THEN {by_severity} END)"}
+    starts = {}
+    for season, (month, day) in SEASON_STARTS.items():
+        of_series[season] = f"min(CASE WHEN date(timestep) >= make_date(first_year, {month}, {day}) THEN position END)"
+        starts[season] = f"coalesce({season}, length)"
     # The centre is rounded first, so that an exact half is not tipped either way by floating-point error.
-    around_worst = f"coalesce(rint(round(worst.centre, 9) - {(HOURS_PER_WEEK - 1) / 2}D), 0)"
-    presets = [*(f"'{season}', coalesce({season}, length)" for season in starts), f"'shed', bigint({around_worst})"]
-    first_row = f"greatest(least(start, length - {HOURS_PER_WEEK}), 0)"
-    week = Window.partitionBy(*keys, "preset")
+    starts["shed"] = f"bigint(coalesce(rint(rint(worst.centre * 1e9) / 1e9 - {(HOURS_PER_WEEK - 1) / 2}D), 0))"
+    last_start = f"length - {HOURS_PER_WEEK}"
+    flags = {
+        f"in_{preset}": f"position - greatest(least({start}, {last_start}), 0) BETWEEN 0 AND {HOURS_PER_WEEK - 1}"
+        for preset, start in starts.items()
+    }
     return (
         _with_spells(balance, keys)
-        .withColumns(
-            {
-                "spell_mwh": F.expr(f"sum({shed})").over(spell),
-                "spell_moment": F.expr(f"sum(position * {shed})").over(spell),
-            }
-        )
-        .withColumns({name: F.expr(sql).over(series) for name, sql in {**starts, "worst": worst, "length": "count(*)"}.items()})
-        .selectExpr("*", f"explode(map({', '.join(presets)})) AS (preset, start)")
-        .where(f"position - {first_row} BETWEEN 0 AND {HOURS_PER_WEEK - 1}")
-        .withColumn("label", F.concat_ws(" to ", *(edge("timestep").over(week).cast("date") for edge in (F.min, F.max))))
-        .select(*balance.columns, "preset", "label")
+        .withColumns({name: F.expr(sql).over(spell) for name, sql in of_spell.items()})
+        .withColumns({name: F.expr(sql).over(series) for name, sql in of_series.items()})
+        .select(*balance.columns, *named(**flags))
     )
 
 
+def preset_weeks(balance: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The rows of `mark_preset_weeks`, once for each `preset` that they are in, with its `label` of dates."""
+    edges = {
+        f"{edge}_{preset}": F.expr(f"{edge}(CASE WHEN in_{preset} THEN timestep END)").over(Window.partitionBy(*keys))
+        for preset in PRESETS
+        for edge in ("min", "max")
+    }
+    labels = (f"'{name}', CASE WHEN in_{name} THEN {date_range(f'min_{name}', f'max_{name}')} END" for name in PRESETS)
+    return (
+        mark_preset_weeks(balance, keys)
+        .where(IN_ANY_PRESET)
+        .withColumns(edges)
+        .selectExpr(*balance.columns, f"stack({len(PRESETS)}, {', '.join(labels)}) AS (preset, label)")
+        .where("label IS NOT NULL")
+    )
+
+
+def date_range(first_hour: str, last_hour: str) -> str:
+    """SQL for a week's label, `YYYY-MM-DD to YYYY-MM-DD`."""
+    return f"concat(date({first_hour}), ' to ', date({last_hour}))"
+
+
 def week_from(balance: DataFrame, month: int, day: int) -> DataFrame:
     """Up to a week of each series from a date in its first year. A date outside the series moves to its nearest day."""
     if not (1 <= month <= 12 and 1 <= day <= 31):
         raise InputError(f"month {month} and day {day} are no date")
     in_time = Window.partitionBy(*SERIES).orderBy("timestep")
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    edges = {"first_day": F.min, "last_day": F.max}
     wanted = f"date_add(make_date(year(first_day), {month}, 1), {day - 1})"
     return (
-        balance.withColumns({"first_day": F.min("timestep").over(whole).cast("date"), "last_day": F.max("timestep").over(whole).cast("date")})
+        balance.withColumns({name: edge("timestep").over(whole(in_time)).cast("date") for name, edge in edges.items()})
         .where(f"date(timestep) >= least({wanted}, last_day)")
         .withColumn("hour_of_week", F.row_number().over(in_time))
         .where(f"hour_of_week <= {HOURS_PER_WEEK}")
@@ -118,7 +139,10 @@ def dispatch_stack(week: DataFrame, order: Sequence[str] = STACK_ORDER) -> DataF
         raise InputError(f"cannot stack {unknown}; choose from {list(STACK_ORDER)}")
     bars = []
     for index, name in enumerate(order):
-        same_side = (f"if(array_contains(carriers, '{lower}') AND ({lower} < 0) = ({name} < 0), {lower}, 0)" for lower in order[:index])
+        same_side = (
+            f"if(array_contains(carriers, '{lower}') AND ({lower} < 0) = ({name} < 0), {lower}, 0)"
+            for lower in order[:index]
+        )
         bars.append(f"named_struct('carrier', '{name}', 'mw', {name}, 'base_mw', {' + '.join(['0D', *same_side])})")
     return (
         with_active_carriers(week, SERIES, order)
@@ -129,13 +153,12 @@ def dispatch_stack(week: DataFrame, order: Sequence[str] = STACK_ORDER) -> DataF
 
 
 def _with_spells(balance: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number the rows from 0. `spell` counts the rows without shedding so far, so it is constant through an episode."""
+    """Number the rows from 0. `spell` counts the rows without shedding so far, so it is constant in an episode."""
     in_time = Window.partitionBy(*keys).orderBy("timestep")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     return balance.withColumns(
         {
             "position": F.row_number().over(in_time) - 1,
-            "first_hour": F.first("timestep").over(so_far),
-            "spell": F.expr(f"sum(int(NOT {_SHEDS}))").over(so_far),
+            "first_year": F.year(F.first("timestep").over(so_far(in_time))),
+            "spell": F.expr(f"sum(int(NOT {_SHEDS}))").over(so_far(in_time)),
         }
     )

@@ -6,12 +6,14 @@ Periods are weighted by the years that they stand for, without discounting. Hour
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.conventions import DUST_MW, IS_ACTIVE, IS_SHEDDING, RUN_HOUR, RUN_PERIOD, SERIES
+from gridloom.conventions import ASSET, BUS_HOUR, DUST_MW, IS_ACTIVE, IS_SHEDDING, RUN_HOUR, RUN_PERIOD, SERIES
 from gridloom.functions import named, total
 from gridloom.functions.finance import period_weight
-from gridloom.operators.assets import ASSET, earnings
+from gridloom.functions.windows import so_far, whole
+from gridloom.operators.assets import earnings
 from gridloom.operators.balance import bus_balance
 from gridloom.operators.runs import both_sides
+from gridloom.operators.skew import broadcast_if_small
 from gridloom.operators.stacking import stack
 
 COMPONENTS = ("consumer_surplus", "producer_surplus", "congestion_rent")
@@ -29,9 +31,10 @@ def system_cost(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame) ->
     running = (
         dispatch.groupBy(*ASSET, "period")
         .agg(*named(mwh="sum(dispatch_mw)"))
-        .join(capacities, ASSET, "left")
+        .join(capacities, list(ASSET), "left")
         .selectExpr(*RUN_PERIOD, "carrier", "mwh * marginal_cost AS eur")
     )
+    yearly = {"capital_eur": _CAPITAL, "variable_eur": "first(variable)", "shedding_eur": "first(shedding)"}
     return (
         stack(running, runs.selectExpr("run_id", "explode(period_weights.period) AS period"))
         .groupBy(*RUN_PERIOD)
@@ -40,7 +43,7 @@ def system_cost(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame) ->
         .selectExpr(*RUN_PERIOD, "variable", "shedding", f"{period_weight()} AS weight")
         .join(capacities, "run_id")
         .groupBy(*RUN_PERIOD, "weight")
-        .agg(*named(capital_eur=f"weight * {_CAPITAL}", variable_eur="weight * first(variable)", shedding_eur="weight * first(shedding)"))
+        .agg(*named(**{name: f"weight * {eur}" for name, eur in yearly.items()}))
         .selectExpr("*", "capital_eur + variable_eur + shedding_eur AS total_eur")
     )
 
@@ -48,9 +51,10 @@ def system_cost(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame) ->
 def link_rents(runs: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
     """Weighted rent and hour counts per link, pair of ends and period, for links between two of the run's regions."""
     ratings = runs.selectExpr("run_id", "inline(interconnectors)").selectExpr("run_id", "name AS link", "capacity_mw")
-    priced = flows.join(ratings, ["run_id", "link"], "left")
+    priced = flows.join(broadcast_if_small(ratings), ["run_id", "link"], "left")
+    prices = broadcast_if_small(prices.select(*BUS_HOUR, "price_eur_per_mwh"))
     for end in ("bus0", "bus1"):
-        at_end = prices.selectExpr(*RUN_HOUR, f"bus AS {end}", f"price_eur_per_mwh AS price_at_{end}")
+        at_end = prices.withColumnsRenamed({"bus": end, "price_eur_per_mwh": f"price_at_{end}"})
         priced = priced.join(at_end, [*RUN_HOUR, end], "left")
     rent = "flow_bus0_to_bus1_mw * (price_at_bus1 - price_at_bus0)"
     return (
@@ -71,29 +75,32 @@ def link_rents(runs: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFram
 
 def congestion_rents(runs: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
     """What each link earns from price differences, and how often it runs against them or is full."""
-    figures = ("priced_hours", "rent_eur", "adverse_hours", "full_hours")
-    return link_rents(runs, prices, flows).groupBy("run_id", "link", "period").agg(*named(**{name: f"sum({name})" for name in figures}))
+    figures = {name: f"sum({name})" for name in ("priced_hours", "rent_eur", "adverse_hours", "full_hours")}
+    return link_rents(runs, prices, flows).groupBy("run_id", "link", "period").agg(*named(**figures))
 
 
-def components(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
+def components(
+    runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, prices: DataFrame, flows: DataFrame
+) -> DataFrame:
     """Consumer surplus, producer surplus and congestion rent per run, region and period.
 
     Demand is fixed, so consumer surplus is known only up to a constant: it is minus what consumers pay. Where
     nothing is missing, the three parts of all regions add up to minus the system cost.
     """
     regions = runs.selectExpr("run_id", "period_weights", "explode(regions.bus) AS bus")
+    rents = link_rents(runs, prices, flows)
     parts = [
         regions.selectExpr("run_id", "bus", "explode(period_weights.period) AS period"),
         bus_balance(dispatch, flows, prices).selectExpr(*SERIES, "-supply * price AS paid"),
         earnings(dispatch, prices, [*SERIES, "asset"])
-        .join(capacities.select(*ASSET, "marginal_cost"), ASSET)
+        .join(capacities.select(*ASSET, "marginal_cost"), list(ASSET))
         .selectExpr(*SERIES, "revenue_eur - energy_mwh * marginal_cost AS margin"),
-        link_rents(runs, prices, flows).selectExpr(*RUN_PERIOD, "explode(array(bus0, bus1)) AS bus", "rent_eur / 2 AS rent"),
+        rents.selectExpr(*RUN_PERIOD, "explode(array(bus0, bus1)) AS bus", "rent_eur / 2 AS rent"),
     ]
     return (
         stack(*parts)
         .groupBy(*SERIES)
-        .agg(*named(paid=total("paid"), margin=total("margin"), rent=total("rent"), only_rent="count(rent) = count(*)"))
+        .agg(*named(**{name: total(name) for name in ("paid", "margin", "rent")}, only_rent="count(rent) = count(*)"))
         .where("NOT only_rent")
         .join(regions, ["run_id", "bus"])
         .selectExpr(*SERIES, "paid", "margin", "rent", f"{period_weight()} AS weight")
@@ -140,8 +147,8 @@ def gains_and_losses(changes: DataFrame) -> DataFrame:
         changes.where("level = 'detail'")
         .selectExpr(*RUN_PERIOD, "bus", f"posexplode(array({entries})) AS (layer, change)")
         .selectExpr("*", "change.*", f"change.meur < -{NOISE_MEUR} AS is_loss")
-        .withColumn("top_meur", F.sum("meur").over(side))
-        .withColumn("side_meur", F.sum("meur").over(side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("top_meur", F.sum("meur").over(so_far(side)))
+        .withColumn("side_meur", F.sum("meur").over(whole(side)))
         .selectExpr(*RUN_PERIOD, "bus", "component", "meur", "top_meur - meur AS base_meur", "top_meur", "side_meur")
     )
 
@@ -151,8 +158,8 @@ def cost_effects(pairs: DataFrame, costs: DataFrame) -> DataFrame:
 
     Forcing a build cannot improve a true optimum, so a gain marks the pair as `suspect`.
     """
-    kinds = {"delta_capex_meur": "capital_eur", "delta_opex_meur": "variable_eur", "delta_shedding_meur": "shedding_eur"}
-    changes = {name: f"sum(if(is_parent, -{eur}, {eur})) / 1e6" for name, eur in kinds.items()}
+    kinds = {"capex": "capital_eur", "opex": "variable_eur", "shedding": "shedding_eur"}
+    changes = {f"delta_{name}_meur": f"sum(if(is_parent, -{eur}, {eur})) / 1e6" for name, eur in kinds.items()}
     return (
         both_sides(pairs, costs)
         .groupBy("run_id", "parent_run_id", "extra_mw")

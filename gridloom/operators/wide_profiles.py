@@ -11,32 +11,40 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom import schemas
 from gridloom.conventions import TARGET_YEARS
 from gridloom.functions import formulas, named
 from gridloom.functions.clock import hours_after_midnight
+from gridloom.functions.naming import FILE_OF_PATH
 from gridloom.functions.parsing import decimal_number, single_precision, whole_number, year_label
 from gridloom.operators.skew import salted_join
+from gridloom.operators.stacking import stack
+from gridloom.workspace import materialize
 
 FACTOR_COLUMNS = ("target_year", "weather_year", "zone", "technology", "timestep", "capacity_factor", "source_file")
 DEMAND_COLUMNS = ("target_year", "weather_year", "zone", "timestep", "demand_mw", "source_file")
 FACTOR_FILE = ("zone", "target_year", "technology")
 
 _DAY_AND_MONTH = r"^\s*(\d{1,2})\.(\d{1,2})\.\s*\z"
-_FILE_NAME = "substring_index(path, '/', -1)"
 
 
 @dataclass(frozen=True)
 class FactorLayout:
-    """Capacity-factor files: `{folder}{target_year}/{prefix}_{kind}_{target_year}_{zone}_edition {x}.csv`."""
+    """Capacity-factor files: `{folder}{target_year}/{prefix}_{kind}_{target_year}_{zone}_edition {x}.csv`.
+
+    `other_files` gives the zone, target year and technology of files in `folder` that are named otherwise, by path.
+    """
 
     folder: str = "cf/"
     prefix: str = "CF"
     kinds: Mapping[str, str] = field(default_factory=lambda: {"Wind_Onshore": "onshore_wind", "SolarPV": "solar"})
     preamble_lines: int = 10
     target_years: Sequence[int] = TARGET_YEARS
+    other_files: Mapping[str, tuple[str, int, str]] = field(default_factory=dict)
 
     @property
     def pattern(self) -> str:
+        """Matches the path of a file, and captures its target year, kind and zone."""
         kinds = "|".join(map(re.escape, self.kinds))
         name = rf"{re.escape(self.prefix)}_({kinds})_\1_([^/]+?)_edition [^/]*\.csv"
         return rf"^{re.escape(self.folder)}(\d{{4}})/{name}\z"
@@ -44,13 +52,24 @@ class FactorLayout:
 
 @dataclass(frozen=True)
 class DemandLayout:
-    """Demand workbooks, a sheet per zone. The one group of `pattern` captures the target year from the path."""
+    """Demand workbooks, a sheet per zone. `names` matches their path within `folder` and captures the target year."""
 
-    pattern: str = r"^demand/[^/]+/(\d{4})_[^/]*\.xlsx\z"
+    folder: str = "demand/"
+    names: str = r"[^/]+/(\d{4})_[^/]*\.xlsx"
     header_row: int = 7
 
+    @property
+    def pattern(self) -> str:
+        """Matches the whole path of a workbook."""
+        return rf"^{re.escape(self.folder)}(?:{self.names})\z"
+
+
+FACTOR_LAYOUT = FactorLayout()
+DEMAND_LAYOUT = DemandLayout()
+
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The rows against which nothing speaks."""
     return parsed.where("reason IS NULL")
 
 
@@ -59,16 +78,19 @@ def rejected(parsed: DataFrame, *place: str) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*place, "reason")
 
 
-def factor_files(files: DataFrame, layout: FactorLayout = FactorLayout()) -> DataFrame:
+def factor_files(files: DataFrame, layout: FactorLayout = FACTOR_LAYOUT) -> DataFrame:
     """Keep the rows whose `path` names a capacity-factor file, and add what the name says."""
     technologies = F.create_map(*(F.lit(text) for pair in layout.kinds.items() for text in pair))
     year, kind, zone = (F.regexp_extract("path", layout.pattern, group) for group in (1, 2, 3))
-    return files.where(F.col("path").rlike(layout.pattern)).withColumns(
-        formulas(target_year=year.try_cast("smallint"), technology=technologies[kind], zone=zone, source_file=_FILE_NAME)
-    )
+    said = {"zone": zone, "target_year": year.try_cast("smallint"), "technology": technologies[kind]}
+    for name, values in zip(FACTOR_FILE, zip(*layout.other_files.values())):
+        stated = F.map_from_arrays(F.lit(list(layout.other_files)), F.lit(list(values)))[F.col("path")]
+        said[name] = F.coalesce(stated.cast(schemas.CAPACITY_FACTORS[name]), said[name])
+    is_factor_file = F.col("path").rlike(layout.pattern) | F.col("path").isin(list(layout.other_files))
+    return files.where(is_factor_file).withColumns(formulas(**said, source_file=FILE_OF_PATH))
 
 
-def missing_factor_files(delivered: DataFrame, zones: DataFrame, layout: FactorLayout = FactorLayout()) -> DataFrame:
+def missing_factor_files(delivered: DataFrame, zones: DataFrame, layout: FactorLayout = FACTOR_LAYOUT) -> DataFrame:
     """The target years and technologies for which each of `zones` has no delivered file of any edition."""
     return (
         zones.withColumn("target_year", F.explode(F.lit(list(layout.target_years)).cast("array<smallint>")))
@@ -77,7 +99,7 @@ def missing_factor_files(delivered: DataFrame, zones: DataFrame, layout: FactorL
     )
 
 
-def parse_factor_files(lines: DataFrame, layout: FactorLayout = FactorLayout()) -> DataFrame:
+def parse_factor_files(lines: DataFrame, layout: FactorLayout = FACTOR_LAYOUT) -> DataFrame:
     """A row per data line and weather year of each capacity-factor file, and one per file with a bad header.
 
     Dates are `DD.MM.` and hours count from 1, so hour 25 falls on the next day. A value that cannot be read is
@@ -91,7 +113,7 @@ def parse_factor_files(lines: DataFrame, layout: FactorLayout = FactorLayout())
         .agg(F.max(F.when(line_no == layout.preamble_lines, F.col("line"))).alias("line"))
     )
     labels = F.expr("transform(split(line, ','), (label, position) -> struct(position, label))")
-    files = _read_header(factor_files(openings, layout), labels, ("Date", "Hour")).drop("line")
+    files = materialize(_read_header(factor_files(openings, layout), labels, ("Date", "Hour")).drop("line"))
 
     body = lines.where(line_no > layout.preamble_lines).distinct()
     date = F.expr("get(fields, date_at)")
@@ -110,32 +132,31 @@ def parse_factor_files(lines: DataFrame, layout: FactorLayout = FactorLayout())
         .transform(_place_in_time)
         .select(*FACTOR_COLUMNS, "path", "line_no", "reason")
     )
-    return cells.unionByName(rejected(files, "path", *FACTOR_FILE), allowMissingColumns=True)
+    return stack(cells, rejected(files, "path", *FACTOR_FILE))
 
 
-def parse_demand_sheets(cells: DataFrame, layout: DemandLayout = DemandLayout()) -> DataFrame:
+def parse_demand_sheets(cells: DataFrame, layout: DemandLayout = DEMAND_LAYOUT) -> DataFrame:
     """A row per data row and weather year of each demand sheet, and one per sheet with a bad header.
 
     A sheet's name is its zone. Months and hours count from 0 and days from 1; the `Date` column is not used.
+    Rows of `cells` that already have a `reason`, for unreadable workbooks, are passed on.
     """
-    cells = cells.where(F.col("path").rlike(layout.pattern))
+    delivered = cells.where(F.col("path").rlike(layout.pattern))
+    cells, unreadable = accepted(delivered), rejected(delivered, "path")
     sheet = ["path", "sheet"]
     row_idx = F.col("row_idx")
-    headers = (
-        cells.where(row_idx == layout.header_row)
-        .groupBy(*sheet)
-        .agg(*named(header="collect_set(struct(col_idx AS position, cell AS label))"))
-    )
-    sheets = (
-        cells.select(*sheet)
+    label = f"CASE WHEN row_idx = {layout.header_row} THEN struct(col_idx AS position, cell AS label) END AS entry"
+    sheets = materialize(
+        cells.selectExpr(*sheet, label)
         .distinct()
-        .join(headers, sheet, "left")
-        .transform(_read_header, F.col("header"), ("Date", "Month", "Day", "Hour"))
+        .groupBy(*sheet)
+        .agg(*named(labels="collect_list(entry)"))
+        .transform(_read_header, F.col("labels"), ("Date", "Month", "Day", "Hour"))
         .withColumns(
             formulas(
                 target_year=F.regexp_extract("path", layout.pattern, 1).try_cast("smallint"),
                 zone="sheet",
-                source_file=_FILE_NAME,
+                source_file=FILE_OF_PATH,
             )
         )
     )
@@ -159,7 +180,7 @@ def parse_demand_sheets(cells: DataFrame, layout: DemandLayout = DemandLayout())
         .transform(_place_in_time)
         .select(*DEMAND_COLUMNS, *sheet, "row_idx", "reason")
     )
-    return values.unionByName(rejected(sheets, *sheet), allowMissingColumns=True)
+    return stack(values, rejected(sheets, *sheet), unreadable)
 
 
 def _read_header(tables: DataFrame, labels: Column, calendar: Sequence[str]) -> DataFrame:
@@ -167,12 +188,16 @@ def _read_header(tables: DataFrame, labels: Column, calendar: Sequence[str]) ->
 
     A header holds each calendar column once, at least one weather year, no year twice, and nothing else.
     """
-    labelled_years = F.transform(
-        "labels", lambda entry: F.struct(entry["position"].alias("position"), year_label(entry["label"]).alias("weather_year"))
-    )
-    positions = {f"{name.lower()}_at": f"get(filter(labels, entry -> entry.label = '{name}'), 0).position" for name in calendar}
+
+    def as_year(entry: Column) -> Column:
+        return F.struct(*named(position=entry["position"], weather_year=year_label(entry["label"])))
+
+    years = F.filter(F.transform("labels", as_year), lambda entry: entry["weather_year"].isNotNull())
+    positions = {
+        f"{name.lower()}_at": f"get(filter(labels, entry -> entry.label = '{name}'), 0).position" for name in calendar
+    }
     reason = f"""CASE
-        WHEN labels IS NULL THEN 'no_header'
+        WHEN labels IS NULL OR size(labels) = 0 THEN 'no_header'
         WHEN {" OR ".join(f"{position} IS NULL" for position in positions)} THEN 'calendar_column_missing'
         WHEN size(years) = 0 THEN 'no_weather_year'
         WHEN size(labels) > size(years) + {len(calendar)} THEN 'unexpected_column'
@@ -180,12 +205,13 @@ def _read_header(tables: DataFrame, labels: Column, calendar: Sequence[str]) ->
     END"""
     return (
         tables.withColumn("labels", labels)
-        .withColumns(formulas(years=F.filter(labelled_years, lambda entry: entry["weather_year"].isNotNull()), **positions))
+        .withColumns(formulas(years=years, **positions))
         .withColumn("reason", F.expr(reason))
+        .drop("labels")
     )
 
 
 def _place_in_time(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("timestep", F.expr(hours_after_midnight("weather_year", "month", "day", "hour"))).withColumn(
-        "reason", F.expr("CASE WHEN hour IS NULL THEN 'bad_hour' WHEN timestep IS NULL THEN 'bad_date' END")
-    )
+    timestep = hours_after_midnight("weather_year", "month", "day", "hour")
+    reason = "CASE WHEN hour IS NULL THEN 'bad_hour' WHEN timestep IS NULL THEN 'bad_date' END"
+    return cells.withColumn("timestep", F.expr(timestep)).withColumn("reason", F.expr(reason))

@@ -19,7 +19,8 @@ def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_mix_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the energy mix across the latest runs of all scenarios, with linked runs split into their regions."""
     tables = Tables(spark, data_dir)
-    return ensembles.regional_mix(_latest_with(tables.runs, tables.dispatch), reports.series_totals(bus_balance(tables.dispatch)))
+    totals = reports.series_totals(bus_balance(tables.dispatch))
+    return ensembles.regional_mix(_latest_with(tables.runs, tables.dispatch), totals)
 
 
 def ensemble_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

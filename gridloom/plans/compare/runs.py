@@ -11,25 +11,24 @@ from gridloom.workspace import materialize
 def outage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare security of supply, trade and prices in a region with its interconnectors and islanded."""
     tables = Tables(spark, data_dir)
+    sides, balance = _outages(tables)
     totals = (
-        reports.series_totals(bus_balance(tables.dispatch, tables.flows, tables.prices))
+        reports.series_totals(balance)
         .transform(reports.with_utilisation, reports.link_capacities(tables.runs))
         .transform(reports.with_lost_load_value, tables.capacities)
     )
-    return comparisons.outage_metrics(runs.outage_sides(tables.runs), totals)
+    return comparisons.outage_metrics(sides, totals)
 
 
 def outage_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay an islanded region's winter, summer and stress weeks beside the same hours with its interconnectors."""
-    tables = Tables(spark, data_dir)
-    sides = materialize(runs.outage_sides(tables.runs))
-    return comparisons.outage_weeks(sides, bus_balance(tables.dispatch, tables.flows, tables.prices))
+    return comparisons.outage_weeks(*_outages(Tables(spark, data_dir)))
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every rerun against the run before it, on the quantities that equal optima must share."""
     tables = Tables(spark, data_dir)
-    reruns = runs.with_predecessor(materialize(runs.having_rows_in(tables.runs, tables.capacities, tables.dispatch)))
+    reruns = materialize(runs.with_predecessor(runs.having_rows_in(tables.runs, tables.capacities, tables.dispatch)))
     costs = welfare.system_cost(tables.runs, tables.capacities, tables.dispatch)
     return comparisons.reconcile(reruns, tables.capacities, tables.dispatch, tables.prices, costs)
 
@@ -37,3 +36,10 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every run back to its root, and flag those built on a run that has since been superseded."""
     return runs.lineage(Tables(spark, data_dir).runs)
+
+
+def _outages(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The linked and the islanded side of each outage, and an hourly balance that covers them."""
+    sides = materialize(runs.outage_sides(tables.runs))
+    involved = tables.narrowed_to(sides)
+    return sides, bus_balance(involved.dispatch, involved.flows, involved.prices)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import comparisons, welfare
-from gridloom.operators.runs import forced_pairs, having_rows_in
+from gridloom.operators.runs import forced_pairs, having_rows_in, members
 from gridloom.sources.tables import Tables
+from gridloom.workspace import materialize
 
 
 def system_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +16,7 @@ def system_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def welfare_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each run's welfare into consumer surplus, producer surplus and congestion rent, by region and period."""
-    tables = Tables(spark, data_dir)
-    return welfare.components(tables.runs, tables.capacities, tables.dispatch, tables.prices, tables.flows)
+    return _components(Tables(spark, data_dir))
 
 
 def congestion_rents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,8 @@ def congestion_rents(spark: SparkSession, data_dir: str) -> DataFrame:
 def welfare_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who gains from each forced build, by region and period, with totals."""
     tables = Tables(spark, data_dir)
-    pairs = forced_pairs(tables.runs, having_rows_in(tables.runs, tables.capacities, tables.dispatch, tables.prices))
-    return welfare.effects(pairs, welfare_components(spark, data_dir))
+    pairs = _pairs_with(tables.runs, tables.capacities, tables.dispatch, tables.prices)
+    return welfare.effects(pairs, _components(tables.narrowed_to(members(pairs))))
 
 
 def welfare_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,24 @@ def welfare_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_based_welfare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the welfare effect of each forced build as the change in system cost: in all, per year and per MW."""
-    return welfare.cost_effects(_dispatched_pairs(Tables(spark, data_dir)), system_cost(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    pairs = _pairs_with(tables.runs, tables.capacities, tables.dispatch)
+    paired = tables.narrowed_to(members(pairs))
+    return welfare.cost_effects(pairs, welfare.system_cost(paired.runs, paired.capacities, paired.dispatch))
 
 
 def physical_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each forced build changes physically: capacity, investment, generation, shedding and mean prices."""
     tables = Tables(spark, data_dir)
-    return comparisons.physical_deltas(_dispatched_pairs(tables), tables.capacities, tables.dispatch, tables.prices)
+    pairs = _pairs_with(tables.runs, tables.capacities, tables.dispatch)
+    paired = tables.narrowed_to(members(pairs))
+    return comparisons.physical_deltas(pairs, paired.capacities, paired.dispatch, paired.prices)
+
+
+def _components(tables: Tables) -> DataFrame:
+    return welfare.components(tables.runs, tables.capacities, tables.dispatch, tables.prices, tables.flows)
 
 
-def _dispatched_pairs(tables: Tables) -> DataFrame:
-    return forced_pairs(tables.runs, having_rows_in(tables.runs, tables.capacities, tables.dispatch))
+def _pairs_with(runs: DataFrame, *results: DataFrame) -> DataFrame:
+    """The forced runs and their parents, where both have rows in all of the result tables."""
+    return materialize(forced_pairs(runs, having_rows_in(runs, *results)))

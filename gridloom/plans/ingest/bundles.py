@@ -1,70 +1,90 @@
-"""Solvers' output folders into long result tables."""
+"""Solvers' output folders into long result tables.
+
+The bundles lie below `{source_dir}/{root}`, as a folder tree or packed into a table; see `Deliveries`. An import
+replaces earlier imports of the same folders and no others. Folders that lack a required file are skipped, and
+listed in `{output}/incomplete_bundles.parquet`.
+"""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.conventions import SCENARIO_YEAR, SINGLE_BUS
+from gridloom import schemas
+from gridloom.conventions import SCENARIO_YEAR
 from gridloom.errors import refuse_none
-from gridloom.functions import formulas
-from gridloom.operators import solver_bundles
+from gridloom.functions import formulas, named
+from gridloom.functions.naming import bus_by_name
+from gridloom.operators import bundle_metadata, solver_bundles
+from gridloom.operators.bundle_metadata import METADATA_FILE
 from gridloom.operators.skew import salted_join
-from gridloom.schemas import PERIOD_WEIGHTS
 from gridloom.sources import parquet_bundles
 from gridloom.sources.bundle_store import BundleStore
-from gridloom.sources.raw_files import read_files, read_lines
+from gridloom.sources.deliveries import Deliveries, read_files
 from gridloom.sources.sinks import write_table
-from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, output_or_new, run_together
 
+ROOT = "output"
 
-def bundle_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the plant and storage lists of all bundles, old layouts and new, into one capacity table."""
-    return solver_bundles.capacities(*_lines_and_bundles(spark, data_dir))
+_RUN = ("run_id", *SCENARIO_YEAR)
 
 
-def bundle_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each bundle's hour-by-link flow matrix into long rows with the links' end buses."""
-    return solver_bundles.flows(*_lines_and_bundles(spark, data_dir))
+def run_catalog(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
+    """Find the bundles that stand for runs, and read their metadata. Fails if there is none.
 
+    The tree is only listed; no file but the metadata is opened.
+    """
+    deliveries = Deliveries(spark, source_dir)
+    found = solver_bundles.folders(deliveries.paths(f"{root}/"))
+    bundles = materialize(bundle_metadata.catalogued(solver_bundles.complete(found), root))
+    refuse_none(bundles, f"no folder under {root} holds all of {solver_bundles.REQUIRED_FILES}")
+    described = bundle_metadata.with_metadata(bundles, deliveries.lines(f"{root}/", METADATA_FILE), root)
+    return bundle_metadata.catalog_entries(described)
 
-def bundle_prices_and_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each bundle's price matrix and state-of-charge matrix into long rows."""
-    return solver_bundles.prices_and_levels(*_lines_and_bundles(spark, data_dir))
 
+def bundle_capacities(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
+    """Stack the plant and storage lists of all bundles, old layouts and new, into one capacity table."""
+    return solver_bundles.capacities(*_lines_and_bundles(spark, source_dir, root))
 
-def result_bundle_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Import the bundles in `file_lines` into a result store, and return its hourly dispatch."""
-    return import_bundles(Tables(spark, data_dir).file_lines, output_or_new(spark, output, "results"))
 
+def bundle_flows(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
+    """Turn each bundle's hour-by-link flow matrix into long rows with the links' end buses."""
+    lines, bundles = _lines_and_bundles(spark, source_dir, root)
+    layouts = materialize(solver_bundles.matrix_layouts(lines, bundles, [solver_bundles.FLOW_FILE]))
+    return solver_bundles.flows(lines, layouts)
 
-def import_bundle_folder(spark: SparkSession, source_dir: str, output: str, root: str = "output") -> DataFrame:
-    """Import the CSV bundles in the tree `{source_dir}/{root}` into a result store, and return its hourly dispatch."""
-    return import_bundles(read_lines(spark, source_dir, root), output, root)
 
+def bundle_prices_and_levels(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
+    """Turn each bundle's price matrix and state-of-charge matrix into long rows."""
+    lines, bundles = _lines_and_bundles(spark, source_dir, root)
+    layouts = solver_bundles.matrix_layouts(lines, bundles, list(solver_bundles.MEASURES))
+    readings = solver_bundles.prices_and_levels(lines, layouts)
+    return readings.select("folder", "measure", "period", "timestep", "name", "value")
 
-def import_bundles(lines: DataFrame, output: str, root: str = "output") -> DataFrame:
-    """Publish five long tables and the metadata of each complete bundle, in place of earlier imports of its folder.
 
-    Folders that lack a required file are skipped, and listed in `incomplete_bundles.parquet`.
-    """
-    found = materialize(solver_bundles.folders(lines, root))
-    runs = materialize(_as_runs(found, lines, root))
-    bundles = runs.select("folder", "run_id", *SCENARIO_YEAR)
-
-    def measure(name: str, of: str) -> DataFrame:
-        rows = solver_bundles.prices_and_levels(lines, bundles, measures=[name])
-        return rows.withColumnsRenamed({"name": of, "value": name})
-
-    results = {
-        "optimal_capacities": solver_bundles.capacities(lines, bundles),
-        "hourly_dispatch": solver_bundles.dispatch(lines, bundles),
-        "hourly_flows": solver_bundles.flows(lines, bundles),
-        "hourly_prices": measure("price_eur_per_mwh", of="bus"),
-        "hourly_storage_levels": measure("state_of_charge_mwh", of="asset"),
-    }
-    dispatch = _publish(output, found, runs, results).table("hourly_dispatch")
+def result_bundle_import(
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    root: str = ROOT,
+    period_weights: Mapping[int, float] | None = None,
+) -> DataFrame:
+    """Import CSV bundles into a result store, as five long tables and their metadata, and return its dispatch."""
+    deliveries, output = Deliveries(spark, source_dir), output_or_new(spark, output, "results")
+    lines = deliveries.lines(f"{root}/")
+    found = _as_runs(solver_bundles.folders_with_headers(lines), deliveries, root, period_weights)
+    bundles = solver_bundles.complete(found).select("folder", *_RUN, "headers")
+    layouts = materialize(solver_bundles.matrix_layouts(lines, bundles))
+    store = _publish(
+        output,
+        found,
+        optimal_capacities=solver_bundles.capacities(lines, bundles),
+        hourly_dispatch=solver_bundles.dispatch(lines, layouts),
+        hourly_flows=solver_bundles.flows(lines, layouts),
+        hourly_prices=solver_bundles.prices(lines, layouts),
+        hourly_storage_levels=solver_bundles.storage_levels(lines, layouts),
+    )
+    dispatch = store.table("hourly_dispatch")
     return dispatch.select("folder", "period", "timestep", "asset", "dispatch_mw", "bus", "carrier", "build_year")
 
 
@@ -72,66 +92,42 @@ def import_parquet_bundles(
     spark: SparkSession,
     source_dir: str,
     output: str,
-    root: str = "output",
+    root: str = ROOT,
     period_weights: Mapping[int, float] | None = None,
 ) -> DataFrame:
-    """Import the Parquet bundles in the tree `{source_dir}/{root}` into a result store, and return its runs.
-
-    Such bundles do not record how many years each period stands for, so `period_weights` says it for all of them.
-    """
+    """Import a tree of Parquet bundles into a result store, and return its runs."""
     files = read_files(spark, source_dir, root)
-    found = materialize(solver_bundles.folders(files, root, parquet_bundles.REQUIRED_FILES))
-    metadata = read_lines(spark, source_dir, root, solver_bundles.METADATA_FILE)
-    weights = ", ".join(f"({int(period)}, double({float(weight)}))" for period, weight in (period_weights or {}).items())
-    runs = materialize(_as_runs(found, metadata, root).selectExpr("*", f"CAST(array({weights}) AS {PERIOD_WEIGHTS}) AS period_weights"))
+    found = solver_bundles.folders(files, parquet_bundles.REQUIRED_FILES)
+    found = _as_runs(found, Deliveries(spark, source_dir), root, period_weights)
+    prices = parquet_bundles.read_table(files, "hourly_prices")
+    buses = prices.select("folder", "bus").distinct().groupBy("folder").agg(*named(buses="collect_list(bus)"))
+    bundles = materialize(solver_bundles.complete(found).select("folder", *_RUN).join(buses, "folder", "left"))
 
-    bundles = runs.select("folder", "run_id", *SCENARIO_YEAR)
     results = {}
     for name in parquet_bundles.FILES:
-        rows = parquet_bundles.read_table(files, name).drop("run_id", *SCENARIO_YEAR)
-        results[name] = salted_join(rows, bundles, ["folder"], spread_by=rows.columns)
-    buses = results["hourly_prices"].select("folder", "bus").distinct()
-    homes = materialize(solver_bundles.buses_by_name(results["optimal_capacities"], buses))
+        rows = parquet_bundles.read_table(files, name).drop(*_RUN)
+        results[name] = salted_join(rows, bundles, ["folder"], spread_by=[schemas.finest_key(rows)])
     for name in ("optimal_capacities", "hourly_dispatch"):
-        placed = results[name].join(homes, ["folder", "asset"], "left")
-        results[name] = placed.withColumns(formulas(bus=f"coalesce(bus, named_bus, '{SINGLE_BUS}')"))
-    return _publish(output, found, runs, results).catalog()
-
+        results[name] = results[name].withColumns(formulas(bus=f"coalesce(bus, {bus_by_name('asset', 'buses')})"))
+    return _publish(output, found, **results).catalog()
 
-def run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bundles in `file_lines` that stand for runs, and read their metadata. Fails if there is none."""
-    lines = Tables(spark, data_dir).file_lines
-    return _catalog(lines, lines, "output")
 
+def _lines_and_bundles(spark: SparkSession, source_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    lines = Deliveries(spark, source_dir).lines(f"{root}/")
+    bundles = solver_bundles.complete(solver_bundles.folders_with_headers(lines))
+    return lines, materialize(bundles.select("folder", "headers"))
 
-def catalog_bundle_folder(spark: SparkSession, source_dir: str, root: str = "output") -> DataFrame:
-    """Find the bundles in the tree `{source_dir}/{root}`. Only their metadata files are opened."""
-    metadata = read_lines(spark, source_dir, root, solver_bundles.METADATA_FILE)
-    return _catalog(read_files(spark, source_dir, root), metadata, root)
 
+def _as_runs(found: DataFrame, deliveries: Deliveries, root: str, weights: Mapping[int, float] | None) -> DataFrame:
+    described = bundle_metadata.with_metadata(found, deliveries.lines(f"{root}/", METADATA_FILE), root)
+    return materialize(bundle_metadata.as_runs(described, weights or {}))
 
-def _as_runs(found: DataFrame, metadata_lines: DataFrame, root: str) -> DataFrame:
-    return solver_bundles.as_runs(solver_bundles.with_metadata(solver_bundles.complete(found), metadata_lines, root))
 
-
-def _publish(output: str, found: DataFrame, runs: DataFrame, results: Mapping[str, DataFrame]) -> BundleStore:
-    store = BundleStore(runs.sparkSession, output)
-    incomplete = found.where("size(missing_files) > 0").select("folder", "missing_files")
+def _publish(output: str, found: DataFrame, **results: DataFrame) -> BundleStore:
+    store = BundleStore(found.sparkSession, output)
     run_together(
         store.spark,
-        partial(store.publish_runs, runs, keys=["folder"], **results),
-        partial(write_table, incomplete, f"{store.root}/incomplete_bundles.parquet"),
+        partial(store.publish_runs, solver_bundles.complete(found), keys=["folder"], **results),
+        partial(write_table, solver_bundles.incomplete(found), f"{store.root}/incomplete_bundles.parquet"),
     )
     return store
-
-
-def _catalog(files: DataFrame, metadata_lines: DataFrame, root: str) -> DataFrame:
-    complete = solver_bundles.complete(solver_bundles.folders(files, root))
-    bundles = materialize(solver_bundles.catalogued(complete, root))
-    refuse_none(bundles, f"no folder under {root} holds all of {solver_bundles.REQUIRED_FILES}")
-    return solver_bundles.catalog_entries(solver_bundles.with_metadata(bundles, metadata_lines, root))
-
-
-def _lines_and_bundles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = Tables(spark, data_dir).file_lines
-    return lines, solver_bundles.complete(solver_bundles.folders(lines)).select("folder")

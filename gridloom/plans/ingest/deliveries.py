@@ -1,7 +1,8 @@
 """Capacity-factor files, demand workbooks and technology sheets into long tables.
 
-Each ingest reads either the raw tables of a data folder or real files, and leaves its side reports next to its
-output: for `demand.parquet`, the rejected input is in `demand.quarantine.parquet`.
+`source_dir` holds the delivered files, as a folder tree or packed into tables; see `Deliveries`. `output` is
+written as Parquet or CSV by its suffix, in place of an earlier run's. Side reports lie next to it: for
+`demand.csv`, the rejected input is in `demand.quarantine.parquet`.
 """
 
 from collections.abc import Mapping
@@ -13,43 +14,42 @@ from gridloom.errors import refuse_any
 from gridloom.functions import named
 from gridloom.functions.parsing import decimal_number
 from gridloom.operators import catalog_sheets, quality, wide_profiles
-from gridloom.operators.catalog_sheets import METRIC_ROWS, MetricRows
+from gridloom.operators.catalog_sheets import METRIC_ROWS, SHEET, MetricRows
 from gridloom.operators.stacking import stack
-from gridloom.operators.wide_profiles import DemandLayout, FactorLayout, accepted, rejected
+from gridloom.operators.wide_profiles import (
+    DEMAND_LAYOUT,
+    FACTOR_LAYOUT,
+    DemandLayout,
+    FactorLayout,
+    accepted,
+    rejected,
+)
 from gridloom.sources import workbooks
-from gridloom.sources.raw_files import read_files, read_lines
+from gridloom.sources.deliveries import Deliveries
 from gridloom.sources.sinks import beside, table_format, write_table, write_tables
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, output_or_new
 
 
-def capacity_factor_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the wide capacity-factor files in `file_lines` into one long table that names each row's file."""
-    output = output_or_new(spark, output, "capacity_factors.parquet")
-    return ingest_factors(Tables(spark, data_dir).file_lines, output)
-
-
-def ingest_factor_folder(
-    spark: SparkSession, source_dir: str, output: str, layout: FactorLayout = FactorLayout(), strict: bool = False
-) -> DataFrame:
-    """Turn a folder of wide capacity-factor CSV files into one long table, as Parquet or CSV."""
-    table_format(output)
-    return ingest_factors(read_lines(spark, source_dir, layout.folder, "*.csv"), output, layout, strict)
-
-
-def ingest_factors(
-    lines: DataFrame, output: str, layout: FactorLayout = FactorLayout(), strict: bool = False
+def capacity_factor_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    layout: FactorLayout = FACTOR_LAYOUT,
+    strict: bool = False,
 ) -> DataFrame:
-    """Write the long table with its `quarantine`, its `summary` and the files that are `missing`.
+    """Turn wide capacity-factor CSV files into one long table that names each row's file.
 
-    A zone with one delivered file is expected to have them all. With `strict`, a gap stops the job.
+    Beside it lie its `quarantine`, its `summary` and the files that are `missing`: a zone with one delivered file
+    is expected to have them all. With `strict`, such a gap stops the job.
     """
-    table_format(output)
-    delivered = wide_profiles.factor_files(lines.select("path").distinct(), layout)
+    output = _table_output(spark, output, "capacity_factors")
+    deliveries = Deliveries(spark, source_dir)
+    delivered = wide_profiles.factor_files(deliveries.paths(layout.folder).distinct(), layout)
     missing = wide_profiles.missing_factor_files(delivered, delivered.select("zone").distinct(), layout)
     if strict:
         refuse_any(missing, "capacity-factor files are missing")
-    parsed = materialize(wide_profiles.parse_factor_files(lines, layout))
+    parsed = materialize(wide_profiles.parse_factor_files(deliveries.lines(layout.folder), layout))
     table = accepted(parsed).select(*wide_profiles.FACTOR_COLUMNS)
     written, *_ = write_tables(
         {
@@ -62,29 +62,21 @@ def ingest_factors(
     return written
 
 
-def demand_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the demand workbooks in `workbooks`, a wide sheet per zone, into one long table."""
-    return ingest_demand(Tables(spark, data_dir).workbooks, output_or_new(spark, output, "demand.parquet"))
-
-
-def ingest_demand_folder(
-    spark: SparkSession, source_dir: str, output: str, layout: DemandLayout = DemandLayout()
+def demand_ingest(
+    spark: SparkSession, source_dir: str, output: str | None = None, layout: DemandLayout = DEMAND_LAYOUT
 ) -> DataFrame:
-    """Turn a folder of xlsx demand workbooks into one long table, as Parquet or CSV."""
-    return ingest_demand(read_files(spark, source_dir, names="*.xlsx"), output, layout)
-
+    """Turn xlsx demand workbooks, a wide sheet per zone, into one long table that names each row's file.
 
-def ingest_demand(files: DataFrame, output: str, layout: DemandLayout = DemandLayout()) -> DataFrame:
-    """Write the long table with its `quarantine` and a `summary` of rows, range and TWh per weather year."""
-    table_format(output)
-    cells = materialize(workbooks.unpack(files.where(F.col("path").rlike(layout.pattern))))
-    parsed = materialize(wide_profiles.parse_demand_sheets(accepted(cells), layout))
+    Beside it lie its `quarantine` and a `summary` of rows, range and TWh per weather year.
+    """
+    output = _table_output(spark, output, "demand_profiles")
+    cells = materialize(workbooks.unpack(Deliveries(spark, source_dir).workbooks(layout.folder)))
+    parsed = materialize(wide_profiles.parse_demand_sheets(cells, layout))
     table = accepted(parsed).select(*wide_profiles.DEMAND_COLUMNS)
-    quarantine = stack(rejected(parsed, "path", "sheet", "row_idx", "weather_year"), rejected(cells, "path"))
     written, *_ = write_tables(
         {
             output: table,
-            beside(output, "quarantine"): quarantine,
+            beside(output, "quarantine"): rejected(parsed, "path", "sheet", "row_idx", "weather_year"),
             beside(output, "summary"): quality.demand_summary(table),
         }
     )
@@ -92,62 +84,40 @@ def ingest_demand(files: DataFrame, output: str, layout: DemandLayout = DemandLa
 
 
 def tech_catalog_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    metric_rows: MetricRows = METRIC_ROWS,
-    year: int = 2040,
-    anchors: tuple[int, int] = (2030, 2050),
-) -> DataFrame:
-    """Extract the central cost estimates of the technology sheets in `sheet_cells`, interpolating a missing year."""
-    output = output_or_new(spark, output, "tech_catalog.parquet")
-    return ingest_catalog(Tables(spark, data_dir).sheet_cells, output, metric_rows, year, anchors)
-
-
-def ingest_catalog_folder(
     spark: SparkSession,
     source_dir: str,
-    output: str,
+    output: str | None = None,
     metric_rows: MetricRows = METRIC_ROWS,
     year: int = 2040,
     anchors: tuple[int, int] = (2030, 2050),
     sheet_technologies: Mapping[str, str] | None = None,
+    year_columns: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Extract the central cost estimates of the xlsx workbooks below `catalog/` in a folder.
+    """Extract the central cost estimates of the technology sheets below `catalog/`, interpolating a missing year.
 
-    `sheet_technologies` names the technology of sheets that are not called after it.
+    `sheet_technologies` names the technology of sheets that are not called after it. The catalogue is written in
+    year order, beside its `quarantine` and the sheets with `missing_anchors`. There it also has an `edition`, the
+    workbook's folder name, so that it can serve as `tech_catalog`.
     """
-    table_format(output)
-    cells = materialize(workbooks.unpack(read_files(spark, source_dir, "catalog", "*.xlsx")))
-    write_table(rejected(cells, "path"), beside(output, "unreadable"))
+    output = _table_output(spark, output, "tech_catalog")
+    cells = Deliveries(spark, source_dir).sheet_cells("catalog/")
     renamed = accepted(cells).replace(dict(sheet_technologies or {}), subset="sheet")
-    return ingest_catalog(renamed, output, metric_rows, year, anchors)
-
-
-def ingest_catalog(
-    cells: DataFrame, output: str, metric_rows: MetricRows, year: int, anchors: tuple[int, int]
-) -> DataFrame:
-    """Write the catalogue in year order, with its `quarantine` and the sheets with `missing_anchors`.
-
-    The written table also has an `edition`, the workbook's folder name, so that it can serve as `tech_catalog`.
-    """
-    table_format(output)
-    parsed = materialize(catalog_sheets.parse_catalog_sheets(cells, metric_rows))
+    parsed = materialize(catalog_sheets.parse_catalog_sheets(renamed, metric_rows, year_columns))
     catalog = catalog_sheets.interpolate_year(accepted(parsed), year, *anchors)
     written, *_ = write_tables(
         {
-            output: catalog.selectExpr("*", "split_part(path, '/', -2) AS edition").orderBy("year", *catalog_sheets.SHEET),
-            beside(output, "quarantine"): rejected(parsed, *catalog_sheets.SHEET).distinct(),
+            output: catalog.selectExpr("*", "split_part(path, '/', -2) AS edition").orderBy("year", *SHEET),
+            beside(output, "quarantine"): stack(rejected(parsed, *SHEET).distinct(), rejected(cells, "path")),
             beside(output, "missing_anchors"): catalog_sheets.missing_anchors(accepted(parsed), year, *anchors),
         }
     )
     return written.drop("edition")
 
 
-def workbook_cell_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def workbook_cell_scan(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Unpack all workbooks into one table of cells. Unreadable files are listed in `{output}/quarantine.parquet`."""
     output = output_or_new(spark, output, "workbook_cells")
-    cells = materialize(workbooks.unpack(Tables(spark, data_dir).workbooks))
+    cells = materialize(workbooks.unpack(Deliveries(spark, source_dir).workbooks()))
     write_table(rejected(cells, "path"), f"{output}/quarantine.parquet")
     values = named(
         number_value=F.when(F.col("is_number"), decimal_number(F.col("cell"))),
@@ -157,11 +127,18 @@ def workbook_cell_scan(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def missing_source_files(
-    spark: SparkSession, data_dir: str, strict: bool = False, layout: FactorLayout = FactorLayout()
+    spark: SparkSession, data_dir: str, strict: bool = False, layout: FactorLayout = FACTOR_LAYOUT
 ) -> DataFrame:
     """List the capacity-factor files that cases and deliveries call for but that never came. `strict` fails on any."""
-    tables = Tables(spark, data_dir)
-    missing = quality.undelivered_files(tables.file_lines, tables.cases, tables.factors, layout)
+    tables, paths = Tables(spark, data_dir), Deliveries(spark, data_dir).paths(layout.folder)
+    missing = quality.undelivered_files(paths, tables.cases, tables.factors, layout)
     if strict:
         refuse_any(missing, "capacity-factor files are missing")
     return missing
+
+
+def _table_output(spark: SparkSession, output: str | None, name: str) -> str:
+    """The path to write to. An unknown suffix is refused before any work is done."""
+    output = output_or_new(spark, output, f"{name}.parquet")
+    table_format(output)
+    return output

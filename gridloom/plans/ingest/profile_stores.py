@@ -1,22 +1,25 @@
-"""Bringing deliveries into the profile stores.
+"""Bringing the deliveries of a data folder into the profile stores.
 
 The stores lie under `output` and are seeded from the data folder's tables on first use. Every step commits as a
-whole and can be repeated, so a job that stopped is simply run again.
+whole and can be repeated, so a job that stopped is simply run again. Rejected files, sheets and cells are listed
+in `{output}/{table}.quarantine.parquet`.
 """
 
+import dataclasses
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.conventions import ZONE_YEAR
-from gridloom.functions import formulas, named, total
+from gridloom.functions import formulas
 from gridloom.functions.clock import UTC_NOW
 from gridloom.operators import profiles, quality, wide_profiles
 from gridloom.operators.profiles import DEMAND, FACTORS, ProfileKind
 from gridloom.operators.skew import salted_join
 from gridloom.operators.stacking import stack
-from gridloom.operators.wide_profiles import accepted, rejected
+from gridloom.operators.wide_profiles import DEMAND_LAYOUT, FACTOR_LAYOUT, DemandLayout, FactorLayout
+from gridloom.sources.deliveries import Deliveries
 from gridloom.sources.sinks import write_table
 from gridloom.sources.sliced_table import SlicedTable
 from gridloom.sources.tables import Tables, profile_store
@@ -26,53 +29,50 @@ from gridloom.workspace import materialize, output_or_new, run_together
 _PRECEDENCE = {FACTORS.table: ("source_file", "line_no"), DEMAND.table: ("path", "row_idx")}
 
 
-def capacity_factor_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def capacity_factor_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, layout: FactorLayout = FACTOR_LAYOUT
+) -> DataFrame:
     """Merge the delivered capacity-factor files into the store, and return it with each row's `action`."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "profiles")
-    store, delivered = _prepare(tables, output, FACTORS)
-    before, after = _upsert(store, delivered, FACTORS)
-    actions = (
-        delivered.select(*FACTORS.hour)
-        .join(before.selectExpr(*FACTORS.hour, "'replaced' AS action"), FACTORS.hour, "left")
-        .fillna({"action": "inserted"})
+    store, delivery = run_together(
+        spark, partial(_seeded, tables, output, FACTORS), partial(_delivered_factors, tables, output, layout)
     )
-    return after.drop("loaded_at").join(actions, FACTORS.hour, "left").fillna({"action": "kept"})
+    revised, untouched = _upsert(store, delivery, FACTORS)
+    merged = stack(revised, untouched.withColumn("action", F.lit("kept")))
+    return merged.select(*FACTORS.hour, "capacity_factor", "source_file", "action")
 
 
-def demand_revision_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def demand_revision_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, layout: DemandLayout = DEMAND_LAYOUT
+) -> DataFrame:
     """Merge the delivered demand sheets into the store, and report how each series that they touch has changed."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "profiles")
-    store, delivered = _prepare(tables, output, DEMAND)
-    before, after = _upsert(store, delivered, DEMAND)
-    stages = {"before": before, "delivered": delivered, "after": after}
-    hours = {stage: f"count_if(stage = '{stage}')" for stage in stages}
-    return (
-        stack(*(rows.selectExpr(*ZONE_YEAR, "demand_mw", f"'{stage}' AS stage") for stage, rows in stages.items()))
-        .groupBy(*ZONE_YEAR)
-        .agg(
-            *named(
-                inserted="{after} - {before}".format(**hours),
-                replaced="{delivered} - ({after} - {before})".format(**hours),
-                kept="{after} - {delivered}".format(**hours),
-                before_mwh=total("demand_mw", where="stage = 'before'"),
-                after_mwh=total("demand_mw", where="stage = 'after'"),
-                peak_mw="max(CASE WHEN stage = 'after' THEN demand_mw END)",
-            )
-        )
-        .where("inserted + replaced > 0")
+    store, delivery = run_together(
+        spark, partial(_seeded, tables, output, DEMAND), partial(_delivered_demand, tables, output, layout)
     )
+    revised, _ = _upsert(store, delivery, DEMAND)
+    return profiles.demand_changes(revised)
 
 
-def price_area_onboarding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def price_area_onboarding(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    demand_layout: DemandLayout = DEMAND_LAYOUT,
+    factor_layout: FactorLayout = FACTOR_LAYOUT,
+) -> DataFrame:
     """Add the delivered zones that are new and have demand, wind and solar to both stores, each with a flat case.
 
     Incomplete zones are listed in `held_back.parquet`. The cases are written first and decide what the stores
     get, so a zone that reached only one store before a stop still reaches the other.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "profiles")
-    kinds = (DEMAND, FACTORS)
-    new_demand, new_factors, *stores = run_together(
-        spark, *(partial(step, tables, output, kind) for step in (_delivery, _seeded) for kind in kinds)
+    demand_store, factor_store, new_demand, new_factors = run_together(
+        spark,
+        partial(_seeded, tables, output, DEMAND),
+        partial(_seeded, tables, output, FACTORS),
+        partial(_delivered_demand, tables, output, demand_layout),
+        partial(_delivered_factors, tables, output, factor_layout),
     )
     known = stack(tables.demand.select("zone"), tables.factors.select("zone"))
     zones = materialize(quality.delivered_zones(new_demand, new_factors, known))
@@ -83,15 +83,13 @@ def price_area_onboarding(spark: SparkSession, data_dir: str, output: str | None
     )
     cases.append(flat_cases.join(cases.read(), "scenario", "left_anti"))
 
-    def append(store: SlicedTable, delivery: DataFrame, kind: ProfileKind) -> None:
-        due = cases.read().selectExpr("scenario AS zone").join(store.read().select("zone").distinct(), "zone", "left_anti")
-        store.append(_winners(salted_join(delivery, due, ["zone"], spread_by=["timestep"]), kind))
-
+    added = cases.read().selectExpr("scenario AS zone")
     held_back = zones.where("status IN ('no_demand', 'no_factors')").withColumnRenamed("status", "reason")
     run_together(
         spark,
+        partial(_append_zones, demand_store, new_demand, DEMAND, added),
+        partial(_append_zones, factor_store, new_factors, FACTORS, added),
         partial(write_table, held_back, f"{output}/held_back.parquet"),
-        *(partial(append, *parts) for parts in zip(stores, (new_demand, new_factors), kinds)),
     )
     return zones
 
@@ -105,15 +103,6 @@ def _case_table(spark: SparkSession, output: str) -> SlicedTable:
     return SlicedTable(spark, f"{output}/onboarded_cases", schemas.MODEL_CASES, bucket_by=["scenario"], buckets=1)
 
 
-def _prepare(tables: Tables, output: str, kind: ProfileKind) -> list:
-    """The seeded store and the delivery's winning rows."""
-    return run_together(
-        tables.spark,
-        partial(_seeded, tables, output, kind),
-        lambda: materialize(_winners(_delivery(tables, output, kind), kind)),
-    )
-
-
 def _seeded(tables: Tables, output: str, kind: ProfileKind) -> SlicedTable:
     store = profile_store(tables.spark, output, kind.table)
     if not store.exists():
@@ -121,24 +110,39 @@ def _seeded(tables: Tables, output: str, kind: ProfileKind) -> SlicedTable:
     return store
 
 
-def _delivery(tables: Tables, output: str, kind: ProfileKind) -> DataFrame:
-    """The accepted rows of the delivery. The rest goes to `{table}.quarantine.parquet`."""
-    if kind is FACTORS:
-        parsed, place = wide_profiles.parse_factor_files(tables.file_lines), ("path", "line_no")
-    else:
-        parsed, place = wide_profiles.parse_demand_sheets(tables.sheet_cells), ("path", "sheet", "row_idx")
+def _delivered_factors(tables: Tables, output: str, layout: FactorLayout) -> DataFrame:
+    lines = Deliveries(tables.spark, tables.folder).lines(layout.folder)
+    return _sifted(wide_profiles.parse_factor_files(lines, layout), f"{output}/{FACTORS.table}", "line_no")
+
+
+def _delivered_demand(tables: Tables, output: str, layout: DemandLayout) -> DataFrame:
+    cells = Deliveries(tables.spark, tables.folder).sheet_cells(layout.folder)
+    return _sifted(wide_profiles.parse_demand_sheets(cells, layout), f"{output}/{DEMAND.table}", "sheet", "row_idx")
+
+
+def _sifted(parsed: DataFrame, store_root: str, *place: str) -> DataFrame:
+    """The accepted rows of a delivery. The rest goes to the quarantine beside the store."""
     parsed = materialize(parsed)
-    write_table(rejected(parsed, *place, "weather_year"), f"{output}/{kind.table}.quarantine.parquet")
-    return accepted(parsed)
+    write_table(wide_profiles.rejected(parsed, "path", *place, "weather_year"), f"{store_root}.quarantine.parquet")
+    return wide_profiles.accepted(parsed)
 
 
 def _winners(delivery: DataFrame, kind: ProfileKind) -> DataFrame:
     return profiles.delivered_winners(delivery, kind, _PRECEDENCE[kind.table]).withColumns(formulas(loaded_at=UTC_NOW))
 
 
-def _upsert(store: SlicedTable, delivered: DataFrame, kind: ProfileKind) -> tuple[DataFrame, DataFrame]:
-    """Rewrite the slices that the delivery touches. Returns the whole store as it was and as it is."""
-    before = store.read()
-    slices = store.slices_of(delivered)
-    store.replace(slices, profiles.revise(store.read(slices), delivered, kind))
-    return before, store.read()
+def _upsert(store: SlicedTable, delivery: DataFrame, kind: ProfileKind) -> tuple[DataFrame, DataFrame]:
+    """Rewrite the slices that the delivery touches. Returns those, as written, and the rest of the store.
+
+    The change log is written along with the rows, where other readers ignore it, so reporting on it is a plain scan.
+    """
+    logged = dataclasses.replace(store, schema={**store.schema, **profiles.CHANGE_LOG})
+    touched = store.slices_of(delivery)
+    written = logged.replace(touched, profiles.revise(store.read(touched), _winners(delivery, kind), kind))
+    return logged.read(written), store.read(sorted(store.slices().keys() - set(written)))
+
+
+def _append_zones(store: SlicedTable, delivery: DataFrame, kind: ProfileKind, zones: DataFrame) -> None:
+    """Append the delivered rows of those `zones` that the store does not hold yet."""
+    due = zones.join(store.read().select("zone").distinct(), "zone", "left_anti")
+    store.append(_winners(salted_join(delivery, due, ["zone"], spread_by=["timestep"]), kind))

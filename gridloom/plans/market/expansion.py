@@ -4,18 +4,22 @@ Prices are the marginal costs of the optimum, so unlike merit-order prices they
 several optima cost the same, as flows often do, the one returned lies between them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.conventions import SCENARIO_YEAR
 from gridloom.functions import formulas
-from gridloom.operators import cases, expansion, networks
+from gridloom.operators import cases, expansion, forced, market, networks
 from gridloom.operators.runs import base_runs, having_rows_in, latest, with_case
 from gridloom.operators.stacking import stack
 from gridloom.plans.market.publishing import publish_study
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize, materialize_all, output_or_new
+from gridloom.workspace import materialize, output_or_new
 
 _ASSET = ("bus", "asset", "carrier", "build_year", "p_nom_opt_mw")
+_CASE_SETTINGS = ("regions", "interconnectors", "period_weights", "investment_periods")
 
 
 def capacity_expansion_sweep(
@@ -24,16 +28,20 @@ def capacity_expansion_sweep(
     output: str | None = None,
     scenario: str | None = None,
     weather_year: int | None = None,
+    synthetic_hours: int | None = None,
 ) -> DataFrame:
     """Optimise every case under each of its weather years, or just one case or year, and publish the runs.
 
     Capacities, dispatch, flows, storage levels and prices go to the result store at `output`. Returns the
-    capacities with each run's `objective_eur`. What could not be solved is listed in `skipped.parquet`.
+    capacities with each run's `objective_eur`. What could not be solved is listed in `skipped.parquet`. For a trial
+    without source data, `synthetic_hours` formula-made hours per period take the place of the profiles.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
     chosen = cases.select(tables.cases, scenario, weather_year)
-    planned = cases.planned_runs(chosen).withColumns(formulas(pinned_asset="string(NULL)", pinned_mw="double(NULL)"))
-    return _expand(tables, chosen, planned, output).select(*SCENARIO_YEAR, *_ASSET, "objective_eur")
+    unpinned = formulas(case_name="scenario", pinned_asset="string(NULL)", pinned_mw="double(NULL)")
+    planned = cases.planned_runs(chosen).withColumns(unpinned)
+    capacities = _expand(tables, chosen, planned, output, synthetic_hours=synthetic_hours)
+    return capacities.select(*SCENARIO_YEAR, *_ASSET, "objective_eur")
 
 
 def forced_build_long_run(
@@ -56,19 +64,20 @@ def forced_build_long_run(
     chosen = cases.with_defaults(cases.select(tables.cases, scenario, weather_year))
     bases = latest(having_rows_in(base_runs(tables.runs), tables.capacities))
     if weather_year is not None:
-        bases = bases.where(bases["weather_year"] == weather_year)
-    settings = ["regions", "interconnectors", "period_weights", "investment_periods"]
-    requests = networks.forced_requests(
-        with_case(bases.drop(*settings), chosen, settings, "inner"), region, technology, build_year, extra_mw
-    )
-    builds = materialize(networks.forced_builds(requests, chosen, tables.capacities))
-    planned = networks.forced_runs(builds).withColumnsRenamed({"asset": "pinned_asset", "p_nom_max": "pinned_mw"})
+        bases = bases.where(F.col("weather_year") == weather_year)
+    bases = with_case(bases.drop(*_CASE_SETTINGS), chosen, _CASE_SETTINGS, "inner")
+    requests = forced.requests(bases, region, technology, build_year, extra_mw)
+    builds = materialize(forced.check_requests(requests, chosen, tables.capacities))
+
+    pinned = formulas(case_name="base_scenario", pinned_asset="asset", pinned_mw="p_nom_max")
+    planned = forced.as_runs(builds).withColumns(pinned)
     base_sizes = tables.capacities.selectExpr("run_id AS base_run_id", "asset", "p_nom_opt_mw AS base_mw")
     return (
-        _expand(tables, chosen, planned, output, case_column="base_scenario", refused=[networks.refused_builds(builds)])
+        _expand(tables, chosen, planned, output, refused=[forced.refusals(builds)])
         .join(planned.select("run_id", "base_run_id"), "run_id")
         .join(base_sizes, ["base_run_id", "asset"], "left")
-        .selectExpr(*SCENARIO_YEAR, "base_run_id", *_ASSET, "base_mw", "asset = pinned_asset AS pinned", "objective_eur")
+        .withColumns(formulas(pinned="asset = pinned_asset"))
+        .select(*SCENARIO_YEAR, "base_run_id", *_ASSET, "base_mw", "pinned", "objective_eur")
     )
 
 
@@ -77,37 +86,23 @@ def _expand(
     definitions: DataFrame,
     planned: DataFrame,
     output: str,
-    case_column: str = "scenario",
-    refused: list[DataFrame] | None = None,
+    refused: Sequence[DataFrame] = (),
+    synthetic_hours: int | None = None,
 ) -> DataFrame:
-    """Build, solve and publish the planned runs whose case is sound, and return their capacities."""
-    network, planned = materialize_all(
-        networks.assets(definitions, tables.catalog), planned.withColumn("case_name", planned[case_column])
-    )
-    named_twice = network.groupBy("scenario", "asset").count().where("count > 1")
-    faults = stack(
-        cases.faults(definitions).selectExpr("scenario AS case_name", "rule AS reason"),
-        networks.incomplete_assets(network).selectExpr("scenario AS case_name", "'incomplete_asset' AS reason"),
-        named_twice.selectExpr("scenario AS case_name", "'asset_name_taken' AS reason"),
-    ).distinct()
-    runs = materialize(planned.join(faults, "case_name", "left_anti"))
-    assets = (
-        runs.select("run_id", "case_name", "pinned_asset", "pinned_mw")
-        .join(network.withColumnRenamed("scenario", "case_name"), "case_name")
-        .withColumns(
-            formulas(
-                p_nom_min="CASE WHEN asset = pinned_asset THEN pinned_mw WHEN extendable THEN 0 ELSE p_nom_max END",
-                p_nom_max="if(asset = pinned_asset, pinned_mw, p_nom_max)",
-            )
-        )
-    )
-    solution = materialize(expansion.optimize(runs, assets, tables.demand, tables.factors))
-    solved = materialize(expansion.solved_runs(runs, solution))
-    skipped = stack(
-        planned.join(faults, "case_name").select(*SCENARIO_YEAR, "reason"),
-        expansion.unsolved_runs(runs, solved),
-        *(refused or []),
-    )
+    """Build, solve and publish the planned runs that are sound, and return their capacities."""
+    network = materialize(networks.assets(definitions, tables.catalog))
+    checked = materialize(networks.with_faults(planned, definitions, network))
+    runs = checked.where("size(faults) = 0")
+    assets = materialize(networks.bounded_assets(runs, network))
+    if synthetic_hours is None:
+        hours = market.market_hours(cases.planned_series(runs), tables.demand, tables.factors)
+    else:
+        hours = market.synthetic_hours(runs, synthetic_hours)
+
+    solution = materialize(expansion.optimize(runs, assets, hours))
+    runs = materialize(expansion.with_objective(runs, solution))
+    solved = runs.where("objective_eur IS NOT NULL")
     results = expansion.result_tables(solved, assets, solution)
-    publish_study(output, solved, skipped, solver="interior_point", **results)
+    faulty = checked.selectExpr(*SCENARIO_YEAR, "explode(faults) AS reason")
+    publish_study(output, solved, stack(faulty, expansion.unsolved_runs(runs), *refused), "interior_point", **results)
     return results["optimal_capacities"].join(solved.select("run_id", "objective_eur"), "run_id")

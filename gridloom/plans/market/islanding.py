@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from gridloom.conventions import IS_ACTIVE, SERIES
 from gridloom.errors import refuse_none
 from gridloom.functions import formulas
-from gridloom.operators import expansion, islands, market, networks, reports
+from gridloom.operators import expansion, fixed_fleets, islands, market, reports
 from gridloom.operators.assets import ONE_WAY_EFFICIENCY
 from gridloom.operators.balance import bus_balance
-from gridloom.operators.runs import having_rows_in, latest
+from gridloom.operators.runs import having_rows_in, latest, rows_of_runs
 from gridloom.operators.stacking import stack
 from gridloom.plans.market.publishing import publish_study
 from gridloom.sources.tables import Tables
@@ -47,7 +47,7 @@ def islanding_study(
         solver="merit_order",
         optimal_capacities=_locally_named(assets, published),
         hourly_dispatch=market.dispatch(cleared, _locally_named(curves, published)),
-        hourly_prices=market.with_fleet(cleared, published).withColumnRenamed("price", "price_eur_per_mwh"),
+        hourly_prices=rows_of_runs(market.prices(cleared), published),
     )
     figures = ("hours", "lole_hours", "shed_mwh AS eens_mwh", "variable_cost_eur", "mean_price")
     totals = market.summarize(cleared).join(runs, list(SERIES))
@@ -64,17 +64,18 @@ def islanding_with_storage(
     weather_years: Sequence[int] | None = None,
     keep_older: bool = False,
 ) -> DataFrame:
-    """Run each region's latest fixed fleet alone at least cost, with its batteries scheduled under perfect foresight."""
+    """Run each region's latest fixed fleet alone at least cost, its batteries scheduled with perfect foresight."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
     runs, assets, empty = _cut_loose(tables, weather_years, keep_older, run_id=source_run_id, bus=region, period=period)
     runs = materialize(_from_latest_source(runs))
     fixed = formulas(p_nom_min=market.INSTALLED_MW, p_nom_max=market.INSTALLED_MW, efficiency=ONE_WAY_EFFICIENCY)
     assets = materialize(_locally_named(assets, runs).withColumns(fixed).drop("period", "p_nom_opt_mw"))
 
-    solution = materialize(expansion.optimize(runs, assets, tables.demand, tables.factors))
-    solved = materialize(expansion.solved_runs(runs, solution))
+    solution = materialize(expansion.optimize(runs, assets, market.market_hours(runs, tables.demand, tables.factors)))
+    runs = materialize(expansion.with_objective(runs, solution))
+    solved = runs.where("objective_eur IS NOT NULL")
     results = expansion.result_tables(solved, assets, solution)
-    publish_study(output, solved, stack(empty, expansion.unsolved_runs(runs, solved)), "interior_point", **results)
+    publish_study(output, solved, stack(empty, expansion.unsolved_runs(runs)), "interior_point", **results)
 
     totals = reports.series_totals(bus_balance(results["hourly_dispatch"], prices=results["hourly_prices"]))
     figures = ("hours", "lole_hours", "eens_mwh", "peak_shed_mw", "mean_price", "battery_mw")
@@ -91,7 +92,7 @@ def _cut_loose(
         regions = regions.where(F.col(column) == value)
     if asked:
         refuse_none(regions, f"no linked base run matches {asked}")
-    fleets = materialize(networks.region_fleets(regions.select(*SERIES), tables.capacities, keep_older))
+    fleets = materialize(fixed_fleets.region_fleets(regions.select(*SERIES), tables.capacities, keep_older))
     runs = materialize(islands.as_runs(regions, fleets))
     return runs, islands.assets(runs, fleets), islands.without_fleet(regions, fleets)
 
@@ -102,4 +103,4 @@ def _from_latest_source(runs: DataFrame) -> DataFrame:
 
 
 def _locally_named(assets: DataFrame, runs: DataFrame) -> DataFrame:
-    return assets.join(runs.select("run_id"), "run_id").withColumn("asset", F.col("local_name"))
+    return rows_of_runs(assets, runs).withColumn("asset", F.col("local_name"))

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.conventions import IS_ACTIVE, RUN_PERIOD, SCENARIO_YEAR, SERIES
-from gridloom.functions import formulas, named
-from gridloom.functions.finance import period_weight
-from gridloom.operators import cases, coupling, market, networks
-from gridloom.operators.runs import base_runs, having_rows_in, latest
+from gridloom.conventions import SCENARIO_YEAR, SERIES
+from gridloom.operators import cases, coupling, forced, market
+from gridloom.operators.runs import base_runs, having_rows_in, latest, rows_of_runs
 from gridloom.operators.stacking import stack
 from gridloom.plans.market.publishing import publish_study
 from gridloom.sources.tables import Tables
@@ -31,7 +29,7 @@ def scenario_dispatch_sweep(
     planned = materialize(cases.planned_runs(chosen).join(fleets, "scenario", "left"))
 
     fleet_assets = tables.capacities.drop(*SCENARIO_YEAR).withColumnRenamed("run_id", "fleet_run_id")
-    capacities = planned.select("run_id", *SCENARIO_YEAR, "fleet_run_id").join(fleet_assets, "fleet_run_id")
+    capacities = planned.select("run_id", "fleet_run_id").join(fleet_assets, "fleet_run_id")
     series = cases.planned_series(planned.where("fleet_run_id IS NOT NULL"))
     curves = market.supply_curves(market.in_service(series, capacities))
     cleared = materialize(market.clear(market.market_hours(series, tables.demand, tables.factors), curves))
@@ -48,9 +46,9 @@ def scenario_dispatch_sweep(
         runs,
         skipped,
         solver="merit_order",
-        optimal_capacities=capacities.join(runs, "run_id", "left_semi"),
+        optimal_capacities=rows_of_runs(capacities, runs),
         hourly_dispatch=market.dispatch(cleared, curves),
-        hourly_prices=market.with_fleet(cleared, series).withColumnRenamed("price", "price_eur_per_mwh"),
+        hourly_prices=rows_of_runs(market.prices(cleared), runs),
     )
     totals = market.summarize(cleared)
     return totals.join(planned, "run_id").select(*cases.CASE_SERIES, "fleet_run_id", *totals.drop(*SERIES).columns)
@@ -68,48 +66,28 @@ def forced_build_study(
     """Force more capacity into each two-region base run, clear it again with the rest fixed, and value the change.
 
     The region defaults to each run's first. Runs that lack the asset, or whose limit it would exceed, are listed
-    in `skipped.parquet`.
+    in `skipped.parquet`. Where a base was rerun, all its runs are valued and the latest one's is published.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
-    requests = networks.forced_requests(coupling.two_region_runs(tables.runs), region, technology, build_year, extra_mw)
-    builds = materialize(networks.forced_builds(requests, tables.cases, tables.capacities))
-    base, forced = builds.where("status = 'ok'"), networks.forced_runs(builds)
-    forced_capacities = materialize(
-        forced.select("run_id", *SCENARIO_YEAR, "base_run_id", "forced")
-        .join(tables.capacities.drop(*SCENARIO_YEAR).withColumnRenamed("run_id", "base_run_id"), "base_run_id")
-        .withColumns(formulas(p_nom_opt_mw="p_nom_opt_mw + if(asset = forced.asset, forced.extra_mw, 0)"))
+    requests = forced.requests(coupling.two_region_runs(tables.runs), region, technology, build_year, extra_mw)
+    builds = materialize(forced.check_requests(requests, tables.cases, tables.capacities))
+    forced_runs = forced.as_runs(builds)
+    fleets, published = materialize_all(
+        forced.enlarged_fleets(forced_runs, tables.capacities), latest(forced_runs, order=["run_at", "base_run_id"])
     )
 
-    both = stack(base, forced).select("run_id", *SCENARIO_YEAR, "regions", "period_weights", "bus_a", "link_mw")
-    curves = materialize(coupling.pooled_curves(both, stack(tables.capacities, forced_capacities)))
-    coupled, runs = materialize_all(
-        coupling.couple(coupling.paired_hours(both, tables.demand, tables.factors), curves),
-        latest(forced, order=["run_at", "base_run_id"]),
-    )
-    published = runs.select("run_id")
+    pair = ("run_id", *SCENARIO_YEAR, "regions", "period_weights", "bus_a", "link_mw")
+    both = builds.where("status = 'ok'").select(*pair).union(forced_runs.select(*pair))
+    curves = materialize(coupling.pooled_curves(both, stack(tables.capacities, fleets)))
+    coupled = materialize(coupling.couple(coupling.paired_hours(both, tables.demand, tables.factors), curves))
     publish_study(
         output,
-        runs,
-        networks.refused_builds(builds),
+        published,
+        forced.refusals(builds),
         solver="market_coupling",
-        optimal_capacities=forced_capacities.join(published, "run_id"),
-        hourly_dispatch=coupling.dispatch(coupled, curves.join(published, "run_id")),
-        hourly_prices=coupling.bus_prices(coupled, runs),
-        hourly_flows=coupling.link_flows(coupled, runs),
-    )
-
-    totals = coupled.groupBy(*RUN_PERIOD).agg(*named(shed_mwh="sum(shed_a_mw + shed_b_mw)", cost_eur="sum(cost_eur)"))
-    return (
-        forced.join(forced_capacities.drop("base_run_id"), ["run_id", "asset"])
-        .join(totals, "run_id")
-        .join(totals.toDF("base_run_id", "period", "base_shed_mwh", "base_cost_eur"), ["base_run_id", "period"])
-        .selectExpr(
-            "base_run_id AS run_id",
-            "period",
-            "forced_scenario",
-            "shed_mwh - base_shed_mwh AS delta_shed_mwh",
-            "cost_eur - base_cost_eur AS delta_variable_cost_eur",
-            f"if({IS_ACTIVE}, extra_mw * capital_cost, 0) AS delta_capital_cost_eur",
-            f"(0 - delta_variable_cost_eur - delta_capital_cost_eur) * {period_weight()} AS sew_eur",
-        )
+        optimal_capacities=rows_of_runs(fleets, published),
+        hourly_dispatch=coupling.dispatch(coupled, rows_of_runs(curves, published)),
+        hourly_prices=coupling.bus_prices(coupled, published),
+        hourly_flows=coupling.link_flows(coupled, published),
     )
+    return forced.short_run_value(forced_runs, fleets, coupled)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.conventions import BUS_HOUR
 from gridloom.operators import learning
+from gridloom.operators.predictors import Sources, predictors, with_predictors
 from gridloom.sources.sinks import write_table
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, output_or_new
@@ -21,7 +22,8 @@ from gridloom.workspace import materialize, output_or_new
 def price_surrogate_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn hourly prices from solved runs, so that new fleets and weather can be screened without a solver."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "price_model")
-    return _learn(tables, learning.price_examples(tables.prices), learning.predict_prices, learning.price_quality, output)
+    examples = learning.price_examples(tables.prices)
+    return _learn(tables, examples, learning.predict_prices, learning.price_quality, output)
 
 
 def shedding_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,12 +35,12 @@ def shedding_risk_model(spark: SparkSession, data_dir: str, output: str | None =
 
 def screen_fleets(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Apply a saved price or shedding model to every bus-hour of the runs in a data folder, solved or not."""
-    hours = learning.predictors(_sources(Tables(spark, data_dir)))
+    hours = predictors(_sources(Tables(spark, data_dir)))
     return learning.score(hours, PipelineModel.load(model_dir)).select(*BUS_HOUR, "score")
 
 
-def _sources(tables: Tables) -> learning.Sources:
-    return learning.Sources(tables.runs, tables.capacities, tables.demand, tables.factors)
+def _sources(tables: Tables) -> Sources:
+    return Sources(tables.runs, tables.capacities, tables.demand, tables.factors)
 
 
 def _learn(
@@ -48,7 +50,7 @@ def _learn(
     quality: Callable[[DataFrame], DataFrame],
     output: str,
 ) -> DataFrame:
-    examples = materialize(learning.with_predictors(examples, _sources(tables)))
+    examples = materialize(with_predictors(examples, _sources(tables)))
     model_dir = f"{output}/models/{uuid.uuid4().hex}"
     scored = write_table(predict(examples, model_dir), f"{output}/scores.parquet")
     write_table(quality(scored).withColumn("model", F.lit(model_dir)), f"{output}/quality.parquet")

@@ -6,7 +6,7 @@ from gridloom.errors import refuse_any
 from gridloom.operators import cases, quality
 from gridloom.operators.runs import having_rows_in
 from gridloom.sources.case_files import parse_case_files
-from gridloom.sources.raw_files import read_files
+from gridloom.sources.deliveries import read_files
 from gridloom.sources.sinks import write_table
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize

@@ -11,19 +11,24 @@ from gridloom.workspace import output_or_new
 
 
 def model_inputs_build(
-    spark: SparkSession, data_dir: str, output: str | None = None, scenario: str | None = None, period: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scenario: str | None = None,
+    period: int | None = None,
 ) -> DataFrame:
     """Build hourly demand, wind and solar availability per bus, for all cases or for one case or period.
 
     The inputs are stored by scenario and weather year, in order of period and hour, and the store is returned.
-    Building a case or period again replaces only that part of it.
+    Building a case or period again replaces only that part of it. An unknown case or period is refused.
     """
     tables = Tables(spark, data_dir)
-    series = cases.planned_series(cases.planned_runs(cases.select(tables.cases, scenario, period=period)))
-    inputs = profiles.bus_inputs(series, tables.demand, tables.factors, CASE_SERIES).drop("zones_with_value")
+    planned = cases.planned_runs(cases.select(tables.cases, scenario, period=period))
+    inputs = profiles.bus_inputs(cases.planned_series(planned), tables.demand, tables.factors, CASE_SERIES)
     keys = [*SCENARIO_YEAR, "period"]
     store = BundleStore(spark, output_or_new(spark, output, "model_inputs"))
-    store.publish(series.select(*keys).distinct(), {"bus_inputs": inputs}, keys)
+    built = cases.planned_periods(planned).select(*keys, "regions")
+    store.publish(built, {"bus_inputs": inputs.drop("zones_with_value")}, keys, order=["period", "timestep"])
     return store.table("bus_inputs")
 
 
@@ -31,7 +36,7 @@ def system_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each case's buses to one hourly series of demand, wind and solar availability."""
     tables = Tables(spark, data_dir)
     series = cases.planned_series(cases.planned_runs(tables.cases))
-    return profiles.system_inputs(profiles.bus_inputs(series, tables.demand, tables.factors, CASE_SERIES))
+    return profiles.system_inputs(series, tables.demand, tables.factors)
 
 
 def synthetic_profiles(spark: SparkSession, data_dir: str, hours: int = HOURS_PER_YEAR) -> DataFrame:

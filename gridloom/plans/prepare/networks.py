@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.conventions import SERIES
-from gridloom.operators import costs, networks
+from gridloom.operators import costs, fixed_fleets, forced, networks
 from gridloom.operators.costs import COST_KEY
 from gridloom.sources.sinks import write_table, write_tables
 from gridloom.sources.tables import Tables
@@ -23,7 +23,7 @@ def technology_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def fallback_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give built-in costs to every case whose catalogue edition is missing or incomplete."""
     tables = Tables(spark, data_dir)
-    return costs.fallback_costs(tables.cases, tables.catalog).select(*COST_KEY, *costs.FALLBACK_COSTS, "in_catalog")
+    return costs.fallback_costs(tables.cases, tables.catalog).select(*COST_KEY, *costs.FALLBACK_COLUMNS, "in_catalog")
 
 
 def battery_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ def network_assets_build(spark: SparkSession, data_dir: str, output: str | None
 def fixed_fleet_assets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pin each region's new build onto a one-bus network, and write the usable fleets as `fixed_assets`."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "fixed_fleets")
-    fleets = materialize(networks.fixed_fleets(tables.runs, tables.cases, tables.capacities))
-    write_table(networks.pinned_networks(fleets, tables.capacities), f"{output}/fixed_assets.parquet")
+    fleets = materialize(fixed_fleets.match_to_networks(tables.runs, tables.cases, tables.capacities))
+    write_table(fixed_fleets.pinned_networks(fleets, tables.capacities), f"{output}/fixed_assets.parquet")
     return fleets.select(*SERIES, "asset", "p_nom_mw", "status", "usable")
 
 
@@ -60,7 +60,6 @@ def forced_capacity_bounds(
 ) -> DataFrame:
     """Prepare forced-build variants of every base run, region and build year: bounds, names and refusals."""
     tables = Tables(spark, data_dir)
-    requests = networks.forced_variants(tables.runs, technology, extras_mw)
-    return networks.forced_builds(requests, tables.cases, tables.capacities).select(
-        "run_id", "bus", "build_year", "extra_mw", "asset", "forced_scenario", "base_mw", "p_nom_min", "p_nom_max", "status"
-    )
+    builds = forced.check_requests(forced.variants(tables.runs, technology, extras_mw), tables.cases, tables.capacities)
+    variant = ("run_id", "bus", "build_year", "extra_mw")
+    return builds.select(*variant, "asset", "forced_scenario", "base_mw", "p_nom_min", "p_nom_max", "status")

@@ -4,13 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.conventions import SCENARIO_YEAR
+from gridloom.conventions import RUN_PERIOD, SCENARIO_YEAR
 from gridloom.errors import refuse_none
-from gridloom.functions import formulas, named, total
-from gridloom.functions.naming import folder_name
+from gridloom.functions import named, total
 from gridloom.operators import documents
-from gridloom.operators.runs import having_rows_in, latest
-from gridloom.operators.skew import salted_join
+from gridloom.operators.runs import having_rows_in, latest, rows_of_runs, with_missing_tables
 from gridloom.operators.stacking import stack
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.sinks import write_documents, write_table
@@ -34,12 +32,7 @@ def result_store_publish(spark: SparkSession, data_dir: str, output: str | None
     """
     tables = Tables(spark, data_dir)
     store = BundleStore(spark, output_or_new(spark, output, "results"))
-    present = stack(*(tables.read(name).selectExpr("run_id", f"'{name}' AS name").distinct() for name in _REQUIRED))
-    runs = materialize(
-        tables.runs.join(present.groupBy("run_id").agg(*named(found="collect_list(name)")), "run_id", "left").selectExpr(
-            *tables.runs.columns, f"array_except(array{_REQUIRED}, coalesce(found, array())) AS missing_tables"
-        )
-    )
+    runs = materialize(with_missing_tables(tables.runs, {name: tables.read(name) for name in _REQUIRED}))
     complete = runs.where("size(missing_tables) = 0")
     incomplete = runs.where("size(missing_tables) > 0").select("run_id", *SCENARIO_YEAR, "missing_tables")
     run_together(
@@ -47,43 +40,46 @@ def result_store_publish(spark: SparkSession, data_dir: str, output: str | None
         partial(_publish_newer, tables, latest(complete), store),
         partial(write_table, incomplete, f"{store.root}/incomplete_runs.parquet"),
     )
-
-    stored = (store.table(name).selectExpr("*", f"true AS {count}") for name, count in _ROW_COUNTS.items())
-    contents = (
-        stack(*stored)
-        .groupBy(*SCENARIO_YEAR, "run_id")
-        .agg(*named(**{count: f"count({count})" for count in _ROW_COUNTS.values()}, dispatch_mwh=total("dispatch_mw")))
-    )
-    replaced = complete.join(store.catalog(), "run_id", "left_anti").groupBy(*SCENARIO_YEAR).count()
-    return contents.join(replaced, list(SCENARIO_YEAR), "left").selectExpr(
-        *SCENARIO_YEAR, "run_id", "coalesce(count, 0) AS replaced_runs", *_ROW_COUNTS.values(), "dispatch_mwh"
-    )
+    return _contents(store, complete)
 
 
-def dashboard_report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dashboard_report_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, documents_per_file: int | None = None
+) -> DataFrame:
     """Write a JSON document of report data for every latest complete run, and return the summaries in them.
 
-    `data_dir` may be a result store. Documents lie in `{output}/weather=…/name=…/`, and replace earlier ones.
+    `data_dir` may be a result store. The documents replace earlier ones in the folder `output`. Each is one line,
+    so that a large ensemble makes few files; `documents_per_file=1` gives every run a file of its own.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "reports")
     runs = materialize(latest(having_rows_in(tables.runs, tables.capacities, tables.dispatch, tables.prices)))
     refuse_none(runs, f"no run in {data_dir} has capacities, dispatch and prices")
-    balance = materialize(documents.view_balance(runs, tables.dispatch, tables.prices, tables.flows))
-    folders = formulas(weather="weather_year", name=folder_name("scenario"))
-    write_documents(documents.run_documents(runs, tables.capacities, balance).withColumns(folders), output, list(folders))
+    tables = tables.narrowed_to(runs)
+    reported = documents.period_reports(documents.view_balance(runs, tables.dispatch, tables.prices, tables.flows))
+    periods = tables.dispatch.select(*RUN_PERIOD).distinct()
+    write_documents(documents.run_documents(runs, tables.capacities, periods, reported), output, documents_per_file)
     return documents.summaries(spark.read.schema(documents.SUMMARY_SCHEMA).json(output))
 
 
 def _publish_newer(tables: Tables, candidates: DataFrame, store: BundleStore) -> None:
     if store.exists():
         held = store.catalog().selectExpr(*SCENARIO_YEAR, "struct(run_at, run_id) AS held")
-        candidates = candidates.join(held, list(SCENARIO_YEAR), "left").where("held IS NULL OR held < struct(run_at, run_id)")
+        compared = candidates.join(held, list(SCENARIO_YEAR), "left")
+        candidates = compared.where("held IS NULL OR held < struct(run_at, run_id)")
     runs = materialize(candidates)
-    if store.exists() and runs.isEmpty():
-        return
+    if not (store.exists() and runs.isEmpty()):
+        store.publish_runs(runs, **{name: rows_of_runs(tables.read(name), runs) for name in _ROW_COUNTS})
 
-    def rows_of(name: str) -> DataFrame:
-        rows = tables.read(name).drop(*SCENARIO_YEAR)
-        return salted_join(rows, runs.select("run_id", *SCENARIO_YEAR), ["run_id"], spread_by=rows.columns[:3])
 
-    store.publish_runs(runs, **{name: rows_of(name) for name in _ROW_COUNTS})
+def _contents(store: BundleStore, complete_runs: DataFrame) -> DataFrame:
+    """What the store holds of each run, counted from its files, and how many complete runs that one stands in for."""
+    stored = (store.table(name).selectExpr("*", f"true AS {count}") for name, count in _ROW_COUNTS.items())
+    contents = (
+        stack(*stored)
+        .groupBy("run_id", *SCENARIO_YEAR)
+        .agg(*named(**{count: f"count({count})" for count in _ROW_COUNTS.values()}, dispatch_mwh=total("dispatch_mw")))
+    )
+    replaced = complete_runs.join(store.catalog(), "run_id", "left_anti").groupBy(*SCENARIO_YEAR).count()
+    return contents.join(replaced, list(SCENARIO_YEAR), "left").selectExpr(
+        *SCENARIO_YEAR, "run_id", "coalesce(count, 0) AS replaced_runs", *_ROW_COUNTS.values(), "dispatch_mwh"
+    )

@@ -10,7 +10,7 @@ from gridloom.sources.tables import Tables
 def built_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum new capacity by build year and carrier, for the whole system and, where there are several, each bus."""
     capacities = Tables(spark, data_dir).capacities
-    return assets.built_capacity(assets.in_views(capacities, assets.buses_of_networks(capacities)))
+    return assets.built_capacity(assets.in_views(capacities, assets.runs_with_several_buses(capacities)))
 
 
 def unit_capex_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def active_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.active_capacity(tables.dispatch.select(*SERIES).distinct(), tables.capacities)
 
 
+def capacity_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the capacity in service by carrier, with each carrier's share of the fleet, to show how the mix shifts."""
+    return assets.capacity_stack(active_capacity(spark, data_dir))
+
+
 def asset_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each asset earns back its capital cost from market revenue."""
     tables = Tables(spark, data_dir)

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.operators import quality
+from gridloom.operators import audits
 from gridloom.sources.tables import Tables
 
 
 def result_bundle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every run for missing tables, holes in prices and flows, and dispatch beyond installed capacity."""
     tables = Tables(spark, data_dir)
-    return quality.audit_bundles(tables.runs, tables.capacities, tables.dispatch, tables.prices, tables.flows)
+    return audits.audit_bundles(tables.runs, tables.capacities, tables.dispatch, tables.prices, tables.flows)
 
 
 def energy_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, hour by hour, that each run's dispatch and trade meet the demand now in the profile store."""
     tables = Tables(spark, data_dir)
-    return quality.audit_energy_balance(tables.runs, tables.dispatch, tables.flows, tables.demand)
+    return audits.audit_energy_balance(tables.runs, tables.dispatch, tables.flows, tables.demand)

@@ -1,4 +1,4 @@
-"""Hour-by-hour views of solved runs: balances, duration curves and weeks."""
+"""Hour-by-hour views of solved runs. With `whole_system`, all buses of a run count as one."""
 
 from collections.abc import Sequence
 
@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.conventions import BUS_HOUR, CARRIERS, RUN_HOUR, SERIES
 from gridloom.operators import curves, weeks
-from gridloom.operators.balance import bus_balance, system_balance
+from gridloom.operators.balance import as_system, bus_balance, system_balance
+from gridloom.plans.reports.views import balance_of
 from gridloom.sources.tables import Tables
 
 
 def hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly supply balance of every bus: demand, a column per carrier, trade and price."""
     tables = Tables(spark, data_dir)
-    return bus_balance(tables.dispatch, tables.flows, tables.prices).select(
-        *BUS_HOUR, "demand", *CARRIERS, "interconnector_import", "interconnector_export", "price"
-    )
+    balance = bus_balance(tables.dispatch, tables.flows, tables.prices)
+    return balance.select(*BUS_HOUR, "demand", *CARRIERS, "interconnector_import", "interconnector_export", "price")
 
 
 def system_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,39 +25,48 @@ def system_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.select(*RUN_HOUR, "demand", *CARRIERS, "price_bus", "price")
 
 
-def price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_duration_curve(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
     """Rank all hours of each run, bus and period by price, with their demand."""
-    return curves.by_price(hourly_balance(spark, data_dir)).select(*SERIES, "hour_rank", "timestep", "price", "demand")
+    balance = balance_of(Tables(spark, data_dir), whole_system)
+    return curves.by_price(balance).select(*SERIES, "hour_rank", "timestep", "price", "demand")
 
 
-def price_duration_thinned(spark: SparkSession, data_dir: str, step: int = curves.PLOT_STEP_HOURS) -> DataFrame:
+def price_duration_thinned(
+    spark: SparkSession, data_dir: str, step: int = curves.PLOT_STEP_HOURS, whole_system: bool = False
+) -> DataFrame:
     """Thin each price duration curve and cap it at the dearest gas cost, for plotting."""
     tables = Tables(spark, data_dir)
-    return curves.for_plotting(bus_balance(tables.dispatch, prices=tables.prices), tables.capacities, step)
+    capacities = as_system(tables.capacities) if whole_system else tables.capacities
+    return curves.for_plotting(balance_of(tables, whole_system, trade=False), capacities, step)
 
 
-def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_duration_curve(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
     """Rank all hours of each run, bus and period by demand, with gas output and shedding alongside."""
-    tables = Tables(spark, data_dir)
-    return curves.by_demand(bus_balance(tables.dispatch, tables.flows)).selectExpr(
+    return curves.by_demand(balance_of(Tables(spark, data_dir), whole_system, priced=False)).selectExpr(
         *SERIES, "hour_rank", "timestep", "demand", "gas + gas_turbine_cc AS gas_mw", "load_shedding AS shed_mw"
     )
 
 
-def shedding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def shedding_episodes(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
     """Find every unbroken spell of load shedding, with its length, energy and peak."""
-    return weeks.shedding_episodes(bus_balance(Tables(spark, data_dir).dispatch))
+    return weeks.shedding_episodes(balance_of(Tables(spark, data_dir), whole_system, trade=False, priced=False))
 
 
-def week_presets(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_presets(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
     """Cut a winter week, a summer week and the worst shedding week out of every hourly series."""
-    balance = hourly_balance(spark, data_dir).select(*BUS_HOUR, "demand", "load_shedding", "price")
-    return weeks.preset_weeks(balance).select(*SERIES, "preset", "timestep", "label", "demand", "load_shedding", "price")
+    shown = ("demand", "load_shedding", "price")
+    balance = balance_of(Tables(spark, data_dir), whole_system).select(*BUS_HOUR, *shown)
+    return weeks.preset_weeks(balance).select(*SERIES, "preset", "timestep", "label", *shown)
 
 
 def week_dispatch_stack(
-    spark: SparkSession, data_dir: str, month: int = 1, day: int = 15, order: Sequence[str] = weeks.STACK_ORDER
+    spark: SparkSession,
+    data_dir: str,
+    month: int = 1,
+    day: int = 15,
+    order: Sequence[str] = weeks.STACK_ORDER,
+    whole_system: bool = False,
 ) -> DataFrame:
     """Stack the active carriers of the week from a date, supply upwards and charging and exports downwards."""
-    tables = Tables(spark, data_dir)
-    return weeks.dispatch_stack(weeks.week_from(bus_balance(tables.dispatch, tables.flows), month, day), order)
+    balance = balance_of(Tables(spark, data_dir), whole_system, priced=False)
+    return weeks.dispatch_stack(weeks.week_from(balance, month, day), order)

@@ -1,40 +1,43 @@
-"""Figures per run, bus and period."""
+"""Figures per run, bus and period. With `whole_system`, all buses of a run count as one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.conventions import SERIES
 from gridloom.operators import reports
-from gridloom.operators.balance import bus_balance
+from gridloom.operators.balance import as_system, bus_balance
+from gridloom.plans.reports.views import balance_of
 from gridloom.sources.tables import Tables
 
 
-def adequacy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def adequacy_report(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
     """Report security of supply: demand, hours with shedding (LOLE) and unserved energy (EENS)."""
-    tables = Tables(spark, data_dir)
-    return reports.series_totals(bus_balance(tables.dispatch, tables.flows)).select(*SERIES, *reports.ADEQUACY)
+    balance = balance_of(Tables(spark, data_dir), whole_system, priced=False)
+    return reports.series_totals(balance).select(*SERIES, *reports.ADEQUACY)
 
 
-def scarcity_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def scarcity_pricing(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
     """Show how much shortage hours lift the average price, and what the lost load is worth."""
     tables = Tables(spark, data_dir)
-    totals = reports.series_totals(bus_balance(tables.dispatch, prices=tables.prices))
-    return reports.with_lost_load_value(totals, tables.capacities).select(*SERIES, *reports.SCARCITY)
+    totals = reports.series_totals(balance_of(tables, whole_system, trade=False))
+    capacities = as_system(tables.capacities) if whole_system else tables.capacities
+    return reports.with_lost_load_value(totals, capacities).select(*SERIES, *reports.SCARCITY)
 
 
-def capture_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_prices(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
     """Compute the price that each technology earns and that demand pays, and their capture rates."""
-    tables = Tables(spark, data_dir)
-    totals = reports.series_totals(bus_balance(tables.dispatch, tables.flows, tables.prices))
-    return totals.selectExpr(*SERIES, "inline(capture)")
+    balance = balance_of(Tables(spark, data_dir), whole_system)
+    return reports.series_totals(balance).selectExpr(*SERIES, "inline(capture)")
 
 
-def generation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def generation_shares(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
     """Give the energy mix, shedding included and imports not."""
-    return reports.series_totals(bus_balance(Tables(spark, data_dir).dispatch)).selectExpr(*SERIES, "inline(shares)")
+    balance = balance_of(Tables(spark, data_dir), whole_system, trade=False, priced=False)
+    return reports.series_totals(balance).selectExpr(*SERIES, "inline(shares)")
 
 
 def trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report imports, exports and interconnector utilisation. Transit cancels out within each hour."""
     tables = Tables(spark, data_dir)
     totals = reports.series_totals(bus_balance(tables.dispatch, tables.flows))
-    return reports.with_utilisation(totals, reports.link_capacities(tables.runs)).select(*SERIES, "hours", *reports.TRADE)
+    utilised = reports.with_utilisation(totals, reports.link_capacities(tables.runs))
+    return utilised.select(*SERIES, "hours", *reports.TRADE)

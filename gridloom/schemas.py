@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Schema = Mapping[str, str]
 
@@ -142,3 +142,13 @@ def conform(frame: DataFrame, schema: Schema) -> DataFrame:
     return frame.selectExpr(
         *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in schema.items())
     )
+
+
+def empty(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A table of the schema without rows."""
+    return conform(spark.range(0).limit(0), schema)
+
+
+def finest_key(results: DataFrame) -> str:
+    """The column by which one run's rows of a result table are best spread over tasks."""
+    return "timestep" if "timestep" in results.columns else "asset"

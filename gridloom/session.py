@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Jobs share many plan fragments. With one class loader and a larger cache, each is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan anew after every stage, which the short form makes cheap.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

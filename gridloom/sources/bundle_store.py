@@ -26,11 +26,11 @@ from gridloom.workspace import run_together
 # Up to this many bundles, each scenario gets a folder of its own. Larger publications would drown in tiny
 # files, so there scenarios share folders, sorted such that Parquet statistics still find each one.
 OWN_FOLDER_BUNDLES = 128
-BUNDLES_PER_SHARED_FOLDER = 2000
+BUNDLES_PER_SHARED_FOLDER = 10_000
 
+_CATALOG = "catalog"
 _FOLDERS = ("scenario_folder", "weather_year")
 _FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_ROW_ORDER = ("scenario", "period", "timestep")
 
 
 class BundleStore:
@@ -41,36 +41,41 @@ class BundleStore:
         self.root = str(root).rstrip("/")
 
     def exists(self) -> bool:
+        """Whether anything has been published."""
         return Manifest.latest(self.spark, self.root).number > 0
 
-    def publish(self, catalog: DataFrame, tables: Mapping[str, DataFrame], keys: Sequence[str] = SCENARIO_YEAR) -> None:
-        """Add or replace the bundles that `catalog` lists, one row each, with their rows in `tables`."""
+    def publish(
+        self,
+        catalog: DataFrame,
+        tables: Mapping[str, DataFrame],
+        keys: Sequence[str] = SCENARIO_YEAR,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Add or replace the bundles that `catalog` lists, one row each, with their rows in `tables`.
+
+        Within a file, the rows of a scenario lie together, sorted by `order`.
+        """
         manifest = Manifest.latest(self.spark, self.root)
-        layout = {
-            "keys": list(keys),
-            "schemas": {name: dict(frame.dtypes) for name, frame in {"catalog": catalog, **tables}.items()},
-        }
-        if manifest.content.get("layout", layout) != layout:
+        held = {"keys": list(keys), "schemas": {}, "publications": {}, **manifest.content}
+        offered = {name: dict(frame.dtypes) for name, frame in {_CATALOG: catalog, **tables}.items()}
+        if held["keys"] != list(keys) or held["schemas"] | offered != offered | held["schemas"]:
             raise InputError(f"the store at {self.root} holds bundles with other keys or tables")
 
         publication = manifest.new_version()
-        catalog.write.option("timestampNTZFormat", _FULL_PRECISION).json(self._folder("catalog", publication))
-        scenario_folder = _scenario_folder(self.spark.read.text(self._folder("catalog", publication)).count())
+        write_rows = partial(_write_rows, scenario_folder=_scenario_folder(catalog.count()), order=order)
         run_together(
             self.spark,
-            *(partial(_write, rows, scenario_folder, self._folder(name, publication)) for name, rows in tables.items()),
+            partial(_write_catalog, catalog, self._folder(_CATALOG, publication)),
+            *(partial(write_rows, rows, self._folder(name, publication)) for name, rows in tables.items()),
         )
-        manifest.commit({"layout": layout, "publications": [*manifest.content.get("publications", []), publication]})
+        publications = {**held["publications"], publication: list(offered)}
+        manifest.commit({**held, "schemas": held["schemas"] | offered, "publications": publications})
 
     def publish_runs(self, runs: DataFrame, keys: Sequence[str] = SCENARIO_YEAR, **results: DataFrame) -> None:
-        """Publish model runs with their result tables, given by name. A table that is left out is empty."""
+        """Publish model runs with their result tables, given by name. A table that is left out reads as empty."""
         own_keys = {key: schemas.RUN_METADATA[key] for key in keys}
-        tables = {**dict.fromkeys(schemas.RESULT_TABLES, self.spark.range(0)), **results}
-        self.publish(
-            schemas.conform(runs, schemas.RUN_METADATA),
-            {name: schemas.conform(rows, {**schemas.RESULT_TABLES[name], **own_keys}) for name, rows in tables.items()},
-            keys,
-        )
+        tables = {name: schemas.conform(rows, schemas.RESULT_TABLES[name] | own_keys) for name, rows in results.items()}
+        self.publish(schemas.conform(runs, schemas.RUN_METADATA), tables, keys)
 
     def catalog(self) -> DataFrame:
         """The metadata of every bundle, as last published."""
@@ -79,12 +84,14 @@ class BundleStore:
     def table(self, name: str) -> DataFrame:
         """The rows of every bundle, as last published."""
         content = self._content()
+        if name not in content["schemas"]:
+            return schemas.empty(self.spark, schemas.RESULT_TABLES[name])
         rows = self._scan(content, name, "parquet")
         if len(content["publications"]) > 1:
-            keys = ["publication", *content["layout"]["keys"]]
+            keys = ["publication", *content["keys"]]
             replaced = self._history(content).where("replaced").select(*keys)
-            rows = salted_join(rows, replaced, keys, spread_by=rows.columns, how="left_anti")
-        return rows.select(*content["layout"]["schemas"][name])
+            rows = salted_join(rows, replaced, keys, spread_by=[schemas.finest_key(rows)], how="left_anti")
+        return rows.select(*content["schemas"][name])
 
     def _content(self) -> dict:
         content = Manifest.latest(self.spark, self.root).content
@@ -93,12 +100,12 @@ class BundleStore:
         return content
 
     def _history(self, content: dict) -> DataFrame:
-        latest = F.max("publication").over(Window.partitionBy(*content["layout"]["keys"]))
-        return self._scan(content, "catalog", "json").withColumn("replaced", F.col("publication") < latest)
+        latest = F.max("publication").over(Window.partitionBy(*content["keys"]))
+        return self._scan(content, _CATALOG, "json").withColumn("replaced", F.col("publication") < latest)
 
     def _scan(self, content: dict, name: str, file_format: str) -> DataFrame:
-        schema = schemas.ddl({**content["layout"]["schemas"][name], "publication": "string"})
-        folders = [self._folder(name, publication) for publication in content["publications"]]
+        schema = schemas.ddl({**content["schemas"][name], "publication": "string"})
+        folders = [self._folder(name, version) for version, names in content["publications"].items() if name in names]
         return self.spark.read.load(folders, format=file_format, schema=schema, basePath=f"{self.root}/{name}")
 
     def _folder(self, name: str, publication: str) -> str:
@@ -111,13 +118,16 @@ def _scenario_folder(bundles: int) -> str:
     return f"concat('shared-', pmod(xxhash64(scenario), {math.ceil(bundles / BUNDLES_PER_SHARED_FOLDER)}))"
 
 
-def _write(rows: DataFrame, scenario_folder: str, folder: str) -> None:
+def _write_catalog(catalog: DataFrame, folder: str) -> None:
+    catalog.write.option("timestampNTZFormat", _FULL_PRECISION).json(folder)
+
+
+def _write_rows(rows: DataFrame, folder: str, scenario_folder: str, order: Sequence[str]) -> None:
     """Rebalancing gives each folder few files, yet splits a scenario that is too large for one task."""
-    order = [name for name in _ROW_ORDER if name in rows.columns]
     (
         rows.withColumn("scenario_folder", F.expr(scenario_folder))
         .hint("rebalance", *_FOLDERS)
-        .sortWithinPartitions(*_FOLDERS, *order)
+        .sortWithinPartitions(*_FOLDERS, "scenario", *order)
         .write.partitionBy(*_FOLDERS)
         .parquet(folder)
     )

@@ -16,6 +16,8 @@ ship_module(__name__)
 
 _ZONES = "demand_zones: array<string>, capacity_factor_zone: string"
 _BY_NAME = "map<string, double>"
+
+# The keys of a case file.
 _SETTINGS = {
     "investment_periods": "array<int>",
     "climate_years": "array<smallint>",
@@ -61,7 +63,9 @@ def parse_case_files(files: DataFrame, edition: str | None = None) -> DataFrame:
                 voll="load_shedding.variable_cost_eur_per_mwh",
                 shedding_max_mw="load_shedding.max_capacity_mw",
                 capacity_limits="map_entries(capacity_limits_mw)",
-                batteries=_as_list("battery_technologies", "duration_hours", "round_trip_efficiency", "investable_periods"),
+                batteries=_as_list(
+                    "battery_technologies", "duration_hours", "round_trip_efficiency", "investable_periods"
+                ),
             ),
         )
     )

@@ -16,9 +16,11 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether there is a folder at the path."""
         return self._files.isDirectory(self._path)
 
     def absolute_path(self) -> str:
@@ -32,6 +34,7 @@ class Location:
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in matches)
 
     def read_text(self) -> str:
+        """The content of a small text file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

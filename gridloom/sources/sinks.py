@@ -1,6 +1,6 @@
-"""Plain table outputs, as Parquet or CSV."""
+"""Plain outputs: tables as Parquet or CSV, and documents as JSON."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,10 @@ def write_tables(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     return run_together(spark, *(partial(write_table, table, path) for path, table in tables.items()))
 
 
-def write_documents(documents: DataFrame, folder: str, folder_columns: Sequence[str]) -> None:
-    """Write each row as a JSON file in a folder of its own, in place of earlier documents."""
+def write_documents(documents: DataFrame, folder: str, per_file: int | None = None) -> None:
+    """Write each row as a JSON document on a line of its own, in place of earlier documents."""
     require_replaceable(documents.sparkSession, folder)
-    documents.write.save(folder, "json", "overwrite", list(folder_columns), partitionOverwriteMode="static")
+    documents.write.save(folder, "json", "overwrite", maxRecordsPerFile=per_file or 0)
 
 
 def _is_table_part(name: str) -> bool:

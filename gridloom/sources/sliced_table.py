@@ -20,6 +20,9 @@ from gridloom.sources.filesystem import Location, Manifest
 # A column to divide by is expected to have about this many values, as weather years do.
 _VALUES_PER_DIVISION = 32
 
+# A slice that has grown to this many versions is rewritten as one by the next append.
+MOST_VERSIONS = 16
+
 
 @dataclass(frozen=True)
 class SlicedTable:
@@ -36,9 +39,11 @@ class SlicedTable:
     buckets: int | None = None
 
     def exists(self) -> bool:
+        """Whether the table was ever written."""
         return self._manifest().number > 0
 
     def bucket_count(self) -> int:
+        """The number of buckets that the table has, or will get."""
         divisions = _VALUES_PER_DIVISION ** len(self.divide_by)
         by_cores = math.ceil(self.spark.sparkContext.defaultParallelism / divisions)
         return self._manifest().content.get("buckets") or self.buckets or by_cores
@@ -47,22 +52,26 @@ class SlicedTable:
         """Whether this batch of a stream was already applied, as it may be when a restart replays it."""
         return batch_id <= self._manifest().content.get("batch_id", -1)
 
+    def slices(self) -> dict[str, list[str]]:
+        """The stored slices, each with the versions that hold its rows."""
+        return self._manifest().content.get("slices", {})
+
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The stored slices into which the given rows fall: at most one name per bucket and division."""
-        manifest = self._manifest()
-        if not manifest.content.get("slices"):
+        stored = self.slices()
+        if not stored:
             return []
         touched = self._bucketed(rows).select(*self._folders).distinct().collect()
         names = ("/".join(f"{column}={row[column]}" for column in self._folders) for row in touched)
-        return sorted(name for name in names if name in manifest.content["slices"])
+        return sorted(name for name in names if name in stored)
 
     def read(self, slices: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some slices, as they are now. Later writes do not change the returned frame."""
-        stored = self._manifest().content.get("slices", {})
+        stored = self.slices()
         wanted = stored if slices is None else slices
         paths = [f"{self.root}/version={version}/{name}" for name in wanted for version in stored.get(name, [])]
         if not paths:
-            return schemas.conform(self.spark.range(0).limit(0), self.schema)
+            return schemas.empty(self.spark, self.schema)
         reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.root)
         return reader.parquet(*paths).select(*self.schema)
 
@@ -75,15 +84,17 @@ class SlicedTable:
         bucketed.hint("rebalance", *self._folders).write.partitionBy(*self._folders).parquet(folder)
 
         written = Location(self.spark, folder).find("/".join(f"{column}=*" for column in self._folders))
-        dropped = set(slices)
-        stored = {name: versions for name, versions in manifest.content.get("slices", {}).items() if name not in dropped}
+        held, dropped = manifest.content.get("slices", {}), set(slices)
+        stored = {name: versions for name, versions in held.items() if name not in dropped}
         stored.update({name: [*stored.get(name, []), version] for name in written})
         progress = {} if batch_id is None else {"batch_id": batch_id}
         manifest.commit({**manifest.content, **progress, "buckets": self.bucket_count(), "slices": stored})
         return written
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> list[str]:
-        return self.replace([], rows, batch_id)
+        """Add rows. So that a long stream leaves few files, the slices with the most versions are compacted too."""
+        crowded = [name for name, versions in self.slices().items() if len(versions) >= MOST_VERSIONS]
+        return self.replace(crowded, self.read(crowded).unionByName(schemas.conform(rows, self.schema)), batch_id)
 
     def merge(
         self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -95,7 +106,7 @@ class SlicedTable:
 
     def unused_folders(self) -> list[str]:
         """Version folders that the table no longer needs. They can be removed once no job reads or writes it."""
-        used = {version for versions in self._manifest().content.get("slices", {}).values() for version in versions}
+        used = {version for versions in self.slices().values() for version in versions}
         found = Location(self.spark, self.root).find("version=*")
         return [f"{self.root}/{name}" for name in found if name.removeprefix("version=") not in used]
 

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom import schemas
+from gridloom.operators.skew import narrowed
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.filesystem import Location
 from gridloom.sources.sliced_table import SlicedTable
@@ -29,9 +30,6 @@ class Tables:
     place of the table from which it was seeded.
     """
 
-    file_lines = _table("file_lines")
-    workbooks = _table("workbooks")
-    sheet_cells = _table("sheet_cells")
     factors = _table("capacity_factors")
     demand = _table("demand_profiles")
     catalog = _table("tech_catalog")
@@ -46,7 +44,12 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds `{name}.parquet`."""
+        return Location(self.spark, self._path(name)).exists()
+
     def read(self, name: str) -> DataFrame:
+        """One of `schemas.TABLES`, as it is now."""
         schema = schemas.TABLES[name]
         if name == "model_runs" and self._store:
             return schemas.conform(self._store.catalog(), schema)
@@ -56,6 +59,14 @@ class Tables:
             return store.read()
         return self.spark.read.schema(schemas.ddl(schema)).parquet(self._path(name))
 
+    def narrowed_to(self, runs: DataFrame) -> "Tables":
+        """The same tables for a job that needs the results of these runs only. Other runs' rows may be left out."""
+        view = Tables(self.spark, self.folder)
+        view.capacities, view.dispatch, view.prices, view.flows = narrowed(
+            [self.capacities, self.dispatch, self.prices, self.flows], runs.select("run_id")
+        )
+        return view
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[name]))

@@ -34,9 +34,13 @@ _PIECES = {
 }
 _CELLS = {**schemas.SHEET_CELLS, "is_number": "boolean", "reason": "string"}
 
+# The opening tag of a row, with the row's number if it states one.
 _ROW_TAG = re.compile(rb"<(?:\w+:)?row(?:\s[^>]*?\br=[\"'](\d+)|\sr=[\"'](\d+)|[\s/>])")
 _ROWS_END = re.compile(rb"</(?:\w+:)?sheetData\s*>")
-_STRING_INDEX = re.compile(rb"\st=[\"']s[\"'][^>]*(?<!/)>(?:(?!</(?:\w+:)?c>).)*?<(?:\w+:)?v(?:\s[^>]*)?>\s*(\d+)", re.S)
+# The value of a cell of type "s", which is an index into the workbook's shared strings.
+_STRING_INDEX = re.compile(
+    rb"\st=[\"']s[\"'][^>]*(?<!/)>(?:(?!</(?:\w+:)?c>).)*?<(?:\w+:)?v(?:\s[^>]*)?>\s*(\d+)", re.DOTALL
+)
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -75,7 +79,7 @@ def unpack(workbooks: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
                 if rows := [(path, sheet, *cell, reason) for cell in cells]:
                     yield pd.DataFrame(rows, columns=list(_CELLS))
 
-    pieces = workbooks.select("path", "content").mapInPandas(cut, schemas.ddl(_PIECES))
+    pieces = spread(workbooks.select("path", "content"), "path").mapInPandas(cut, schemas.ddl(_PIECES))
     return spread(pieces, "path", "sheet", "first_row").mapInPandas(parse, schemas.ddl(_CELLS))
 
 

@@ -1,11 +1,11 @@
-"""Live figures while the runs of a sweep arrive."""
+"""Live figures on load shedding while the runs of a sweep arrive."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridloom.conventions import BUS_HOUR, DUST_MW, IS_SHEDDING, RUN_PERIOD, SCENARIO_YEAR, SERIES
+from gridloom.conventions import DUST_MW, IS_SHEDDING, SCENARIO_YEAR, SERIES
 from gridloom.functions import named, total
-from gridloom.operators.stacking import stack
+from gridloom.functions.windows import earlier
 from gridloom.sources.sliced_table import SlicedTable
 from gridloom.sources.tables import Tables
 from gridloom.streaming.runner import run_stream
@@ -13,25 +13,16 @@ from gridloom.workspace import cached, output_or_new
 
 BRIDGED_HOURS = 3
 
-_SERIES = {"run_id": "bigint", "bus": "string", "period": "int"}
 _EVENTS = {
-    **_SERIES,
+    "run_id": "bigint",
+    "bus": "string",
+    "period": "int",
     "first_hour": "timestamp_ntz",
     "last_hour": "timestamp_ntz",
     "readings": "bigint",
     "energy_mwh": "double",
     "peak_mw": "double",
 }
-_PRICES = {**_SERIES, "timestep": "timestamp_ntz", "price": "double"}
-_WAITING = {**_SERIES, "timestep": "timestamp_ntz", "carrier": "string", "rows": "bigint", "energy_mwh": "double"}
-_REVENUE = {
-    "run_id": "bigint",
-    "period": "int",
-    "carrier": "string",
-    "matched_rows": "bigint",
-    "energy_mwh": "double",
-    "revenue_eur": "double",
-}
 
 
 def stream_adequacy_totals(
@@ -104,7 +95,7 @@ def stream_shedding_sessions(
 def join_events(events: DataFrame, bridged_hours: int = BRIDGED_HOURS) -> DataFrame:
     """Merge the events of each series that overlap or lie at most `bridged_hours` apart."""
     in_time = Window.partitionBy(*SERIES).orderBy("first_hour", "last_hour")
-    reach = F.max("last_hour").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.make_dt_interval(hours=F.lit(bridged_hours))
+    reach = F.max("last_hour").over(earlier(in_time)) + F.make_dt_interval(hours=F.lit(bridged_hours))
     return (
         events.withColumn("opens", F.col("first_hour") > reach)
         .withColumn("event", F.count_if("opens").over(in_time))
@@ -120,56 +111,3 @@ def join_events(events: DataFrame, bridged_hours: int = BRIDGED_HOURS) -> DataFr
         )
         .drop("event")
     )
-
-
-def stream_carrier_revenue(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    poll_every: str | None = None,
-) -> DataFrame:
-    """Match dispatch and prices that arrive as separate streams, keep revenue per carrier current, and return it.
-
-    Spark's own stream join would, without a watermark, hold every dispatch row in executor state for ever. An
-    hour has only one price, so here dispatch is kept just until that price arrives, and only prices stay.
-    """
-    tables, output = Tables(spark, data_dir), output_or_new(spark, output, "carrier_revenue")
-    prices, waiting, revenue = (
-        SlicedTable(spark, f"{output}/{name}", schema, bucket_by=["run_id"])
-        for name, schema in {"prices": _PRICES, "waiting_dispatch": _WAITING, "revenue": _REVENUE}.items()
-    )
-    per_carrier = [*RUN_PERIOD, "carrier"]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*per_carrier).agg(*(F.sum(name).alias(name) for name in _REVENUE if name not in per_carrier))
-
-    def match(arrivals: DataFrame, batch_id: int) -> None:
-        # `waiting` is committed last, so a replay still finds the rows from which the batch started.
-        if waiting.has_batch(batch_id):
-            return
-        if not prices.has_batch(batch_id):
-            prices.append(arrivals.where("price IS NOT NULL"), batch_id)
-        slices = waiting.slices_of(arrivals)
-        open_dispatch = waiting.read(slices).unionByName(arrivals.where("price IS NULL").drop("price"))
-        # Matched rows lose their bus and hour, and so collapse into totals. The others keep them, and wait.
-        outcome = (
-            open_dispatch.join(prices.read(prices.slices_of(arrivals)), list(BUS_HOUR), "left")
-            .groupBy(*per_carrier, *named(**{name: f"CASE WHEN price IS NULL THEN {name} END" for name in ("bus", "timestep")}))
-            .agg(*named(rows="sum(rows)", energy_mwh="sum(energy_mwh)", revenue_eur="sum(energy_mwh * price)"))
-        )
-        with cached(outcome):
-            if not revenue.has_batch(batch_id):
-                revenue.merge(outcome.where("bus IS NULL").withColumnRenamed("rows", "matched_rows"), add_up, batch_id)
-            waiting.replace(slices, outcome.where("bus IS NOT NULL"), batch_id)
-
-    arrivals = stack(
-        tables.stream("hourly_dispatch", files_per_batch)
-        .where("dispatch_mw IS NOT NULL")
-        .selectExpr(*BUS_HOUR, "carrier", "1L AS rows", "dispatch_mw AS energy_mwh"),
-        tables.stream("hourly_prices", files_per_batch)
-        .where("price_eur_per_mwh IS NOT NULL")
-        .selectExpr(*BUS_HOUR, "price_eur_per_mwh AS price"),
-    )
-    run_stream(arrivals, match, output, poll_every)
-    return revenue.read()

@@ -11,10 +11,14 @@ from tests.support import write_folder
 @pytest.fixture(scope="session", autouse=True)
 def spark():
     """A session in a zone with summer time, so that any dependence on the time zone shows."""
-    session = build_session(
-        "local[4]",
-        {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "Europe/Copenhagen", "spark.driver.memory": "4g"},
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.session.timeZone": "Europe/Copenhagen",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny queries spend more time in the optimising compiler than it could ever save.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+    }
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

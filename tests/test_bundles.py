@@ -24,8 +24,8 @@ def csv_bundle(folder: str, mw: float) -> dict[str, str]:
 def test_a_real_folder_tree_reads_like_its_lines(spark, awkward_dir, tmp_path):
     texts = "SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS text FROM (SELECT DISTINCT * FROM file_lines) GROUP BY 1"
     source = write_files(tmp_path / "in", dict(query(awkward_dir, texts).values))
-    assert_matches_sql(bundles.catalog_bundle_folder(spark, source), "run_catalog", awkward_dir)
-    assert_matches_sql(bundles.import_bundle_folder(spark, source, f"{tmp_path}/store"), "result_bundle_import", awkward_dir)
+    assert_matches_sql(bundles.run_catalog(spark, source), "run_catalog", awkward_dir)
+    assert_matches_sql(bundles.result_bundle_import(spark, source, f"{tmp_path}/store"), "result_bundle_import", awkward_dir)
     incomplete = spark.read.parquet(f"{tmp_path}/store/incomplete_bundles.parquet")
     assert rows_of(incomplete) == [("output/c/weather_2009", ["plants_p.csv"])]
 
@@ -37,11 +37,11 @@ def test_importing_a_bundle_again_replaces_only_that_bundle(spark, tmp_path):
         "output/b/model_metadata.json": '{"active_model": "B", "weather_year": 2009, "solver": "s"}',
     }
     first = write_files(tmp_path / "1", {**csv_bundle("output/a", 1), **csv_bundle("output/b", 2), **extras})
-    bundles.import_bundle_folder(spark, first, output)
+    bundles.result_bundle_import(spark, first, output)
     store = BundleStore(spark, output)
     assert store.table("hourly_flows").count() == 1
 
-    dispatch = bundles.import_bundle_folder(spark, write_files(tmp_path / "2", csv_bundle("output/a", 7)), output)
+    dispatch = bundles.result_bundle_import(spark, write_files(tmp_path / "2", csv_bundle("output/a", 7)), output)
     assert rows_of(dispatch, "folder", "bus", "dispatch_mw") == [("output/a", "electricity", 7), ("output/b", "electricity", 2)]
     assert rows_of(store.catalog(), "scenario", "weather_year", "solver") == [("B", 2009, "s"), ("a", None, None)]
     assert store.table("hourly_flows").count() == 0
@@ -52,11 +52,11 @@ def test_importing_a_bundle_again_replaces_only_that_bundle(spark, tmp_path):
 def test_the_root_is_a_run_only_if_nothing_below_it_is(spark, tmp_path):
     source = write_files(tmp_path, {"output/a/plants.csv": "name"})
     with pytest.raises(InputError, match="no folder"):
-        bundles.catalog_bundle_folder(spark, source)
+        bundles.run_catalog(spark, source)
     write_files(tmp_path, csv_bundle("output", 1))
-    assert rows_of(bundles.catalog_bundle_folder(spark, source), "folder", "scenario") == [("output", None)]
+    assert rows_of(bundles.run_catalog(spark, source), "folder", "scenario") == [("output", None)]
     write_files(tmp_path, csv_bundle("output/a/weather_1995", 1))
-    assert rows_of(bundles.catalog_bundle_folder(spark, source), "scenario", "weather_year") == [("a", 1995)]
+    assert rows_of(bundles.run_catalog(spark, source), "scenario", "weather_year") == [("a", 1995)]
 
 
 def test_bundles_written_with_pandas_can_be_reported_on(spark, tmp_path):

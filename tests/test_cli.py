@@ -15,7 +15,7 @@ def test_a_job_runs_with_options_and_saves_its_result(spark, small_dir, tmp_path
 def test_options_are_read_by_their_type():
     options = cli.parser().parse_args(["model_inputs_build", "data", "--scenario", "007", "--period", "2030"])
     assert (options.scenario, options.period) == ("007", 2030)
-    options = cli.parser().parse_args(["ingest_factor_folder", "in", "out.csv", "--layout", "{prefix: X}", "--strict", "true"])
+    options = cli.parser().parse_args(["capacity_factor_ingest", "in", "--layout", "{prefix: X}", "--strict", "true"])
     assert (options.layout, options.strict) == (FactorLayout(prefix="X"), True)
 
 

@@ -9,8 +9,8 @@ from gridloom.errors import InputError
 from gridloom.operators.wide_profiles import FactorLayout
 from gridloom.plans.ingest import deliveries
 from gridloom.sources import workbooks
-from gridloom.sources.raw_files import read_lines
-from tests.support import assert_same_rows, frame, query, rows_of, settings, workbook, write_files, write_folder
+from gridloom.sources.deliveries import read_lines
+from tests.support import assert_same_rows, frame, query, rows_of, settings, workbook, write_files
 
 # The files of this module, the faulty ones too, are made up for the tests.
 PREAMBLE = "free text, with commas\n" * 10
@@ -32,7 +32,7 @@ CATALOG_SHEET = {
 @pytest.mark.parametrize("suffix", ["parquet", "csv"])
 def test_factor_folder_becomes_a_long_table_with_side_reports(spark, tmp_path, suffix):
     source = write_files(tmp_path / "in box", FACTOR_FILES)
-    table = deliveries.ingest_factor_folder(spark, source, f"{tmp_path}/cf.{suffix}")
+    table = deliveries.capacity_factor_ingest(spark, source, f"{tmp_path}/cf.{suffix}")
 
     assert rows_of(table, "weather_year", "timestep", "capacity_factor") == [
         (1982, datetime(1982, 2, 1), 0.25),
@@ -50,17 +50,17 @@ def test_factor_folder_becomes_a_long_table_with_side_reports(spark, tmp_path, s
 
 def test_a_rerun_replaces_the_table_and_other_layouts_can_be_described(spark, tmp_path):
     output = f"{tmp_path}/cf.parquet"
-    deliveries.ingest_factor_folder(spark, write_files(tmp_path / "first", FACTOR_FILES), output)
+    deliveries.capacity_factor_ingest(spark, write_files(tmp_path / "first", FACTOR_FILES), output)
     other = write_files(tmp_path / "second", {"2030/X_PV_2030_Z_edition 1.csv": "Date,Hour,1990\n01.01.,1,0.5"})
     layout = FactorLayout(folder="", prefix="X", kinds={"PV": "solar"}, preamble_lines=0, target_years=[2030])
-    table = deliveries.ingest_factor_folder(spark, other, output, layout, strict=True)
+    table = deliveries.capacity_factor_ingest(spark, other, output, layout, strict=True)
     assert rows_of(table, "zone", "weather_year") == [("Z", 1990)]
 
 
 def test_strict_modes_fail_on_missing_files(spark, tmp_path, awkward_dir):
     source = write_files(tmp_path / "in", FACTOR_FILES)
     with pytest.raises(InputError, match="onshore_wind"):
-        deliveries.ingest_factor_folder(spark, source, f"{tmp_path}/cf.csv", strict=True)
+        deliveries.capacity_factor_ingest(spark, source, f"{tmp_path}/cf.csv", strict=True)
     with pytest.raises(InputError, match="missing"):
         deliveries.missing_source_files(spark, awkward_dir, strict=True)
 
@@ -84,7 +84,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
 def test_demand_folder_becomes_a_long_table_with_side_reports(spark, tmp_path):
     book = workbook({"DKE1": DEMAND_SHEET, "Notes": {0: ["hello"]}})
     source = write_files(tmp_path / "in", {"demand/b/2030_a b.xlsx": book, "demand/b/2040_torn.xlsx": book[:-40]})
-    table = deliveries.ingest_demand_folder(spark, source, f"{tmp_path}/demand.csv")
+    table = deliveries.demand_ingest(spark, source, f"{tmp_path}/demand.csv")
 
     assert rows_of(table, "zone", "timestep", "demand_mw") == [
         ("DKE1", datetime(1982, 1, 1, 0), 10),
@@ -155,7 +155,7 @@ def test_catalog_takes_central_estimates_and_interpolates(spark, tmp_path):
     source = write_files(tmp_path / "in", {"catalog/spring/data.xlsx": workbook(sheets)})
     rows = dict.fromkeys(["wind", "solar", "tidal", "wave"], {"lifetime_years": 8, "investment_meur_per_mw": 15})
     output = f"{tmp_path}/catalog.parquet"
-    catalog = deliveries.ingest_catalog_folder(spark, source, output, rows, 2035, (2030, 2050), {"20 Turbines": "wind"})
+    catalog = deliveries.tech_catalog_ingest(spark, source, output, rows, 2035, (2030, 2050), {"20 Turbines": "wind"})
 
     assert rows_of(catalog, "technology", "year", "efficiency", "investment_meur_per_mw", "interpolated") == [
         ("solar", 2030, None, 1.0, False),

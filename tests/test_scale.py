@@ -71,10 +71,10 @@ def test_reports_shuffle_hourly_rows_once_and_read_only_what_they_need(spark, sm
 
 
 @pytest.mark.parametrize("job", [clearing.merit_order_dispatch, clearing.clearing_prices, clearing.link_capacity_sweep])
-def test_markets_clear_where_their_hours_are_unpacked(spark, small_dir, cluster_like, capsys, job):
+def test_markets_clear_where_their_zones_are_summed(spark, small_dir, cluster_like, capsys, job):
     plan = plan_of(job(spark, small_dir), capsys)
-    after_unpacking = plan[: plan.index("Generate inline(hours")]
-    assert "Exchange" not in after_unpacking and "SortMergeJoin" not in after_unpacking
+    after_summing = plan[: plan.index("partial_sum(demand_mw")]
+    assert "Exchange" not in after_summing and "SortMergeJoin" not in after_summing
     assert "source_file" not in plan
 
 

@@ -3,6 +3,7 @@
 import json
 from contextlib import contextmanager
 from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -171,9 +172,9 @@ def test_each_run_of_a_store_gets_one_report_document(spark, tmp_path):
     store, output = f"{tmp_path}/store", tmp_path / "reports"
     dashboard_report_export(spark, solved_runs(tmp_path / "old", (5, "gone", 0, True)), str(output))
     result_store_publish(spark, solved_runs(tmp_path / "in", (7, "S", 0, True), (8, "T", 0, False)), store)
-    dashboard_report_export(spark, store, str(output))
+    dashboard_report_export(spark, store, str(output), documents_per_file=1)
 
-    documents = [json.loads(path.read_text()) for path in sorted(output.glob("*/*/*.json"))]
+    documents = sorted((json.loads(path.read_text()) for path in output.glob("*.json")), key=itemgetter("scenario"))
     assert [document["scenario"] for document in documents] == ["S", "T"]
     assert documents[0]["metadata"]["interconnectors"][0]["capacity_mw"] == 5
     region, system = documents[0]["views"]
@@ -182,7 +183,10 @@ def test_each_run_of_a_store_gets_one_report_document(spark, tmp_path):
     (period,) = region["periods"]
     assert period["security"]["utilisation_pct"] == 20
     assert period["duration_curve"] == {"price": [1], "demand": [6]}
-    assert [(week["preset"], week["gas"]) for week in period["weeks"]] == [("shed", [7]), ("summer", [7]), ("winter", [7])]
+    only_hour = {"label": "2009-01-01 to 2009-01-01", "first_hour": "2009-01-01 00:00", "last_hour": "2009-01-01 00:00"}
+    assert period["weeks"] == [{"preset": preset, **only_hour} for preset in ("winter", "summer", "shed")]
+    assert (period["week_hours"]["timestep"], period["week_hours"]["gas"]) == (["2009-01-01 00:00"], [7])
+    assert period["active_capacity"] == [{"carrier": "gas", "active_mw": 9, "vintages": 1}]
     assert len(period["capture"]) == len(period["shares"]) == 6
     with pytest.raises(InputError, match="no run"):
         dashboard_report_export(spark, write_folder(tmp_path / "none"))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from gridloom import schemas
 from gridloom.sources.filesystem import Manifest
-from gridloom.streaming import profiles, results
+from gridloom.streaming import profiles, revenue, shedding
 from tests.support import arrow_table, assert_matches_sql
 
 PARTS = 3
@@ -19,9 +19,9 @@ PARTS = 3
 STREAMS = [
     (profiles.stream_profile_upsert, ["capacity_factors"], 1),
     (profiles.stream_daily_demand, ["demand_profiles"], 2),
-    (results.stream_adequacy_totals, ["hourly_dispatch"], 1),
-    (results.stream_shedding_sessions, ["hourly_dispatch"], 1),
-    (results.stream_carrier_revenue, ["hourly_dispatch", "hourly_prices"], 3),
+    (shedding.stream_adequacy_totals, ["hourly_dispatch"], 1),
+    (shedding.stream_shedding_sessions, ["hourly_dispatch"], 1),
+    (revenue.stream_carrier_revenue, ["hourly_dispatch", "hourly_prices"], 3),
 ]
 
 
