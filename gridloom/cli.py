@@ -41,7 +41,8 @@ def parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, type=_reader(parameter))
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, type=_reader(parameter), default=argparse.SUPPRESS)
+                switch = {"nargs": "?", "const": True} if parameter.annotation is bool else {}
+                command.add_argument(option, type=_reader(parameter), default=argparse.SUPPRESS, **switch)
         command.add_argument("--save", help="write the result to this .parquet or .csv path instead of showing it")
         command.add_argument("--master", help="the Spark master, if not set by spark-submit")
     return top

@@ -1,5 +1,5 @@
 """Scalar building blocks. All of them are native Spark expressions."""
 
-from gridloom.functions.columns import array_total, finite, formulas, lookup, named, total
+from gridloom.functions.columns import array_total, ends_in, finite, formulas, lookup, named, total
 
-__all__ = ["array_total", "finite", "formulas", "lookup", "named", "total"]
+__all__ = ["array_total", "ends_in", "finite", "formulas", "lookup", "named", "total"]

@@ -1,6 +1,9 @@
 """Shorthand for writing columns as `name="SQL formula"`."""
 
+import operator
 import sys
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +22,11 @@ def formulas(**columns: str | Column) -> dict[str, Column]:
     return {name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()}
 
 
+def ends_in(column: str, endings: Iterable[str]) -> Column:
+    """Whether a text has one of the endings. Unlike a regular expression, this is pushed down into a Parquet scan."""
+    return reduce(operator.or_, (F.col(column).endswith(ending) for ending in endings))
+
+
 def finite(number: str) -> str:
     """SQL for a number, or null where it is NaN or infinite."""
     return f"CASE WHEN abs({number}) <= {sys.float_info.max} THEN {number} END"

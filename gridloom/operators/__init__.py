@@ -1 +1,10 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are kept."""
+"""DataFrame transformations, from which the jobs in `gridloom.plans` are put together.
+
+ingest    wide_profiles, catalog_sheets, solver_bundles, bundle_metadata
+prepare   cases, profiles, weather, costs, networks, fixed_fleets, forced, islands, quality
+market    market, coupling, meshed, adequacy, sizing, expansion (with grid_arrays and least_cost in its tasks)
+report    balance, reports, curves, weeks, assets, audits, documents
+compare   runs, welfare, comparisons, ensembles
+predict   predictors, learning
+shared    skew, stacking
+"""

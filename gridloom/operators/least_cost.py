@@ -30,6 +30,8 @@ _ROUNDING_FLOOR, _IDLE_STEPS = 1e-6, 3
 # Both keep the equations solvable where several solutions tie. They bend the path, not the optimum.
 _DAMPING, _PIVOT_BOOST = 1e-7, 1e-13
 _SHARE_TO_BOUNDARY = 0.99
+# Near the optimum the equations lose digits. A step is refined while it misses by more than this share of the gap.
+_REFINEMENTS, _TOLERATED_MISS = 3, 1e-3
 
 
 class Optimum(NamedTuple):
@@ -50,7 +52,12 @@ class _Iterate(NamedTuple):
     upper_dual: np.ndarray
     price: np.ndarray
 
+    def products(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distance to each lower and upper bound times that bound's dual. At the optimum all are 0."""
+        return self.point * self.lower_dual, self.slack * self.upper_dual
+
     def gap(self) -> float:
+        """The sum of the `products`."""
         return self.point @ self.lower_dual + self.slack @ self.upper_dual
 
     def moved(self, change: "_Iterate") -> "_Iterate":
@@ -100,27 +107,41 @@ class Problem:
         slack = np.maximum(room - self._room_used(start), 0.1)
         at = _Iterate(start, slack, abs(cost) + 1, 1 / slack, np.zeros_like(self.target))
         while True:
-            levels, sizes = self._split(at.point)
-            earned = self._join(self._worth(at.price), self._per_size(self.per_mw * self._split(at.upper_dual)[0]))
-            unmet = self.target - self._balance(levels)
-            unused = room - self._room_used(at.point) - at.slack
-            unpaid = cost - earned - at.lower_dual + at.upper_dual
+            unmet, unused, unpaid = residuals = self._left_over(at, self.target, room, cost)
             gap = at.gap()
-            errors = gap / (len(self.cost) + abs(cost @ at.point)), unmet, unused, unpaid / (1 + abs(cost))
-            yield Optimum(levels, sizes, at.price, np.max([abs(error).max() for error in errors]))
+            relative_gap = gap / (len(self.cost) + abs(cost @ at.point))
+            error = _largest(relative_gap, unmet, unused, unpaid / (1 + abs(cost)))
+            yield Optimum(*self._split(at.point), at.price, error)
 
-            direction = self._newton(at, unmet, unused, unpaid)
-            guess = direction(0, 0)
+            direction = self._newton(at)
+            lower, upper = at.products()
+            guess = direction(-lower, -upper, *residuals)
             centre = (at.moved(guess).gap() / gap) ** 3 * gap / (2 * len(cost))
-            at = at.moved(direction(centre - guess.point * guess.lower_dual, centre - guess.slack * guess.upper_dual))
-
-    def _newton(self, at: _Iterate, unmet: np.ndarray, unused: np.ndarray, unpaid: np.ndarray) -> Callable:
-        """The change that removes the three residuals and brings each distance to a bound times its dual to an aim."""
+            lower_curve, upper_curve = guess.products()
+            change = direction(centre - lower - lower_curve, centre - upper - upper_curve, *residuals)
+            for _ in range(_REFINEMENTS):
+                missed = self._left_over(change, *residuals)
+                if _largest(*missed) < _TOLERATED_MISS * relative_gap:
+                    break
+                change = _Iterate(*map(np.add, change, direction(0, 0, *missed)))
+            at = at.moved(change)
+
+    def _left_over(self, by: _Iterate, target: np.ndarray, room: np.ndarray, cost: np.ndarray) -> tuple:
+        """What an iterate, or a change, leaves unmet of a target, unused of the room and unpaid of a cost."""
+        earned = self._join(self._worth(by.price), self._per_size(self.per_mw * self._split(by.upper_dual)[0]))
+        return (
+            target - self._balance(self._split(by.point)[0]),
+            room - self._room_used(by.point) - by.slack,
+            cost - earned - by.lower_dual + by.upper_dual,
+        )
+
+    def _newton(self, at: _Iterate) -> Callable[..., _Iterate]:
+        """The change that, to first order, moves both `products` by given amounts and clears what is `_left_over`."""
         solve = self._factorize(at.lower_dual / at.point + _DAMPING, at.upper_dual / at.slack)
 
-        def direction(lower_aim: np.ndarray | float, upper_aim: np.ndarray | float) -> _Iterate:
-            lower_pull = lower_aim / at.point - at.lower_dual
-            upper_pull = (upper_aim - at.upper_dual * unused) / at.slack - at.upper_dual
+        def direction(lower: np.ndarray | float, upper: np.ndarray | float, *left_over: np.ndarray) -> _Iterate:
+            unmet, unused, unpaid = left_over
+            lower_pull, upper_pull = lower / at.point, (upper - at.upper_dual * unused) / at.slack
             point, price = solve(lower_pull - upper_pull - unpaid, upper_pull, unmet)
             used = self._room_used(point)
             lower_dual = lower_pull - at.lower_dual * point / at.point
@@ -135,20 +156,21 @@ class Problem:
         # How far each level yields to a change of its price, and how far it follows a change of its size.
         give = 1 / (lower + upper)
         follow = give * upper * self.per_mw
-        diagonal = _hourly(give, self.now, self.now) + _hourly(give[self._previous], self.before, self.before)
-        diagonal *= 1 + _PIVOT_BOOST * np.eye(len(self.now))
-        solve_hours = _ring_solver(diagonal, _hourly(give, self.now, self.before), self._halvings)
+        both = np.hstack([self.now, self.before])
+        diagonal = _hourly(np.hstack([give, give[self._previous]]), both, both)
+        diagonal *= 1 + _PIVOT_BOOST * np.eye(len(both))
+        rings = _Rings(diagonal, _hourly(give, self.now, self.before), self._halvings)
 
-        border = _hourly(follow, self.now, self._owner.T) + _hourly(follow[self._previous], self.before, self._owner.T)
-        border, response = (blocks.reshape(self.target.size, -1) for blocks in (border, solve_hours(border)))
-        coupling = border.T @ response + np.diag(self._per_size(follow * lower * self.per_mw) + size_lower + size_upper)
+        border = _hourly(np.hstack([follow, follow[self._previous]]), both, np.tile(self._owner.T, 2))
+        border = rings.forward(border).reshape(self.target.size, -1)
+        coupling = border.T @ border + np.diag(self._per_size(follow * lower * self.per_mw) + size_lower + size_upper)
 
         def solve(pull: np.ndarray, upper_pull: np.ndarray, unmet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             pull, size_pull = self._split(pull)
             size_pull = size_pull + self._per_size(self.per_mw * self._split(upper_pull)[0] + follow * pull)
-            at_same_sizes = solve_hours((unmet - self._balance(give * pull))[..., None]).ravel()
+            at_same_sizes = rings.forward((unmet - self._balance(give * pull))[..., None]).ravel()
             sizes = np.linalg.solve(coupling, size_pull + at_same_sizes @ border)
-            price = (at_same_sizes - response @ sizes).reshape(self.target.shape)
+            price = rings.backward((at_same_sizes - border @ sizes).reshape(*unmet.shape, 1))[..., 0]
             return self._join(give * (self._worth(price) + pull) + follow * sizes[self.size_of], sizes), price
 
         return solve
@@ -173,6 +195,10 @@ class Problem:
         return np.concatenate([levels.ravel(), sizes])
 
 
+def _largest(*values: np.ndarray) -> float:
+    return np.max([abs(value).max() for value in values])
+
+
 def _step_length(*relative_changes: np.ndarray) -> float:
     """The longest step, at most 1, that keeps everything positive."""
     return 1 / max(1, *(-change.min() / _SHARE_TO_BOUNDARY for change in relative_changes))
@@ -191,37 +217,43 @@ def _successors(lengths: np.ndarray) -> np.ndarray:
     return following
 
 
-def _halvings(lengths: np.ndarray) -> Iterator[tuple]:
-    """Until each ring has one block: the blocks kept, those eliminated, and their two neighbours among the kept."""
+def _halvings(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Until each ring has one block left: every second of its remaining blocks, with their two neighbours."""
+    remaining = np.arange(lengths.sum())
     while lengths.max() > 1:
-        is_odd = np.concatenate([np.arange(length) % 2 == 1 for length in lengths])
-        even, odd = np.flatnonzero(~is_odd), np.flatnonzero(is_odd)
-        lengths = (lengths + 1) // 2
-        left = np.searchsorted(even, odd - 1)
-        yield even, odd, left, _successors(lengths)[left]
-
-
-def _ring_solver(diagonal: np.ndarray, to_next: np.ndarray, halvings: Sequence[tuple]) -> Callable:
-    """A solver for symmetric rings of blocks, which halves them all by eliminating every second block."""
-    if not halvings:
-        root = np.linalg.inv(np.linalg.cholesky(diagonal + to_next + to_next.mT))
-        return lambda values: root.mT @ (root @ values)
-    even, odd, left, right = halvings[0]
-    root = np.linalg.inv(np.linalg.cholesky(diagonal[odd]))
-    back, forth = root @ to_next[odd - 1].mT, root @ to_next[odd]
-    kept, kept_to_next = diagonal[even], to_next[even]
-    kept[left] -= back.mT @ back
-    kept[right] -= forth.mT @ forth
-    kept_to_next[left] = -back.mT @ forth
-    solve_kept = _ring_solver(kept, kept_to_next, halvings[1:])
-
-    def solve(values: np.ndarray) -> np.ndarray:
-        reduced, scaled = values[even], root @ values[odd]
-        reduced[left] -= back.mT @ scaled
-        reduced[right] -= forth.mT @ scaled
-        result = np.empty_like(values)
-        result[even] = reduced = solve_kept(reduced)
-        result[odd] = root.mT @ (scaled - back @ reduced[left] - forth @ reduced[right])
-        return result
-
-    return solve
+        odd = np.flatnonzero(np.concatenate([np.arange(length) % 2 for length in lengths]))
+        yield remaining[odd - 1], remaining[odd], remaining[_successors(lengths)[odd]]
+        remaining, lengths = np.delete(remaining, odd), (lengths + 1) // 2
+
+
+class _Rings:
+    """The Cholesky factor of symmetric rings of blocks, in the order of `_halvings`. All of it works in place."""
+
+    def __init__(self, diagonal: np.ndarray, to_next: np.ndarray, halvings: Sequence[tuple]):
+        self._steps, self._last = [], np.ones(len(diagonal), dtype=bool)
+        for left, middle, right in halvings:
+            root = np.linalg.inv(np.linalg.cholesky(diagonal[middle]))
+            back, forth = root @ to_next[left].mT, root @ to_next[middle]
+            diagonal[left] -= back.mT @ back
+            diagonal[right] -= forth.mT @ forth
+            to_next[left] = -back.mT @ forth
+            self._steps.append((left, middle, right, root, back, forth))
+            self._last[middle] = False
+        loops = to_next[self._last]
+        self._root = np.linalg.inv(np.linalg.cholesky(diagonal[self._last] + loops + loops.mT))
+
+    def forward(self, values: np.ndarray) -> np.ndarray:
+        """Divide by the factor."""
+        for left, middle, right, root, back, forth in self._steps:
+            values[middle] = scaled = root @ values[middle]
+            values[left] -= back.mT @ scaled
+            values[right] -= forth.mT @ scaled
+        values[self._last] = self._root @ values[self._last]
+        return values
+
+    def backward(self, values: np.ndarray) -> np.ndarray:
+        """Divide by the factor's transpose."""
+        values[self._last] = self._root.mT @ values[self._last]
+        for left, middle, right, root, back, forth in reversed(self._steps):
+            values[middle] = root.mT @ (values[middle] - back @ values[left] - forth @ values[right])
+        return values

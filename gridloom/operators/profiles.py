@@ -175,7 +175,7 @@ def synthetic_profiles(cases: DataFrame, hours: int = HOURS_PER_YEAR, keys: Sequ
         .selectExpr("*", f"explode(sequence(0, {hours - 1})) AS hour")
         .withColumns(formulas(day=f"(earlier * {hours}L + hour) % 24 / 24", season=f"hour / {hours}"))
         .selectExpr(
-            "scenario",
+            *keys,
             "period",
             "new_year + make_dt_interval(0, hour) AS timestep",
             "float(900 + 180 * sin(2 * pi() * day) + 70 * cos(2 * pi() * season)) AS demand_mw",

@@ -7,14 +7,12 @@ condensed into one small *layout* per matrix. The lines meet only that, and thei
 Whatever columns a row of `bundles` has besides its `headers`, such as its run, reach all rows of that bundle.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions import formulas, named, parsing
+from gridloom.functions import ends_in, formulas, named, parsing
 from gridloom.functions.naming import FILE_OF_PATH, FOLDER_OF_PATH, bus_by_name
 from gridloom.operators.skew import salted_join
 
@@ -186,8 +184,7 @@ def _cells(lines: DataFrame, layouts: DataFrame, files: Sequence[str], *wanted:
 
 def _data_lines(lines: DataFrame, files: Sequence[str], per_path: DataFrame) -> DataFrame:
     """The lines below the header, once each, split into `fields` beside their file's row of `per_path`."""
-    in_files = reduce(operator.or_, (F.col("path").endswith(f"/{file}") for file in files))
-    body = lines.where(in_files).where("line_no > 0").distinct()
+    body = lines.where(ends_in("path", (f"/{file}" for file in files))).where("line_no > 0").distinct()
     return salted_join(body, per_path, ["path"], spread_by=["line_no"]).withColumn("fields", F.split("line", ","))
 
 

@@ -1,9 +1,11 @@
 -- uses: system_cost, forced_pairs
 WITH totals AS (
-    SELECT run_id, sum(capital_eur) AS capex, sum(variable_eur) AS opex, sum(shedding_eur) AS shedding, sum(weight) AS years
+    SELECT run_id, sum(capital_eur) AS capex, sum(variable_eur) AS opex, sum(shedding_eur) AS shedding,
+           sum(weight) AS years
     FROM system_cost GROUP BY run_id
 )
-SELECT p.run_id, parent_run_id, (f.capex - b.capex) / 1e6 AS delta_capex_meur, (f.opex - b.opex) / 1e6 AS delta_opex_meur,
+SELECT p.run_id, parent_run_id, (f.capex - b.capex) / 1e6 AS delta_capex_meur,
+       (f.opex - b.opex) / 1e6 AS delta_opex_meur,
        (f.shedding - b.shedding) / 1e6 AS delta_shedding_meur,
        -(delta_capex_meur + delta_opex_meur + delta_shedding_meur) AS sew_meur,
        sew_meur / nullif(f.years, 0) AS sew_meur_per_year, sew_meur / nullif(extra_mw, 0) AS sew_meur_per_mw,

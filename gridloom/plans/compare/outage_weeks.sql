@@ -1,5 +1,6 @@
 -- uses: outage_pairs, week_presets, bus_hours
-SELECT p.fixed_run_id AS run_id, w.preset, p.side, w.timestep, p.parent_run_id, h.demand, h.load_shedding, h.net_import, h.price,
+SELECT p.fixed_run_id AS run_id, w.preset, p.side, w.timestep, p.parent_run_id, h.demand, h.load_shedding, h.net_import,
+       h.price,
        list_filter([
            if(max(abs(gas_turbine_cc)) OVER week > 1e-6, 'gas_turbine_cc', NULL),
            if(max(abs(gas)) OVER week > 1e-6, 'gas', NULL),

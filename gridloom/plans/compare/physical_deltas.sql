@@ -1,6 +1,7 @@
 -- uses: forced_pairs
 WITH measures AS (
-    SELECT run_id, 'capacity_mw' AS measure, carrier AS item, build_year AS year, sum(greatest(p_nom_opt_mw, 0)) AS value
+    SELECT run_id, 'capacity_mw' AS measure, carrier AS item, build_year AS year,
+           sum(greatest(p_nom_opt_mw, 0)) AS value
     FROM optimal_capacities WHERE carrier <> 'load_shedding' GROUP BY ALL
     UNION ALL
     SELECT run_id, 'overnight_meur', carrier, build_year, sum(greatest(p_nom_opt_mw, 0) * unit_capex_eur_per_mw) / 1e6

@@ -13,6 +13,7 @@ WITH periods AS (
     FROM periods JOIN optimal_capacities USING (run_id)
     WHERE carrier <> 'load_shedding' AND build_year <= period AND period < build_year + lifetime GROUP BY ALL
 )
-SELECT run_id, period, weight, weight * coalesce(yearly, 0) AS capital_eur, weight * coalesce(variable, 0) AS variable_eur,
+SELECT run_id, period, weight, weight * coalesce(yearly, 0) AS capital_eur,
+       weight * coalesce(variable, 0) AS variable_eur,
        weight * coalesce(shedding, 0) AS shedding_eur, capital_eur + variable_eur + shedding_eur AS total_eur
 FROM periods LEFT JOIN running USING (run_id, period) LEFT JOIN capital USING (run_id, period)

@@ -2,7 +2,8 @@
 WITH signed AS (
     SELECT p.run_id, p.parent_run_id, s.sign, w.* EXCLUDE (run_id)
     FROM forced_pairs p
-    JOIN (SELECT run_id, unnest([1, -1]) AS sign, unnest([run_id, parent_run_id]) AS member FROM forced_pairs) s USING (run_id)
+    JOIN (SELECT run_id, unnest([1, -1]) AS sign, unnest([run_id, parent_run_id]) AS member FROM forced_pairs) s
+        USING (run_id)
     JOIN welfare_components w ON w.run_id = s.member
     WHERE priced AND EXISTS (SELECT 1 FROM welfare_components b WHERE b.run_id = p.parent_run_id AND b.bus = w.bus)
 ), levels AS (

@@ -18,9 +18,9 @@ from gridloom.functions.naming import bus_by_name
 from gridloom.operators import bundle_metadata, solver_bundles
 from gridloom.operators.bundle_metadata import METADATA_FILE
 from gridloom.operators.skew import salted_join
-from gridloom.sources import parquet_bundles
+from gridloom.sources import pandas_files
 from gridloom.sources.bundle_store import BundleStore
-from gridloom.sources.deliveries import Deliveries, read_files
+from gridloom.sources.deliveries import Deliveries, read_files, read_lines
 from gridloom.sources.sinks import write_table
 from gridloom.workspace import materialize, output_or_new, run_together
 
@@ -38,7 +38,7 @@ def run_catalog(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataF
     found = solver_bundles.folders(deliveries.paths(f"{root}/"))
     bundles = materialize(bundle_metadata.catalogued(solver_bundles.complete(found), root))
     refuse_none(bundles, f"no folder under {root} holds all of {solver_bundles.REQUIRED_FILES}")
-    described = bundle_metadata.with_metadata(bundles, deliveries.lines(f"{root}/", METADATA_FILE), root)
+    described = bundle_metadata.with_metadata(bundles, deliveries.lines(f"{root}/", [METADATA_FILE]), root)
     return bundle_metadata.catalog_entries(described)
 
 
@@ -70,9 +70,9 @@ def result_bundle_import(
     period_weights: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """Import CSV bundles into a result store, as five long tables and their metadata, and return its dispatch."""
-    deliveries, output = Deliveries(spark, source_dir), output_or_new(spark, output, "results")
-    lines = deliveries.lines(f"{root}/")
-    found = _as_runs(solver_bundles.folders_with_headers(lines), deliveries, root, period_weights)
+    output = output_or_new(spark, output, "results")
+    lines = Deliveries(spark, source_dir).lines(f"{root}/", [".csv", METADATA_FILE])
+    found = _as_runs(solver_bundles.folders_with_headers(lines), lines, root, period_weights)
     bundles = solver_bundles.complete(found).select("folder", *_RUN, "headers")
     layouts = materialize(solver_bundles.matrix_layouts(lines, bundles))
     store = _publish(
@@ -97,15 +97,15 @@ def import_parquet_bundles(
 ) -> DataFrame:
     """Import a tree of Parquet bundles into a result store, and return its runs."""
     files = read_files(spark, source_dir, root)
-    found = solver_bundles.folders(files, parquet_bundles.REQUIRED_FILES)
-    found = _as_runs(found, Deliveries(spark, source_dir), root, period_weights)
-    prices = parquet_bundles.read_table(files, "hourly_prices")
+    metadata = read_lines(spark, source_dir, root, METADATA_FILE)
+    found = _as_runs(solver_bundles.folders(files, pandas_files.REQUIRED_FILES), metadata, root, period_weights)
+    prices = pandas_files.read_results(files, "hourly_prices")
     buses = prices.select("folder", "bus").distinct().groupBy("folder").agg(*named(buses="collect_list(bus)"))
     bundles = materialize(solver_bundles.complete(found).select("folder", *_RUN).join(buses, "folder", "left"))
 
     results = {}
-    for name in parquet_bundles.FILES:
-        rows = parquet_bundles.read_table(files, name).drop(*_RUN)
+    for name in pandas_files.BUNDLE_FILES:
+        rows = pandas_files.read_results(files, name).drop(*_RUN)
         results[name] = salted_join(rows, bundles, ["folder"], spread_by=[schemas.finest_key(rows)])
     for name in ("optimal_capacities", "hourly_dispatch"):
         results[name] = results[name].withColumns(formulas(bus=f"coalesce(bus, {bus_by_name('asset', 'buses')})"))
@@ -118,9 +118,8 @@ def _lines_and_bundles(spark: SparkSession, source_dir: str, root: str) -> tuple
     return lines, materialize(bundles.select("folder", "headers"))
 
 
-def _as_runs(found: DataFrame, deliveries: Deliveries, root: str, weights: Mapping[int, float] | None) -> DataFrame:
-    described = bundle_metadata.with_metadata(found, deliveries.lines(f"{root}/", METADATA_FILE), root)
-    return materialize(bundle_metadata.as_runs(described, weights or {}))
+def _as_runs(found: DataFrame, lines: DataFrame, root: str, weights: Mapping[int, float] | None) -> DataFrame:
+    return materialize(bundle_metadata.as_runs(bundle_metadata.with_metadata(found, lines, root), weights or {}))
 
 
 def _publish(output: str, found: DataFrame, **results: DataFrame) -> BundleStore:

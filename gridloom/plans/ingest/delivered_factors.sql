@@ -9,7 +9,8 @@ WITH labels AS (
     HAVING count(DISTINCT weather_year) = count(*) - 2
 ), cells AS (
     SELECT f.*, d.line_no, y.weather_year, try_cast(v.number AS FLOAT) AS capacity_factor,
-           try_strptime(trim(d.field) || y.weather_year, '%d.%m.%Y') + to_hours(try_cast(t.number AS INT) - 1) AS timestep
+           try_strptime(trim(d.field) || y.weather_year, '%d.%m.%Y')
+               + to_hours(try_cast(t.number AS INT) - 1) AS timestep
     FROM factor_files f
     JOIN headers h USING (path)
     JOIN labels y ON y.path = f.path AND y.weather_year IS NOT NULL

@@ -10,8 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.errors import refuse_any
+from gridloom import schemas
+from gridloom.errors import InputError, refuse_any
 from gridloom.functions import named
+from gridloom.functions.clock import UTC_NOW
 from gridloom.functions.parsing import decimal_number
 from gridloom.operators import catalog_sheets, quality, wide_profiles
 from gridloom.operators.catalog_sheets import METRIC_ROWS, SHEET, MetricRows
@@ -24,10 +26,10 @@ from gridloom.operators.wide_profiles import (
     accepted,
     rejected,
 )
-from gridloom.sources import workbooks
-from gridloom.sources.deliveries import Deliveries
+from gridloom.sources import pandas_files, workbooks
+from gridloom.sources.deliveries import Deliveries, read_files
 from gridloom.sources.sinks import beside, table_format, write_table, write_tables
-from gridloom.sources.tables import Tables
+from gridloom.sources.tables import PROFILE_TABLES, Tables
 from gridloom.workspace import materialize, output_or_new
 
 
@@ -114,6 +116,16 @@ def tech_catalog_ingest(
     return written.drop("edition")
 
 
+def import_prepared_profiles(
+    spark: SparkSession, source_dir: str, table: str, output: str, names: str = "*.parquet"
+) -> DataFrame:
+    """Turn long profile tables that were written with pandas into `capacity_factors` or `demand_profiles`."""
+    if table not in PROFILE_TABLES:
+        raise InputError(f"{table} is none of {PROFILE_TABLES}")
+    rows = pandas_files.read_rows(read_files(spark, source_dir, names=names), schemas.TABLES[table])
+    return write_table(rows.drop("folder").withColumn("loaded_at", F.expr(UTC_NOW)), output)
+
+
 def workbook_cell_scan(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Unpack all workbooks into one table of cells. Unreadable files are listed in `{output}/quarantine.parquet`."""
     output = output_or_new(spark, output, "workbook_cells")

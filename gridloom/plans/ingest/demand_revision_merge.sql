@@ -1,7 +1,8 @@
 -- uses: delivered_demand, current_demand
 WITH winners AS (
     SELECT * FROM delivered_demand
-    QUALIFY row_number() OVER (PARTITION BY zone, target_year, weather_year, timestep ORDER BY path DESC, row_idx DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY zone, target_year, weather_year, timestep ORDER BY path DESC, row_idx DESC) = 1
 )
 SELECT zone, target_year, weather_year,
        count(*) FILTER (s.loaded_at IS NULL) AS inserted,

@@ -19,7 +19,8 @@ WITH buses AS (
 )
 SELECT * EXCLUDE (has_bus) REPLACE (
     if(has_bus, bus, coalesce((
-        SELECT arg_max(b.bus, length(b.bus)) FROM buses b WHERE b.folder = l.folder AND starts_with(l.asset, b.bus || '_')
+        SELECT arg_max(b.bus, length(b.bus)) FROM buses b
+        WHERE b.folder = l.folder AND starts_with(l.asset, b.bus || '_')
     ), 'electricity')) AS bus
 )
 FROM lines l WHERE asset IS NOT NULL

@@ -12,5 +12,6 @@ FROM (
     FROM hours_in_any_weather h
     JOIN model_runs r USING (run_id, weather_year)
     JOIN optimal_capacities c ON c.run_id = h.run_id AND c.bus = h.bus
-    WHERE carrier = 'load_shedding' OR (carrier <> 'battery' AND build_year <= period AND period < build_year + lifetime)
+    WHERE carrier = 'load_shedding'
+        OR (carrier <> 'battery' AND build_year <= period AND period < build_year + lifetime)
 )

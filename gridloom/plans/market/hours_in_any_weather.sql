@@ -3,7 +3,8 @@
 WITH demand AS (
     SELECT run_id, bus, period, target_year, weather_year, capacity_factor_zone, timestep,
            greatest(sum(coalesce(demand_mw, 0)::DOUBLE), 0) AS demand_mw
-    FROM (SELECT DISTINCT run_id, bus, period, target_year, capacity_factor_zone, unnest(demand_zones) AS zone FROM run_series)
+    FROM (SELECT DISTINCT run_id, bus, period, target_year, capacity_factor_zone, unnest(demand_zones) AS zone
+        FROM run_series)
     JOIN current_demand USING (zone, target_year)
     GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 -- uses: hours_in_any_weather, run_series, case_years
 WITH fleets AS (
     SELECT s.run_id, s.bus, s.period, y.weather_year,
-           s.bus || '_dispatch_fixed_' || s.period || '_from_' || s.scenario || '_' || s.bus || '_weather_' || s.weather_year
+           s.bus || '_dispatch_fixed_' || s.period
+               || '_from_' || s.scenario || '_' || s.bus || '_weather_' || s.weather_year
                AS island_scenario,
            sum(if(carrier = 'battery', greatest(p_nom_opt_mw, 0), 0)) AS idle_battery_mw
     FROM run_series s JOIN case_years y USING (scenario)
@@ -10,7 +11,8 @@ WITH fleets AS (
     GROUP BY ALL
 ), offers AS (
     SELECT f.*, timestep, demand_mw, asset, carrier, marginal_cost,
-           greatest(p_nom_opt_mw, 0) * CASE carrier WHEN 'wind' THEN wind_cf WHEN 'solar' THEN solar_cf ELSE 1 END AS offer
+           greatest(p_nom_opt_mw, 0) * CASE carrier WHEN 'wind' THEN wind_cf WHEN 'solar' THEN solar_cf
+               ELSE 1 END AS offer
     FROM fleets f JOIN hours_in_any_weather USING (run_id, bus, period, weather_year)
     LEFT JOIN optimal_capacities c ON c.run_id = f.run_id AND c.bus = f.bus
         AND (carrier = 'load_shedding' OR (carrier <> 'battery' AND build_year = f.period AND lifetime > 0))
@@ -26,6 +28,7 @@ WITH fleets AS (
         FROM offers
     ) GROUP BY ALL
 )
-SELECT run_id, bus, period, weather_year, island_scenario, count(*) AS hours, count(*) FILTER (shed > 1e-6) AS lole_hours,
+SELECT run_id, bus, period, weather_year, island_scenario, count(*) AS hours,
+       count(*) FILTER (shed > 1e-6) AS lole_hours,
        sum(shed) AS eens_mwh, sum(cost) AS variable_cost_eur, avg(price) AS mean_price, idle_battery_mw
 FROM hours GROUP BY ALL

@@ -8,7 +8,8 @@ WITH scaled AS (
     FROM (
         SELECT o.*, limit_mw, unnest(range(27))::INT AS candidate
         FROM hourly_offers o
-        LEFT JOIN case_limits l ON l.scenario = o.scenario AND l.technology = if(carrier = 'gas', 'gas_turbine', carrier)
+        LEFT JOIN case_limits l ON l.scenario = o.scenario
+            AND l.technology = if(carrier = 'gas', 'gas_turbine', carrier)
         WHERE kind = 'base'
     )
 ), scored AS (

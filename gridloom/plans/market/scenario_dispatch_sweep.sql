@@ -10,7 +10,8 @@ WITH fleets AS (
            ))) AS offer
     FROM model_inputs_build i JOIN fleets USING (scenario)
     JOIN optimal_capacities c ON c.run_id = fleet_run_id AND c.bus = i.bus
-    WHERE carrier = 'load_shedding' OR (carrier <> 'battery' AND build_year <= period AND period < build_year + lifetime)
+    WHERE carrier = 'load_shedding'
+        OR (carrier <> 'battery' AND build_year <= period AND period < build_year + lifetime)
 ), hours AS (
     SELECT scenario, weather_year, period, bus, fleet_run_id, timestep, demand,
            sum(if(carrier = 'load_shedding', mw, 0)) AS shed, sum(mw * marginal_cost) AS cost,

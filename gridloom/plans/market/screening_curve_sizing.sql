@@ -14,5 +14,6 @@ WITH residuals AS (
     FROM levels JOIN optimal_capacities USING (run_id, bus)
     WHERE carrier = 'load_shedding' OR (carrier IN ('gas', 'gas_turbine_cc') AND build_year = period)
 )
-SELECT run_id, bus, period, asset, carrier, sum(if(chosen, height, 0)) AS size_mw, sum(if(chosen, height * k, 0)) AS energy_mwh
+SELECT run_id, bus, period, asset, carrier, sum(if(chosen, height, 0)) AS size_mw,
+       sum(if(chosen, height * k, 0)) AS energy_mwh
 FROM choices GROUP BY ALL

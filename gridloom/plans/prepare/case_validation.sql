@@ -1,5 +1,6 @@
 -- uses: case_regions, case_periods, case_links, case_limits, case_fuel_prices
-SELECT scenario, 'missing_setting' AS rule, 'investment_periods' AS subject FROM model_cases WHERE investment_periods IS NULL
+SELECT scenario, 'missing_setting' AS rule, 'investment_periods' AS subject FROM model_cases
+WHERE investment_periods IS NULL
 UNION SELECT scenario, 'missing_setting', 'discount_rate' FROM model_cases WHERE discount_rate IS NULL
 UNION SELECT scenario, 'missing_setting', 'voll' FROM model_cases WHERE voll IS NULL
 UNION SELECT scenario, 'missing_setting', 'shedding_max_mw' FROM model_cases WHERE shedding_max_mw IS NULL

@@ -8,7 +8,8 @@ WITH sources AS (
     WHERE s.kind = 'base' AND c.carrier <> 'load_shedding' AND s.scenario IN (SELECT scenario FROM model_cases)
     GROUP BY ALL
 ), technologies AS (
-    SELECT scenario, unnest(['wind', 'solar', 'gas_turbine', 'gas_turbine_cc']) AS technology, NULL AS periods FROM model_cases
+    SELECT scenario, unnest(['wind', 'solar', 'gas_turbine', 'gas_turbine_cc']) AS technology, NULL AS periods
+    FROM model_cases
     UNION ALL
     SELECT scenario, unnest(batteries).technology, unnest(batteries).investable_periods FROM model_cases
 ), targets AS (

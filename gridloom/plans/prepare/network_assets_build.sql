@@ -12,7 +12,8 @@ WITH generators AS (
     JOIN (SELECT scenario, unnest(batteries, recursive := true) FROM model_cases) USING (scenario, technology)
     WHERE battery_costs.investable
 )
-SELECT scenario, bus, carrier, if(buses > 1, bus || '_', '') || technology || '_' || period AS asset, period AS build_year,
+SELECT scenario, bus, carrier, if(buses > 1, bus || '_', '') || technology || '_' || period AS asset,
+       period AS build_year,
        lifetime, limit_mw AS p_nom_max, true AS extendable, capital_cost, marginal_cost, max_hours, efficiency
 FROM investable JOIN case_regions USING (scenario) LEFT JOIN case_limits USING (scenario, technology)
 UNION ALL

@@ -3,7 +3,8 @@ WITH entries AS (
     SELECT * FROM tech_catalog WHERE technology IN ('wind', 'solar', 'gas_turbine', 'gas_turbine_cc')
     QUALIFY count(DISTINCT technology) OVER (PARTITION BY edition) = 4
 ), in_force AS (
-    SELECT scenario, period, investment_periods[1] AS first_period, discount_rate AS r, lifetime_years::DOUBLE AS n, entries.*
+    SELECT scenario, period, investment_periods[1] AS first_period, discount_rate AS r, lifetime_years::DOUBLE AS n,
+           entries.*
     FROM model_cases JOIN case_periods USING (scenario) JOIN entries USING (edition)
     QUALIFY row_number() OVER (
         PARTITION BY scenario, technology, period ORDER BY year > period, abs(year - period)

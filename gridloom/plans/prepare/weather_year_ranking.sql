@@ -8,7 +8,8 @@ WITH hours AS (
 ), chains AS (
     SELECT zone, target_year, weather_year, chain, count(*) AS length
     FROM (
-        SELECT *, timestep - to_hours(row_number() OVER (PARTITION BY zone, target_year, weather_year ORDER BY timestep))
+        SELECT *, timestep - to_hours(row_number()
+            OVER (PARTITION BY zone, target_year, weather_year ORDER BY timestep))
             AS chain
         FROM hours WHERE calm
     ) GROUP BY ALL

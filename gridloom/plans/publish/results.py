@@ -10,12 +10,12 @@ from gridloom.functions import named, total
 from gridloom.operators import documents
 from gridloom.operators.runs import having_rows_in, latest, rows_of_runs, with_missing_tables
 from gridloom.operators.stacking import stack
+from gridloom.schemas import REQUIRED_RESULTS, RESULT_TABLES
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.sinks import write_documents, write_table
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, output_or_new, run_together
 
-_REQUIRED = ("optimal_capacities", "hourly_dispatch", "hourly_prices")
 _ROW_COUNTS = {
     "optimal_capacities": "capacity_rows",
     "hourly_dispatch": "dispatch_rows",
@@ -32,7 +32,7 @@ def result_store_publish(spark: SparkSession, data_dir: str, output: str | None
     """
     tables = Tables(spark, data_dir)
     store = BundleStore(spark, output_or_new(spark, output, "results"))
-    runs = materialize(with_missing_tables(tables.runs, {name: tables.read(name) for name in _REQUIRED}))
+    runs = materialize(with_missing_tables(tables.runs, {name: tables.read(name) for name in REQUIRED_RESULTS}))
     complete = runs.where("size(missing_tables) = 0")
     incomplete = runs.where("size(missing_tables) > 0").select("run_id", *SCENARIO_YEAR, "missing_tables")
     run_together(
@@ -68,7 +68,8 @@ def _publish_newer(tables: Tables, candidates: DataFrame, store: BundleStore) ->
         candidates = compared.where("held IS NULL OR held < struct(run_at, run_id)")
     runs = materialize(candidates)
     if not (store.exists() and runs.isEmpty()):
-        store.publish_runs(runs, **{name: rows_of_runs(tables.read(name), runs) for name in _ROW_COUNTS})
+        results = {name: rows_of_runs(tables.read(name), runs) for name in RESULT_TABLES if tables.has(name)}
+        store.publish_runs(runs, **results)
 
 
 def _contents(store: BundleStore, complete_runs: DataFrame) -> DataFrame:

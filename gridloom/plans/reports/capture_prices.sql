@@ -9,6 +9,7 @@ SELECT *, capture_price / nullif(reference_price, 0) AS capture_rate
 FROM (
     SELECT run_id, bus, period, technology, if(technology = 'demand' OR mwh > 0, weighted_price, 0) AS capture_price,
            if(technology = 'demand', mean_price,
-              max(weighted_price) FILTER (technology = 'demand') OVER (PARTITION BY run_id, bus, period)) AS reference_price
+              max(weighted_price) FILTER (technology = 'demand')
+                  OVER (PARTITION BY run_id, bus, period)) AS reference_price
     FROM weighted
 )

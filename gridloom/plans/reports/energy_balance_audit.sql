@@ -7,7 +7,8 @@ WITH demand AS (
     ) JOIN current_demand USING (zone, weather_year)
     GROUP BY run_id, bus, target_year, timestep HAVING count(demand_mw) = max(zones)
 )
-SELECT run_id, bus, period, count(*) AS hours, count(gap) AS checked_hours, count(*) FILTER (gap > 0.01) AS unbalanced_hours,
+SELECT run_id, bus, period, count(*) AS hours, count(gap) AS checked_hours,
+       count(*) FILTER (gap > 0.01) AS unbalanced_hours,
        coalesce(max(gap) FILTER (gap > 0.01), 0) AS max_gap_mw, min(timestep) FILTER (gap > 0.01) AS first_gap
 FROM (
     SELECT *, abs(all_carriers + net_import - stored_mw) AS gap

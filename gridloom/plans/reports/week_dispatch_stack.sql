@@ -8,10 +8,12 @@ WITH starts AS (
     QUALIFY row_number() OVER (PARTITION BY run_id, bus, period ORDER BY timestep) <= 168
 ), kept AS (
     SELECT *, list_position([
-        'gas_turbine_cc', 'gas', 'wind', 'solar', 'battery', 'interconnector_import', 'interconnector_export', 'load_shedding'
+        'gas_turbine_cc', 'gas', 'wind', 'solar', 'battery', 'interconnector_import', 'interconnector_export',
+        'load_shedding'
     ], carrier) AS layer
     FROM (
-        UNPIVOT week ON gas_turbine_cc, gas, wind, solar, battery, interconnector_import, interconnector_export, load_shedding
+        UNPIVOT week ON gas_turbine_cc, gas, wind, solar, battery, interconnector_import, interconnector_export,
+        load_shedding
         INTO NAME carrier VALUE mw
     )
     QUALIFY carrier = 'load_shedding' OR max(abs(mw)) OVER (PARTITION BY run_id, bus, period, carrier) > 1e-6

@@ -118,6 +118,9 @@ RESULT_TABLES = {
     "hourly_storage_levels": HOURLY_STORAGE_LEVELS,
 }
 
+# A run is complete once it has rows in these.
+REQUIRED_RESULTS = ("optimal_capacities", "hourly_dispatch", "hourly_prices")
+
 TABLES = {
     "file_lines": FILE_LINES,
     "workbooks": WORKBOOKS,

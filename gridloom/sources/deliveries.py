@@ -1,11 +1,13 @@
 """The raw files that were delivered to a data folder: CSV and JSON text, and xlsx workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom import schemas
 from gridloom.errors import InputError
-from gridloom.functions import named
+from gridloom.functions import ends_in, named
 from gridloom.functions.windows import earlier
 from gridloom.sources import workbooks
 from gridloom.sources.filesystem import Location
@@ -32,11 +34,11 @@ class Deliveries:
             return self._packed("file_lines", subfolder).select("path")
         return read_files(self.spark, self.folder, subfolder).select("path")
 
-    def lines(self, subfolder: str, ending: str = ".csv") -> DataFrame:
-        """The numbered lines of the files whose name has the given ending. Packed lines may be repeated."""
+    def lines(self, subfolder: str, endings: Sequence[str] = (".csv",)) -> DataFrame:
+        """The numbered lines of the files whose name has one of the endings. Packed lines may be repeated."""
         if self._tables.has("file_lines"):
-            return self._packed("file_lines", subfolder).where(F.col("path").endswith(ending))
-        return read_lines(self.spark, self.folder, subfolder, f"*{ending}")
+            return self._packed("file_lines", subfolder).where(ends_in("path", endings))
+        return read_lines(self.spark, self.folder, subfolder, f"*{{{','.join(endings)}}}")
 
     def workbooks(self, subfolder: str = "") -> DataFrame:
         """The `path` and `content` of each workbook."""

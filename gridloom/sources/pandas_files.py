@@ -1,7 +1,7 @@
-"""Result bundles that a single-machine model wrote with pandas, as a few Parquet files per run.
+"""Parquet files that single-machine tools wrote with pandas: result bundles and prepared profiles.
 
 Such files drift: times come in nanoseconds, an empty column has no type, and old runs lack columns. Spark's own
-reader refuses most of that, so each file, which holds one run's table, is cast with Arrow in a task.
+reader refuses most of that, so each file, which one machine once held whole, is cast with Arrow in a task.
 """
 
 from collections.abc import Iterator
@@ -18,21 +18,23 @@ from gridloom.tasks import ship_module
 
 ship_module(__name__)
 
-FILES = {
+# The file in which a bundle holds each result table.
+BUNDLE_FILES = {
     "optimal_capacities": "optimal_capacities.parquet",
     "hourly_dispatch": "hourly_dispatch.parquet",
     "hourly_prices": "hourly_prices.parquet",
     "hourly_flows": "hourly_interconnector_flows.parquet",
     "hourly_storage_levels": "hourly_storage_state_of_charge.parquet",
 }
-REQUIRED_FILES = (FILES["optimal_capacities"], FILES["hourly_dispatch"], FILES["hourly_prices"])
+REQUIRED_FILES = tuple(BUNDLE_FILES[name] for name in schemas.REQUIRED_RESULTS)
 
-_RENAMED = {"generator": "asset", "storage_unit": "asset"}
+# Columns that those tools name otherwise.
+_RENAMED = {"generator": "asset", "storage_unit": "asset", "timestamp": "timestep"}
 
 
-def read_table(files: DataFrame, name: str) -> DataFrame:
-    """One result table from all `files` that hold it, with each row's `folder`. Absent columns are null."""
-    schema = StructType.fromDDL(schemas.ddl({"folder": "string", **schemas.RESULT_TABLES[name]}))
+def read_rows(files: DataFrame, columns: schemas.Schema) -> DataFrame:
+    """The rows in the `content` of all files, each with its file's `folder`. Absent columns are null, as is NaN."""
+    schema = StructType.fromDDL(schemas.ddl({"folder": "string", **columns}))
     wanted = to_arrow_schema(schema)
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +43,12 @@ def read_table(files: DataFrame, name: str) -> DataFrame:
                 for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
                     found = {_RENAMED.get(label, label): rows[label] for label in rows.column_names}
                     found["folder"] = pa.repeat(path.as_py().rpartition("/")[0], len(rows))
-                    columns = [found.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in wanted]
-                    yield pa.record_batch(columns, wanted)
+                    arrays = [found.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in wanted]
+                    yield pa.record_batch(arrays, wanted)
 
-    return files.where(F.col("path").endswith(f"/{FILES[name]}")).mapInArrow(cast, schema)
+    return files.mapInArrow(cast, schema).replace(float("nan"), None)
+
+
+def read_results(files: DataFrame, name: str) -> DataFrame:
+    """One result table, from those of the bundles' files that hold it."""
+    return read_rows(files.where(F.col("path").endswith(f"/{BUNDLE_FILES[name]}")), schemas.RESULT_TABLES[name])

@@ -45,11 +45,13 @@ class Tables:
         self.folder = str(folder).rstrip("/")
 
     def has(self, name: str) -> bool:
-        """Whether the folder holds `{name}.parquet`."""
+        """Whether the folder holds the table, in its result store or as `{name}.parquet`."""
+        if name in schemas.RESULT_TABLES and self._store:
+            return True
         return Location(self.spark, self._path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
-        """One of `schemas.TABLES`, as it is now."""
+        """One of `schemas.TABLES`, as it is now. Flows and storage levels may be absent, and are then empty."""
         schema = schemas.TABLES[name]
         if name == "model_runs" and self._store:
             return schemas.conform(self._store.catalog(), schema)
@@ -57,6 +59,8 @@ class Tables:
             return schemas.conform(self._store.table(name), schema)
         if name in PROFILE_TABLES and (store := profile_store(self.spark, self.folder, name)).exists():
             return store.read()
+        if name in schemas.RESULT_TABLES and name not in schemas.REQUIRED_RESULTS and not self.has(name):
+            return schemas.empty(self.spark, schema)
         return self.spark.read.schema(schemas.ddl(schema)).parquet(self._path(name))
 
     def narrowed_to(self, runs: DataFrame) -> "Tables":

@@ -18,6 +18,8 @@ YEARS = [1982, 2009]
 PERIODS = [2025, 2030, 2040, 2050]
 CARRIERS = {"wind": "wind", "solar": "solar", "gas_turbine": "gas", "gas_turbine_cc": "gas_turbine_cc"}
 OTHER_CARRIERS = {"cell": "battery", "peat": "Wind"}
+RUN_KINDS = ["base", "base", "base", "forced", "forced", "fixed", "fixed", "Base"]
+EDITIONS = {"full": [*CARRIERS, "peat"], "Full": CARRIERS, "part": ["wind", "a", "b", "c"]}
 ODD_NUMBERS = ["", "n/a", "NaN", "inf", "1d", " 0.5 ", "+.25", "-1.5e1", "1e999", "7."]
 
 
@@ -26,7 +28,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
     cases = [maker.case(name) for name in SCENARIOS[:-1]]
     runs = maker.runs(cases)
     sheets = maker.sheets()
-    cells = [cell for path, tabs in sheets.items() for name, rows in tabs.items() for cell in as_cells(path, name, rows)]
+    cells = [
+        cell for path, tabs in sheets.items() for name, rows in tabs.items() for cell in as_cells(path, name, rows)
+    ]
     lines = as_lines({**maker.factor_files(), **maker.bundle_files()})
     files = {path: workbook(tabs) for path, tabs in sheets.items()}
     files["demand/torn/2030_x.xlsx"] = files["demand/b1/2030_x.xlsx"][:200]
@@ -35,7 +39,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "sheet_cells": cells + maker.sample(cells, 200),
         "workbooks": [{"path": path, "content": content} for path, content in files.items()],
         "demand_profiles": maker.profiles("demand_mw", [None], [-20, 0, 10, 40, 64, 100, 160]),
-        "capacity_factors": maker.profiles("capacity_factor", ["onshore_wind", "solar", "tidal"], [-0.25, 0, 0, 0.0625, 0.125, 0.5, 1.25]),
+        "capacity_factors": maker.profiles(
+            "capacity_factor", ["onshore_wind", "solar", "tidal"], [-0.25, 0, 0, 0.0625, 0.125, 0.5, 1.25]
+        ),
         "tech_catalog": maker.catalog(),
         "model_cases": cases,
         "model_runs": runs[:-1],
@@ -65,8 +71,13 @@ class _Maker(random.Random):
             series = {"zone": zone, "target_year": target, "weather_year": year, "technology": technology}
             for timestep in self.mostly(_hours(year, 6), [], _hours(year, 3)):
                 for _ in range(self.mostly(1, 0, 2, 4)):
-                    load = {"source_file": self.choice("aBø"), "loaded_at": LOADED + timedelta(microseconds=self.randrange(2))}
-                    rows.append({**series, "timestep": timestep, column: self.mostly(self.choice(values), None, 0), **load})
+                    load = {
+                        "source_file": self.choice("aBø"),
+                        "loaded_at": LOADED + timedelta(microseconds=self.randrange(2)),
+                    }
+                    rows.append(
+                        {**series, "timestep": timestep, column: self.mostly(self.choice(values), None, 0), **load}
+                    )
         return rows
 
     def catalog(self):
@@ -81,14 +92,18 @@ class _Maker(random.Random):
                 "variable_om": self.mostly(2.1),
                 "fixed_om": self.mostly(9000),
             }
-            for edition, technologies in {"full": [*CARRIERS, "peat"], "Full": CARRIERS, "part": ["wind", "a", "b", "c"]}.items()
+            for edition, technologies in EDITIONS.items()
             for technology in technologies
             for year in self.some([2020, 2030, 2035, 2050])
         ]
 
     def region(self, bus):
         zones = self.mostly(self.choices(ZONES, k=self.randint(1, 3)), None, [], ["nowhere", "Z1"])
-        return {"bus": bus, "demand_zones": zones, "capacity_factor_zone": self.mostly(self.choice(ZONES), None, "nowhere")}
+        return {
+            "bus": bus,
+            "demand_zones": zones,
+            "capacity_factor_zone": self.mostly(self.choice(ZONES), None, "nowhere"),
+        }
 
     def links(self, buses, names):
         ends = (self.sample([*buses, "far"] if len(buses) < 2 else buses, 2) for _ in names)
@@ -128,18 +143,27 @@ class _Maker(random.Random):
             **{name: self.entries("period", self.some(PERIODS, 3), "price", [30, 80]) for name in self.some(prices, 0)},
             "voll": self.mostly(1000),
             "shedding_max_mw": self.mostly(5000),
-            "capacity_limits": self.entries("technology", self.some([*CARRIERS, "cell"], 4), "limit_mw", [48, 1064, 9000]),
+            "capacity_limits": self.entries(
+                "technology", self.some([*CARRIERS, "cell"], 4), "limit_mw", [48, 1064, 9000]
+            ),
             "batteries": self.mostly(batteries, None, []),
         }
 
+    def forced(self):
+        return self.mostly({"asset": "x", "extra_mw": self.mostly(100, None, 0)})
+
     def runs(self, cases):
         runs, ids = [], self.sample(range(-3, 60), 44)
         for run_id in ids:
-            kind = self.choice(["base", "base", "base", "forced", "forced", "fixed", "fixed", "Base"]) if runs else "base"
+            kind = self.choice(RUN_KINDS) if runs else "base"
             parent = self.choice(runs) if runs else {}
             buses = ["electricity"] if kind == "fixed" else self.sample(BUSES, self.choice([1, 2, 2, 2, 3, 5]))
             source_bus = self.choice(parent.get("regions") or [{"bus": None}])["bus"]
-            fleet = {"source_region": source_bus, "source_weather_year": self.choice([None, *YEARS]), "period": self.mostly(2030)}
+            fleet = {
+                "source_region": source_bus,
+                "source_weather_year": self.choice([None, *YEARS]),
+                "period": self.mostly(2030),
+            }
             runs.append(
                 {
                     "run_id": run_id,
@@ -151,8 +175,10 @@ class _Maker(random.Random):
                     "interconnectors": self.mostly(self.links(buses, "xXyzw"[: len(buses)]), None, []),
                     "period_weights": self.entries("period", {2030, self.choice(PERIODS)}, "weight", [0, 5, 10]),
                     "base_scenario": None if kind == "base" else self.mostly(parent["scenario"]),
-                    "base_run_id": None if kind == "base" else self.choice([parent["run_id"]] * 3 + [None, 999, self.choice(ids)]),
-                    "forced": self.mostly({"asset": "x", "extra_mw": self.mostly(100, None, 0)}) if kind == "forced" else None,
+                    "base_run_id": (
+                        None if kind == "base" else self.choice([parent["run_id"]] * 3 + [None, 999, self.choice(ids)])
+                    ),
+                    "forced": self.forced() if kind == "forced" else None,
                     "fixed_fleet": self.mostly(fleet) if kind == "fixed" else None,
                 }
             )
@@ -160,7 +186,9 @@ class _Maker(random.Random):
         return runs
 
     def assets(self, bus):
-        kinds = [(name, carrier, year) for name, carrier in {**CARRIERS, **OTHER_CARRIERS}.items() for year in (2030, 2040)]
+        kinds = [
+            (name, carrier, year) for name, carrier in {**CARRIERS, **OTHER_CARRIERS}.items() for year in (2030, 2040)
+        ]
         kinds = self.mostly(self.some(kinds, 8), [], [("cell", "battery", 2030)])
         kinds += [(name, "load_shedding", 0) for name in self.mostly(["load_shedding"], [], ["Shed", "load_shedding"])]
         return [
@@ -201,10 +229,19 @@ class _Maker(random.Random):
             rows = {
                 "optimal_capacities": [{**asset, **legacy} for asset in assets],
                 "hourly_dispatch": self.hourly(hours, running, "dispatch_mw", [0, 0, 2.0**-30, -4, 8, 8, 40]),
-                "hourly_prices": self.hourly(hours, [{"bus": bus} for bus in self.mostly(buses, buses[1:], ["b", "C"])], "price_eur_per_mwh", [-4, -0.0, 0, 10, 10, 50, 1000]),
+                "hourly_prices": self.hourly(
+                    hours,
+                    [{"bus": bus} for bus in self.mostly(buses, buses[1:], ["b", "C"])],
+                    "price_eur_per_mwh",
+                    [-4, -0.0, 0, 10, 10, 50, 1000],
+                ),
                 "hourly_flows": self.hourly(hours, links, "flow_bus0_to_bus1_mw", [-32, -8, 0, 4, 8]),
             }
-            labels = {"run_id": run["run_id"], "scenario": self.mostly(run["scenario"], "mislabelled"), "weather_year": run["weather_year"]}
+            labels = {
+                "run_id": run["run_id"],
+                "scenario": self.mostly(run["scenario"], "mislabelled"),
+                "weather_year": run["weather_year"],
+            }
             for name, table in rows.items():
                 found[name] += [{**row, **labels} for row in (table if self.random() < 0.93 else [])]
         return found
@@ -225,18 +262,36 @@ class _Maker(random.Random):
         def field(name):
             if name == "Date":
                 return self.mostly(self.choice(["14.01.", "29.03."]), "29.02.", "31.04.", "1.3.", "14.01", "Mean")
-            return self.mostly(self.choice(["3", "22", "23"]), "25", "0", "1.5", "", " 2 ") if name == "Hour" else self.number()
+            if name == "Hour":
+                return self.mostly(self.choice(["3", "22", "23"]), "25", "0", "1.5", "", " 2 ")
+            return self.number()
 
         headers = [["Date", "Hour", "1982", "2009.0", "2012"], ["2009", "Hour", "Date"]]
-        faulty = [["Date", "Hour"], ["Date", "Time", "2009"], ["Date", "Hour", "2009", "2009.0"], ["Date", "Hour", "2009", ""]]
+        faulty = [
+            ["Date", "Hour"],
+            ["Date", "Time", "2009"],
+            ["Date", "Hour", "2009", "2009.0"],
+            ["Date", "Hour", "2009", ""],
+        ]
         files = {}
-        for year, kind, zone, edition in product([2030, 2040], ["Wind_Onshore", "SolarPV"], ["Z1", "New_ø+1", "N2", "N3"], "19"):
+        for year, kind, zone, edition in product(
+            [2030, 2040], ["Wind_Onshore", "SolarPV"], ["Z1", "New_ø+1", "N2", "N3"], "19"
+        ):
             if zone == "New_ø+1" or self.random() < 0.6:
                 header = self.choice(headers if zone == "New_ø+1" else headers * 3 + faulty)
-                files[f"cf/{year}/CF_{kind}_{year}_{zone}_edition {edition}.csv"] = "a,b\n" * 10 + self.csv(header, [field] * 12)
+                path = f"cf/{year}/CF_{kind}_{year}_{zone}_edition {edition}.csv"
+                files[path] = "a,b\n" * 10 + self.csv(header, [field] * 12)
         sound = files["cf/2030/CF_SolarPV_2030_New_ø+1_edition 1.csv"]
-        strays = ["cf/2030/CF_SolarPV_2040_S_edition 1.csv", "cf/2030/CF_Tidal_2030_S_edition 1.csv", "cf/2030/CF_SolarPV_2030_S_edition 1.CSV"]
-        return {**files, **dict.fromkeys([*strays, "cf/2035/CF_SolarPV_2035_N4_edition .csv"], sound), "cf/2030/CF_SolarPV_2030_Short_edition 1.csv": "a"}
+        strays = [
+            "cf/2030/CF_SolarPV_2040_S_edition 1.csv",
+            "cf/2030/CF_Tidal_2030_S_edition 1.csv",
+            "cf/2030/CF_SolarPV_2030_S_edition 1.CSV",
+        ]
+        return {
+            **files,
+            **dict.fromkeys([*strays, "cf/2035/CF_SolarPV_2035_N4_edition .csv"], sound),
+            "cf/2030/CF_SolarPV_2030_Short_edition 1.csv": "a",
+        }
 
     def bundle_files(self):
         names = ["A_wind", "A_B_wind", "A_", "wind", "Å_x y"]
@@ -249,7 +304,8 @@ class _Maker(random.Random):
                 "carrier": ["wind", "gas", ""],
                 "build_year": ["2030", "2040.0", "soon", "2030.5"],
                 "period": ["2030"] * 6 + ["x", "2030.5"],
-                "timestep": ["2009-03-29 02:00:00", "2009-01-01 00:00:00"] * 4 + ["2009-02-29 00:00:00", "2009-01-01", "2009-01-01T00:00:00"],
+                "timestep": ["2009-03-29 02:00:00", "2009-01-01 00:00:00"] * 4
+                + ["2009-02-29 00:00:00", "2009-01-01", "2009-01-01T00:00:00"],
             }
             return self.choice(choices[name]) if name in choices else self.number()
 
@@ -261,28 +317,70 @@ class _Maker(random.Random):
             "run_at": "2026-03-29T04:30:00.250000+02:00",
         }
         whole = json.dumps(metadata, indent=1)
-        documents = [whole, whole, whole[:-2], f"{whole}\n{whole}", f"[{whole}]", "{}", "null", "{'weather_year': 1}", json.dumps({**metadata, "objective": "n/a", "active_model": None})]
-        folders = ["output/a", "output/a/weather_1982", "output/a/weather_x", "output/a/weather_1982/old", "output/b ø", "output/c", "output/c/weather_2009"]
+        documents = [
+            whole,
+            whole,
+            whole[:-2],
+            f"{whole}\n{whole}",
+            f"[{whole}]",
+            "{}",
+            "null",
+            "{'weather_year': 1}",
+            json.dumps({**metadata, "objective": "n/a", "active_model": None}),
+        ]
+        folders = [
+            "output/a",
+            "output/a/weather_1982",
+            "output/a/weather_x",
+            "output/a/weather_1982/old",
+            "output/b ø",
+            "output/c",
+            "output/c/weather_2009",
+        ]
         folders += [f"output/d/weather_{year}" for year in range(2000, 2000 + len(documents))]
         files = {}
         for index, folder in enumerate(folders):
-            columns = ["bus", "carrier", "build_year", "lifetime", "p_nom", "p_nom_opt", "capital_cost", "marginal_cost", "max_hours"]
+            columns = [
+                "bus",
+                "carrier",
+                "build_year",
+                "lifetime",
+                "p_nom",
+                "p_nom_opt",
+                "capital_cost",
+                "marginal_cost",
+                "max_hours",
+            ]
             headers = {
                 "plants": ["name", *self.some(columns, 4)],
                 "storage_units": [*self.some(columns, 4), "name"],
                 "links": ["bus1", "name", "bus0"],
                 "marginal_price": ["period", "timestep", *self.some(["A", "A_B", "Å"])],
-                **{name: ["timestep", *self.some(names), "period"] for name in ("plants_p", "storage_units_p", "links_p0", "state_of_charge")},
+                **{
+                    name: ["timestep", *self.some(names), "period"]
+                    for name in ("plants_p", "storage_units_p", "links_p0", "state_of_charge")
+                },
             }
-            absent = "plants_p" if folder == "output/c/weather_2009" else self.choice(["links", "links_p0", "storage_units", None])
-            files.update({f"{folder}/{name}.csv": self.csv(header, [field] * 7) for name, header in headers.items() if name != absent})
+            optional = ["links", "links_p0", "storage_units", None]
+            absent = "plants_p" if folder == "output/c/weather_2009" else self.choice(optional)
+            files.update(
+                {
+                    f"{folder}/{name}.csv": self.csv(header, [field] * 7)
+                    for name, header in headers.items()
+                    if name != absent
+                }
+            )
             if index:
                 files[f"{folder}/model_metadata.json"] = documents[index % len(documents)]
         return files
 
     def sheets(self):
         def demand_sheet(header):
-            choices = {"Month": [0, 0, 2, 1, 12, 0.5], "Day": [14, 14, 29, 29.0, None], "Hour": [2, 21, 22, 24, -1, "x"]}
+            choices = {
+                "Month": [0, 0, 2, 1, 12, 0.5],
+                "Day": [14, 14, 29, 29.0, None],
+                "Hour": [2, 21, 22, 24, -1, "x"],
+            }
             value = [8, 64.5, -4, "12", "n/a", None]
             rows = {8 + n: [self.choice(choices.get(name, value)) for name in header] for n in range(16)}
             return {0: ["Demand"], 7: header, **rows, 30: ["Peak"]}
@@ -291,14 +389,28 @@ class _Maker(random.Random):
             years = [None, *self.choices([2030, "2030.0", 2050, 2050, 2020, 2040, "Note", 30], k=5)]
             kinds = [None, *self.choices(["ctrl", " Ctrl ", "CTRL", "lower"], k=5)]
             rows = (7, 8, 12, 15, 22, 23, 27, 30, 31)
-            metrics = {row: ["label", *self.choices([0.3, 1.1, 25, None, "tbd"], [20, 20, 20, 8, 1], k=5)] for row in rows}
+            metrics = {
+                row: ["label", *self.choices([0.3, 1.1, 25, None, "tbd"], [20, 20, 20, 8, 1], k=5)] for row in rows
+            }
             return {1: years, 2: self.mostly(kinds, ["none"]), **metrics}
 
         headers = [["Date", "Month", "Day", "Hour", 1982, "2009.0", 2012], [2009, None, "Hour", "Day", "Month", "Date"]]
-        faulty = [["Date", "Month", "Day", "Hr", 2009], ["Date", "Month", "Day", "Hour", 2009, 2009.0], ["Date", "Month", "Day", "Hour"]]
+        faulty = [
+            ["Date", "Month", "Day", "Hr", 2009],
+            ["Date", "Month", "Day", "Hour", 2009, 2009.0],
+            ["Date", "Month", "Day", "Hour"],
+        ]
         books = {}
-        for path in ("demand/b1/2030_x.xlsx", "demand/b2/2030_.xlsx", "demand/b1/2040_ø y.xlsx", "demand/2030_x.xlsx", "demand/b1/x.xlsx"):
-            books[path] = {zone: demand_sheet(self.choice(headers * 3 + faulty)) for zone in self.some(["Z1", "z1", "N2", "N5"], 2)}
+        for path in (
+            "demand/b1/2030_x.xlsx",
+            "demand/b2/2030_.xlsx",
+            "demand/b1/2040_ø y.xlsx",
+            "demand/2030_x.xlsx",
+            "demand/b1/x.xlsx",
+        ):
+            books[path] = {
+                zone: demand_sheet(self.choice(headers * 3 + faulty)) for zone in self.some(["Z1", "z1", "N2", "N5"], 2)
+            }
             books[path].update({"New_ø+1": demand_sheet(headers[0]), "Read me": {0: ["a <note> & more"]}})
         for path in ("catalog/b1/x.xlsx", "catalog/b2/x.xlsx", "catalog/b3/y.xlsx", "Catalog/b1/x.xlsx"):
             books[path] = {name: catalog_sheet() for name in [*CARRIERS, "Wind"]}

@@ -35,11 +35,11 @@ def frame(spark: SparkSession, schema: schemas.Schema | str, rows: Iterable[Mapp
     return spark.createDataFrame(arrow_table(schema, rows), schema if isinstance(schema, str) else schemas.ddl(schema))
 
 
-def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """A data folder with the given rows. All other tables are empty."""
+def write_folder(folder: Path, only: Iterable[str] = schemas.TABLES, **tables: Iterable[Mapping]) -> str:
+    """A data folder with the given rows. All other tables, or `only` some, are there but empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in schemas.TABLES.items():
-        pq.write_table(arrow_table(schema, tables.pop(name, [])), folder / f"{name}.parquet")
+    for name in only:
+        pq.write_table(arrow_table(schemas.TABLES[name], tables.pop(name, [])), folder / f"{name}.parquet")
     assert not tables, f"unknown tables {list(tables)}"
     return str(folder)
 

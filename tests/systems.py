@@ -91,7 +91,14 @@ def flows(run_id: int, over: dict, values: Sequence[float | None]) -> list[dict]
 
 
 def _profile(zone: str, column: str, values: Sequence, fields: Mapping) -> list[dict]:
-    series = {"zone": zone, "target_year": 2030, "weather_year": 2009, "source_file": "f", "loaded_at": LOADED, **fields}
+    series = {
+        "zone": zone,
+        "target_year": 2030,
+        "weather_year": 2009,
+        "source_file": "f",
+        "loaded_at": LOADED,
+        **fields,
+    }
     return [{**series, "timestep": hour(n, series["weather_year"]), column: value} for n, value in enumerate(values)]
 
 

@@ -22,10 +22,12 @@ def csv_bundle(folder: str, mw: float) -> dict[str, str]:
 
 
 def test_a_real_folder_tree_reads_like_its_lines(spark, awkward_dir, tmp_path):
-    texts = "SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS text FROM (SELECT DISTINCT * FROM file_lines) GROUP BY 1"
+    texts = """SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS text
+        FROM (SELECT DISTINCT * FROM file_lines) GROUP BY 1"""
     source = write_files(tmp_path / "in", dict(query(awkward_dir, texts).values))
     assert_matches_sql(bundles.run_catalog(spark, source), "run_catalog", awkward_dir)
-    assert_matches_sql(bundles.result_bundle_import(spark, source, f"{tmp_path}/store"), "result_bundle_import", awkward_dir)
+    dispatch = bundles.result_bundle_import(spark, source, f"{tmp_path}/store")
+    assert_matches_sql(dispatch, "result_bundle_import", awkward_dir)
     incomplete = spark.read.parquet(f"{tmp_path}/store/incomplete_bundles.parquet")
     assert rows_of(incomplete) == [("output/c/weather_2009", ["plants_p.csv"])]
 
@@ -42,7 +44,10 @@ def test_importing_a_bundle_again_replaces_only_that_bundle(spark, tmp_path):
     assert store.table("hourly_flows").count() == 1
 
     dispatch = bundles.result_bundle_import(spark, write_files(tmp_path / "2", csv_bundle("output/a", 7)), output)
-    assert rows_of(dispatch, "folder", "bus", "dispatch_mw") == [("output/a", "electricity", 7), ("output/b", "electricity", 2)]
+    assert rows_of(dispatch, "folder", "bus", "dispatch_mw") == [
+        ("output/a", "electricity", 7),
+        ("output/b", "electricity", 2),
+    ]
     assert rows_of(store.catalog(), "scenario", "weather_year", "solver") == [("B", 2009, "s"), ("a", None, None)]
     assert store.table("hourly_flows").count() == 0
     assert ("state_of_charge_mwh", "double") in store.table("hourly_storage_levels").dtypes

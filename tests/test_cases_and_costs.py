@@ -34,7 +34,9 @@ def test_a_case_file_becomes_sound_cases_with_their_networks(spark, tmp_path):
     data_dir = tmp_path / "data"
     source = write_files(tmp_path / "in", {"study.yaml": CASE_FILE})
     cases.import_case_files(spark, source, f"{data_dir}/model_cases.parquet")
-    spark.read.parquet(f"{write_folder(tmp_path / 'empty')}/tech_catalog.parquet").write.parquet(f"{data_dir}/tech_catalog.parquet")
+    spark.read.parquet(f"{write_folder(tmp_path / 'empty')}/tech_catalog.parquet").write.parquet(
+        f"{data_dir}/tech_catalog.parquet"
+    )
 
     assert cases.case_validation(spark, str(data_dir), strict=True).isEmpty()
     assert rows_of(cases.case_bus_zones(spark, str(data_dir))) == [
@@ -49,7 +51,9 @@ def test_a_case_file_becomes_sound_cases_with_their_networks(spark, tmp_path):
     assert rows_of(assets.where("carrier = 'battery'"), "asset", "p_nom_max", "max_hours", "efficiency") == [
         (name, 500, 10, 0.86**0.5) for name in ("NO_long_2040", "SE_long_2040", "long_2040")
     ]
-    written = {name: spark.read.parquet(f"{tmp_path}/out/{name}.parquet") for name in ("loads", "links", "incomplete_assets")}
+    written = {
+        name: spark.read.parquet(f"{tmp_path}/out/{name}.parquet") for name in ("loads", "links", "incomplete_assets")
+    }
     assert rows_of(written["loads"], "load") == [("demand",), ("demand_NO",), ("demand_SE",)]
     assert rows_of(written["links"]) == [("Linked", "Linked_interconnector", "SE", "NO", 700, -700)]
     assert written["incomplete_assets"].isEmpty()
@@ -69,7 +73,15 @@ def test_faulty_cases_are_refused_in_strict_mode_and_their_assets_reported(spark
 
 
 def test_costs_follow_the_catalogue_year_in_force(spark, tmp_path):
-    metrics = ("technology", "year", "efficiency", "lifetime_years", "investment_meur_per_mw", "variable_om", "fixed_om")
+    metrics = (
+        "technology",
+        "year",
+        "efficiency",
+        "lifetime_years",
+        "investment_meur_per_mw",
+        "variable_om",
+        "fixed_om",
+    )
     entries = [
         ("wind", 2030, None, 30, 1.0, 2, 10_000),
         ("wind", 2040, None, 20, 0.5, 2, 9_000),
@@ -100,7 +112,9 @@ def test_buses_sum_their_zones_and_2050_borrows_2040(spark, tmp_path):
     data_dir = write_folder(
         tmp_path,
         model_cases=[systems.case([], periods=[2030, 2050, 2060], regions=regions)],
-        demand_profiles=systems.demand("E", [10]) + systems.demand("W", [20]) + systems.demand("W", [25, None], target_year=2040),
+        demand_profiles=systems.demand("E", [10])
+        + systems.demand("W", [20])
+        + systems.demand("W", [25, None], target_year=2040),
         capacity_factors=systems.factors("W", "onshore_wind", [0.25, 0.5]) + systems.factors("E", "solar", [1]),
     )
     assert rows_of(inputs.model_inputs_build(spark, data_dir), "period", "demand_mw", "wind_cf", "solar_cf") == [

@@ -17,6 +17,7 @@ def test_options_are_read_by_their_type():
     assert (options.scenario, options.period) == ("007", 2030)
     options = cli.parser().parse_args(["capacity_factor_ingest", "in", "--layout", "{prefix: X}", "--strict", "true"])
     assert (options.layout, options.strict) == (FactorLayout(prefix="X"), True)
+    assert cli.parser().parse_args(["adequacy_report", "data", "--whole-system"]).whole_system is True
 
 
 def test_a_refusal_ends_with_its_message(small_dir):

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from gridloom import plain_sql, schemas
@@ -20,7 +21,12 @@ FACTOR_FILES = {
     "cf/2040/CF_SolarPV_2040_Ø+1 %_edition 1.csv": PREAMBLE + "Date,Time,1982\n01.02.,1,0.25\n",
     "cf/2030/notes.csv": "nothing",
 }
-DEMAND_SHEET = {7: ["Date", "Month", "Day", "Hour", 1982, 1983], 8: [1, 0, 1, 0, 10, 20], 9: [1, 0, 1, 1, 11, "x"], 11: ["Sum"]}
+DEMAND_SHEET = {
+    7: ["Date", "Month", "Day", "Hour", 1982, 1983],
+    8: [1, 0, 1, 0, 10, 20],
+    9: [1, 0, 1, 1, 11, "x"],
+    11: ["Sum"],
+}
 CATALOG_SHEET = {
     1: [None, None, 2030, 2050, 2030, "Note"],
     2: [None, None, "ctrl", "CTRL", "lower", "ctrl"],
@@ -93,7 +99,12 @@ def test_demand_folder_becomes_a_long_table_with_side_reports(spark, tmp_path):
         ("DKE1", datetime(1983, 1, 1, 1), None),
     ]
     reasons = rows_of(spark.read.parquet(f"{tmp_path}/demand.quarantine.parquet"), "reason")
-    assert [reason.split(":")[0] for (reason,) in reasons] == ["bad_hour", "bad_hour", "no_header", "unreadable_workbook"]
+    assert [reason.split(":")[0] for (reason,) in reasons] == [
+        "bad_hour",
+        "bad_hour",
+        "no_header",
+        "unreadable_workbook",
+    ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/demand.summary.parquet")) == [
         (None, 4, 10, 20, 41e-6),
         (1982, 2, 10, 11, 21e-6),
@@ -176,3 +187,31 @@ def test_catalog_takes_central_estimates_and_interpolates(spark, tmp_path):
 def test_catalog_refuses_unknown_metrics(spark, small_dir):
     with pytest.raises(InputError, match="colour"):
         deliveries.tech_catalog_ingest(spark, small_dir, metric_rows={"wind": {"colour": 3}})
+
+
+def test_files_with_other_names_can_be_listed(spark, tmp_path):
+    source = write_files(tmp_path, {**FACTOR_FILES, "cf/it's windy.csv": PREAMBLE + "Date,Hour,1990\n01.01.,1,0.5"})
+    layout = FactorLayout(other_files={"cf/it's windy.csv": ("Z", 2035, "offshore_wind")})
+    table = deliveries.capacity_factor_ingest(spark, source, layout=layout)
+    series = set(rows_of(table, "zone", "target_year", "technology"))
+    assert series == {("Z", 2035, "offshore_wind"), ("Ø+1 %", 2030, "solar")}
+
+
+def test_year_columns_can_be_named_instead_of_found(spark, tmp_path):
+    source = write_files(tmp_path, {"catalog/e/x.xlsx": workbook({"wind": CATALOG_SHEET})})
+    table = deliveries.tech_catalog_ingest(spark, source, year_columns={2030: 4, 2050: 3})
+    assert rows_of(table, "year", "investment_meur_per_mw") == [(2030, 0.75), (2040, 0.625), (2050, 0.5)]
+
+
+def test_a_missing_source_folder_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="there is no folder"):
+        deliveries.demand_ingest(spark, str(tmp_path))
+
+
+def test_profiles_prepared_with_pandas_are_imported(spark, tmp_path):
+    hours = pd.Series([datetime(2009, 3, 29, 2), datetime(2009, 3, 29, 3)], dtype="datetime64[ns]")
+    series = {"target_year": 2030, "weather_year": 2009, "zone": "Z", "source_file": "f"}
+    pd.DataFrame({**series, "timestamp": hours, "demand_mw": [1.5, float("nan")]}).to_parquet(tmp_path / "old.parquet")
+    table = deliveries.import_prepared_profiles(spark, str(tmp_path), "demand_profiles", f"{tmp_path}/new.csv")
+    assert dict(table.dtypes) == schemas.DEMAND_PROFILES
+    assert rows_of(table.where("loaded_at IS NOT NULL"), "timestep", "demand_mw") == [(hours[0], 1.5), (hours[1], None)]

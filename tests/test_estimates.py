@@ -35,7 +35,8 @@ def test_quantiles_are_within_half_a_percent_by_rank(spark, data_dir):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = query(
         data_dir,
-        """SELECT coalesce(weather_year, 0), coalesce(period, 0), count(*), count(DISTINCT timestep), count(DISTINCT scenario)
+        """SELECT coalesce(weather_year, 0), coalesce(period, 0), count(*),
+            count(DISTINCT timestep), count(DISTINCT scenario)
         FROM hourly_dispatch WHERE carrier = 'load_shedding' AND dispatch_mw > 1e-6
         GROUP BY ROLLUP (weather_year, period) ORDER BY ALL""",
     ).to_numpy()
@@ -98,7 +99,9 @@ def test_the_shedding_model_ranks_held_out_hours(spark, medium_dir, tmp_path):
     held_out = scored[scored["held_out"]]
     shed = held_out["shed"]
     auc = (held_out["risk"].rank()[shed].mean() - (shed.sum() + 1) / 2) / (~shed).sum()
-    error, baseline = (((risk - shed) ** 2).mean() for risk in (held_out["risk"], scored[~scored["held_out"]]["shed"].mean()))
+    error, baseline = (
+        ((risk - shed) ** 2).mean() for risk in (held_out["risk"], scored[~scored["held_out"]]["shed"].mean())
+    )
     assert scored["risk"].between(0, 1).all() and auc >= 0.98 and error < baseline / 3
 
     report = spark.read.parquet(f"{tmp_path}/quality.parquet").first()
@@ -107,11 +110,17 @@ def test_the_shedding_model_ranks_held_out_hours(spark, medium_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "table", "column"),
-    [(models.price_surrogate_model, "hourly_prices", "price_eur_per_mwh"), (models.shedding_risk_model, "hourly_dispatch", "dispatch_mw")],
+    [
+        (models.price_surrogate_model, "hourly_prices", "price_eur_per_mwh"),
+        (models.shedding_risk_model, "hourly_dispatch", "dispatch_mw"),
+    ],
 )
-def test_neither_held_out_values_nor_row_order_change_a_prediction(spark, awkward_dir, awkward_tables, tmp_path, job, table, column):
+def test_neither_held_out_values_nor_row_order_change_a_prediction(
+    spark, awkward_dir, awkward_tables, tmp_path, job, table, column
+):
     altered = [
-        {**row, column: 123.0} if row["timestep"].day % 3 == 0 and row[column] is not None else row for row in awkward_tables[table]
+        {**row, column: 123.0} if row["timestep"].day % 3 == 0 and row[column] is not None else row
+        for row in awkward_tables[table]
     ]
     reversed_tables = {name: awkward_tables[name][::-1] for name in PREDICTOR_TABLES}
     other_dir = write_folder(tmp_path, **reversed_tables, **{table: altered[::-1]})

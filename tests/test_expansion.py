@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridloom.operators import assets, quality
+from gridloom.operators import assets, audits
 from gridloom.operators.costs import BatteryTerms
 from gridloom.operators.least_cost import Problem
 from gridloom.plans.compare.welfare import congestion_rents, system_cost
 from gridloom.plans.market.expansion import capacity_expansion_sweep, forced_build_long_run
+from gridloom.plans.prepare.inputs import synthetic_profiles
+from gridloom.plans.reports.hourly import hourly_balance
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.tables import Tables
 from tests import systems
@@ -43,7 +45,11 @@ quarters = st.integers(0, 4).map(lambda count: count / 4)
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=150)
-@given(st.lists(st.tuples(quarters, quarters), min_size=1, max_size=70), st.tuples(quarters, quarters), st.sampled_from([0.5, 1]))
+@given(
+    st.lists(st.tuples(quarters, quarters), min_size=1, max_size=70),
+    st.tuples(quarters, quarters),
+    st.sampled_from([0.5, 1]),
+)
 def test_the_prices_prove_that_no_cheaper_solution_exists(hours, size_cost, efficiency):
     problem = solar_and_battery(*zip(*hours), size_cost, efficiency)
     level, size, price, error = problem.minimize()
@@ -56,7 +62,8 @@ def test_the_prices_prove_that_no_cheaper_solution_exists(hours, size_cost, effi
     # At any prices, what demand pays less the most that anyone could earn is a lower bound on the cost.
     margin = np.maximum(price @ problem.now + np.roll(price, -1, axis=0) @ problem.before - problem.cost, 0)
     profit_per_mw = np.bincount(problem.size_of, (margin * problem.per_mw).sum(axis=0)) - problem.size_cost
-    bound = (price * problem.target).sum() - (margin * problem.fixed).sum() - np.maximum(profit_per_mw, 0) @ problem.size_max
+    most_earned = (margin * problem.fixed).sum() + np.maximum(profit_per_mw, 0) @ problem.size_max
+    bound = (price * problem.target).sum() - most_earned
     assert cost_of(problem, level, size) == pytest.approx(bound, rel=1e-6, abs=1e-5)
 
 
@@ -65,14 +72,17 @@ def test_two_plants_match_the_best_corner(spark, tmp_path):
     limits = {"wind": 5000, "gas_turbine": 5000, "solar": 0, "gas_turbine_cc": 0}
     data_dir = write_folder(
         tmp_path,
-        model_cases=[systems.case("A", capacity_limits=[{"technology": name, "limit_mw": mw} for name, mw in limits.items()])],
+        model_cases=[
+            systems.case("A", capacity_limits=[{"technology": name, "limit_mw": mw} for name, mw in limits.items()])
+        ],
         demand_profiles=systems.demand("A", demand.tolist()),
         capacity_factors=systems.factors("A", "onshore_wind", wind.tolist()),
     )
 
     def cost(wind_mw: float, gas_mw: float) -> float:
         residual = np.maximum(demand - wind * wind_mw, 0)
-        hourly = 2 * (demand - residual) + 200 * np.minimum(residual, gas_mw) + systems.VOLL * np.maximum(residual - gas_mw, 0)
+        shed = np.maximum(residual - gas_mw, 0)
+        hourly = 2 * (demand - residual) + 200 * (residual - shed) + systems.VOLL * shed
         return 10 * (90_000 * wind_mw + 45_000 * gas_mw + 8760 * hourly.mean())
 
     kinks = [(1, 0, 0), (0, 1, 0), *((cf, gas, mw) for cf, mw in zip(wind, demand) for gas in (0, 1))]
@@ -97,7 +107,9 @@ def test_a_full_year_with_links_batteries_and_vintages_breaks_even(spark, tmp_pa
             demand += systems.demand(zone, (500 + 200 * random.random(8760)).tolist(), target_year=target_year)
             weather += systems.factors(zone, "onshore_wind", wind.tolist(), target_year=target_year)
             weather += systems.factors(zone, "solar", (sun * random.uniform(0.5, 1)).tolist(), target_year=target_year)
-    case = systems.case("AB", [systems.link("A", "B", 100)], [2030, 2040], batteries=[{"technology": "cell", "duration_hours": 4}])
+    case = systems.case(
+        "AB", [systems.link("A", "B", 100)], [2030, 2040], batteries=[{"technology": "cell", "duration_hours": 4}]
+    )
     data_dir = write_folder(tmp_path, model_cases=[case], demand_profiles=demand, capacity_factors=weather)
     objective = capacity_expansion_sweep(spark, data_dir, output=data_dir).first().objective_eur
     tables = Tables(spark, data_dir)
@@ -114,7 +126,7 @@ def test_a_full_year_with_links_batteries_and_vintages_breaks_even(spark, tmp_pa
     assert {"battery", "solar", "gas_turbine_cc"} <= {carrier for _, carrier, _, capital in lifetime if capital > 1e5}
     assert congestion_rents(spark, data_dir).where("rent_eur > 0 AND full_hours > 0").count() == 2
 
-    balance = quality.audit_energy_balance(tables.runs, tables.dispatch, tables.flows, tables.demand)
+    balance = audits.audit_energy_balance(tables.runs, tables.dispatch, tables.flows, tables.demand)
     assert rows_of(balance, "checked_hours", "unbalanced_hours") == [(8760, 0)] * 4
     ledger = assets.storage_ledger(tables.capacities, tables.dispatch)
     assert ledger.where("power_breach OR energy_breach OR NOT cyclic").isEmpty()
@@ -147,7 +159,9 @@ def test_unlinked_buses_are_solved_apart_and_unsolvable_cases_are_reported(spark
 
 
 def test_forcing_a_build_never_lowers_the_cost(spark, small_dir):
-    free = capacity_expansion_sweep(spark, small_dir).selectExpr("scenario", "weather_year", "objective_eur AS free_eur")
+    free = capacity_expansion_sweep(spark, small_dir).selectExpr(
+        "scenario", "weather_year", "objective_eur AS free_eur"
+    )
     forced = forced_build_long_run(spark, small_dir).where("pinned").drop("scenario", "weather_year")
     bases = Tables(spark, small_dir).runs.selectExpr("run_id AS base_run_id", "scenario", "weather_year")
     pairs = forced.join(bases, "base_run_id").join(free.distinct(), ["scenario", "weather_year"]).collect()
@@ -155,3 +169,24 @@ def test_forcing_a_build_never_lowers_the_cost(spark, small_dir):
     for pair in pairs:
         assert pair.p_nom_opt_mw == pair.base_mw + 1000
         assert pair.objective_eur >= pair.free_eur * (1 - 1e-8)
+
+
+def test_a_case_can_be_tried_on_synthetic_hours(spark, tmp_path):
+    case = systems.case("AB", [systems.link("A", "B", 100)], [2030, 2040])
+    data_dir = write_folder(tmp_path, only=["model_cases", "tech_catalog"], model_cases=[case])
+    capacity_expansion_sweep(spark, data_dir, output=data_dir, synthetic_hours=24)
+    served = hourly_balance(spark, data_dir).join(synthetic_profiles(spark, data_dir, 24), ["period", "timestep"])
+    supplied, demanded = zip(*rows_of(served, "demand", "demand_mw"))
+    assert len(supplied) == 2 * 2 * 24 and supplied == pytest.approx(demanded)
+
+
+def test_an_asset_that_the_case_no_longer_has_cannot_be_forced(spark, tmp_path):
+    data_dir = write_folder(
+        tmp_path / "data",
+        model_cases=[systems.case("AB", periods=[2040])],
+        model_runs=[systems.run(1, "AB")],
+        optimal_capacities=[systems.asset(1, "A", "wind_2030", 5, 0, "wind")],
+        demand_profiles=[row for zone in "AB" for row in systems.demand(zone, [5], target_year=2040)],
+    )
+    assert forced_build_long_run(spark, data_dir, f"{tmp_path}/store").isEmpty()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store/skipped.parquet"), "reason") == [("asset_not_in_case",)]

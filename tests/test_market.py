@@ -82,7 +82,9 @@ def test_batteries_carry_charge_as_a_plain_loop_does(spark, markets):
             deliveries.append(min(gaps[-1], power, efficiency * level))
             level = min(level + efficiency * min(max(margin, 0), power) - deliveries[-1] / efficiency, storage)
         left = np.subtract(gaps, deliveries)
-        expected.append((run_id, bus, period, power, storage, sum(gaps), sum(deliveries), left.sum(), (left > 1e-6).sum()))
+        expected.append(
+            (run_id, bus, period, power, storage, sum(gaps), sum(deliveries), left.sum(), (left > 1e-6).sum())
+        )
     result = clearing.battery_backed_adequacy(spark, data_dir).toPandas()
     assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))
 
@@ -103,7 +105,9 @@ def test_capacity_credit_agrees_with_bisection(spark, markets):
 
 def test_meshed_flows_are_feasible_and_as_cheap_as_every_cut_allows(spark, markets):
     data_dir, offers = markets
-    runs = query(data_dir, "SELECT run_id, len(regions) AS buses, coalesce(interconnectors, []) AS links FROM model_runs")
+    runs = query(
+        data_dir, "SELECT run_id, len(regions) AS buses, coalesce(interconnectors, []) AS links FROM model_runs"
+    )
     runs = runs[runs["buses"] >= 3].set_index("run_id")
     result = {tuple(row[:3]): row for row in clearing.meshed_market_coupling(spark, data_dir).collect()}
     hours = {}
@@ -113,16 +117,23 @@ def test_meshed_flows_are_feasible_and_as_cheap_as_every_cut_allows(spark, marke
     served = set()
     for key, steps in hours.items():
         demand = {step.bus: step.demand_mw for step in steps}
-        if len(demand) < runs.at[key[0], "buses"] or sum(step.dispatch_mw for step in steps) < sum(demand.values()) - 1e-6:
+        supplied = sum(step.dispatch_mw for step in steps)
+        if len(demand) < runs.at[key[0], "buses"] or supplied < sum(demand.values()) - 1e-6:
             continue
         served.add(key)
         links = [
-            (link["bus0"], link["bus1"], max(link["capacity_mw"] or 0, 0) * (len({link["bus0"], link["bus1"]} & set(demand)) == 2))
+            (
+                link["bus0"],
+                link["bus1"],
+                max(link["capacity_mw"] or 0, 0) * (len({link["bus0"], link["bus1"]} & set(demand)) == 2),
+            )
             for link in runs.at[key[0], "links"]
         ]
         row = result[key]
         assert row.cost_eur == pytest.approx(cost_by_cuts(steps, demand, links), abs=1e-3)
-        assert row.isolated_cost_eur == pytest.approx(sum(step.dispatch_mw * step.marginal_cost for step in steps), abs=1e-3)
+        assert row.isolated_cost_eur == pytest.approx(
+            sum(step.dispatch_mw * step.marginal_cost for step in steps), abs=1e-3
+        )
         assert cost_with_flows(steps, demand, links, row.flows_mw) == pytest.approx(row.cost_eur, abs=1e-3)
     assert served and served == set(result)
 
@@ -130,7 +141,12 @@ def test_meshed_flows_are_feasible_and_as_cheap_as_every_cut_allows(spark, marke
 def cost_by_cuts(steps: list, demand: dict, links: list) -> float:
     """The cheapest offers can together serve as much as the narrowest cut around any set of buses lets them."""
     sets = [set(buses) for size in range(len(demand) + 1) for buses in combinations(demand, size)]
-    cuts = np.array([sum(demand[bus] for bus in inside) + sum(mw for a, b, mw in links if (a in inside) != (b in inside)) for inside in sets])
+    cuts = np.array(
+        [
+            sum(demand[bus] for bus in inside) + sum(mw for a, b, mw in links if (a in inside) != (b in inside))
+            for inside in sets
+        ]
+    )
     cost = 0
     for step in steps:
         widened = cuts + [step.offer_mw * (step.bus not in inside) for inside in sets]
@@ -160,7 +176,8 @@ def test_no_change_of_greenfield_sizes_is_cheaper(spark, markets):
     for (run_id, bus, period), series in offers[offers["kind"] == "base"].groupby(list(SERIES)):
         own = assets.query("run_id == @run_id and bus == @bus")
         voll = own.query("carrier == 'load_shedding'")["marginal_cost"].min()
-        options = own.query("carrier not in ('battery', 'load_shedding') and build_year == @period and capital_cost > 0 and marginal_cost >= 0")
+        plants = own.query("carrier not in ('battery', 'load_shedding')")
+        options = plants.query("build_year == @period and capital_cost > 0 and marginal_cost >= 0")
         if math.isnan(voll) or options.empty:
             continue
         rows += len(options)

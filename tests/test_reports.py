@@ -1,12 +1,16 @@
 """Reports and comparisons, against figures worked out by hand."""
 
+from inspect import signature
+
 import pytest
 
+from gridloom import plain_sql
+from gridloom.cli import jobs
 from gridloom.errors import InputError
 from gridloom.plans.compare import runs, welfare
 from gridloom.plans.reports import assets, hourly, periods
 from tests import systems
-from tests.support import assert_matches_sql, hour, rows_of, write_folder
+from tests.support import assert_matches_sql, hour, query, rows_of, write_folder
 
 
 def test_two_trading_regions(spark, tmp_path):
@@ -20,13 +24,15 @@ def test_two_trading_regions(spark, tmp_path):
         hourly_prices=systems.prices(1, "DK", [50, 50]) + systems.prices(1, "NL", [60, 60]),
         hourly_flows=systems.flows(1, link, [10, -5]),
     )
-    assert rows_of(hourly.hourly_balance(spark, data_dir), "bus", "demand", "interconnector_import", "interconnector_export") == [
+    balance = hourly.hourly_balance(spark, data_dir)
+    assert rows_of(balance, "bus", "demand", "interconnector_import", "interconnector_export") == [
         ("DK", 60, 0, -10),
         ("DK", 75, 5, 0),
         ("NL", 55, 0, -5),
         ("NL", 70, 10, 0),
     ]
-    assert rows_of(hourly.system_hourly_balance(spark, data_dir), "demand", "price_bus", "price") == [(130, "DK", 50)] * 2
+    system = hourly.system_hourly_balance(spark, data_dir)
+    assert rows_of(system, "demand", "price_bus", "price") == [(130, "DK", 50)] * 2
     assert rows_of(periods.trade_report(spark, data_dir), "utilisation_pct") == [(0.75,)] * 2
     assert rows_of(welfare.welfare_components(spark, data_dir)) == [
         (1, "DK", 2030, -67_500, 69_000, 250),
@@ -35,6 +41,28 @@ def test_two_trading_regions(spark, tmp_path):
     assert rows_of(welfare.system_cost(spark, data_dir), "total_eur") == [(2_000,)]
 
 
+@pytest.fixture(scope="module")
+def one_bus_dir(awkward_dir, awkward_tables, tmp_path_factory) -> str:
+    """The awkward results with every run moved to the one bus `system`, which has the prices of its price bus."""
+    balance = query(awkward_dir, plain_sql.statement("system_hourly_balance"))
+    price_buses = set(zip(balance["run_id"], balance["price_bus"]))
+    tables = {name: awkward_tables[name] for name in ("optimal_capacities", "hourly_dispatch", "hourly_prices")}
+    tables["hourly_prices"] = [row for row in tables["hourly_prices"] if (row["run_id"], row["bus"]) in price_buses]
+    moved = {name: [{**row, "bus": "system"} for row in rows] for name, rows in tables.items()}
+    return write_folder(tmp_path_factory.mktemp("one_bus"), **moved)
+
+
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if "whole_system" in signature(job).parameters])
+def test_the_whole_system_is_reported_like_a_single_bus(spark, awkward_dir, one_bus_dir, name):
+    assert assert_matches_sql(jobs()[name](spark, awkward_dir, whole_system=True), name, one_bus_dir) > 0
+
+
+def test_results_without_a_flow_table_have_no_trade(spark, tmp_path):
+    rows = systems.dispatch(systems.asset(1, "A", "gas", 9, 0), [4, 6])
+    data_dir = write_folder(tmp_path, only=["hourly_dispatch"], hourly_dispatch=rows)
+    assert rows_of(periods.adequacy_report(spark, data_dir), "hours", "peak_demand_mw") == [(2, 6)]
+
+
 def test_the_stress_week_is_centred_on_the_worst_episode(spark, tmp_path):
     spikes = {
         "an exact half goes to the even row": ({200: 0.1}, 116),
@@ -49,7 +77,8 @@ def test_the_stress_week_is_centred_on_the_worst_episode(spark, tmp_path):
         for bus, (shed, _) in spikes.items()
         for row in systems.dispatch(systems.shedding(1, bus), [shed.get(n, 0) for n in range(300)])
     ]
-    weeks = hourly.week_presets(spark, write_folder(tmp_path, hourly_dispatch=rows)).toPandas().groupby(["bus", "preset"])
+    data_dir = write_folder(tmp_path, hourly_dispatch=rows)
+    weeks = hourly.week_presets(spark, data_dir).toPandas().groupby(["bus", "preset"])
     assert set(weeks.size()) == {168}
     for bus, (_, start) in spikes.items():
         starts = [weeks["timestep"].min()[bus, preset] for preset in ("shed", "winter", "summer")]
@@ -75,7 +104,9 @@ def test_a_stack_takes_its_date_and_order_as_parameters(spark, tmp_path):
 
 def test_a_ledger_charges_losses_both_ways(spark, tmp_path):
     battery = systems.asset(1, "A", "cell", 90, 0, "battery", round_trip=0.64, max_hours=0.5)
-    data_dir = write_folder(tmp_path, optimal_capacities=[battery], hourly_dispatch=systems.dispatch(battery, [-100, 64]))
+    data_dir = write_folder(
+        tmp_path, optimal_capacities=[battery], hourly_dispatch=systems.dispatch(battery, [-100, 64])
+    )
     assert rows_of(assets.storage_ledger(spark, data_dir), "level_mwh", "power_breach", "energy_breach", "cyclic") == [
         (0, False, False, True),
         (80, True, True, True),
@@ -85,8 +116,13 @@ def test_a_ledger_charges_losses_both_ways(spark, tmp_path):
 def test_lineage_follows_long_chains_and_gives_up_on_cycles(spark, tmp_path):
     parents = {n: n - 1 for n in range(300)} | {400: 401, 401: 402, 402: 400, 403: 402, 500: 500}
     data_dir = write_folder(
-        tmp_path, model_runs=[systems.run(n, "A", scenario=str(n % 200), base_run_id=parent) for n, parent in parents.items()]
+        tmp_path, model_runs=[
+            systems.run(n, "A", scenario=str(n % 200), base_run_id=parent) for n, parent in parents.items()
+        ]
     )
     lineage = runs.run_lineage(spark, data_dir)
     assert_matches_sql(lineage, "run_lineage", data_dir)
-    assert rows_of(lineage.where("run_id IN (299, 403)"), "root_run_id", "depth", "stale") == [(None, None, None), (0, 299, True)]
+    assert rows_of(lineage.where("run_id IN (299, 403)"), "root_run_id", "depth", "stale") == [
+        (None, None, None),
+        (0, 299, True),
+    ]

@@ -40,6 +40,13 @@ def test_a_salted_join_is_a_plain_join(spark, cluster_like, how):
     assert rows_of(skew.salted_join(facts, lookup, ["key"], ["id"], how)) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_a_shared_join_is_a_plain_join_even_with_more_busy_keys_than_tasks(spark, cluster_like):
+    users = spark.range(3000).selectExpr("id", "nullif(if(id < 1000, 0, id % 20), 7) AS key")
+    shared = spark.range(36).selectExpr("id % 18 AS key", "id AS value")
+    joined = skew.shared_join(users, shared, ["key"], ["id"])
+    assert rows_of(joined, "id", "value") == rows_of(users.join(shared, "key"), "id", "value")
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, cluster_like):
     rows = spark.range(4000).selectExpr("id", "0 AS key")
     shared = spark.range(3).selectExpr("int(id) AS key", "id AS value")
@@ -54,11 +61,26 @@ def test_only_small_lookups_are_broadcast(spark, capsys):
         assert ("Broadcast" in plan_of(skew.salted_join(facts, lookup, ["key"], ["id"]), capsys)) == broadcast
 
 
+def test_a_lookup_that_only_looks_small_is_counted(spark):
+    packed = spark.range(50_000)
+    assert skew.fits_broadcast(packed)
+    assert not skew.fits_broadcast(packed.selectExpr("id", "explode(sequence(1, 20))"))
+
+
+def test_narrowing_is_skipped_rather_than_paid_for_with_a_shuffle(spark):
+    facts, wanted = spark.range(10), spark.range(3)
+    assert skew.narrowed([facts], wanted)[0].count() == 3
+    with without_broadcasts(spark):
+        assert skew.narrowed([facts], wanted) == [facts]
+
+
 def test_a_running_count_matches_a_window_without_gathering_the_group(spark, cluster_like):
     rows = spark.range(3000).selectExpr("if(id < 2900, 0, id % 3) AS key", "hash(id) AS value", "id % 4 AS ties")
     counted = skew.running_count(rows, ["key"], [F.desc("value")], "ties")
     group = Window.partitionBy("key")
-    expected = rows.select("*", F.sum("ties").over(group.orderBy(F.desc("value"))) - F.col("ties"), F.sum("ties").over(group))
+    expected = rows.select(
+        "*", F.sum("ties").over(group.orderBy(F.desc("value"))) - F.col("ties"), F.sum("ties").over(group)
+    )
     assert rows_of(counted, *rows.columns, "count_before", "count_all") == rows_of(expected)
     assert largest_share(counted.where("count_before >= 0")) < 0.5
 

@@ -14,10 +14,10 @@ from gridloom.plans.prepare.inputs import model_inputs_build
 from gridloom.plans.publish.results import dashboard_report_export, result_store_publish
 from gridloom.sources.bundle_store import OWN_FOLDER_BUNDLES, BundleStore
 from gridloom.sources.filesystem import Manifest
-from gridloom.sources.sliced_table import SlicedTable
+from gridloom.sources.sliced_table import MOST_VERSIONS, SlicedTable
 from gridloom.sources.tables import Tables, profile_store
 from tests import systems
-from tests.support import LOADED, assert_matches_sql, rows_of, write_folder
+from tests.support import LOADED, assert_matches_sql, rows_of, workbook, write_files, write_folder
 
 
 class Stop(Exception):
@@ -91,7 +91,9 @@ def test_onboarding_finishes_after_a_stop_without_adding_rows_twice(spark, awkwa
         profile_stores.price_area_onboarding(spark, awkward_dir, f"{tmp_path}/rough")
     profile_stores.price_area_onboarding(spark, awkward_dir, f"{tmp_path}/rough")
 
-    smooth, rough, source = (Tables(spark, folder) for folder in (f"{tmp_path}/smooth", f"{tmp_path}/rough", awkward_dir))
+    smooth, rough, source = (
+        Tables(spark, folder) for folder in (f"{tmp_path}/smooth", f"{tmp_path}/rough", awkward_dir)
+    )
     assert rows_of(rough.demand.drop("loaded_at")) == rows_of(smooth.demand.drop("loaded_at"))
     assert rows_of(rough.factors.drop("loaded_at")) == rows_of(smooth.factors.drop("loaded_at"))
     added = rows_of(zones.where("status = 'added'"), "zone")
@@ -116,6 +118,26 @@ def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, tmp_path):
     assert len(table.unused_folders()) == 1
 
 
+def test_many_appends_are_compacted(spark, tmp_path):
+    table = SlicedTable(spark, str(tmp_path), {"id": "bigint"}, bucket_by=["id"], buckets=1)
+    for number in range(MOST_VERSIONS + 2):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert rows_of(table.read()) == [(number,) for number in range(MOST_VERSIONS + 2)]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_zone_is_onboarded_from_loose_files(spark, tmp_path):
+    data_dir = write_folder(tmp_path, only=["demand_profiles", "capacity_factors"])
+    sheet = {7: ["Date", "Month", "Day", "Hour", 2009], 8: [1, 0, 1, 0, 70]}
+    text = "\n" * 10 + "Date,Hour,2009\n01.01.,1,0.5"
+    for year in (2030, 2040):
+        factors = {f"cf/{year}/CF_{kind}_{year}_N_edition 1.csv": text for kind in ("Wind_Onshore", "SolarPV")}
+        write_files(tmp_path, {f"demand/b/{year}_x.xlsx": workbook({"N": sheet}), **factors})
+    zones = profile_stores.price_area_onboarding(spark, data_dir, output=data_dir)
+    assert rows_of(zones) == [("N", "added", 4, 2, 70, 0.5, 0.5)]
+    assert rows_of(Tables(spark, data_dir).demand, "target_year", "demand_mw") == [(2030, 70), (2040, 70)]
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     first, second = (Manifest.latest(spark, str(tmp_path)) for _ in range(2))
     first.commit({"by": "first"})
@@ -130,7 +152,10 @@ def test_the_newest_run_wins_in_any_order_of_publication(spark, tmp_path, order)
     late = solved_runs(tmp_path / "late", (3, "Same", 2, False))
     for source in [early, late][::order]:
         contents = result_store_publish(spark, source, f"{tmp_path}/store")
-    assert rows_of(contents, "scenario", "run_id", "flow_rows", "dispatch_mwh") == [("Same", 3, 0, 3), ("same", 2, 1, 2)]
+    assert rows_of(contents, "scenario", "run_id", "flow_rows", "dispatch_mwh") == [
+        ("Same", 3, 0, 3),
+        ("same", 2, 1, 2),
+    ]
     assert list(tmp_path.glob("store/hourly_dispatch/*/scenario_folder=Same-*/weather_year=2009/*.parquet"))
 
 
@@ -141,7 +166,8 @@ def test_a_stopped_publication_replaces_nothing_and_a_restart_finishes_it(spark,
     with stopped_before_commit(output, 2):
         result_store_publish(spark, late, output)
     held = Tables(spark, output)
-    assert [rows_of(table, "run_id") for table in (held.runs, held.capacities, held.dispatch, held.flows)] == [[(1,)]] * 4
+    for table in (held.runs, held.capacities, held.dispatch, held.flows):
+        assert rows_of(table, "run_id") == [(1,)]
 
     for _ in range(2):
         assert rows_of(result_store_publish(spark, late, output), "run_id", "dispatch_rows") == [(2, 1)]

@@ -36,7 +36,9 @@ def deliver(folder: Path, name: str, rows: list[dict], part: int) -> None:
 
 
 @pytest.mark.parametrize(("job", "names", "commits"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_a_stream_stopped_after_any_commit_resumes_to_the_batch_result(spark, awkward_tables, tmp_path, job, names, commits):
+def test_a_stream_stopped_after_any_commit_resumes_to_the_batch_result(
+    spark, awkward_tables, tmp_path, job, names, commits
+):
     data_dir, output = tmp_path / "data", f"{tmp_path}/out"
     for name in names:
         deliver(data_dir, name, awkward_tables[name], 0)

@@ -32,7 +32,9 @@ def data_dir(tmp_path) -> str:
             systems.asset(1, "B", "gas_2020", 100, 50, build_year=2020),
             *(systems.shedding(1, bus) for bus in "AB"),
         ],
-        demand_profiles=[row for bus in "AB" for year in (2009, 2010) for row in systems.demand(bus, [40, 40], weather_year=year)],
+        demand_profiles=[
+            row for bus in "AB" for year in (2009, 2010) for row in systems.demand(bus, [40, 40], weather_year=year)
+        ],
         capacity_factors=systems.factors("A", "onshore_wind", [0.5, 0.25]),
     )
 
@@ -45,7 +47,12 @@ def test_a_sweep_reports_what_it_skips_and_a_rerun_gives_the_same_bundles(spark,
     output = f"{tmp_path}/store"
     store = BundleStore(spark, output)
     totals = studies.scenario_dispatch_sweep(spark, data_dir, output)
-    assert rows_of(totals, "weather_year", "bus", "shed_mwh") == [(2009, "A", 15), (2009, "B", 0), (2010, "A", 80), (2010, "B", 0)]
+    assert rows_of(totals, "weather_year", "bus", "shed_mwh") == [
+        (2009, "A", 15),
+        (2009, "B", 0),
+        (2010, "A", 80),
+        (2010, "B", 0),
+    ]
     assert skipped(spark, output, "weather_year") == [(2009, "no_fleet"), (2011, "no_bus_with_hours_and_assets")]
     assert rows_of(hourly_balance(spark, output), "demand") == [(40,)] * 8
     bundles = [rows_of(store.table(name)) for name in RESULT_TABLES]
@@ -53,7 +60,9 @@ def test_a_sweep_reports_what_it_skips_and_a_rerun_gives_the_same_bundles(spark,
     assert studies.scenario_dispatch_sweep(spark, data_dir, output, scenario="S", weather_year=2010).count() == 2
     assert [rows_of(store.table(name)) for name in RESULT_TABLES] == bundles
     described = store.catalog().where("run_at IS NOT NULL")
-    assert rows_of(described, "weather_year", "fleet_run_id", "regions.bus") == [(year, 1, ["A", "B"]) for year in (2009, 2010)]
+    assert rows_of(described, "weather_year", "fleet_run_id", "regions.bus") == [
+        (year, 1, ["A", "B"]) for year in (2009, 2010)
+    ]
 
 
 def test_a_forced_build_is_published_under_its_own_name(spark, data_dir, tmp_path):
@@ -63,7 +72,10 @@ def test_a_forced_build_is_published_under_its_own_name(spark, data_dir, tmp_pat
     (run,) = BundleStore(spark, output).catalog().collect()
     assert (run.kind, run.base_run_id, tuple(run.forced_capacity)) == ("forced", 1, (100, 12.5, 112.5))
     balance = hourly_balance(spark, output).where("bus = 'A'")
-    assert rows_of(balance, "demand", "wind", "interconnector_export", "price") == [(40, 28.125, 0, 50), (40, 56.25, -16.25, 50)]
+    assert rows_of(balance, "demand", "wind", "interconnector_export", "price") == [
+        (40, 28.125, 0, 50),
+        (40, 56.25, -16.25, 50),
+    ]
 
     for request, reason in [({"extra_mw": 51}, "over_limit"), ({"region": "B"}, "unknown_asset")]:
         assert studies.forced_build_study(spark, data_dir, output, **request).isEmpty()
@@ -75,7 +87,9 @@ def test_an_island_has_local_names_and_sunk_capital(spark, data_dir, tmp_path):
     output = f"{tmp_path}/store"
     store = BundleStore(spark, output)
     totals = islanding.islanding_study(spark, data_dir, output, source_run_id=1, period=2030, weather_years=[2009])
-    assert rows_of(totals, "island_scenario", "eens_mwh", "idle_battery_mw") == [("A_dispatch_fixed_2030_from_S_A_weather_2009", 15, 10)]
+    assert rows_of(totals, "island_scenario", "eens_mwh", "idle_battery_mw") == [
+        ("A_dispatch_fixed_2030_from_S_A_weather_2009", 15, 10)
+    ]
     assert skipped(spark, output, "bus") == [("B", "empty_fleet")]
     assert rows_of(store.table("optimal_capacities"), "bus", "asset", "capital_cost") == [
         ("electricity", name, 0) for name in ("cell_2030", "load_shedding", "wind_2030")
@@ -86,14 +100,21 @@ def test_an_island_has_local_names_and_sunk_capital(spark, data_dir, tmp_path):
 
     older = islanding.islanding_study(spark, data_dir, output, region="B", keep_older=True)
     assert rows_of(older, "weather_year", "variable_cost_eur") == [(2009, 4000), (2010, 4000)]
-    assert rows_of(store.catalog(), "fixed_fleet.source_region", "weather_year") == [("A", 2009), ("B", 2009), ("B", 2010)]
+    assert rows_of(store.catalog(), "fixed_fleet.source_region", "weather_year") == [
+        ("A", 2009),
+        ("B", 2009),
+        ("B", 2010),
+    ]
     with pytest.raises(InputError, match="no linked base run"):
         islanding.islanding_study(spark, data_dir, region="C")
 
 
 def test_a_scheduled_battery_moves_surplus_into_the_shortage(spark, data_dir):
     totals = islanding.islanding_with_storage(spark, data_dir)
-    assert rows_of(totals, "weather_year", "eens_mwh") == [(2009, pytest.approx(15 - 10 * 0.64)), (2010, pytest.approx(80))]
+    assert rows_of(totals, "weather_year", "eens_mwh") == [
+        (2009, pytest.approx(15 - 10 * 0.64)),
+        (2010, pytest.approx(80)),
+    ]
 
 
 def test_studies_and_comparisons_chain_within_one_folder(spark, tmp_path):
