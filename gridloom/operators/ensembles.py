@@ -76,11 +76,15 @@ def coverage(runs: DataFrame, dispatch: DataFrame) -> DataFrame:
     )
 
 
-def adequacy_across_years(runs: DataFrame, balance: DataFrame) -> DataFrame:
+def adequacy_across_years(runs: DataFrame, dispatch: DataFrame) -> DataFrame:
     """Expected and worst loss of load per scenario, bus and period, given one run for each weather year."""
     sheds = f"load_shedding > {DUST_MW}"
+    # Other rows only show that their series exists, so they give up their hour and collapse before the shuffle.
+    hour = f"CASE WHEN {IS_SHEDDING} AND dispatch_mw != 0 THEN timestep END"
     return (
-        balance.groupBy(*SERIES)
+        dispatch.groupBy(*SERIES, *named(hour=hour))
+        .agg(*named(load_shedding=total("dispatch_mw", where=IS_SHEDDING)))
+        .groupBy(*SERIES)
         .agg(*named(lole=f"count_if({sheds})", eens=total("load_shedding", where=sheds)))
         .join(runs.select("run_id", *SCENARIO_YEAR), "run_id")
         .groupBy("scenario", "bus", "period")

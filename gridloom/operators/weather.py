@@ -1,7 +1,7 @@
 """Choosing the weather to study: the hardest years, and a few days that stand for all others."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,46 +77,57 @@ def representative_days(factors: DataFrame, count: int = REPRESENTATIVES) -> Dat
     in one task. The work is linear in the days: no day is compared with all others.
     """
 
-    def cluster(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values(["weather_year", "day"], ignore_index=True)
-        shapes = np.stack(days.pop("shape"), dtype=float)
-        random = np.random.default_rng(0)
-        attempts = (_settled(shapes, _seeds(shapes, count, random)) for _ in range(_RESTARTS))
-        nearest, distance = min(attempts, key=lambda attempt: attempt[1].sum())
-        representative = {f"rep_{name}": days[name].to_numpy()[nearest] for name in ("weather_year", "day")}
-        return days.assign(**representative, distance=distance)
+    def cluster(days: pa.Table) -> pa.Table:
+        days = days.sort_by([("weather_year", "ascending"), ("day", "ascending")])
+        shapes = days["shape"].combine_chunks().flatten().to_numpy().reshape(len(days), -1).astype(float)
+        medoids = _settled(shapes, _seeds(shapes, min(count, len(days))))
+        distances = np.square(shapes[medoids, None] - shapes).sum(axis=2)
+        nearest = medoids[distances.argmin(axis=0)]
+        nearest[medoids] = medoids
+        return (
+            days.drop_columns("shape")
+            .append_column("rep_weather_year", days["weather_year"].take(nearest))
+            .append_column("rep_day", days["day"].take(nearest))
+            .append_column("distance", pa.array(distances.min(axis=0)))
+        )
 
     group = ("zone", "target_year")
-    return spread(usable_days(factors), *group).groupBy(*group).applyInPandas(cluster, _DAYS)
+    return spread(usable_days(factors), *group).groupBy(*group).applyInArrow(cluster, _DAYS)
 
 
-def _seeds(shapes: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Distinct days, each drawn the more readily the further it is from those drawn before."""
-    seeds, gap = [], np.full(len(shapes), np.inf)
-    for _ in range(min(count, len(shapes))):
-        weight = np.clip(gap, 1e-12, 1e12)
-        weight[seeds] = 0
-        seeds.append(random.choice(len(shapes), p=weight / weight.sum()))
-        gap = np.minimum(gap, _distances(shapes, shapes[seeds[-1]]))
-    return np.array(seeds)
+def _seeds(shapes: np.ndarray, count: int) -> np.ndarray:
+    """A row of distinct days per restart, each drawn the more readily the further it is from those drawn before."""
+    random = np.random.default_rng(0)
+    seeds = random.integers(len(shapes), size=(_RESTARTS, 1))
+    while seeds.shape[1] < count:
+        gaps = _to_medoids(shapes, seeds).min(axis=1)
+        seeds = np.column_stack([seeds, (gaps / random.exponential(size=gaps.shape)).argmax(axis=1)])
+    return seeds
 
 
-def _settled(shapes: np.ndarray, medoids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each day's medoid and distance once moving medoids gains nothing more.
+def _settled(shapes: np.ndarray, medoids: np.ndarray) -> np.ndarray:
+    """The medoids of the best restart, once moving them gains nothing more in any. All restarts move at once.
 
     Under squared distance, the best medoid of a cluster is simply the member nearest to its mean.
     """
-    best = None
+    lowest = np.inf
     while True:
-        distances = np.stack([_distances(shapes, shapes[medoid]) for medoid in medoids])
-        nearest, distance = medoids[distances.argmin(axis=0)], distances.min(axis=0)
-        nearest[medoids] = medoids
-        if best and distance.sum() >= best[1].sum():
-            return best
-        best = nearest, distance
-        clusters = (np.flatnonzero(nearest == medoid) for medoid in medoids)
-        medoids = np.array([days[_distances(shapes[days], shapes[days].mean(axis=0)).argmin()] for days in clusters])
+        distances = _to_medoids(shapes, medoids)
+        totals = distances.min(axis=1).clip(0).sum(axis=1)
+        if not (totals < lowest).any():
+            return medoids[totals.argmin()]
+        lowest = np.minimum(lowest, totals)
+        members = distances.argmin(axis=1)[:, None] == np.arange(medoids.shape[1])[:, None]
+        means = members @ shapes / members.sum(axis=2, keepdims=True)
+        medoids = np.where(members, _distances(shapes, means), np.inf).argmin(axis=2)
+
+
+def _to_medoids(shapes: np.ndarray, medoids: np.ndarray) -> np.ndarray:
+    """Distances by restart, medoid and day. A medoid is nearer to itself than even to an identical day."""
+    distances = _distances(shapes, shapes[medoids])
+    np.put_along_axis(distances, medoids[..., None], -np.inf, axis=2)
+    return distances
 
 
-def _distances(shapes: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    return np.square(shapes - shape).sum(axis=1)
+def _distances(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.square(centres).sum(axis=-1, keepdims=True) - 2 * centres @ shapes.T + np.square(shapes).sum(axis=1)

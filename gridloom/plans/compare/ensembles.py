@@ -32,7 +32,7 @@ def ensemble_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise expected and worst-case loss of load for each scenario across its weather years."""
     tables = Tables(spark, data_dir)
-    return ensembles.adequacy_across_years(_latest_with(tables.runs, tables.dispatch), bus_balance(tables.dispatch))
+    return ensembles.adequacy_across_years(_latest_with(tables.runs, tables.dispatch), tables.dispatch)
 
 
 def ensemble_price_duration(spark: SparkSession, data_dir: str) -> DataFrame:

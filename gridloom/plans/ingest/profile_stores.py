@@ -132,14 +132,14 @@ def _winners(delivery: DataFrame, kind: ProfileKind) -> DataFrame:
 
 
 def _upsert(store: SlicedTable, delivery: DataFrame, kind: ProfileKind) -> tuple[DataFrame, DataFrame]:
-    """Rewrite the slices that the delivery touches. Returns those, as written, and the rest of the store.
+    """Write the delivery with the slices that it revises. Returns what was written, and the rest of the store.
 
     The change log is written along with the rows, where other readers ignore it, so reporting on it is a plain scan.
     """
     logged = dataclasses.replace(store, schema={**store.schema, **profiles.CHANGE_LOG})
-    touched = store.slices_of(delivery)
-    written = logged.replace(touched, profiles.revise(store.read(touched), _winners(delivery, kind), kind))
-    return logged.read(written), store.read(sorted(store.slices().keys() - set(written)))
+    touched = store.slices_to_rewrite(delivery)
+    untouched = store.read(store.slices().keys() - touched)
+    return logged.replace(touched, profiles.revise(store.read(touched), _winners(delivery, kind), kind)), untouched
 
 
 def _append_zones(store: SlicedTable, delivery: DataFrame, kind: ProfileKind, zones: DataFrame) -> None:

@@ -3,12 +3,13 @@
     {root}/version=…/[{column}=…/]bucket=…/*.parquet
     {root}/_manifests/                         the versions that hold each slice now
 
-A slice is one partition folder. A change rewrites only the slices that it touches, as a new version, and then
-moves the manifest. Unlike a dynamic partition overwrite, there is no moment at which a stop would lose rows.
+A slice is one partition folder. A change is written as a new version, and then the manifest is moved. Unlike a
+dynamic partition overwrite, there is no moment at which a stop would lose rows. Only slices that already hold a
+changed key are rewritten, so the rows of a new zone or run cost no more than their own size.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from gridloom import schemas
 from gridloom.sources.filesystem import Location, Manifest
+from gridloom.workspace import cached
 
 # A column to divide by is expected to have about this many values, as weather years do.
 _VALUES_PER_DIVISION = 32
 
-# A slice that has grown to this many versions is rewritten as one by the next append.
+# So that a long stream leaves few files, a slice with this many versions is rewritten as one by the next change.
 MOST_VERSIONS = 16
 
 
@@ -28,7 +30,8 @@ MOST_VERSIONS = 16
 class SlicedTable:
     """A table at `root`, divided by the integer columns `divide_by` and by a hash bucket of `bucket_by`.
 
-    The number of buckets is fixed by the first write. By default it gives about one slice per core.
+    Together these columns are a row's *key*. The number of buckets is fixed by the first write, and by default
+    gives about one slice per core. Every method that writes returns a scan of the rows that it wrote.
     """
 
     spark: SparkSession
@@ -42,12 +45,6 @@ class SlicedTable:
         """Whether the table was ever written."""
         return self._manifest().number > 0
 
-    def bucket_count(self) -> int:
-        """The number of buckets that the table has, or will get."""
-        divisions = _VALUES_PER_DIVISION ** len(self.divide_by)
-        by_cores = math.ceil(self.spark.sparkContext.defaultParallelism / divisions)
-        return self._manifest().content.get("buckets") or self.buckets or by_cores
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch of a stream was already applied, as it may be when a restart replays it."""
         return batch_id <= self._manifest().content.get("batch_id", -1)
@@ -56,27 +53,29 @@ class SlicedTable:
         """The stored slices, each with the versions that hold its rows."""
         return self._manifest().content.get("slices", {})
 
-    def slices_of(self, rows: DataFrame) -> list[str]:
+    def slices_of(self, rows: DataFrame) -> set[str]:
         """The stored slices into which the given rows fall: at most one name per bucket and division."""
-        stored = self.slices()
-        if not stored:
-            return []
+        if not (stored := self.slices()):
+            return set()
         touched = self._bucketed(rows).select(*self._folders).distinct().collect()
-        names = ("/".join(f"{column}={row[column]}" for column in self._folders) for row in touched)
-        return sorted(name for name in names if name in stored)
+        return stored.keys() & {"/".join(f"{column}={row[column]}" for column in self._folders) for row in touched}
 
-    def read(self, slices: Sequence[str] | None = None) -> DataFrame:
+    def slices_to_rewrite(self, changes: DataFrame) -> set[str]:
+        """The slices that hold a key of the changes or have too many versions. Only key columns are read."""
+        key = [*self.divide_by, *self.bucket_by]
+        if not (candidates := self.slices_of(changes)):
+            return self._crowded()
+        stored, changed = (rows.select(*key).distinct() for rows in (self.read(candidates), changes))
+        return self.slices_of(stored.join(changed, key, "left_semi")) | self._crowded()
+
+    def read(self, slices: Iterable[str] | None = None) -> DataFrame:
         """The whole table or some slices, as they are now. Later writes do not change the returned frame."""
         stored = self.slices()
-        wanted = stored if slices is None else slices
-        paths = [f"{self.root}/version={version}/{name}" for name in wanted for version in stored.get(name, [])]
-        if not paths:
-            return schemas.empty(self.spark, self.schema)
-        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.root)
-        return reader.parquet(*paths).select(*self.schema)
+        wanted = sorted(stored if slices is None else slices)
+        return self._scan([f"version={version}/{name}" for name in wanted for version in stored[name]])
 
-    def replace(self, slices: Sequence[str], rows: DataFrame, batch_id: int | None = None) -> list[str]:
-        """Drop `slices` from the table and add `rows` to it, in one step. Returns the slices written."""
+    def replace(self, slices: Iterable[str], rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Drop `slices` from the table and add `rows` to it, in one step."""
         manifest = self._manifest()
         version = manifest.new_version()
         folder = f"{self.root}/version={version}"
@@ -88,21 +87,26 @@ class SlicedTable:
         stored = {name: versions for name, versions in held.items() if name not in dropped}
         stored.update({name: [*stored.get(name, []), version] for name in written})
         progress = {} if batch_id is None else {"batch_id": batch_id}
-        manifest.commit({**manifest.content, **progress, "buckets": self.bucket_count(), "slices": stored})
-        return written
+        manifest.commit({**manifest.content, **progress, "buckets": self._bucket_count(), "slices": stored})
+        return self._scan([f"version={version}"])
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> list[str]:
-        """Add rows. So that a long stream leaves few files, the slices with the most versions are compacted too."""
-        crowded = [name for name, versions in self.slices().items() if len(versions) >= MOST_VERSIONS]
-        return self.replace(crowded, self.read(crowded).unionByName(schemas.conform(rows, self.schema)), batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows, whatever their keys."""
+        crowded = self._crowded()
+        return self.replace(crowded, self._together(crowded, rows), batch_id)
 
     def merge(
         self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> list[str]:
-        """Upsert: `reduce` gets the touched slices together with `changes`, and returns what they become."""
-        slices = self.slices_of(changes)
-        together = self.read(slices).unionByName(schemas.conform(changes, self.schema))
-        return self.replace(slices, reduce(together), batch_id)
+    ) -> DataFrame:
+        """`reduce` gets the `changes` with at least the stored rows of their keys, and returns what they become."""
+        slices = self.slices_to_rewrite(changes)
+        return self.replace(slices, reduce(self._together(slices, changes)), batch_id)
+
+    def upsert(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Put rows in the place of the stored ones that agree with them `on` some columns, the key among them."""
+        with cached(rows):
+            slices = self.slices_to_rewrite(rows)
+            return self.replace(slices, self.read(slices).join(rows, list(on), "left_anti").unionByName(rows))
 
     def unused_folders(self) -> list[str]:
         """Version folders that the table no longer needs. They can be removed once no job reads or writes it."""
@@ -117,6 +121,23 @@ class SlicedTable:
     def _manifest(self) -> Manifest:
         return Manifest.latest(self.spark, self.root)
 
+    def _crowded(self) -> set[str]:
+        return {name for name, versions in self.slices().items() if len(versions) >= MOST_VERSIONS}
+
+    def _together(self, slices: Iterable[str], rows: DataFrame) -> DataFrame:
+        return self.read(slices).unionByName(schemas.conform(rows, self.schema))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return schemas.empty(self.spark, self.schema)
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*self.schema)
+
+    def _bucket_count(self) -> int:
+        divisions = _VALUES_PER_DIVISION ** len(self.divide_by)
+        by_cores = math.ceil(self.spark.sparkContext.defaultParallelism / divisions)
+        return self._manifest().content.get("buckets") or self.buckets or by_cores
+
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         typed = ", ".join(f"CAST({name} AS {self.schema[name]})" for name in self.bucket_by)
-        return rows.withColumn("bucket", F.expr(f"pmod(xxhash64({typed}), {self.bucket_count()})"))
+        return rows.withColumn("bucket", F.expr(f"pmod(xxhash64({typed}), {self._bucket_count()})"))

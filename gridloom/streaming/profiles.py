@@ -39,7 +39,7 @@ def stream_profile_upsert(
     """Keep the capacity-factor store current while loads stream in, and return it."""
     store = profile_store(spark, output_or_new(spark, output, "profiles"), FACTORS.table)
 
-    def upsert(loads: DataFrame, batch_id: int) -> None:
+    def upsert(loads: DataFrame, _batch_id: int) -> None:
         store.merge(loads, partial(current_rows, kind=FACTORS))
 
     run_stream(Tables(spark, data_dir).stream(FACTORS.table, files_per_batch), upsert, store.root, poll_every)
@@ -56,15 +56,15 @@ def stream_daily_demand(
     """Keep daily energy and peak demand per series current while loads stream in, and return them.
 
     A revision can lower a peak, so days cannot be updated from their own totals. They are worked out again from
-    the current hours, in the slices that a batch touched.
+    the current hours of the zones that a batch touched.
     """
     output = output_or_new(spark, output, "daily_demand")
     hourly = SlicedTable(spark, f"{output}/current_hours", DEMAND.schema, bucket_by=["zone"])
-    daily = SlicedTable(spark, f"{output}/days", DAILY_DEMAND, bucket_by=["zone"], buckets=hourly.bucket_count())
+    daily = SlicedTable(spark, f"{output}/days", DAILY_DEMAND, bucket_by=["zone"])
 
-    def upsert(loads: DataFrame, batch_id: int) -> None:
-        slices = hourly.merge(loads, partial(current_rows, kind=DEMAND))
-        daily.replace(slices, daily_demand(hourly.read(slices)))
+    def upsert(loads: DataFrame, _batch_id: int) -> None:
+        rewritten = hourly.merge(loads, partial(current_rows, kind=DEMAND))
+        daily.upsert(daily_demand(rewritten), on=[*ZONE_YEAR, "day"])
 
     run_stream(Tables(spark, data_dir).stream(DEMAND.table, files_per_batch), upsert, daily.root, poll_every)
     return daily.read()

@@ -59,7 +59,7 @@ class RevenueLedger:
         if not self.prices.has_batch(batch_id):
             self.prices.append(arrivals.where("price IS NOT NULL"), batch_id)
         with cached(arrivals.select("run_id").distinct()) as runs:
-            slices, prices = self.waiting.slices_of(runs), self._prices_of(runs)
+            slices, prices = self.waiting.slices_to_rewrite(runs), self._prices_of(runs)
         open_dispatch = self.waiting.read(slices).unionByName(arrivals.where("price IS NULL").drop("price"))
         with cached(_match(open_dispatch, prices)) as outcome:
             if not self.revenue.has_batch(batch_id):

@@ -9,7 +9,7 @@ from gridloom.functions.windows import earlier
 from gridloom.sources.sliced_table import SlicedTable
 from gridloom.sources.tables import Tables
 from gridloom.streaming.runner import run_stream
-from gridloom.workspace import cached, output_or_new
+from gridloom.workspace import output_or_new
 
 BRIDGED_HOURS = 3
 
@@ -56,13 +56,7 @@ def stream_adequacy_totals(
         )
     )
     table = SlicedTable(spark, output_or_new(spark, output, "adequacy_totals"), dict(running.dtypes), SCENARIO_YEAR)
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            slices = table.slices_of(changed)
-            table.replace(slices, table.read(slices).join(changed, keys, "left_anti").unionByName(changed))
-
-    run_stream(running, publish, table.root, poll_every)
+    run_stream(running, lambda changed, _: table.upsert(changed, keys), table.root, poll_every)
     return table.read()
 
 

@@ -104,19 +104,28 @@ def test_onboarding_finishes_after_a_stop_without_adding_rows_twice(spark, awkwa
     assert held_back == rows_of(zones.where("status LIKE 'no%'"), "zone", "status")
 
 
-def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_only_the_slices_that_hold_its_keys(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").sum("value").toDF("id", "value")
+
     table = SlicedTable(spark, str(tmp_path), {"id": "bigint", "value": "bigint"}, bucket_by=["id"], buckets=4)
-    assert len(table.append(spark.range(100).selectExpr("id", "1 AS value"))) == 4
-    before = table.read()
+    table.append(spark.range(100).selectExpr("id", "1 AS value"))
+    before, slices = table.read(), table.slices()
     changes = spark.range(1).selectExpr("int(7) AS id", "1 AS value")
-    assert len(table.merge(changes, lambda rows: rows.groupBy("id").sum("value").toDF("id", "value"))) == 1
+    table.merge(changes, add_up)
+    assert sorted(versions == slices[name] for name, versions in table.slices().items()) == [False, True, True, True]
 
     assert rows_of(table.read()) == [(key, 2 if key == 7 else 1) for key in range(100)]
     assert rows_of(before) == [(key, 1) for key in range(100)]
     assert table.unused_folders() == []
-    table.merge(changes, lambda rows: rows)
+    table.merge(changes, add_up)
     assert len(table.unused_folders()) == 1
 
+    newcomers = spark.range(100, 120).selectExpr("id", "1 AS value")
+    assert rows_of(table.merge(newcomers, add_up)) == rows_of(newcomers)
+    table.upsert(spark.range(110, 111).selectExpr("id", "5 AS value"), on=["id"])
+    assert rows_of(table.read()) == [(key, {7: 3, 110: 5}.get(key, 1)) for key in range(120)]
+
 
 def test_many_appends_are_compacted(spark, tmp_path):
     table = SlicedTable(spark, str(tmp_path), {"id": "bigint"}, bucket_by=["id"], buckets=1)
