@@ -10,7 +10,7 @@ from gridloom.sources.tables import Tables
 
 
 def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare baseload price and energy mix across the latest runs of all scenarios, per weather year and period."""
+    """Rank the scenarios of each weather year and period by mean price, with their energy mix, by their latest runs."""
     tables = Tables(spark, data_dir)
     totals = reports.series_totals(system_balance(tables.runs, tables.dispatch, tables.prices))
     return ensembles.compare_scenarios(_latest_with(tables.runs, tables.dispatch, tables.prices), totals)
@@ -30,23 +30,23 @@ def ensemble_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise expected and worst-case loss of load for each scenario across its weather years."""
+    """Judge each scenario's security of supply over all its weather years: the mean, and the worst year."""
     tables = Tables(spark, data_dir)
     return ensembles.adequacy_across_years(_latest_with(tables.runs, tables.dispatch), tables.dispatch)
 
 
 def ensemble_price_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pool all of a scenario's runs, buses and weather years into one exact price duration curve per period."""
+    """Give the exact price that is exceeded in each percent of a scenario's hours, over all its runs and buses."""
     return curves.pooled_prices(Tables(spark, data_dir).prices)
 
 
 def approx_output_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of hourly asset output per carrier, for each scenario and for the whole ensemble."""
+    """Sketch how hard each carrier's assets run: five quantiles of hourly output, per scenario and overall."""
     return ensembles.output_quantiles(Tables(spark, data_dir).dispatch)
 
 
 def approx_scarcity_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct weather hours and scenarios see shedding anywhere in the ensemble."""
+    """Sketch how widespread shortage is: the distinct hours and scenarios with any, per weather year and overall."""
     return ensembles.scarcity_hours(Tables(spark, data_dir).dispatch)
 
 

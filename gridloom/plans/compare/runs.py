@@ -9,7 +9,7 @@ from gridloom.workspace import materialize
 
 
 def outage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare security of supply, trade and prices in a region with its interconnectors and islanded."""
+    """Show what a region owes to its links: fourteen figures on supply, trade and price, linked and islanded."""
     tables = Tables(spark, data_dir)
     sides, balance = _outages(tables)
     totals = (
@@ -21,12 +21,12 @@ def outage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outage_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay an islanded region's winter, summer and stress weeks beside the same hours with its interconnectors."""
+    """Show an outage hour by hour: the `week_presets` of each islanded region, and the same hours while linked."""
     return comparisons.outage_weeks(*_outages(Tables(spark, data_dir)))
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every rerun against the run before it, on the quantities that equal optima must share."""
+    """Find the reruns that changed an answer, as a new solver might: the largest differences from the run before."""
     tables = Tables(spark, data_dir)
     reruns = materialize(runs.with_predecessor(runs.having_rows_in(tables.runs, tables.capacities, tables.dispatch)))
     costs = welfare.system_cost(tables.runs, tables.capacities, tables.dispatch)
@@ -34,7 +34,7 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every run back to its root, and flag those built on a run that has since been superseded."""
+    """Follow each run's parents to the start, and mark it `stale` if any of them has since been rerun."""
     return runs.lineage(Tables(spark, data_dir).runs)
 
 

@@ -9,24 +9,27 @@ from gridloom.workspace import materialize
 
 
 def system_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each run's period-weighted system cost, split into capital, variable and shedding cost."""
+    """Add up what each run costs per period, in capital, running cost and lost load, times the period's weight."""
     tables = Tables(spark, data_dir)
     return welfare.system_cost(tables.runs, tables.capacities, tables.dispatch)
 
 
 def welfare_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each run's welfare into consumer surplus, producer surplus and congestion rent, by region and period."""
+    """Show who bears each run's cost, per region and period: consumers, producers and the owners of links."""
     return _components(Tables(spark, data_dir))
 
 
 def congestion_rents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each interconnector earns from price differences, and how often it is full."""
+    """Show where more interconnection would pay: each link's income from price gaps, and its hours at the limit."""
     tables = Tables(spark, data_dir)
     return welfare.congestion_rents(tables.runs, tables.prices, tables.flows)
 
 
 def welfare_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show who gains from each forced build, by region and period, with totals."""
+    """Show the winners and losers of each forced build: its `welfare_components` less its parent's, in MEUR.
+
+    `level` tells the `detail` rows from the totals per `bus`, per `period` and for `all`.
+    """
     tables = Tables(spark, data_dir)
     pairs = _pairs_with(tables.runs, tables.capacities, tables.dispatch, tables.prices)
     return welfare.effects(pairs, _components(tables.narrowed_to(members(pairs))))
@@ -38,7 +41,7 @@ def welfare_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_based_welfare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the welfare effect of each forced build as the change in system cost: in all, per year and per MW."""
+    """Sum up each forced build in one number, the system cost that it saves, also per year and per forced MW."""
     tables = Tables(spark, data_dir)
     pairs = _pairs_with(tables.runs, tables.capacities, tables.dispatch)
     paired = tables.narrowed_to(members(pairs))
@@ -46,7 +49,7 @@ def cost_based_welfare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def physical_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each forced build changes physically: capacity, investment, generation, shedding and mean prices."""
+    """Show how the rest of the system answers a forced build: each `measure` in the parent and in the forced run."""
     tables = Tables(spark, data_dir)
     pairs = _pairs_with(tables.runs, tables.capacities, tables.dispatch)
     paired = tables.narrowed_to(members(pairs))

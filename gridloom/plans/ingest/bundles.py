@@ -30,9 +30,9 @@ _RUN = ("run_id", *SCENARIO_YEAR)
 
 
 def run_catalog(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
-    """Find the bundles that stand for runs, and read their metadata. Fails if there is none.
+    """Take stock of a solver's output tree: one row per folder that holds a whole run, with its metadata.
 
-    The tree is only listed; no file but the metadata is opened.
+    The tree is only listed; no file but the metadata is opened. Finding no run at all is an error.
     """
     deliveries = Deliveries(spark, source_dir)
     found = solver_bundles.folders(deliveries.paths(f"{root}/"))
@@ -43,19 +43,23 @@ def run_catalog(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataF
 
 
 def bundle_capacities(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
-    """Stack the plant and storage lists of all bundles, old layouts and new, into one capacity table."""
+    """Read what each bundle built: a row per plant and storage unit, whatever the age of its file layout.
+
+    The optimised size is taken where there is one, else the nominal size. Lists without a bus column place an asset
+    by the prefix of its name.
+    """
     return solver_bundles.capacities(*_lines_and_bundles(spark, source_dir, root))
 
 
 def bundle_flows(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
-    """Turn each bundle's hour-by-link flow matrix into long rows with the links' end buses."""
+    """Read what crossed each bundle's links: a row per link and hour, positive from `bus0` to `bus1`."""
     lines, bundles = _lines_and_bundles(spark, source_dir, root)
     layouts = materialize(solver_bundles.matrix_layouts(lines, bundles, [solver_bundles.FLOW_FILE]))
     return solver_bundles.flows(lines, layouts)
 
 
 def bundle_prices_and_levels(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
-    """Turn each bundle's price matrix and state-of-charge matrix into long rows."""
+    """Read each bundle's bus prices and battery levels: a row per `measure`, `name` and hour."""
     lines, bundles = _lines_and_bundles(spark, source_dir, root)
     layouts = solver_bundles.matrix_layouts(lines, bundles, list(solver_bundles.MEASURES))
     readings = solver_bundles.prices_and_levels(lines, layouts)

@@ -40,7 +40,7 @@ def capacity_factor_ingest(
     layout: FactorLayout = FACTOR_LAYOUT,
     strict: bool = False,
 ) -> DataFrame:
-    """Turn wide capacity-factor CSV files into one long table that names each row's file.
+    """Load delivered wind and solar CSV files, a column per weather year, as one row per zone and hour.
 
     Beside it lie its `quarantine`, its `summary` and the files that are `missing`: a zone with one delivered file
     is expected to have them all. With `strict`, such a gap stops the job.
@@ -67,7 +67,7 @@ def capacity_factor_ingest(
 def demand_ingest(
     spark: SparkSession, source_dir: str, output: str | None = None, layout: DemandLayout = DEMAND_LAYOUT
 ) -> DataFrame:
-    """Turn xlsx demand workbooks, a wide sheet per zone, into one long table that names each row's file.
+    """Load delivered xlsx demand workbooks, a sheet per zone, as one row per zone and hour.
 
     Beside it lie its `quarantine` and a `summary` of rows, range and TWh per weather year.
     """
@@ -95,7 +95,7 @@ def tech_catalog_ingest(
     sheet_technologies: Mapping[str, str] | None = None,
     year_columns: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Extract the central cost estimates of the technology sheets below `catalog/`, interpolating a missing year.
+    """Read the central cost figures off the data sheets below `catalog/`, and fill in a year that they skip.
 
     `sheet_technologies` names the technology of sheets that are not called after it. The catalogue is written in
     year order, beside its `quarantine` and the sheets with `missing_anchors`. There it also has an `edition`, the
@@ -127,7 +127,10 @@ def import_prepared_profiles(
 
 
 def workbook_cell_scan(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
-    """Unpack all workbooks into one table of cells. Unreadable files are listed in `{output}/quarantine.parquet`."""
+    """List every filled cell of every delivered workbook, to look into layouts that no ingest knows yet.
+
+    A cell has either a `number_value` or a `text_value`. Unreadable files go to `{output}/quarantine.parquet`.
+    """
     output = output_or_new(spark, output, "workbook_cells")
     cells = materialize(workbooks.unpack(Deliveries(spark, source_dir).workbooks()))
     write_table(rejected(cells, "path"), f"{output}/quarantine.parquet")
@@ -141,7 +144,11 @@ def workbook_cell_scan(spark: SparkSession, source_dir: str, output: str | None
 def missing_source_files(
     spark: SparkSession, data_dir: str, strict: bool = False, layout: FactorLayout = FACTOR_LAYOUT
 ) -> DataFrame:
-    """List the capacity-factor files that cases and deliveries call for but that never came. `strict` fails on any."""
+    """Name the capacity-factor files still to be chased, so that a gap is found before a sweep needs them.
+
+    A zone is due if a case takes its weather or if some of its files came. `stored` says whether the store covers
+    the gap for now, and `cases` how many cases want the zone. With `strict`, any gap is an error.
+    """
     tables, paths = Tables(spark, data_dir), Deliveries(spark, data_dir).paths(layout.folder)
     missing = quality.undelivered_files(paths, tables.cases, tables.factors, layout)
     if strict:

@@ -32,7 +32,10 @@ _PRECEDENCE = {FACTORS.table: ("source_file", "line_no"), DEMAND.table: ("path",
 def capacity_factor_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, layout: FactorLayout = FACTOR_LAYOUT
 ) -> DataFrame:
-    """Merge the delivered capacity-factor files into the store, and return it with each row's `action`."""
+    """Bring delivered wind and solar files into the store, where the newest edition of each hour wins.
+
+    Returns the store afterwards. `action` says whether an hour was `inserted`, `replaced` or `kept`.
+    """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "profiles")
     store, delivery = run_together(
         spark, partial(_seeded, tables, output, FACTORS), partial(_delivered_factors, tables, output, layout)
@@ -45,7 +48,11 @@ def capacity_factor_upsert(
 def demand_revision_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, layout: DemandLayout = DEMAND_LAYOUT
 ) -> DataFrame:
-    """Merge the delivered demand sheets into the store, and report how each series that they touch has changed."""
+    """Bring delivered demand sheets into the store, and show per series what the revision did.
+
+    Each touched series comes with its hours by action, its energy before and after, and its new peak, so that a
+    revision which moves demand implausibly stands out.
+    """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "profiles")
     store, delivery = run_together(
         spark, partial(_seeded, tables, output, DEMAND), partial(_delivered_demand, tables, output, layout)
@@ -61,7 +68,7 @@ def price_area_onboarding(
     demand_layout: DemandLayout = DEMAND_LAYOUT,
     factor_layout: FactorLayout = FACTOR_LAYOUT,
 ) -> DataFrame:
-    """Add the delivered zones that are new and have demand, wind and solar to both stores, each with a flat case.
+    """Admit new zones to both stores, each with a one-bus case, once their demand, wind and solar have all come.
 
     Incomplete zones are listed in `held_back.parquet`. The cases are written first and decide what the stores
     get, so a zone that reached only one store before a stop still reaches the other.

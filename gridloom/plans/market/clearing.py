@@ -11,7 +11,7 @@ from gridloom.sources.tables import Tables
 
 
 def merit_order_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dispatch every run's fleet against its hourly demand, cheapest offer first, each bus alone."""
+    """Work out what each asset would offer and deliver per hour if its bus had neither links nor batteries."""
     tables = Tables(spark, data_dir)
     hours, assets = hours_and_assets(tables, run_series(tables.runs))
     dispatched = market.dispatch(hours, market.supply_curves(assets))
@@ -19,7 +19,7 @@ def merit_order_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clearing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hourly price, price-setting asset and reserve margin of every bus, standing alone."""
+    """Work out each hour's price at a bus on its own, which asset sets it, and how much is left in reserve."""
     tables = Tables(spark, data_dir)
     hours, assets = hours_and_assets(tables, run_series(tables.runs))
     curves = market.supply_curves(assets)
@@ -28,19 +28,28 @@ def clearing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_region_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear each pair of linked regions together, giving hourly flow, congestion, prices, shedding and cost."""
+    """Trade between the two regions of each two-region run until their prices meet or the link is full.
+
+    Returns a row per hour, with the flow from the first region (`a`) to the second (`b`).
+    """
     return coupling.couple(*_two_regions(Tables(spark, data_dir))).select(
         *RUN_HOUR, "flow_mw", "congested", "price_a", "price_b", "shed_a_mw", "shed_b_mw", "cost_eur"
     )
 
 
 def link_capacity_sweep(spark: SparkSession, data_dir: str, link_pcts: Sequence[int] = (0, 50, 100, 200)) -> DataFrame:
-    """Value each interconnector by clearing its two regions with the link out, halved, as built and doubled."""
+    """Show what more or less interconnection is worth: each two-region run, cleared at several link sizes.
+
+    `saving_eur` is the running cost avoided against having no link at all.
+    """
     return coupling.value_links(*_two_regions(Tables(spark, data_dir)), link_pcts)
 
 
 def meshed_market_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find least-cost hourly flows through the networks of three or more regions."""
+    """Trade across each run of three or more regions at least cost, and compare that cost with no trade at all.
+
+    Returns a row per hour that every bus could serve alone, with a flow for each of the run's interconnectors.
+    """
     tables = Tables(spark, data_dir)
     runs = tables.runs.where("size(regions) >= 3")
     hours, assets = hours_and_assets(tables, run_series(runs))
@@ -48,13 +57,13 @@ def meshed_market_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def battery_backed_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of an isolated bus's shortfall its batteries cover, carrying charge from hour to hour."""
+    """Show how far batteries close the gaps of a bus on its own, if they charge from every surplus."""
     tables = Tables(spark, data_dir)
     return adequacy.battery_backed(*hours_and_assets(tables, run_series(tables.runs)))
 
 
 def wind_capacity_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how much always-available capacity would replace each bus's wind fleet at equal unserved energy."""
+    """Show what wind adds to security of supply, as the firm MW that would leave no more energy unserved."""
     tables = Tables(spark, data_dir)
     return adequacy.wind_capacity_credit(*hours_and_assets(tables, run_series(tables.runs)))
 

@@ -30,7 +30,7 @@ def capacity_expansion_sweep(
     weather_year: int | None = None,
     synthetic_hours: int | None = None,
 ) -> DataFrame:
-    """Optimise every case under each of its weather years, or just one case or year, and publish the runs.
+    """Solve every case under each of its weather years, or just one case or year, and publish the runs.
 
     Capacities, dispatch, flows, storage levels and prices go to the result store at `output`. Returns the
     capacities with each run's `objective_eur`. What could not be solved is listed in `skipped.parquet`. For a trial
@@ -55,10 +55,11 @@ def forced_build_long_run(
     build_year: int = 2030,
     extra_mw: float = 1000,
 ) -> DataFrame:
-    """Pin one asset at its size in the latest base run plus `extra_mw`, optimise all else anew, and publish the runs.
+    """Value extra capacity in the long run: hold one asset `extra_mw` above its base size, and solve all else anew.
 
-    The region defaults to each run's first. Returns the new capacities beside the base run's `base_mw`. Runs that
-    lack the asset, would exceed its limit or cannot be solved are listed in `skipped.parquet`.
+    The base is the latest run of each case and weather year, and the region defaults to its first. Returns the new
+    capacities beside the base run's `base_mw`. Runs that lack the asset, would exceed its limit or cannot be solved
+    are listed in `skipped.parquet`.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
     chosen = cases.with_defaults(cases.select(tables.cases, scenario, weather_year))

@@ -11,7 +11,10 @@ from gridloom.sources.tables import Tables
 
 
 def least_cost_portfolio(spark: SparkSession, data_dir: str, pcts: Sequence[int] = sizing.SCALE_PCTS) -> DataFrame:
-    """Score resized versions of every base fleet over all hours, and keep the cheapest within the case's limits."""
+    """Test whether a base fleet would do better with less or more wind, solar or gas, each bus on its own.
+
+    All combinations of `pcts` within the case's limits are dispatched, and the cheapest over a year is returned.
+    """
     tables = Tables(spark, data_dir)
     runs = base_runs(tables.runs)
     limited = run_series(with_case(runs, tables.cases, ["capacity_limits"], "left"), "capacity_limits")
@@ -20,14 +23,17 @@ def least_cost_portfolio(spark: SparkSession, data_dir: str, pcts: Sequence[int]
 
 
 def screening_curve_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size gas plants against load shedding at least cost from the residual load, with wind and solar given."""
+    """Split the load that wind and solar leave among gas plants and shedding, each where it is cheapest.
+
+    Returns the size and energy of each option. For one bus without storage that is the exact optimum.
+    """
     tables = Tables(spark, data_dir)
     series = run_series(base_runs(tables.runs))
     return sizing.screening_curve(*hours_and_assets(tables, series), market.at_bus(series, tables.capacities))
 
 
 def single_bus_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size wind, solar and thermal plants together from nothing, at least cost."""
+    """Find what each bus would build if it started afresh in a period, with no links, limits or batteries."""
     tables = Tables(spark, data_dir)
     series = run_series(base_runs(tables.runs))
     hours = market.market_hours(series, tables.demand, tables.factors)

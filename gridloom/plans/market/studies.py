@@ -18,7 +18,7 @@ def scenario_dispatch_sweep(
     scenario: str | None = None,
     weather_year: int | None = None,
 ) -> DataFrame:
-    """Run every case's newest fleet through all its weather years, or just one case or year, each bus alone.
+    """Test each case's newest fleet against all its weather years, or just one case or year, each bus alone.
 
     Returns totals per bus and period. What could not be run is listed in `skipped.parquet`.
     """
@@ -63,7 +63,7 @@ def forced_build_study(
     build_year: int = 2030,
     extra_mw: float = 1000,
 ) -> DataFrame:
-    """Force more capacity into each two-region base run, clear it again with the rest fixed, and value the change.
+    """Value extra capacity in the short run: add it to each two-region base run, and change nothing else.
 
     The region defaults to each run's first. Runs that lack the asset, or whose limit it would exceed, are listed
     in `skipped.parquet`. Where a base was rerun, all its runs are valued and the latest one's is published.

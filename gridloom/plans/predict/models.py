@@ -20,14 +20,14 @@ from gridloom.workspace import materialize, output_or_new
 
 
 def price_surrogate_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn hourly prices from solved runs, so that new fleets and weather can be screened without a solver."""
+    """Fit a stand-in for the solver's hourly prices, and return its `predicted` beside each `actual` one."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "price_model")
     examples = learning.price_examples(tables.prices)
     return _learn(tables, examples, learning.predict_prices, learning.price_quality, output)
 
 
 def shedding_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn the chance that a bus sheds load in an hour from its fleet, demand and weather."""
+    """Fit a warning for shortage hours, and return its `risk` beside whether each bus-hour did `shed`."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "shedding_model")
     examples = learning.shedding_examples(tables.dispatch)
     return _learn(tables, examples, learning.predict_shedding, learning.shedding_quality, output)

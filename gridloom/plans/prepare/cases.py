@@ -20,7 +20,11 @@ def import_case_files(spark: SparkSession, source_dir: str, output: str, edition
 
 
 def case_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """List every fault in the case definitions. With `strict`, any fault is an error."""
+    """Catch mistakes in hand-written cases before solver time is spent: a row per case, `rule` and `subject`.
+
+    The rules cover unset settings, periods without a weight or fuel price, technologies without a limit, regions
+    without demand and links to nowhere. With `strict`, any fault is an error.
+    """
     faults = cases.faults(Tables(spark, data_dir).cases)
     if strict:
         refuse_any(faults, "case definitions have faults")
@@ -28,18 +32,21 @@ def case_validation(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def case_bus_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the case definitions into a table of buses with their zones and links."""
+    """Show how each case maps onto the source data: a row per bus and demand zone, with the bus's links."""
     return cases.bus_zones(Tables(spark, data_dir).cases)
 
 
 def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan or resume a sweep: every case and weather year, its folder, and whether it is done, failed or pending."""
+    """Show what is left of a sweep: each case and weather year as `done`, `failed` or `pending`.
+
+    Only a base run with capacities, dispatch and prices counts as done.
+    """
     tables = Tables(spark, data_dir)
     complete = having_rows_in(tables.runs, tables.capacities, tables.dispatch, tables.prices)
     return cases.sweep_status(tables.cases, tables.runs, complete)
 
 
 def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the demand, wind and solar series that a case needs but the profile stores lack."""
+    """Show which cases would run on gaps: a row per needed profile of which the stores hold nothing."""
     tables = Tables(spark, data_dir)
     return quality.uncovered_series(tables.cases, tables.demand, tables.factors)

@@ -17,7 +17,7 @@ def model_inputs_build(
     scenario: str | None = None,
     period: int | None = None,
 ) -> DataFrame:
-    """Build hourly demand, wind and solar availability per bus, for all cases or for one case or period.
+    """Give each bus of each case its hourly demand, wind and solar, ready for a model to read.
 
     The inputs are stored by scenario and weather year, in order of period and hour, and the store is returned.
     Building a case or period again replaces only that part of it. An unknown case or period is refused.
@@ -33,29 +33,38 @@ def model_inputs_build(
 
 
 def system_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each case's buses to one hourly series of demand, wind and solar availability."""
+    """View each case as one copper plate: demand summed over its buses, wind and solar averaged, hour by hour."""
     tables = Tables(spark, data_dir)
     series = cases.planned_series(cases.planned_runs(tables.cases))
     return profiles.system_inputs(series, tables.demand, tables.factors)
 
 
 def synthetic_profiles(spark: SparkSession, data_dir: str, hours: int = HOURS_PER_YEAR) -> DataFrame:
-    """Give every case a year of formula-made demand, wind and solar per period, for runs without source data."""
+    """Make stand-in demand, wind and solar for each case and period, to try a case before its data exists."""
     return profiles.synthetic_profiles(Tables(spark, data_dir).cases, hours)
 
 
 def profile_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every demand and capacity-factor series: completeness, repeats, nulls, range and total."""
+    """Check the health of both profile stores: a row per series, with its resends, nulls and values out of range.
+
+    A series is `complete` with 8,760 hours, and `clean` if each came once, with a value in range.
+    """
     tables = Tables(spark, data_dir)
     return quality.profile_quality(tables.demand, tables.factors)
 
 
 def weather_year_ranking(spark: SparkSession, data_dir: str, calm_below: float = weather.CALM_BELOW) -> DataFrame:
-    """Rank each zone's weather years by how hard they are on the system, to choose those worth studying."""
+    """Order each zone's weather years from the most to the least stressful, to pick those for adequacy studies.
+
+    What counts is the longest stretch with both wind and solar under `calm_below`, and then peak demand.
+    """
     tables = Tables(spark, data_dir)
     return weather.rank_years(tables.demand, tables.factors, calm_below)
 
 
 def representative_days(spark: SparkSession, data_dir: str, count: int = weather.REPRESENTATIVES) -> DataFrame:
-    """Cluster each zone's days of wind and solar, over all weather years, around a few representative days."""
+    """Pick a few real days that stand for all of a zone's wind and solar weather, so that a study can be small.
+
+    Returns every complete day with the representative nearest to it and its squared distance from that.
+    """
     return weather.representative_days(Tables(spark, data_dir).factors, count)

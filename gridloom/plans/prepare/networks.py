@@ -13,7 +13,11 @@ from gridloom.workspace import materialize, output_or_new
 
 
 def technology_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive yearly capital cost and marginal cost per case, technology and period from the catalogue."""
+    """Price wind, solar and both gas plants for each case and period: per MW and year, and per MWh.
+
+    The catalogue gives investment, upkeep and efficiency; the case gives the discount rate and the gas price. Cases
+    whose edition lacks a technology are left to `fallback_costs`.
+    """
     tables = Tables(spark, data_dir)
     return costs.catalog_costs(tables.cases, tables.catalog).select(
         *COST_KEY, "unit_capex_eur_per_mw", "capital_cost", "fuel_eur_per_mwh", "marginal_cost", "lifetime"
@@ -21,20 +25,24 @@ def technology_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fallback_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give built-in costs to every case whose catalogue edition is missing or incomplete."""
+    """Price the cases that `technology_costs` cannot, from built-in figures, so that drafts can still be run."""
     tables = Tables(spark, data_dir)
     return costs.fallback_costs(tables.cases, tables.catalog).select(*COST_KEY, *costs.FALLBACK_COLUMNS, "in_catalog")
 
 
 def battery_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive cost and efficiency of each case's battery types, and mark the periods in which they can be built."""
+    """Price each case's battery types per period, with their one-way efficiency and whether they are `investable`."""
     return costs.battery_costs(Tables(spark, data_dir).cases).select(
         *COST_KEY, "unit_capex_eur_per_mw", "capital_cost", "marginal_cost", "lifetime", "efficiency", "investable"
     )
 
 
 def network_assets_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the `assets`, `loads` and `links` of every case, list `incomplete_assets`, and return the assets."""
+    """Turn each case into what a model may build and run, and return those assets with their bounds and costs.
+
+    `assets`, `loads` and `links` are written under `output`, and what lacks a limit or a cost as
+    `incomplete_assets`.
+    """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "networks")
     assets, *_ = write_tables(
         {
@@ -48,7 +56,11 @@ def network_assets_build(spark: SparkSession, data_dir: str, output: str | None
 
 
 def fixed_fleet_assets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pin each region's new build onto a one-bus network, and write the usable fleets as `fixed_assets`."""
+    """Check that each region's new build fits a one-bus network of its case, ahead of an islanding study.
+
+    Returns a row per asset on either side, as `fixed`, `zeroed` or `unknown`. The fleets without an unknown asset
+    are written as `{output}/fixed_assets.parquet`, closed to investment and with their capital sunk.
+    """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "fixed_fleets")
     fleets = materialize(fixed_fleets.match_to_networks(tables.runs, tables.cases, tables.capacities))
     write_table(fixed_fleets.pinned_networks(fleets, tables.capacities), f"{output}/fixed_assets.parquet")
@@ -58,7 +70,10 @@ def fixed_fleet_assets(spark: SparkSession, data_dir: str, output: str | None =
 def forced_capacity_bounds(
     spark: SparkSession, data_dir: str, technology: str = "wind", extras_mw: Sequence[float] = (12.5, 1000)
 ) -> DataFrame:
-    """Prepare forced-build variants of every base run, region and build year: bounds, names and refusals."""
+    """List the forced builds that could be studied, for every base run, region, build year and extra size.
+
+    Each has its scenario name and, if its `status` is `ok`, the size to which both bounds would be pinned.
+    """
     tables = Tables(spark, data_dir)
     builds = forced.check_requests(forced.variants(tables.runs, technology, extras_mw), tables.cases, tables.capacities)
     variant = ("run_id", "bus", "build_year", "extra_mw")

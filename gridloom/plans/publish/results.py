@@ -25,7 +25,7 @@ _ROW_COUNTS = {
 
 
 def result_store_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the newest complete run of each scenario and weather year, and describe the store as it then is.
+    """Put the newest complete run of each scenario and weather year into a result store, and count what it holds.
 
     A run is published only if it is newer than the one in the store, so the order of publications does not
     matter and a restart does only what is left. Runs that lack a table are listed in `incomplete_runs.parquet`.
@@ -46,7 +46,7 @@ def result_store_publish(spark: SparkSession, data_dir: str, output: str | None
 def dashboard_report_export(
     spark: SparkSession, data_dir: str, output: str | None = None, documents_per_file: int | None = None
 ) -> DataFrame:
-    """Write a JSON document of report data for every latest complete run, and return the summaries in them.
+    """Gather all reports of each latest complete run into one JSON document, and return the summaries in them.
 
     `data_dir` may be a result store. The documents replace earlier ones in the folder `output`. Each is one line,
     so that a large ensemble makes few files; `documents_per_file=1` gives every run a file of its own.

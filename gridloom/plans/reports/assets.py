@@ -8,18 +8,24 @@ from gridloom.sources.tables import Tables
 
 
 def built_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum new capacity by build year and carrier, for the whole system and, where there are several, each bus."""
+    """Show what each run decided to build, and when: MW per build year and carrier, for each `view`.
+
+    Every run has the view `system`; one with several buses also has `region:{bus}`.
+    """
     capacities = Tables(spark, data_dir).capacities
     return assets.built_capacity(assets.in_views(capacities, assets.runs_with_several_buses(capacities)))
 
 
 def unit_capex_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the overnight cost per MW and the investment behind every asset, old runs included."""
+    """Show what each asset cost to build, per MW and in all, in MEUR.
+
+    Old runs recorded no overnight cost. They are marked `legacy`, and show their yearly capital cost in its place.
+    """
     return assets.unit_capex(Tables(spark, data_dir).capacities)
 
 
 def active_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the capacity in service in each dispatched period by carrier, respecting build years and lifetimes."""
+    """Show the fleet that each bus has in each dispatched period: MW per carrier, built and not yet retired."""
     tables = Tables(spark, data_dir)
     return assets.active_capacity(tables.dispatch.select(*SERIES).distinct(), tables.capacities)
 
@@ -30,18 +36,18 @@ def capacity_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether each asset earns back its capital cost from market revenue."""
+    """Set each asset's market margin against its yearly capital cost. At an optimum, new build just breaks even."""
     tables = Tables(spark, data_dir)
     return assets.profitability(tables.capacities, tables.dispatch, tables.prices)
 
 
 def storage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each battery's hourly state of charge, and flag breaches of its power, energy and cycle limits."""
+    """Check that each battery could have run its schedule: its hourly level, and the limits that it breaks."""
     tables = Tables(spark, data_dir)
     return assets.storage_ledger(tables.capacities, tables.dispatch)
 
 
 def renewable_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare realised wind and solar output with what the weather allowed."""
+    """Show how much wind and solar energy was thrown away: what the weather offered, less what was dispatched."""
     tables = Tables(spark, data_dir)
     return assets.curtailment(tables.runs, tables.capacities, tables.dispatch, tables.factors)

@@ -7,12 +7,12 @@ from gridloom.sources.tables import Tables
 
 
 def result_bundle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every run for missing tables, holes in prices and flows, and dispatch beyond installed capacity."""
+    """Count what is wrong with each stored run: absent tables, null output, unpriced hours, lost flows, overloads."""
     tables = Tables(spark, data_dir)
     return audits.audit_bundles(tables.runs, tables.capacities, tables.dispatch, tables.prices, tables.flows)
 
 
 def energy_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, hour by hour, that each run's dispatch and trade meet the demand now in the profile store."""
+    """Find the runs whose supply no longer matches stored demand, as after a revision, and by how much."""
     tables = Tables(spark, data_dir)
     return audits.audit_energy_balance(tables.runs, tables.dispatch, tables.flows, tables.demand)

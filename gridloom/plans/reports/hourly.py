@@ -12,21 +12,21 @@ from gridloom.sources.tables import Tables
 
 
 def hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the hourly supply balance of every bus: demand, a column per carrier, trade and price."""
+    """Show how each bus met its demand, hour by hour: output per carrier, imports, exports and price."""
     tables = Tables(spark, data_dir)
     balance = bus_balance(tables.dispatch, tables.flows, tables.prices)
     return balance.select(*BUS_HOUR, "demand", *CARRIERS, "interconnector_import", "interconnector_export", "price")
 
 
 def system_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the hourly supply balance of each whole run. Its price is that of one bus, never an average."""
+    """Show how each run as a whole met its demand, hour by hour. The price is that of `price_bus`, never a mean."""
     tables = Tables(spark, data_dir)
     balance = system_balance(tables.runs, tables.dispatch, tables.prices)
     return balance.select(*RUN_HOUR, "demand", *CARRIERS, "price_bus", "price")
 
 
 def price_duration_curve(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
-    """Rank all hours of each run, bus and period by price, with their demand."""
+    """Sort each series from its dearest hour to its cheapest, to show how long each price level lasts."""
     balance = balance_of(Tables(spark, data_dir), whole_system)
     return curves.by_price(balance).select(*SERIES, "hour_rank", "timestep", "price", "demand")
 
@@ -34,26 +34,26 @@ def price_duration_curve(spark: SparkSession, data_dir: str, whole_system: bool
 def price_duration_thinned(
     spark: SparkSession, data_dir: str, step: int = curves.PLOT_STEP_HOURS, whole_system: bool = False
 ) -> DataFrame:
-    """Thin each price duration curve and cap it at the dearest gas cost, for plotting."""
+    """Give a chart every `step`-th point of each price duration curve, with spikes cut off at the cost of gas."""
     tables = Tables(spark, data_dir)
     capacities = as_system(tables.capacities) if whole_system else tables.capacities
     return curves.for_plotting(balance_of(tables, whole_system, trade=False), capacities, step)
 
 
 def load_duration_curve(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
-    """Rank all hours of each run, bus and period by demand, with gas output and shedding alongside."""
+    """Sort each series from its highest demand to its lowest, to show where gas runs and where load is shed."""
     return curves.by_demand(balance_of(Tables(spark, data_dir), whole_system, priced=False)).selectExpr(
         *SERIES, "hour_rank", "timestep", "demand", "gas + gas_turbine_cc AS gas_mw", "load_shedding AS shed_mw"
     )
 
 
 def shedding_episodes(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
-    """Find every unbroken spell of load shedding, with its length, energy and peak."""
+    """List each shortage with its hours, energy and peak, to tell a few long ones from many short ones."""
     return weeks.shedding_episodes(balance_of(Tables(spark, data_dir), whole_system, trade=False, priced=False))
 
 
 def week_presets(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
-    """Cut a winter week, a summer week and the worst shedding week out of every hourly series."""
+    """Pick the three weeks of each series that are worth a chart: mid-January, mid-July and its worst shortage."""
     shown = ("demand", "load_shedding", "price")
     balance = balance_of(Tables(spark, data_dir), whole_system).select(*BUS_HOUR, *shown)
     return weeks.preset_weeks(balance).select(*SERIES, "preset", "timestep", "label", *shown)
@@ -67,6 +67,6 @@ def week_dispatch_stack(
     order: Sequence[str] = weeks.STACK_ORDER,
     whole_system: bool = False,
 ) -> DataFrame:
-    """Stack the active carriers of the week from a date, supply upwards and charging and exports downwards."""
+    """Give a chart the bars of the week from a date: a row per hour and running carrier, from `base_mw` to `top_mw`."""
     balance = balance_of(Tables(spark, data_dir), whole_system, priced=False)
     return weeks.dispatch_stack(weeks.week_from(balance, month, day), order)

@@ -10,13 +10,13 @@ from gridloom.sources.tables import Tables
 
 
 def adequacy_report(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
-    """Report security of supply: demand, hours with shedding (LOLE) and unserved energy (EENS)."""
+    """Show whether the lights stay on: hours with shedding (LOLE) and unserved energy (EENS), beside demand."""
     balance = balance_of(Tables(spark, data_dir), whole_system, priced=False)
     return reports.series_totals(balance).select(*SERIES, *reports.ADEQUACY)
 
 
 def scarcity_pricing(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
-    """Show how much shortage hours lift the average price, and what the lost load is worth."""
+    """Compare the mean price with and without shortage hours, and price the unserved energy."""
     tables = Tables(spark, data_dir)
     totals = reports.series_totals(balance_of(tables, whole_system, trade=False))
     capacities = as_system(tables.capacities) if whole_system else tables.capacities
@@ -24,19 +24,19 @@ def scarcity_pricing(spark: SparkSession, data_dir: str, whole_system: bool = Fa
 
 
 def capture_prices(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
-    """Compute the price that each technology earns and that demand pays, and their capture rates."""
+    """Show how well each technology times its output: its mean price per MWh, against what demand pays."""
     balance = balance_of(Tables(spark, data_dir), whole_system)
     return reports.series_totals(balance).selectExpr(*SERIES, "inline(capture)")
 
 
 def generation_shares(spark: SparkSession, data_dir: str, whole_system: bool = False) -> DataFrame:
-    """Give the energy mix, shedding included and imports not."""
+    """Show where the energy came from: TWh and percent per carrier. Shedding counts as one, and imports do not."""
     balance = balance_of(Tables(spark, data_dir), whole_system, trade=False, priced=False)
     return reports.series_totals(balance).selectExpr(*SERIES, "inline(shares)")
 
 
 def trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report imports, exports and interconnector utilisation. Transit cancels out within each hour."""
+    """Show how much each bus leans on its neighbours, and how full its links run. Transit cancels out."""
     tables = Tables(spark, data_dir)
     totals = reports.series_totals(bus_balance(tables.dispatch, tables.flows))
     utilised = reports.with_utilisation(totals, reports.link_capacities(tables.runs))

@@ -12,6 +12,9 @@ from gridloom.sources.sliced_table import SlicedTable
 
 PROFILE_TABLES = ("capacity_factors", "demand_profiles")
 
+# A folder may do without these, which then read as empty.
+OPTIONAL_TABLES = ("tech_catalog", "hourly_flows", "hourly_storage_levels")
+
 
 def profile_store(spark: SparkSession, folder: str, name: str) -> SlicedTable:
     """The updatable form of a profile table, with one row per hour, divided by weather year and by zone."""
@@ -51,7 +54,7 @@ class Tables:
         return Location(self.spark, self._path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
-        """One of `schemas.TABLES`, as it is now. Flows and storage levels may be absent, and are then empty."""
+        """One of `schemas.TABLES`, as it is now."""
         schema = schemas.TABLES[name]
         if name == "model_runs" and self._store:
             return schemas.conform(self._store.catalog(), schema)
@@ -59,7 +62,7 @@ class Tables:
             return schemas.conform(self._store.table(name), schema)
         if name in PROFILE_TABLES and (store := profile_store(self.spark, self.folder, name)).exists():
             return store.read()
-        if name in schemas.RESULT_TABLES and name not in schemas.REQUIRED_RESULTS and not self.has(name):
+        if name in OPTIONAL_TABLES and not self.has(name):
             return schemas.empty(self.spark, schema)
         return self.spark.read.schema(schemas.ddl(schema)).parquet(self._path(name))
 

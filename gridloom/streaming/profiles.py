@@ -36,7 +36,7 @@ def stream_profile_upsert(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Keep the capacity-factor store current while loads stream in, and return it."""
+    """Follow arriving wind and solar loads, holding the one row that counts for each hour, and return that store."""
     store = profile_store(spark, output_or_new(spark, output, "profiles"), FACTORS.table)
 
     def upsert(loads: DataFrame, _batch_id: int) -> None:
@@ -53,7 +53,7 @@ def stream_daily_demand(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Keep daily energy and peak demand per series current while loads stream in, and return them.
+    """Follow arriving demand loads, holding each series' energy and peak per day, and return those days.
 
     A revision can lower a peak, so days cannot be updated from their own totals. They are worked out again from
     the current hours of the zones that a batch touched.

@@ -31,7 +31,7 @@ def stream_carrier_revenue(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Match dispatch and prices that arrive as separate streams, keep revenue per carrier current, and return it."""
+    """Watch what each carrier earns, whichever of an hour's dispatch and price lands first, and return the totals."""
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "carrier_revenue")
     dispatch = tables.stream("hourly_dispatch", files_per_batch).where("dispatch_mw IS NOT NULL")
     prices = tables.stream("hourly_prices", files_per_batch).where("price_eur_per_mwh IS NOT NULL")

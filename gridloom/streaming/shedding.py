@@ -32,7 +32,7 @@ def stream_adequacy_totals(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Track shedding totals per scenario, weather year and period while dispatch streams in, and return them.
+    """Watch a sweep for shortages as its runs land: shedding so far per scenario, weather year and period.
 
     Spark keeps the running totals, one small row per key, and each batch publishes those that changed.
     """
@@ -67,7 +67,7 @@ def stream_shedding_sessions(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Group streamed shedding hours into shortage events by the clock, bridging short breaks, and return them.
+    """Watch a sweep for shortage events: shedding hours at most three clock hours apart count as one.
 
     Without a watermark Spark's session windows would have to emit every event again on every batch. Here a new
     hour enters as an event of its own and is merged with the stored events of its slice.

@@ -34,10 +34,6 @@ def test_a_case_file_becomes_sound_cases_with_their_networks(spark, tmp_path):
     data_dir = tmp_path / "data"
     source = write_files(tmp_path / "in", {"study.yaml": CASE_FILE})
     cases.import_case_files(spark, source, f"{data_dir}/model_cases.parquet")
-    spark.read.parquet(f"{write_folder(tmp_path / 'empty')}/tech_catalog.parquet").write.parquet(
-        f"{data_dir}/tech_catalog.parquet"
-    )
-
     assert cases.case_validation(spark, str(data_dir), strict=True).isEmpty()
     assert rows_of(cases.case_bus_zones(spark, str(data_dir))) == [
         ("Linked", "NO", "NO", 1, "NO", ["Linked_interconnector"], 700),

@@ -1,11 +1,15 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from gridloom import cli
 from gridloom.operators.wide_profiles import FactorLayout
 from tests.support import rows_of
 
+PROJECT = Path(__file__).parents[1]
+
 
 def test_a_job_runs_with_options_and_saves_its_result(spark, small_dir, tmp_path):
     cli.main(["forced_capacity_bounds", small_dir, "--extras-mw", "[1, 2.5]", "--save", f"{tmp_path}/out.parquet"])
@@ -25,6 +29,16 @@ def test_a_refusal_ends_with_its_message(small_dir):
         cli.main(["model_inputs_build", small_dir, "--scenario", "nobody"])
 
 
-def test_help_lists_every_job():
-    text = cli.parser().format_help()
-    assert all(name in text for name in cli.jobs())
+def test_help_and_the_job_list_describe_every_job():
+    help_text, job_list = cli.parser().format_help(), (PROJECT / "docs/jobs.md").read_text(encoding="utf-8")
+    for name, job in cli.jobs().items():
+        assert name in help_text
+        assert f"`{name}`" in job_list and job.__doc__.splitlines()[0] in job_list
+
+
+def test_the_example_cases_can_be_solved_and_reported_on(spark, tmp_path):
+    data_dir = str(tmp_path)
+    cli.main(["import_case_files", str(PROJECT / "examples"), f"{data_dir}/model_cases.parquet"])
+    cli.main(["capacity_expansion_sweep", data_dir, "--output", data_dir, "--synthetic-hours", "24"])
+    cli.main(["adequacy_report", data_dir, "--whole-system", "--save", f"{data_dir}/adequacy.parquet"])
+    assert rows_of(spark.read.parquet(f"{data_dir}/adequacy.parquet"), "hours", "lole_hours") == [(24, 0)] * (2 * 2 * 3)
