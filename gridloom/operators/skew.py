@@ -122,7 +122,7 @@ def running_count(frame: DataFrame, keys: Sequence[str], order: Sequence[str | C
     )
     within_piece = F.sum(count).over(earlier(Window.partitionBy(*keys, "_piece").orderBy(*order)))
     return (
-        ranged.join(pieces, [*keys, "_piece"])
+        ranged.join(pieces, [*keys, "_piece"], "left")
         .withColumn("count_before", F.coalesce("_before_piece", F.lit(0)) + F.coalesce(within_piece, F.lit(0)))
         .drop("_piece", "_before_piece")
     )

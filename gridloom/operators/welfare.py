@@ -92,7 +92,8 @@ def components(
     parts = [
         regions.selectExpr("run_id", "bus", "explode(period_weights.period) AS period"),
         bus_balance(dispatch, flows, prices).selectExpr(*SERIES, "-supply * price AS paid"),
-        earnings(dispatch, prices, [*SERIES, "asset"])
+        # Idle assets earn nothing, and make up much of the table.
+        earnings(dispatch.where("dispatch_mw != 0"), prices, [*SERIES, "asset"])
         .join(capacities.select(*ASSET, "marginal_cost"), list(ASSET))
         .selectExpr(*SERIES, "revenue_eur - energy_mwh * marginal_cost AS margin"),
         rents.selectExpr(*RUN_PERIOD, "explode(array(bus0, bus1)) AS bus", "rent_eur / 2 AS rent"),

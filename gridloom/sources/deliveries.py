@@ -9,6 +9,7 @@ from gridloom import schemas
 from gridloom.errors import InputError
 from gridloom.functions import ends_in, named
 from gridloom.functions.windows import earlier
+from gridloom.operators.skew import broadcast_if_small
 from gridloom.sources import workbooks
 from gridloom.sources.filesystem import Location
 from gridloom.sources.tables import Tables
@@ -71,13 +72,14 @@ def read_lines(spark: SparkSession, folder: str, subfolder: str = "", names: str
     )
     lines = materialize(text.select("line", *place))
     earlier_blocks = earlier(Window.partitionBy("path").orderBy("block"))
-    blocks = (
+    blocks = materialize(
         lines.groupBy("path", "block")
         .agg(*named(first_position="min(position)", length="count(*)"))
         .withColumn("lines_before", F.sum("length").over(earlier_blocks))
     )
     line_no = F.expr("coalesce(lines_before, 0) + position - first_position")
-    return schemas.conform(lines.join(blocks, ["path", "block"]).withColumn("line_no", line_no), schemas.FILE_LINES)
+    numbered = lines.join(broadcast_if_small(blocks), ["path", "block"]).withColumn("line_no", line_no)
+    return schemas.conform(numbered, schemas.FILE_LINES)
 
 
 def read_files(spark: SparkSession, folder: str, subfolder: str = "", names: str = "*") -> DataFrame:

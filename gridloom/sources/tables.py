@@ -15,6 +15,9 @@ PROFILE_TABLES = ("capacity_factors", "demand_profiles")
 # A folder may do without these, which then read as empty.
 OPTIONAL_TABLES = ("tech_catalog", "hourly_flows", "hourly_storage_levels")
 
+# A stream works off a large backlog in batches of this size, so that a stop loses little.
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def profile_store(spark: SparkSession, folder: str, name: str) -> SlicedTable:
     """The updatable form of a profile table, with one row per hour, divided by weather year and by zone."""
@@ -81,6 +84,9 @@ class Tables:
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         if Location(self.spark, self._path(name)).is_folder():
             return reader.parquet(self._path(name))
         # A file source takes folders and globs, so a lone file is named by a glob that matches nothing else.

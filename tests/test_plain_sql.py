@@ -1,10 +1,15 @@
 """Every job whose result plain SQL can state returns just that, on realistic and on awkward data."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pandas as pd
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from gridloom import plain_sql
 from gridloom.cli import jobs
-from tests.support import assert_matches_sql, without_broadcasts
+from tests.support import assert_same_rows, query, without_broadcasts
 
 JOBS = jobs()
 STATED = [name for name in plain_sql.names() if name in JOBS]
@@ -13,16 +18,44 @@ STATED = [name for name in plain_sql.names() if name in JOBS]
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Exchange SinglePartition", "BatchEvalPython")
 
 
+def start_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Run the selected jobs side by side, since on tiny data each keeps only one core busy. Streams take turns."""
+
+    def run(name: str) -> tuple[DataFrame, pd.DataFrame]:
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow().to_pandas()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    yield {name: (streams if name.startswith("stream_") else batches).submit(run, name) for name in names}
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_realistic_data(request, spark, small_dir):
+    yield from start_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_dir):
+    cluster_like = spark.newSession()
+    with without_broadcasts(cluster_like):
+        yield from start_jobs(request, cluster_like, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_data(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), name, small_dir)
+def test_on_realistic_data(on_realistic_data, small_dir, name):
+    _, rows = on_realistic_data[name].result()
+    assert_same_rows(rows, query(small_dir, plain_sql.statement(name)))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_planned_as_on_a_cluster(spark, awkward_dir, name, capsys):
-    with without_broadcasts(spark):
-        result = JOBS[name](spark, awkward_dir)
-        result.explain()
-        assert assert_matches_sql(result, name, awkward_dir) > 0
+def test_on_awkward_data_planned_as_on_a_cluster(on_awkward_data, awkward_dir, name, capsys):
+    result, rows = on_awkward_data[name].result()
+    assert len(rows) > 0
+    assert_same_rows(rows, query(awkward_dir, plain_sql.statement(name)))
+    result.explain()
     plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
     assert [step for step in FORBIDDEN_STEPS if step in plan] == []
