@@ -47,17 +47,18 @@ def view_balance(runs: DataFrame, dispatch: DataFrame, prices: DataFrame, flows:
     return system.unionByName(regional.withColumns(formulas(bus=_REGION_VIEW)))
 
 
-def period_reports(balance: DataFrame) -> DataFrame:
+def period_reports(balance: DataFrame, all_hours: bool = False) -> DataFrame:
     """Per view and period, from one pass over its hours: the totals, the `duration_curve` and the preset `weeks`.
 
     Weeks may overlap, so their hours are held once, as `week_hours`, and each week names its first and last.
+    With `all_hours` the rest of the period is there too, so that a reader can pick any week.
     """
     by_price = f"struct(price IS NULL, -price, timestep, {_thousandths(['price', 'demand'])})"
     by_time = f"struct({minute_text('timestep')} AS timestep, {_thousandths(_WEEK_COLUMNS)})"
     totals = reports.series_totals(
         weeks.mark_preset_weeks(balance),
         duration_curve=f"sort_array(collect_list({by_price}))",
-        week_hours=f"sort_array(collect_list(CASE WHEN {weeks.IN_ANY_PRESET} THEN {by_time} END))",
+        week_hours=f"sort_array(collect_list(CASE WHEN {all_hours} OR {weeks.IN_ANY_PRESET} THEN {by_time} END))",
         weeks=f"array({', '.join(map(_week, weeks.PRESETS))})",
     )
     return totals.withColumns(

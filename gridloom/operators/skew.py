@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.windows import earlier
-from gridloom.workspace import materialize
+from gridloom.workspace import is_local, materialize
 
 SALTS = 16
 USERS_PER_LANE = 64
@@ -21,8 +21,9 @@ _NEGLIGIBLE_BYTES = 256 << 10
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of shuffle partitions for which the session is sized."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of shuffle partitions for which the session is sized, but on one machine at most two per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, 2 * spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -54,6 +54,7 @@ def forced_build_long_run(
     technology: str = "wind",
     build_year: int = 2030,
     extra_mw: float = 1000,
+    synthetic_hours: int | None = None,
 ) -> DataFrame:
     """Value extra capacity in the long run: hold one asset `extra_mw` above its base size, and solve all else anew.
 
@@ -74,7 +75,7 @@ def forced_build_long_run(
     planned = forced.as_runs(builds).withColumns(pinned)
     base_sizes = tables.capacities.selectExpr("run_id AS base_run_id", "asset", "p_nom_opt_mw AS base_mw")
     return (
-        _expand(tables, chosen, planned, output, refused=[forced.refusals(builds)])
+        _expand(tables, chosen, planned, output, [forced.refusals(builds)], synthetic_hours)
         .join(planned.select("run_id", "base_run_id"), "run_id")
         .join(base_sizes, ["base_run_id", "asset"], "left")
         .withColumns(formulas(pinned="asset = pinned_asset"))

@@ -44,18 +44,24 @@ def result_store_publish(spark: SparkSession, data_dir: str, output: str | None
 
 
 def dashboard_report_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, documents_per_file: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    documents_per_file: int | None = None,
+    all_hours: bool = False,
 ) -> DataFrame:
     """Gather all reports of each latest complete run into one JSON document, and return the summaries in them.
 
     `data_dir` may be a result store. The documents replace earlier ones in the folder `output`. Each is one line,
-    so that a large ensemble makes few files; `documents_per_file=1` gives every run a file of its own.
+    so that a large ensemble makes few files; `documents_per_file=1` gives every run a file of its own. Hourly
+    dispatch is included for the three preset weeks or, with `all_hours`, for the whole year.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "reports")
     runs = materialize(latest(having_rows_in(tables.runs, tables.capacities, tables.dispatch, tables.prices)))
     refuse_none(runs, f"no run in {data_dir} has capacities, dispatch and prices")
     tables = tables.narrowed_to(runs)
-    reported = documents.period_reports(documents.view_balance(runs, tables.dispatch, tables.prices, tables.flows))
+    balance = documents.view_balance(runs, tables.dispatch, tables.prices, tables.flows)
+    reported = documents.period_reports(balance, all_hours)
     periods = tables.dispatch.select(*RUN_PERIOD).distinct()
     write_documents(documents.run_documents(runs, tables.capacities, periods, reported), output, documents_per_file)
     return documents.summaries(spark.read.schema(documents.SUMMARY_SCHEMA).json(output))

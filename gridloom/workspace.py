@@ -16,13 +16,18 @@ from gridloom.sources.filesystem import Location
 log = logging.getLogger(__name__)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gridloom-"))
     return context.getCheckpointDir()

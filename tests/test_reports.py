@@ -7,8 +7,11 @@ import pytest
 from gridloom import plain_sql
 from gridloom.cli import jobs
 from gridloom.errors import InputError
+from gridloom.operators import documents
+from gridloom.operators.balance import bus_balance
 from gridloom.plans.compare import runs, welfare
 from gridloom.plans.reports import assets, hourly, periods
+from gridloom.sources.tables import Tables
 from tests import systems
 from tests.support import assert_matches_sql, hour, query, rows_of, write_folder
 
@@ -85,6 +88,19 @@ def test_the_stress_week_is_centred_on_the_worst_episode(spark, tmp_path):
         assert starts == [hour(start), hour(132), hour(132)], bus
 
 
+def test_a_document_holds_each_charted_hour_once_and_the_whole_curve(spark, tmp_path):
+    output = systems.dispatch(systems.shedding(1, "A"), [5 * (n == 400) for n in range(1000)])
+    prices = systems.prices(1, "A", [None, *range(999)])
+    tables = Tables(spark, write_folder(tmp_path, hourly_dispatch=output, hourly_prices=prices))
+    balance = bus_balance(tables.dispatch, prices=tables.prices)
+
+    report = documents.period_reports(balance).first()
+    assert [week.first_hour for week in report.weeks] == [f"{hour(n):%Y-%m-%d %H:%M}" for n in (336, 832, 316)]
+    assert report.week_hours.timestep == [f"{hour(n):%Y-%m-%d %H:%M}" for n in (*range(316, 504), *range(832, 1000))]
+    assert report.duration_curve.price == [*range(998, -1, -1), None]
+    assert len(documents.period_reports(balance, all_hours=True).first().week_hours.demand) == 1000
+
+
 def test_a_stack_takes_its_date_and_order_as_parameters(spark, tmp_path):
     rows = [
         row
