@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from gridloom.functions.windows import earlier
 from gridloom.workspace import is_local, materialize
 
-SALTS = 16
-USERS_PER_LANE = 64
+_LEAST_ROWS_PER_LANE = 64
 _LANES_PER_TASK = 4
 
-BROADCAST_BYTES = 8 << 20
+BROADCAST_BYTES = 32 << 20
 BROADCAST_ROWS = 500_000
-_NEGLIGIBLE_BYTES = 256 << 10
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -35,15 +34,19 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the session allows broadcasts and the frame is within `BROADCAST_BYTES` and `BROADCAST_ROWS`.
+    """Whether the frame is within the session's broadcast threshold, `BROADCAST_BYTES` and `BROADCAST_ROWS`.
 
     The optimizer's estimate counts compressed bytes and unexploded lists. It rules out large frames for free,
-    but unless it is negligible, the rows are counted before the frame is trusted to be small.
+    but never vouches for a small one: rows and bytes are always measured, up to the first row too many.
     """
-    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
     estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= _NEGLIGIBLE_BYTES or (estimate <= BROADCAST_BYTES and frame.count() <= BROADCAST_ROWS)
+    if estimate > _broadcast_threshold(frame.sparkSession):
+        return False
+    unsized = [frame[place] for place, (_, kind) in enumerate(frame.dtypes) if kind.startswith(_VARIABLE_WIDTH)]
+    width = sum((F.zeroifnull(F.octet_length(value.cast("string"))) for value in unsized), F.lit(8 * len(frame.columns)))
+    measured = frame.select(width.alias("width")).limit(BROADCAST_ROWS + 1)
+    rows, size = measured.selectExpr("count(*)", "coalesce(sum(width), 0)").collect()[0]
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -66,40 +69,24 @@ def salted_join(
 ) -> DataFrame:
     """Join many facts to few lookup rows per key, where one key (a file, a run, a parent) may be hot.
 
-    A lookup that is small enough is broadcast, and then no key is hot. Otherwise each key is split `SALTS` ways by
-    a hash of `spread_by`. Both sides then come straight from a shuffle, which is the shape in which adaptive
-    execution can split whatever is still too large. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    A lookup that is small enough is broadcast, and then no key is hot. Otherwise the facts are counted by key, and
+    each hot key is split by a hash of `spread_by`, in proportion to its size. `how` is `inner`, `left`, `left_semi`
+    or `left_anti`.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _join_in_lanes(facts, lookup, list(keys), spread_by, how)
 
 
 def shared_join(users: DataFrame, shared: DataFrame, keys: Sequence[str], user_keys: Sequence[str]) -> DataFrame:
     """Give each user row all the shared rows of its key, where a key (a zone, a parent) may have any number of users.
 
-    The output is far larger than the input, so adaptive execution cannot see the skew coming. The users of a busy
-    key are therefore dealt into lanes, and its shared rows are copied to each. Only as many keys as there are tasks
-    can have more than a task's share of the users, which bounds the list of keys that need lanes.
+    The output is far larger than the input, so adaptive execution cannot see the skew coming.
     """
-    keys = list(keys)
     if fits_broadcast(users):
-        return shared.join(F.broadcast(users), keys)
-    tasks = task_count(users.sparkSession)
-    busiest = F.broadcast(
-        users.groupBy(*keys)
-        .count()
-        .where(f"count > {USERS_PER_LANE}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(tasks)
-        .selectExpr(*keys, f"least(ceil(count / {USERS_PER_LANE}), {_LANES_PER_TASK * tasks}) AS _lanes")
-    )
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = users.join(busiest, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*user_keys), lanes))
-    copies = shared.join(busiest, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return copies.drop("_lanes").join(dealt.drop("_lanes"), [*keys, "_lane"]).drop("_lane")
+        return shared.join(F.broadcast(users), list(keys))
+    joined = _join_in_lanes(users, shared, list(keys), user_keys, "inner")
+    return joined.select(*dict.fromkeys([*keys, *shared.columns, *users.columns]))
 
 
 def running_count(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: str) -> DataFrame:
@@ -127,3 +114,30 @@ def running_count(frame: DataFrame, keys: Sequence[str], order: Sequence[str | C
         .withColumn("count_before", F.coalesce("_before_piece", F.lit(0)) + F.coalesce(within_piece, F.lit(0)))
         .drop("_piece", "_before_piece")
     )
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    planned = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or planned
+    if "-" in planned + setting:
+        return -1
+    return getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(setting)
+
+
+def _join_in_lanes(many: DataFrame, few: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+    """Deal the rows of each busy key of `many` into lanes, and copy only those keys' rows of `few` to each lane.
+
+    A key is busy if it has more than one lane's share of all rows. There are thus fewer busy keys than lanes,
+    which bounds the list that is broadcast. Rows with a null key match nothing, so they may take any lane.
+    """
+    all_lanes = _LANES_PER_TASK * task_count(many.sparkSession)
+    counts = many.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    per_lane = counts.selectExpr(f"greatest(sum(_rows) / {all_lanes}, {_LEAST_ROWS_PER_LANE})").scalar()
+    busy = counts.select(*keys, F.ceil(F.col("_rows") / per_lane).alias("_lanes")).where("_lanes > 1")
+    busy = F.broadcast(materialize(busy))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    unmatched = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    lane = F.pmod(F.xxhash64(*spread_by), F.when(unmatched, all_lanes).otherwise(lanes))
+    dealt = many.join(busy, keys, "left").withColumn("_lane", lane).drop("_lanes")
+    copies = few.join(busy, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copies.drop("_lanes").hint("merge"), [*keys, "_lane"], how).drop("_lane")

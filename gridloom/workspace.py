@@ -49,7 +49,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = f"{shared_root(spark)}/gridloom/scratch/{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression="zstd")
     Location(spark, folder).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -54,17 +54,23 @@ def test_a_hot_key_is_spread_over_tasks(spark, cluster_like):
     assert largest_share(skew.shared_join(rows, shared, ["key"], ["id"])) < 0.4
 
 
+def test_null_keys_do_not_gather_in_one_task(spark, cluster_like):
+    rows = spark.range(4000).selectExpr("id", "if(id < 10, id, NULL) AS key")
+    assert largest_share(skew.salted_join(rows, spark.range(3).toDF("key"), ["key"], ["id"], "left")) < 0.4
+
+
 def test_only_small_lookups_are_broadcast(spark, capsys):
-    facts = spark.range(10**9).selectExpr("id", "id % 7 AS key")
-    for rows, broadcast in [(10, True), (10**8, False)]:
+    facts = spark.range(10**6).selectExpr("id", "id % 7 AS key")
+    for rows, shuffled in [(10, False), (10**8, True)]:
         lookup = spark.range(rows).toDF("key")
-        assert ("Broadcast" in plan_of(skew.salted_join(facts, lookup, ["key"], ["id"]), capsys)) == broadcast
+        assert ("SortMergeJoin" in plan_of(skew.salted_join(facts, lookup, ["key"], ["id"]), capsys)) == shuffled
 
 
-def test_a_lookup_that_only_looks_small_is_counted(spark):
-    packed = spark.range(50_000)
-    assert skew.fits_broadcast(packed)
-    assert not skew.fits_broadcast(packed.selectExpr("id", "explode(sequence(1, 20))"))
+def test_a_lookup_that_only_looks_small_is_measured(spark):
+    assert skew.fits_broadcast(spark.range(50_000))
+    assert not skew.fits_broadcast(spark.range(50_000).selectExpr("id", "explode(sequence(1, 20))"))
+    assert not skew.fits_broadcast(spark.range(1000).selectExpr("id", "explode(sequence(id, 100000))"))
+    assert not skew.fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 1000000)"))
 
 
 def test_narrowing_is_skipped_rather_than_paid_for_with_a_shuffle(spark):
