@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from gridloom.llm.calibration import sigmoid
+from gridloom.llm.pii.sql import let
 
 _DEPTH = 5
 _NODES = 1 << _DEPTH
@@ -50,10 +51,13 @@ class BoostedTrees:
 
     def sql(self, features: str) -> str:
         """SQL for `margin`. The trees are two constant lists, so the plan does not grow with them."""
-        splits, leaves = _constant(self.splits, "int"), _constant(self.leaves, "double")
-        descend = f"(node, level) -> 2 * node + getbit({features}, {splits}[root + node])"
-        leaf = f"{leaves}[root + aggregate(sequence(1, {_DEPTH}), 1, {descend}) - {_NODES}]"
-        return f"aggregate(sequence(0, {self.splits.size - 1}, {_NODES}), 0D, (margin, root) -> margin + {leaf})"
+        descend = f"(node, level) -> 2 * node + getbit({features}, splits[root + node])"
+        leaf = f"leaves[root + aggregate(sequence(1, {_DEPTH}), 1, {descend}) - {_NODES}]"
+        return let(
+            f"aggregate(sequence(0, {self.splits.size - 1}, {_NODES}), 0D, (margin, root) -> margin + {leaf})",
+            splits=_constant(self.splits, "int"),
+            leaves=_constant(self.leaves, "double"),
+        )
 
 
 def _bits(masks: np.ndarray) -> np.ndarray:
