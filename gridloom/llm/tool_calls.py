@@ -18,7 +18,7 @@ from gridloom.errors import InputError
 from gridloom.functions.columns import named
 from gridloom.llm.json_values import Schema, canonical, parse, references, unknown_keywords, violations
 from gridloom.llm.texts import readable
-from gridloom.operators.skew import salted_join
+from gridloom.operators.skew import salted_join, task_count
 from gridloom.tasks import ship_module
 from gridloom.workspace import materialize
 
@@ -29,6 +29,7 @@ TURNS_PER_RECORD = 256
 
 _TIES_PER_RECORD = 16
 _MESSAGES_AT_ONCE = 1000
+_HASHED_IDS_PER_TASK = 500_000
 _CALLS = "array<struct<id: string, name: string, arguments: string>>"
 _CHECKED = "json string, calls array<struct<id: string, name: string, uses: array<string>>>, problems array<string>"
 _CALL_KEY = ["chat", "call_id"]
@@ -119,7 +120,8 @@ def _check_messages(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
 def _link(calls: DataFrame, checked: DataFrame) -> DataFrame:
     """Per call id, its `first_call`, its `last_call` and its `first_result`, if any.
 
-    Both sides are reduced to one narrow row per id, so the hash tables are even and no id can multiply rows.
+    Both sides are reduced to one narrow row per id, so the hash tables are even and no id can multiply rows. They
+    cannot spill, so if there are too many messages per task, the hash partitions are merged instead.
     """
     issued = (
         calls.where("call.id IS NOT NULL")
@@ -127,7 +129,8 @@ def _link(calls: DataFrame, checked: DataFrame) -> DataFrame:
         .agg(*named(first_call="min(struct(place, rank))", last_call="max(struct(place, rank))"))
     )
     answered = checked.where("is_result").groupBy(*_CALL_KEY).agg(F.min("place").alias("first_result"))
-    return issued.join(answered.hint("shuffle_hash"), _CALL_KEY, "left")
+    fits = checked.count() <= _HASHED_IDS_PER_TASK * task_count(checked.sparkSession)
+    return issued.join(answered.hint("shuffle_hash" if fits else "merge"), _CALL_KEY, "left")
 
 
 def _placed(checked: DataFrame, links: DataFrame) -> DataFrame:
