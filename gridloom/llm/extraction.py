@@ -31,11 +31,12 @@ _TREE = """
 class Recurrence:
     """A subtree is template if it is on at least `pages` of its host's pages, and on `share` of them.
 
-    Articles do share stock sentences. So a paragraph, or anything inside a marked article, needs `content_share`.
+    A site may rotate many menus and notices, so that share is low. But articles too have stock sentences in common,
+    so a lone paragraph, or anything inside a marked article, needs `content_share`.
     """
 
     pages: int = 5
-    share: float = 0.2
+    share: float = 0.02
     content_share: float = 0.8
 
 

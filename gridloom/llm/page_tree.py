@@ -156,6 +156,7 @@ class _Reader(HTMLParser):
             parent.content.append(f"<{digest}>")
             parent.holds_article |= element.holds_article
             if not element.holds_article:
-                like_content = element.zone > _IN_BODY or (element.zone == _IN_BODY and element.tag in _PROSE)
+                is_paragraph = len(self.blocks) == element.first_block + 1
+                like_content = element.zone > _IN_BODY or (element.zone == _IN_BODY and is_paragraph)
                 self.subtrees.append((digest, element.first_block, len(self.blocks), like_content))
         return element.tag
