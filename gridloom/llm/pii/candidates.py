@@ -52,7 +52,9 @@ GENERATORS = (
     Generator("ipv6", "has_colon", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     Generator("account", "has_digit", r"(?<!\d)(?:\d{13,19}|\d{4}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{1,4})?)(?!\d)"),
     Generator("iban", "has_digit", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
-    Generator("local_phone", "has_digit", r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
+    Generator(
+        "local_phone", "has_digit", r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+    ),
     Generator("local_phone", "has_digit", r"(?<![\w+])(?:\(\d{2,5}\) ?)?\d{2,5}(?:[ ./-]?\d{2,4}){2,4}(?!\d)"),
     Generator("national_id", "has_digit", r"(?<![\w-])\d{3}([ -]?)\d{2}\1\d{4}(?!\d)"),
     Generator("secret", "has_digit", r"(?<![\w/+-])[\w/+-]{20,}+={0,2}"),
@@ -101,7 +103,8 @@ FEATURES = {
     "mail_cue": r"before RLIKE r'\b(?:e?-?mail|contact|write|reach)\b'",
     "catalogue_cue": r"before RLIKE r'\b(?:isbn|ean|order|invoice|tracking|serial|sku|part|patent|version|build|commit"
     rf"|sha\d*|md5|checksum|uuid|timestamp|pages|ref){_NEAR}'",
-    "amount_cue": r"before RLIKE r'(?<!\S)[$€£] ?\z' OR after RLIKE r'^ ?(?:[%€](?!\S)|(?:eur|usd|km|kg|bytes|people)\b)'",
+    "amount_cue": r"before RLIKE r'(?<!\S)[$€£] ?\z' "
+    r"OR after RLIKE r'^ ?(?:[%€](?!\S)|(?:eur|usd|km|kg|bytes|people)\b)'",
     "inside_number": r"before RLIKE r'\d[.,:/-]\z' OR after RLIKE r'^[.,:/-]\d'",
     "inside_path": r"before RLIKE r'/\z' OR after RLIKE r'^(?:/|\.[a-z])'",
     "quoted": r"before RLIKE r'[\x22\x27]\z'",
@@ -153,5 +156,6 @@ def _described() -> str:
         after=f"lower({excerpt('wide', 'stop', f'stop + {_CONTEXT_CHARS}')})",
     )
     tests = " ".join(f"WHEN '{each.kind}' THEN {each.certain}" for each in GENERATORS if each.certain)
-    span = f"named_struct('kind', kind, 'start', start, 'end', stop, 'features', if(kind IN {CERTAIN_KINDS}, NULL, {features}))"
+    if_doubtful = f"if(kind IN {CERTAIN_KINDS}, NULL, {features})"
+    span = f"named_struct('kind', kind, 'start', start, 'end', stop, 'features', {if_doubtful})"
     return f"if(CASE kind {tests} ELSE true END, {span}, NULL)"

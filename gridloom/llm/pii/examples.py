@@ -25,11 +25,19 @@ _ENDINGS = "| ~~~ ~~~~~|. ^~~ ~~~~|, ~~~~ ~~|\n^~~~~|) ~~~|!! ^^^| ## ~~~~"
 # Whether the value is personal, the cues that may precede it, and its shapes. A bar separates alternatives.
 _FAMILIES = (
     (True, "|", "################|#### #### #### ####|####-####-####-####|#### ###### #####|378282246310005"),
-    (True, "card |Visa: |account no. |Konto |tarjeta ", "#############|###############|################|##################"),
+    (
+        True,
+        "card |Visa: |account no. |Konto |tarjeta ",
+        "#############|###############|################|##################",
+    ),
     (True, "|IBAN |account: ", "GB82 WEST 1234 5698 7654 32|DE89 3704 0044 0532 0130 00|NL91ABNA0417164300"),
     (True, "IBAN |IBAN: ", "^^## #### #### #### #### ##|^^##^^^^##########"),
     (True, "|", "(###) ###-####|###-###-####|###.###.####|+1 (###) ###-####|0# ## ## ## ##|0## #### ####|(0##) #######"),
-    (True, "tel. |Phone: |call me on |Telefon |fax |móvil ", "###-####|##########|### ### ###|0###/######|(###) ###-####"),
+    (
+        True,
+        "tel. |Phone: |call me on |Telefon |fax |móvil ",
+        "###-####|##########|### ### ###|0###/######|(###) ###-####",
+    ),
     (True, "|", "###-##-####"),
     (True, "SSN |social security number: |passport no. ", "###-##-####|#########|### ## ####"),
     (True, "|from |client ", "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%|2001:db8::%%%%:%%|fe80::%%%%:%%%%:%%%%"),

@@ -144,7 +144,8 @@ def _split(keyed: DataFrame, ranges: set[_Range]) -> list[_Range]:
     parts = min(1 << _FANOUT_BITS, max(_RANGES_PER_PASS // len(ranges), 2))
     values = ", ".join(f"({first >> _TOP_SHIFT}L, {first}L, {last}L)" for first, last, _ in ranges)
     wanted = keyed.sparkSession.sql(f"SELECT * FROM VALUES {values} AS wanted(top, low, high)")
-    inside = keyed.join(F.broadcast(wanted), F.expr(f"shiftright(key, {_TOP_SHIFT}) = top AND key BETWEEN low AND high"))
+    in_range = F.expr(f"shiftright(key, {_TOP_SHIFT}) = top AND key BETWEEN low AND high")
+    inside = keyed.join(F.broadcast(wanted), in_range)
     return _measure(inside, "low", f"(key - low) DIV ((high - low) DIV {parts} + 1)")
 
 

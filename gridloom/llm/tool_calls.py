@@ -31,6 +31,7 @@ _TIES_PER_RECORD = 16
 _MESSAGES_AT_ONCE = 1000
 _HASHED_IDS_PER_TASK = 500_000
 _CALLS = "array<struct<id: string, name: string, arguments: string>>"
+_OPTIONAL = {"tool_calls": _CALLS, "tool_call_id": "string"}
 _CHECKED = "json string, calls array<struct<id: string, name: string, uses: array<string>>>, problems array<string>"
 _CALL_KEY = ["chat", "call_id"]
 
@@ -88,14 +89,14 @@ def _check_messages(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
                 some = batch.slice(start, _MESSAGES_AT_ONCE).to_pylist()
                 yield pa.array([_check_message(tools, **message) for message in some], checked_type)
 
-    absent = {name: kind for name, kind in (("tool_calls", _CALLS), ("tool_call_id", "string")) if name not in messages.columns}
+    absent = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL.items() if name not in messages.columns}
     calls = "transform(tool_calls, call -> struct(call.id, call.name, call.arguments))"
     fields = named(
         role="string(role)", text=readable(F.col("text")), calls=f"cast({calls} AS {_CALLS})", answers="tool_call_id"
     )
     order = f"coalesce(turn, {2**63 - 1}L)"
     return (
-        messages.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+        messages.withColumns(absent)
         .select(
             *named(
                 chat="struct(conv_id)",
