@@ -8,7 +8,6 @@ the outcome for every whole text.
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, models, normalizers
 
 from gridloom.errors import InputError
-from gridloom.llm.texts import codes, list_array, map_texts, offsets, ranges, slices, struct_array
+from gridloom.llm.texts import chunks, list_array, map_texts, offsets, slices, struct_array
 from gridloom.tasks import ship_module
 
 ship_module(__name__)
@@ -28,8 +27,9 @@ ship_module(__name__)
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _MARKER = "▁"
-_CHUNK_BYTES = 4 << 20
-_WORDS_PER_BATCH = 8192
+_CHUNK_BYTES = 20 << 20
+_WORDS_PER_LINE = 64
+_BATCH_BYTES = 128 << 10
 _TOKENS_AT_ONCE = 1 << 20
 # A byte that UTF-8 never uses.
 _CUT = 0xFF
@@ -40,7 +40,7 @@ class PieceModel:
     """A unigram or BPE SentencePiece model. It travels with the tasks, so executors need no access to its file."""
 
     def __init__(self, content: bytes):
-        self._content = content
+        self.content = content
         self._proto = ModelProto.FromString(content)
 
     @classmethod
@@ -74,7 +74,7 @@ class PieceModel:
         Python worker when it first encodes.
         """
         encoder = partial(
-            _Encoder, self.tokenizer().to_str(), self._content if verify else None, self._words_stand_alone(), threads
+            _Encoder, self.tokenizer().to_str(), self.content if verify else None, self._words_stand_alone(), threads
         )
         return map_texts(text, "token_ids array<int>, parity boolean", encoder, _CHUNK_BYTES)
 
@@ -119,9 +119,10 @@ class PieceModel:
 
     def _words_stand_alone(self) -> bool:
         """Whether a word is encoded the same way on its own as after a space in any text."""
-        spec = self._proto.normalizer_spec
-        joins_words = any(_MARKER in piece.piece.lstrip(_MARKER) for piece in self._proto.pieces)
-        return spec.add_dummy_prefix and spec.escape_whitespaces and not (spec.precompiled_charsmap or joins_words)
+        spec, pieces = self._proto.normalizer_spec, [piece.piece for piece in self._proto.pieces]
+        joins_words = any(_MARKER in piece.lstrip(_MARKER) for piece in pieces)
+        marks_words = spec.add_dummy_prefix and spec.escape_whitespaces and _MARKER in pieces
+        return marks_words and not (spec.precompiled_charsmap or joins_words)
 
     def _surface(self, piece: ModelProto.SentencePiece) -> bytes:
         if piece.type == piece.BYTE:
@@ -139,44 +140,57 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.original = original and sentencepiece.SentencePieceProcessor(model_proto=original)
         self.by_word = by_word
+        pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.opens_word = np.array([piece.startswith(_MARKER) for piece in pieces])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        parts = _split_words(texts) if self.by_word else list_array(texts, np.ones(len(texts), int))
-        distinct = parts.flatten().cast("string").dictionary_encode()
-        ids, sizes = self._encode(distinct.dictionary)
-        part = codes(distinct)
-        bounds = offsets(sizes[part])[parts.offsets.to_numpy()]
-        encoded = np.split(ids[ranges(offsets(sizes)[part], sizes[part])], bounds[1:-1])
-        parity = [None] * len(texts)
-        for row, text in enumerate(texts.to_pylist() if self.original else ()):
-            expected = np.array(self.original.encode(text), np.int32)
-            parity[row] = np.array_equal(encoded[row], expected)
-            if not parity[row]:
-                encoded[row] = expected
-        token_ids = list_array(pa.array(np.concatenate(encoded)), [len(ids) for ids in encoded])
-        return struct_array(token_ids=token_ids, parity=pa.array(parity, pa.bool_()))
-
-    def _encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [], []
-        for start in range(0, len(parts), _WORDS_PER_BATCH):
-            batch = parts[start : start + _WORDS_PER_BATCH].to_numpy(zero_copy_only=False).tolist()
-            lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-            sizes.extend(map(len, lists))
-        return np.concatenate(ids), np.array(sizes)
-
-
-def _split_words(texts: pa.Array) -> pa.ListArray:
-    """Cut texts at each inner space that follows neither a space nor a marker. The dummy prefix restores it."""
-    raw = texts.cast("binary").to_pylist()
-    bounds = offsets([len(text) for text in raw]).astype(np.int32)
-    data = np.frombuffer(b"".join([*raw, b" "]), np.uint8).copy()
-    before = np.roll(data, 1)
-    cut = (data == ord(" ")) & (before != ord(" ")) & (before != _MARKER.encode()[-1])
+        token_ids = self._encode_by_word(texts) if self.by_word else self._encode(texts)
+        if not self.original:
+            return struct_array(token_ids=token_ids, parity=pa.nulls(len(texts), pa.bool_()))
+        encoded, parity = np.split(token_ids.flatten().to_numpy(), token_ids.offsets.to_numpy()[1:-1]), []
+        for row, text in enumerate(texts):
+            expected = self.original.encode(text.as_py(), return_type="numpy")
+            parity.append(np.array_equal(encoded[row], expected))
+            encoded[row] = encoded[row] if parity[row] else expected
+        if not all(parity):
+            token_ids = list_array(pa.array(np.concatenate(encoded)), [len(ids) for ids in encoded])
+        return struct_array(token_ids=token_ids, parity=parity)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        """Encode each distinct word once. Those with only their leading marker share lines, which is twice as fast."""
+        first_words, word, distinct = _split_words(texts)
+        has_more_markers = pc.or_(pc.match_substring(distinct, " "), pc.match_substring(distinct, _MARKER))
+        plain = distinct.filter(pc.invert(has_more_markers))
+        lines = pc.binary_join(list_array(plain, np.bincount(np.arange(len(plain)) // _WORDS_PER_LINE)), " ")
+        ids = self._encode(lines).flatten()
+        sizes = np.diff(np.flatnonzero(self.opens_word[ids.to_numpy()]), append=len(ids))
+        encoded = pa.concat_arrays([list_array(ids, sizes), self._encode(distinct.filter(has_more_markers))])
+        in_order = encoded.take(np.argsort(pc.sort_indices(has_more_markers).to_numpy())).take(word)
+        return pa.ListArray.from_arrays(in_order.offsets.take(first_words), in_order.values)
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        encoded = [pa.array([], pa.list_(pa.int32()))]
+        for batch in chunks(texts, _BATCH_BYTES):
+            encodings = self.tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
+            encoded.append(pa.array([encoding.ids for encoding in encodings], encoded[0].type))
+        return pa.concat_arrays(encoded)
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Where each text's words begin, the number of each word among the distinct ones, and those.
+
+    Texts are cut at each inner space that follows neither a space nor a marker. The dummy prefix restores it.
+    """
+    bounds = offsets(pc.binary_length(texts).to_numpy()).astype(np.int32)
+    data = np.frombuffer(bytearray().join([*texts.cast("binary").to_pylist(), b" "]), np.uint8)
+    cut = data == ord(" ")
+    cut[1:] &= (data[:-1] != ord(" ")) & (data[:-1] != _MARKER.encode()[-1])
     cut[bounds] = cut[bounds - 1] = False
-    data[cut] = _CUT
-    marked = pa.Array.from_buffers(pa.binary(), len(raw), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    return pc.split_pattern(marked, bytes([_CUT]))
+    data |= cut * np.uint8(_CUT)
+    marked = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    parts = pc.split_pattern(marked, bytes([_CUT]))
+    numbered = parts.flatten().dictionary_encode()
+    return parts.offsets, numbered.indices, numbered.dictionary.cast("string")
 
 
 def _decode(surfaces: pa.Array, unknown_id: int, dummy_prefix: bool, lists: pa.ListArray) -> pa.Array:

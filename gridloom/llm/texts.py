@@ -96,7 +96,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def struct_array(**fields) -> pa.StructArray:
     """A struct per row, from an array per field."""
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def list_array(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
