@@ -43,7 +43,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     if estimate > _broadcast_threshold(frame.sparkSession):
         return False
     unsized = [frame[place] for place, (_, kind) in enumerate(frame.dtypes) if kind.startswith(_VARIABLE_WIDTH)]
-    width = sum((F.zeroifnull(F.octet_length(value.cast("string"))) for value in unsized), F.lit(8 * len(frame.columns)))
+    width = F.lit(8 * len(frame.columns)) + sum(F.zeroifnull(F.octet_length(value.cast("string"))) for value in unsized)
     measured = frame.select(width.alias("width")).limit(BROADCAST_ROWS + 1)
     rows, size = measured.selectExpr("count(*)", "coalesce(sum(width), 0)").collect()[0]
     return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
@@ -54,6 +54,12 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that agree with a row of `keys` in all its columns, nulls included; with `left_anti`, the others."""
+    wanted = broadcast_if_small(keys.select(F.struct(*keys.columns).alias("_key")))
+    return rows.join(wanted, F.struct(*keys.columns) == F.col("_key"), how)
+
+
 def narrowed(tables: Sequence[DataFrame], wanted: DataFrame) -> Sequence[DataFrame]:
     """Drop at the scan the rows whose key is not in `wanted`, if that takes no shuffle.
 

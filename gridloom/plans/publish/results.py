@@ -12,7 +12,8 @@ from gridloom.operators.runs import having_rows_in, latest, rows_of_runs, with_m
 from gridloom.operators.stacking import stack
 from gridloom.schemas import REQUIRED_RESULTS, RESULT_TABLES
 from gridloom.sources.bundle_store import BundleStore
-from gridloom.sources.sinks import write_documents, write_table
+from gridloom.sources.findings import record_findings
+from gridloom.sources.sinks import write_documents
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, output_or_new, run_together
 
@@ -28,7 +29,7 @@ def result_store_publish(spark: SparkSession, data_dir: str, output: str | None
     """Put the newest complete run of each scenario and weather year into a result store, and count what it holds.
 
     A run is published only if it is newer than the one in the store, so the order of publications does not
-    matter and a restart does only what is left. Runs that lack a table are listed in `incomplete_runs.parquet`.
+    matter and a restart does only what is left. Runs that lack a table are listed in its `job_findings`.
     """
     tables = Tables(spark, data_dir)
     store = BundleStore(spark, output_or_new(spark, output, "results"))
@@ -38,7 +39,7 @@ def result_store_publish(spark: SparkSession, data_dir: str, output: str | None
     run_together(
         spark,
         partial(_publish_newer, tables, latest(complete), store),
-        partial(write_table, incomplete, f"{store.root}/incomplete_runs.parquet"),
+        partial(record_findings, store.root, "result_store_publish", runs.select("run_id"), incomplete),
     )
     return _contents(store, complete)
 

@@ -8,8 +8,7 @@ A bundle is all rows with one key, across all tables. Its latest publication is
 tables where that publication has no rows. Nothing is overwritten, so no reader sees a half-replaced bundle.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,17 +18,13 @@ from gridloom import schemas
 from gridloom.conventions import SCENARIO_YEAR
 from gridloom.errors import InputError
 from gridloom.functions.naming import folder_name
-from gridloom.operators.skew import salted_join
-from gridloom.sources.filesystem import Manifest
+from gridloom.operators.skew import with_keys
+from gridloom.sources.filesystem import Location, Manifest
 from gridloom.workspace import run_together
 
-# Up to this many bundles, each scenario gets a folder of its own. Larger publications would drown in tiny
-# files, so there scenarios share folders, sorted such that Parquet statistics still find each one.
-OWN_FOLDER_BUNDLES = 128
-BUNDLES_PER_SHARED_FOLDER = 10_000
-
 _CATALOG = "catalog"
 _FOLDERS = ("scenario_folder", "weather_year")
+_SCENARIO_FOLDER = folder_name("coalesce(scenario, '')")
 _FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -50,10 +45,11 @@ class BundleStore:
         tables: Mapping[str, DataFrame],
         keys: Sequence[str] = SCENARIO_YEAR,
         order: Sequence[str] = (),
+        clustered: bool = False,
     ) -> None:
         """Add or replace the bundles that `catalog` lists, one row each, with their rows in `tables`.
 
-        Within a file, the rows of a scenario lie together, sorted by `order`.
+        Files are sorted by `order`. Rows that are `clustered` by scenario and weather year are not shuffled again.
         """
         manifest = Manifest.latest(self.spark, self.root)
         held = {"keys": list(keys), "schemas": {}, "publications": {}, **manifest.content}
@@ -62,7 +58,7 @@ class BundleStore:
             raise InputError(f"the store at {self.root} holds bundles with other keys or tables")
 
         publication = manifest.new_version()
-        write_rows = partial(_write_rows, scenario_folder=_scenario_folder(catalog.count()), order=order)
+        write_rows = partial(_write_rows, order=order, clustered=clustered)
         run_together(
             self.spark,
             partial(_write_catalog, catalog, self._folder(_CATALOG, publication)),
@@ -81,17 +77,40 @@ class BundleStore:
         """The metadata of every bundle, as last published."""
         return self._history(self._content()).where("NOT replaced").drop("publication", "replaced")
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of every bundle, as last published."""
+    def table(self, name: str, scenario: str | None = None) -> DataFrame:
+        """The rows of every bundle, as last published. For one `scenario`, only its own folders are listed and read."""
         content = self._content()
-        if name not in content["schemas"]:
-            return schemas.empty(self.spark, schemas.RESULT_TABLES[name])
-        rows = self._scan(content, name, "parquet")
-        if len(content["publications"]) > 1:
-            keys = ["publication", *content["keys"]]
-            replaced = self._history(content).where("replaced").select(*keys)
-            rows = salted_join(rows, replaced, keys, spread_by=[schemas.finest_key(rows)], how="left_anti")
-        return rows.select(*content["schemas"][name])
+        if scenario is None:
+            return self._rows(content, name, self._in_use(content))
+        named = self.spark.range(1).select(F.lit(scenario).alias("scenario"))
+        subfolder = f"scenario_folder={named.selectExpr(_SCENARIO_FOLDER).first()[0]}"
+        return self._rows(content, name, self._in_use(content, named), subfolder).where(F.col("scenario") == scenario)
+
+    def table_of(self, name: str, bundles: DataFrame) -> DataFrame:
+        """The rows of some bundles, given by columns that catalog and table share. Skips other publications."""
+        content = self._content()
+        return with_keys(self._rows(content, name, self._in_use(content, bundles)), bundles)
+
+    def commits(self, per_batch: int | None = None) -> DataFrame:
+        """A stream that has a row for each publication from the moment it is complete."""
+        reader = self.spark.readStream.schema("unread string").option("maxFileAge", "36500d")
+        if per_batch:
+            reader = reader.option("maxFilesPerTrigger", per_batch)
+        manifests = reader.json(f"{self.root}/_manifests/*.json")
+        return manifests.selectExpr("concat('v', substring_index(_metadata.file_name, '.', 1)) AS commit")
+
+    def touched_by(self, commits: DataFrame) -> DataFrame:
+        """The metadata of the bundles that some `commits` published, and of all bundles that ever had their keys."""
+        content = self._content()
+        history = self._history(content).withColumn("commit", F.substring_index("publication", "-", 1))
+        return with_keys(history, history.join(commits, "commit", "left_semi").select(*content["keys"]))
+
+    def unused(self) -> list[str]:
+        """The table folders of publications that have been replaced altogether, or were never completed."""
+        content = self._content()
+        in_use, tables = self._in_use(content), ",".join(content["schemas"].keys() - {_CATALOG})
+        found = Location(self.spark, self.root).find(f"{{{tables}}}/publication=*")
+        return [f"{self.root}/{folder}" for folder in found if folder.partition("=")[2] not in in_use]
 
     def _content(self) -> dict:
         content = Manifest.latest(self.spark, self.root).content
@@ -101,33 +120,47 @@ class BundleStore:
 
     def _history(self, content: dict) -> DataFrame:
         latest = F.max("publication").over(Window.partitionBy(*content["keys"]))
-        return self._scan(content, _CATALOG, "json").withColumn("replaced", F.col("publication") < latest)
+        folders = [self._folder(_CATALOG, publication) for publication in content["publications"]]
+        return self._scan(content, _CATALOG, folders, "json").withColumn("replaced", F.col("publication") < latest)
+
+    def _in_use(self, content: dict, bundles: DataFrame | None = None) -> set[str]:
+        """The publications that hold the latest state of any bundle, or of one of `bundles`."""
+        if len(content["publications"]) == 1:
+            return set(content["publications"])
+        current = self._history(content).where("NOT replaced")
+        current = current if bundles is None else with_keys(current, bundles)
+        return {row.publication for row in current.select("publication").distinct().collect()}
+
+    def _rows(self, content: dict, name: str, publications: Iterable[str], subfolder: str = "") -> DataFrame:
+        if name not in content["schemas"]:
+            return schemas.empty(self.spark, schemas.RESULT_TABLES[name])
+        folders = [f"{self._folder(name, publication)}/{subfolder}" for publication in sorted(publications)]
+        rows = self._scan(content, name, [folder for folder in folders if Location(self.spark, folder).exists()])
+        if len(content["publications"]) > 1:
+            replaced = self._history(content).where("replaced").select("publication", *content["keys"])
+            rows = with_keys(rows, replaced, "left_anti")
+        return rows.select(*content["schemas"][name])
 
-    def _scan(self, content: dict, name: str, file_format: str) -> DataFrame:
-        schema = schemas.ddl({**content["schemas"][name], "publication": "string"})
-        folders = [self._folder(name, version) for version, names in content["publications"].items() if name in names]
-        return self.spark.read.load(folders, format=file_format, schema=schema, basePath=f"{self.root}/{name}")
+    def _scan(self, content: dict, name: str, folders: list[str], file_format: str = "parquet") -> DataFrame:
+        schema = {**content["schemas"][name], "publication": "string"}
+        if not folders:
+            return schemas.empty(self.spark, schema)
+        return self.spark.read.load(folders, file_format, schemas.ddl(schema), basePath=f"{self.root}/{name}")
 
     def _folder(self, name: str, publication: str) -> str:
         return f"{self.root}/{name}/publication={publication}"
 
 
-def _scenario_folder(bundles: int) -> str:
-    if bundles <= OWN_FOLDER_BUNDLES:
-        return folder_name("coalesce(scenario, '')")
-    return f"concat('shared-', pmod(xxhash64(scenario), {math.ceil(bundles / BUNDLES_PER_SHARED_FOLDER)}))"
-
-
 def _write_catalog(catalog: DataFrame, folder: str) -> None:
     catalog.write.option("timestampNTZFormat", _FULL_PRECISION).json(folder)
 
 
-def _write_rows(rows: DataFrame, folder: str, scenario_folder: str, order: Sequence[str]) -> None:
+def _write_rows(rows: DataFrame, folder: str, order: Sequence[str], clustered: bool) -> None:
     """Rebalancing gives each folder few files, yet splits a scenario that is too large for one task."""
     (
-        rows.withColumn("scenario_folder", F.expr(scenario_folder))
-        .hint("rebalance", *_FOLDERS)
-        .sortWithinPartitions(*_FOLDERS, "scenario", *order)
+        (rows if clustered else rows.hint("rebalance", *SCENARIO_YEAR))
+        .withColumn("scenario_folder", F.expr(_SCENARIO_FOLDER))
+        .sortWithinPartitions(*_FOLDERS, *order)
         .write.partitionBy(*_FOLDERS)
         .parquet(folder)
     )

@@ -5,12 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom import schemas
+from gridloom.errors import InputError
+from gridloom.operators.profiles import DEMAND, FACTORS
 from gridloom.operators.skew import narrowed
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.filesystem import Location
-from gridloom.sources.sliced_table import SlicedTable
+from gridloom.sources.keyed_table import KeyedTable
 
-PROFILE_TABLES = ("capacity_factors", "demand_profiles")
+PROFILE_TABLES = {kind.table: kind for kind in (FACTORS, DEMAND)}
 
 # A folder may do without these, which then read as empty.
 OPTIONAL_TABLES = ("tech_catalog", "hourly_flows", "hourly_storage_levels")
@@ -19,9 +21,10 @@ OPTIONAL_TABLES = ("tech_catalog", "hourly_flows", "hourly_storage_levels")
 _BATCH_BYTES_PER_CORE = 1 << 30
 
 
-def profile_store(spark: SparkSession, folder: str, name: str) -> SlicedTable:
-    """The updatable form of a profile table, with one row per hour, divided by weather year and by zone."""
-    return SlicedTable(spark, f"{folder}/{name}", schemas.TABLES[name], bucket_by=["zone"], divide_by=["weather_year"])
+def profile_store(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """The updatable form of a profile table, with one row per hour, divided by weather year and keyed by series."""
+    kind = PROFILE_TABLES[name]
+    return KeyedTable(spark, f"{folder}/{name}", kind.schema, kind.series, divide_by=["weather_year"])
 
 
 def _table(name: str) -> cached_property:
@@ -45,24 +48,31 @@ class Tables:
     dispatch = _table("hourly_dispatch")
     prices = _table("hourly_prices")
     flows = _table("hourly_flows")
+    levels = _table("hourly_storage_levels")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @cached_property
+    def store(self) -> BundleStore | None:
+        """The folder as a result store, if it is one."""
+        store = BundleStore(self.spark, self.folder)
+        return store if store.exists() else None
+
     def has(self, name: str) -> bool:
         """Whether the folder holds the table, in its result store or as `{name}.parquet`."""
-        if name in schemas.RESULT_TABLES and self._store:
+        if name in schemas.RESULT_TABLES and self.store:
             return True
         return Location(self.spark, self._path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
         """One of `schemas.TABLES`, as it is now."""
         schema = schemas.TABLES[name]
-        if name == "model_runs" and self._store:
-            return schemas.conform(self._store.catalog(), schema)
-        if name in schemas.RESULT_TABLES and self._store:
-            return schemas.conform(self._store.table(name), schema)
+        if name == "model_runs" and self.store:
+            return schemas.conform(self.store.catalog(), schema)
+        if name in schemas.RESULT_TABLES and self.store:
+            return schemas.conform(self.store.table(name), schema)
         if name in PROFILE_TABLES and (store := profile_store(self.spark, self.folder, name)).exists():
             return store.read()
         if name in OPTIONAL_TABLES and not self.has(name):
@@ -78,7 +88,9 @@ class Tables:
         return view
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it."""
+        """The plain table as a stream of the files that arrive in it. It is refused if it is not there to watch."""
+        if (name in schemas.RESULT_TABLES and self.store) or not self.has(name):
+            raise InputError(f"{self.folder} has no plain table {name} to watch")
         reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[name]))
         # By default Spark skips files dated more than a week before the newest one that it has seen.
         reader = reader.option("maxFileAge", "36500d")
@@ -94,8 +106,3 @@ class Tables:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-    @cached_property
-    def _store(self) -> BundleStore | None:
-        store = BundleStore(self.spark, self.folder)
-        return store if store.exists() else None

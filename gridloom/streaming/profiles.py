@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.conventions import ZONE_YEAR
 from gridloom.functions import named, total
 from gridloom.operators.profiles import DEMAND, FACTORS, current_rows
-from gridloom.sources.sliced_table import SlicedTable
+from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import Tables, profile_store
 from gridloom.streaming.runner import run_stream
 from gridloom.workspace import output_or_new
@@ -56,15 +56,14 @@ def stream_daily_demand(
     """Follow arriving demand loads, holding each series' energy and peak per day, and return those days.
 
     A revision can lower a peak, so days cannot be updated from their own totals. They are worked out again from
-    the current hours of the zones that a batch touched.
+    the current hours of the series that a batch touched.
     """
     output = output_or_new(spark, output, "daily_demand")
-    hourly = SlicedTable(spark, f"{output}/current_hours", DEMAND.schema, bucket_by=["zone"])
-    daily = SlicedTable(spark, f"{output}/days", DAILY_DEMAND, bucket_by=["zone"])
+    hourly = KeyedTable(spark, f"{output}/current_hours", DEMAND.schema, ZONE_YEAR)
+    daily = KeyedTable(spark, f"{output}/days", DAILY_DEMAND, ZONE_YEAR)
 
     def upsert(loads: DataFrame, _batch_id: int) -> None:
-        rewritten = hourly.merge(loads, partial(current_rows, kind=DEMAND))
-        daily.upsert(daily_demand(rewritten), on=[*ZONE_YEAR, "day"])
+        daily.upsert(daily_demand(hourly.merge(loads, partial(current_rows, kind=DEMAND))))
 
     run_stream(Tables(spark, data_dir).stream(DEMAND.table, files_per_batch), upsert, daily.root, poll_every)
     return daily.read()

@@ -11,9 +11,9 @@ from gridloom.conventions import BUS_HOUR, RUN_PERIOD
 from gridloom.functions import named
 from gridloom.operators.skew import broadcast_if_small
 from gridloom.operators.stacking import stack
-from gridloom.sources.sliced_table import SlicedTable
+from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import Tables
-from gridloom.streaming.runner import run_stream
+from gridloom.streaming.runner import Results, follow_store, run_stream
 from gridloom.workspace import cached, output_or_new
 
 _PER_CARRIER = (*RUN_PERIOD, "carrier")
@@ -31,16 +31,17 @@ def stream_carrier_revenue(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Watch what each carrier earns, whichever of an hour's dispatch and price lands first, and return the totals."""
+    """Watch what each carrier earns, whichever of an hour's dispatch and price lands first, and return the totals.
+
+    `data_dir` may be a result store, of which each publication counts as one file.
+    """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "carrier_revenue")
-    dispatch = tables.stream("hourly_dispatch", files_per_batch).where("dispatch_mw IS NOT NULL")
-    prices = tables.stream("hourly_prices", files_per_batch).where("price_eur_per_mwh IS NOT NULL")
-    arrivals = stack(
-        dispatch.selectExpr(*BUS_HOUR, "carrier", "1L AS rows", "dispatch_mw AS energy_mwh"),
-        prices.selectExpr(*BUS_HOUR, "price_eur_per_mwh AS price"),
-    )
     ledger = RevenueLedger(spark, output)
-    run_stream(arrivals, ledger.apply_batch, output, poll_every)
+    if tables.store:
+        follow_store(tables.store, ledger.revenue, _revenue_of_whole_runs, files_per_batch, poll_every)
+    else:
+        arrivals = stack(*_dispatch_and_prices(lambda name: tables.stream(name, files_per_batch)))
+        run_stream(arrivals, ledger.apply_batch, output, poll_every)
     return ledger.revenue.read()
 
 
@@ -48,9 +49,9 @@ class RevenueLedger:
     """Three tables under `output`: the prices seen, the dispatch that still waits for one, and the revenue so far."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.prices = SlicedTable(spark, f"{output}/prices", _PRICES, bucket_by=["run_id"])
-        self.waiting = SlicedTable(spark, f"{output}/waiting_dispatch", _WAITING, bucket_by=["run_id"])
-        self.revenue = SlicedTable(spark, f"{output}/revenue", _REVENUE, bucket_by=["run_id"])
+        self.prices = KeyedTable(spark, f"{output}/prices", _PRICES, key=["run_id"])
+        self.waiting = KeyedTable(spark, f"{output}/waiting_dispatch", _WAITING, key=["run_id"])
+        self.revenue = KeyedTable(spark, f"{output}/revenue", _REVENUE, key=["run_id"])
 
     def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Book a batch once. `waiting` is committed last, so a replay still finds the rows from which it started."""
@@ -58,19 +59,29 @@ class RevenueLedger:
             return
         if not self.prices.has_batch(batch_id):
             self.prices.append(arrivals.where("price IS NOT NULL"), batch_id)
-        with cached(arrivals.select("run_id").distinct()) as runs:
-            slices, prices = self.waiting.slices_to_rewrite(runs), self._prices_of(runs)
-        open_dispatch = self.waiting.read(slices).unionByName(arrivals.where("price IS NULL").drop("price"))
-        with cached(_match(open_dispatch, prices)) as outcome:
+        runs = self.waiting.keys_of(arrivals)
+        open_dispatch = self.waiting.read(runs).unionByName(arrivals.where("price IS NULL").drop("price"))
+        with cached(_match(open_dispatch, self.prices.read(runs))) as outcome:
             if not self.revenue.has_batch(batch_id):
-                matched = outcome.where("bus IS NULL").withColumnRenamed("rows", "matched_rows")
-                self.revenue.merge(matched, _add_up, batch_id)
-            self.waiting.replace(slices, outcome.where("bus IS NOT NULL"), batch_id)
-
-    def _prices_of(self, runs: DataFrame) -> DataFrame:
-        """At least the stored prices of these runs. The range of their ids lets Parquet skip older files unread."""
-        first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
-        return self.prices.read(self.prices.slices_of(runs)).where(F.col("run_id").between(first, last))
+                self.revenue.merge(_matched(outcome), _add_up, batch_id)
+            self.waiting.replace(runs, outcome.where("bus IS NOT NULL"), batch_id)
+
+
+def _dispatch_and_prices(results: Results) -> tuple[DataFrame, DataFrame]:
+    dispatch = results("hourly_dispatch").where("dispatch_mw IS NOT NULL")
+    prices = results("hourly_prices").where("price_eur_per_mwh IS NOT NULL")
+    return (
+        dispatch.selectExpr(*BUS_HOUR, "carrier", "1L AS rows", "dispatch_mw AS energy_mwh"),
+        prices.selectExpr(*BUS_HOUR, "price_eur_per_mwh AS price"),
+    )
+
+
+def _revenue_of_whole_runs(results: Results) -> DataFrame:
+    return _matched(_match(*_dispatch_and_prices(results)))
+
+
+def _matched(outcome: DataFrame) -> DataFrame:
+    return outcome.where("bus IS NULL").withColumnRenamed("rows", "matched_rows")
 
 
 def _match(dispatch: DataFrame, prices: DataFrame) -> DataFrame:

@@ -1,9 +1,16 @@
 """Running a stream into tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gridloom.sources.bundle_store import BundleStore
+from gridloom.sources.keyed_table import KeyedTable
+
+# Gives a result table by its name.
+Results = Callable[[str], DataFrame]
+
 
 def run_stream(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output: str, poll_every: str | None = None
@@ -21,3 +28,23 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow_store(
+    store: BundleStore,
+    table: KeyedTable,
+    summarize: Callable[[Results], DataFrame],
+    commits_per_batch: int | None = None,
+    poll_every: str | None = None,
+) -> None:
+    """Keep `table` equal to `summarize` of a result store, working only on the keys that each publication touches.
+
+    The stream follows the store's commits, so it never sees a half-written publication. Runs arrive whole, and a
+    run that is replaced takes its figures with it. Each key is worked out afresh, which makes replays harmless.
+    """
+
+    def update(commits: DataFrame, _batch_id: int) -> None:
+        keys = table.keys_of(store.touched_by(commits))
+        table.replace(keys, summarize(partial(store.table_of, bundles=keys)))
+
+    run_stream(store.commits(commits_per_batch), update, f"{table.root}/_publications", poll_every)

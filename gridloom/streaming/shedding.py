@@ -1,4 +1,9 @@
-"""Live figures on load shedding while the runs of a sweep arrive."""
+"""Live figures on load shedding while the runs of a sweep arrive.
+
+`data_dir` has the plain table `hourly_dispatch`, or is a result store, of which each publication counts as one file.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,13 +11,23 @@ from pyspark.sql import functions as F
 from gridloom.conventions import DUST_MW, IS_SHEDDING, SCENARIO_YEAR, SERIES
 from gridloom.functions import named, total
 from gridloom.functions.windows import earlier
-from gridloom.sources.sliced_table import SlicedTable
+from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import Tables
-from gridloom.streaming.runner import run_stream
+from gridloom.streaming.runner import Results, follow_store, run_stream
 from gridloom.workspace import output_or_new
 
 BRIDGED_HOURS = 3
 
+_SHEDS = f"dispatch_mw > {DUST_MW}"
+_IS_SHORT = f"{IS_SHEDDING} AND {_SHEDS}"
+_TOTALS = {
+    "scenario": "string",
+    "weather_year": "smallint",
+    "period": "int",
+    **dict.fromkeys(("readings", "null_readings", "shed_readings"), "bigint"),
+    **dict.fromkeys(("shed_mwh", "peak_shed_mw"), "double"),
+    **dict.fromkeys(("first_shed", "last_shed"), "timestamp_ntz"),
+}
 _EVENTS = {
     "run_id": "bigint",
     "bus": "string",
@@ -36,27 +51,14 @@ def stream_adequacy_totals(
 
     Spark keeps the running totals, one small row per key, and each batch publishes those that changed.
     """
-    keys = [*SCENARIO_YEAR, "period"]
-    sheds = f"dispatch_mw > {DUST_MW}"
-    running = (
-        Tables(spark, data_dir)
-        .stream("hourly_dispatch", files_per_batch)
-        .where(IS_SHEDDING)
-        .groupBy(*keys)
-        .agg(
-            *named(
-                readings="count(*)",
-                null_readings="count_if(dispatch_mw IS NULL)",
-                shed_readings=f"count_if({sheds})",
-                shed_mwh=total("dispatch_mw", where=sheds),
-                peak_shed_mw=f"max(if({sheds}, dispatch_mw, 0))",
-                first_shed=f"min(CASE WHEN {sheds} THEN timestep END)",
-                last_shed=f"max(CASE WHEN {sheds} THEN timestep END)",
-            )
-        )
-    )
-    table = SlicedTable(spark, output_or_new(spark, output, "adequacy_totals"), dict(running.dtypes), SCENARIO_YEAR)
-    run_stream(running, lambda changed, _: table.upsert(changed, keys), table.root, poll_every)
+    tables, output = Tables(spark, data_dir), output_or_new(spark, output, "adequacy_totals")
+    if tables.store:
+        table = KeyedTable(spark, output, _TOTALS, key=SCENARIO_YEAR)
+        follow_store(tables.store, table, _shedding_totals, files_per_batch, poll_every)
+    else:
+        table = KeyedTable(spark, output, _TOTALS, key=[*SCENARIO_YEAR, "period"])
+        running = _shedding_totals(partial(tables.stream, files_per_batch=files_per_batch))
+        run_stream(running, lambda changed, _: table.upsert(changed), table.root, poll_every)
     return table.read()
 
 
@@ -70,19 +72,19 @@ def stream_shedding_sessions(
     """Watch a sweep for shortage events: shedding hours at most three clock hours apart count as one.
 
     Without a watermark Spark's session windows would have to emit every event again on every batch. Here a new
-    hour enters as an event of its own and is merged with the stored events of its slice.
+    hour enters as an event of its own and is merged with the stored events of its run.
     """
-    events = SlicedTable(spark, output_or_new(spark, output, "shedding_events"), _EVENTS, bucket_by=["run_id"])
+    tables = Tables(spark, data_dir)
+    events = KeyedTable(spark, output_or_new(spark, output, "shedding_events"), _EVENTS, key=["run_id"])
 
     def merge(readings: DataFrame, batch_id: int) -> None:
         if not events.has_batch(batch_id):
-            hours = readings.groupBy(*SERIES, *named(first_hour="timestep", last_hour="timestep")).agg(
-                *named(readings="count(*)", energy_mwh="sum(dispatch_mw)", peak_mw="max(dispatch_mw)")
-            )
-            events.merge(hours, join_events, batch_id)
+            events.merge(_as_events(readings), join_events, batch_id)
 
-    dispatch = Tables(spark, data_dir).stream("hourly_dispatch", files_per_batch)
-    run_stream(dispatch.where(f"{IS_SHEDDING} AND dispatch_mw > {DUST_MW}"), merge, events.root, poll_every)
+    if tables.store:
+        follow_store(tables.store, events, _events_of_whole_runs, files_per_batch, poll_every)
+    else:
+        run_stream(tables.stream("hourly_dispatch", files_per_batch).where(_IS_SHORT), merge, events.root, poll_every)
     return events.read()
 
 
@@ -105,3 +107,26 @@ def join_events(events: DataFrame, bridged_hours: int = BRIDGED_HOURS) -> DataFr
         )
         .drop("event")
     )
+
+
+def _shedding_totals(results: Results) -> DataFrame:
+    figures = named(
+        readings="count(*)",
+        null_readings="count_if(dispatch_mw IS NULL)",
+        shed_readings=f"count_if({_SHEDS})",
+        shed_mwh=total("dispatch_mw", where=_SHEDS),
+        peak_shed_mw=f"max(if({_SHEDS}, dispatch_mw, 0))",
+        first_shed=f"min(CASE WHEN {_SHEDS} THEN timestep END)",
+        last_shed=f"max(CASE WHEN {_SHEDS} THEN timestep END)",
+    )
+    return results("hourly_dispatch").where(IS_SHEDDING).groupBy(*SCENARIO_YEAR, "period").agg(*figures)
+
+
+def _as_events(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*SERIES, *named(first_hour="timestep", last_hour="timestep")).agg(
+        *named(readings="count(*)", energy_mwh="sum(dispatch_mw)", peak_mw="max(dispatch_mw)")
+    )
+
+
+def _events_of_whole_runs(results: Results) -> DataFrame:
+    return join_events(_as_events(results("hourly_dispatch").where(_IS_SHORT)))

@@ -11,10 +11,12 @@ import pytest
 from gridloom.errors import InputError
 from gridloom.plans.ingest import profile_stores
 from gridloom.plans.prepare.inputs import model_inputs_build
+from gridloom.plans.publish import upkeep
 from gridloom.plans.publish.results import dashboard_report_export, result_store_publish
-from gridloom.sources.bundle_store import OWN_FOLDER_BUNDLES, BundleStore
+from gridloom.sources import keyed_table
+from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.filesystem import Manifest
-from gridloom.sources.sliced_table import MOST_VERSIONS, SlicedTable
+from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import Tables, profile_store
 from tests import systems
 from tests.support import LOADED, assert_matches_sql, rows_of, workbook, write_files, write_folder
@@ -67,7 +69,11 @@ def test_upsert_survives_a_stop_and_can_be_repeated(spark, awkward_dir, tmp_path
     once = rows_of(store.read())
     profile_stores.capacity_factor_upsert(spark, awkward_dir, str(tmp_path))
     assert rows_of(Tables(spark, str(tmp_path)).factors) == once
-    assert list(tmp_path.glob("capacity_factors/*/weather_year=2009"))
+    assert list(tmp_path.glob("capacity_factors/rows/*/weather_year=2009"))
+
+    freed = [folder for (folder,) in upkeep.compact_profiles(spark, str(tmp_path)).collect()]
+    assert len(freed) == 7 and rows_of(store.read()) == once
+    assert not [file for file in store.read().inputFiles() for folder in freed if folder in file]
 
 
 def test_demand_merge_can_be_repeated_and_leaves_other_series_alone(spark, awkward_dir, tmp_path):
@@ -104,39 +110,36 @@ def test_onboarding_finishes_after_a_stop_without_adding_rows_twice(spark, awkwa
     assert held_back == rows_of(zones.where("status LIKE 'no%'"), "zone", "status")
 
 
-def test_a_merge_rewrites_only_the_slices_that_hold_its_keys(spark, tmp_path):
+def test_a_merge_rewrites_only_its_keys(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").sum("value").toDF("id", "value")
 
-    table = SlicedTable(spark, str(tmp_path), {"id": "bigint", "value": "bigint"}, bucket_by=["id"], buckets=4)
-    table.append(spark.range(100).selectExpr("id", "1 AS value"))
-    before, slices = table.read(), table.slices()
-    changes = spark.range(1).selectExpr("int(7) AS id", "1 AS value")
-    table.merge(changes, add_up)
-    assert sorted(versions == slices[name] for name, versions in table.slices().items()) == [False, True, True, True]
-
-    assert rows_of(table.read()) == [(key, 2 if key == 7 else 1) for key in range(100)]
-    assert rows_of(before) == [(key, 1) for key in range(100)]
-    assert table.unused_folders() == []
-    table.merge(changes, add_up)
-    assert len(table.unused_folders()) == 1
-
-    newcomers = spark.range(100, 120).selectExpr("id", "1 AS value")
-    assert rows_of(table.merge(newcomers, add_up)) == rows_of(newcomers)
-    table.upsert(spark.range(110, 111).selectExpr("id", "5 AS value"), on=["id"])
-    assert rows_of(table.read()) == [(key, {7: 3, 110: 5}.get(key, 1)) for key in range(120)]
-
-
-def test_many_appends_are_compacted(spark, tmp_path):
-    table = SlicedTable(spark, str(tmp_path), {"id": "bigint"}, bucket_by=["id"], buckets=1)
-    for number in range(MOST_VERSIONS + 2):
-        table.append(spark.range(number, number + 1, numPartitions=1))
-    assert rows_of(table.read()) == [(number,) for number in range(MOST_VERSIONS + 2)]
-    assert len(table.read().inputFiles()) == 2
-
-
-def test_a_zone_is_onboarded_from_loose_files(spark, tmp_path):
-    data_dir = write_folder(tmp_path, only=["demand_profiles", "capacity_factors"])
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "value": "bigint"}, key=["id"])
+    table.append(spark.range(100).selectExpr("nullif(id, 0) AS id", "1 AS value"))
+    before, changes = table.read(), spark.range(2).selectExpr("nullif(int(7 * id), 0) AS id", "1 AS value")
+    for total in (2, 3):
+        assert rows_of(table.merge(changes, add_up)) == [(None, total), (7, total)]
+    table.upsert(spark.range(99, 101).selectExpr("id", "5 AS value"))
+    assert dict(table.read().collect()) == dict.fromkeys(range(1, 99), 1) | {None: 3, 7: 3, 99: 5, 100: 5}
+    assert rows_of(table.read().where("value > 1"), "id") == [(None,), (7,), (99,), (100,)]
+    assert rows_of(before, "value") == [(1,)] * 100
+
+
+def test_small_versions_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_VERSIONS", 3)
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "value": "bigint"}, key=["id"])
+    large = table.append(spark.range(20_000).selectExpr("id", "abs(hash(id)) AS value")).inputFiles()
+    for step in range(1, 6):
+        table.upsert(spark.range(1).selectExpr(f"{step % 3} AS id", f"-{step} AS value"))
+    assert rows_of(table.read().where("id < 3")) == [(0, -3), (1, -4), (2, -5)] and table.read().count() == 20_000
+    assert set(large) < set(table.read().inputFiles())
+    assert len(Manifest.latest(spark, table.root).content["versions"]) == 3
+    assert upkeep.unused_folders(spark, table.root).count() == 12
+
+
+@pytest.mark.parametrize("packed", [[], ["file_lines", "sheet_cells"]])
+def test_a_zone_is_onboarded_from_loose_files_even_beside_packed_ones(spark, tmp_path, packed):
+    data_dir = write_folder(tmp_path, only=["demand_profiles", "capacity_factors", *packed])
     sheet = {7: ["Date", "Month", "Day", "Hour", 2009], 8: [1, 0, 1, 0, 70]}
     text = "\n" * 10 + "Date,Hour,2009\n01.01.,1,0.5"
     for year in (2030, 2040):
@@ -181,15 +184,29 @@ def test_a_stopped_publication_replaces_nothing_and_a_restart_finishes_it(spark,
     for _ in range(2):
         assert rows_of(result_store_publish(spark, late, output), "run_id", "dispatch_rows") == [(2, 1)]
     assert Manifest.latest(spark, output).number == 2
+    unused = upkeep.unused_folders(spark, output).where("folder LIKE '%/hourly_dispatch/%'").collect()
+    files_read = str(Tables(spark, output).dispatch.inputFiles())
+    assert len(unused) == 2 and not any(folder in files_read for (folder,) in unused)
+
+
+@pytest.mark.parametrize("count", [2, 300])
+def test_every_scenario_has_its_own_folder_and_is_read_from_that_alone(spark, tmp_path, count):
+    store = BundleStore(spark, str(tmp_path))
+    runs = spark.range(count).selectExpr("id AS run_id", "concat('case ', id) AS scenario", "2009 AS weather_year")
+    store.publish_runs(runs, hourly_prices=runs)
+    assert len(list(tmp_path.glob("hourly_prices/*/scenario_folder=case-*/weather_year=2009/*.parquet"))) == count
+    one = store.table("hourly_prices", "case 1")
+    assert rows_of(one, "run_id", "weather_year") == [(1, 2009)] and len(one.inputFiles()) == 1
+    assert store.table("hourly_prices", "nobody").isEmpty()
+    with pytest.raises(InputError, match="other keys or tables"):
+        store.publish(spark.range(1), {}, ["id"])
 
 
-def test_large_publications_share_folders(spark, tmp_path):
-    count = OWN_FOLDER_BUNDLES + 1
-    source = solved_runs(tmp_path / "in", *((n, f"case {n}", 0, False) for n in range(count)))
-    assert result_store_publish(spark, source, f"{tmp_path}/store").count() == count
-    assert len(list(tmp_path.glob("store/hourly_dispatch/*/*/*/*.parquet"))) == 1
-    with pytest.raises(InputError, match="other keys or tables"):
-        BundleStore(spark, f"{tmp_path}/store").publish(spark.range(1), {}, ["id"])
+def test_an_incomplete_run_stays_reported_until_it_is_complete(spark, tmp_path):
+    output = f"{tmp_path}/store"
+    result_store_publish(spark, write_folder(tmp_path / "1", model_runs=[systems.run(n, "A") for n in (1, 2)]), output)
+    result_store_publish(spark, solved_runs(tmp_path / "2", (2, "S", 0, False)), output)
+    assert rows_of(upkeep.job_findings(spark, output, "result_store_publish"), "run_id") == [(1,)]
 
 
 def test_inputs_can_be_rebuilt_for_one_case_and_period(spark, awkward_dir, tmp_path):

@@ -9,9 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridloom import schemas
+from gridloom.errors import InputError
+from gridloom.plans.market.studies import scenario_dispatch_sweep
+from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.filesystem import Manifest
 from gridloom.streaming import profiles, revenue, shedding
-from tests.support import arrow_table, assert_matches_sql
+from tests import systems
+from tests.support import LOADED, arrow_table, assert_matches_sql, rows_of
 
 PARTS = 3
 
@@ -61,3 +65,47 @@ def test_a_stream_stopped_after_any_commit_resumes_to_the_batch_result(
 
     for _ in range(2):
         assert_matches_sql(job(spark, str(data_dir), output, files_per_batch=1), job.__name__, str(data_dir))
+
+
+def test_streams_follow_the_commits_of_a_result_store(spark, awkward_dir, tmp_path):
+    store, names = BundleStore(spark, f"{tmp_path}/store"), ("hourly_dispatch", "hourly_prices")
+
+    def assert_streams_match_the_store(snapshot: Path) -> None:
+        for name in names:
+            store.table(name).write.parquet(f"{snapshot}/{name}.parquet")
+        for job, *_ in STREAMS[2:]:
+            assert assert_matches_sql(job(spark, store.root, f"{tmp_path}/{job.__name__}"), job.__name__, str(snapshot))
+
+    def publish_again(wanted: str, dispatch_mw: str) -> None:
+        dispatch, prices = (store.table(name).where(wanted) for name in names)
+        dispatch = dispatch.where("period = 2030").selectExpr("* EXCEPT (dispatch_mw)", f"{dispatch_mw} AS dispatch_mw")
+        store.publish_runs(store.catalog().where(wanted), hourly_dispatch=dispatch, hourly_prices=prices)
+
+    scenario_dispatch_sweep(spark, awkward_dir, store.root)
+    assert_streams_match_the_store(tmp_path / "first")
+
+    publish_again("run_id % 2 = 0", "dispatch_mw + 1")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Manifest, "commit", lambda *_: None)
+        publish_again("true", "999")
+    assert_streams_match_the_store(tmp_path / "second")
+
+
+@pytest.mark.parametrize("job", [job for job, *_ in STREAMS])
+def test_a_folder_without_anything_to_watch_is_refused(spark, tmp_path, job):
+    with pytest.raises(InputError, match="to watch"):
+        job(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("zones", [2, 200])
+def test_a_revised_hour_rewrites_only_its_own_series(spark, tmp_path, zones):
+    loads, output = tmp_path / "demand_profiles.parquet", tmp_path / "out"
+    stored = [row for zone in range(zones) for row in systems.demand(str(zone), [1] * 48)]
+    revision = systems.demand("1", [5], loaded_at=LOADED.replace(year=2027))
+    loads.mkdir()
+    for number, rows in enumerate([stored, revision]):
+        pq.write_table(arrow_table(schemas.DEMAND_PROFILES, rows), loads / f"{number}.parquet")
+        days = profiles.stream_daily_demand(spark, str(tmp_path), str(output))
+    assert rows_of(days, "energy_mwh") == [(24,)] * (2 * zones - 1) + [(28,)]
+    for table, rewritten in (("current_hours", 48), ("days", 2)):
+        assert pq.read_table(max(output.glob(f"{table}/rows/*"))).num_rows == rewritten
