@@ -2,7 +2,7 @@
 
 An asset offers `firm_mw + wind_mw * wind_cf + solar_mw * solar_cf`, with only one of the three sizes set. That
 is linear in the hour's two factors, and so is the sum of all cheaper offers. Running sums are therefore taken
-once per fleet, and clearing an hour is arithmetic: nothing is sorted hour by hour.
+once per fleet, and clearing an hour is arithmetic: no offers are sorted hour by hour.
 
 Prices are short-run marginal costs. Unlike those of a capacity expansion, they do not recover capital.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridloom.conventions import BUS_HOUR, DUST_MW, IS_ACTIVE, IS_SHEDDING, SCENARIO_YEAR, SERIES
 from gridloom.functions import formulas, named, total
 from gridloom.functions.windows import earlier
-from gridloom.operators.profiles import bus_inputs, synthetic_profiles
+from gridloom.operators.profiles import bus_inputs
 
 INSTALLED_MW = "greatest(p_nom_opt_mw, 0)"
 OFFER_SIZES = {
@@ -52,13 +52,6 @@ def market_hours(
     )
 
 
-def synthetic_hours(planned: DataFrame, hours: int) -> DataFrame:
-    """Formula-made `market_hours`, the same at every bus, for each period of the planned runs."""
-    buses = planned.selectExpr("run_id", "investment_periods", "explode(regions.bus) AS bus")
-    profiles = synthetic_profiles(buses, hours, keys=["run_id", "bus"])
-    return profiles.select(*BUS_HOUR, *(F.col(name).cast("double") for name in WEATHER))
-
-
 def at_bus(series: DataFrame, capacities: DataFrame) -> DataFrame:
     """All assets at the bus of each series, of any vintage."""
     return series.drop("demand_zones", "capacity_factor_zone").join(capacities.drop(*SCENARIO_YEAR), ["run_id", "bus"])
@@ -74,9 +67,12 @@ def offers(assets: DataFrame) -> DataFrame:
     return assets.where("carrier != 'battery'").withColumns(formulas(**OFFER_SIZES, sheds=IS_SHEDDING))
 
 
-def supply_curves(assets: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The `offers` of each fleet with their `merit_rank` and the summed sizes of all cheaper ones."""
-    order = Window.partitionBy(*keys).orderBy(*MERIT_ORDER)
+def supply_curves(assets: DataFrame, keys: Sequence[str] = SERIES, shedding_last: bool = False) -> DataFrame:
+    """The `offers` of each fleet with their `merit_rank` and the summed sizes of all cheaper ones.
+
+    Equal costs go by name or, with `shedding_last`, to plants first.
+    """
+    order = Window.partitionBy(*keys).orderBy(*(("marginal_cost", "sheds", "asset") if shedding_last else MERIT_ORDER))
     before = {f"{size}_before": F.coalesce(F.sum(size).over(earlier(order)), F.lit(0.0)) for size in OFFER_SIZES}
     return offers(assets).withColumns({"merit_rank": F.row_number().over(order), **before})
 
@@ -87,8 +83,8 @@ def supply_totals(assets: DataFrame) -> DataFrame:
 
 
 def with_fleet(hours: DataFrame, fleet: DataFrame, keys: Sequence[str] = SERIES, how: str = "inner") -> DataFrame:
-    """Join hours to the few rows that describe their fleet, without sorting the hours or ever broadcasting them."""
-    return hours.join(fleet.hint("shuffle_hash"), list(keys), how)
+    """Join hours to the few rows that describe their fleet, by a merge, which can spill whatever their number."""
+    return hours.join(fleet.hint("merge"), list(keys), how)
 
 
 def dispatch(hours: DataFrame, curves: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,6 +1,5 @@
 """Quick ways to size the fleet of one bus in one period, short of a full capacity expansion."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +8,8 @@ from pyspark.sql import functions as F
 from gridloom.conventions import HOURS_PER_YEAR, IS_GAS, IS_SHEDDING, SERIES
 from gridloom.functions import formulas, lookup, named, total
 from gridloom.functions.windows import whole
-from gridloom.operators import expansion, market
+from gridloom.operators import market
 from gridloom.operators.networks import TECHNOLOGY_OF_ASSET
-from gridloom.workspace import materialize, materialize_all
 
 SCALE_PCTS = (50, 100, 150)
 EQUAL_COST = 1e-9
@@ -44,16 +42,24 @@ def cheapest_portfolio(hours: DataFrame, assets: DataFrame, pcts: Sequence[int]
 
 
 def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> DataFrame:
-    """Size the period's gas plants and load shedding from the load that wind and solar leave.
+    """Size the period's gas plants and load shedding from the load that wind and solar leave."""
+    renewables = market.supply_totals(active).withColumn("firm_mw", F.lit(0.0))
+    options = at_bus.where(f"{IS_SHEDDING} OR ({IS_GAS} AND build_year = period)")
+    return split_residual(hours, renewables, menus(options))
+
+
+def menus(assets: DataFrame) -> DataFrame:
+    """The assets of each series as its list of `options`."""
+    options = "collect_list(struct(asset, carrier, capital_cost, marginal_cost))"
+    return assets.groupBy(*SERIES).agg(*named(options=options))
+
+
+def split_residual(hours: DataFrame, given: DataFrame, choices: DataFrame) -> DataFrame:
+    """The `size_mw` and `energy_mwh` of each option in the `menus`, for the load that the `given` supply leaves.
 
     Sorted, that load is a stack of bands, the k-th of which is needed in k hours. Each band goes to the option
     that is cheapest for that many hours a year.
     """
-    menus = (
-        at_bus.where(f"{IS_SHEDDING} OR ({IS_GAS} AND build_year = period)")
-        .groupBy(*SERIES)
-        .agg(*named(options="collect_list(struct(asset, carrier, capital_cost, marginal_cost))"))
-    )
     falling = Window.partitionBy(*SERIES).orderBy(F.desc("residual_mw"))
     cheapest = f"""array_min(transform(options, option -> struct(
         all_hours * option.capital_cost + {HOURS_PER_YEAR} * band_hours * option.marginal_cost AS cost,
@@ -62,8 +68,8 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
     ))).asset"""
     wins = "asset = chosen"
     return (
-        market.with_fleet(hours, market.supply_totals(active))
-        .withColumn("residual_mw", F.expr("greatest(demand_mw - wind_mw * wind_cf - solar_mw * solar_cf, 0)"))
+        market.with_fleet(hours, given)
+        .withColumn("residual_mw", F.expr(f"greatest(demand_mw - {market.offered()}, 0)"))
         .withColumns(
             {
                 "band_hours": F.row_number().over(falling).cast("bigint"),
@@ -72,7 +78,7 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
             }
         )
         .where("band_mw > 0 OR band_hours = 1")
-        .transform(market.with_fleet, menus)
+        .transform(market.with_fleet, choices)
         .withColumns(formulas(chosen=cheapest))
         .selectExpr(*SERIES, "band_mw", "band_hours", "chosen", "inline(options)")
         .groupBy(*SERIES, "asset", "carrier")
@@ -80,30 +86,6 @@ def screening_curve(hours: DataFrame, active: DataFrame, at_bus: DataFrame) -> D
     )
 
 
-def greenfield(hours: DataFrame, at_bus: DataFrame) -> DataFrame:
-    """Size the period's plants together from nothing, without limits, against unlimited load shedding.
-
-    Each series is optimised as a grid of its own. The sizes are then run through the merit order, so that
-    `annual_cost_eur` is exactly what they cost.
-    """
-    own_grid = formulas(grid="concat(period, ':', bus)", buses="1", weight="1D")
-    hours, options = materialize_all(hours, _greenfield_options(at_bus).withColumns(own_grid))
-    # With unlimited shedding any sizes are feasible, so no outcome needs to be refused.
-    solution = expansion.solve(
-        hours.withColumns(own_grid), expansion.asset_activities(options), accepted_error=math.inf, hourly=False
-    )
-    sized = options.drop("p_nom_opt_mw").join(materialize(expansion.sizes(solution)), [*expansion.GRID, "asset"])
-    yearly = f"if(sheds, 0, first(p_nom_opt_mw * capital_cost)) + avg(dispatch_mw * marginal_cost) * {HOURS_PER_YEAR}"
-    return (
-        market.dispatch(hours, market.supply_curves(sized))
-        .groupBy(*SERIES, "asset", "sheds")
-        .agg(*named(size_mw="first(p_nom_opt_mw)", annual_cost_eur=yearly))
-        .withColumn("annual_cost_eur", F.sum("annual_cost_eur").over(Window.partitionBy(*SERIES)))
-        .where("NOT sheds")
-        .drop("sheds")
-    )
-
-
 def _candidate_curves(assets: DataFrame, pcts: Sequence[int]) -> DataFrame:
     """The supply curve and yearly `capital_eur` of each candidate that keeps within the limits."""
     variants = assets.withColumn("limit_mw", F.expr(lookup("capacity_limits", TECHNOLOGY_OF_ASSET)))
@@ -124,23 +106,3 @@ def _candidate_curves(assets: DataFrame, pcts: Sequence[int]) -> DataFrame:
         )
         .where("out = 0 AND (merit_rank = 1 OR p_nom_opt_mw > 0)")
     )
-
-
-def _greenfield_options(at_bus: DataFrame) -> DataFrame:
-    """What each series with load shedding may build, without bounds, and its cheapest shedding, without limit."""
-    is_plant = f"NOT {IS_SHEDDING} AND carrier != 'battery'"
-    is_option = f"{is_plant} AND build_year = period AND capital_cost > 0 AND marginal_cost >= 0"
-    backstop = F.expr(f"min(CASE WHEN {IS_SHEDDING} THEN struct(marginal_cost, asset) END)")
-    return (
-        at_bus.withColumn("backstop", backstop.over(Window.partitionBy(*SERIES))["asset"])
-        .where(f"backstop IS NOT NULL AND (asset = backstop OR {is_option})")
-        .withColumns(
-            formulas(
-                lifetime="1D",
-                efficiency="1D",
-                p_nom_min=f"if({IS_SHEDDING}, double('infinity'), 0)",
-                p_nom_max="double('infinity')",
-                capital_cost=f"if({IS_SHEDDING}, 0, capital_cost)",
-            )
-        )
-    )

@@ -1,10 +1,4 @@
-"""What becomes of a region when its interconnectors fail.
-
-Both studies cut each region of each linked base run loose, run its fleet alone under its case's weather years,
-and publish the runs to the result store at `output`. The arguments narrow that to one source run, region or
-period, or name other weather years. The fleet is what the region built in the period; `keep_older` adds older
-assets that are still in service. Regions without a fleet are listed in `skipped.parquet`.
-"""
+"""What becomes of a region when its interconnectors fail."""
 
 from collections.abc import Sequence
 
@@ -13,13 +7,10 @@ from pyspark.sql import functions as F
 
 from gridloom.conventions import IS_ACTIVE, SERIES
 from gridloom.errors import refuse_none
-from gridloom.functions import formulas
-from gridloom.operators import expansion, fixed_fleets, islands, market, reports
-from gridloom.operators.assets import ONE_WAY_EFFICIENCY
-from gridloom.operators.balance import bus_balance
+from gridloom.operators import fixed_fleets, islands, market
 from gridloom.operators.runs import having_rows_in, latest, rows_of_runs
-from gridloom.operators.stacking import stack
 from gridloom.plans.market.publishing import publish_study
+from gridloom.sources.findings import record_findings
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, output_or_new
 
@@ -34,72 +25,44 @@ def islanding_study(
     weather_years: Sequence[int] | None = None,
     keep_older: bool = False,
 ) -> DataFrame:
-    """Dispatch each region's fixed fleet alone in merit order, with its batteries idle."""
+    """Dispatch each region's fixed fleet alone in merit order, with its batteries idle.
+
+    Each region of each linked base run is run under its case's weather years, and published to the result store at
+    `output`. The arguments narrow that to one source run, region or period, or name other weather years. The fleet
+    is what the region built in the period; `keep_older` adds older assets that are still in service. Regions
+    without a fleet are listed in its `job_findings`.
+    """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
-    runs, assets, empty = _cut_loose(tables, weather_years, keep_older, run_id=source_run_id, bus=region, period=period)
+    regions = _regions(tables, weather_years, run_id=source_run_id, bus=region, period=period)
+    fleets = materialize(fixed_fleets.region_fleets(regions.select(*SERIES), tables.capacities, keep_older))
+    runs = materialize(islands.as_runs(regions, fleets))
+    assets = islands.assets(runs, fleets)
     curves = materialize(market.supply_curves(assets.where(IS_ACTIVE)))
     cleared = materialize(market.clear(market.market_hours(runs, tables.demand, tables.factors), curves, "left"))
-    published = materialize(_from_latest_source(having_rows_in(runs, cleared)))
+    # Reruns of a source give islands of the same name, and a store holds only one of those.
+    published = materialize(latest(having_rows_in(runs, cleared), order=["run_at", "base_run_id"]))
     publish_study(
         output,
         published,
-        empty,
         solver="merit_order",
         optimal_capacities=_locally_named(assets, published),
         hourly_dispatch=market.dispatch(cleared, _locally_named(curves, published)),
         hourly_prices=rows_of_runs(market.prices(cleared), published),
     )
+    record_findings(output, "islanding_study", regions.select(*SERIES), islands.without_fleet(regions, fleets))
     figures = ("hours", "lole_hours", "shed_mwh AS eens_mwh", "variable_cost_eur", "mean_price")
     totals = market.summarize(cleared).join(runs, list(SERIES))
     return totals.selectExpr(*islands.SOURCE_KEY, *figures, "battery_mw AS idle_battery_mw")
 
 
-def islanding_with_storage(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    source_run_id: int | None = None,
-    region: str | None = None,
-    period: int | None = None,
-    weather_years: Sequence[int] | None = None,
-    keep_older: bool = False,
-) -> DataFrame:
-    """Run each region's latest fixed fleet alone at least cost, its batteries scheduled with perfect foresight."""
-    tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
-    runs, assets, empty = _cut_loose(tables, weather_years, keep_older, run_id=source_run_id, bus=region, period=period)
-    runs = materialize(_from_latest_source(runs))
-    fixed = formulas(p_nom_min=market.INSTALLED_MW, p_nom_max=market.INSTALLED_MW, efficiency=ONE_WAY_EFFICIENCY)
-    assets = materialize(_locally_named(assets, runs).withColumns(fixed).drop("period", "p_nom_opt_mw"))
-
-    solution = materialize(expansion.optimize(runs, assets, market.market_hours(runs, tables.demand, tables.factors)))
-    runs = materialize(expansion.with_objective(runs, solution))
-    solved = runs.where("objective_eur IS NOT NULL")
-    results = expansion.result_tables(solved, assets, solution)
-    publish_study(output, solved, stack(empty, expansion.unsolved_runs(runs)), "interior_point", **results)
-
-    totals = reports.series_totals(bus_balance(results["hourly_dispatch"], prices=results["hourly_prices"]))
-    figures = ("hours", "lole_hours", "eens_mwh", "peak_shed_mw", "mean_price", "battery_mw")
-    return totals.join(solved, list(SERIES)).selectExpr(*islands.SOURCE_KEY, *figures)
-
-
-def _cut_loose(
-    tables: Tables, weather_years: Sequence[int] | None, keep_older: bool, **wanted: str | int | None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The islands as runs, their assets, and the regions that have no fleet."""
+def _regions(tables: Tables, weather_years: Sequence[int] | None, **wanted: str | int | None) -> DataFrame:
     regions = islands.regions(tables.runs, tables.cases, weather_years)
     asked = {column: value for column, value in wanted.items() if value is not None}
     for column, value in asked.items():
         regions = regions.where(F.col(column) == value)
     if asked:
         refuse_none(regions, f"no linked base run matches {asked}")
-    fleets = materialize(fixed_fleets.region_fleets(regions.select(*SERIES), tables.capacities, keep_older))
-    runs = materialize(islands.as_runs(regions, fleets))
-    return runs, islands.assets(runs, fleets), islands.without_fleet(regions, fleets)
-
-
-def _from_latest_source(runs: DataFrame) -> DataFrame:
-    """Reruns of a source give islands of the same name, and a store holds only one of those."""
-    return latest(runs, order=["run_at", "base_run_id"])
+    return regions
 
 
 def _locally_named(assets: DataFrame, runs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.operators import market, sizing
+from gridloom.operators import greenfield, market, sizing
 from gridloom.operators.runs import base_runs, run_series, with_case
 from gridloom.plans.market.clearing import hours_and_assets
 from gridloom.sources.tables import Tables
@@ -32,9 +32,12 @@ def screening_curve_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.screening_curve(*hours_and_assets(tables, series), market.at_bus(series, tables.capacities))
 
 
-def single_bus_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find what each bus would build if it started afresh in a period, with no links, limits or batteries."""
+def single_bus_expansion(spark: SparkSession, data_dir: str, gap: float = greenfield.COST_GAP) -> DataFrame:
+    """Find what each bus would build if it started afresh in a period, with no links, limits or batteries.
+
+    The annual cost is proven to be at most the share `gap` above the least possible.
+    """
     tables = Tables(spark, data_dir)
     series = run_series(base_runs(tables.runs))
     hours = market.market_hours(series, tables.demand, tables.factors)
-    return sizing.greenfield(hours, market.at_bus(series, tables.capacities))
+    return greenfield.least_cost_sizes(hours, market.at_bus(series, tables.capacities), gap)

@@ -1,6 +1,7 @@
 """Clearing and sizing, against hand calculations and brute force."""
 
 import math
+from collections import defaultdict
 from itertools import combinations, product
 
 import numpy as np
@@ -168,7 +169,7 @@ def cost_with_flows(steps: list, demand: dict, links: list, flows: list) -> floa
     return cost
 
 
-def test_no_change_of_greenfield_sizes_is_cheaper(spark, markets):
+def test_no_change_of_greenfield_sizes_saves_half_a_percent(spark, markets):
     data_dir, offers = markets
     assets = query(data_dir, "SELECT * FROM optimal_capacities ORDER BY marginal_cost")
     result = sizing.single_bus_expansion(spark, data_dir).toPandas().set_index([*SERIES, "asset"]).sort_index()
@@ -192,6 +193,38 @@ def test_no_change_of_greenfield_sizes_is_cheaper(spark, markets):
             used = np.minimum(open_mw, sizes[:, None] * factor) * (option.marginal_cost < voll)
             open_mw, running = open_mw - used, running + used * option.marginal_cost
         costs = trials @ options["capital_cost"].to_numpy() + 8760 * (running + open_mw * voll).mean(axis=1)
-        assert list(chosen["annual_cost_eur"]) == pytest.approx([costs[0]] * len(options), rel=1e-12)
-        assert costs[0] <= costs.min() * (1 + 1e-7)
+        assert list(chosen["annual_cost_eur"]) == pytest.approx([costs[0]] * len(options), rel=1e-10)
+        assert costs[0] <= costs.min() * 1.005
     assert rows == len(result) > 0
+
+
+@pytest.mark.parametrize("gap", [0.005, 1e-4])
+def test_greenfield_cost_is_within_the_gap_of_the_best_corner(spark, tmp_path, gap):
+    """Cost is linear between the planes at which an hour's demand ends on a step, so its least is where they cross."""
+    chance, tables, least = np.random.default_rng(0), defaultdict(list), []
+    by_running_cost = ["solar", "wind", "gas", "gas"]
+    for run_id in range(12):
+        bus, demand = str(run_id), chance.integers(0, 100, 5)
+        carriers = chance.permutation(by_running_cost) if run_id % 2 else by_running_cost
+        running, capital = np.sort(chance.integers(0, 200, 4)), chance.integers(20_000, 300_000, 4)
+        factors = {"wind": chance.integers(0, 9, 5) / 8, "solar": chance.integers(0, 5, 5) / 8, "gas": np.ones(5)}
+        offers = np.array([factors[carrier] for carrier in carriers]).T
+        planes = np.vstack([np.eye(4, 5), *(np.c_[offers * (np.arange(4) <= step), demand] for step in range(4))])
+        crossings = planes[list(combinations(range(len(planes)), 4))]
+        crossings = crossings[abs(np.linalg.det(crossings[..., :4])) > 1e-9]
+        sizes = np.maximum(np.linalg.solve(crossings[..., :4], crossings[..., 4:])[..., 0], 0)
+        served = np.minimum((sizes[:, None] * offers).cumsum(axis=2), demand[:, None])
+        hourly = np.diff(served, prepend=0) @ running + (demand - served[..., -1]) * systems.VOLL
+        least.append((sizes @ capital + 8760 * hourly.mean(axis=1)).min())
+
+        tables["model_runs"].append(systems.run(run_id, [bus]))
+        tables["demand_profiles"] += systems.demand(bus, demand.tolist())
+        tables["capacity_factors"] += systems.factors(bus, "onshore_wind", factors["wind"])
+        tables["capacity_factors"] += systems.factors(bus, "solar", factors["solar"])
+        tables["optimal_capacities"].append(systems.shedding(run_id, bus))
+        for n, carrier in enumerate(carriers):
+            plant = systems.asset(run_id, bus, str(n), 0, running[n], carrier, capital_cost=capital[n])
+            tables["optimal_capacities"].append(plant)
+    sized = sizing.single_bus_expansion(spark, write_folder(tmp_path, **tables), gap)
+    ratio = np.array([cost for _, cost in rows_of(sized.select("run_id", "annual_cost_eur").distinct())]) / least
+    assert 1 - 1e-9 <= ratio.min() and ratio.max() <= 1 + gap
