@@ -32,10 +32,10 @@ def forced_scenario(scenario: str, asset: str, extra_mw: str) -> str:
     return f"concat({scenario}, '_forced_', {asset}, '_plus_', {amount}, 'MW')"
 
 
-def island_scenario(scenario: str, bus: str, period: str, source_weather_year: str) -> str:
-    """The scenario in which one region's fleet from a linked run is dispatched alone."""
-    source = f"{scenario}, '_', {bus}, '_weather_', {source_weather_year}"
-    return f"concat({bus}, '_dispatch_fixed_', {period}, '_from_', {source})"
+def fixed_scenario(target: str, period: str, scenario: str, region: str, weather_year: str) -> str:
+    """The scenario in which a run's fleet, or that of its `region` if not null, is dispatched on a `target`."""
+    source = f"{scenario}, {region}, 'weather', string({weather_year})"
+    return f"concat_ws('_', {target}, 'dispatch_fixed', string({period}), 'from', {source})"
 
 
 def folder_name(name: str) -> str:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.conventions import DUST_MW, RUN_HOUR, RUN_PERIOD, SCENARIO_YEAR
+from gridloom.conventions import DUST_MW, RUN_HOUR, RUN_PERIOD, SCENARIO_YEAR, SERIES
 from gridloom.functions import array_total, formulas, named, total
 from gridloom.functions.windows import earlier
 from gridloom.operators import market
@@ -95,6 +95,8 @@ def couple(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int] = (100,
                 shed_a_mw=total("dispatch_mw", where="sheds AND at_a"),
                 shed_b_mw=total("dispatch_mw", where="sheds AND NOT at_a"),
                 cost_eur="sum(dispatch_mw * marginal_cost)",
+                cost_a_eur=total("dispatch_mw * marginal_cost", where="at_a"),
+                cost_b_eur=total("dispatch_mw * marginal_cost", where="NOT at_a"),
             )
         )
     )
@@ -129,6 +131,33 @@ def link_flows(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
     return shared.withColumns(formulas(flow_bus0_to_bus1_mw="flow_mw * share"))
 
 
+def summarize(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Totals of the coupled hours of each bus and period, neither weighted nor scaled to a year."""
+    sides = """stack(2,
+        true, demand_mw_a, -flow_mw, shed_a_mw, cost_a_eur, price_a,
+        false, demand_mw_b, flow_mw, shed_b_mw, cost_b_eur, price_b
+    ) AS (at_a, demand_mw, import_mw, shed_mw, cost_eur, price)"""
+    figures = {
+        "hours": "count(*)",
+        "demand_mwh": "sum(demand_mw)",
+        "import_mwh": "sum(greatest(import_mw, 0))",
+        "export_mwh": "sum(greatest(-import_mw, 0))",
+        "congested_hours": "count_if(congested)",
+        "shed_mwh": "sum(shed_mw)",
+        "lole_hours": f"count_if(shed_mw > {DUST_MW})",
+        "variable_cost_eur": "sum(cost_eur)",
+        "mean_price": "avg(price)",
+    }
+    return (
+        coupled.selectExpr(*RUN_PERIOD, "congested", sides)
+        .groupBy(*RUN_PERIOD, "at_a")
+        .agg(*named(**figures))
+        .join(pairs.select("run_id", "bus_a", "bus_b"), "run_id")
+        .withColumns(formulas(bus="if(at_a, bus_a, bus_b)"))
+        .select(*SERIES, *figures)
+    )
+
+
 def value_links(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int]) -> DataFrame:
     """Totals per run, period and percentage of the link, with the cost saved against having no link."""
     without_link = F.expr("max(CASE WHEN link_pct = 0 THEN cost_eur END)").over(Window.partitionBy(*RUN_PERIOD))

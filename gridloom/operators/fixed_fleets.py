@@ -11,6 +11,8 @@ from gridloom.operators.networks import CARRIER_OF_TECHNOLOGY
 from gridloom.operators.runs import base_runs, run_series, with_case
 from gridloom.operators.stacking import stack
 
+_PROPERTIES = ("lifetime", "marginal_cost", "max_hours", "round_trip")
+
 
 def region_fleets(series: DataFrame, capacities: DataFrame, keep_older: bool = False) -> DataFrame:
     """The assets that each series takes along when its bus is run alone, named as on a one-bus network.
@@ -42,10 +44,10 @@ def match_to_networks(runs: DataFrame, cases: DataFrame, capacities: DataFrame)
     sources = (
         region_fleets(series, capacities)
         .where(f"NOT {IS_SHEDDING}")
-        .selectExpr(*SERIES, "local_name AS asset", "p_nom_opt_mw", "marginal_cost", "max_hours", "false AS in_network")
+        .selectExpr(*SERIES, "local_name AS asset", "p_nom_opt_mw", *_PROPERTIES, "false AS in_network")
     )
     status = "CASE WHEN bool_and(in_network) THEN 'zeroed' WHEN bool_or(in_network) THEN 'fixed' ELSE 'unknown' END"
-    carried = {name: f"max({name})" for name in ("carrier", "marginal_cost", "max_hours")}
+    carried = {name: f"max({name})" for name in ("carrier", *_PROPERTIES)}
     fleet = Window.partitionBy(*SERIES)
     return (
         stack(sources, targets)
@@ -62,16 +64,16 @@ def match_to_networks(runs: DataFrame, cases: DataFrame, capacities: DataFrame)
 def pinned_networks(matched: DataFrame, capacities: DataFrame) -> DataFrame:
     """The usable matched fleets as one-bus networks in which nothing can be built and capital is sunk.
 
-    The source bus's load shedding comes along as it is.
+    The source bus's load shedding comes along as it is. The rows have all that a market needs to dispatch them.
     """
     usable = matched.where("usable")
-    sunk = named(p_nom_min="0D", p_nom_max="0D", capital_cost="0D")
-    pinned = usable.select(*SERIES, "asset", "carrier", "p_nom_mw", *sunk, "marginal_cost", "max_hours")
+    sunk = named(build_year="period", p_nom_opt_mw="p_nom_mw", p_nom_min="0D", p_nom_max="0D", capital_cost="0D")
+    pinned = usable.select(*SERIES, "asset", "carrier", *sunk, *_PROPERTIES)
     shedding = (
         region_fleets(usable.select(*SERIES).distinct(), capacities)
         .where(IS_SHEDDING)
-        .withColumnRenamed("p_nom_opt_mw", "p_nom_mw")
-        .selectExpr(*SERIES, "local_name AS asset", "carrier", "p_nom_mw", "capital_cost", "marginal_cost")
+        .withColumn("asset", F.col("local_name"))
+        .select(*SERIES, "asset", "carrier", "build_year", "p_nom_opt_mw", "capital_cost", *_PROPERTIES)
     )
     return (
         stack(pinned, shedding)

@@ -11,6 +11,8 @@ from gridloom.functions.finance import period_weight
 from gridloom.functions.naming import asset_name, forced_scenario
 from gridloom.operators.runs import base_runs, run_series, with_case
 
+REQUEST = ("run_id", "asset", "extra_mw")
+
 
 def variants(runs: DataFrame, technology: str, extras_mw: Sequence[float]) -> DataFrame:
     """A request to enlarge the technology by each amount, for every base run, region and build year."""
@@ -64,7 +66,7 @@ def check_requests(wanted: DataFrame, cases: DataFrame, capacities: DataFrame) -
 
 def refusals(builds: DataFrame) -> DataFrame:
     """The checked requests that cannot be met, with the reason."""
-    return builds.where("status != 'ok'").selectExpr("run_id", *SCENARIO_YEAR, "asset", "status AS reason")
+    return builds.where("status != 'ok'").selectExpr(*REQUEST, *SCENARIO_YEAR, "status AS reason")
 
 
 def as_runs(builds: DataFrame) -> DataFrame:

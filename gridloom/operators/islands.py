@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridloom import schemas
 from gridloom.conventions import IS_SHEDDING, SCENARIO_YEAR, SERIES, SINGLE_BUS
 from gridloom.functions import formulas, named, total
-from gridloom.functions.naming import island_scenario
+from gridloom.functions.naming import fixed_scenario
 from gridloom.operators.cases import with_defaults
 from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.runs import base_runs, run_series, with_case
@@ -52,7 +52,7 @@ def as_runs(source_series: DataFrame, fleets: DataFrame) -> DataFrame:
         .withColumns(
             formulas(
                 run_id="xxhash64(run_id, bus, period, island_year)",
-                scenario=island_scenario("scenario", "bus", "period", "weather_year"),
+                scenario=fixed_scenario("bus", "period", "scenario", "bus", "weather_year"),
                 weather_year="island_year",
                 kind="'fixed'",
                 bus=f"'{SINGLE_BUS}'",

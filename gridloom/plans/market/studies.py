@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.conventions import SCENARIO_YEAR, SERIES
+from gridloom.functions import formulas
 from gridloom.operators import cases, coupling, forced, market
 from gridloom.operators.runs import base_runs, having_rows_in, latest, rows_of_runs
 from gridloom.operators.stacking import stack
 from gridloom.plans.market.publishing import publish_study
+from gridloom.sources.findings import record_findings
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, materialize_all, output_or_new
 
@@ -20,38 +22,63 @@ def scenario_dispatch_sweep(
 ) -> DataFrame:
     """Test each case's newest fleet against all its weather years, or just one case or year, each bus alone.
 
-    Returns totals per bus and period. What could not be run is listed in `skipped.parquet`.
+    Returns totals per bus and period. What could not be run is listed in its `job_findings`.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
-    solved = having_rows_in(base_runs(tables.runs).select("scenario", "run_id", "run_at"), tables.capacities)
-    fleets = latest(solved, per=["scenario"]).selectExpr("scenario", "run_id AS fleet_run_id")
     chosen = cases.select(tables.cases, scenario, weather_year)
-    planned = materialize(cases.planned_runs(chosen).join(fleets, "scenario", "left"))
-
-    fleet_assets = tables.capacities.drop(*SCENARIO_YEAR).withColumnRenamed("run_id", "fleet_run_id")
-    capacities = planned.select("run_id", "fleet_run_id").join(fleet_assets, "fleet_run_id")
+    planned, capacities = _with_newest_fleets(tables, chosen)
     series = cases.planned_series(planned.where("fleet_run_id IS NOT NULL"))
     curves = market.supply_curves(market.in_service(series, capacities))
     cleared = materialize(market.clear(market.market_hours(series, tables.demand, tables.factors), curves))
 
     runs = materialize(having_rows_in(planned, cleared))
-    skipped = stack(
-        planned.join(runs, "run_id", "left_anti").selectExpr(
-            *SCENARIO_YEAR, "if(fleet_run_id IS NULL, 'no_fleet', 'no_bus_with_hours_and_assets') AS reason"
-        ),
-        chosen.where("size(climate_years) = 0").selectExpr("scenario", "'no_weather_year' AS reason"),
-    )
     publish_study(
         output,
         runs,
-        skipped,
         solver="merit_order",
         optimal_capacities=rows_of_runs(capacities, runs),
         hourly_dispatch=market.dispatch(cleared, curves),
         hourly_prices=rows_of_runs(market.prices(cleared), runs),
     )
-    totals = market.summarize(cleared)
-    return totals.join(planned, "run_id").select(*cases.CASE_SERIES, "fleet_run_id", *totals.drop(*SERIES).columns)
+    reason = "if(fleet_run_id IS NULL, 'no_fleet', 'no_bus_with_hours_and_assets')"
+    _record_unswept(output, "scenario_dispatch_sweep", chosen, planned, runs, reason)
+    return _per_case(market.summarize(cleared), planned)
+
+
+def linked_dispatch_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scenario: str | None = None,
+    weather_year: int | None = None,
+) -> DataFrame:
+    """Test each two-region case's newest fleet against all its weather years, or just one, with its links trading.
+
+    Returns demand, trade, shortage, cost and mean price per bus and period. Batteries stay idle. What could not be
+    run is listed in its `job_findings`.
+    """
+    tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
+    chosen = cases.select(tables.cases, scenario, weather_year)
+    planned, capacities = _with_newest_fleets(tables, chosen)
+    every_period = formulas(period_weights="transform(array_distinct(investment_periods), y -> struct(y AS period))")
+    pairs = coupling.two_region_runs(planned.where("fleet_run_id IS NOT NULL")).withColumns(every_period)
+    curves = materialize(coupling.pooled_curves(pairs, capacities))
+    coupled = materialize(coupling.couple(coupling.paired_hours(pairs, tables.demand, tables.factors), curves))
+
+    runs = materialize(having_rows_in(planned, coupled))
+    publish_study(
+        output,
+        runs,
+        solver="market_coupling",
+        optimal_capacities=rows_of_runs(capacities, runs),
+        hourly_dispatch=coupling.dispatch(coupled, curves),
+        hourly_prices=coupling.bus_prices(coupled, pairs),
+        hourly_flows=coupling.link_flows(coupled, pairs),
+    )
+    reason = """CASE WHEN size(regions) != 2 THEN 'not_two_regions' WHEN fleet_run_id IS NULL THEN 'no_fleet'
+        ELSE 'no_hours_or_assets_at_a_bus' END"""
+    _record_unswept(output, "linked_dispatch_sweep", chosen, planned, runs, reason)
+    return _per_case(coupling.summarize(coupled, pairs), planned)
 
 
 def forced_build_study(
@@ -66,7 +93,7 @@ def forced_build_study(
     """Value extra capacity in the short run: add it to each two-region base run, and change nothing else.
 
     The region defaults to each run's first. Runs that lack the asset, or whose limit it would exceed, are listed
-    in `skipped.parquet`. Where a base was rerun, all its runs are valued and the latest one's is published.
+    in its `job_findings`. Where a base was rerun, all its runs are valued and the latest one's is published.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
     requests = forced.requests(coupling.two_region_runs(tables.runs), region, technology, build_year, extra_mw)
@@ -83,11 +110,32 @@ def forced_build_study(
     publish_study(
         output,
         published,
-        forced.refusals(builds),
         solver="market_coupling",
         optimal_capacities=rows_of_runs(fleets, published),
         hourly_dispatch=coupling.dispatch(coupled, rows_of_runs(curves, published)),
         hourly_prices=coupling.bus_prices(coupled, published),
         hourly_flows=coupling.link_flows(coupled, published),
     )
+    record_findings(output, "forced_build_study", builds.select(*forced.REQUEST), forced.refusals(builds))
     return forced.short_run_value(forced_runs, fleets, coupled)
+
+
+def _with_newest_fleets(tables: Tables, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The planned runs of some cases, each with its case's `fleet_run_id` if any, and the assets that this gives it."""
+    solved = having_rows_in(base_runs(tables.runs).select("scenario", "run_id", "run_at"), tables.capacities)
+    fleets = latest(solved, per=["scenario"]).selectExpr("scenario", "run_id AS fleet_run_id")
+    planned = materialize(cases.planned_runs(chosen).join(fleets, "scenario", "left"))
+    fleet_assets = tables.capacities.drop(*SCENARIO_YEAR).withColumnRenamed("run_id", "fleet_run_id")
+    return planned, planned.select("run_id", "fleet_run_id").join(fleet_assets, "fleet_run_id")
+
+
+def _record_unswept(output: str, job: str, chosen: DataFrame, planned: DataFrame, runs: DataFrame, reason: str) -> None:
+    skipped = stack(
+        planned.join(runs, "run_id", "left_anti").selectExpr(*SCENARIO_YEAR, f"{reason} AS reason"),
+        chosen.where("size(climate_years) = 0").selectExpr("scenario", "'no_weather_year' AS reason"),
+    )
+    record_findings(output, job, stack(planned.select(*SCENARIO_YEAR), chosen.select("scenario")), skipped)
+
+
+def _per_case(totals: DataFrame, planned: DataFrame) -> DataFrame:
+    return totals.join(planned, "run_id").select(*cases.CASE_SERIES, "fleet_run_id", *totals.drop(*SERIES).columns)

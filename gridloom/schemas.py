@@ -17,7 +17,8 @@ _RUN = {"run_id": "bigint", "scenario": "string", "weather_year": "smallint"}
 _RUN_HOUR = {**_RUN, "period": "int", "timestep": "timestamp_ntz"}
 
 FILE_LINES = {"path": "string", "line_no": "int", "line": "string"}
-WORKBOOKS = {"path": "string", "content": "binary"}
+BINARY_FILES = {"path": "string", "content": "binary"}
+CASE_FILES = {"path": "string", "content": "string"}
 SHEET_CELLS = {"path": "string", "sheet": "string", "row_idx": "int", "col_idx": "int", "cell": "string"}
 
 CAPACITY_FACTORS = {
@@ -78,6 +79,7 @@ RUN_METADATA = {
     **MODEL_RUNS,
     "folder": "string",
     "fleet_run_id": "bigint",
+    "target_scenario": "string",
     "objective_eur": "double",
     "forced_capacity": "struct<base_mw: double, extra_mw: double, forced_mw: double>",
     "fixed_capacities_mw": "map<string, double>",
@@ -123,7 +125,9 @@ REQUIRED_RESULTS = ("optimal_capacities", "hourly_dispatch", "hourly_prices")
 
 TABLES = {
     "file_lines": FILE_LINES,
-    "workbooks": WORKBOOKS,
+    "workbooks": BINARY_FILES,
+    "bundle_files": BINARY_FILES,
+    "case_files": CASE_FILES,
     "sheet_cells": SHEET_CELLS,
     "capacity_factors": CAPACITY_FACTORS,
     "demand_profiles": DEMAND_PROFILES,

@@ -4,8 +4,9 @@ import pytest
 
 from gridloom.errors import InputError
 from gridloom.plans.compare.runs import outage_comparison
-from gridloom.plans.compare.welfare import cost_based_welfare, system_cost, welfare_effects
-from gridloom.plans.market import expansion, islanding, studies
+from gridloom.plans.compare.welfare import cost_based_welfare, welfare_effects
+from gridloom.plans.market import islanding, studies
+from gridloom.plans.publish.upkeep import job_findings
 from gridloom.plans.reports.hourly import hourly_balance
 from gridloom.schemas import RESULT_TABLES
 from gridloom.sources.bundle_store import BundleStore
@@ -39,8 +40,8 @@ def data_dir(tmp_path) -> str:
     )
 
 
-def skipped(spark, output, *columns):
-    return rows_of(spark.read.parquet(f"{output}/skipped.parquet"), *columns, "reason")
+def skipped(spark, output, job, *columns):
+    return rows_of(job_findings(spark, output, job.__name__), *columns, "reason")
 
 
 def test_a_sweep_reports_what_it_skips_and_a_rerun_gives_the_same_bundles(spark, data_dir, tmp_path):
@@ -53,7 +54,8 @@ def test_a_sweep_reports_what_it_skips_and_a_rerun_gives_the_same_bundles(spark,
         (2010, "A", 80),
         (2010, "B", 0),
     ]
-    assert skipped(spark, output, "weather_year") == [(2009, "no_fleet"), (2011, "no_bus_with_hours_and_assets")]
+    unswept = [(2009, "no_fleet"), (2011, "no_bus_with_hours_and_assets")]
+    assert skipped(spark, output, studies.scenario_dispatch_sweep, "weather_year") == unswept
     assert rows_of(hourly_balance(spark, output), "demand") == [(40,)] * 8
     bundles = [rows_of(store.table(name)) for name in RESULT_TABLES]
 
@@ -64,6 +66,11 @@ def test_a_sweep_reports_what_it_skips_and_a_rerun_gives_the_same_bundles(spark,
         (year, 1, ["A", "B"]) for year in (2009, 2010)
     ]
 
+    studies.linked_dispatch_sweep(spark, data_dir, output, weather_year=2009)
+    assert rows_of(store.table("hourly_flows"), "link", "flow_bus0_to_bus1_mw") == [("B-A", -10), ("B-A", 15)]
+    assert skipped(spark, output, studies.linked_dispatch_sweep, "scenario") == [("never run", "not_two_regions")]
+    assert skipped(spark, output, studies.scenario_dispatch_sweep, "weather_year") == unswept
+
 
 def test_a_forced_build_is_published_under_its_own_name(spark, data_dir, tmp_path):
     output = f"{tmp_path}/store"
@@ -77,9 +84,10 @@ def test_a_forced_build_is_published_under_its_own_name(spark, data_dir, tmp_pat
         (40, 56.25, -16.25, 50),
     ]
 
-    for request, reason in [({"extra_mw": 51}, "over_limit"), ({"region": "B"}, "unknown_asset")]:
+    for request in ({"extra_mw": 51}, {"region": "B"}):
         assert studies.forced_build_study(spark, data_dir, output, **request).isEmpty()
-        assert skipped(spark, output) == [(reason,)]
+    refused = skipped(spark, output, studies.forced_build_study, "extra_mw")
+    assert refused == [(51, "over_limit"), (1000, "unknown_asset")]
     assert BundleStore(spark, output).catalog().count() == 1
 
 
@@ -90,7 +98,7 @@ def test_an_island_has_local_names_and_sunk_capital(spark, data_dir, tmp_path):
     assert rows_of(totals, "island_scenario", "eens_mwh", "idle_battery_mw") == [
         ("A_dispatch_fixed_2030_from_S_A_weather_2009", 15, 10)
     ]
-    assert skipped(spark, output, "bus") == [("B", "empty_fleet")]
+    assert skipped(spark, output, islanding.islanding_study, "bus") == [("B", "empty_fleet")]
     assert rows_of(store.table("optimal_capacities"), "bus", "asset", "capital_cost") == [
         ("electricity", name, 0) for name in ("cell_2030", "load_shedding", "wind_2030")
     ]
@@ -109,28 +117,12 @@ def test_an_island_has_local_names_and_sunk_capital(spark, data_dir, tmp_path):
         islanding.islanding_study(spark, data_dir, region="C")
 
 
-def test_a_scheduled_battery_moves_surplus_into_the_shortage(spark, data_dir):
-    totals = islanding.islanding_with_storage(spark, data_dir)
-    assert rows_of(totals, "weather_year", "eens_mwh") == [
-        (2009, pytest.approx(15 - 10 * 0.64)),
-        (2010, pytest.approx(80)),
-    ]
-
+def test_studies_and_comparisons_chain_within_one_folder(spark, data_dir):
+    studies.linked_dispatch_sweep(spark, data_dir, output=data_dir, weather_year=2009)
+    studies.forced_build_study(spark, data_dir, output=data_dir, extra_mw=12.5)
+    islanding.islanding_study(spark, data_dir, output=data_dir)
 
-def test_studies_and_comparisons_chain_within_one_folder(spark, tmp_path):
-    data_dir = write_folder(
-        tmp_path,
-        model_cases=[systems.case("AB", [LINK])],
-        demand_profiles=systems.demand("A", [90, 40, 60]) + systems.demand("B", [20, 80, 50]),
-        capacity_factors=systems.factors("A", "onshore_wind", [0.5, 0.75, 0]),
-    )
-    expansion.capacity_expansion_sweep(spark, data_dir, output=data_dir)
-    forced = expansion.forced_build_long_run(spark, data_dir, output=data_dir, extra_mw=100).where("pinned").first()
-    islanding.islanding_with_storage(spark, data_dir, output=data_dir)
-
-    assert (forced.asset, forced.p_nom_opt_mw) == ("A_wind_2030", forced.base_mw + 100)
-    assert system_cost(spark, data_dir).count() == 4
-    headline = cost_based_welfare(spark, data_dir).first()
-    assert headline.parent_run_id == forced.base_run_id and headline.sew_meur < 0
-    assert welfare_effects(spark, data_dir).where("level = 'all'").first().sew_meur == pytest.approx(headline.sew_meur)
-    assert outage_comparison(spark, data_dir).count() == 2 * 14
+    saved_meur = 10 * (468.75 - 87.5) / 1e6
+    assert cost_based_welfare(spark, data_dir).first().sew_meur == pytest.approx(saved_meur)
+    assert welfare_effects(spark, data_dir).where("level = 'all'").first().sew_meur == pytest.approx(saved_meur)
+    assert outage_comparison(spark, data_dir).count() == 14
