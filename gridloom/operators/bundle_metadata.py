@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridloom import schemas
 from gridloom.functions import array_total, formulas, named, parsing
 from gridloom.functions.naming import FILE_OF_PATH, FOLDER_OF_PATH
+from gridloom.operators.skew import salted_join
 
 METADATA_FILE = "model_metadata.json"
 
@@ -22,7 +23,9 @@ METADATA = {
     "interconnectors": schemas.INTERCONNECTORS,
     "base_model_case": "string",
     "forced_capacity": "struct<generator: string, base_capacity_mw: double, extra_mw: double, "
-    "forced_capacity_mw: double>",
+    "forced_capacity_mw: double, base_output_dir: string>",
+    "dispatch_model": "boolean",
+    "source_output_dir": "string",
     "source_model_case": "string",
     "source_region": "string",
     "source_weather_year": "smallint",
@@ -62,7 +65,13 @@ def with_metadata(bundles: DataFrame, lines: DataFrame, root: str = "output") ->
         .groupBy(*named(folder=FOLDER_OF_PATH))
         .agg(*named(text=r"array_join(array_sort(collect_set(struct(line_no, line))).line, '\n')"))
         .where(F.col("text").rlike(r"(?s)^\s*\{.*\}\s*\z") & (F.size(objects) == 1))
-        .select("folder", F.from_json("text", schemas.ddl(METADATA), _STRICT_JSON).alias("metadata"))
+        .select(
+            "folder",
+            *named(
+                metadata=F.from_json("text", schemas.ddl(METADATA), _STRICT_JSON),
+                is_forced="size(json_object_keys(get_json_object(text, '$.forced_capacity'))) > 0",
+            ),
+        )
     )
     case = F.get(F.split(F.substr("folder", F.lit(len(root) + 1)), "/"), 1)
     stated_year = parsing.whole_number(parsing.decimal_number(F.col("metadata.weather_year")))
@@ -90,21 +99,22 @@ def catalog_entries(described: DataFrame) -> DataFrame:
     )
 
 
-def as_runs(described: DataFrame, period_weights: Mapping[int, float]) -> DataFrame:
+def as_runs(described: DataFrame) -> DataFrame:
     """Each bundle of `with_metadata` as a model run, whose id follows from its folder.
 
-    Metadata does not record how many years each period stands for, so `period_weights` says it for all runs.
+    A derived run also has the `recorded_folder` of its base, and the `named_folder` in which that would usually lie.
     """
-    weights = ", ".join(f"({int(period)}, double({float(weight)}))" for period, weight in period_weights.items())
     return described.selectExpr(
-        "* EXCEPT (metadata)",
+        "* EXCEPT (metadata, is_forced)",
         "xxhash64(folder) AS run_id",
-        f"CAST(array({weights}) AS {schemas.PERIOD_WEIGHTS}) AS period_weights",
-        """CASE
-            WHEN metadata.forced_capacity IS NOT NULL THEN 'forced'
-            WHEN metadata.fixed_capacity_period IS NOT NULL THEN 'fixed'
-            ELSE 'base'
-        END AS kind""",
+        "CASE WHEN is_forced THEN 'forced' WHEN metadata.dispatch_model THEN 'fixed' ELSE 'base' END AS kind",
+        """trim(TRAILING '/' FROM CASE kind
+            WHEN 'forced' THEN metadata.forced_capacity.base_output_dir WHEN 'fixed' THEN metadata.source_output_dir
+        END) AS recorded_folder""",
+        """CASE WHEN kind != 'base' THEN
+            concat(metadata.base_model_case, '/weather_', coalesce(metadata.source_weather_year, weather_year))
+        END AS named_folder""",
+        "coalesce(metadata.base_model_case, scenario) AS case_name",
         "metadata.solver",
         "metadata.objective AS objective_eur",
         """transform(map_entries(metadata.model_regions), region -> named_struct(
@@ -129,3 +139,42 @@ def as_runs(described: DataFrame, period_weights: Mapping[int, float]) -> DataFr
         ) END AS fixed_fleet""",
         "metadata.fixed_capacities_mw",
     )
+
+
+def with_weights(runs: DataFrame, cases: DataFrame, fallback: Mapping[int, float]) -> DataFrame:
+    """Add `period_weights`, which metadata does not record: those of each run's case, or else the `fallback`.
+
+    A fixed-fleet run keeps only the weight of its own period.
+    """
+    entries = ", ".join(f"({int(period)}, double({float(weight)}))" for period, weight in fallback.items())
+    stated = f"CAST(array({entries}) AS {schemas.PERIOD_WEIGHTS})"
+    by_case = cases.selectExpr("scenario AS case_name", "period_weights AS case_weights")
+    own = "entry.weight IS NOT NULL AND entry.period = coalesce(fixed_fleet.period, entry.period)"
+    return (
+        salted_join(runs, by_case, ["case_name"], spread_by=["folder"], how="left")
+        .withColumns(formulas(case_weights=f"coalesce(case_weights, {stated})"))
+        .withColumns(formulas(period_weights=f"filter(case_weights, entry -> {own})"))
+    )
+
+
+def with_bases(runs: DataFrame, folders: DataFrame, root: str = "output") -> DataFrame:
+    """Add each derived run's `base_folder`, `base_run_id` and how it was `paired_by`; all null if it has no base.
+
+    `folders` lists every `folder` that holds a file, and whether it is `imported`. The recorded folder counts if
+    any file lies below it, even if it then turns out to be no run. Only otherwise is the base looked for by name.
+    """
+    ancestors = "transform(split(folder, '/'), (name, depth) -> substring_index(folder, '/', depth + 1))"
+    occupied = folders.selectExpr(f"explode({ancestors}) AS recorded_folder", "'recorded' AS found_by").distinct()
+    imported = folders.where("imported").selectExpr("folder AS candidate", "folder AS base_folder").distinct()
+    by_name = F.concat(F.lit(f"{root}/"), "named_folder")
+    return (
+        salted_join(runs, occupied, ["recorded_folder"], spread_by=["folder"], how="left")
+        .withColumn("candidate", F.when(F.isnull("found_by"), by_name).otherwise(F.col("recorded_folder")))
+        .transform(salted_join, imported, ["candidate"], spread_by=["folder"], how="left")
+        .selectExpr(
+            *runs.columns,
+            "base_folder",
+            "CASE WHEN base_folder IS NOT NULL THEN xxhash64(base_folder) END AS base_run_id",
+            "CASE WHEN base_folder IS NOT NULL THEN coalesce(found_by, 'name') END AS paired_by",
+        )
+    )

@@ -12,6 +12,7 @@ from gridloom.conventions import (
 )
 from gridloom.errors import refuse_none
 from gridloom.functions import array_total, formulas, lookup, named
+from gridloom.functions.finance import fuel_price
 
 CASE_SERIES = (*SCENARIO_YEAR, "period", "bus")
 REQUIRED_SETTINGS = ("investment_periods", "discount_rate", "voll", "shedding_max_mw")
@@ -101,6 +102,29 @@ def bus_zones(cases: DataFrame) -> DataFrame:
     )
 
 
+def settings_in_force(imported: DataFrame) -> DataFrame:
+    """A row per imported case, bus and distinct period, with the settings that apply there."""
+    investable = "filter(batteries, battery -> coalesce(array_contains(battery.investable_periods, period), true))"
+    return (
+        with_defaults(imported)
+        .selectExpr("* EXCEPT (demand_zones, capacity_factor_zone)", "inline(regions)")
+        .selectExpr("*", "explode(array_distinct(investment_periods)) AS period")
+        .selectExpr(
+            *("path", "scenario", "bus", "period", "active"),
+            "CAST(climate_years AS array<int>) AS climate_years",
+            *("demand_zones", "capacity_factor_zone"),
+            f"{lookup('period_weights', 'period')} AS weight",
+            *("discount_rate", "voll", "shedding_max_mw"),
+            f"""{lookup("capacity_limits", "'wind'")} AS wind_limit_mw""",
+            f"{fuel_price('period')} AS fuel_eur_per_mwh",
+            f"array_sort({LINKS_AT_BUS}.name) AS links",
+            f"{LINK_MW_AT_BUS} AS link_mw",
+            f"sort_array({investable}).technology AS batteries",
+            f"sort_array({investable}).round_trip AS round_trips",
+        )
+    )
+
+
 def sweep_status(cases: DataFrame, runs: DataFrame, complete_runs: DataFrame) -> DataFrame:
     """Every case and weather year with its output folder, its attempts so far and the run that settled it."""
     attempts = (

@@ -45,11 +45,6 @@ def complete(found: DataFrame) -> DataFrame:
     return found.where("size(missing_files) = 0").drop("missing_files")
 
 
-def incomplete(found: DataFrame) -> DataFrame:
-    """The other `folders`, with what they lack."""
-    return found.where("size(missing_files) > 0").select("folder", "missing_files")
-
-
 def capacities(lines: DataFrame, bundles: DataFrame) -> DataFrame:
     """Plants and storage units in one table, whichever of the old and new list layouts a bundle has."""
     return _listed(lines, bundles, [_LISTS[file] for file in DISPATCH_FILES]).select(

@@ -99,13 +99,8 @@ def missing_factor_files(delivered: DataFrame, zones: DataFrame, layout: FactorL
     )
 
 
-def parse_factor_files(lines: DataFrame, layout: FactorLayout = FACTOR_LAYOUT) -> DataFrame:
-    """A row per data line and weather year of each capacity-factor file, and one per file with a bad header.
-
-    Dates are `DD.MM.` and hours count from 1, so hour 25 falls on the next day. A value that cannot be read is
-    null but keeps its row; only a bad date or hour rejects a cell.
-    """
-    lines = lines.where(F.col("path").startswith(layout.folder))
+def factor_headers(lines: DataFrame, layout: FactorLayout = FACTOR_LAYOUT) -> DataFrame:
+    """A row per capacity-factor file: what its name says, and where its columns are or the `reason` against it."""
     line_no = F.col("line_no")
     openings = (
         lines.where(line_no <= layout.preamble_lines)
@@ -113,9 +108,16 @@ def parse_factor_files(lines: DataFrame, layout: FactorLayout = FACTOR_LAYOUT) -
         .agg(F.max(F.when(line_no == layout.preamble_lines, F.col("line"))).alias("line"))
     )
     labels = F.expr("transform(split(line, ','), (label, position) -> struct(position, label))")
-    files = materialize(_read_header(factor_files(openings, layout), labels, ("Date", "Hour")).drop("line"))
+    return _read_header(factor_files(openings, layout), labels, ("Date", "Hour")).drop("line")
+
 
-    body = lines.where(line_no > layout.preamble_lines).distinct()
+def parse_factor_files(lines: DataFrame, files: DataFrame, layout: FactorLayout = FACTOR_LAYOUT) -> DataFrame:
+    """A row per data line and weather year of each of the `factor_headers`, and one per file with a bad header.
+
+    Dates are `DD.MM.` and hours count from 1, so hour 25 falls on the next day. A value that cannot be read is
+    null but keeps its row; only a bad date or hour rejects a cell.
+    """
+    body = lines.where(F.col("line_no") > layout.preamble_lines)
     date = F.expr("get(fields, date_at)")
     cells = (
         salted_join(body, accepted(files).drop("reason"), ["path"], spread_by=["line_no"])
@@ -160,7 +162,7 @@ def parse_demand_sheets(cells: DataFrame, layout: DemandLayout = DEMAND_LAYOUT)
             )
         )
     )
-    rows = (
+    rows = materialize(
         cells.where(row_idx > layout.header_row)
         .withColumn("number", decimal_number(F.col("cell")))
         .groupBy("row_idx", *sheet)

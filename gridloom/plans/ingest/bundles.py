@@ -1,8 +1,9 @@
 """Solvers' output folders into long result tables.
 
 The bundles lie below `{source_dir}/{root}`, as a folder tree or packed into a table; see `Deliveries`. An import
-replaces earlier imports of the same folders and no others. Folders that lack a required file are skipped, and
-listed in `{output}/incomplete_bundles.parquet`.
+replaces earlier imports of the same folders and no others. Runs get their period weights from their case in
+`{source_dir}/model_cases.parquet`, or else from `period_weights`. Folders that are skipped, runs without weights and
+derived runs without a base are listed in the store's `job_findings`, under the name `bundle_import`.
 """
 
 from collections.abc import Mapping
@@ -13,21 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom import schemas
 from gridloom.conventions import SCENARIO_YEAR
 from gridloom.errors import refuse_none
-from gridloom.functions import formulas, named
+from gridloom.functions import formulas, lookup, named
 from gridloom.functions.naming import bus_by_name
 from gridloom.operators import bundle_metadata, solver_bundles
 from gridloom.operators.bundle_metadata import METADATA_FILE
 from gridloom.operators.skew import salted_join
+from gridloom.operators.stacking import stack
 from gridloom.sources import pandas_files
 from gridloom.sources.bundle_store import BundleStore
-from gridloom.sources.deliveries import Deliveries, read_files, read_lines
-from gridloom.sources.sinks import write_table
+from gridloom.sources.deliveries import Deliveries
+from gridloom.sources.findings import record_findings
+from gridloom.sources.pandas_files import BUNDLE_FILES
+from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, output_or_new, run_together
 
 ROOT = "output"
 
 _RUN = ("run_id", *SCENARIO_YEAR)
 
+# Each result table's value column, the column that names what is measured, and the names of a link's ends.
+_MEASURED = {
+    "optimal_capacities": ("p_nom_opt_mw", "asset", {}),
+    "hourly_dispatch": ("dispatch_mw", "asset", {}),
+    "hourly_prices": ("price_eur_per_mwh", "bus", {}),
+    "hourly_flows": ("flow_bus0_to_bus1_mw", "link", {"bus0": "bus", "bus1": "to_bus"}),
+    "hourly_storage_levels": ("state_of_charge_mwh", "asset", {}),
+}
+_MEASUREMENT = {
+    **dict.fromkeys(("folder", "measure", "name"), "string"),
+    "period": "int",
+    "timestep": "timestamp_ntz",
+    **dict.fromkeys(("bus", "to_bus", "carrier"), "string"),
+    "build_year": "int",
+    "value": "double",
+}
+
 
 def run_catalog(spark: SparkSession, source_dir: str, root: str = ROOT) -> DataFrame:
     """Take stock of a solver's output tree: one row per folder that holds a whole run, with its metadata.
@@ -74,14 +95,17 @@ def result_bundle_import(
     period_weights: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """Import CSV bundles into a result store, as five long tables and their metadata, and return its dispatch."""
-    output = output_or_new(spark, output, "results")
+    store = BundleStore(spark, output_or_new(spark, output, "results"))
     lines = Deliveries(spark, source_dir).lines(f"{root}/", [".csv", METADATA_FILE])
-    found = _as_runs(solver_bundles.folders_with_headers(lines), lines, root, period_weights)
-    bundles = solver_bundles.complete(found).select("folder", *_RUN, "headers")
+    unread = formulas(skipped="CASE WHEN size(missing_files) > 0 THEN 'incomplete' END", periods="array(int(NULL))")
+    found = materialize(solver_bundles.folders_with_headers(lines).withColumns(unread))
+    runs = _as_runs(store, source_dir, found, lines, root, period_weights)
+    bundles = runs.select("folder", *_RUN, "headers")
     layouts = materialize(solver_bundles.matrix_layouts(lines, bundles))
-    store = _publish(
-        output,
-        found,
+    _publish(
+        store,
+        found.withColumnRenamed("missing_files", "faulty_files"),
+        runs,
         optimal_capacities=solver_bundles.capacities(lines, bundles),
         hourly_dispatch=solver_bundles.dispatch(lines, layouts),
         hourly_flows=solver_bundles.flows(lines, layouts),
@@ -95,25 +119,78 @@ def result_bundle_import(
 def import_parquet_bundles(
     spark: SparkSession,
     source_dir: str,
-    output: str,
+    output: str | None = None,
+    root: str = ROOT,
+    period_weights: Mapping[int, float] | None = None,
+) -> DataFrame:
+    """Import a tree of Parquet bundles, old layouts included, into a result store, and return all its measurements.
+
+    Folders are chosen as by `run_catalog`, and one with an unreadable table is skipped whole. The result has a row
+    per stored row of the five tables: its `measure`, the `name` of what was measured, and its `value`.
+    """
+    store = BundleStore(spark, output_or_new(spark, output, "results"))
+    _import_parquet(store, source_dir, root, period_weights)
+    tables = (
+        store.table(table).withColumnsRenamed(ends).withColumns(formulas(measure=f"'{value}'", name=name, value=value))
+        for table, (value, name, ends) in _MEASURED.items()
+    )
+    return schemas.conform(stack(*tables), _MEASUREMENT)
+
+
+def bundle_run_registry(
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
     root: str = ROOT,
     period_weights: Mapping[int, float] | None = None,
 ) -> DataFrame:
-    """Import a tree of Parquet bundles into a result store, and return its runs."""
-    files = read_files(spark, source_dir, root)
-    metadata = read_lines(spark, source_dir, root, METADATA_FILE)
-    found = _as_runs(solver_bundles.folders(files, pandas_files.REQUIRED_FILES), metadata, root, period_weights)
-    prices = pandas_files.read_results(files, "hourly_prices")
-    buses = prices.select("folder", "bus").distinct().groupBy("folder").agg(*named(buses="collect_list(bus)"))
-    bundles = materialize(solver_bundles.complete(found).select("folder", *_RUN).join(buses, "folder", "left"))
-
-    results = {}
-    for name in pandas_files.BUNDLE_FILES:
-        rows = pandas_files.read_results(files, name).drop(*_RUN)
-        results[name] = salted_join(rows, bundles, ["folder"], spread_by=[schemas.finest_key(rows)])
+    """Import Parquet bundles as runs that reports can weight and pair, and show how each was registered.
+
+    The store is written as by `import_parquet_bundles`. The result has a row per bundle and dispatched period, with
+    the folder of its base run and the period's weight, which is 1 where it is not known.
+    """
+    store = BundleStore(spark, output_or_new(spark, output, "results"))
+    runs = _import_parquet(store, source_dir, root, period_weights).selectExpr("*", "explode(periods) AS period")
+    weight = lookup("case_weights", "period")
+    return runs.select(
+        *("folder", "period", *SCENARIO_YEAR, "run_at", "kind", "base_folder", "paired_by"),
+        *named(weight=f"coalesce({weight}, 1)", weight_known=f"{weight} IS NOT NULL"),
+    )
+
+
+def _import_parquet(store: BundleStore, source_dir: str, root: str, weights: Mapping[int, float] | None) -> DataFrame:
+    """Publish the sound Parquet bundles, and return their runs."""
+    files = Deliveries(store.spark, source_dir).files("bundle_files", f"{root}/")
+    rows = materialize(pandas_files.read_results(files))
+    found = materialize(_parquet_folders(files, rows, root))
+    metadata = files.selectExpr("path", "0 AS line_no", "try_validate_utf8(string(content)) AS line")
+    runs = _as_runs(store, source_dir, found, metadata, root, weights)
+
+    rows = salted_join(rows, runs.select("folder", *_RUN, "buses"), ["folder"], spread_by=["timestep", "asset"])
+    results = {name: rows.where(f"file = '{file}'") for name, file in BUNDLE_FILES.items()}
     for name in ("optimal_capacities", "hourly_dispatch"):
-        results[name] = results[name].withColumns(formulas(bus=f"coalesce(bus, {bus_by_name('asset', 'buses')})"))
-    return _publish(output, found, **results).catalog()
+        results[name] = results[name].withColumns(formulas(bus=f"if(has_bus, bus, {bus_by_name('asset', 'buses')})"))
+    _publish(store, found, runs, **results)
+    return runs
+
+
+def _parquet_folders(files: DataFrame, rows: DataFrame, root: str) -> DataFrame:
+    """Every folder with its priced `buses`, its dispatched `periods` and, if it is `skipped`, why."""
+    folders = solver_bundles.folders(files, pandas_files.REQUIRED_FILES)
+    chosen = bundle_metadata.catalogued(solver_bundles.complete(folders), root).selectExpr("folder", "true AS chosen")
+    contents = rows.groupBy("folder").agg(
+        *named(
+            unreadable_files="sort_array(collect_set(CASE WHEN unreadable THEN file END))",
+            buses=f"collect_set(CASE WHEN file = '{BUNDLE_FILES['hourly_prices']}' THEN bus END)",
+            periods=f"collect_set(CASE WHEN file = '{BUNDLE_FILES['hourly_dispatch']}' THEN period END)",
+        )
+    )
+    verdict = formulas(
+        skipped="""CASE WHEN size(missing_files) > 0 THEN 'incomplete' WHEN chosen IS NULL THEN 'not_a_run_folder'
+            WHEN size(unreadable_files) > 0 THEN 'unreadable' END""",
+        faulty_files="if(size(missing_files) > 0, missing_files, unreadable_files)",
+    )
+    return folders.join(chosen, "folder", "left").join(contents, "folder", "left").withColumns(verdict)
 
 
 def _lines_and_bundles(spark: SparkSession, source_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
@@ -122,15 +199,29 @@ def _lines_and_bundles(spark: SparkSession, source_dir: str, root: str) -> tuple
     return lines, materialize(bundles.select("folder", "headers"))
 
 
-def _as_runs(found: DataFrame, lines: DataFrame, root: str, weights: Mapping[int, float] | None) -> DataFrame:
-    return materialize(bundle_metadata.as_runs(bundle_metadata.with_metadata(found, lines, root), weights or {}))
-
-
-def _publish(output: str, found: DataFrame, **results: DataFrame) -> BundleStore:
-    store = BundleStore(found.sparkSession, output)
+def _as_runs(
+    store: BundleStore, source_dir: str, found: DataFrame, lines: DataFrame, root: str, weights: Mapping | None
+) -> DataFrame:
+    """The folders that are not `skipped` as weighted runs. Their bases may also have been imported earlier."""
+    tables = Tables(store.spark, source_dir)
+    cases = tables.cases if tables.has("model_cases") else schemas.empty(store.spark, schemas.MODEL_CASES)
+    folders = found.selectExpr("folder", "skipped IS NULL AS imported")
+    if store.exists():
+        folders = folders.union(store.catalog().selectExpr("folder", "true AS imported"))
+    runs = bundle_metadata.as_runs(bundle_metadata.with_metadata(found.where("skipped IS NULL"), lines, root))
+    weighted = bundle_metadata.with_weights(runs, cases, weights or {})
+    return materialize(bundle_metadata.with_bases(weighted, folders, root))
+
+
+def _publish(store: BundleStore, found: DataFrame, runs: DataFrame, **results: DataFrame) -> None:
+    unweighted = "size(period_weights) = 0 OR size(array_except(array_compact(periods), period_weights.period)) > 0"
+    findings = stack(
+        found.where("skipped IS NOT NULL").selectExpr("folder", "skipped AS reason", "faulty_files AS files"),
+        runs.where(unweighted).selectExpr("folder", "'no_weight' AS reason"),
+        runs.where("kind != 'base' AND base_run_id IS NULL").selectExpr("folder", "'no_base' AS reason"),
+    )
     run_together(
         store.spark,
-        partial(store.publish_runs, solver_bundles.complete(found), keys=["folder"], **results),
-        partial(write_table, solver_bundles.incomplete(found), f"{store.root}/incomplete_bundles.parquet"),
+        partial(store.publish_runs, runs, keys=["folder"], **results),
+        partial(record_findings, store.root, "bundle_import", found.select("folder"), findings),
     )
-    return store

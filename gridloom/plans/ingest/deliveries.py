@@ -51,16 +51,19 @@ def capacity_factor_ingest(
     missing = wide_profiles.missing_factor_files(delivered, delivered.select("zone").distinct(), layout)
     if strict:
         refuse_any(missing, "capacity-factor files are missing")
-    parsed = materialize(wide_profiles.parse_factor_files(deliveries.lines(layout.folder), layout))
-    table = accepted(parsed).select(*wide_profiles.FACTOR_COLUMNS)
+    lines = deliveries.lines(layout.folder)
+    headers = materialize(wide_profiles.factor_headers(lines, layout))
+    table = accepted(wide_profiles.parse_factor_files(deliveries.without_repeats(lines), headers, layout))
+    # Repeats are dropped from the few rejected cells, which spares the lines a second shuffle.
+    quarantine = rejected(wide_profiles.parse_factor_files(lines, headers, layout), "path", "line_no", "weather_year")
     written, *_ = write_tables(
         {
-            output: table,
-            beside(output, "quarantine"): rejected(parsed, "path", "line_no", "weather_year"),
+            output: table.select(*wide_profiles.FACTOR_COLUMNS),
+            beside(output, "quarantine"): quarantine.distinct(),
             beside(output, "missing"): missing,
-            beside(output, "summary"): quality.factor_summary(table),
         }
     )
+    write_table(quality.factor_summary(written), beside(output, "summary"))
     return written
 
 
@@ -73,15 +76,14 @@ def demand_ingest(
     """
     output = _table_output(spark, output, "demand_profiles")
     cells = materialize(workbooks.unpack(Deliveries(spark, source_dir).workbooks(layout.folder)))
-    parsed = materialize(wide_profiles.parse_demand_sheets(cells, layout))
-    table = accepted(parsed).select(*wide_profiles.DEMAND_COLUMNS)
-    written, *_ = write_tables(
+    parsed = wide_profiles.parse_demand_sheets(cells, layout)
+    written, _ = write_tables(
         {
-            output: table,
+            output: accepted(parsed).select(*wide_profiles.DEMAND_COLUMNS),
             beside(output, "quarantine"): rejected(parsed, "path", "sheet", "row_idx", "weather_year"),
-            beside(output, "summary"): quality.demand_summary(table),
         }
     )
+    write_table(quality.demand_summary(written), beside(output, "summary"))
     return written
 
 
@@ -121,9 +123,10 @@ def import_prepared_profiles(
 ) -> DataFrame:
     """Turn long profile tables that were written with pandas into `capacity_factors` or `demand_profiles`."""
     if table not in PROFILE_TABLES:
-        raise InputError(f"{table} is none of {PROFILE_TABLES}")
+        raise InputError(f"{table} is none of {list(PROFILE_TABLES)}")
     rows = pandas_files.read_rows(read_files(spark, source_dir, names=names), schemas.TABLES[table])
-    return write_table(rows.drop("folder").withColumn("loaded_at", F.expr(UTC_NOW)), output)
+    refuse_any(rows.where("unreadable").select("path"), "profile tables cannot be read")
+    return write_table(rows.select(*schemas.TABLES[table]).withColumn("loaded_at", F.expr(UTC_NOW)), output)
 
 
 def workbook_cell_scan(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:

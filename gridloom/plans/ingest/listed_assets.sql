@@ -1,6 +1,6 @@
--- uses: bundle_fields, bundle_files, csv_fields
+-- uses: bundle_fields, csv_bundle_files, csv_fields
 WITH buses AS (
-    SELECT folder, field AS bus FROM bundle_files JOIN csv_fields USING (path)
+    SELECT folder, field AS bus FROM csv_bundle_files JOIN csv_fields USING (path)
     WHERE file = 'marginal_price.csv' AND line_no = 0 AND field NOT IN ('period', 'timestep')
 ), lines AS (
     SELECT folder, file, line_no, bool_or(name = 'bus') AS has_bus,

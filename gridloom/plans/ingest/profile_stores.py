@@ -16,12 +16,12 @@ from gridloom.functions import formulas
 from gridloom.functions.clock import UTC_NOW
 from gridloom.operators import profiles, quality, wide_profiles
 from gridloom.operators.profiles import DEMAND, FACTORS, ProfileKind
-from gridloom.operators.skew import salted_join
+from gridloom.operators.skew import salted_join, with_keys
 from gridloom.operators.stacking import stack
 from gridloom.operators.wide_profiles import DEMAND_LAYOUT, FACTOR_LAYOUT, DemandLayout, FactorLayout
 from gridloom.sources.deliveries import Deliveries
+from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.sinks import write_table
-from gridloom.sources.sliced_table import SlicedTable
 from gridloom.sources.tables import Tables, profile_store
 from gridloom.workspace import materialize, output_or_new, run_together
 
@@ -106,11 +106,11 @@ def onboarded_cases(spark: SparkSession, output: str) -> DataFrame:
     return _case_table(spark, output).read()
 
 
-def _case_table(spark: SparkSession, output: str) -> SlicedTable:
-    return SlicedTable(spark, f"{output}/onboarded_cases", schemas.MODEL_CASES, bucket_by=["scenario"], buckets=1)
+def _case_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/onboarded_cases", schemas.MODEL_CASES, key=["scenario"])
 
 
-def _seeded(tables: Tables, output: str, kind: ProfileKind) -> SlicedTable:
+def _seeded(tables: Tables, output: str, kind: ProfileKind) -> KeyedTable:
     store = profile_store(tables.spark, output, kind.table)
     if not store.exists():
         store.append(profiles.current_rows(tables.read(kind.table), kind))
@@ -118,8 +118,11 @@ def _seeded(tables: Tables, output: str, kind: ProfileKind) -> SlicedTable:
 
 
 def _delivered_factors(tables: Tables, output: str, layout: FactorLayout) -> DataFrame:
-    lines = Deliveries(tables.spark, tables.folder).lines(layout.folder)
-    return _sifted(wide_profiles.parse_factor_files(lines, layout), f"{output}/{FACTORS.table}", "line_no")
+    deliveries = Deliveries(tables.spark, tables.folder)
+    lines = deliveries.lines(layout.folder)
+    headers = materialize(wide_profiles.factor_headers(lines, layout))
+    parsed = wide_profiles.parse_factor_files(deliveries.without_repeats(lines), headers, layout)
+    return _sifted(materialize(parsed), f"{output}/{FACTORS.table}", "line_no")
 
 
 def _delivered_demand(tables: Tables, output: str, layout: DemandLayout) -> DataFrame:
@@ -129,7 +132,6 @@ def _delivered_demand(tables: Tables, output: str, layout: DemandLayout) -> Data
 
 def _sifted(parsed: DataFrame, store_root: str, *place: str) -> DataFrame:
     """The accepted rows of a delivery. The rest goes to the quarantine beside the store."""
-    parsed = materialize(parsed)
     write_table(wide_profiles.rejected(parsed, "path", *place, "weather_year"), f"{store_root}.quarantine.parquet")
     return wide_profiles.accepted(parsed)
 
@@ -138,18 +140,18 @@ def _winners(delivery: DataFrame, kind: ProfileKind) -> DataFrame:
     return profiles.delivered_winners(delivery, kind, _PRECEDENCE[kind.table]).withColumns(formulas(loaded_at=UTC_NOW))
 
 
-def _upsert(store: SlicedTable, delivery: DataFrame, kind: ProfileKind) -> tuple[DataFrame, DataFrame]:
-    """Write the delivery with the slices that it revises. Returns what was written, and the rest of the store.
+def _upsert(store: KeyedTable, delivery: DataFrame, kind: ProfileKind) -> tuple[DataFrame, DataFrame]:
+    """Write the delivery with the series that it revises. Returns what was written, and the rest of the store.
 
     The change log is written along with the rows, where other readers ignore it, so reporting on it is a plain scan.
     """
     logged = dataclasses.replace(store, schema={**store.schema, **profiles.CHANGE_LOG})
-    touched = store.slices_to_rewrite(delivery)
-    untouched = store.read(store.slices().keys() - touched)
+    touched = store.keys_of(delivery)
+    untouched = with_keys(store.read(), touched, "left_anti")
     return logged.replace(touched, profiles.revise(store.read(touched), _winners(delivery, kind), kind)), untouched
 
 
-def _append_zones(store: SlicedTable, delivery: DataFrame, kind: ProfileKind, zones: DataFrame) -> None:
+def _append_zones(store: KeyedTable, delivery: DataFrame, kind: ProfileKind, zones: DataFrame) -> None:
     """Append the delivered rows of those `zones` that the store does not hold yet."""
     due = zones.join(store.read().select("zone").distinct(), "zone", "left_anti")
     store.append(_winners(salted_join(delivery, due, ["zone"], spread_by=["timestep"]), kind))

@@ -1,8 +1,8 @@
--- uses: bundle_files
+-- uses: csv_bundle_files
 WITH complete AS (
     SELECT folder, nullif(split_part(folder, '/', 2), '') AS case_name, len(string_split(folder, '/')) AS depth,
            bool_or(file = 'links_p0.csv') AS has_flows
-    FROM bundle_files WHERE len(string_split(folder, '/')) <= 3 GROUP BY folder
+    FROM csv_bundle_files WHERE len(string_split(folder, '/')) <= 3 GROUP BY folder
 ), taken AS (
     SELECT * FROM complete
     QUALIFY depth = if(depth = 1, max(depth) OVER (), max(depth) OVER (PARTITION BY case_name))

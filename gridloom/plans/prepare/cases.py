@@ -5,18 +5,37 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.errors import refuse_any
 from gridloom.operators import cases, quality
 from gridloom.operators.runs import having_rows_in
-from gridloom.sources.case_files import parse_case_files
-from gridloom.sources.deliveries import read_files
-from gridloom.sources.sinks import write_table
+from gridloom.operators.skew import spread
+from gridloom.operators.stacking import stack
+from gridloom.sources import case_files
+from gridloom.sources.deliveries import Deliveries
+from gridloom.sources.sinks import beside, write_tables
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize
+from gridloom.workspace import materialize, output_or_new
 
 
-def import_case_files(spark: SparkSession, source_dir: str, output: str, edition: str | None = None) -> DataFrame:
-    """Turn a folder of YAML case files into a `model_cases` table whose cases use one catalogue `edition`."""
-    definitions = materialize(parse_case_files(read_files(spark, source_dir, names="*.{yaml,yml}"), edition))
-    refuse_any(definitions.groupBy("scenario").count().where("count > 1"), "cases are defined more than once")
-    return write_table(definitions, output)
+def import_case_files(
+    spark: SparkSession, source_dir: str, output: str | None = None, edition: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Turn a tree of YAML case files into a `model_cases` table whose cases use one catalogue `edition`.
+
+    Returns what each case comes to per bus and period, with defaults filled in and the fuel price in EUR. Rejected
+    files, and case names that several files use, are listed beside the table as its `quarantine`. Such namesakes
+    stay apart by their `path`, but other jobs expect a name only once. With `strict`, either fault is an error.
+    """
+    output = output_or_new(spark, output, "model_cases.parquet")
+    files = Deliveries(spark, source_dir).files("case_files", names="*.{yaml,yml}")
+    parsed = materialize(case_files.parse_case_files(spread(files, "path")))
+    definitions = case_files.cases_in(parsed, edition)
+    namesakes = definitions.groupBy("scenario").count().where("count > 1")
+    faults = stack(
+        parsed.where("reason IS NOT NULL").select("path", "reason"),
+        definitions.join(namesakes, "scenario").selectExpr("path", "'name_used_more_than_once' AS reason", "scenario"),
+    )
+    if strict:
+        refuse_any(faults, "case files have faults")
+    written, _ = write_tables({output: definitions, beside(output, "quarantine"): faults})
+    return cases.settings_in_force(written)
 
 
 def case_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -1,6 +1,7 @@
 """Case definitions from YAML files. One file holds shared settings and any number of cases."""
 
 import json
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -9,67 +10,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.functions import named
+from gridloom.conventions import DEFAULT_FACTOR_ZONE, DEFAULT_ROUND_TRIP, DEFAULT_WEATHER_YEAR
+from gridloom.functions import finite, formulas, lookup
+from gridloom.functions.finance import fuel_price
 from gridloom.tasks import ship_module
 
 ship_module(__name__)
 
 _ZONES = "demand_zones: array<string>, capacity_factor_zone: string"
 _BY_NAME = "map<string, double>"
+# Of these, only the first that a file has counts.
+_FUEL_PRICES = ("gas_price_dkk_per_gj_fuel", "gas_price_dkk_per_mwh_fuel", "gas_price_eur_per_mwh_fuel")
 
 # The keys of a case file.
 _SETTINGS = {
     "investment_periods": "array<int>",
     "climate_years": "array<smallint>",
+    "active_model": "string",
     "model_cases": f"map<string, struct<{_ZONES}, regions: map<string, struct<{_ZONES}>>, "
     f"interconnectors: {schemas.INTERCONNECTORS}>>",
     "period_weights": _BY_NAME,
     "discount_rate": "double",
     "eurdkk": "double",
-    "gas_price_dkk_per_gj_fuel": _BY_NAME,
-    "gas_price_dkk_per_mwh_fuel": _BY_NAME,
-    "gas_price_eur_per_mwh_fuel": _BY_NAME,
+    **dict.fromkeys(_FUEL_PRICES, _BY_NAME),
     "load_shedding": "struct<variable_cost_eur_per_mwh: double, max_capacity_mw: double>",
     "capacity_limits_mw": _BY_NAME,
     "battery_technologies": "map<string, struct<duration_hours: double, round_trip_efficiency: double, "
     "investable_periods: array<int>>>",
 }
 
+# What a file that leaves a key out is taken to say.
+_DEFAULTS = {
+    "climate_years": [DEFAULT_WEATHER_YEAR],
+    "active_model": "DK",
+    "model_cases": {"DK": {"demand_zones": ["DKE1", "DKW1"], "capacity_factor_zone": DEFAULT_FACTOR_ZONE}},
+    "eurdkk": 1,
+    "battery_technologies": {},
+}
+
+
+def parse_case_files(files: DataFrame) -> DataFrame:
+    """Per `path` and `content`: the file's settings, named as in `model_cases`, or the `reason` against it."""
+    settings = (
+        files.select("path", "content")
+        .mapInPandas(_as_json, "path string, document string, reason string")
+        .select("path", "reason", F.inline(F.array(F.from_json("document", schemas.ddl(_SETTINGS)))))
+    )
+    stored = {
+        "period_weights": "map_entries(period_weights)",
+        "gas_dkk_per_gj": "map_entries(gas_price_dkk_per_gj_fuel)",
+        "gas_dkk_per_mwh": "map_entries(gas_price_dkk_per_mwh_fuel)",
+        "gas_eur_per_mwh": "map_entries(gas_price_eur_per_mwh_fuel)",
+        "voll": "load_shedding.variable_cost_eur_per_mwh",
+        "shedding_max_mw": "load_shedding.max_capacity_mw",
+        "capacity_limits": "map_entries(capacity_limits_mw)",
+        "batteries": _as_list("battery_technologies", "duration_hours", "round_trip_efficiency", "investable_periods"),
+    }
+    reason = f"""CASE
+        WHEN reason IS NOT NULL THEN reason
+        WHEN NOT map_contains_key(model_cases, active_model) THEN 'unknown_active_model'
+        WHEN exists(investment_periods, period -> {lookup("period_weights", "period")} IS NULL) THEN 'missing_weight'
+        WHEN exists(investment_periods, period -> {finite(fuel_price("period"))} IS NULL) THEN 'missing_fuel_price'
+    END"""
+    typed = {name: f"CAST({value} AS {schemas.MODEL_CASES[name]})" for name, value in stored.items()}
+    return settings.withColumns(formulas(**typed)).withColumns(formulas(reason=reason))
 
-def parse_case_files(files: DataFrame, edition: str | None = None) -> DataFrame:
-    """The cases in the files' `content`, in the shape of `model_cases`. A setting of the wrong type fails the job."""
-    settings = F.from_json("document", schemas.ddl(_SETTINGS), {"mode": "FAILFAST"})
+
+def cases_in(parsed: DataFrame, edition: str | None = None) -> DataFrame:
+    """The accepted files' cases in the shape of `model_cases`, each with its `path` and whether it is `active`."""
     cases = (
-        files.select("content")
-        .mapInPandas(_as_json, "document string")
-        .select(F.inline(F.array(settings)))
+        parsed.where("reason IS NULL")
         .selectExpr("*", "explode(model_cases) AS (scenario, definition)")
-        .select(
-            "scenario",
-            "investment_periods",
-            "climate_years",
-            "definition.demand_zones",
-            "definition.capacity_factor_zone",
-            "definition.interconnectors",
-            "discount_rate",
-            "eurdkk",
-            *named(
+        .select("*", "definition.*")
+        .withColumns(
+            formulas(
                 edition=F.lit(edition),
-                regions=_as_list("definition.regions", "demand_zones", "capacity_factor_zone"),
-                period_weights="map_entries(period_weights)",
-                gas_dkk_per_gj="map_entries(gas_price_dkk_per_gj_fuel)",
-                gas_dkk_per_mwh="map_entries(gas_price_dkk_per_mwh_fuel)",
-                gas_eur_per_mwh="map_entries(gas_price_eur_per_mwh_fuel)",
-                voll="load_shedding.variable_cost_eur_per_mwh",
-                shedding_max_mw="load_shedding.max_capacity_mw",
-                capacity_limits="map_entries(capacity_limits_mw)",
-                batteries=_as_list(
-                    "battery_technologies", "duration_hours", "round_trip_efficiency", "investable_periods"
-                ),
-            ),
+                active="scenario = active_model",
+                regions=_as_list("regions", "demand_zones", "capacity_factor_zone"),
+            )
         )
     )
-    return schemas.conform(cases, schemas.MODEL_CASES)
+    return schemas.conform(cases, {**schemas.MODEL_CASES, "path": "string", "active": "boolean"})
 
 
 def _as_list(mapping: str, *fields: str) -> str:
@@ -79,8 +100,102 @@ def _as_list(mapping: str, *fields: str) -> str:
 
 def _as_json(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     class Loader(yaml.SafeLoader):
-        """No setting is a truth value, and the zone NO is not false."""
+        """Leaves scalars as text, so that the zone NO is not false and 5e5 is a number like any other."""
+
+    for kind in ("bool", "int", "float", "timestamp", "value"):
+        Loader.add_constructor(f"tag:yaml.org,2002:{kind}", Loader.construct_yaml_str)
+
+    def read(content: bytes | str) -> tuple[str | None, str | None]:
+        try:
+            return json.dumps(_file(yaml.load(content, Loader))), None
+        except (yaml.YAMLError, RecursionError):
+            return None, "invalid_yaml"
+        except ValueError as error:
+            return None, str(error)
 
-    Loader.add_constructor("tag:yaml.org,2002:bool", Loader.construct_yaml_str)
     for batch in batches:
-        yield pd.DataFrame({"document": [json.dumps(yaml.load(bytes(text), Loader)) for text in batch["content"]]})
+        rows = [(path, *read(content)) for path, content in batch.itertuples(index=False)]
+        yield pd.DataFrame(rows, columns=["path", "document", "reason"])
+
+
+def _file(settings: object) -> dict:
+    by_period, years = _mapping_of(_year, _number), _list_of(_year)
+    fuel = next((key for key in _FUEL_PRICES if _typed(settings, dict).get(key) is not None), _FUEL_PRICES[-1])
+    battery = _record(
+        {"round_trip_efficiency": DEFAULT_ROUND_TRIP, "investable_periods": None},
+        duration_hours=_number,
+        round_trip_efficiency=_number,
+        investable_periods=years,
+    )
+    return _record(
+        _DEFAULTS,
+        investment_periods=years,
+        climate_years=years,
+        active_model=_name,
+        model_cases=_mapping_of(_name, _case),
+        period_weights=by_period,
+        discount_rate=_number,
+        eurdkk=_number,
+        **{fuel: by_period},
+        load_shedding=_record({}, variable_cost_eur_per_mwh=_number, max_capacity_mw=_number),
+        capacity_limits_mw=_mapping_of(_name, _number),
+        battery_technologies=_mapping_of(_name, battery),
+    )(settings)
+
+
+def _case(case: object) -> dict:
+    zones = {"demand_zones": _list_of(_name), "capacity_factor_zone": _name}
+    regions = {"regions": _mapping_of(_name, _record({}, **zones))}
+    layout = zones if _typed(case, dict).get("regions") is None else regions
+    links = _list_of(_record({"name": None}, name=_name, bus0=_name, bus1=_name, capacity_mw=_number))
+    defaults = {"capacity_factor_zone": DEFAULT_FACTOR_ZONE, "interconnectors": []}
+    return _record(defaults, interconnectors=links, **layout)(case)
+
+
+def _record(defaults: dict, /, **readers):
+    """A reader of mappings with these keys, which are required unless they have a default."""
+
+    def read(found: object) -> dict:
+        if missing := sorted(readers.keys() - _typed(found, dict).keys() - defaults.keys()):
+            raise ValueError(f"missing_key:{missing[0]}")
+        return {
+            key: defaults[key] if found.get(key) is None and key in defaults else reader(found[key])
+            for key, reader in readers.items()
+        }
+
+    return read
+
+
+def _mapping_of(read_key, read_value):
+    return lambda found: {read_key(key): read_value(value) for key, value in _typed(found, dict).items()}
+
+
+def _list_of(read_item):
+    return lambda found: [] if found is None else [read_item(item) for item in _typed(found, list)]
+
+
+def _typed(found: object, kind: type):
+    if not isinstance(found, kind):
+        raise ValueError("wrong_layout")
+    return found
+
+
+def _name(found: object) -> str:
+    return _typed(found, str)
+
+
+def _number(found: object) -> float:
+    try:
+        number = float(_name(found))
+    except ValueError:
+        number = math.nan
+    if not math.isfinite(number):
+        raise ValueError("unreadable_number")
+    return number
+
+
+def _year(found: object) -> int:
+    year = _number(found)
+    if not year.is_integer() or abs(year) >= 2**15:
+        raise ValueError("unreadable_number")
+    return int(year)

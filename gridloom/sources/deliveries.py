@@ -1,6 +1,7 @@
-"""The raw files that were delivered to a data folder: CSV and JSON text, and xlsx workbooks."""
+"""The raw files that were delivered to a data folder: CSV, JSON and YAML text, workbooks and Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,19 +10,24 @@ from gridloom import schemas
 from gridloom.errors import InputError
 from gridloom.functions import ends_in, named
 from gridloom.functions.windows import earlier
-from gridloom.operators.skew import broadcast_if_small
+from gridloom.operators.skew import broadcast_if_small, with_keys
+from gridloom.operators.stacking import stack
+from gridloom.schemas import TABLES
 from gridloom.sources import workbooks
 from gridloom.sources.filesystem import Location
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize
 
+_WORKBOOKS = "*.xlsx"
+
 
 class Deliveries:
     """Reads the files below a folder, each under its `path` within that folder.
 
     Millions of small files are slow to list and open, so they may also come packed into the folder's tables
-    `file_lines`, `workbooks` and `sheet_cells`. Where such a table exists, it is read in place of the tree.
-    Every `subfolder` ends in a slash, or is empty for the whole tree.
+    `file_lines`, `workbooks`, `sheet_cells`, `case_files` and `bundle_files`. Such a table is read along with the
+    tree, and a loose file takes the place of a packed one with the same path. Every `subfolder` ends in a slash,
+    or is empty for the whole tree.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,30 +37,46 @@ class Deliveries:
 
     def paths(self, subfolder: str) -> DataFrame:
         """The `path` of each file, possibly repeated. No content is read."""
-        if self._tables.has("file_lines"):
-            return self._packed("file_lines", subfolder).select("path")
-        return read_files(self.spark, self.folder, subfolder).select("path")
+        return self._both("file_lines", subfolder, "*", lambda: self._tree(subfolder, "*")).select("path")
 
     def lines(self, subfolder: str, endings: Sequence[str] = (".csv",)) -> DataFrame:
         """The numbered lines of the files whose name has one of the endings. Packed lines may be repeated."""
-        if self._tables.has("file_lines"):
-            return self._packed("file_lines", subfolder).where(ends_in("path", endings))
-        return read_lines(self.spark, self.folder, subfolder, f"*{{{','.join(endings)}}}")
+        names = f"*{{{','.join(endings)}}}"
+        loose = partial(read_lines, self.spark, self.folder, subfolder, names)
+        return self._both("file_lines", subfolder, names, loose).where(ends_in("path", endings))
+
+    def without_repeats(self, lines: DataFrame) -> DataFrame:
+        """Each of the `lines` once. Only packed lines can repeat, so loose files alone cost no shuffle."""
+        return lines.distinct() if self._tables.has("file_lines") else lines
+
+    def files(self, table: str, subfolder: str = "", names: str = "*") -> DataFrame:
+        """The `path` and `content` of the files packed into `table`, and of the loose ones with matching `names`."""
+        return self._both(table, subfolder, names, lambda: schemas.conform(self._tree(subfolder, names), TABLES[table]))
 
     def workbooks(self, subfolder: str = "") -> DataFrame:
         """The `path` and `content` of each workbook."""
-        if self._tables.has("workbooks"):
-            return self._packed("workbooks", subfolder)
-        return read_files(self.spark, self.folder, subfolder, "*.xlsx")
+        return self.files("workbooks", subfolder, _WORKBOOKS)
 
     def sheet_cells(self, subfolder: str) -> DataFrame:
         """The non-empty cells of all sheets. An unreadable workbook gives one row with a `reason` instead."""
-        if self._tables.has("sheet_cells"):
-            return self._packed("sheet_cells", subfolder).selectExpr("*", "string(NULL) AS reason")
-        return materialize(workbooks.unpack(self.workbooks(subfolder)))
 
-    def _packed(self, table: str, subfolder: str) -> DataFrame:
-        return self._tables.read(table).where(F.col("path").startswith(subfolder))
+        def unpacked() -> DataFrame:
+            return materialize(workbooks.unpack(self._tree(subfolder, _WORKBOOKS)))
+
+        cells = self._both("sheet_cells", subfolder, _WORKBOOKS, unpacked)
+        return schemas.conform(cells, {**schemas.SHEET_CELLS, "reason": "string"})
+
+    def _tree(self, subfolder: str, names: str) -> DataFrame:
+        return read_files(self.spark, self.folder, subfolder, names)
+
+    def _both(self, table: str, subfolder: str, names: str, read_loose: Callable[[], DataFrame]) -> DataFrame:
+        if not self._tables.has(table):
+            return read_loose()
+        packed = self._tables.read(table).where(F.col("path").startswith(subfolder))
+        has_folder = Location(self.spark, f"{self.folder}/{subfolder}").is_folder()
+        if not has_folder or not (loose := self._tree(subfolder, names)).inputFiles():
+            return packed
+        return stack(with_keys(packed, loose.select("path"), "left_anti"), read_loose())
 
 
 def read_lines(spark: SparkSession, folder: str, subfolder: str = "", names: str = "*.csv") -> DataFrame:

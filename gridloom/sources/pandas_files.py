@@ -7,13 +7,15 @@ reader refuses most of that, so each file, which one machine once held whole, is
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridloom import schemas
+from gridloom.functions import ends_in
+from gridloom.functions.naming import FILE_OF_PATH, FOLDER_OF_PATH
 from gridloom.tasks import ship_module
 
 ship_module(__name__)
@@ -27,28 +29,50 @@ BUNDLE_FILES = {
     "hourly_storage_levels": "hourly_storage_state_of_charge.parquet",
 }
 REQUIRED_FILES = tuple(BUNDLE_FILES[name] for name in schemas.REQUIRED_RESULTS)
+_RESULT_COLUMNS = {
+    name: kind
+    for table in schemas.RESULT_TABLES.values()
+    for name, kind in table.items()
+    if name not in schemas.MODEL_RUNS
+}
 
 # Columns that those tools name otherwise.
 _RENAMED = {"generator": "asset", "storage_unit": "asset", "timestamp": "timestep"}
 
 
 def read_rows(files: DataFrame, columns: schemas.Schema) -> DataFrame:
-    """The rows in the `content` of all files, each with its file's `folder`. Absent columns are null, as is NaN."""
-    schema = StructType.fromDDL(schemas.ddl({"folder": "string", **columns}))
+    """The rows in the `content` of all files, each with its file's `path` and whether that `has_bus` as a column.
+
+    Absent columns are null, as are numbers that are not finite. A file that cannot be read to its end gives a row
+    that is `unreadable`, after whatever rows it could give.
+    """
+    schema = StructType.fromDDL(f"path string, unreadable boolean, has_bus boolean, {schemas.ddl(columns)}")
     wanted = to_arrow_schema(schema)
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
-                    found = {_RENAMED.get(label, label): rows[label] for label in rows.column_names}
-                    found["folder"] = pa.repeat(path.as_py().rpartition("/")[0], len(rows))
-                    arrays = [found.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in wanted]
-                    yield pa.record_batch(arrays, wanted)
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                try:
+                    for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
+                        about = {"path": path, "unreadable": False, "has_bus": "bus" in rows.column_names}
+                        found = {_RENAMED.get(label, label): rows[label] for label in rows.column_names}
+                        found |= {name: pa.repeat(value, len(rows)) for name, value in about.items()}
+                        arrays = [_cast(found.get(field.name, pa.nulls(len(rows))), field.type) for field in wanted]
+                        yield pa.record_batch(arrays, wanted)
+                except (pa.ArrowException, OSError, KeyError):
+                    yield pa.RecordBatch.from_pylist([{"path": path, "unreadable": True}], wanted)
+
+    return files.select("path", "content").mapInArrow(cast, schema)
+
 
-    return files.mapInArrow(cast, schema).replace(float("nan"), None)
+def read_results(files: DataFrame) -> DataFrame:
+    """`read_rows` for all result tables at once, by `folder` and `file`, so that each file is decoded only once."""
+    tables = files.where(ends_in("path", [f"/{name}" for name in BUNDLE_FILES.values()]))
+    rows = read_rows(tables, _RESULT_COLUMNS)
+    return rows.selectExpr(f"{FOLDER_OF_PATH} AS folder", f"{FILE_OF_PATH} AS file", "* EXCEPT (path)")
 
 
-def read_results(files: DataFrame, name: str) -> DataFrame:
-    """One result table, from those of the bundles' files that hold it."""
-    return read_rows(files.where(F.col("path").endswith(f"/{BUNDLE_FILES[name]}")), schemas.RESULT_TABLES[name])
+def _cast(values: pa.Array, kind: pa.DataType) -> pa.Array:
+    """Times may lose their nanoseconds, but no other value may change."""
+    values = values.cast(kind, safe=not pa.types.is_timestamp(kind))
+    return pc.if_else(pc.is_finite(values), values, None) if pa.types.is_floating(kind) else values

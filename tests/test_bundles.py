@@ -6,11 +6,13 @@ import pandas as pd
 import pytest
 
 from gridloom.errors import InputError
-from gridloom.plans.compare.welfare import cost_based_welfare
+from gridloom.plans.compare.welfare import cost_based_welfare, welfare_effects
 from gridloom.plans.ingest import bundles
+from gridloom.plans.publish.upkeep import job_findings
 from gridloom.plans.reports.hourly import hourly_balance
 from gridloom.sources.bundle_store import BundleStore
-from tests.support import assert_matches_sql, hour, query, rows_of, write_files
+from tests import systems
+from tests.support import assert_matches_sql, hour, query, rows_of, write_files, write_folder
 
 
 def csv_bundle(folder: str, mw: float) -> dict[str, str]:
@@ -28,8 +30,8 @@ def test_a_real_folder_tree_reads_like_its_lines(spark, awkward_dir, tmp_path):
     assert_matches_sql(bundles.run_catalog(spark, source), "run_catalog", awkward_dir)
     dispatch = bundles.result_bundle_import(spark, source, f"{tmp_path}/store")
     assert_matches_sql(dispatch, "result_bundle_import", awkward_dir)
-    incomplete = spark.read.parquet(f"{tmp_path}/store/incomplete_bundles.parquet")
-    assert rows_of(incomplete) == [("output/c/weather_2009", ["plants_p.csv"])]
+    incomplete = job_findings(spark, f"{tmp_path}/store", "bundle_import").where("reason = 'incomplete'")
+    assert rows_of(incomplete, "folder", "files") == [("output/c/weather_2009", ["plants_p.csv"])]
 
 
 def test_importing_a_bundle_again_replaces_only_that_bundle(spark, tmp_path):
@@ -64,24 +66,78 @@ def test_the_root_is_a_run_only_if_nothing_below_it_is(spark, tmp_path):
     assert rows_of(bundles.run_catalog(spark, source), "scenario", "weather_year") == [("a", 1995)]
 
 
-def test_bundles_written_with_pandas_can_be_reported_on(spark, tmp_path):
-    def write_bundle(name: str, mw: float, metadata: dict, **with_bus: str) -> None:
-        folder = tmp_path / "in/output" / name / "weather_2009"
-        folder.mkdir(parents=True)
-        plant = {"generator": ["DK_wind_2030"], "carrier": "wind", "build_year": 2030, **with_bus}
-        when = {"period": [2030], "timestep": pd.Series([hour(0)], dtype="datetime64[ns]")}
-        costs = {"lifetime": 30, "capital_cost": 1e5, "marginal_cost": 0.0, "battery_technology": pd.NA}
-        pd.DataFrame({**plant, **costs, "p_nom_opt_mw": mw}).to_parquet(folder / "optimal_capacities.parquet")
-        pd.DataFrame({**when, **plant, "dispatch_mw": 5.0}).to_parquet(folder / "hourly_dispatch.parquet")
-        pd.DataFrame({**when, "bus": "DK", "price_eur_per_mwh": 9.0}).to_parquet(folder / "hourly_prices.parquet")
-        pd.DataFrame(columns=["period", "timestep", "link"]).to_parquet(folder / "hourly_interconnector_flows.parquet")
-        (folder / "model_metadata.json").write_text(json.dumps(metadata, indent=2))
-
-    write_bundle("DK", 100, {})
-    write_bundle("more", 110, {"base_model_case": "DK", "forced_capacity": {"extra_mw": 10}}, bus="DK")
-    output = f"{tmp_path}/store"
-    runs = bundles.import_parquet_bundles(spark, f"{tmp_path}/in", output, period_weights={2030: 10})
+def parquet_bundle(folder: str, mw: float = 100, price: float = 9, old: bool = False, **metadata) -> dict[str, bytes]:
+    """One hour of one wind farm as pandas writes it. An old bundle names no bus."""
+    plant = {"generator": ["DK_wind_2030"], "carrier": "wind", "build_year": 2030, **({} if old else {"bus": "DK"})}
+    when = {"period": [2030], "timestep": pd.Series([hour(0)], dtype="datetime64[ns]")}
+    costs = {"lifetime": 30, "capital_cost": 1e5, "marginal_cost": 0.0, "battery_technology": pd.NA}
+    tables = {
+        "optimal_capacities": pd.DataFrame({**plant, **costs, "p_nom_opt_mw": mw}),
+        "hourly_dispatch": pd.DataFrame({**when, **plant, "dispatch_mw": 5.0}),
+        "hourly_prices": pd.DataFrame({**when, "bus": "DK", "price_eur_per_mwh": price}),
+        "hourly_interconnector_flows": pd.DataFrame(columns=["period", "timestep", "link"]),
+    }
+    files = {f"output/{folder}/{name}.parquet": table.to_parquet() for name, table in tables.items()}
+    described = json.dumps({"model_regions": {"DK": {}}, **metadata})
+    return {**files, f"output/{folder}/model_metadata.json": described.encode()}
+
 
-    assert rows_of(runs, "scenario", "kind") == [("DK", "base"), ("more", "forced")]
-    assert rows_of(hourly_balance(spark, output), "bus", "timestep", "wind", "price") == [("DK", hour(0), 5, 9)] * 2
+def forced_from(recorded: str) -> dict:
+    return {"base_model_case": "S", "forced_capacity": {"extra_mw": 10, "base_output_dir": recorded}}
+
+
+def test_imported_runs_are_weighted_by_their_case_and_paired_by_their_recorded_folder(spark, tmp_path):
+    source = write_folder(tmp_path / "in", only=["model_cases"], model_cases=[systems.case("A")])
+    write_files(
+        tmp_path / "in",
+        {
+            **parquet_bundle("S/weather_2009", mw=1),
+            **parquet_bundle("renamed +ø/weather_2009", old=True, active_model="S"),
+            **parquet_bundle("more/weather_2009", mw=110, price=7, **forced_from("output/renamed +ø/weather_2009/")),
+        },
+    )
+    output = f"{tmp_path}/store"
+    measured = bundles.import_parquet_bundles(spark, source, output).where("folder LIKE '%ø%'")
+    assert rows_of(measured.drop("folder")) == [
+        ("dispatch_mw", "DK_wind_2030", 2030, hour(0), "DK", None, "wind", 2030, 5),
+        ("p_nom_opt_mw", "DK_wind_2030", None, None, "DK", None, "wind", 2030, 100),
+        ("price_eur_per_mwh", "DK", 2030, hour(0), "DK", None, None, None, 9),
+    ]
+    # Ten years of 10 MW more at 100,000 EUR, and of 5 MWh that cost 2 EUR less.
     assert rows_of(cost_based_welfare(spark, output), "sew_meur", "sew_meur_per_mw") == [(-10, -1)]
+    effect = welfare_effects(spark, output).where("level = 'all'").first()
+    assert (effect.consumer_surplus_meur, effect.producer_surplus_meur) == pytest.approx((1e-4, -10.0001))
+
+
+def test_the_registry_reports_what_it_cannot_read_weight_or_pair(spark, tmp_path):
+    files = {
+        **parquet_bundle("S"),
+        **parquet_bundle("S/weather_1995", price=float("inf")),
+        **parquet_bundle("torn"),
+        "output/torn/hourly_interconnector_flows.parquet": b"PAR1",
+        "output/half/notes.txt": b"",
+        **parquet_bundle("by name/weather_1995", **forced_from("output/gone")),
+        **parquet_bundle("orphan/weather_1995", **forced_from("output/torn")),
+        **parquet_bundle("island/weather_2009", base_model_case="S", dispatch_model=True, source_weather_year=1995),
+        **parquet_bundle("stranger", forced_capacity={}),
+    }
+    packed = [{"path": path, "content": content} for path, content in files.items()]
+    source = write_folder(tmp_path / "1", bundle_files=packed, model_cases=[systems.case("A")])
+    output = f"{tmp_path}/store"
+    registry = bundles.bundle_run_registry(spark, source, output)
+    assert rows_of(registry, "scenario", "kind", "base_folder", "paired_by", "weight", "weight_known") == [
+        ("S", "base", None, None, 10, True),
+        ("by name", "forced", "output/S/weather_1995", "name", 10, True),
+        ("island", "fixed", "output/S/weather_1995", "name", 10, True),
+        ("orphan", "forced", None, None, 10, True),
+        ("stranger", "base", None, None, 1, False),
+    ]
+    assert BundleStore(spark, output).table("hourly_prices", "S").first().price_eur_per_mwh is None
+
+    bundles.bundle_run_registry(spark, write_files(tmp_path / "2", parquet_bundle("torn")), output, "output", {2030: 5})
+    assert rows_of(job_findings(spark, output, "bundle_import"), "folder", "reason") == [
+        ("output/S", "not_a_run_folder"),
+        ("output/half", "incomplete"),
+        ("output/orphan/weather_1995", "no_base"),
+        ("output/stranger", "no_weight"),
+    ]

@@ -11,6 +11,7 @@ from tests.support import rows_of, write_files, write_folder
 CASE_FILE = """
 investment_periods: [2030, 2040]
 climate_years: [1995, 2009]
+active_model: South
 model_cases:
   South:
     demand_zones: [S1, S2]
@@ -54,9 +55,45 @@ def test_a_case_file_becomes_sound_cases_with_their_networks(spark, tmp_path):
     assert rows_of(written["links"]) == [("Linked", "Linked_interconnector", "SE", "NO", 700, -700)]
     assert written["incomplete_assets"].isEmpty()
 
-    write_files(tmp_path / "in", {"copy.yml": CASE_FILE})
-    with pytest.raises(InputError, match="more than once"):
-        cases.import_case_files(spark, source, f"{data_dir}/model_cases.parquet")
+
+def test_case_files_are_read_as_written_or_rejected_with_a_reason(spark, tmp_path):
+    terse = """
+        investment_periods: ["2030.0", 2030]
+        period_weights: &ten {'2030': " 10 "}
+        discount_rate: 0
+        eurdkk: 7.2
+        gas_price_eur_per_mwh_fuel: {2030: 99}
+        gas_price_dkk_per_gj_fuel: *ten
+        load_shedding: {variable_cost_eur_per_mwh: 1e4, max_capacity_mw: 5e5}
+        capacity_limits_mw: {}
+        battery_technologies:
+    """
+    rejected = {
+        "invalid_yaml": CASE_FILE[:30],
+        "wrong_layout": "- a list",
+        "missing_key:discount_rate": CASE_FILE.replace("discount_rate", "interest"),
+        "unreadable_number": CASE_FILE.replace("4000", "tbd"),
+        "unknown_active_model": CASE_FILE.replace("model: South", "model: North"),
+        "missing_weight": CASE_FILE.replace(", 2040: 5", ""),
+        "missing_fuel_price": terse.replace("7.2", "0"),
+    }
+    files = {**rejected, "a.yaml": terse.replace("\n", "\r\n"), "b.yaml": CASE_FILE, "c.yml": "outdated"}
+    source = write_folder(tmp_path / "in", case_files=[{"path": path, "content": text} for path, text in files.items()])
+    write_files(tmp_path / "in", {"c.yml": terse})
+    imported = cases.import_case_files(spark, source, f"{tmp_path}/cases.parquet")
+
+    defaults = ("DK", "electricity", 2030, True, [1982], ["DKE1", "DKW1"], "DKW1", 10, 0, 1e4, 5e5, None, 5)
+    defaults += ([], 0, [], [])
+    assert rows_of(imported.where("path != 'b.yaml'")) == [("a.yaml", *defaults), ("c.yml", *defaults)]
+    assert rows_of(imported.where("bus = 'NO'"), "active", "weight", "link_mw", "batteries", "round_trips") == [
+        (False, 5, 700, ["long"], [0.86]),
+        (False, 10, 700, [], []),
+    ]
+    quarantine = dict(rows_of(spark.read.parquet(f"{tmp_path}/cases.quarantine.parquet"), "path", "reason"))
+    namesakes = dict.fromkeys(["a.yaml", "c.yml"], "name_used_more_than_once")
+    assert quarantine == {path: path for path in rejected} | namesakes
+    with pytest.raises(InputError, match="have faults"):
+        cases.import_case_files(spark, source, strict=True)
 
 
 def test_faulty_cases_are_refused_in_strict_mode_and_their_assets_reported(spark, tmp_path):

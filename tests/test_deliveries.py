@@ -141,7 +141,7 @@ def test_every_kind_of_cell_is_read_however_a_sheet_is_cut(spark, piece_bytes):
         "points at no string": workbook({"Tab": '<row><c t="s"><v>5</v></c></row>'}),
         "empty": b"",
     }
-    table = frame(spark, schemas.WORKBOOKS, [{"path": path, "content": content} for path, content in files.items()])
+    table = frame(spark, schemas.BINARY_FILES, [{"path": path, "content": content} for path, content in files.items()])
     cells = workbooks.unpack(table, piece_bytes)
 
     assert rows_of(cells.where("reason IS NULL"), "row_idx", "col_idx", "cell", "is_number") == [
