@@ -20,10 +20,15 @@ from gridloom.functions.windows import so_far, whole
 from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.profiles import FACTORS, current_values
 from gridloom.operators.skew import broadcast_if_small, narrowed
+from gridloom.operators.stacking import stack
 
 LEVEL_TOLERANCE_MWH = 1e-3
+# Solvers report levels to three decimals.
+REPORTED_TOLERANCE_MWH = 0.01
 ONE_WAY_EFFICIENCY = f"sqrt(if(round_trip > 0, round_trip, {DEFAULT_ROUND_TRIP}D))"
 
+_GAINED_MWH = "if(mw < 0, -mw * efficiency, -mw / efficiency)"
+
 
 def in_views(rows: DataFrame, regional: DataFrame) -> DataFrame:
     """Each row under `view` `system` and, if `regional` lists its run (or its run and bus), under `region:{bus}`."""
@@ -122,18 +127,12 @@ def storage_ledger(capacities: DataFrame, dispatch: DataFrame) -> DataFrame:
 
     A schedule does not say how full the battery starts, so the ledger opens at the least level that never runs dry.
     """
-    batteries = capacities.where("carrier = 'battery'").selectExpr(
-        *ASSET,
-        f"{INSTALLED_MW} AS power_mw",
-        "max_hours",
-        f"{ONE_WAY_EFFICIENCY} AS efficiency",
-    )
     in_time = Window.partitionBy(*ASSET, "period").orderBy("timestep")
     of_ledger = {"lowest_mwh": F.min, "closing_mwh": F.last}
     return (
         dispatch.selectExpr(*ASSET, "period", "timestep", "coalesce(dispatch_mw, 0) AS mw")
-        .join(broadcast_if_small(batteries), list(ASSET))
-        .withColumn("gained_mwh", F.expr("sum(if(mw < 0, -mw * efficiency, -mw / efficiency))").over(so_far(in_time)))
+        .join(broadcast_if_small(_batteries(capacities)), list(ASSET))
+        .withColumn("gained_mwh", F.expr(f"sum({_GAINED_MWH})").over(so_far(in_time)))
         .withColumns({name: pick("gained_mwh").over(whole(in_time)) for name, pick in of_ledger.items()})
         .selectExpr(
             *ASSET,
@@ -147,6 +146,48 @@ def storage_ledger(capacities: DataFrame, dispatch: DataFrame) -> DataFrame:
     )
 
 
+def audit_levels(capacities: DataFrame, dispatch: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per battery and period, the hours in which the reported level defies its schedule or its size, and a `status`.
+
+    Each hour follows the one before it in either table, and the first follows the last, since levels are cyclic.
+    """
+    batteries, ledger = broadcast_if_small(_batteries(capacities)), (*ASSET, "period")
+    schedules = dispatch.selectExpr(*ledger, "timestep", "dispatch_mw AS mw").join(batteries, list(ASSET), "left_semi")
+    in_time = Window.partitionBy(*ledger).orderBy("timestep")
+    closing = F.last("level").over(whole(in_time))
+    before = F.when(F.row_number().over(in_time) > 1, F.lag("level").over(in_time)).otherwise(closing)
+    mismatched = f"gap_mwh > {REPORTED_TOLERANCE_MWH}"
+    out_of_range = f"greatest(-level, level - power_mw * max_hours) > {REPORTED_TOLERANCE_MWH}"
+    status = """CASE
+        WHEN NOT is_battery THEN 'unknown_battery'
+        WHEN mismatched_hours + out_of_range_hours > 0 THEN 'faulty'
+        WHEN checked_hours = 0 THEN 'unchecked'
+        ELSE 'ok'
+    END"""
+    return (
+        stack(schedules, levels.selectExpr(*ledger, "timestep", "state_of_charge_mwh AS level"))
+        .repartition(*ledger)
+        .groupBy(*ledger, "timestep")
+        .agg(*named(mw="max(mw)", level="max(level)"))
+        .withColumn("before", before)
+        .join(batteries, list(ASSET), "left")
+        .withColumns(formulas(gap_mwh=f"abs(level - before - {_GAINED_MWH})"))
+        .groupBy(*ledger)
+        .agg(
+            *named(
+                is_battery="count(efficiency) > 0",
+                hours="count(*)",
+                checked_hours="count(gap_mwh)",
+                mismatched_hours=f"count_if({mismatched})",
+                max_gap_mwh=f"max(if({mismatched}, gap_mwh, 0))",
+                first_mismatch=f"min(CASE WHEN {mismatched} THEN timestep END)",
+                out_of_range_hours=f"count_if({out_of_range})",
+            )
+        )
+        .selectExpr("* EXCEPT (is_battery)", f"{status} AS status")
+    )
+
+
 def curtailment(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, factors: DataFrame) -> DataFrame:
     """Wind and solar output against what the stored weather allowed, over the hours for which both are known."""
     zones = runs.selectExpr("run_id", "weather_year", "inline(regions)").selectExpr(
@@ -177,3 +218,8 @@ def curtailment(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, fac
         .withColumns(formulas(curtailed_mwh="potential_mwh - realised_mwh"))
         .withColumns(formulas(curtailed_pct="try_divide(100 * curtailed_mwh, potential_mwh)"))
     )
+
+
+def _batteries(capacities: DataFrame) -> DataFrame:
+    sizes = (f"{INSTALLED_MW} AS power_mw", "max_hours", f"{ONE_WAY_EFFICIENCY} AS efficiency")
+    return capacities.where("carrier = 'battery'").selectExpr(*ASSET, *sizes)

@@ -47,6 +47,15 @@ def storage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.storage_ledger(tables.capacities, tables.dispatch)
 
 
+def storage_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the battery levels that the solver reported against each battery's schedule and size, per period.
+
+    A battery is `ok`, `faulty`, `unchecked` for want of values, or an `unknown_battery` that its run does not list.
+    """
+    tables = Tables(spark, data_dir)
+    return assets.audit_levels(tables.capacities, tables.dispatch, tables.levels)
+
+
 def renewable_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much wind and solar energy was thrown away: what the weather offered, less what was dispatched."""
     tables = Tables(spark, data_dir)

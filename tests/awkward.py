@@ -34,7 +34,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     lines = as_lines({**maker.factor_files(), **maker.bundle_files()})
     files = {path: workbook(tabs) for path, tabs in sheets.items()}
     files["demand/torn/2030_x.xlsx"] = files["demand/b1/2030_x.xlsx"][:200]
-    return {
+    made = {
         "file_lines": lines + maker.sample(lines, 200),
         "sheet_cells": cells + maker.sample(cells, 200),
         "workbooks": [{"path": path, "content": content} for path, content in files.items()],
@@ -47,6 +47,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "model_runs": runs[:-1],
         **maker.results(runs),
     }
+    reported = [row for row in made["hourly_dispatch"] if row["carrier"] in ("battery", "solar")]
+    levels = [{**row, "state_of_charge_mwh": (0, 0, 8, None, -1)[n % 5]} for n, row in enumerate(reported) if n % 7]
+    return {**made, "hourly_storage_levels": levels}
 
 
 def _hours(year: int, length: int) -> list[datetime]:

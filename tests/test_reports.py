@@ -142,3 +142,24 @@ def test_lineage_follows_long_chains_and_gives_up_on_cycles(spark, tmp_path):
         (None, None, None),
         (0, 299, True),
     ]
+
+
+def test_reported_levels_are_checked_against_schedule_and_size(spark, tmp_path):
+    # At 80 percent each way, charging 10 MW stores 8 MWh, and discharging 6.4 MW takes them out again.
+    reported = {"fine": [8, 8, 0], "lossless": [10, 10, 3.6], "high": [48, 48, 40]}
+    reported |= {"gaps": [None, 8, None], "ghost": [-1]}
+    cells = {name: systems.asset(1, "A", name, 10, 0, "battery", max_hours=4, round_trip=0.64) for name in reported}
+    levels = [row for name, values in reported.items() for row in systems.dispatch(cells[name], values)]
+    data_dir = write_folder(
+        tmp_path,
+        optimal_capacities=[cell for name, cell in cells.items() if name != "ghost"],
+        hourly_dispatch=[row for cell in cells.values() for row in systems.dispatch(cell, [-10, 0, 6.4])],
+        hourly_storage_levels=[{**row, "state_of_charge_mwh": row["dispatch_mw"]} for row in levels],
+    )
+    assert rows_of(jobs()["storage_level_audit"](spark, data_dir).drop("run_id", "period")) == [
+        ("A_fine", 3, 3, 0, 0, None, 0, "ok"),
+        ("A_gaps", 3, 0, 0, 0, None, 0, "unchecked"),
+        ("A_ghost", 1, 0, 0, 0, None, 1, "unknown_battery"),
+        ("A_high", 3, 3, 0, 0, None, 2, "faulty"),
+        ("A_lossless", 3, 3, 2, pytest.approx(1.6), hour(0), 0, "faulty"),
+    ]
