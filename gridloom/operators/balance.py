@@ -7,6 +7,8 @@ from gridloom.conventions import BUS_HOUR, CARRIERS, RUN_HOUR, SINGLE_BUS
 from gridloom.functions import formulas, named, total
 from gridloom.operators.stacking import stack
 
+LINK_ENDS = "stack(2, bus1, flow_bus0_to_bus1_mw, bus0, -flow_bus0_to_bus1_mw) AS (bus, import_mw)"
+
 
 def bus_balance(dispatch: DataFrame, flows: DataFrame | None = None, prices: DataFrame | None = None) -> DataFrame:
     """A row per dispatched bus and hour: a column per carrier, trade, `demand` and `price`.
@@ -20,8 +22,7 @@ def bus_balance(dispatch: DataFrame, flows: DataFrame | None = None, prices: Dat
     unknown = named(import_mw="double(NULL)", price="double(NULL)")
     parts = [dispatch.select(*BUS_HOUR, "carrier", "dispatch_mw", *unknown)]
     if flows is not None:
-        ends = "stack(2, bus1, flow_bus0_to_bus1_mw, bus0, -flow_bus0_to_bus1_mw) AS (bus, import_mw)"
-        parts.append(flows.selectExpr(*RUN_HOUR, ends))
+        parts.append(flows.selectExpr(*RUN_HOUR, LINK_ENDS))
     if prices is not None:
         parts.append(prices.selectExpr(*BUS_HOUR, "price_eur_per_mwh AS price"))
     return (

@@ -108,11 +108,10 @@ def output_quantiles(dispatch: DataFrame, percents: Sequence[int] = OUTPUT_PERCE
     """
     values = dispatch.where("dispatch_mw IS NOT NULL")
     quantiles = F.percentile_approx("dispatch_mw", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    summary = named(readings="count(*)", quantiles=quantiles)
-    by_scenario = values.groupBy("scenario", "carrier").agg(*summary, *named(level="'scenario'"))
-    overall = values.groupBy("carrier").agg(*summary, *named(level="'all'", scenario="''"))
     return (
-        by_scenario.unionByName(overall)
+        values.groupingSets([["scenario", "carrier"], ["carrier"]], "scenario", "carrier")
+        .agg(*named(readings="count(*)", quantiles=quantiles, level="if(grouping(scenario) = 1, 'all', 'scenario')"))
+        .withColumn("scenario", F.expr("if(level = 'all', '', scenario)"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")).alias("pct", "dispatch_mw"))
         .select("level", "scenario", "carrier", "pct", "readings", "dispatch_mw")
     )

@@ -10,8 +10,7 @@ from gridloom.conventions import ASSET, BUS_HOUR, DUST_MW, IS_ACTIVE, IS_SHEDDIN
 from gridloom.functions import named, total
 from gridloom.functions.finance import period_weight
 from gridloom.functions.windows import so_far, whole
-from gridloom.operators.assets import earnings
-from gridloom.operators.balance import bus_balance
+from gridloom.operators.balance import LINK_ENDS
 from gridloom.operators.runs import both_sides
 from gridloom.operators.skew import broadcast_if_small
 from gridloom.operators.stacking import stack
@@ -51,14 +50,12 @@ def system_cost(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame) ->
 def link_rents(runs: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
     """Weighted rent and hour counts per link, pair of ends and period, for links between two of the run's regions."""
     ratings = runs.selectExpr("run_id", "inline(interconnectors)").selectExpr("run_id", "name AS link", "capacity_mw")
-    priced = flows.join(broadcast_if_small(ratings), ["run_id", "link"], "left")
-    prices = broadcast_if_small(prices.select(*BUS_HOUR, "price_eur_per_mwh"))
-    for end in ("bus0", "bus1"):
-        at_end = prices.withColumnsRenamed({"bus": end, "price_eur_per_mwh": f"price_at_{end}"})
-        priced = priced.join(at_end, [*RUN_HOUR, end], "left")
-    rent = "flow_bus0_to_bus1_mw * (price_at_bus1 - price_at_bus0)"
+    by_bus = "map_from_entries(collect_list(struct(bus, price_eur_per_mwh)))"
+    rent = "flow_bus0_to_bus1_mw * (price_at[bus1] - price_at[bus0])"
     return (
-        priced.groupBy(*RUN_PERIOD, "link", "bus0", "bus1")
+        flows.join(broadcast_if_small(ratings), ["run_id", "link"], "left")
+        .join(prices.groupBy(*RUN_HOUR).agg(*named(price_at=by_bus)).hint("merge"), list(RUN_HOUR), "left")
+        .groupBy(*RUN_PERIOD, "link", "bus0", "bus1")
         .agg(
             *named(
                 priced_hours=f"count({rent})",
@@ -91,11 +88,7 @@ def components(
     rents = link_rents(runs, prices, flows)
     parts = [
         regions.selectExpr("run_id", "bus", "explode(period_weights.period) AS period"),
-        bus_balance(dispatch, flows, prices).selectExpr(*SERIES, "-supply * price AS paid"),
-        # Idle assets earn nothing, and make up much of the table.
-        earnings(dispatch.where("dispatch_mw != 0"), prices, [*SERIES, "asset"])
-        .join(capacities.select(*ASSET, "marginal_cost"), list(ASSET))
-        .selectExpr(*SERIES, "revenue_eur - energy_mwh * marginal_cost AS margin"),
+        _hourly_surplus(capacities, dispatch, prices, flows),
         rents.selectExpr(*RUN_PERIOD, "explode(array(bus0, bus1)) AS bus", "rent_eur / 2 AS rent"),
     ]
     return (
@@ -175,3 +168,26 @@ def cost_effects(pairs: DataFrame, costs: DataFrame) -> DataFrame:
             f"sew_meur > {NOISE_MEUR} AS suspect",
         )
     )
+
+
+def _hourly_surplus(capacities: DataFrame, dispatch: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
+    """What consumers `paid`, as a loss, and producers' `margin` per bus and hour. Assets are summed before prices."""
+    costs = broadcast_if_small(capacities.select(*ASSET, "marginal_cost"))
+    return (
+        stack(
+            dispatch.join(costs, list(ASSET), "left").select(*BUS_HOUR, "asset", "dispatch_mw", "marginal_cost"),
+            flows.selectExpr(*RUN_HOUR, LINK_ENDS),
+            prices.selectExpr(*BUS_HOUR, "price_eur_per_mwh AS price"),
+        )
+        .groupBy(*BUS_HOUR)
+        .agg(
+            *named(
+                assets="count(asset)",
+                paid=f"-max(price) * ({total('dispatch_mw')} + {total('import_mw')})",
+                margin=f"max(price) * {total('dispatch_mw', where='marginal_cost IS NOT NULL')}"
+                f" - {total('dispatch_mw * marginal_cost')}",
+            )
+        )
+        .where("assets > 0")
+        .select(*SERIES, "paid", "margin")
+    )

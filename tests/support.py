@@ -134,6 +134,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Gives a list that, after the block, holds the plan of every query that ran inside it, writes included."""
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def last_id() -> int:
+        spark.range(0).collect()
+        events.waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    plans, before = [], last_id()
+    yield plans
+    for number in range(before + 1, last_id()):
+        if (execution := history.execution(number)).isDefined():
+            plans.append(execution.get().physicalPlanDescription().partition("== Initial Plan ==")[0])
+
+
 def without_broadcasts(spark: SparkSession):
     """Plan as on a cluster, where no table is small."""
     return settings(spark, {f"spark.sql.{scope}autoBroadcastJoinThreshold": "-1" for scope in ("", "adaptive.")})

@@ -1,29 +1,31 @@
 """Every job whose result plain SQL can state returns just that, on realistic and on awkward data."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gridloom import plain_sql
 from gridloom.cli import jobs
-from tests.support import assert_same_rows, query, without_broadcasts
+from tests.support import assert_same_rows, executed_plans, query, without_broadcasts
 
 JOBS = jobs()
 STATED = [name for name in plain_sql.names() if name in JOBS]
 
-# Ways to bring all rows of a table together, or to evaluate Python row by row.
-FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Exchange SinglePartition", "BatchEvalPython")
+# Ways to pair all rows, to bring them all together other than as partial totals, or to run Python row by row.
+FORBIDDEN_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition.*\n(?!.*\[partial_).*"
+)
 
 
 def start_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
     """Run the selected jobs side by side, since on tiny data each keeps only one core busy. Streams take turns."""
 
-    def run(name: str) -> tuple[DataFrame, pd.DataFrame]:
-        result = JOBS[name](spark, data_dir)
-        return result, result.toArrow().to_pandas()
+    def run(name: str) -> pd.DataFrame:
+        return JOBS[name](spark, data_dir).toArrow().to_pandas()
 
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
@@ -39,23 +41,20 @@ def on_realistic_data(request, spark, small_dir):
 
 @pytest.fixture(scope="module")
 def on_awkward_data(request, spark, awkward_dir):
+    """The jobs' results. Afterwards, every query that they ran is checked, including those behind their writes."""
     cluster_like = spark.newSession()
-    with without_broadcasts(cluster_like):
+    with without_broadcasts(cluster_like), executed_plans(spark) as plans:
         yield from start_jobs(request, cluster_like, awkward_dir)
+    assert plans and [step for plan in plans for step in FORBIDDEN_STEP.findall(plan)] == []
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_realistic_data(on_realistic_data, small_dir, name):
-    _, rows = on_realistic_data[name].result()
-    assert_same_rows(rows, query(small_dir, plain_sql.statement(name)))
+    assert_same_rows(on_realistic_data[name].result(), query(small_dir, plain_sql.statement(name)))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_planned_as_on_a_cluster(on_awkward_data, awkward_dir, name, capsys):
-    result, rows = on_awkward_data[name].result()
+def test_on_awkward_data_planned_as_on_a_cluster(on_awkward_data, awkward_dir, name):
+    rows = on_awkward_data[name].result()
     assert len(rows) > 0
     assert_same_rows(rows, query(awkward_dir, plain_sql.statement(name)))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert "Physical Plan" in plan
-    assert [step for step in FORBIDDEN_STEPS if step in plan] == []

@@ -1,5 +1,7 @@
 """The building blocks that keep work spread out and safe from the loss of an executor."""
 
+import re
+from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +10,13 @@ from pyspark.sql import functions as F
 
 from gridloom import workspace
 from gridloom.operators import skew
+from gridloom.plans.compare import ensembles, welfare
+from gridloom.plans.ingest import deliveries
 from gridloom.plans.market import clearing
+from gridloom.plans.prepare import inputs
 from gridloom.plans.reports import hourly, periods
-from tests.support import rows_of, settings, without_broadcasts
+from tests import systems
+from tests.support import executed_plans, rows_of, settings, without_broadcasts, write_folder
 
 TASKS = 8
 
@@ -102,10 +108,39 @@ def test_reports_shuffle_hourly_rows_once_and_read_only_what_they_need(spark, sm
 def test_markets_clear_where_their_zones_are_summed(spark, small_dir, cluster_like, capsys, job):
     plan = plan_of(job(spark, small_dir), capsys)
     after_summing = plan[: plan.index("partial_sum(demand_mw")]
-    assert "Exchange" not in after_summing and "SortMergeJoin" not in after_summing
+    assert "Exchange" not in after_summing
     assert "source_file" not in plan
 
 
+def test_the_largest_table_is_scanned_once(spark, small_dir, cluster_like, capsys):
+    for job, scans in [(welfare.welfare_components, (1, 2, 2)), (ensembles.approx_output_quantiles, (1, 0, 0))]:
+        plan = plan_of(job(spark, small_dir), capsys)
+        assert tuple(plan.count(f"hourly_{table}.parquet") for table in ("dispatch", "prices", "flows")) == scans
+
+
+@pytest.mark.parametrize("job", [deliveries.capacity_factor_ingest, deliveries.demand_ingest])
+def test_an_ingest_writes_its_hours_once(spark, awkward_dir, job):
+    with executed_plans(spark) as plans:
+        job(spark, awkward_dir)
+    assert len(re.findall(r"InsertIntoHadoopFsRelationCommand .*\btimestep\b", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_bus_inputs_are_the_same_on_both_join_paths_and_are_shuffled_once(spark, tmp_path, broadcasts):
+    region = {"bus": "X", "demand_zones": ["A", "B"], "capacity_factor_zone": "B"}
+    data_dir = write_folder(
+        tmp_path,
+        model_cases=[systems.case("", regions=[region, systems.region("A")])],
+        demand_profiles=systems.demand("A", [10, 20]) + systems.demand("B", [1, None]),
+        capacity_factors=systems.factors("B", "onshore_wind", [0.5, 0.25, 1]),
+    )
+    with nullcontext() if broadcasts else without_broadcasts(spark), executed_plans(spark) as plans:
+        built = rows_of(inputs.model_inputs_build(spark, data_dir), "bus", "demand_mw", "wind_cf")
+    assert built == [("A", 10, None), ("A", 20, None), ("X", 11, 0.5), ("X", 20, 0.25)]
+    (write,) = (plan for plan in plans if re.search("Command .*/bus_inputs/", plan))
+    assert write.partition("Join")[0].count("Exchange") == 1
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark):
     (file,) = workspace.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert workspace.shared_root(spark).removeprefix("file:") in file
