@@ -6,7 +6,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 import yaml
 
@@ -21,18 +22,26 @@ def jobs() -> dict[str, Callable]:
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                takes_session = next(iter(inspect.signature(job).parameters), None) == "spark"
-                if takes_session and job.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = job
+            found |= jobs_of(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
-def parser() -> argparse.ArgumentParser:
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """The public functions of one module that start from a session, by name."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(job).parameters), None) == "spark"
+    }
+
+
+def parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A subcommand per job, whose arguments are the job's parameters. Lists and mappings are written as YAML."""
     top = argparse.ArgumentParser(prog="gridloom", description=__doc__)
     commands = top.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
         command.set_defaults(job=job)
@@ -48,9 +57,9 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name. Refused input ends the program with its message."""
-    options = vars(parser().parse_args(arguments))
+    options = vars(parser(offered).parse_args(arguments))
     job, save, master = (options.pop(name) for name in ("job", "save", "master"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gridloom").setLevel(logging.INFO)

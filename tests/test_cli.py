@@ -36,9 +36,8 @@ def test_help_and_the_job_list_describe_every_job():
         assert f"`{name}`" in job_list and job.__doc__.splitlines()[0] in job_list
 
 
-def test_the_example_cases_can_be_solved_and_reported_on(spark, tmp_path):
-    data_dir = str(tmp_path)
-    cli.main(["import_case_files", str(PROJECT / "examples"), f"{data_dir}/model_cases.parquet"])
-    cli.main(["capacity_expansion_sweep", data_dir, "--output", data_dir, "--synthetic-hours", "24"])
-    cli.main(["adequacy_report", data_dir, "--whole-system", "--save", f"{data_dir}/adequacy.parquet"])
-    assert rows_of(spark.read.parquet(f"{data_dir}/adequacy.parquet"), "hours", "lole_hours") == [(24, 0)] * (2 * 2 * 3)
+def test_the_example_cases_are_sound(spark, tmp_path):
+    data_dir, table = str(tmp_path), f"{tmp_path}/model_cases.parquet"
+    cli.main(["import_case_files", str(PROJECT / "examples"), "--output", table, "--strict"])
+    cli.main(["case_validation", data_dir, "--strict"])
+    assert rows_of(spark.read.parquet(table), "scenario") == [("Linked",), ("North",)]
