@@ -52,26 +52,28 @@ def near_duplicate_groups(
     """Per row of `docs`: `doc_id`, `fingerprint` and `component_id`, the smallest id that a chain of links reaches.
 
     Fingerprints link if at most `max_distance` bits differ. Equal ones are searched for once, however many. Rows
-    that share an id are versions of one document and so in one group. Rows without an id are left out.
+    that share an id are versions of one document and so in one group. A row without an id links no others, and
+    has a group only if a row with an id has the same fingerprint.
     """
     prints = materialize(
-        docs.where("doc_id IS NOT NULL").select(
-            *named(doc_id="bigint(doc_id)", fingerprint=fingerprint(F.col("text"), shingle_words))
-        )
+        docs.select(*named(doc_id="bigint(doc_id)", fingerprint=fingerprint(F.col("text"), shingle_words)))
     )
-    points = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    points = materialize(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     links = close_fingerprints(points, max_distance, grids=2 if points.count() <= _TWO_GRID_POINTS else 1)
     components = connected_components(links.unionByName(_version_links(prints, points)))
     labels = materialize(
         points.join(components, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS component_id")
     )
-    return salted_join(prints, labels, ["fingerprint"], ["doc_id"]).select("doc_id", "fingerprint", "component_id")
+    return salted_join(prints, labels, ["fingerprint"], ["doc_id"], "left").select(*prints.columns, "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group, with all its columns: that with the smallest id and, among its versions, longest text."""
+    """One row of each group, with all its columns: that with the smallest id and, among its versions, longest text.
+
+    Rows without an id cannot be told apart, and all stay.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     preferred = Window.partitionBy("doc_id").orderBy(F.desc(F.octet_length("row.text")), "row.text")
     return (
@@ -80,6 +82,7 @@ def drop_near_duplicates(
         .withColumn("place", F.row_number().over(preferred))
         .where("place = 1")
         .select("row.*")
+        .union(docs.where("doc_id IS NULL"))
     )
 
 
