@@ -32,7 +32,8 @@ _FAMILIES = (
     ),
     (True, "|IBAN |account: ", "GB82 WEST 1234 5698 7654 32|DE89 3704 0044 0532 0130 00|NL91ABNA0417164300"),
     (True, "IBAN |IBAN: ", "^^## #### #### #### #### ##|^^##^^^^##########"),
-    (True, "|", "(###) ###-####|###-###-####|###.###.####|+1 (###) ###-####|0# ## ## ## ##|0## #### ####|(0##) #######"),
+    (True, "|", "(###) ###-####|###-###-####|###.###.####|+1 (###) ###-####"),
+    (True, "|", "0# ## ## ## ##|0## #### ####|(0##) #######"),
     (
         True,
         "tel. |Phone: |call me on |Telefon |fax |móvil ",
