@@ -2,6 +2,7 @@
 
 Blocks are fixed ranges of entries, the same in every posting list. Adding up the block maxima of a query's terms
 then shows at once which blocks it can skip (Dimopoulos et al., 2013), and cursors move only through the rest.
+The long lists of common words are never walked: they add a fixed bound to each block, and skip to the live ones.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ ship_module(__name__)
 
 _BLOCK = 8
 _BLOCKS_AT_ONCE = 1 << 17
+# A list is long if it has at least this many blocks, and this share of all blocks.
+_LONG_BLOCKS, _LONG_SHARE = 64, 0.25
 # For the bit mask of a block's postings and a place in the block: the first posting from there on, or the end.
 _NEXT_POSTING = np.array(
     [
@@ -28,9 +31,15 @@ Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class PostingLists(NamedTuple):
-    """An inverted index. The blocks of term `t` are rows `first_row[t]` to `first_row[t + 1]` of the other arrays."""
+    """An inverted index with a row per term and block, in that order. Term `t` starts at `first_row[t]`.
+
+    `head_start` is, per block, the most that the terms with long lists add to any one of its entries.
+    """
 
     first_row: np.ndarray
+    is_long: np.ndarray
+    head_start: np.ndarray
+    key: np.ndarray
     block: np.ndarray
     block_max: np.ndarray
     present: np.ndarray
@@ -39,33 +48,56 @@ class PostingLists(NamedTuple):
     @classmethod
     def build(cls, term: np.ndarray, entry: np.ndarray, impact: np.ndarray) -> "PostingLists":
         """Index postings, each with the positive score that its term adds to its entry. Both count from 0."""
-        n_blocks = entry.max() // _BLOCK + 1
-        keys, row = np.unique(term * n_blocks + entry // _BLOCK, return_inverse=True)
-        impacts = np.zeros((len(keys), _BLOCK), np.float32)
+        n_blocks, impact = entry.max() // _BLOCK + 1, impact.astype(np.float32)
+        key, row = np.unique(term * n_blocks + entry // _BLOCK, return_inverse=True)
+        impacts = np.zeros((len(key), _BLOCK), np.float32)
         impacts[row, entry % _BLOCK] = impact
-        present = np.packbits(impacts > 0, axis=1, bitorder="little").ravel()
-        block_max = impacts.max(axis=1).astype(float)
-        return cls(offsets(np.bincount(keys // n_blocks)), keys % n_blocks, block_max, present, impacts)
+        n_rows = np.bincount(key // n_blocks)
+        is_long = n_rows >= max(_LONG_BLOCKS, _LONG_SHARE * n_blocks)
+        return cls(
+            first_row=offsets(n_rows),
+            is_long=is_long,
+            head_start=np.bincount(entry, impact * is_long[term], n_blocks * _BLOCK).reshape(-1, _BLOCK).max(axis=1),
+            key=key,
+            block=key % n_blocks,
+            block_max=impacts.max(axis=1).astype(float),
+            present=np.packbits(impacts > 0, axis=1, bitorder="little").ravel(),
+            impacts=impacts,
+        )
 
     def search(self, query: np.ndarray, term: np.ndarray, threshold: float) -> Iterator[Hits]:
         """Query, entry and score of all pairs that reach a positive threshold, in several lots.
 
         Queries are given as their distinct terms, sorted by query.
         """
-        n_blocks = self.block.max() + 1
-        bounds = np.append(run_starts(query), len(query))
-        n_rows = np.diff(self.first_row)[term]
-        work = np.diff(offsets(n_rows)[bounds]) + n_blocks
+        n_blocks, bounds = len(self.head_start), np.append(run_starts(query), len(query))
+        to_walk = np.where(self.is_long, 0, np.diff(self.first_row))[term]
+        work = np.diff(offsets(to_walk)[bounds]) + n_blocks
         for some in slices(range(len(work)), work, _BLOCKS_AT_ONCE):
             starts = bounds[some.start : some.stop + 1]
-            asked = slice(starts[0], starts[-1])
-            rows = ranges(self.first_row[term[asked]], n_rows[asked])
-            first_visit = np.repeat(np.arange(len(some)) * n_blocks, np.diff(starts))
-            visit = np.repeat(first_visit, n_rows[asked]) + self.block[rows]
-            live = np.bincount(visit, self.block_max[rows]) >= threshold
-            cursors = np.flatnonzero(live[visit])
-            for found, place, score in self._pivot(visit[cursors], rows[cursors], threshold):
-                yield query[starts[found // n_blocks]], found % n_blocks * _BLOCK + place, score
+            asker, asked = np.repeat(np.arange(len(some)), np.diff(starts)), slice(starts[0], starts[-1])
+            cursors = self._live_cursors(asker, term[asked], to_walk[asked], threshold)
+            for visit, place, score in self._pivot(*cursors, threshold):
+                yield query[starts[visit // n_blocks]], visit % n_blocks * _BLOCK + place, score
+
+    def _live_cursors(
+        self, query: np.ndarray, term: np.ndarray, to_walk: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The visit and the row of each query's terms, in the blocks whose bound reaches the threshold."""
+        n_queries, n_blocks = query[-1] + 1, len(self.head_start)
+        rows = ranges(self.first_row[term], to_walk)
+        visit = np.repeat(query * n_blocks, to_walk) + self.block[rows]
+        bound = np.bincount(visit, self.block_max[rows], n_queries * n_blocks).reshape(-1, n_blocks) + self.head_start
+        live = (bound >= threshold).ravel()
+        walked = np.flatnonzero(live[visit])
+
+        long, visits = self.is_long[term], np.flatnonzero(live)
+        n_long, asker = np.bincount(query[long], minlength=n_queries), visits // n_blocks
+        long_visit = np.repeat(visits, n_long[asker])
+        sought = term[long][ranges(offsets(n_long)[asker], n_long[asker])] * n_blocks + long_visit % n_blocks
+        long_rows = np.minimum(np.searchsorted(self.key, sought), len(self.key) - 1)
+        found = self.key[long_rows] == sought
+        return np.append(visit[walked], long_visit[found]), np.append(rows[walked], long_rows[found])
 
     def _pivot(self, visit: np.ndarray, rows: np.ndarray, threshold: float) -> Iterator[Hits]:
         """WAND within blocks. A visit is one query in one block, and has a cursor for each of its `rows`.

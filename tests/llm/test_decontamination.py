@@ -23,7 +23,8 @@ def as_items(spark, items):
 @given(st.integers(0, 10**6), st.sampled_from([1, 7, 8, 9, 3000]), st.sampled_from([0.25, 1.0, 2.5]))
 def test_wand_returns_what_scoring_every_entry_would(seed, n_entries, threshold):
     chance = np.random.default_rng(seed)
-    impacts = chance.integers(1, 9, (30, n_entries)) / 8 * (chance.random((30, n_entries)) < 0.2)
+    from_rare_to_common = np.geomspace(0.005, 0.5, 30)[:, None]
+    impacts = chance.integers(1, 9, (30, n_entries)) / 8 * (chance.random((30, n_entries)) < from_rare_to_common)
     impacts[-1, -1] = 1
     queries = chance.random((50, 30)) < chance.random((50, 1))
     index = PostingLists.build(*np.nonzero(impacts), impacts[impacts > 0])
