@@ -8,8 +8,10 @@ several groups to be divisible anywhere, which can only underestimate the capaci
 cuts fall, and the search is repeated. Once every cut falls between groups, the capacity is both feasible and least.
 """
 
+import json
+import math
 from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,8 @@ from gridloom.workspace import materialize
 _KEY_BITS = 60
 _FANOUT_BITS = 10
 _TOP_SHIFT = _KEY_BITS - _FANOUT_BITS
-_RANGES_PER_PASS = 1 << 18
+_RANGES_PER_PASS = 1 << 14
+_LEAST_PARTS = 8
 
 
 class _Range(NamedTuple):
@@ -37,13 +40,19 @@ def text_size(text: Column) -> Column:
     return F.zeroifnull(F.octet_length(text)).cast("long") + 1
 
 
-def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, identity: Column) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, size: Column, group: Column, identity: Column, tolerance: float = 0.0
+) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's place in it from 0, in place of any such columns.
 
     Rows with an equal `group`, null included, share a shard. A `size` that is null or negative counts as 0. Among
     the cuts that reach the least capacity, those nearest to even shares are taken. Shards stay empty only if
     there are too few groups to fill them. Slots follow a hash of `identity`, so copies do not lie side by side;
     repeated rows get a slot each.
+
+    Each cut depends on all before it, so the ranges to be measured grow with the square of `shards`, though not with
+    the rows. Beyond a hundred or so, give a `tolerance`: the share of an average shard by which the largest may
+    exceed the least possible.
     """
     if shards < 1:
         raise InputError("there must be at least one shard")
@@ -57,44 +66,49 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ide
             )
         )
     )
-    placed = keyed.select("row", "draw", *named(shard=_shard_of_key(cut_keys(keyed, shards)), one="1"))
+    placed = keyed.select("row", "draw", *named(shard=_shard_of_key(cut_keys(keyed, shards, tolerance)), one="1"))
     ranked = running_count(placed, ["shard"], ["draw"], "one")
     others = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return ranked.select(*others, "shard", F.col("count_before").alias("slot"))
 
 
-def write_shards(docs: DataFrame, path: str, shards: int) -> DataFrame:
+def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.0) -> DataFrame:
     """Write documents to a new folder with a subfolder per shard, equal texts together, and return a scan of it.
 
     Many tasks write each shard. Its files, taken by name, hold the rows in the order of their slots.
     """
-    placed = assign_shards(docs, shards, text_size(F.col("text")), F.col("text"), F.col("doc_id"))
+    placed = assign_shards(docs, shards, text_size(F.col("text")), F.col("text"), F.col("doc_id"), tolerance)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
-def cut_keys(keyed: DataFrame, shards: int) -> list[int]:
+def cut_keys(keyed: DataFrame, shards: int, tolerance: float = 0.0) -> list[int]:
     """From rows of a 60-bit `key` and a `size`: the first key of each shard after shard 0."""
-    ranges = _measure(keyed, f"shiftright(key, {_TOP_SHIFT})")
+    ranges, reach = _measure(keyed, f"shiftright(key, {_TOP_SHIFT})"), 1
+    grain = tolerance * sum(size for _, _, size in ranges) / shards
     while True:
-        line = _Line(ranges)
+        line = _Line(ranges, grain)
         cuts = line.cuts(shards)
-        doubtful = {bisect_right(line.ends, cut) - 1 for cut in cuts if line.divides_range(cut)}
+        doubtful = sorted({bisect_right(line.ends, cut) - 1 for cut in cuts if line.divides_range(cut)})
         if not doubtful:
             places = (bisect_left(line.ends, cut) for cut in cuts)
             return [ranges[place].first_key if place < len(ranges) else 1 << _KEY_BITS for place in places]
-        # Cuts move a little as the picture sharpens, so the neighbours are split in the same pass.
-        nearby = {near for place in doubtful for near in ranges[max(place - 1, 0) : place + 2]}
-        divisible = {near for near in nearby if near.first_key < near.last_key}
-        ranges = sorted([*(set(ranges) - divisible), *_split(keyed, divisible)])
+        # Cuts drift as the picture sharpens, so ever more of their neighbours are split in the same pass.
+        near = [
+            divisible and bisect_left(doubtful, place - reach) < bisect_right(doubtful, place + reach)
+            for place, divisible in enumerate(line.divisible)
+        ]
+        unsplit = (each for each, is_near in zip(ranges, near, strict=True) if not is_near)
+        ranges = sorted([*unsplit, *_split(keyed, list(compress(ranges, near)), grain)])
+        reach = min(4 * reach, shards)
 
 
 class _Line:
     """Ranges of groups laid end to end. Positions on it are sizes from the start."""
 
-    def __init__(self, ranges: list[_Range]):
-        self.ranges = ranges
+    def __init__(self, ranges: list[_Range], grain: float):
+        self.divisible = [first_key < last_key and size > grain for first_key, last_key, size in ranges]
         self.ends = [0, *accumulate(size for _, _, size in ranges)]
         self.total = self.ends[-1]
 
@@ -128,7 +142,7 @@ class _Line:
         """The nearest places to cut, at or before a position and at or after it."""
         position = min(max(position, 0), self.total)
         place = bisect_right(self.ends, position) - 1
-        if self.ends[place] == position or self.ranges[place].first_key < self.ranges[place].last_key:
+        if self.ends[place] == position or self.divisible[place]:
             return position, position
         return self.ends[place], self.ends[place + 1]
 
@@ -139,14 +153,14 @@ def _measure(keyed: DataFrame, *grouping: str) -> list[_Range]:
     return sorted(_Range(*row) for row in measured.collect())
 
 
-def _split(keyed: DataFrame, ranges: set[_Range]) -> list[_Range]:
-    """Measure the parts of some ranges. They are at most three per shard, which bounds the broadcast."""
-    parts = min(1 << _FANOUT_BITS, max(_RANGES_PER_PASS // len(ranges), 2))
-    values = ", ".join(f"({first >> _TOP_SHIFT}L, {first}L, {last}L)" for first, last, _ in ranges)
-    wanted = keyed.sparkSession.sql(f"SELECT * FROM VALUES {values} AS wanted(top, low, high)")
-    in_range = F.expr(f"shiftright(key, {_TOP_SHIFT}) = top AND key BETWEEN low AND high")
-    inside = keyed.join(F.broadcast(wanted), in_range)
-    return _measure(inside, "low", f"(key - low) DIV ((high - low) DIV {parts} + 1)")
+def _split(keyed: DataFrame, ranges: list[_Range], grain: float) -> list[_Range]:
+    """Measure the parts of some ranges. Only the ranges near cuts are broadcast, so `shards` bounds their number."""
+    worthwhile = math.ceil(2 * max(size for _, _, size in ranges) / grain) if grain else math.inf
+    parts = min(1 << _FANOUT_BITS, max(_RANGES_PER_PASS // len(ranges), _LEAST_PARTS), worthwhile)
+    bounds = F.lit(json.dumps([{"low": first, "high": last} for first, last, _ in ranges]))
+    wanted = keyed.sparkSession.range(1).select(F.inline(F.from_json(bounds, "array<struct<low: long, high: long>>")))
+    in_range = F.expr(f"shiftright(key, {_TOP_SHIFT}) = shiftright(low, {_TOP_SHIFT}) AND key BETWEEN low AND high")
+    return _measure(keyed.join(F.broadcast(wanted), in_range), "low", f"(key - low) DIV ((high - low) DIV {parts} + 1)")
 
 
 def _shard_of_key(first_keys: list[int], lowest: int = 0) -> str:

@@ -35,9 +35,13 @@ def test_the_largest_shard_is_as_small_as_it_can_be(spark, groups, key_bits, sha
     sizes = [int(chance.paretovariate(2) * 50) for _ in keys]
     sizes[groups // 3] += heavy
     keyed = frame(spark, "key long, size long", [{"key": key, "size": size} for key, size in zip(keys, sizes)])
-    loads = np.bincount(np.searchsorted(sharding.cut_keys(keyed, shards), keys, "right"), sizes, shards)
+    loads, rough = (
+        np.bincount(np.searchsorted(sharding.cut_keys(keyed, shards, tolerance), keys, "right"), sizes, shards)
+        for tolerance in (0, 0.02)
+    )
     assert len(loads) == shards and loads.max() == least_capacity(sizes, shards)
     assert np.count_nonzero(loads) == min(shards, groups)
+    assert rough.max() <= loads.max() + 0.02 * loads.mean()
 
 
 def test_equal_texts_share_a_shard_and_slots_have_no_gaps(spark):
