@@ -17,6 +17,7 @@ _UNSEEN = frozenset("audio canvas iframe noscript object script style svg templa
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
 _FURNITURE = frozenset("aside button dialog footer form label menu nav select textarea".split())
 _PAGE = frozenset("body html main".split())
+_WRAPPERS = frozenset("article div form section".split())
 _CONTAINERS = frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup hr menu nav ol "
     "section table tbody tfoot thead tr ul".split()
@@ -55,6 +56,7 @@ class _Element:
     unseen: bool = False
     first_block: int = 0
     holds_article: bool = False
+    position: tuple[int, int] | None = None
     content: list[str] = field(default_factory=list)
 
 
@@ -64,9 +66,10 @@ def read_page(html: str) -> tuple[int, list[tuple], list[tuple]]:
     A block is its text and whether the markup puts it in the article. A subtree is its hash, the range of its
     blocks, and whether it looks like content. Those that hold the whole article are not listed.
     """
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader = _Reader(html)
+    if reader.around_headline and all(zone != _IN_ARTICLE for _, zone in reader.blocks):
+        # The only article with a headline lay in supposed furniture, so what surrounds it is mere layout.
+        reader = _Reader(html, layout=reader.around_headline)
     top = max([_IN_BODY, *(zone for _, zone in reader.blocks)])
     blocks = [(text, zone == top) for text, zone in reader.blocks]
     return _digest([text for text, in_article in blocks if in_article]), blocks, reader.subtrees
@@ -79,12 +82,15 @@ def _digest(parts: list[str]) -> int:
 class _Reader(HTMLParser):
     """Follows the open elements through tag soup, and hashes each block element from its text and its children."""
 
-    def __init__(self):
+    def __init__(self, html: str, layout: frozenset = frozenset()):
         super().__init__()
+        self.layout, self.around_headline = layout, frozenset()
         self.open = [_Element("")]
         self.open_blocks = list(self.open)
         self.open_tags = Counter()
         self.text, self.blocks, self.subtrees = [], [], []
+        self.feed(html)
+        self.close()
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
@@ -94,7 +100,10 @@ class _Reader(HTMLParser):
         if tag in _VOID:
             self.handle_data(" " if tag == "br" else "")
             return
+        if tag == "h1" and self.open_tags["article"] and not self.around_headline:
+            self.around_headline = frozenset(outer.position for outer in self.open if outer.tag in _WRAPPERS)
         element = self._element(tag, dict(attrs))
+        element.position = self.getpos()
         self.open.append(element)
         self.open_tags[tag] += 1
         if tag in _BLOCKS:
@@ -133,7 +142,8 @@ class _Reader(HTMLParser):
         is_comment = tag == "article" and parent.zone == _IN_ARTICLE
         if tag == "main" or attrs.get("role") == "main":
             return _Element(tag, max(parent.zone, _IN_MAIN), unseen, len(self.blocks), holds_article=True)
-        if tag in _FURNITURE or is_header or is_comment or not names.isdisjoint(_FURNITURE_NAMES):
+        is_furniture = tag in _FURNITURE or is_header or is_comment or not names.isdisjoint(_FURNITURE_NAMES)
+        if is_furniture and not self.open_tags["pre"] and self.getpos() not in self.layout:
             return _Element(tag, _IN_FURNITURE, unseen or tag not in _BLOCKS, len(self.blocks))
         if tag == "article" and parent.zone != _IN_FURNITURE:
             return _Element(tag, _IN_ARTICLE, unseen, len(self.blocks), holds_article=True)

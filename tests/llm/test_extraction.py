@@ -38,9 +38,12 @@ def unmarked(body: str) -> str:
         ("<form><div class='has-sidebar'><nav>menu</nav><main><p>a <button>Like</button>b</p></main></form>", ["a b"]),
         ("<p class='shadow reading'>a<p hidden>x<p style='display: none'>y<h2 id=related-work>b", ["a", "b"]),
         ("</div></p><![if x]><?php ?>a<![bogus[ x ]]><div/>b", ["a", "b"]),
+        ("<form><div class=sidebar-left><nav>menu</nav><article><h1>a</h1>b<p class=ad>buy", ["a", "b"]),
+        ("<p>a<div class=related><article><h2>teaser</h2></article></div>", ["a"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_markup_decides_what_one_page_shows(html, blocks):
     assert [text for text, in_article in read_page(html)[1] if in_article] == blocks
