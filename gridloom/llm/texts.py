@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.tasks import ship_module
@@ -15,6 +15,7 @@ from gridloom.tasks import ship_module
 ship_module(__name__)
 
 CHUNK_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -38,13 +39,21 @@ class Pieces(NamedTuple):
 def map_texts(
     text: Column, result_type: str, make_kernel: Callable[[], Kernel], chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column computed from whole texts. Each task makes the kernel once and feeds it `chunks`."""
+    """A column computed from whole texts. Each task makes the kernel once and feeds it `chunks`.
+
+    Spark's own batches of long texts take hundreds of megabytes outside the heap, so unless the session has chosen
+    a size for them, it is given a smaller one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
             yield from map(kernel, chunks(batch, chunk_bytes))
+        pa.default_memory_pool().release_unused()
 
     return over_texts(readable(text))
 
