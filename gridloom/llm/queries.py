@@ -69,10 +69,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's token ids, whether SentencePiece agrees with them, and whether they decode to the text."""
-    model = PieceModel.load(spark, model_path)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", *named(tokens=model.encode(F.col("text"))))
-    round_trip = model.decode(F.col("tokens.token_ids")) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "tokens.*", *named(n_tokens="size(tokens.token_ids)", round_trip=round_trip))
+    tokens = PieceModel.load(spark, model_path).encode(F.col("text"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokens.alias("tokens"))
+    return encoded.selectExpr("doc_id", "tokens.*", "size(tokens.token_ids) AS n_tokens")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ the outcome for every whole text.
 """
 
 import os
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +18,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, models, normalizers
 
 from gridloom.errors import InputError
-from gridloom.llm.texts import chunks, list_array, map_texts, offsets, slices, struct_array
+from gridloom.llm.texts import Kernel, chunks, list_array, map_texts, offsets, slices, struct_array
 from gridloom.tasks import ship_module
 
 ship_module(__name__)
@@ -27,10 +26,10 @@ ship_module(__name__)
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _MARKER = "▁"
-_CHUNK_BYTES = 20 << 20
+_CHUNK_BYTES = 8 << 20
 _WORDS_PER_LINE = 64
 _BATCH_BYTES = 128 << 10
-_TOKENS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 18
 # A byte that UTF-8 never uses.
 _CUT = 0xFF
 _REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
@@ -67,16 +66,21 @@ class PieceModel:
         return tokenizer
 
     def encode(self, text: Column, verify: bool = True, threads: int = 2) -> Column:
-        """A struct of the whole text's `token_ids`, and their `parity` with the SentencePiece library.
+        """A struct of the whole text's `token_ids`, their `parity` with SentencePiece, and their `round_trip`.
 
-        Where the two differ, the ids are SentencePiece's, so they are right either way. Without `verify`, parity is
-        null and encoding takes half the time. A null or empty text has no tokens. `threads` sizes the pool of a
-        Python worker when it first encodes.
+        Without parity the ids are SentencePiece's, so they are right either way. The round trip holds if they
+        `decode` to the text. Without `verify`, both are null and encoding takes a third of the time. A null or empty
+        text has no tokens. `threads` sizes the pool of a Python worker when it first encodes.
         """
-        encoder = partial(
-            _Encoder, self.tokenizer().to_str(), self.content if verify else None, self._words_stand_alone(), threads
-        )
-        return map_texts(text, "token_ids array<int>, parity boolean", encoder, _CHUNK_BYTES)
+        encoder = partial(_Encoder, self.tokenizer().to_str(), self._words_stand_alone(), threads)
+        original, decode = self.content, self._decoder()
+
+        def make_kernel() -> Kernel:
+            encode, expected = encoder(), sentencepiece.SentencePieceProcessor(model_proto=original)
+            check = partial(_verified, expected, decode) if verify else _unverified
+            return lambda texts: check(texts, encode(texts))
+
+        return map_texts(text, "token_ids array<int>, parity boolean, round_trip boolean", make_kernel, _CHUNK_BYTES)
 
     def decode(self, token_ids: Column) -> Column:
         """The text of a list of ids; empty if the list is null.
@@ -85,15 +89,16 @@ class PieceModel:
         byte that is not part of a valid character becomes the replacement character. The marker `▁` always comes
         back as a space, so a text that held one does not survive the round trip.
         """
+        return F.arrow_udf(self._decoder(), "string")(F.coalesce(token_ids, F.array()).cast("array<int>"))
+
+    def _decoder(self) -> Kernel:
         surfaces = pa.array([self._surface(piece) for piece in self._proto.pieces], pa.binary())
         decode = partial(_decode, surfaces, self._unknown_id(), self._proto.normalizer_spec.add_dummy_prefix)
 
-        @F.arrow_udf("string")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                yield from map(decode, slices(batch, batch.value_lengths().to_numpy(), _TOKENS_AT_ONCE))
+        def decoded(lists: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(decode, slices(lists, lists.value_lengths().to_numpy(), _TOKENS_AT_ONCE))))
 
-        return decoded(F.coalesce(token_ids, F.array()).cast("array<int>"))
+        return decoded
 
     def _segmenter(self) -> models.Model:
         trainer, pieces = self._proto.trainer_spec, self._proto.pieces
@@ -135,37 +140,26 @@ class PieceModel:
 class _Encoder:
     """Encodes chunk after chunk of texts in one task."""
 
-    def __init__(self, tokenizer: str, original: bytes | None, by_word: bool, threads: int):
+    def __init__(self, tokenizer: str, by_word: bool, threads: int):
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.original = original and sentencepiece.SentencePieceProcessor(model_proto=original)
         self.by_word = by_word
         pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.opens_word = np.array([piece.startswith(_MARKER) for piece in pieces])
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        token_ids = self._encode_by_word(texts) if self.by_word else self._encode(texts)
-        if not self.original:
-            return struct_array(token_ids=token_ids, parity=pa.nulls(len(texts), pa.bool_()))
-        encoded, parity = np.split(token_ids.flatten().to_numpy(), token_ids.offsets.to_numpy()[1:-1]), []
-        for row, text in enumerate(texts):
-            expected = self.original.encode(text.as_py(), return_type="numpy")
-            parity.append(np.array_equal(encoded[row], expected))
-            encoded[row] = encoded[row] if parity[row] else expected
-        if not all(parity):
-            token_ids = list_array(pa.array(np.concatenate(encoded)), [len(ids) for ids in encoded])
-        return struct_array(token_ids=token_ids, parity=parity)
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return self._encode_by_word(texts) if self.by_word else self._encode(texts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        """Encode each distinct word once. Those with only their leading marker share lines, which is twice as fast."""
+        """Encode each distinct word once. Those that get exactly one marker share lines, which is twice as fast."""
         first_words, word, distinct = _split_words(texts)
-        has_more_markers = pc.or_(pc.match_substring(distinct, " "), pc.match_substring(distinct, _MARKER))
-        plain = distinct.filter(pc.invert(has_more_markers))
+        irregular = pc.match_substring_regex(distinct, f"^$|[ {_MARKER}]")
+        plain = distinct.filter(pc.invert(irregular))
         lines = pc.binary_join(list_array(plain, np.bincount(np.arange(len(plain)) // _WORDS_PER_LINE)), " ")
         ids = self._encode(lines).flatten()
         sizes = np.diff(np.flatnonzero(self.opens_word[ids.to_numpy()]), append=len(ids))
-        encoded = pa.concat_arrays([list_array(ids, sizes), self._encode(distinct.filter(has_more_markers))])
-        in_order = encoded.take(np.argsort(pc.sort_indices(has_more_markers).to_numpy())).take(word)
+        encoded = pa.concat_arrays([list_array(ids, sizes), self._encode(distinct.filter(irregular))])
+        in_order = encoded.take(np.argsort(pc.sort_indices(irregular).to_numpy())).take(word)
         return pa.ListArray.from_arrays(in_order.offsets.take(first_words), in_order.values)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
@@ -176,6 +170,24 @@ class _Encoder:
         return pa.concat_arrays(encoded)
 
 
+def _verified(
+    original: sentencepiece.SentencePieceProcessor, decode: Kernel, texts: pa.Array, token_ids: pa.ListArray
+) -> pa.Array:
+    encoded, parity = np.split(token_ids.flatten().to_numpy(), token_ids.offsets.to_numpy()[1:-1]), []
+    for row, text in enumerate(texts):
+        expected = original.encode(text.as_py(), return_type="numpy")
+        parity.append(np.array_equal(encoded[row], expected))
+        encoded[row] = encoded[row] if parity[row] else expected
+    if not all(parity):
+        token_ids = list_array(pa.array(np.concatenate(encoded), pa.int32()), [len(ids) for ids in encoded])
+    return struct_array(token_ids=token_ids, parity=parity, round_trip=pc.equal(decode(token_ids), texts))
+
+
+def _unverified(texts: pa.Array, token_ids: pa.ListArray) -> pa.Array:
+    unknown = pa.nulls(len(texts), pa.bool_())
+    return struct_array(token_ids=token_ids, parity=unknown, round_trip=unknown)
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Where each text's words begin, the number of each word among the distinct ones, and those.
 

@@ -5,7 +5,7 @@ import random
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from gridloom.errors import InputError
 from gridloom.llm.subwords import PieceModel
@@ -21,7 +21,7 @@ def jumbles(count: int) -> list[str]:
     return ["".join(chance.choices(parts, k=size % 40)) for size in range(count)]
 
 
-def hand_made(model_type: int, byte_fallback: bool = True, extra: tuple[str, ...] = (), **normalizer: bool) -> bytes:
+def hand_made(model_type: int, byte_fallback: bool = True, extra: tuple[str, ...] = (), **normalizer) -> bytes:
     """A model with a few pieces and invented scores."""
     chance, trainer = random.Random(1), {"model_type": model_type, "byte_fallback": byte_fallback}
     proto = ModelProto(trainer_spec=trainer, normalizer_spec=normalizer)
@@ -32,6 +32,11 @@ def hand_made(model_type: int, byte_fallback: bool = True, extra: tuple[str, ...
     return proto.SerializeToString()
 
 
+def character_map(rule: str) -> bytes:
+    spec = sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec()
+    return NormalizerSpec.FromString(spec).precompiled_charsmap
+
+
 def encoded(spark, model: PieceModel, texts: list, verify: bool) -> list:
     tokens = documents(spark, texts).select("doc_id", model.encode(F.col("text"), verify).alias("tokens"))
     return by_id(tokens.select("doc_id", "tokens.*", model.decode(F.col("tokens.token_ids")).alias("decoded")))
@@ -58,8 +63,9 @@ def test_a_published_model_encodes_as_sentencepiece_does_and_decodes_back(spark,
         hand_made(TrainerSpec.UNIGRAM, byte_fallback=False),
         hand_made(TrainerSpec.UNIGRAM, extra=("c▁a",)),
         hand_made(TrainerSpec.BPE, add_dummy_prefix=False),
+        hand_made(TrainerSpec.UNIGRAM, precompiled_charsmap=character_map("nmt_nfkc_cf")),
     ],
-    ids=["unigram", "unknown_pieces", "pieces_across_words", "bpe_without_prefix"],
+    ids=["unigram", "unknown_pieces", "pieces_across_words", "bpe_without_prefix", "case_folding"],
 )
 def test_other_kinds_of_model_have_parity(spark, content):
     texts, original = jumbles(300), sentencepiece.SentencePieceProcessor(model_proto=content)
