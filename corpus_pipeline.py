@@ -30,13 +30,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring `n_chars` up to date. No document is dropped."""
-    redacted = redaction.redact(docs, redaction.fit(made_up_examples(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    """Replace personal data by placeholders, and change any `n_chars` by as much. No document is dropped."""
+    model = redaction.fit(made_up_examples(spark))
+    if "n_chars" not in docs.columns:
+        return redaction.redact(docs, model)
+    stated, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    return redaction.redact(docs.withColumn("n_chars", stated - length), model).withColumn("n_chars", stated + length)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document: `doc_id`, its `token_ids`, their `parity` with the SentencePiece library, and `n_tokens`."""
+    """Per document: `doc_id`, `token_ids`, their `parity` with SentencePiece, their `round_trip` and `n_tokens`."""
     tokens = PieceModel.load(spark).encode(F.col("text"))
     encoded = docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
     return encoded.withColumn("n_tokens", F.size("token_ids"))
