@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.columns import named
@@ -25,8 +25,9 @@ ship_module(__name__)
 _DICTIONARY_BYTES = 64 << 10
 # Texts are compressed piece by piece, or a long one would soon refer to itself and not to the dictionary.
 _PIECE_BYTES = 1024
-# Added to a text's length, so that a byte or two of difference on a tiny text is not taken for evidence.
-_DAMPING_BYTES = 32
+# Every text counts as if it went on for this many typical bytes. A tiny one does not compress at all, and would
+# otherwise look like junk.
+_PRIOR_BYTES = 64
 _LEAST_TRAINING_PIECES = 64
 _LEVEL = 3
 _FOLDS = 4
@@ -34,10 +35,11 @@ _FOLDS = 4
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """The two dictionaries, of at most 64 KB each, and the calibration of their difference."""
+    """The two dictionaries, of at most 64 KB each, their `typical` difference per byte, and its calibration."""
 
     good: bytes
     bad: bytes
+    typical: float
     calibration: Calibration
 
 
@@ -52,28 +54,29 @@ def fit(
     """
     texts, good = _sample(docs, labels, sample_rows, sample_bytes)
     fold = np.array([zlib.crc32(text) % _FOLDS for text in texts])
-    savings = np.zeros(len(texts))
+    saved, lengths = np.zeros(len(texts)), np.array([len(text) for text in texts])
     for held_out in (fold == number for number in range(_FOLDS)):
         dictionaries = _dictionary(texts[good & ~held_out]), _dictionary(texts[~good & ~held_out])
-        savings[held_out] = _savings(texts[held_out], *map(_compressor, dictionaries))
-    calibration = Calibration.fit(savings, good.astype(int), (~good).astype(int))
-    return CompressionModel(_dictionary(texts[good]), _dictionary(texts[~good]), calibration)
+        saved[held_out] = _bytes_saved(texts[held_out], *map(_compressor, dictionaries))
+    typical = float(np.median(saved / np.maximum(lengths, 1))) if len(texts) else 0.0
+    calibration = Calibration.fit(_per_byte(saved, lengths, typical), good.astype(int), (~good).astype(int))
+    return CompressionModel(_dictionary(texts[good]), _dictionary(texts[~good]), typical, calibration)
 
 
 def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """Add `size_difference` and `score`, the probability that the whole `text` is good, in place of any such columns.
 
-    A null or empty text has a difference of 0 and the score that goes with it.
+    A null or empty text has the typical difference and the score that goes with it.
     """
     dictionaries = model.good, model.bad
 
     def make_kernel() -> Kernel:
         good, bad = map(_compressor, dictionaries)
-        return lambda texts: pa.array(_savings(texts.cast("binary").to_pylist(), good, bad))
+        return lambda texts: pa.array(_bytes_saved(texts.cast("binary").to_pylist(), good, bad))
 
-    return docs.withColumn("size_difference", map_texts(F.col("text"), "double", make_kernel)).withColumn(
-        "score", F.expr(model.calibration.sql("size_difference"))
-    )
+    saved, length = map_texts(F.col("text"), "long", make_kernel), F.zeroifnull(F.octet_length("text"))
+    compared = docs.withColumn("size_difference", _per_byte(saved, length, model.typical))
+    return compared.withColumn("score", F.expr(model.calibration.sql("size_difference")))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +119,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=known, write_dict_id=False, write_content_size=False)
 
 
-def _savings(texts: Sequence[bytes], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> list[float]:
-    return [
-        sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text))
-        / (len(text) + _DAMPING_BYTES)
-        for text in texts
-    ]
+def _bytes_saved(texts: Sequence[bytes], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> list[int]:
+    return [sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text)) for text in texts]
+
+
+def _per_byte(saved: np.ndarray | Column, length: np.ndarray | Column, typical: float) -> np.ndarray | Column:
+    return (saved + typical * _PRIOR_BYTES) / (length + _PRIOR_BYTES)
