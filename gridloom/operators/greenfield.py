@@ -18,7 +18,7 @@ from gridloom.functions import array_total, formulas, named
 from gridloom.functions.windows import earlier, whole
 from gridloom.operators import market
 from gridloom.operators.sizing import menus, split_residual
-from gridloom.operators.stacking import stack
+from gridloom.operators.skew import spread
 from gridloom.workspace import cached, materialize
 
 COST_GAP = 0.005
@@ -94,12 +94,11 @@ def _search(hours: DataFrame, options: DataFrame, gap: float) -> DataFrame:
 
     # Building nothing comes first. No plant can be worth more capital than that costs in all.
     nothing = terms.selectExpr(*SERIES, "axes", "array_repeat(0D, size(axes)) AS sizes")
-    affordable = "transform(axes, axis -> cost / axis.capital_cost)"
-    everything = formulas(low="sizes", high=affordable, planes=f"array({_PLANE})")
-    passes = [materialize(evaluate(nothing).withColumns(everything))]
-    while not (boxes := materialize(_open_boxes(passes[-1], gap, most_axes))).isEmpty():
-        passes.append(materialize(evaluate(boxes)))
-    tried = stack(*(tried.select(*SERIES, "cost", "sizes") for tried in passes))
+    everything = formulas(low="sizes", high="transform(axes, axis -> cost / axis.capital_cost)")
+    tried = latest = materialize(evaluate(nothing).withColumns(everything))
+    while not (boxes := materialize(_open_boxes(latest, tried, gap, most_axes))).isEmpty():
+        latest = materialize(evaluate(boxes))
+        tried = tried.unionByName(latest)
     return materialize(tried.groupBy(*SERIES).agg(*named(sizes="min(struct(cost, sizes)).sizes")))
 
 
@@ -152,14 +151,13 @@ def _evaluate(boxes: DataFrame, hours: DataFrame, terms: DataFrame, most_axes: i
     )
 
 
-def _open_boxes(tried: DataFrame, gap: float, most_axes: int) -> DataFrame:
-    """The parts of the tried boxes in which no plane rules out a cost that beats the best by more than the gap."""
-    known = F.array_union("planes", F.expr(f"collect_list({_PLANE})").over(Window.partitionBy(*SERIES)))
-    boxes = _trimmed(
-        tried.withColumn("planes", F.slice(F.sort_array(known), 1, _SHARED_PLANES)).withColumns(
-            formulas(own_plane=_PLANE, target=f"planes[0].cost - abs(planes[0].cost) * {gap / (1 + gap)}D")
-        )
-    )
+def _open_boxes(latest: DataFrame, tried: DataFrame, gap: float, most_axes: int) -> DataFrame:
+    """The parts of the latest boxes in which no plane rules out a cost that beats the best by more than the gap."""
+    cheapest = f"slice(sort_array(collect_list({_PLANE})), 1, {_SHARED_PLANES})"
+    target = f"planes[0].cost - abs(planes[0].cost) * {gap / (1 + gap)}D"
+    shared = tried.groupBy(*SERIES).agg(*named(planes=cheapest))
+    boxes = spread(market.with_fleet(latest, shared), *_BOX)
+    boxes = _trimmed(boxes.withColumns(formulas(own_plane=_PLANE, target=target)))
     fewest, most = _SPLITS
     for split in range(min(max(most_axes, fewest), most)):
         parts = f"if({split} < greatest(size(axes), {fewest}), {_PARTS_PER_SPLIT}, 1)"
@@ -176,7 +174,7 @@ def _open_boxes(tried: DataFrame, gap: float, most_axes: int) -> DataFrame:
             )
         )
     centres = "zip_with(low, high, (least_mw, most_mw) -> (least_mw + most_mw) / 2) AS sizes"
-    return boxes.selectExpr(*SERIES, "axes", "planes", "low", "high", centres)
+    return boxes.selectExpr(*SERIES, "axes", "low", "high", centres)
 
 
 def _trimmed(boxes: DataFrame) -> DataFrame:

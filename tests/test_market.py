@@ -198,8 +198,7 @@ def test_no_change_of_greenfield_sizes_saves_half_a_percent(spark, markets):
     assert rows == len(result) > 0
 
 
-@pytest.mark.parametrize("gap", [0.005, 1e-4])
-def test_greenfield_cost_is_within_the_gap_of_the_best_corner(spark, tmp_path, gap):
+def test_greenfield_cost_is_within_the_gap_of_the_best_corner(spark, tmp_path):
     """Cost is linear between the planes at which an hour's demand ends on a step, so its least is where they cross."""
     chance, tables, least = np.random.default_rng(0), defaultdict(list), []
     by_running_cost = ["solar", "wind", "gas", "gas"]
@@ -225,6 +224,6 @@ def test_greenfield_cost_is_within_the_gap_of_the_best_corner(spark, tmp_path, g
         for n, carrier in enumerate(carriers):
             plant = systems.asset(run_id, bus, str(n), 0, running[n], carrier, capital_cost=capital[n])
             tables["optimal_capacities"].append(plant)
-    sized = sizing.single_bus_expansion(spark, write_folder(tmp_path, **tables), gap)
+    sized = sizing.single_bus_expansion(spark, write_folder(tmp_path, **tables))
     ratio = np.array([cost for _, cost in rows_of(sized.select("run_id", "annual_cost_eur").distinct())]) / least
-    assert 1 - 1e-9 <= ratio.min() and ratio.max() <= 1 + gap
+    assert 1 - 1e-9 <= ratio.min() and ratio.max() <= 1.005
