@@ -15,6 +15,7 @@ from gridloom.functions import formulas, named
 from gridloom.functions.clock import minute_text
 from gridloom.operators import assets, reports, weeks
 from gridloom.operators.balance import bus_balance, system_balance
+from gridloom.operators.skew import broadcast_if_small
 
 SUMMARY = {
     "peak_demand_mw": "bround(peak_demand_mw, 3)",
@@ -89,7 +90,7 @@ def run_documents(runs: DataFrame, capacities: DataFrame, periods: DataFrame, re
     )
     details = ", ".join(name for name in schemas.MODEL_RUNS if name not in ("run_id", *SCENARIO_YEAR))
     described = runs.selectExpr("run_id", *SCENARIO_YEAR, f"struct({details}) AS metadata")
-    return described.hint("shuffle_hash").join(_nested(views, ["run_id"], "views"), "run_id")
+    return broadcast_if_small(described).join(_nested(views, ["run_id"], "views"), "run_id")
 
 
 def summaries(documents: DataFrame) -> DataFrame:

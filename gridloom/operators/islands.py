@@ -58,7 +58,6 @@ def as_runs(source_series: DataFrame, fleets: DataFrame) -> DataFrame:
                 bus=f"'{SINGLE_BUS}'",
                 regions=f"array(struct('{SINGLE_BUS}' AS bus, demand_zones, capacity_factor_zone))",
                 interconnectors=f"CAST(array() AS {schemas.INTERCONNECTORS})",
-                investment_periods="array(period)",
                 period_weights="filter(period_weights, entry -> entry.period = period)",
                 base_scenario="scenario",
                 base_run_id="run_id",

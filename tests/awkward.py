@@ -27,6 +27,10 @@ def tables(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
     cases = [maker.case(name) for name in SCENARIOS[:-1]]
     runs = maker.runs(cases)
+    # One case takes the regions and links of its newest run, so that its fleet has buses to trade between.
+    own_runs = [run for run in runs if run["scenario"] == cases[2]["scenario"] and run["kind"] == "base"]
+    newest = max(own_runs, key=lambda run: (len(run["regions"] or []) == 2, run["run_at"], run["run_id"]))
+    cases[2].update(regions=newest["regions"], interconnectors=newest["interconnectors"])
     sheets = maker.sheets()
     cells = [
         cell for path, tabs in sheets.items() for name, rows in tabs.items() for cell in as_cells(path, name, rows)

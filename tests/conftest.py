@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "Europe/Copenhagen",
+        "spark.sql.ui.retainedExecutions": "3000",
         "spark.driver.memory": "4g",
         # Thousands of tiny queries spend more time in the optimising compiler than it could ever save.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
