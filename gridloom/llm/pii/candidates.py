@@ -26,6 +26,7 @@ _IBAN_CHECK = """aggregate(
     (rest, sign) -> (rest * if(sign > '9', 100, 10) + int(conv(sign, 36, 10))) % 97) = 1"""
 
 # Look-behinds keep a pattern from starting again within a long run, and possessive groups from filling the stack.
+# Stricter patterns come first, since they name a span that several propose.
 GENERATORS = (
     Generator(
         "email",
@@ -52,11 +53,11 @@ GENERATORS = (
     Generator("ipv6", "has_colon", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     Generator("account", "has_digit", r"(?<!\d)(?:\d{13,19}|\d{4}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{1,4})?)(?!\d)"),
     Generator("iban", "has_digit", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
+    Generator("national_id", "has_digit", r"(?<![\w-])\d{3}([ -]?)\d{2}\1\d{4}(?!\d)"),
     Generator(
         "local_phone", "has_digit", r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
     ),
     Generator("local_phone", "has_digit", r"(?<![\w+])(?:\(\d{2,5}\) ?)?\d{2,5}(?:[ ./-]?\d{2,4}){2,4}(?!\d)"),
-    Generator("national_id", "has_digit", r"(?<![\w-])\d{3}([ -]?)\d{2}\1\d{4}(?!\d)"),
     Generator("secret", "has_digit", r"(?<![\w/+-])[\w/+-]{20,}+={0,2}"),
     Generator("secret", "has_colon OR has_equals", r"(?<=[=:][ \x22\x27]{0,2})[^\s\x22\x27=:/][^\s\x22\x27,;&]{5,}+"),
 )

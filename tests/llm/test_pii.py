@@ -52,7 +52,7 @@ def test_certain_spans_match_plain_patterns(spark, model):
     chance = random.Random(0)
     parts = [*"@..--+_ ()\n😀é٣", "a@b.c", "ab", "1", "25", "256", "007", "10.0.0.1", "4111 1111 1111 1111", "+45 3312"]
     texts = [None, "", *("".join(chance.choices(parts, k=size % 30)) for size in range(1500))]
-    rows = by_id(documents(spark, texts).withColumn("spans", redaction.find_spans(model)))
+    rows = by_id(documents(spark, texts).repartition(4).withColumn("spans", redaction.find_spans(model)))
     assert [[span for span in row.spans if span.kind in CERTAIN_KINDS] for row in rows] == list(map(plain_spans, texts))
     assert {span.kind for row in rows for span in row.spans} >= set(CERTAIN_KINDS)
 
@@ -99,7 +99,7 @@ def test_unseen_examples_are_judged_well(spark, model):
 def test_long_runs_and_many_spans_neither_overflow_nor_stall(spark, model):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "1." * 100_000, "x@y" + ".z" * 100_000]
     texts = [*runs, "é a@b.c " * 20_000]
-    redacted = by_id(redaction.redact(documents(spark, texts), model))
+    redacted = by_id(redaction.redact(documents(spark, texts).repartition(4), model))
     assert [row.text for row in redacted[-2:]] == ["[EMAIL]", "é [EMAIL] " * 20_000]
 
 
