@@ -21,7 +21,7 @@ def write_tables(spark, folder, docs) -> str:
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     personal = f"{prose(3)} ann@example.org"
     docs = documents(spark, [prose(0), prose(0).upper(), f"{prose(1)} {ITEM}", prose(2, 20_000), personal, *ODD_TEXTS])
-    docs = with_clashing_columns(docs.union(docs))
+    docs = with_clashing_columns(docs.union(docs).withColumn("n_chars", F.length("text").cast("long")))
     data_dir, columns, kept = write_tables(spark, tmp_path, docs), docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, data_dir))
