@@ -1,13 +1,14 @@
 """Finding test items in training documents.
 
-Spark builds a BM25 inverted index of the items. Every passage of every document is a query against it, inside the
-task that read the document, so the corpus is never shuffled. Retrieval ignores word order and only proposes; an
-item counts as leaked once runs of words that it shares with the document cover its question or its answer.
+Spark builds a BM25 inverted index of the items. Every passage of every document queries it with the runs of words
+that it shares with any item, inside the task that read the document, so the corpus is never shuffled. Retrieval
+ignores word order and only proposes, and a single run is enough for that. An item counts as leaked once the runs
+that it shares with the whole document cover its question or its answer.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from typing import NamedTuple
@@ -33,8 +34,8 @@ _K1, _B = 1.2, 0.75
 # Items are indexed in entries of at most this many words. Passages are twice as long and overlap by half,
 # so a copy of an entry always lies within one of them.
 _ENTRY_WORDS = 64
-# A question and an answer get entries of their own if both have this many words.
-_OWN_ENTRY_WORDS = 16
+# Keeps a score that equals its threshold from being rounded to just below it.
+_ROUNDING = 1e-5
 
 _LEAK = pa.struct(
     [("item_id", pa.int64()), *((name, pa.float64()) for name in ("bm25_share", "question_overlap", "answer_overlap"))]
@@ -46,9 +47,11 @@ _LEAKS = "array<struct<item_id: long, bm25_share: double, question_overlap: doub
 class Thresholds:
     """What it takes for an item to count as leaked.
 
-    A passage retrieves an entry if it earns `bm25_share` of the score that the entry's own words would. Then at
-    least `overlap` of the words of the question, of the answer or of both together must lie in shared runs of
-    `run_words` or more. Those words must number `evidence_words`, or be the whole item.
+    At least `overlap` of the words of the question, of the answer or of both together must lie in runs of
+    `run_words` or more that the document shares. Those words must number `evidence_words`, or be the whole item.
+
+    A passage retrieves an entry if it earns as much as the entry's weakest run would, or `bm25_share` of what all
+    the entry's words would. So no value of `bm25_share` loses a leak.
     """
 
     bm25_share: float = 0.5
@@ -59,7 +62,10 @@ class Thresholds:
 
 class _Shard(NamedTuple):
     vocabulary: pa.Array
+    run_hashes: np.ndarray
+    # Scores are multiples of the share that retrieves the entry, so that one threshold serves all entries.
     postings: PostingLists
+    least_share: np.ndarray
     item_of_entry: np.ndarray
     item_ids: list[int | None]
     question_words: np.ndarray
@@ -85,7 +91,7 @@ def find_leaks(
     with one pass over the documents each and the same result.
     """
     docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, shard in enumerate(_shards(items, thresholds.run_words, index_words)):
+    for number, shard in enumerate(_shards(items, thresholds, index_words)):
         found = map_texts(F.col("text"), _LEAKS, partial(_Searcher, shard, thresholds))
         docs = (materialize(docs) if number else docs).withColumn("leaks", F.concat("leaks", found))
     ranked = "sort_array(transform(leaks, leak -> struct(-leak.bm25_share AS rank, leak AS leak))).leak"
@@ -100,17 +106,17 @@ def drop_contaminated(
     return searched.where("size(leaks) = 0").select("row.*")
 
 
-def _shards(items: DataFrame, run_words: int, index_words: int) -> Iterator[_Shard]:
+def _shards(items: DataFrame, thresholds: Thresholds, index_words: int) -> Iterator[_Shard]:
     """Weigh the postings of all items in Spark, then fetch them one bounded shard at a time."""
     parts = {part: map_texts(F.col(part), "array<string>", lambda: _term_lists) for part in ("question", "answer")}
     items = materialize(
         items.select(*named(item_id="bigint(item_id)", **parts))
         .selectExpr("item_id", "size(question) AS question_words", "concat(question, answer) AS terms")
-        .where(f"size(terms) >= {run_words}")
+        .where(f"size(terms) >= {thresholds.run_words}")
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "question_words", "terms"))
     )
-    entries = _entries(items)
+    entries = _entries(items, thresholds)
     n_entries, n_words = entries.selectExpr("count(*)", "sum(size(terms))").first()
     if not n_entries:
         return
@@ -127,36 +133,67 @@ def _shards(items: DataFrame, run_words: int, index_words: int) -> Iterator[_Sha
     for shard in range(n_shards):
         own = f"pmod(item, {n_shards}) = {shard}"
         if len(own_items := items.where(own).toArrow()):
-            yield _pack(own_items, postings.where(own).toArrow())
+            yield _pack(own_items, entries.where(own).toArrow(), postings.where(own).toArrow(), thresholds)
 
 
-def _entries(items: DataFrame) -> DataFrame:
+def _entries(items: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Each item, and each question or answer that can be a leak alone, in pieces that leave no run divided."""
+    run_words = thresholds.run_words
     separate = "array(slice(terms, 1, question_words), slice(terms, question_words + 1, size(terms)))"
-    both_long = f"least(question_words, size(terms) - question_words) >= {_OWN_ENTRY_WORDS}"
-    step = f"int(ceil(size(terms) / ceil(size(terms) / {_ENTRY_WORDS})))"
-    cut = f"transform(sequence(1, size(terms), {step}), start -> slice(terms, start, {step}))"
+    alone = f"size(part) >= {max(thresholds.evidence_words, run_words)} AND size(part) < size(terms)"
+    parts = f"concat(array(terms), filter({separate}, part -> {alone}))"
+    n_runs = f"(size(terms) - {run_words - 1})"
+    step = f"int(ceil({n_runs} / ceil({n_runs} / {max(_ENTRY_WORDS - run_words + 1, 1)})))"
+    cut = f"transform(sequence(1, {n_runs}, {step}), start -> slice(terms, start, {step} + {run_words - 1}))"
     return (
-        items.selectExpr("item", f"posexplode(if({both_long}, {separate}, array(terms))) AS (part, terms)")
+        items.selectExpr("item", f"posexplode({parts}) AS (part, terms)")
         .selectExpr("item", "part", f"posexplode({cut}) AS (piece, terms)")
         .selectExpr("item", "xxhash64(item, part, piece) AS entry", "terms")
     )
 
 
-def _pack(items: pa.Table, postings: pa.Table) -> _Shard:
-    postings = postings.sort_by([("entry", "ascending"), ("term", "ascending")])
+def _pack(items: pa.Table, entries: pa.Table, postings: pa.Table, thresholds: Thresholds) -> _Shard:
+    items, entries = items.sort_by("item"), entries.sort_by([("item", "ascending"), ("entry", "ascending")])
     terms = postings["term"].combine_chunks().dictionary_encode()
-    entry, weight = codes(postings["entry"].combine_chunks()), postings["weight"].to_numpy()
+    term, n_terms = codes(terms), len(terms.dictionary)
+    entry = pc.index_in(postings["entry"], entries["entry"]).to_numpy().astype(np.int64)
+    weight = postings["weight"].to_numpy()
+    share = weight / np.bincount(entry, weight)[entry]
+
+    spelled = Pieces.of(entries["terms"].combine_chunks())
+    word = pc.index_in(spelled.values, terms.dictionary).to_numpy()
+    at, hashes = _hashed_runs(word, spelled.owner, thresholds.run_words)
+    posting = pc.index_in(spelled.owner * n_terms + word, pa.array(entry * n_terms + term)).to_numpy()
+    runs = np.sort(posting[at[:, None] + np.arange(thresholds.run_words)])
+    least_share = np.full(len(entries), float(thresholds.bm25_share))
+    # A term that a run repeats scores once.
+    np.minimum.at(least_share, spelled.owner[at], share[runs].sum(axis=1, where=np.diff(runs, prepend=-1) > 0))
+
     item_terms = items["terms"].combine_chunks()
     return _Shard(
         vocabulary=terms.dictionary,
-        postings=PostingLists.build(codes(terms), entry, weight / np.bincount(entry, weight)[entry]),
-        item_of_entry=pc.index_in(postings["item"], items["item"]).to_numpy()[run_starts(entry)],
+        run_hashes=np.unique(hashes),
+        postings=PostingLists.build(term, entry, share / least_share[entry]),
+        least_share=least_share,
+        item_of_entry=pc.index_in(entries["item"], items["item"]).to_numpy().astype(np.int64),
         item_ids=items["item_id"].to_pylist(),
         question_words=items["question_words"].to_numpy(),
         item_terms=list_array(pc.index_in(item_terms.flatten(), terms.dictionary), item_terms.value_lengths()),
     )
 
 
+def _hashed_runs(term: np.ndarray, owner: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place and a hash of every run of known terms that has one owner."""
+    known = np.flatnonzero(term >= 0)
+    last = known[run_words - 1 :]
+    at = known[: len(last)]
+    at = at[(last - at < run_words) & (owner[at] == owner[last])]
+    hashes = np.zeros(len(at), np.uint64)
+    for step in range(run_words):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + term[at + step].astype(np.uint64)
+    return at, hashes
+
+
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Spellings, and for each term of the texts in order, the number of its spelling and of its text.
 
@@ -182,47 +219,57 @@ class _Searcher:
 
     def __init__(self, shard: _Shard, thresholds: Thresholds):
         self.shard, self.thresholds = shard, thresholds
+        self.stride = max(_ENTRY_WORDS, thresholds.run_words)
         self.item_runs = lru_cache(4096)(lambda item: self._runs(shard.item_terms[item].as_py()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         spellings, spelling, owner = _terms(texts)
-        term = pc.index_in(spellings, self.shard.vocabulary).fill_null(-1).to_numpy()[spelling]
+        term = pc.index_in(spellings, self.shard.vocabulary).fill_null(-1).to_numpy().astype(np.int64)[spelling]
         bounds = offsets(np.bincount(owner, minlength=len(texts)))
+        starts, runs = self._shared_runs(term, owner, bounds)
+        quoted = defaultdict(dict)
+        for text, start, run in zip(owner[starts].tolist(), starts.tolist(), runs, strict=True):
+            quoted[text].setdefault(tuple(run.tolist()), []).append(start)
         leaks = [[] for _ in range(len(texts))]
-        for (text, item), passages in self._retrieve(term, owner, bounds).items():
-            starts = sorted(start - bounds[text] for start, _ in passages)
-            if overlaps := self._verify(item, term[bounds[text] : bounds[text + 1]], starts):
-                share = round(max(score for _, score in passages), 5)
+        for text, item in self._retrieve(starts, runs, owner):
+            if overlaps := self._verify(item, quoted[text]):
+                places = {start for run in set(self.item_runs(item)) for start in quoted[text].get(run, ())}
+                passages = (term[start : min(start + 2 * self.stride, bounds[text + 1])] for start in places)
+                share = round(max(self._share(item, passage) for passage in passages), 5)
                 leaks[text].append((self.shard.item_ids[item], share, *overlaps))
         return pa.array(leaks, pa.list_(_LEAK))
 
-    def _retrieve(self, term: np.ndarray, owner: np.ndarray, bounds: np.ndarray) -> dict:
-        """For each text and item, the start and score of the passages that retrieve one of its entries."""
-        known = np.flatnonzero(term >= 0)
-        first, stop = bounds[owner[known]], bounds[owner[known] + 1]
-        start = known - (known - first) % _ENTRY_WORDS
-        n_terms = len(self.shard.vocabulary)
-        keys = start * n_terms + term[known]
-        in_first_half, in_second_half = (start == first) | (start + _ENTRY_WORDS < stop), start > first
-        keys = np.sort(np.concatenate([keys[in_first_half], keys[in_second_half] - _ENTRY_WORDS * n_terms]))
-        queries = np.divmod(keys[run_starts(keys)], n_terms)
-
-        candidates = defaultdict(list)
-        for starts, entries, scores in self.shard.postings.search(*queries, self.thresholds.bm25_share):
-            hits = (values.tolist() for values in (owner[starts], self.shard.item_of_entry[entries], starts, scores))
-            for text, item, at, score in zip(*hits, strict=True):
-                candidates[text, item].append((at, score))
-        return candidates
-
-    def _verify(self, item: int, term: np.ndarray, starts: list[int]) -> list[float | None] | None:
-        """The overlaps of question and answer with the text around the passages, if they amount to a leak."""
+    def _shared_runs(self, term: np.ndarray, owner: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start of a passage and the terms of a run, for each of its runs that hashes like one of an item."""
+        run_words, indexed = self.thresholds.run_words, self.shard.run_hashes
+        at, hashes = _hashed_runs(term, owner, run_words)
+        at = at[indexed.take(np.searchsorted(indexed, hashes), mode="clip") == hashes]
+        first, stop = bounds[owner[at]], bounds[owner[at] + 1]
+        start = at - (at - first) % self.stride
+        in_first_half, in_second_half = (start == first) | (start + self.stride < stop), start > first
+        starts = np.concatenate([start[in_first_half], start[in_second_half] - self.stride])
+        at = np.concatenate([at[in_first_half], at[in_second_half]])
+        return starts, term[at[:, None] + np.arange(run_words)]
+
+    def _retrieve(self, starts: np.ndarray, runs: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each text and item, once, such that the runs of one of the text's passages retrieve an entry of the item."""
+        n_terms, n_items = len(self.shard.vocabulary), len(self.shard.item_ids)
+        queries = np.divmod(np.unique(starts[:, None] * n_terms + runs), n_terms)
+        pairs = [np.empty(0, np.int64)]
+        for passages, entries, _ in self.shard.postings.search(*queries, 1 - _ROUNDING):
+            pairs.append(np.unique(owner[passages] * n_items + self.shard.item_of_entry[entries]))
+        return (divmod(int(pair), n_items) for pair in np.unique(np.concatenate(pairs)))
+
+    def _share(self, item: int, passage: np.ndarray) -> float:
+        """The largest share of its own score that one of the item's entries gets from all the passage's words."""
+        entries = np.arange(*np.searchsorted(self.shard.item_of_entry, [item, item + 1]))
+        return float((self.shard.postings.score(np.unique(passage), entries) * self.shard.least_share[entries]).max())
+
+    def _verify(self, item: int, quoted: Container[tuple]) -> list[float | None] | None:
+        """The overlaps of question and answer with the runs of a text, if they amount to a leak."""
         limits, runs = self.thresholds, self.item_runs(item)
         length = len(runs) + limits.run_words - 1
-        missing, read = set(runs), 0
-        for start in starts:
-            begin, read = max(start - length, read - limits.run_words, 0), start + 2 * _ENTRY_WORDS + length
-            missing.difference_update(self._runs(term[begin:read].tolist()))
-        shared = [run not in missing for run in runs]
+        shared = [run in quoted for run in runs]
         if not any(shared):
             return None
         covered = np.convolve(shared, np.ones(limits.run_words)) > 0

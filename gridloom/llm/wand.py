@@ -80,6 +80,12 @@ class PostingLists(NamedTuple):
             for visit, place, score in self._pivot(*cursors, threshold):
                 yield query[starts[visit // n_blocks]], visit % n_blocks * _BLOCK + place, score
 
+    def score(self, term: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """The scores of some entries for the distinct terms of one query."""
+        sought = term[:, None] * len(self.head_start) + entry // _BLOCK
+        rows = np.minimum(np.searchsorted(self.key, sought), len(self.key) - 1)
+        return self.impacts[rows, entry % _BLOCK].sum(axis=0, dtype=float, where=self.key[rows] == sought)
+
     def _live_cursors(
         self, query: np.ndarray, term: np.ndarray, to_walk: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:

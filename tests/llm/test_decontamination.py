@@ -77,6 +77,45 @@ def test_only_shared_runs_of_words_make_a_leak(spark):
     assert by_id(drop_contaminated(docs, items)) == [row for row in by_id(docs) if not cases[row.text]]
 
 
+def test_a_short_question_or_answer_is_a_leak_without_the_longer_part(spark):
+    items = as_items(spark, [(1, prose(1, 12), prose(2, 40)), (2, prose(3, 40), prose(4, 9))])
+    quotes = [prose(1, 12), prose(4, 9), prose(1, 8)]
+    docs = documents(spark, [f"{prose(5)} {quote} {prose(6)}" for quote in quotes])
+    assert [row.leaks for row in by_id(find_leaks(docs, items))] == [[(1, 1, 1, 0)], [(2, 1, 0, 1)], []]
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(2,)]
+
+
+@pytest.mark.parametrize("limits", [Thresholds(), Thresholds(overlap=0.3, run_words=3, evidence_words=4)])
+def test_retrieval_loses_no_leak_that_comparing_all_pairs_finds(spark, limits):
+    def overlaps(question, answer, text):
+        item, n = question + answer, limits.run_words
+        covered = np.zeros(len(item), bool)
+        for at in range(len(item) - n + 1):
+            covered[at : at + n] |= f" {' '.join(item[at : at + n])} " in f" {text} "
+        parts, evidence = np.split(covered, [len(question)]), min(limits.evidence_words, len(item))
+        if any(part.sum() >= max(evidence, limits.overlap * len(part)) for part in (covered, *parts)):
+            return tuple(part.mean() if len(part) else None for part in parts)
+
+    def draw(n_words):
+        return [f"w{rank}" for rank in chance.zipf(1.3, n_words)]
+
+    chance = np.random.default_rng(0)
+    items = [(draw(asked), draw(answered)) for asked in (5, 9, 15, 70, 150) for answered in (0, 3, 12, 40)]
+    items.append((["w1"] * 10, draw(50)))
+    texts = []
+    for question, answer in items * 8:
+        text = []
+        for start in chance.integers(0, len(question + answer), chance.integers(1, 12)):
+            text += draw(chance.choice([1, 30, 400])) + (question + answer)[start : start + chance.integers(4, 25)]
+        texts.append(" ".join(text))
+    expected = [{n: found for n, item in enumerate(items) if (found := overlaps(*item, text))} for text in texts]
+    docs, table = documents(spark, texts), as_items(spark, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
+    whole, sharded = (by_id(find_leaks(docs, table, limits, index_words=size)) for size in (10_000, 1500))
+    assert any(expected) and not all(expected)
+    assert [{leak.item_id: leak[2:] for leak in row.leaks} for row in whole] == expected
+    assert sharded == whole
+
+
 def test_without_items_every_row_stays(spark):
     docs = documents(spark, ["a", "a", None], doc_id=[1, 1, None])
     assert rows_of(drop_contaminated(docs, as_items(spark, []))) == rows_of(docs)
