@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from gridloom.functions.columns import formulas, named
 from gridloom.llm.hosts import host_of
-from gridloom.llm.page_tree import read_page
+from gridloom.llm.page_tree import LIKE_CONTENT, LIKE_FURNITURE, MARKED_CONTENT, read_page
 from gridloom.llm.texts import map_texts
 from gridloom.operators.skew import salted_join
 from gridloom.workspace import materialize
@@ -23,8 +23,10 @@ from gridloom.workspace import materialize
 _TREE = """
     article long,
     blocks array<struct<text: string, in_article: boolean>>,
-    subtrees array<struct<digest: long, first_block: int, end_block: int, like_content: boolean>>
+    subtrees array<struct<digest: long, first_block: int, end_block: int, likeness: int>>
 """
+# While no host has more templates than this, pages look them up in a list, which saves shuffling their text.
+_LISTED_TEMPLATES = 2000
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,15 @@ class Recurrence:
 
     A site may rotate many menus and notices, so that share is low. But articles too have stock sentences in common,
     so a lone paragraph, or anything inside a marked article, needs `content_share`.
+
+    A section of a large host may fall short of either share. So outside a marked article, `pages_on_any_host` are
+    enough, whatever the host's size.
     """
 
     pages: int = 5
     share: float = 0.02
     content_share: float = 0.8
+    pages_on_any_host: int = 1000
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence(), use_markup: bool = True) -> DataFrame:
@@ -48,13 +54,11 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence(), u
     empty text, and a page without a host has no template. Repeated rows each get their result, and other columns
     are ignored.
     """
-    trees = materialize(page_trees(pages))
+    trees = materialize(page_trees(pages).withColumn("row", F.monotonically_increasing_id()))
     templates = materialize(site_templates(trees, recurrence))
-    doomed = "filter(subtrees, tree -> array_contains(if(tree.like_content, ubiquitous, recurring), tree.digest))"
     outside = "NOT exists(doomed, tree -> tree.first_block <= place AND place < tree.end_block)"
     return (
-        salted_join(trees, templates, ["host"], spread_by=["page_id", "url"], how="left")
-        .withColumns(formulas(doomed=doomed))
+        _with_doomed(trees, templates)
         .withColumns(formulas(kept=f"if(size(doomed) = 0, blocks, filter(blocks, (block, place) -> {outside}))"))
         .selectExpr(
             "page_id",
@@ -77,11 +81,15 @@ def page_trees(pages: DataFrame) -> DataFrame:
 
 
 def site_templates(trees: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per `host`, the hashes that are `recurring` on its pages, and those of them that are `ubiquitous`.
+    """A row per `host` and `digest` of a template, with the highest likeness to content within its `reach`.
 
     Pages with the same article count once, so that a page fetched many times does not become its own template.
-    The lists stay small on any host: they hold at most the subtrees of an average page, divided by the share.
     """
+    reach = f"""CASE
+        WHEN n_pages >= {recurrence.content_share} * all_pages THEN {MARKED_CONTENT}
+        WHEN n_pages >= {recurrence.pages_on_any_host} THEN {LIKE_CONTENT}
+        ELSE {LIKE_FURNITURE}
+    END"""
     distinct = (
         trees.where("host IS NOT NULL")
         .selectExpr("xxhash64(host) AS site", "article", "explode(subtrees.digest) AS digest")
@@ -92,12 +100,24 @@ def site_templates(trees: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     sizes = trees.groupBy("host").agg(*named(site="xxhash64(host)", all_pages="count(DISTINCT article)"))
     return (
         salted_join(materialize(distinct), materialize(sizes), ["site"], spread_by=["digest"])
-        .where(f"n_pages >= {recurrence.share} * all_pages")
-        .groupBy("host")
-        .agg(
-            *named(
-                recurring="collect_list(digest)",
-                ubiquitous=f"collect_list(digest) FILTER (WHERE n_pages >= {recurrence.content_share} * all_pages)",
-            )
-        )
+        .where(f"n_pages >= {recurrence.share} * all_pages OR n_pages >= {recurrence.pages_on_any_host}")
+        .select("host", "digest", *named(reach=reach))
+    )
+
+
+def _with_doomed(trees: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add `doomed`, the page's subtrees that are template. Both plans find the same ones."""
+    if templates.groupBy("host").count().where(F.col("count") > _LISTED_TEMPLATES).isEmpty():
+        likenesses = range(MARKED_CONTENT + 1)
+        lists = ", ".join(f"collect_list(digest) FILTER (WHERE reach >= {likeness})" for likeness in likenesses)
+        listed = materialize(templates.groupBy("host").agg(*named(digests=f"array({lists})")))
+        doomed = formulas(doomed="filter(subtrees, tree -> array_contains(digests[tree.likeness], tree.digest))")
+        return salted_join(trees, listed, ["host"], spread_by=["row"], how="left").withColumns(doomed)
+    subtrees = trees.where("host IS NOT NULL").selectExpr("row", "host", "inline(subtrees)")
+    found = (
+        salted_join(subtrees, templates, ["host", "digest"], spread_by=["row"])
+        .where("likeness <= reach")
+        .groupBy("row")
+        .agg(*named(doomed="collect_list(struct(first_block, end_block))"))
     )
+    return trees.join(found.hint("merge"), "row", "left").withColumns(formulas(doomed="coalesce(doomed, array())"))

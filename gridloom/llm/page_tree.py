@@ -48,6 +48,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Where a block lies. The article is the blocks of the highest zone that the page has, but never furniture.
 _IN_FURNITURE, _IN_BODY, _IN_MAIN, _IN_ARTICLE = range(4)
 
+# How much a subtree looks like content: not at all, as a lone paragraph or a part of `main`, or in a marked article.
+LIKE_FURNITURE, LIKE_CONTENT, MARKED_CONTENT = range(3)
+
 
 @dataclass(slots=True)
 class _Element:
@@ -64,7 +67,7 @@ def read_page(html: str) -> tuple[int, list[tuple], list[tuple]]:
     """A hash of the article, the page's blocks, and its subtrees.
 
     A block is its text and whether the markup puts it in the article. A subtree is its hash, the range of its
-    blocks, and whether it looks like content. Those that hold the whole article are not listed.
+    blocks, and how much it looks like content. Those that hold the whole article are not listed.
     """
     reader = _Reader(html)
     if reader.around_headline and all(zone != _IN_ARTICLE for _, zone in reader.blocks):
@@ -168,5 +171,7 @@ class _Reader(HTMLParser):
             if not element.holds_article:
                 is_paragraph = len(self.blocks) == element.first_block + 1
                 like_content = element.zone > _IN_BODY or (element.zone == _IN_BODY and is_paragraph)
-                self.subtrees.append((digest, element.first_block, len(self.blocks), like_content))
+                unmarked = LIKE_CONTENT if like_content else LIKE_FURNITURE
+                likeness = MARKED_CONTENT if element.zone == _IN_ARTICLE else unmarked
+                self.subtrees.append((digest, element.first_block, len(self.blocks), likeness))
         return element.tag

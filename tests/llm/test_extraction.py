@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridloom.llm import extraction
 from gridloom.llm.extraction import extract_main_text
 from gridloom.llm.page_tree import read_page
 from tests.llm.corpus import by_id, prose, with_clashing_columns
@@ -75,6 +76,29 @@ def test_stock_sentences_and_copied_articles_are_not_template(spark):
     assert texts_of(extract_main_text(pages(spark, rows))) == ["\n\n".join(blocks) for blocks in stock]
 
 
+def test_the_furniture_of_a_small_section_of_a_large_host_is_template(spark):
+    section = "<div><p>Chess<p>Go</div><p>story {}<p>Closed on Sundays."
+    in_main, stock = "<main><p>story {}<div><p>Rules<p>Clubs</div></main>", "<article><p>story {}<p>A fine day."
+    layouts = [section, in_main, stock] * 1000 + ["<p>story {}"] * 48_000
+    rows = [(f"http://big.example/{n}", layout.format(n)) for n, layout in enumerate(layouts)]
+    texts = texts_of(extract_main_text(pages(spark, rows)))
+    assert texts[:3] == ["story 0", "story 1", "story 2\n\nA fine day."]
+    assert texts == [f"story {n}" + "\n\nA fine day." * (layout == stock) for n, layout in enumerate(layouts)]
+
+
+def test_templates_too_many_to_list_give_the_same_text(spark, monkeypatch):
+    bodies = ["<p>{}<p>Notice", "<article><p>{}<p>Notice</article>", "<p>{}"] * 4
+    rows = [(f"http://big.example/{n}", unmarked(body.format(prose(n)))) for n, body in enumerate(bodies)]
+    site = pages(spark, [*rows, (None, "<p>Notice")] * 2).selectExpr("bigint(NULL) AS page_id", "url", "html")
+    recurrence = extraction.Recurrence(pages_on_any_host=8)
+    listed = rows_of(extract_main_text(site, recurrence))
+    monkeypatch.setattr(extraction, "_LISTED_TEMPLATES", 1)
+    with without_broadcasts(spark):
+        assert rows_of(extract_main_text(site, recurrence)) == listed
+    articles = [prose(n) + "\n\nNotice" * ("<article>" in body) for n, body in enumerate(bodies)]
+    assert sorted(text for _, _, text, _ in listed) == sorted([*articles, "Notice"] * 2)
+
+
 def test_odd_rows(spark):
     long = [prose(n, 5) for n in range(30_000)]
     rows = [(None, None), ("", ""), ("no url", "<nav>menu</nav>"), (None, "<p>" + "<p>".join(long))]
