@@ -6,7 +6,7 @@ from gridloom.errors import InputError
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.filesystem import Manifest
 from gridloom.sources.findings import read_findings
-from gridloom.sources.keyed_table import unused_versions
+from gridloom.sources.keyed_table import KeyedTable, unused_versions
 from gridloom.sources.tables import PROFILE_TABLES, profile_store
 
 
@@ -23,6 +23,15 @@ def compact_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(spark, [folder for store in stores for folder in unused_versions(spark, store.root)])
 
 
+def compact_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rewrite a stopped stream's table as one version, and list the folders that this frees."""
+    layout = Manifest.latest(spark, store_dir).content.get("layout")
+    if not layout:
+        raise InputError(f"{store_dir} is not a table that has recorded its columns and key")
+    KeyedTable(spark, store_dir, **layout).compact()
+    return _listed(spark, unused_versions(spark, store_dir))
+
+
 def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:
     """List the folders that a result store, a profile store or a stream's table no longer needs.
 

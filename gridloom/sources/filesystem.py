@@ -23,10 +23,6 @@ class Location:
         """Whether there is a folder at the path."""
         return self._files.isDirectory(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files at and below the path."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()

@@ -5,7 +5,7 @@
     {root}/_manifests/                         the versions that are complete
 
 A change is written as a new version, and then the manifest is moved. Unlike a dynamic partition overwrite, there
-is no moment at which a stop would lose rows.
+is no moment at which a stop would lose rows. Versions add up until `compact` is called.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,9 +19,6 @@ from gridloom.operators.skew import broadcast_if_small, with_keys
 from gridloom.sources.filesystem import Location, Manifest
 from gridloom.workspace import cached, materialize
 
-# So that a long stream leaves few files, small versions are folded together once there are this many.
-MOST_VERSIONS = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -62,8 +59,6 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame | None, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Drop the stored rows of `keys` and add `rows`, in one step."""
-        if len(versions := self._versions()) >= MOST_VERSIONS:
-            self._fold(_small_tail(versions))
         return self._write(self._versions(), keys, rows, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -87,7 +82,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write all rows that count as one version, which leaves the earlier ones unused."""
-        self._fold(self._versions())
+        self._write([], None, self.read())
 
     @property
     def _key_schema(self) -> schemas.Schema:
@@ -99,10 +94,6 @@ class KeyedTable:
     def _versions(self) -> list[dict]:
         return self._manifest().content.get("versions", [])
 
-    def _fold(self, newest: list[dict]) -> None:
-        older = [version for version in self._versions() if version not in newest]
-        self._write(older, self._replaced(newest), self._current(newest))
-
     def _write(
         self, earlier: list[dict], keys: DataFrame | None, rows: DataFrame, batch_id: int | None = None
     ) -> DataFrame:
@@ -113,9 +104,9 @@ class KeyedTable:
         ordered.sortWithinPartitions(*self.divide_by, *self.key).write.parquet(folder, partitionBy=list(self.divide_by))
         if version["replaces"]:
             schemas.conform(keys, self._key_schema).distinct().write.parquet(self._folder("replaced", version))
-        version["bytes"] = Location(self.spark, folder).size()
+        layout = {"schema": dict(self.schema), "key": list(self.key), "divide_by": list(self.divide_by)}
         progress = {} if batch_id is None else {"batch_id": batch_id}
-        manifest.commit({**manifest.content, **progress, "versions": [*earlier, version]})
+        manifest.commit({**manifest.content, **progress, "layout": layout, "versions": [*earlier, version]})
         return self._scan("rows", [version], self.schema).drop("version")
 
     def _current(self, versions: list[dict]) -> DataFrame:
@@ -142,15 +133,7 @@ class KeyedTable:
 
 
 def unused_versions(spark: SparkSession, root: str) -> list[str]:
-    """The folders of the keyed table at `root` that were folded into others, or that a stopped job left behind."""
+    """The folders of the keyed table at `root` that were compacted, or that a stopped job left behind."""
     used = {version["name"] for version in Manifest.latest(spark, root).content.get("versions", [])}
     found = Location(spark, root).find("{rows,replaced}/version=*")
     return [f"{root}/{folder}" for folder in found if folder.partition("=")[2] not in used]
-
-
-def _small_tail(versions: list[dict]) -> list[dict]:
-    """The newest versions, back to one that is over twice their size together. A row is thus rewritten rarely."""
-    count = 2
-    while count < len(versions) and versions[-count - 1]["bytes"] <= 2 * sum(v["bytes"] for v in versions[-count:]):
-        count += 1
-    return versions[-count:]

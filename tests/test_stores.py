@@ -13,7 +13,6 @@ from gridloom.plans.ingest import profile_stores
 from gridloom.plans.prepare.inputs import model_inputs_build
 from gridloom.plans.publish import upkeep
 from gridloom.plans.publish.results import dashboard_report_export, result_store_publish
-from gridloom.sources import keyed_table
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.filesystem import Manifest
 from gridloom.sources.keyed_table import KeyedTable
@@ -125,16 +124,19 @@ def test_a_merge_rewrites_only_its_keys(spark, tmp_path):
     assert rows_of(before, "value") == [(1,)] * 100
 
 
-def test_small_versions_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MOST_VERSIONS", 3)
+def test_versions_are_rewritten_only_on_request(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "value": "bigint"}, key=["id"])
-    large = table.append(spark.range(20_000).selectExpr("id", "abs(hash(id)) AS value")).inputFiles()
-    for step in range(1, 6):
-        table.upsert(spark.range(1).selectExpr(f"{step % 3} AS id", f"-{step} AS value"))
-    assert rows_of(table.read().where("id < 3")) == [(0, -3), (1, -4), (2, -5)] and table.read().count() == 20_000
-    assert set(large) < set(table.read().inputFiles())
-    assert len(Manifest.latest(spark, table.root).content["versions"]) == 3
-    assert upkeep.unused_folders(spark, table.root).count() == 12
+    written = table.append(spark.range(20_000).selectExpr("id", "abs(hash(id)) AS value"), batch_id=4).inputFiles()
+    for step in range(1, 18):
+        written += table.upsert(spark.range(1).selectExpr(f"{step % 3} AS id", f"-{step} AS value")).inputFiles()
+    assert rows_of(table.read().where("id < 3")) == [(0, -15), (1, -16), (2, -17)] and table.read().count() == 20_000
+    assert set(written) < set(table.read().inputFiles())
+    assert upkeep.unused_folders(spark, table.root).isEmpty()
+
+    before = rows_of(table.read())
+    assert upkeep.compact_table(spark, table.root).count() == 18 + 17
+    assert len(Manifest.latest(spark, table.root).content["versions"]) == 1
+    assert rows_of(table.read()) == before and table.has_batch(4)
 
 
 @pytest.mark.parametrize("packed", [[], ["file_lines", "sheet_cells"]])
