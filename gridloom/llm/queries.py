@@ -4,11 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.columns import named
-from gridloom.llm import compression, decontamination, extraction, language, quality_rules, sharding, simhash
+from gridloom.llm import (
+    compression,
+    decontamination,
+    extraction,
+    hard_negatives,
+    language,
+    packing,
+    quality_rules,
+    sharding,
+    simhash,
+    whitening,
+)
 from gridloom.llm.pii import redaction
 from gridloom.llm.pii.candidates import CERTAIN_KINDS
 from gridloom.llm.pii.examples import made_up_examples
 from gridloom.llm.subwords import PieceModel
+from gridloom.llm.token_ids import load_definition
+from gridloom.llm.vectors import quantised
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -126,5 +139,48 @@ def minimax_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataF
     )
 
 
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and each of its five nearest of the same label, five others that come close.
+
+    Every seventh row is moved to the next of the ten labels, so that the triples show the effect of label noise.
+    """
+    noisy = read_table(spark, data_dir, "embeddings").withColumn(
+        "label", F.expr("if(vec_id % 7 = 0, (label + 1L) % 10, label)")
+    )
+    return hard_negatives.mine(noisy, F.col("vec_id") % 100 == 0)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), load_definition(spark, tokenizer_path))
+    return packing.place(pieces.selectExpr("* EXCEPT (tokens)", "crc32(tokens) AS ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per embedding and principal component, with the whitened value and the figures of the fit.
+
+    Entries are taken as fixed-point integers, so that `deviation`, the squared distance from the mean times the
+    squared number of fitted vectors, is exact. It is null where it passes 64 bits.
+    """
+    rows = read_table(spark, data_dir, "embeddings")
+    rows = rows.select("vec_id", quantised(F.col("embedding"), scale=64, shift=1_000_000).alias("embedding"))
+    model = whitening.fit(rows)
+    sums = f"try_cast(array({', '.join(map(str, model.sums))}) AS array<bigint>)"
+    gaps = f"zip_with(embedding, {sums}, (entry, sum) -> try_subtract(try_multiply({model.count}L, entry), sum))"
+    deviation = F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))")
+    return (
+        whitening.transform(rows.withColumn("deviation", deviation), model)
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+        .select(
+            "vec_id",
+            *named(component="place + 1", n=f"{model.count}L"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained), F.col("place")).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
 def _held_out(folds: int, fold: int) -> str:
     return f"(crc32(string(doc_id)) % {folds} = {fold})"

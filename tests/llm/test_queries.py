@@ -5,14 +5,20 @@ import html
 import re
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from gridloom.llm import queries
+from gridloom.llm.token_ids import load_definition
+from tests.llm.test_hard_negatives import plain_triples
+from tests.llm.test_packing import gaps_of, plain_gaps
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_quality_rules import plain_signals
 from tests.llm.test_simhash import plain_components, plain_fingerprint, plain_links
-from tests.support import executed_plans
+from tests.llm.test_whitening import plain_whitening
+from tests.support import executed_plans, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +115,42 @@ def test_shards_are_even_and_made_without_python(spark, run):
     assert rows["size"].equals(encoded.map(len) + 1) and rows.text_crc32.equals(encoded.map(zlib.crc32))
     loads = rows.groupby("shard")["size"].sum()
     assert list(loads.index) == list(range(8)) and loads.max() - loads.min() <= rows.groupby("text")["size"].sum().max()
+
+
+def test_hard_negatives_under_label_noise(spark, medium_dir):
+    table = pd.read_parquet(f"{medium_dir}/embeddings.parquet")
+    rows = list(zip(table.vec_id, table.embedding, table.label.where(table.vec_id % 7 != 0, (table.label + 1) % 10)))
+    expected = plain_triples(rows, [key for key in table.vec_id if key % 100 == 0])
+    assert expected and rows_of(queries.hard_negative_triples(spark, medium_dir)) == expected
+
+
+def test_packed_pieces_cover_the_documents_with_little_padding(spark, medium_dir, docs):
+    tokenizer, expected = Tokenizer.from_str(load_definition(spark)), []
+    for doc_id, text in zip(docs.doc_id, docs.text):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        stops = range(len(ids), 0, -1024)[::-1]
+        for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
+            expected.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop])))
+    pieces = queries.packed_pieces(spark, medium_dir)
+    assert rows_of(pieces.drop("sequence_id", "offset")) == expected
+    gaps = gaps_of(rows_of(pieces, "sequence_id", "offset", "length"), 1024)
+    assert gaps == plain_gaps([length for *_, length, _ in expected], 1024) and np.mean(gaps) < 0.03 * 1024
+
+
+def test_whitened_embeddings(spark, medium_dir):
+    table = pd.read_parquet(f"{medium_dir}/embeddings.parquet").sort_values("vec_id")
+    vectors = np.floor(64 * np.stack(table.embedding).astype(float)).astype(int) + 1_000_000
+    distinct, (whitened, explained) = np.unique(vectors, axis=0), plain_whitening(vectors, 16)
+    rows = queries.whitened_embeddings(spark, medium_dir).toPandas().pivot(index="vec_id", columns="component")
+    assert list(rows.whitened.columns) == list(range(1, 17))
+    assert rows.whitened.values == pytest.approx(whitened, abs=1e-7)
+    assert list(rows.deviation[16]) == list(((len(distinct) * vectors - distinct.sum(axis=0)) ** 2).sum(axis=1))
+    assert rows.explained.values[0] == pytest.approx(explained)
+    assert (rows.n == len(distinct)).all(axis=None) and (rows.identity_error < 1e-9).all(axis=None)
+
+
+@pytest.mark.parametrize("query", [queries.hard_negative_triples, queries.packed_pieces, queries.whitened_embeddings])
+def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, query):
+    for name in ("documents", "embeddings"):
+        queries.read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
