@@ -19,6 +19,10 @@ class Location:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether there is a file or folder at the path, taken as a glob."""
+        return bool(self._files.globStatus(self._path))
+
     def is_folder(self) -> bool:
         """Whether there is a folder at the path."""
         return self._files.isDirectory(self._path)
@@ -52,10 +56,20 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def move_to(self, path: str) -> None:
+        """Give a file that this application wrote its final place."""
+        if not self._files.rename(self._path, self._make_path(path)):
+            raise OSError(f"cannot move {self._path.toString()} to {path}")
+
     def remove_at_exit(self) -> None:
         """Have the path removed when the application ends. Only for folders that this application made."""
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the path now. Only for folders that this application made."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
 
 @dataclass(frozen=True)
 class Manifest:

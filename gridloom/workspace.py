@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from gridloom.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
 
+_listed_scratch: ContextVar[list[Location]] = ContextVar("listed_scratch")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process, without a cluster."""
@@ -50,7 +53,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = f"{shared_root(spark)}/gridloom/scratch/{uuid.uuid4().hex}"
     frame.write.parquet(folder, compression="zstd")
-    Location(spark, folder).remove_at_exit()
+    table = Location(spark, folder)
+    table.remove_at_exit()
+    _listed_scratch.get([]).append(table)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -59,6 +64,25 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
+class Scratch:
+    """The tables that are materialized within `with scratch:`, so that a long job can free them before it ends."""
+
+    def __init__(self):
+        self._tables = []
+
+    def __enter__(self) -> "Scratch":
+        self._token = _listed_scratch.set(self._tables)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _listed_scratch.reset(self._token)
+
+    def release(self) -> None:
+        """Remove the tables. No frame that reads one may be used afterwards."""
+        while self._tables:
+            self._tables.pop().remove()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions inside the block. Its lineage stays, so lost blocks are computed again."""
@@ -71,5 +95,5 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
