@@ -5,6 +5,9 @@ from gridloom.conventions import SINGLE_BUS
 FILE_OF_PATH = "substring_index(path, '/', -1)"
 FOLDER_OF_PATH = f"left(path, length(path) - length({FILE_OF_PATH}) - 1)"
 
+# Where a run lies in an output tree, unless it was put elsewhere.
+RUN_FOLDER = "concat_ws('/', 'output', scenario, concat('weather_', weather_year))"
+
 _READABLE_CHARACTERS = 48
 
 

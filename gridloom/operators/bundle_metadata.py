@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.functions import array_total, formulas, named, parsing
+from gridloom.functions import array_total, formulas, lookup, named, parsing
 from gridloom.functions.naming import FILE_OF_PATH, FOLDER_OF_PATH
 from gridloom.operators.skew import salted_join
 
@@ -144,16 +144,18 @@ def as_runs(described: DataFrame) -> DataFrame:
 def with_weights(runs: DataFrame, cases: DataFrame, fallback: Mapping[int, float]) -> DataFrame:
     """Add `period_weights`, which metadata does not record: those of each run's case, or else the `fallback`.
 
-    A fixed-fleet run keeps only the weight of its own period.
+    A run whose dispatched `periods` are known gets just those, with a null weight where there is none. Otherwise it
+    gets all that have a weight, but a fixed-fleet run only its own.
     """
     entries = ", ".join(f"({int(period)}, double({float(weight)}))" for period, weight in fallback.items())
     stated = f"CAST(array({entries}) AS {schemas.PERIOD_WEIGHTS})"
     by_case = cases.selectExpr("scenario AS case_name", "period_weights AS case_weights")
     own = "entry.weight IS NOT NULL AND entry.period = coalesce(fixed_fleet.period, entry.period)"
+    dispatched = f"transform(periods, period -> struct(period, {lookup('case_weights', 'period')} AS weight))"
     return (
         salted_join(runs, by_case, ["case_name"], spread_by=["folder"], how="left")
         .withColumns(formulas(case_weights=f"coalesce(case_weights, {stated})"))
-        .withColumns(formulas(period_weights=f"filter(case_weights, entry -> {own})"))
+        .withColumns(formulas(period_weights=f"coalesce({dispatched}, filter(case_weights, entry -> {own}))"))
     )
 
 

@@ -12,24 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom import schemas
 from gridloom.conventions import DUST_MW, RUN_HOUR, RUN_PERIOD, SCENARIO_YEAR, SERIES
 from gridloom.functions import array_total, formulas, named, total
 from gridloom.functions.windows import earlier
 from gridloom.operators import market
 from gridloom.operators.market import OFFER_SIZES, WEATHER, offered, taken
-from gridloom.operators.runs import run_series
-from gridloom.operators.skew import broadcast_if_small
+from gridloom.operators.runs import rows_of_runs, run_series
+from gridloom.operators.skew import broadcast_if_small, shared_join, spread
 
 SIDES = ("a", "b")
 
-_JOINING_LINKS = """filter(interconnectors, link -> link.capacity_mw > 0 AND (
+_JOINS_BOTH = """link.capacity_mw > 0 AND (
     link.bus0 = bus_a AND link.bus1 = bus_b OR link.bus0 = bus_b AND link.bus1 = bus_a
-))"""
+)"""
+_JOINING_LINKS = f"filter(interconnectors, link -> {_JOINS_BOTH})"
 _OWN_OFFER = f"if(at_a, {offered('', '_a')}, {offered('', '_b')})"
 _CHEAPER = {side: offered(f"_before_{side}", f"_{side}") for side in SIDES}
 _BOTH_WEATHERS = tuple(f"{name}_{side}" for side in SIDES for name in WEATHER)
 _OF_THE_HOUR = {name: f"first({name})" for name in (*_BOTH_WEATHERS, "link_mw")}
 
+# SQL for what an offer of the `pooled_curves` delivers in an hour if the link has no limit.
+POOLED_MW = taken("(demand_mw_a + demand_mw_b)", f"({_CHEAPER['a']} + {_CHEAPER['b']})", _OWN_OFFER)
+
+
+def local_mw(export_mw: str) -> str:
+    """SQL for what such an offer delivers if its bus serves its own demand and this export."""
+    demand = f"(if(at_a, demand_mw_a, demand_mw_b) + {export_mw})"
+    return taken(demand, f"if(at_a, {_CHEAPER['a']}, {_CHEAPER['b']})", _OWN_OFFER)
+
 
 def two_region_runs(runs: DataFrame) -> DataFrame:
     """The runs with exactly two regions, with `bus_a`, `bus_b` and the `link_mw` between them."""
@@ -64,6 +75,13 @@ def paired_hours(pairs: DataFrame, demand: DataFrame, factors: DataFrame) -> Dat
     )
 
 
+def borrowed_hours(variants: DataFrame, hours: DataFrame) -> DataFrame:
+    """The `paired_hours` of each variant's `source_run_id`, under its own `run_id`."""
+    shared = hours.withColumnRenamed("run_id", "source_run_id")
+    copies = shared_join(variants.select("run_id", "source_run_id"), shared, ["source_run_id"], ["run_id"])
+    return spread(copies.drop("source_run_id"), *RUN_PERIOD)
+
+
 def couple(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int] = (100,)) -> DataFrame:
     """Flow from `a` to `b`, congestion, prices, shedding and cost per hour, for each percentage of the link.
 
@@ -104,8 +122,7 @@ def couple(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int] = (100,
 
 def dispatch(coupled: DataFrame, curves: DataFrame) -> DataFrame:
     """Each asset's `dispatch_mw` in hours whose `flow_mw` is settled."""
-    demand = "if(at_a, demand_mw_a + flow_mw, demand_mw_b - flow_mw)"
-    at_own_bus = taken(demand, f"if(at_a, {_CHEAPER['a']}, {_CHEAPER['b']})", _OWN_OFFER)
+    at_own_bus = local_mw("if(at_a, flow_mw, -flow_mw)")
     return market.with_fleet(coupled, curves.drop("link_mw"), RUN_PERIOD).withColumn("dispatch_mw", F.expr(at_own_bus))
 
 
@@ -118,19 +135,29 @@ def bus_prices(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def link_flows(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
     """The flow of each coupled hour as a row per interconnector. Parallel links share it by capacity."""
-    joins = f"array_contains({_JOINING_LINKS}.name, name)"
-    shares = pairs.selectExpr("*", "inline(interconnectors)").selectExpr(
+    shares = pairs.selectExpr("*", "explode(interconnectors) AS link").selectExpr(
         "run_id",
         *SCENARIO_YEAR,
-        "name AS link",
-        "bus0",
-        "bus1",
-        f"if({joins}, if(bus0 = bus_a, 1, -1) * try_divide(capacity_mw, link_mw), 0) AS share",
+        f"if({_JOINS_BOTH}, if(link.bus0 = bus_a, 1, -1) * try_divide(link.capacity_mw, link_mw), 0) AS share",
+        "link.bus0",
+        "link.bus1",
+        "link.name AS link",
     )
     shared = coupled.join(broadcast_if_small(shares), "run_id")
     return shared.withColumns(formulas(flow_bus0_to_bus1_mw="flow_mw * share"))
 
 
+def result_tables(pairs: DataFrame, fleets: DataFrame, curves: DataFrame, coupled: DataFrame) -> dict[str, DataFrame]:
+    """The capacities, dispatch, prices and flows of some of the coupled runs, by the name of their table."""
+    tables = {
+        "optimal_capacities": rows_of_runs(fleets, pairs),
+        "hourly_dispatch": dispatch(coupled, rows_of_runs(curves, pairs)),
+        "hourly_prices": bus_prices(coupled, pairs),
+        "hourly_flows": link_flows(coupled, pairs),
+    }
+    return {name: schemas.conform(rows, schemas.RESULT_TABLES[name]) for name, rows in tables.items()}
+
+
 def summarize(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
     """Totals of the coupled hours of each bus and period, neither weighted nor scaled to a year."""
     sides = """stack(2,
@@ -181,10 +208,9 @@ def value_links(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int]) -
 
 def _clear_pool(hours: DataFrame, curves: DataFrame) -> DataFrame:
     """The flow and price of each hour if the link had no limit, and what each bus can spare without shedding."""
-    in_pool = taken("(demand_mw_a + demand_mw_b)", f"({_CHEAPER['a']} + {_CHEAPER['b']})", _OWN_OFFER)
     return (
         market.with_fleet(hours, curves, RUN_PERIOD)
-        .withColumns(formulas(offer_mw=_OWN_OFFER, dispatch_mw=in_pool))
+        .withColumns(formulas(offer_mw=_OWN_OFFER, dispatch_mw=POOLED_MW))
         .groupBy(*RUN_HOUR)
         .agg(
             *named(

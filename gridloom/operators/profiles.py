@@ -12,6 +12,7 @@ from gridloom.functions import formulas, named, total
 from gridloom.functions.clock import hours_after_midnight, target_year
 from gridloom.operators.skew import narrowed, shared_join, spread
 from gridloom.operators.stacking import stack
+from gridloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,9 @@ FACTORS = ProfileKind("capacity_factors", schemas.CAPACITY_FACTORS, (*ZONE_YEAR,
 # What `revise` records about each hour, beside its values.
 CHANGE_LOG = {"action": "string", "previous": "float"}
 
+# What decides the hourly inputs of a bus. Many cases, runs and periods agree in all of it.
+_ZONE_SET = ("demand_zones", "capacity_factor_zone", "target_year", "weather_year")
+
 
 def current_rows(loads: DataFrame, kind: ProfileKind) -> DataFrame:
     """The row that counts for each hour: the latest load, then the largest value, then the greatest file name.
@@ -110,40 +114,39 @@ def bus_inputs(
     A row of `buses` gives a `weather_year`, a `period`, its `demand_zones` and a `capacity_factor_zone`. Its
     hours are those that any demand zone has; `zones_with_value` counts the zones that are not null in each.
 
-    Current values are picked once per zone, before they fan out to the buses. The result is partitioned by
-    `together` (by default `keys`), so joins, windows and aggregates that keep to those columns need no shuffle.
+    Current values are picked once per zone, and each distinct set of zones is summed once, before the hours fan out
+    to the buses. The result is partitioned by `together` (by default `keys`), so joins, windows and aggregates that
+    keep to those columns need no shuffle.
     """
-    needs = (
-        buses.withColumn("zone", F.expr("explode(array_union(demand_zones, array(capacity_factor_zone)))"))
-        .withColumns(
-            formulas(
-                target_year=target_year("period"),
-                for_demand="array_contains(demand_zones, zone)",
-                for_weather="zone = capacity_factor_zone",
-            )
-        )
-        .select(*dict.fromkeys([*keys, *ZONE_YEAR]), "for_demand", "for_weather")
-    )
+    return unpartitioned_bus_inputs(buses, demand, factors, keys).repartition(*(together or keys))
+
+
+def unpartitioned_bus_inputs(buses: DataFrame, demand: DataFrame, factors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `bus_inputs` as they fan out, for a caller that deals the rows to tasks itself."""
+    sourced = buses.withColumns(
+        formulas(target_year=target_year("period"), demand_zones="sort_array(array_distinct(demand_zones))")
+    ).withColumn("zone_set", F.xxhash64(F.to_json(F.struct(*_ZONE_SET))))
+    sourced = materialize(sourced.select("zone_set", *dict.fromkeys([*keys, *_ZONE_SET])))
+    summed = zone_set_hours(sourced.select("zone_set", *_ZONE_SET), demand, factors)
+    return shared_join(sourced.select("zone_set", *keys), summed, ["zone_set"], keys).select(*keys, *summed.columns[1:])
+
+
+def zone_set_hours(zone_sets: DataFrame, demand: DataFrame, factors: DataFrame) -> DataFrame:
+    """The summed demand and the weather of each distinct `zone_set`, however often it is listed."""
+    roles = formulas(for_demand="array_contains(demand_zones, zone)", for_weather="zone = capacity_factor_zone")
+    zones = zone_sets.withColumn("zone", F.expr("explode(array_union(demand_zones, array(capacity_factor_zone)))"))
+    needs = materialize(zones.withColumns(roles).select("zone_set", *ZONE_YEAR, *roles).distinct())
     current = zone_hours(*narrowed([demand, factors], needs.select(*ZONE_YEAR)))
     return (
-        shared_join(needs, current, ZONE_YEAR, keys)
-        .selectExpr(
-            *keys,
-            "timestep",
-            "for_demand AND has_demand AS has_demand",
-            "CASE WHEN for_demand THEN demand_mw END AS demand_mw",
-            "CASE WHEN for_weather THEN wind_cf END AS wind_cf",
-            "CASE WHEN for_weather THEN solar_cf END AS solar_cf",
-        )
-        .repartition(*(together or keys))
-        .groupBy(*keys, "timestep")
+        shared_join(needs, current, ZONE_YEAR, ["zone_set"])
+        .withColumns(formulas(demand_mw="CASE WHEN for_demand THEN demand_mw END"))
+        .groupBy("zone_set", "timestep")
         .agg(
             *named(
-                has_demand="bool_or(has_demand)",
+                has_demand="bool_or(for_demand AND has_demand)",
                 zones_with_value="count(demand_mw)",
                 demand_mw=total("demand_mw"),
-                wind_cf="double(max(wind_cf))",
-                solar_cf="double(max(solar_cf))",
+                **{name: f"double(max(CASE WHEN for_weather THEN {name} END))" for name in ("wind_cf", "solar_cf")},
             )
         )
         .where("has_demand")

@@ -49,7 +49,8 @@ def system_cost(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame) ->
 
 def link_rents(runs: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
     """Weighted rent and hour counts per link, pair of ends and period, for links between two of the run's regions."""
-    ratings = runs.selectExpr("run_id", "inline(interconnectors)").selectExpr("run_id", "name AS link", "capacity_mw")
+    first_of_name = "filter(interconnectors, (link, n) -> array_position(interconnectors.name, link.name) = n + 1)"
+    ratings = runs.selectExpr("run_id", f"inline({first_of_name})").selectExpr("run_id", "name AS link", "capacity_mw")
     by_bus = "map_from_entries(collect_list(struct(bus, price_eur_per_mwh)))"
     rent = "flow_bus0_to_bus1_mw * (price_at[bus1] - price_at[bus0])"
     return (

@@ -4,18 +4,20 @@ The bundles lie below `{source_dir}/{root}`, as a folder tree or packed into a t
 replaces earlier imports of the same folders and no others. Runs get their period weights from their case in
 `{source_dir}/model_cases.parquet`, or else from `period_weights`. Folders that are skipped, runs without weights and
 derived runs without a base are listed in the store's `job_findings`, under the name `bundle_import`.
+
+Repeated rows are all stored. Of those that share a key, reports and studies see only the one with the largest value.
 """
 
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from gridloom import schemas
 from gridloom.conventions import SCENARIO_YEAR
 from gridloom.errors import refuse_none
 from gridloom.functions import formulas, lookup, named
-from gridloom.functions.naming import bus_by_name
+from gridloom.functions.naming import FILE_OF_PATH, FOLDER_OF_PATH, bus_by_name
 from gridloom.operators import bundle_metadata, solver_bundles
 from gridloom.operators.bundle_metadata import METADATA_FILE
 from gridloom.operators.skew import salted_join
@@ -24,9 +26,9 @@ from gridloom.sources import pandas_files
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.deliveries import Deliveries
 from gridloom.sources.findings import record_findings
-from gridloom.sources.pandas_files import BUNDLE_FILES
+from gridloom.sources.pandas_files import BUNDLE_FILES, RESULT_COLUMNS
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize, output_or_new, run_together
+from gridloom.workspace import materialize, output_or_new
 
 ROOT = "output"
 
@@ -97,7 +99,7 @@ def result_bundle_import(
     """Import CSV bundles into a result store, as five long tables and their metadata, and return its dispatch."""
     store = BundleStore(spark, output_or_new(spark, output, "results"))
     lines = Deliveries(spark, source_dir).lines(f"{root}/", [".csv", METADATA_FILE])
-    unread = formulas(skipped="CASE WHEN size(missing_files) > 0 THEN 'incomplete' END", periods="array(int(NULL))")
+    unread = formulas(skipped="if(size(missing_files) > 0, 'incomplete', NULL)", periods="CAST(NULL AS array<int>)")
     found = materialize(solver_bundles.folders_with_headers(lines).withColumns(unread))
     runs = _as_runs(store, source_dir, found, lines, root, period_weights)
     bundles = runs.select("folder", *_RUN, "headers")
@@ -112,7 +114,7 @@ def result_bundle_import(
         hourly_prices=solver_bundles.prices(lines, layouts),
         hourly_storage_levels=solver_bundles.storage_levels(lines, layouts),
     )
-    dispatch = store.table("hourly_dispatch")
+    dispatch = _imported(store, "hourly_dispatch")
     return dispatch.select("folder", "period", "timestep", "asset", "dispatch_mw", "bus", "carrier", "build_year")
 
 
@@ -126,12 +128,14 @@ def import_parquet_bundles(
     """Import a tree of Parquet bundles, old layouts included, into a result store, and return all its measurements.
 
     Folders are chosen as by `run_catalog`, and one with an unreadable table is skipped whole. The result has a row
-    per stored row of the five tables: its `measure`, the `name` of what was measured, and its `value`.
+    per imported row of the five tables: its `measure`, the `name` of what was measured, and its `value`.
     """
     store = BundleStore(spark, output_or_new(spark, output, "results"))
-    _import_parquet(store, source_dir, root, period_weights)
+    import_parquet(store, source_dir, root, period_weights)
     tables = (
-        store.table(table).withColumnsRenamed(ends).withColumns(formulas(measure=f"'{value}'", name=name, value=value))
+        _imported(store, table)
+        .withColumnsRenamed(ends)
+        .withColumns(formulas(measure=f"'{value}'", name=name, value=value))
         for table, (value, name, ends) in _MEASURED.items()
     )
     return schemas.conform(stack(*tables), _MEASUREMENT)
@@ -150,7 +154,7 @@ def bundle_run_registry(
     the folder of its base run and the period's weight, which is 1 where it is not known.
     """
     store = BundleStore(spark, output_or_new(spark, output, "results"))
-    runs = _import_parquet(store, source_dir, root, period_weights).selectExpr("*", "explode(periods) AS period")
+    runs = import_parquet(store, source_dir, root, period_weights).selectExpr("*", "explode(periods) AS period")
     weight = lookup("case_weights", "period")
     return runs.select(
         *("folder", "period", *SCENARIO_YEAR, "run_at", "kind", "base_folder", "paired_by"),
@@ -158,32 +162,42 @@ def bundle_run_registry(
     )
 
 
-def _import_parquet(store: BundleStore, source_dir: str, root: str, weights: Mapping[int, float] | None) -> DataFrame:
+def import_parquet(store: BundleStore, source_dir: str, root: str, weights: Mapping[int, float] | None) -> DataFrame:
     """Publish the sound Parquet bundles, and return their runs."""
-    files = Deliveries(store.spark, source_dir).files("bundle_files", f"{root}/")
-    rows = materialize(pandas_files.read_results(files))
-    found = materialize(_parquet_folders(files, rows, root))
-    metadata = files.selectExpr("path", "0 AS line_no", "try_validate_utf8(string(content)) AS line")
-    runs = _as_runs(store, source_dir, found, metadata, root, weights)
-
-    rows = salted_join(rows, runs.select("folder", *_RUN, "buses"), ["folder"], spread_by=["timestep", "asset"])
-    results = {name: rows.where(f"file = '{file}'") for name, file in BUNDLE_FILES.items()}
+    deliveries = Deliveries(store.spark, source_dir)
+    files = deliveries.files("bundle_files", f"{root}/")
+    parquet = deliveries.parquet_files("bundle_files", f"{root}/", list(BUNDLE_FILES.values()), RESULT_COLUMNS)
+    tables = {name: parquet.rows(f"/{file}").withColumns(_in_folder()) for name, file in BUNDLE_FILES.items()}
+    found = materialize(_parquet_folders(files, tables, parquet.faults().withColumns(_in_folder()), root))
+    metadata = deliveries.files("bundle_files", f"{root}/", METADATA_FILE)
+    lines = metadata.selectExpr("path", "0 AS line_no", "try_validate_utf8(string(content)) AS line")
+    runs = _as_runs(store, source_dir, found, lines, root, weights)
+
+    owners, results = runs.select("folder", *_RUN, "buses"), {}
+    for name, rows in tables.items():
+        results[name] = salted_join(rows, owners, ["folder"], spread_by=["timestep", "asset"])
     for name in ("optimal_capacities", "hourly_dispatch"):
         results[name] = results[name].withColumns(formulas(bus=f"if(has_bus, bus, {bus_by_name('asset', 'buses')})"))
     _publish(store, found, runs, **results)
     return runs
 
 
-def _parquet_folders(files: DataFrame, rows: DataFrame, root: str) -> DataFrame:
+def _in_folder() -> dict[str, Column]:
+    return formulas(folder=FOLDER_OF_PATH, file=FILE_OF_PATH)
+
+
+def _parquet_folders(files: DataFrame, tables: Mapping[str, DataFrame], faults: DataFrame, root: str) -> DataFrame:
     """Every folder with its priced `buses`, its dispatched `periods` and, if it is `skipped`, why."""
     folders = solver_bundles.folders(files, pandas_files.REQUIRED_FILES)
     chosen = bundle_metadata.catalogued(solver_bundles.complete(folders), root).selectExpr("folder", "true AS chosen")
-    contents = rows.groupBy("folder").agg(
-        *named(
-            unreadable_files="sort_array(collect_set(CASE WHEN unreadable THEN file END))",
-            buses=f"collect_set(CASE WHEN file = '{BUNDLE_FILES['hourly_prices']}' THEN bus END)",
-            periods=f"collect_set(CASE WHEN file = '{BUNDLE_FILES['hourly_dispatch']}' THEN period END)",
-        )
+    evidence = stack(
+        faults.select("folder", "file"),
+        tables["hourly_prices"].select("folder", "bus"),
+        tables["hourly_dispatch"].select("folder", "period"),
+    )
+    listed = {"unreadable_files": "file", "buses": "bus", "periods": "period"}
+    contents = evidence.groupBy("folder").agg(
+        *named(**{name: f"sort_array(collect_set({column}))" for name, column in listed.items()})
     )
     verdict = formulas(
         skipped="""CASE WHEN size(missing_files) > 0 THEN 'incomplete' WHEN chosen IS NULL THEN 'not_a_run_folder'
@@ -205,23 +219,34 @@ def _as_runs(
     """The folders that are not `skipped` as weighted runs. Their bases may also have been imported earlier."""
     tables = Tables(store.spark, source_dir)
     cases = tables.cases if tables.has("model_cases") else schemas.empty(store.spark, schemas.MODEL_CASES)
-    folders = found.selectExpr("folder", "skipped IS NULL AS imported")
-    if store.exists():
-        folders = folders.union(store.catalog().selectExpr("folder", "true AS imported"))
+    earlier = store.runs().where("origin IS DISTINCT FROM 'study'").selectExpr("folder", "true")
+    folders = found.selectExpr("folder", "skipped IS NULL AS imported").union(earlier)
     runs = bundle_metadata.as_runs(bundle_metadata.with_metadata(found.where("skipped IS NULL"), lines, root))
     weighted = bundle_metadata.with_weights(runs, cases, weights or {})
     return materialize(bundle_metadata.with_bases(weighted, folders, root))
 
 
 def _publish(store: BundleStore, found: DataFrame, runs: DataFrame, **results: DataFrame) -> None:
-    unweighted = "size(period_weights) = 0 OR size(array_except(array_compact(periods), period_weights.period)) > 0"
+    unweighted = "size(period_weights) = 0 OR exists(period_weights.weight, weight -> weight IS NULL)"
     findings = stack(
         found.where("skipped IS NOT NULL").selectExpr("folder", "skipped AS reason", "faulty_files AS files"),
         runs.where(unweighted).selectExpr("folder", "'no_weight' AS reason"),
         runs.where("kind != 'base' AND base_run_id IS NULL").selectExpr("folder", "'no_base' AS reason"),
     )
-    run_together(
-        store.spark,
-        partial(store.publish_runs, runs, keys=["folder"], **results),
-        partial(record_findings, store.root, "bundle_import", found.select("folder"), findings),
-    )
+    ranked = {table: _ranked(rows, table) for table, rows in results.items()}
+    store.publish_runs(runs.withColumn("origin", F.lit("imported")), **ranked)
+    record_findings(store.root, "bundle_import", found.select("folder"), findings)
+
+
+def _ranked(rows: DataFrame, table: str) -> DataFrame:
+    """Mark all rows of a key as `outranked` but the one with the largest value. A key lies within one file."""
+    value, name, _ = _MEASURED[table]
+    rows = schemas.conform(rows, schemas.STORED_RESULTS[table])
+    key = [column for column in ("run_id", "period", "timestep", name) if column in rows.columns]
+    rest = [column for column in schemas.RESULT_TABLES[table] if column not in (*key, *_RUN, value)]
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, (value, *rest))))
+    return rows.withColumn("outranked", place > 1)
+
+
+def _imported(store: BundleStore, table: str) -> DataFrame:
+    return store.table(table).where("folder IS NOT NULL")

@@ -6,12 +6,15 @@ in `{output}/{table}.quarantine.parquet`.
 """
 
 import dataclasses
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom import schemas
+from gridloom.conventions import ZONE_YEAR
+from gridloom.errors import InputError, refuse_any
 from gridloom.functions import formulas
 from gridloom.functions.clock import UTC_NOW
 from gridloom.operators import profiles, quality, wide_profiles
@@ -20,7 +23,9 @@ from gridloom.operators.skew import salted_join, with_keys
 from gridloom.operators.stacking import stack
 from gridloom.operators.wide_profiles import DEMAND_LAYOUT, FACTOR_LAYOUT, DemandLayout, FactorLayout
 from gridloom.sources.deliveries import Deliveries
+from gridloom.sources.filesystem import Location
 from gridloom.sources.keyed_table import KeyedTable
+from gridloom.sources.pandas_files import ParquetFiles, list_files
 from gridloom.sources.sinks import write_table
 from gridloom.sources.tables import Tables, profile_store
 from gridloom.workspace import materialize, output_or_new, run_together
@@ -101,6 +106,35 @@ def price_area_onboarding(
     return zones
 
 
+def import_prepared_profiles(
+    spark: SparkSession, factor_files: str, demand_files: str, output: str | None = None
+) -> DataFrame:
+    """Bring long profile tables that were prepared with pandas into both stores, so that studies can start from them.
+
+    Each of the two paths is a Parquet file, a folder of them or a glob. Their hours replace the stored ones, and an
+    hour that they hold twice takes its largest value. Nothing is stored unless all files are there, are readable
+    and have all columns, with no null in a key. Returns both stores afterwards as one table, told apart by `source`.
+    """
+    tables = Tables(spark, output_or_new(spark, output, "profiles"))
+    places = {FACTORS.table: factor_files, DEMAND.table: demand_files}
+    kinds = (FACTORS, DEMAND)
+    prepared = run_together(spark, *(partial(_prepared, spark, places[kind.table], kind) for kind in kinds))
+
+    def merge(rows: DataFrame, kind: ProfileKind) -> DataFrame:
+        store = profile_store(spark, tables.folder, kind.table)
+        if tables.has(kind.table):
+            _seeded(tables, tables.folder, kind)
+        _upsert(store, rows, kind, precedence=(kind.value, "source_file"))
+        return store.read().withColumnRenamed(kind.value, "value")
+
+    factors, demand = run_together(spark, *(partial(merge, *pair) for pair in zip(prepared, kinds)))
+    both = stack(
+        factors.selectExpr("*", "'capacity_factor' AS source"),
+        demand.selectExpr("*", "'demand' AS source", "'demand' AS technology"),
+    )
+    return both.select("source", "zone", "technology", *ZONE_YEAR[1:], "timestep", "value", "source_file")
+
+
 def onboarded_cases(spark: SparkSession, output: str) -> DataFrame:
     """List the flat case definitions that onboarding has written under `output`, ready to be given their settings."""
     return _case_table(spark, output).read()
@@ -117,6 +151,18 @@ def _seeded(tables: Tables, output: str, kind: ProfileKind) -> KeyedTable:
     return store
 
 
+def _prepared(spark: SparkSession, place: str, kind: ProfileKind) -> DataFrame:
+    columns = {name: kind.schema[name] for name in (*kind.hour, kind.value, "source_file")}
+    found = list_files(spark, place) if Location(spark, place).matches_any() else {}
+    if not found:
+        raise InputError(f"there is no Parquet file at {place}")
+    files = ParquetFiles(spark, columns, found, required=list(columns))
+    keyless = files.rows().where(" OR ".join(f"{name} IS NULL" for name in (*kind.hour, "source_file")))
+    faults = files.faults().union(keyless.selectExpr("path", "'holds a null key'").distinct())
+    refuse_any(faults, f"files of {kind.table} cannot be imported")
+    return files.rows()
+
+
 def _delivered_factors(tables: Tables, output: str, layout: FactorLayout) -> DataFrame:
     deliveries = Deliveries(tables.spark, tables.folder)
     lines = deliveries.lines(layout.folder)
@@ -136,11 +182,14 @@ def _sifted(parsed: DataFrame, store_root: str, *place: str) -> DataFrame:
     return wide_profiles.accepted(parsed)
 
 
-def _winners(delivery: DataFrame, kind: ProfileKind) -> DataFrame:
-    return profiles.delivered_winners(delivery, kind, _PRECEDENCE[kind.table]).withColumns(formulas(loaded_at=UTC_NOW))
+def _winners(delivery: DataFrame, kind: ProfileKind, precedence: Sequence[str] = ()) -> DataFrame:
+    winners = profiles.delivered_winners(delivery, kind, precedence or _PRECEDENCE[kind.table])
+    return winners.withColumns(formulas(loaded_at=UTC_NOW))
 
 
-def _upsert(store: KeyedTable, delivery: DataFrame, kind: ProfileKind) -> tuple[DataFrame, DataFrame]:
+def _upsert(
+    store: KeyedTable, delivery: DataFrame, kind: ProfileKind, precedence: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Write the delivery with the series that it revises. Returns what was written, and the rest of the store.
 
     The change log is written along with the rows, where other readers ignore it, so reporting on it is a plain scan.
@@ -148,7 +197,8 @@ def _upsert(store: KeyedTable, delivery: DataFrame, kind: ProfileKind) -> tuple[
     logged = dataclasses.replace(store, schema={**store.schema, **profiles.CHANGE_LOG})
     touched = store.keys_of(delivery)
     untouched = with_keys(store.read(), touched, "left_anti")
-    return logged.replace(touched, profiles.revise(store.read(touched), _winners(delivery, kind), kind)), untouched
+    revised = profiles.revise(store.read(touched), _winners(delivery, kind, precedence), kind)
+    return logged.replace(touched, revised), untouched
 
 
 def _append_zones(store: KeyedTable, delivery: DataFrame, kind: ProfileKind, zones: DataFrame) -> None:

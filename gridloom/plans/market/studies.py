@@ -66,15 +66,8 @@ def linked_dispatch_sweep(
     coupled = materialize(coupling.couple(coupling.paired_hours(pairs, tables.demand, tables.factors), curves))
 
     runs = materialize(having_rows_in(planned, coupled))
-    publish_study(
-        output,
-        runs,
-        solver="market_coupling",
-        optimal_capacities=rows_of_runs(capacities, runs),
-        hourly_dispatch=coupling.dispatch(coupled, curves),
-        hourly_prices=coupling.bus_prices(coupled, pairs),
-        hourly_flows=coupling.link_flows(coupled, pairs),
-    )
+    results = coupling.result_tables(coupling.two_region_runs(runs), capacities, curves, coupled)
+    publish_study(output, runs, solver="market_coupling", **results)
     reason = """CASE WHEN size(regions) != 2 THEN 'not_two_regions' WHEN fleet_run_id IS NULL THEN 'no_fleet'
         ELSE 'no_hours_or_assets_at_a_bus' END"""
     _record_unswept(output, "linked_dispatch_sweep", chosen, planned, runs, reason)
@@ -107,15 +100,8 @@ def forced_build_study(
     both = builds.where("status = 'ok'").select(*pair).union(forced_runs.select(*pair))
     curves = materialize(coupling.pooled_curves(both, stack(tables.capacities, fleets)))
     coupled = materialize(coupling.couple(coupling.paired_hours(both, tables.demand, tables.factors), curves))
-    publish_study(
-        output,
-        published,
-        solver="market_coupling",
-        optimal_capacities=rows_of_runs(fleets, published),
-        hourly_dispatch=coupling.dispatch(coupled, rows_of_runs(curves, published)),
-        hourly_prices=coupling.bus_prices(coupled, published),
-        hourly_flows=coupling.link_flows(coupled, published),
-    )
+    results = coupling.result_tables(published, fleets, curves, coupled)
+    publish_study(output, published, solver="market_coupling", **results)
     record_findings(output, "forced_build_study", builds.select(*forced.REQUEST), forced.refusals(builds))
     return forced.short_run_value(forced_runs, fleets, coupled)
 

@@ -25,11 +25,11 @@ def model_inputs_build(
     tables = Tables(spark, data_dir)
     planned = cases.planned_runs(cases.select(tables.cases, scenario, period=period))
     series = cases.planned_series(planned)
-    inputs = profiles.bus_inputs(series, tables.demand, tables.factors, CASE_SERIES, together=SCENARIO_YEAR)
+    inputs = profiles.unpartitioned_bus_inputs(series, tables.demand, tables.factors, CASE_SERIES)
     keys = [*SCENARIO_YEAR, "period"]
     store = BundleStore(spark, output_or_new(spark, output, "model_inputs"))
     built = cases.planned_periods(planned).select(*keys, "regions")
-    store.publish(built, {"bus_inputs": inputs.drop("zones_with_value")}, keys, ["period", "timestep"], clustered=True)
+    store.publish(built, {"bus_inputs": inputs.drop("zones_with_value")}, keys, ["period", "timestep"])
     return store.table("bus_inputs")
 
 

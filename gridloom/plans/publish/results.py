@@ -1,7 +1,5 @@
 """Publishing solved runs to a result store, and their reports as documents."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.conventions import RUN_PERIOD, SCENARIO_YEAR
@@ -9,13 +7,14 @@ from gridloom.errors import refuse_none
 from gridloom.functions import named, total
 from gridloom.operators import documents
 from gridloom.operators.runs import having_rows_in, latest, rows_of_runs, with_missing_tables
+from gridloom.operators.skew import with_keys
 from gridloom.operators.stacking import stack
 from gridloom.schemas import REQUIRED_RESULTS, RESULT_TABLES
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.findings import record_findings
 from gridloom.sources.sinks import write_documents
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize, output_or_new, run_together
+from gridloom.workspace import materialize, output_or_new
 
 _ROW_COUNTS = {
     "optimal_capacities": "capacity_rows",
@@ -36,11 +35,8 @@ def result_store_publish(spark: SparkSession, data_dir: str, output: str | None
     runs = materialize(with_missing_tables(tables.runs, {name: tables.read(name) for name in REQUIRED_RESULTS}))
     complete = runs.where("size(missing_tables) = 0")
     incomplete = runs.where("size(missing_tables) > 0").select("run_id", *SCENARIO_YEAR, "missing_tables")
-    run_together(
-        spark,
-        partial(_publish_newer, tables, latest(complete), store),
-        partial(record_findings, store.root, "result_store_publish", runs.select("run_id"), incomplete),
-    )
+    _publish_newer(tables, latest(complete), store)
+    record_findings(store.root, "result_store_publish", runs.select("run_id"), incomplete)
     return _contents(store, complete)
 
 
@@ -70,18 +66,20 @@ def dashboard_report_export(
 
 def _publish_newer(tables: Tables, candidates: DataFrame, store: BundleStore) -> None:
     if store.exists():
-        held = store.catalog().selectExpr(*SCENARIO_YEAR, "struct(run_at, run_id) AS held")
-        compared = candidates.join(held, list(SCENARIO_YEAR), "left")
+        held = store.runs().groupBy(*SCENARIO_YEAR).agg(*named(held="max(struct(run_at, run_id))"))
+        unknown = with_keys(candidates, store.runs().select("run_id", "run_at"), "left_anti")
+        compared = unknown.join(held, list(SCENARIO_YEAR), "left")
         candidates = compared.where("held IS NULL OR held < struct(run_at, run_id)")
     runs = materialize(candidates)
     if not (store.exists() and runs.isEmpty()):
         results = {name: rows_of_runs(tables.read(name), runs) for name in RESULT_TABLES if tables.has(name)}
-        store.publish_runs(runs, **results)
+        store.publish_runs(runs.selectExpr("*", "'published' AS origin"), **results)
 
 
 def _contents(store: BundleStore, complete_runs: DataFrame) -> DataFrame:
     """What the store holds of each run, counted from its files, and how many complete runs that one stands in for."""
-    stored = (store.table(name).selectExpr("*", f"true AS {count}") for name, count in _ROW_COUNTS.items())
+    held = Tables(store.spark, store.root)
+    stored = (held.read(name).selectExpr("*", f"true AS {count}") for name, count in _ROW_COUNTS.items())
     contents = (
         stack(*stored)
         .groupBy("run_id", *SCENARIO_YEAR)

@@ -15,11 +15,14 @@ def job_findings(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     return read_findings(spark, store_dir, name)
 
 
-def compact_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a folder's profile stores without their replaced series, and list the folders that this frees."""
+def compact_profiles(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite a folder's profile stores without their replaced series, and list the folders that this frees.
+
+    An upsert reads only the buckets of its series. Give a grown store enough `buckets` for about 1 GB in each.
+    """
     stores = [store for name in PROFILE_TABLES if (store := profile_store(spark, data_dir, name)).exists()]
     for store in stores:
-        store.compact()
+        store.compact(buckets)
     return _listed(spark, [folder for store in stores for folder in unused_versions(spark, store.root)])
 
 

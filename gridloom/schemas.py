@@ -78,6 +78,10 @@ MODEL_RUNS = {
 RUN_METADATA = {
     **MODEL_RUNS,
     "folder": "string",
+    "origin": "string",
+    "base_folder": "string",
+    "source_run_id": "bigint",
+    "candidate": "string",
     "fleet_run_id": "bigint",
     "target_scenario": "string",
     "objective_eur": "double",
@@ -120,6 +124,16 @@ RESULT_TABLES = {
     "hourly_storage_levels": HOURLY_STORAGE_LEVELS,
 }
 
+# Imported rows name their `folder`, and are `outranked` where another row of the same key has a larger value.
+_IMPORT_MARKS = {"folder": "string", "outranked": "boolean"}
+_SURPLUSES = dict.fromkeys(("consumer_surplus_eur", "producer_surplus_eur", "congestion_rent_eur"), "double")
+
+# What a result store holds of a run. `recleared_welfare` is that of a forced run's base, cleared as the run itself was.
+STORED_RESULTS = {
+    **{name: {**table, **_IMPORT_MARKS} for name, table in RESULT_TABLES.items()},
+    "recleared_welfare": {**_RUN, "bus": "string", "period": "int", **_SURPLUSES},
+}
+
 # A run is complete once it has rows in these.
 REQUIRED_RESULTS = ("optimal_capacities", "hourly_dispatch", "hourly_prices")
 

@@ -6,6 +6,9 @@
 
 A bundle is all rows with one key, across all tables. Its latest publication is the one that counts, also in
 tables where that publication has no rows. Nothing is overwritten, so no reader sees a half-replaced bundle.
+
+The key of a model run is its `folder`, the place that it has or would have in a solver's output tree, so imported,
+published and studied runs share one store. Tables and columns may be added later, and are empty for earlier bundles.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from gridloom import schemas
 from gridloom.conventions import SCENARIO_YEAR
 from gridloom.errors import InputError
-from gridloom.functions.naming import folder_name
+from gridloom.functions.naming import RUN_FOLDER, folder_name
 from gridloom.operators.skew import with_keys
 from gridloom.sources.filesystem import Location, Manifest
 from gridloom.workspace import run_together
@@ -26,6 +29,8 @@ _CATALOG = "catalog"
 _FOLDERS = ("scenario_folder", "weather_year")
 _SCENARIO_FOLDER = folder_name("coalesce(scenario, '')")
 _FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_RUN_KEY = ["folder"]
+_OWN_OR_USUAL_FOLDER = f"coalesce(folder, {RUN_FOLDER})"
 
 
 class BundleStore:
@@ -45,33 +50,42 @@ class BundleStore:
         tables: Mapping[str, DataFrame],
         keys: Sequence[str] = SCENARIO_YEAR,
         order: Sequence[str] = (),
-        clustered: bool = False,
     ) -> None:
         """Add or replace the bundles that `catalog` lists, one row each, with their rows in `tables`.
 
-        Files are sorted by `order`. Rows that are `clustered` by scenario and weather year are not shuffled again.
+        Files are sorted by `order`.
         """
         manifest = Manifest.latest(self.spark, self.root)
         held = {"keys": list(keys), "schemas": {}, "publications": {}, **manifest.content}
         offered = {name: dict(frame.dtypes) for name, frame in {_CATALOG: catalog, **tables}.items()}
-        if held["keys"] != list(keys) or held["schemas"] | offered != offered | held["schemas"]:
+        if _keys(held) != list(keys):
             raise InputError(f"the store at {self.root} holds bundles with other keys or tables")
+        evolved = {name: _evolved(name, held["schemas"].get(name, {}), offered[name]) for name in offered}
 
         publication = manifest.new_version()
-        write_rows = partial(_write_rows, order=order, clustered=clustered)
         run_together(
             self.spark,
             partial(_write_catalog, catalog, self._folder(_CATALOG, publication)),
-            *(partial(write_rows, rows, self._folder(name, publication)) for name, rows in tables.items()),
+            *(partial(_write_rows, rows, self._folder(name, publication), order) for name, rows in tables.items()),
         )
         publications = {**held["publications"], publication: list(offered)}
-        manifest.commit({**held, "schemas": held["schemas"] | offered, "publications": publications})
+        manifest.commit({**held, "schemas": held["schemas"] | evolved, "publications": publications})
+
+    def publish_runs(self, runs: DataFrame, **results: DataFrame) -> None:
+        """Publish model runs with their result tables, given by name. A table that is left out reads as empty.
+
+        A run without a `folder` gets `output/{scenario}/weather_{year}`, and so replaces that scenario and year.
+        """
+        tables = {name: schemas.conform(rows, schemas.STORED_RESULTS[name]) for name, rows in results.items()}
+        self.publish(_as_metadata(runs), tables, _RUN_KEY)
 
-    def publish_runs(self, runs: DataFrame, keys: Sequence[str] = SCENARIO_YEAR, **results: DataFrame) -> None:
-        """Publish model runs with their result tables, given by name. A table that is left out reads as empty."""
-        own_keys = {key: schemas.RUN_METADATA[key] for key in keys}
-        tables = {name: schemas.conform(rows, schemas.RESULT_TABLES[name] | own_keys) for name, rows in results.items()}
-        self.publish(schemas.conform(runs, schemas.RUN_METADATA), tables, keys)
+    def runs(self) -> DataFrame:
+        """The `catalog` of a store of model runs, which is empty until the first are published."""
+        if not self.exists():
+            return schemas.empty(self.spark, schemas.RUN_METADATA)
+        if not _holds_runs(self._content()):
+            raise InputError(f"the store at {self.root} does not hold model runs")
+        return self.catalog()
 
     def catalog(self) -> DataFrame:
         """The metadata of every bundle, as last published."""
@@ -103,7 +117,7 @@ class BundleStore:
         """The metadata of the bundles that some `commits` published, and of all bundles that ever had their keys."""
         content = self._content()
         history = self._history(content).withColumn("commit", F.substring_index("publication", "-", 1))
-        return with_keys(history, history.join(commits, "commit", "left_semi").select(*content["keys"]))
+        return with_keys(history, history.join(commits, "commit", "left_semi").select(*_keys(content)))
 
     def unused(self) -> list[str]:
         """The table folders of publications that have been replaced altogether, or were never completed."""
@@ -119,9 +133,12 @@ class BundleStore:
         return content
 
     def _history(self, content: dict) -> DataFrame:
-        latest = F.max("publication").over(Window.partitionBy(*content["keys"]))
+        latest = F.max("publication").over(Window.partitionBy(*_keys(content)))
         folders = [self._folder(_CATALOG, publication) for publication in content["publications"]]
-        return self._scan(content, _CATALOG, folders, "json").withColumn("replaced", F.col("publication") < latest)
+        entries = self._scan(content, _CATALOG, folders, "json")
+        if _holds_runs(content):
+            entries = _as_metadata(entries, publication="string")
+        return entries.withColumn("replaced", F.col("publication") < latest)
 
     def _in_use(self, content: dict, bundles: DataFrame | None = None) -> set[str]:
         """The publications that hold the latest state of any bundle, or of one of `bundles`."""
@@ -133,13 +150,14 @@ class BundleStore:
 
     def _rows(self, content: dict, name: str, publications: Iterable[str], subfolder: str = "") -> DataFrame:
         if name not in content["schemas"]:
-            return schemas.empty(self.spark, schemas.RESULT_TABLES[name])
+            return schemas.empty(self.spark, schemas.STORED_RESULTS[name])
         folders = [f"{self._folder(name, publication)}/{subfolder}" for publication in sorted(publications)]
         rows = self._scan(content, name, [folder for folder in folders if Location(self.spark, folder).exists()])
         if len(content["publications"]) > 1:
-            replaced = self._history(content).where("replaced").select("publication", *content["keys"])
+            owner = ["run_id"] if _holds_runs(content) else content["keys"]
+            replaced = self._history(content).where("replaced").select("publication", *owner)
             rows = with_keys(rows, replaced, "left_anti")
-        return rows.select(*content["schemas"][name])
+        return schemas.conform(rows, schemas.STORED_RESULTS.get(name, {}) | content["schemas"][name])
 
     def _scan(self, content: dict, name: str, folders: list[str], file_format: str = "parquet") -> DataFrame:
         schema = {**content["schemas"][name], "publication": "string"}
@@ -151,14 +169,34 @@ class BundleStore:
         return f"{self.root}/{name}/publication={publication}"
 
 
+def _holds_runs(content: dict) -> bool:
+    return "run_id" in content["schemas"].get(_CATALOG, {})
+
+
+def _keys(content: dict) -> list[str]:
+    return _RUN_KEY if _holds_runs(content) else content["keys"]
+
+
+def _as_metadata(runs: DataFrame, **more: str) -> DataFrame:
+    return schemas.conform(runs, schemas.RUN_METADATA | more).withColumn("folder", F.expr(_OWN_OR_USUAL_FOLDER))
+
+
+def _evolved(table: str, held: schemas.Schema, offered: schemas.Schema) -> schemas.Schema:
+    """The columns of both. One that changed its type would make the earlier files unreadable."""
+    changed = [name for name, kind in offered.items() if held.get(name, kind) != kind]
+    if changed:
+        raise InputError(f"the stored table {table} has another type for {changed}")
+    return {**held, **offered}
+
+
 def _write_catalog(catalog: DataFrame, folder: str) -> None:
     catalog.write.option("timestampNTZFormat", _FULL_PRECISION).json(folder)
 
 
-def _write_rows(rows: DataFrame, folder: str, order: Sequence[str], clustered: bool) -> None:
+def _write_rows(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Rebalancing gives each folder few files, yet splits a scenario that is too large for one task."""
     (
-        (rows if clustered else rows.hint("rebalance", *SCENARIO_YEAR))
+        rows.hint("rebalance", *SCENARIO_YEAR)
         .withColumn("scenario_folder", F.expr(_SCENARIO_FOLDER))
         .sortWithinPartitions(*_FOLDERS, *order)
         .write.partitionBy(*_FOLDERS)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from gridloom.operators.stacking import stack
 from gridloom.schemas import TABLES
 from gridloom.sources import workbooks
 from gridloom.sources.filesystem import Location
+from gridloom.sources.pandas_files import ParquetFiles, list_files
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize
 
@@ -53,6 +55,20 @@ class Deliveries:
         """The `path` and `content` of the files packed into `table`, and of the loose ones with matching `names`."""
         return self._both(table, subfolder, names, lambda: schemas.conform(self._tree(subfolder, names), TABLES[table]))
 
+    def parquet_files(self, table: str, subfolder: str, names: Sequence[str], columns: schemas.Schema) -> ParquetFiles:
+        """The Parquet files with one of the `names`, loose or packed into `table`, to be read as `columns`."""
+        root, tree, loose = Location(self.spark, self.folder).absolute_path(), f"{self.folder}/{subfolder}", {}
+        if not self._tables.has(table) or Location(self.spark, tree).is_folder():
+            found = list_files(self.spark, _existing(self.spark, tree), f"{{{','.join(names)}}}")
+            loose = {path.removeprefix(root).lstrip("/"): uri for path, uri in found.items()}
+        if not self._tables.has(table):
+            return ParquetFiles(self.spark, columns, loose)
+        is_wanted = F.col("path").startswith(subfolder) & ends_in("path", [f"/{name}" for name in names])
+        packed = self._tables.read(table).where(is_wanted)
+        if loose:
+            packed = with_keys(packed, self.spark.createDataFrame(pa.table({"path": list(loose)})), "left_anti")
+        return ParquetFiles(self.spark, columns, loose, packed)
+
     def workbooks(self, subfolder: str = "") -> DataFrame:
         """The `path` and `content` of each workbook."""
         return self.files("workbooks", subfolder, _WORKBOOKS)

@@ -1,6 +1,6 @@
 """A Parquet table in which the rows of a key can be replaced, safely and at about the cost of those rows.
 
-    {root}/rows/version=…/[{column}=…/]*.parquet
+    {root}/rows/version=…/[{column}=…/][bucket=…/]*.parquet
     {root}/replaced/version=…/*.parquet        the keys whose rows in earlier versions no longer count
     {root}/_manifests/                         the versions that are complete
 
@@ -24,6 +24,9 @@ from gridloom.workspace import cached, materialize
 class KeyedTable:
     """A table at `root` whose rows are replaced a `key` at a time, in folders by the integer columns `divide_by`.
 
+    Each folder is split again into `buckets` by a hash of the key, so reading some keys opens only their own. A table
+    keeps the number with which it was first written, until it is compacted.
+
     Every method that writes returns a scan of the rows that it wrote.
     """
 
@@ -32,6 +35,7 @@ class KeyedTable:
     schema: schemas.Schema
     key: Sequence[str]
     divide_by: Sequence[str] = ()
+    buckets: int = 1
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -50,12 +54,17 @@ class KeyedTable:
         versions = self._versions()
         rows = self._current(versions)
         if keys is None or not versions:
-            return rows
-        # Rows are sorted by key, so the range of the keys lets Parquet skip most of the table unread.
-        spans = keys.selectExpr(*(f"struct(min({name}), max({name}), bool_or({name} IS NULL))" for name in self.key))
-        for name, (least, greatest, has_null) in zip(self.key, spans.first(), strict=True):
+            return rows.drop("bucket")
+        keys, buckets = schemas.conform(keys, self._key_schema), self._stored_buckets()
+        spans = (f"struct(min({name}), max({name}), bool_or({name} IS NULL))" for name in self.key)
+        folder = f"concat_ws('/', array({', '.join(f'string({name})' for name in self._levels(buckets))}))"
+        # There are at most as many folders as buckets times values of `divide_by`, whatever the number of keys.
+        folders, *ranges = self._bucketed(keys, buckets).selectExpr(f"collect_set({folder})", *spans).first()
+        rows = rows.where(F.expr(folder).isin(folders))
+        # Rows are sorted by key, so the range of the keys lets Parquet skip more within those folders.
+        for name, (least, greatest, has_null) in zip(self.key, ranges, strict=True):
             rows = rows if has_null else rows.where(F.col(name).between(least, greatest))
-        return with_keys(rows, keys)
+        return with_keys(rows.drop("bucket"), keys)
 
     def replace(self, keys: DataFrame | None, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Drop the stored rows of `keys` and add `rows`, in one step."""
@@ -80,9 +89,13 @@ class KeyedTable:
         with cached(rows):
             return self.replace(rows, rows)
 
-    def compact(self) -> None:
-        """Write all rows that count as one version, which leaves the earlier ones unused."""
-        self._write([], None, self.read())
+    def compact(self, buckets: int | None = None) -> None:
+        """Write all rows that count as one version, if asked in another number of `buckets`. The others fall unused."""
+        self._write([], None, self.read(), buckets=buckets)
+
+    def version_count(self) -> int:
+        """How many versions a reader has to look through."""
+        return len(self._versions())
 
     @property
     def _key_schema(self) -> schemas.Schema:
@@ -94,23 +107,39 @@ class KeyedTable:
     def _versions(self) -> list[dict]:
         return self._manifest().content.get("versions", [])
 
+    def _stored_buckets(self) -> int:
+        content = self._manifest().content
+        return content.get("layout", {}).get("buckets", 1) if content else self.buckets
+
+    def _levels(self, buckets: int) -> list[str]:
+        return [*self.divide_by, "bucket"] if buckets > 1 else list(self.divide_by)
+
+    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(buckets))) if buckets > 1 else rows
+
     def _write(
-        self, earlier: list[dict], keys: DataFrame | None, rows: DataFrame, batch_id: int | None = None
+        self,
+        earlier: list[dict],
+        keys: DataFrame | None,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        buckets: int | None = None,
     ) -> DataFrame:
-        manifest = self._manifest()
+        manifest, buckets = self._manifest(), buckets or self._stored_buckets()
         version = {"name": manifest.new_version(), "replaces": bool(earlier) and keys is not None}
-        folder = self._folder("rows", version)
-        ordered = schemas.conform(rows, self.schema).hint("rebalance", *self.divide_by)
-        ordered.sortWithinPartitions(*self.divide_by, *self.key).write.parquet(folder, partitionBy=list(self.divide_by))
+        folder, levels = self._folder("rows", version), self._levels(buckets)
+        ordered = self._bucketed(schemas.conform(rows, self.schema), buckets).hint("rebalance", *levels)
+        ordered.sortWithinPartitions(*levels, *self.key).write.parquet(folder, partitionBy=levels)
         if version["replaces"]:
             schemas.conform(keys, self._key_schema).distinct().write.parquet(self._folder("replaced", version))
         layout = {"schema": dict(self.schema), "key": list(self.key), "divide_by": list(self.divide_by)}
+        layout["buckets"] = buckets
         progress = {} if batch_id is None else {"batch_id": batch_id}
         manifest.commit({**manifest.content, **progress, "layout": layout, "versions": [*earlier, version]})
         return self._scan("rows", [version], self.schema).drop("version")
 
     def _current(self, versions: list[dict]) -> DataFrame:
-        rows = self._scan("rows", versions, self.schema)
+        rows = self._scan("rows", versions, {**self.schema, "bucket": "int"})
         if any(version["replaces"] for version in versions):
             replaced = self._replaced(versions).groupBy(F.struct(*self.key).alias("_key"))
             replaced = broadcast_if_small(replaced.agg(F.max("version").alias("_since")))

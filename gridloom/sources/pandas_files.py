@@ -1,22 +1,32 @@
 """Parquet files that single-machine tools wrote with pandas: result bundles and prepared profiles.
 
-Such files drift: times come in nanoseconds, an empty column has no type, and old runs lack columns. Spark's own
-reader refuses most of that, so each file, which one machine once held whole, is cast with Arrow in a task.
+Such files drift: times come in nanoseconds, integers in any width, an empty column has no type, and old runs lack
+columns. No one schema reads them all. So tasks look at the footers, and the files of each layout are read together by
+Spark's own reader, which splits large files and prunes columns. Only what that reader cannot take whole, and files
+that are packed into a table, are cast with Arrow, one file at a time.
 """
 
-from collections.abc import Iterator
+import json
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridloom import schemas
-from gridloom.functions import ends_in
-from gridloom.functions.naming import FILE_OF_PATH, FOLDER_OF_PATH
+from gridloom.functions import ends_in, finite, named
+from gridloom.operators.skew import salted_join, spread
+from gridloom.operators.stacking import stack
 from gridloom.tasks import ship_module
+from gridloom.workspace import materialize
 
 ship_module(__name__)
 
@@ -29,7 +39,7 @@ BUNDLE_FILES = {
     "hourly_storage_levels": "hourly_storage_state_of_charge.parquet",
 }
 REQUIRED_FILES = tuple(BUNDLE_FILES[name] for name in schemas.REQUIRED_RESULTS)
-_RESULT_COLUMNS = {
+RESULT_COLUMNS = {
     name: kind
     for table in schemas.RESULT_TABLES.values()
     for name, kind in table.items()
@@ -39,37 +49,199 @@ _RESULT_COLUMNS = {
 # Columns that those tools name otherwise.
 _RENAMED = {"generator": "asset", "storage_unit": "asset", "timestamp": "timestep"}
 
+_INTEGERS = {"int8": "tinyint", "int16": "smallint", "int32": "int", "int64": "bigint"}
+_NANOSECONDS = "timestamp[ns]"
+# For each wanted type, the Arrow types that Spark's reader can supply it from, and what it reads them as.
+_READABLE = {
+    **dict.fromkeys(("smallint", "int", "bigint"), _INTEGERS),
+    **dict.fromkeys(("float", "double"), {**_INTEGERS, "float": "float", "double": "double"}),
+    "string": {"string": "string", "large_string": "string"},
+    "timestamp_ntz": {"timestamp[ms]": "timestamp_ntz", "timestamp[us]": "timestamp_ntz", _NANOSECONDS: "bigint"},
+}
+_ABOUT_FILE = {"path": "string", "fault": "string", "has_bus": "boolean"}
+
 
-def read_rows(files: DataFrame, columns: schemas.Schema) -> DataFrame:
-    """The rows in the `content` of all files, each with its file's `path` and whether that `has_bus` as a column.
+class ParquetFiles:
+    """The rows of many files under the one schema `columns`. Absent columns are null, as are numbers not finite.
 
-    Absent columns are null, as are numbers that are not finite. A file that cannot be read to its end gives a row
-    that is `unreadable`, after whatever rows it could give.
+    `loose` gives the URI of each file by the `path` under which it is to appear. `packed` has the `path` and
+    `content` of more. A file has a fault if it cannot be read to its end, holds a value that its column's type
+    would change, or lacks one of the `required` columns.
     """
-    schema = StructType.fromDDL(f"path string, unreadable boolean, has_bus boolean, {schemas.ddl(columns)}")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        columns: schemas.Schema,
+        loose: Mapping[str, str],
+        packed: DataFrame | None = None,
+        required: Sequence[str] = (),
+    ):
+        self._spark, self._columns, self._loose = spark, columns, loose
+        self._layouts, self._damaged = self._sort_by_layout(required) if loose else ({}, [])
+        whole_files = [] if packed is None else [packed.select("path", "content")]
+        if odd := loose.keys() - self._layouts.keys() - set(self._damaged):
+            contents = spark.read.load(self._globs(odd), "binaryFile").select("_metadata.file_path", "content")
+            whole_files.append(self._with_path(contents, odd))
+        self._decoded = schemas.empty(spark, {**_ABOUT_FILE, **columns})
+        if whole_files:
+            self._decoded = materialize(_decode(stack(*whole_files), columns, required))
+
+    def faults(self) -> DataFrame:
+        """The `path` and `fault` of each file that has one."""
+        damaged = self._listing(path=self._damaged).selectExpr("path", "'unreadable'")
+        return self._decoded.where("fault IS NOT NULL").select("path", "fault").union(damaged)
+
+    def rows(self, ending: str = "") -> DataFrame:
+        """The rows of the files whose `path` ends so, with whether the file `has_bus` as a column.
+
+        A file with a fault may give some of its rows.
+        """
+        decoded = self._decoded.where("fault IS NULL").where(ends_in("path", [ending])).drop("fault")
+        layouts = {path: layout for path, layout in self._layouts.items() if path.endswith(ending)}
+        return stack(decoded, self._with_path(self._scan(layouts), layouts).drop("lossy")) if layouts else decoded
+
+    def _sort_by_layout(self, required: Sequence[str]) -> tuple[dict[str, str], list[str]]:
+        """The layout of each file that Spark's reader gives whole in a trial, and the files with a damaged footer."""
+        listing = spread(self._listing(path=self._loose, uri=self._loose.values()), "path")
+        describe = partial(_read_footers, columns=self._columns, required=required)
+        footers = listing.mapInArrow(describe, "path string, layout string, rows bigint, damaged boolean").collect()
+        layouts, sound_rows = {file.path: file.layout for file in footers if file.layout}, {}
+        if layouts:
+            # The digest only makes the reader decode every column.
+            figures = named(rows="count_if(NOT lossy)", digest=f"max(xxhash64({', '.join(self._columns)}))")
+            trial = self._scan(layouts, ignoreCorruptFiles=True).groupBy("file_path").agg(*figures)
+            sound_rows = {file.file_path: file.rows for file in trial.collect()}
+        whole = (file for file in footers if file.layout and file.rows == sound_rows.get(self._file_path(file.path), 0))
+        return {file.path: file.layout for file in whole}, [file.path for file in footers if file.damaged]
+
+    def _scan(self, layouts: Mapping[str, str], **options: bool) -> DataFrame:
+        groups, session = defaultdict(list), _reading_nanoseconds(self._spark)
+        for path, layout in layouts.items():
+            groups[layout].append(path)
+        schema = {"file_path": "string", "has_bus": "boolean", "lossy": "boolean", **self._columns}
+        scans = [schemas.empty(self._spark, schema)]
+        for layout, paths in groups.items():
+            stored, values = _conversion(json.loads(layout), self._columns)
+            scan = session.read.load(self._globs(paths), "parquet", stored, **{"ignoreCorruptFiles": False, **options})
+            scans.append(schemas.conform(scan.select("_metadata.file_path", *named(**values)), schema))
+        return stack(*scans)
+
+    def _with_path(self, rows: DataFrame, paths: Iterable[str]) -> DataFrame:
+        names = self._listing(file_path=map(self._file_path, paths), path=paths)
+        return salted_join(rows, names, ["file_path"], spread_by=rows.columns).drop("file_path")
+
+    def _listing(self, **columns: Iterable[str]) -> DataFrame:
+        table = pa.table({name: pa.array(list(values), pa.string()) for name, values in columns.items()})
+        return self._spark.createDataFrame(table)
+
+    def _file_path(self, path: str) -> str:
+        """A file's URI as Spark reports it for a row, which is without an empty host."""
+        return self._loose[path].replace(":///", ":/", 1)
+
+    def _globs(self, paths: Iterable[str]) -> list[str]:
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(self._loose[path])) for path in paths]
+
+
+def list_files(spark: SparkSession, place: str, names: str = "*.parquet") -> dict[str, str]:
+    """The URI of each matching file at or below `place`, empty ones included, by its absolute path."""
+    found = spark.read.load(place, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    return {unquote(urlsplit(uri).path): uri for uri in found.inputFiles()}
+
+
+def _reading_nanoseconds(spark: SparkSession) -> SparkSession:
+    """A copy of the session that reads such times as integers. A scan keeps the settings of the session it is from."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+    return session
+
+
+def _read_footers(
+    batches: Iterator[pa.RecordBatch], columns: schemas.Schema, required: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """A file on a file system that Arrow cannot reach gets no layout, and is then fetched whole by Spark."""
+    schema = pa.schema({"path": pa.string(), "layout": pa.string(), "rows": pa.int64(), "damaged": pa.bool_()})
+
+    def describe(path: str, uri: str) -> dict:
+        try:
+            file_system, name = FileSystem.from_uri(quote(uri, safe="%/:@"))
+            file = file_system.open_input_file(name)
+        except (pa.ArrowException, OSError):
+            return {"path": path}
+        try:
+            with file, pq.ParquetFile(file) as parquet:
+                layout = _layout(parquet.schema_arrow, columns, required)
+                return {"path": path, "layout": layout, "rows": parquet.metadata.num_rows}
+        except (pa.ArrowException, OSError) as error:
+            return {"path": path, "damaged": isinstance(error, pa.ArrowInvalid)}
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([describe(**file) for file in batch.to_pylist()], schema)
+
+
+def _layout(schema: pa.Schema, columns: schemas.Schema, required: Sequence[str]) -> str | None:
+    """The Arrow type of each wanted column by its label, as JSON, if Spark's reader can take the file."""
+    wanted = [field for field in schema if _name(field.name) in columns]
+    types = {
+        field.name: str(field.type.value_type if pa.types.is_dictionary(field.type) else field.type) for field in wanted
+    }
+    names = set(map(_name, types))
+    readable = all(kind == "null" or kind in _READABLE[columns[_name(label)]] for label, kind in types.items())
+    each_once = len(names) == len(wanted) and names.issuperset(required)
+    return json.dumps(types, sort_keys=True) if readable and each_once else None
+
+
+def _conversion(layout: Mapping[str, str], columns: schemas.Schema) -> tuple[StructType, dict[str, str]]:
+    """The schema under which Spark reads a layout, and SQL for the wanted columns and for whether a row is `lossy`."""
+    stored, values, losses = StructType(), {}, ["false"]
+    for label, kind in layout.items():
+        if kind == "null":
+            continue
+        name, value = _name(label), label
+        stored.add(label, StructType.fromDDL(_READABLE[columns[name]][kind]))
+        if kind == _NANOSECONDS:
+            value = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({label} DIV 1000) * INTERVAL 1 MICROSECOND"
+        elif columns[name] in ("float", "double"):
+            value = finite(f"CAST({label} AS {columns[name]})")
+        elif kind in _INTEGERS:
+            value = f"try_cast({label} AS {columns[name]})"
+            losses.append(f"{label} IS NOT NULL AND {value} IS NULL")
+        values[name] = value
+    return stored, {"lossy": " OR ".join(losses), "has_bus": str("bus" in layout), **values}
+
+
+def _decode(files: DataFrame, columns: schemas.Schema, required: Sequence[str]) -> DataFrame:
+    """The rows in the `content` of whole files. A file with a fault ends in a row that names it."""
+    schema = StructType.fromDDL(schemas.ddl({**_ABOUT_FILE, **columns}))
     wanted = to_arrow_schema(schema)
 
+    def rows_of(path: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+        parquet = pq.ParquetFile(pa.BufferReader(content))
+        labels = parquet.schema_arrow.names
+        if missing := sorted(set(required) - set(map(_name, labels))):
+            yield pa.RecordBatch.from_pylist([{"path": path, "fault": f"lacks {', '.join(missing)}"}], wanted)
+            return
+        for rows in parquet.iter_batches():
+            found = {_name(label): rows[label] for label in labels if _name(label) in columns}
+            found |= {"path": pa.repeat(path, len(rows)), "has_bus": pa.repeat("bus" in labels, len(rows))}
+            arrays = [_cast(found.get(field.name, pa.nulls(len(rows))), field.type) for field in wanted]
+            yield pa.record_batch(arrays, wanted)
+
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 try:
-                    for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
-                        about = {"path": path, "unreadable": False, "has_bus": "bus" in rows.column_names}
-                        found = {_RENAMED.get(label, label): rows[label] for label in rows.column_names}
-                        found |= {name: pa.repeat(value, len(rows)) for name, value in about.items()}
-                        arrays = [_cast(found.get(field.name, pa.nulls(len(rows))), field.type) for field in wanted]
-                        yield pa.record_batch(arrays, wanted)
+                    yield from rows_of(path, content.as_buffer())
                 except (pa.ArrowException, OSError, KeyError):
-                    yield pa.RecordBatch.from_pylist([{"path": path, "unreadable": True}], wanted)
+                    yield pa.RecordBatch.from_pylist([{"path": path, "fault": "unreadable"}], wanted)
 
     return files.select("path", "content").mapInArrow(cast, schema)
 
 
-def read_results(files: DataFrame) -> DataFrame:
-    """`read_rows` for all result tables at once, by `folder` and `file`, so that each file is decoded only once."""
-    tables = files.where(ends_in("path", [f"/{name}" for name in BUNDLE_FILES.values()]))
-    rows = read_rows(tables, _RESULT_COLUMNS)
-    return rows.selectExpr(f"{FOLDER_OF_PATH} AS folder", f"{FILE_OF_PATH} AS file", "* EXCEPT (path)")
+def _name(label: str) -> str:
+    return _RENAMED.get(label, label)
 
 
 def _cast(values: pa.Array, kind: pa.DataType) -> pa.Array:

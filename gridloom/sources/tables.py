@@ -13,6 +13,8 @@ from gridloom.sources.filesystem import Location
 from gridloom.sources.keyed_table import KeyedTable
 
 PROFILE_TABLES = {kind.table: kind for kind in (FACTORS, DEMAND)}
+# The buckets per weather year of a new profile store. `compact_profiles` gives one that has grown more of them.
+PROFILE_BUCKETS = 8
 
 # A folder may do without these, which then read as empty.
 OPTIONAL_TABLES = ("tech_catalog", "hourly_flows", "hourly_storage_levels")
@@ -24,7 +26,7 @@ _BATCH_BYTES_PER_CORE = 1 << 30
 def profile_store(spark: SparkSession, folder: str, name: str) -> KeyedTable:
     """The updatable form of a profile table, with one row per hour, divided by weather year and keyed by series."""
     kind = PROFILE_TABLES[name]
-    return KeyedTable(spark, f"{folder}/{name}", kind.schema, kind.series, divide_by=["weather_year"])
+    return KeyedTable(spark, f"{folder}/{name}", kind.schema, kind.series, ["weather_year"], PROFILE_BUCKETS)
 
 
 def _table(name: str) -> cached_property:
@@ -70,9 +72,9 @@ class Tables:
         """One of `schemas.TABLES`, as it is now."""
         schema = schemas.TABLES[name]
         if name == "model_runs" and self.store:
-            return schemas.conform(self.store.catalog(), schema)
+            return schemas.conform(self.store.runs(), schema)
         if name in schemas.RESULT_TABLES and self.store:
-            return schemas.conform(self.store.table(name), schema)
+            return schemas.conform(self.store.table(name).where("outranked IS NOT TRUE"), schema)
         if name in PROFILE_TABLES and (store := profile_store(self.spark, self.folder, name)).exists():
             return store.read()
         if name in OPTIONAL_TABLES and not self.has(name):

@@ -12,11 +12,13 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridloom import plain_sql, schemas
+from gridloom.sources.filesystem import Manifest
 
 LOADED = datetime(2026, 1, 1)
 
@@ -151,6 +153,25 @@ def executed_plans(spark: SparkSession):
             plans.append(execution.get().physicalPlanDescription().partition("== Initial Plan ==")[0])
 
 
+class Stop(Exception):
+    pass
+
+
+@contextmanager
+def stopped_before_commit(folder: str, number: int):
+    """Stop a job after it has written its data, just before the store's manifest of that number would appear."""
+    commit = Manifest.commit
+
+    def commit_or_stop(manifest: Manifest, content: dict) -> None:
+        if manifest.folder == f"{folder}/_manifests" and manifest.number + 1 == number:
+            raise Stop
+        commit(manifest, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Manifest, "commit", commit_or_stop)
+        yield
+
+
 def without_broadcasts(spark: SparkSession):
     """Plan as on a cluster, where no table is small."""
     return settings(spark, {f"spark.sql.{scope}autoBroadcastJoinThreshold": "-1" for scope in ("", "adaptive.")})

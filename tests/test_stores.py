@@ -1,7 +1,6 @@
 """The profile stores and the result store: repeats, stops and restarts."""
 
 import json
-from contextlib import contextmanager
 from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -18,26 +17,16 @@ from gridloom.sources.filesystem import Manifest
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import Tables, profile_store
 from tests import systems
-from tests.support import LOADED, assert_matches_sql, rows_of, workbook, write_files, write_folder
-
-
-class Stop(Exception):
-    pass
-
-
-@contextmanager
-def stopped_before_commit(folder: str, number: int):
-    """Stop a job after it has written its data, just before the store's manifest of that number would appear."""
-    commit = Manifest.commit
-
-    def commit_or_stop(manifest: Manifest, content: dict) -> None:
-        if manifest.folder == f"{folder}/_manifests" and manifest.number + 1 == number:
-            raise Stop
-        commit(manifest, content)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Manifest, "commit", commit_or_stop)
-        yield
+from tests.support import (
+    LOADED,
+    assert_matches_sql,
+    rows_of,
+    settings,
+    stopped_before_commit,
+    workbook,
+    write_files,
+    write_folder,
+)
 
 
 def solved_runs(folder: Path, *runs: tuple[int, str, int, bool]) -> str:
@@ -124,6 +113,22 @@ def test_a_merge_rewrites_only_its_keys(spark, tmp_path):
     assert rows_of(before, "value") == [(1,)] * 100
 
 
+def test_two_distant_keys_open_only_their_own_buckets(spark, tmp_path):
+    def files_opened() -> int:
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            wanted = table.read(spark.range(2).selectExpr("999 * id AS id", "int(id) AS year"))
+            assert sorted(wanted.collect()) == [(0, 0), (999, 1)]
+        return wanted._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "year": "int"}, ["id", "year"], ["year"], buckets=8)
+    assert len(table.append(spark.range(1000).selectExpr("id", "id % 2 AS year")).inputFiles()) == 16
+    assert files_opened() == 2
+    table.compact(buckets=20)
+    assert len(table.read().inputFiles()) == 40 and files_opened() == 2
+    table.upsert(spark.range(1).selectExpr("id", "0 AS year"))
+    assert files_opened() == 3
+
+
 def test_versions_are_rewritten_only_on_request(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "value": "bigint"}, key=["id"])
     written = table.append(spark.range(20_000).selectExpr("id", "abs(hash(id)) AS value"), batch_id=4).inputFiles()
