@@ -10,10 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom import schemas
-from gridloom.errors import InputError, refuse_any
+from gridloom.errors import refuse_any
 from gridloom.functions import named
-from gridloom.functions.clock import UTC_NOW
 from gridloom.functions.parsing import decimal_number
 from gridloom.operators import catalog_sheets, quality, wide_profiles
 from gridloom.operators.catalog_sheets import METRIC_ROWS, SHEET, MetricRows
@@ -26,10 +24,10 @@ from gridloom.operators.wide_profiles import (
     accepted,
     rejected,
 )
-from gridloom.sources import pandas_files, workbooks
-from gridloom.sources.deliveries import Deliveries, read_files
-from gridloom.sources.sinks import beside, table_format, write_table, write_tables
-from gridloom.sources.tables import PROFILE_TABLES, Tables
+from gridloom.sources import workbooks
+from gridloom.sources.deliveries import Deliveries
+from gridloom.sources.sinks import beside, table_format, write_sifted, write_table, write_tables
+from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize, output_or_new
 
 
@@ -53,17 +51,9 @@ def capacity_factor_ingest(
         refuse_any(missing, "capacity-factor files are missing")
     lines = deliveries.lines(layout.folder)
     headers = materialize(wide_profiles.factor_headers(lines, layout))
-    table = accepted(wide_profiles.parse_factor_files(deliveries.without_repeats(lines), headers, layout))
-    # Repeats are dropped from the few rejected cells, which spares the lines a second shuffle.
-    quarantine = rejected(wide_profiles.parse_factor_files(lines, headers, layout), "path", "line_no", "weather_year")
-    written, *_ = write_tables(
-        {
-            output: table.select(*wide_profiles.FACTOR_COLUMNS),
-            beside(output, "quarantine"): quarantine.distinct(),
-            beside(output, "missing"): missing,
-        }
-    )
-    write_table(quality.factor_summary(written), beside(output, "summary"))
+    parsed = wide_profiles.parse_factor_files(deliveries.without_repeats(lines), headers, layout)
+    written = write_sifted(parsed, output, wide_profiles.FACTOR_COLUMNS, ["path", "line_no", "weather_year"])
+    write_tables({beside(output, "missing"): missing, beside(output, "summary"): quality.factor_summary(written)})
     return written
 
 
@@ -77,12 +67,7 @@ def demand_ingest(
     output = _table_output(spark, output, "demand_profiles")
     cells = materialize(workbooks.unpack(Deliveries(spark, source_dir).workbooks(layout.folder)))
     parsed = wide_profiles.parse_demand_sheets(cells, layout)
-    written, _ = write_tables(
-        {
-            output: accepted(parsed).select(*wide_profiles.DEMAND_COLUMNS),
-            beside(output, "quarantine"): rejected(parsed, "path", "sheet", "row_idx", "weather_year"),
-        }
-    )
+    written = write_sifted(parsed, output, wide_profiles.DEMAND_COLUMNS, ["path", "sheet", "row_idx", "weather_year"])
     write_table(quality.demand_summary(written), beside(output, "summary"))
     return written
 
@@ -118,17 +103,6 @@ def tech_catalog_ingest(
     return written.drop("edition")
 
 
-def import_prepared_profiles(
-    spark: SparkSession, source_dir: str, table: str, output: str, names: str = "*.parquet"
-) -> DataFrame:
-    """Turn long profile tables that were written with pandas into `capacity_factors` or `demand_profiles`."""
-    if table not in PROFILE_TABLES:
-        raise InputError(f"{table} is none of {list(PROFILE_TABLES)}")
-    rows = pandas_files.read_rows(read_files(spark, source_dir, names=names), schemas.TABLES[table])
-    refuse_any(rows.where("unreadable").select("path"), "profile tables cannot be read")
-    return write_table(rows.select(*schemas.TABLES[table]).withColumn("loaded_at", F.expr(UTC_NOW)), output)
-
-
 def workbook_cell_scan(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """List every filled cell of every delivered workbook, to look into layouts that no ingest knows yet.
 

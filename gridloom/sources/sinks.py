@@ -1,9 +1,10 @@
 """Plain outputs: tables as Parquet or CSV, and documents as JSON."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
 from gridloom.sources.filesystem import Location
@@ -19,6 +20,7 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 _FORMATS = {".parquet": ("parquet", {}), ".csv": ("csv", _CSV_OPTIONS)}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def table_format(path: str) -> tuple[str, dict]:
@@ -53,6 +55,45 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     return spark.read.load(path, file_format, table.schema, **options)
 
 
+def write_sifted(parsed: DataFrame, path: str, columns: Sequence[str], place: Sequence[str]) -> DataFrame:
+    """`write_table` for the `columns` of the rows without a `reason`. The `place` of the others is quarantined.
+
+    The rows are computed once, by a single write that routes them into two folders. One holds the finished files of
+    the table. In the other, each rejected row has its details packed into the last of the `columns`, which is text.
+    """
+    spark, (file_format, options), carrier = parsed.sparkSession, table_format(path), columns[-1]
+    table, details = parsed.select(*columns), parsed.select(*place, "reason")
+    is_rejected, (accepted, rejected) = F.isnotnull("reason"), (f"{path}/rejected={it}" for it in ("false", "true"))
+    packed = F.when(is_rejected, F.to_json(F.struct(*details.columns))).otherwise(F.col(carrier))
+    routed = parsed.select(*columns[:-1], packed.alias(carrier), is_rejected.alias("rejected"))
+    for output in (path, beside(path, "quarantine")):
+        require_replaceable(spark, output)
+    routed.write.option(_MARK_SUCCESS, False).save(path, file_format, "overwrite", "rejected", **options)
+
+    found = table.limit(0)
+    if Location(spark, rejected).exists():
+        found = spark.read.load(rejected, file_format, table.schema, **options)
+    write_table(found.select(F.inline(F.array(F.from_json(carrier, details.schema)))), beside(path, "quarantine"))
+    files = Location(spark, accepted).find("part-*")
+    for name in files:
+        Location(spark, f"{accepted}/{name}").move_to(f"{path}/{name}")
+    for own_folder in (accepted, rejected):
+        Location(spark, own_folder).remove()
+    if files:
+        Location(spark, f"{path}/_SUCCESS").create_text("")
+    else:
+        table.limit(0).write.save(path, file_format, "append", **options)
+    return spark.read.load(path, file_format, table.schema, **options)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table in the format of the path's suffix. All columns of a CSV file are text."""
+    file_format, options = table_format(path)
+    if not Location(spark, path).exists():
+        raise InputError(f"there is no table {path}")
+    return spark.read.load(path, file_format, **options)
+
+
 def write_tables(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     """`write_table` for several tables, given by path, side by side."""
     spark = next(iter(tables.values())).sparkSession

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import pandas as pd
 import pytest
 
 from gridloom import plain_sql, schemas
@@ -206,12 +205,3 @@ def test_year_columns_can_be_named_instead_of_found(spark, tmp_path):
 def test_a_missing_source_folder_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="there is no folder"):
         deliveries.demand_ingest(spark, str(tmp_path))
-
-
-def test_profiles_prepared_with_pandas_are_imported(spark, tmp_path):
-    hours = pd.Series([datetime(2009, 3, 29, 2), datetime(2009, 3, 29, 3)], dtype="datetime64[ns]")
-    series = {"target_year": 2030, "weather_year": 2009, "zone": "Z", "source_file": "f"}
-    pd.DataFrame({**series, "timestamp": hours, "demand_mw": [1.5, float("nan")]}).to_parquet(tmp_path / "old.parquet")
-    table = deliveries.import_prepared_profiles(spark, str(tmp_path), "demand_profiles", f"{tmp_path}/new.csv")
-    assert dict(table.dtypes) == schemas.DEMAND_PROFILES
-    assert rows_of(table.where("loaded_at IS NOT NULL"), "timestep", "demand_mw") == [(hours[0], 1.5), (hours[1], None)]
