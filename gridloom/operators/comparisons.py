@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.conventions import DUST_MW, IS_SHEDDING, SERIES
+from gridloom.conventions import ASSET, BUS_HOUR, DUST_MW, IS_SHEDDING, SERIES
 from gridloom.functions import named, total
+from gridloom.operators.audits import BALANCE_TOLERANCE_MW
 from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.runs import both_sides
 from gridloom.operators.skew import salted_join, shared_join
@@ -30,6 +31,17 @@ OUTAGE_METRICS = {
 _OUTAGE_CARRIERS = tuple(name for name in STACK_ORDER if name != "battery")
 _OUTAGE_SIDES = ("linked", "islanded")
 
+# What two runs must share to be compared, each in a form in which the order of lists does not matter.
+_SETTINGS = {
+    "interconnectors": "sort_array(coalesce(interconnectors, array()))",
+    "period_weights": "sort_array(coalesce(period_weights, array()))",
+    "regions": """sort_array(transform(coalesce(regions, array()), region -> struct(
+        region.bus, sort_array(coalesce(region.demand_zones, array())), region.capacity_factor_zone
+    )))""",
+    "weather_year": "array(weather_year)",
+}
+_ASSET_TERMS = ("bus", "carrier", "build_year", "lifetime", "capital_cost", "marginal_cost", "max_hours", "round_trip")
+
 
 def outage_metrics(sides: DataFrame, totals: DataFrame) -> DataFrame:
     """Each metric of a region while linked and while islanded, for the `outage_sides` that both have totals."""
@@ -134,3 +146,38 @@ def reconcile(
         )
         .selectExpr("*", f"greatest({', '.join(largest)}) <= {DUST_MW} AS agrees")
     )
+
+
+def audit_pairs(pairs: DataFrame, runs: DataFrame, capacities: DataFrame, balance: DataFrame) -> DataFrame:
+    """What differs between the inputs of each forced run and its parent, and whether the two are `comparable`.
+
+    Both runs' assets, and both runs' hours, are stacked under the pair and grouped, so a parent with any number of
+    forced runs is never one task's work.
+    """
+    settings = runs.selectExpr("run_id", *(f"{value} AS {name}" for name, value in _SETTINGS.items()))
+    changed = ", ".join(f"if(min({name}) <=> max({name}), NULL, '{name}')" for name in _SETTINGS)
+    by_settings = (
+        both_sides(pairs, settings)
+        .groupBy("run_id", "extra_mw")
+        .agg(*named(changed_settings=f"array_compact(array({changed}))"))
+    )
+    terms = f"struct({', '.join(_ASSET_TERMS)})"
+    added = "CASE WHEN count_if(asset = forced_asset) = 2 THEN sum(if(is_parent, -p_nom_opt_mw, p_nom_opt_mw)) END"
+    by_assets = (
+        both_sides(pairs.join(runs.selectExpr("run_id", "forced.asset AS forced_asset"), "run_id"), capacities)
+        .groupBy(*ASSET)
+        .agg(*named(changed=f"count(*) != 2 OR min({terms}) != max({terms})", added_mw=added))
+        .groupBy("run_id")
+        .agg(*named(changed_assets="count_if(changed)", added_mw="max(added_mw)"))
+    )
+    apart = f"count_if(sides = 2 AND gap_mw > {BALANCE_TOLERANCE_MW})"
+    by_hours = (
+        both_sides(pairs, balance.select(*BUS_HOUR, "supply"))
+        .groupBy(*BUS_HOUR)
+        .agg(*named(sides="count(*)", gap_mw="max(supply) - min(supply)"))
+        .groupBy("run_id")
+        .agg(*named(unmatched_hours="count_if(sides = 1)", demand_gap_hours=apart))
+    )
+    differences = "size(changed_settings) + changed_assets + unmatched_hours + demand_gap_hours"
+    comparable = f"({differences} = 0 AND abs(added_mw - extra_mw) <= {DUST_MW}) IS TRUE AS comparable"
+    return by_settings.join(by_assets, "run_id").join(by_hours, "run_id").selectExpr("* EXCEPT (extra_mw)", comparable)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import comparisons, welfare
-from gridloom.operators.runs import forced_pairs, having_rows_in, members
+from gridloom.operators.balance import bus_balance
+from gridloom.operators.runs import forced_pairs, having_rows_in, members, with_parent
 from gridloom.sources.tables import Tables
 from gridloom.workspace import materialize
 
@@ -56,6 +57,20 @@ def physical_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.physical_deltas(pairs, paired.capacities, paired.dispatch, paired.prices)
 
 
+def forced_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each forced run differs from its parent by just the stated MW, so its welfare effect can be trusted.
+
+    It lists the settings that changed, and counts the assets with other costs, the hours that only one run has and
+    the hours whose demand differs. A run is not `comparable`, and has no figures, unless both have results.
+    """
+    tables = Tables(spark, data_dir)
+    pairs = _pairs_with(tables.runs, tables.capacities, tables.dispatch)
+    paired = tables.narrowed_to(members(pairs))
+    audited = comparisons.audit_pairs(pairs, tables.runs, paired.capacities, bus_balance(paired.dispatch, paired.flows))
+    forced = with_parent(tables.runs.where("kind = 'forced'"), tables.runs).select("run_id", "parent_run_id")
+    return forced.join(audited, "run_id", "left").fillna({"comparable": False})
+
+
 def _components(tables: Tables) -> DataFrame:
     return welfare.components(tables.runs, tables.capacities, tables.dispatch, tables.prices, tables.flows)
 

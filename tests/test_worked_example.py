@@ -20,6 +20,7 @@ import pytest
 from gridloom.cli import jobs
 from gridloom.conventions import IS_ACTIVE
 from gridloom.operators import market
+from gridloom.plans.compare.welfare import congestion_rents, forced_pair_audit
 from gridloom.plans.prepare.networks import fixed_fleet_assets
 from tests import systems
 from tests.support import as_lines, hour, rows_of, write_folder
@@ -213,6 +214,12 @@ EXPECTED = {
         "timestep price marginal_asset reserve_mw",
         [(H0, 0, WIND, 90), (H1, 50, GAS, 20), (H2, VOLL, SHED, -40), (H3, VOLL, SHED, -13.75)],
     ),
+    "congestion_rents": ("run_id = 1", "priced_hours rent_eur adverse_hours full_hours", [(4, 16_000, 0, 2)]),
+    "synthetic_profiles": (
+        "scenario = 'S' AND string(timestep) IN ('2030-01-01 00:00:00', '2030-04-02 06:00:00', '2030-07-02 12:00:00')",
+        "demand_mw wind_cf solar_cf",
+        [(830, 0.45 - 0.18 * 0.809017, 0.55), (970, 0.45 + 0.18 * 0.809017, 0), (1080, 0.555801345, 0.7 * 0.5**0.5)],
+    ),
     "link_capacity_sweep": (
         "run_id = 1",
         "link_mw congested_hours eens_mwh traded_mwh saving_eur",
@@ -323,3 +330,36 @@ def test_pinned_fleets_are_written_ready_for_a_market(spark, data_dir, tmp_path)
     ]
     curve = market.supply_curves(pinned.where(IS_ACTIVE), keys=["source_run_id"])
     assert rows_of(curve, "merit_rank", "carrier") == [(1, "wind"), (2, "gas"), (3, "load_shedding")]
+
+
+def test_a_link_that_is_full_runs_against_the_prices_or_lacks_a_price(spark, tmp_path):
+    """Over ten years it earns 20 x 30 EUR in the first hour and loses 5 x 30 EUR in the second."""
+    data_dir = write_folder(
+        tmp_path,
+        model_runs=[systems.run(1, "AB", [LINK])],
+        hourly_flows=systems.flows(1, LINK, [20, -5, -20, None]) + systems.flows(1, systems.link("A", "X", 9), [9]),
+        hourly_prices=systems.prices(1, "A", [10, 10, None, 10]) + systems.prices(1, "B", [40] * 4),
+    )
+    assert rows_of(congestion_rents(spark, data_dir)) == [(1, "A-B", 2030, 2, 4500, 1, 2)]
+
+
+def test_a_forced_run_is_comparable_only_if_nothing_else_differs(spark, tmp_path):
+    def forced(run_id: int, buses: str, links: list, **fields) -> dict:
+        lineage = {"kind": "forced", "base_run_id": 1, "forced": {"asset": WIND, "extra_mw": 20}}
+        return systems.run(run_id, buses, links, **lineage | fields)
+
+    same, weights = {WIND: [60, 50], GAS_B: [10, 10]}, [{"period": 2030, "weight": None}]
+    runs = [
+        results(systems.run(1, "AB", [LINK]), 100, same, {}, [20, 20]),
+        results(forced(2, "BA", [LINK]), 120, {WIND: [50, 50.005], GAS_B: [20, 10]}, {}, [10, 20]),
+        results(forced(3, "AB", [LINK]), 119, same, {}, [20, 20]),
+        results(forced(4, "AB", [], period_weights=weights), 120, {WIND: [40, 31, 9]}, {}, []),
+        results(forced(5, "AB", [LINK], base_run_id=99), 120, same, {}, []),
+    ]
+    data_dir = write_folder(tmp_path, **{name: [row for run in runs for row in run[name]] for name in runs[0]})
+    assert rows_of(forced_pair_audit(spark, data_dir)) == [
+        (2, 1, [], 0, 20, 0, 0, True),
+        (3, 1, [], 0, 19, 0, 0, False),
+        (4, 1, ["interconnectors", "period_weights"], 2, 20, 3, 1, False),
+        (5, None, None, None, None, None, None, False),
+    ]
