@@ -88,6 +88,20 @@ def forced_pairs(runs: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
+def stored_pairs(runs: DataFrame) -> DataFrame:
+    """Each forced run of a store with its `parent_run_id`: the run now in its `base_folder`, or else its base run."""
+    by_folder = runs.selectExpr("folder AS base_folder", "struct(run_id, folder) AS in_folder")
+    by_id = runs.selectExpr("run_id AS base_run_id", "struct(run_id, folder) AS recorded")
+    return (
+        runs.where("kind = 'forced'")
+        .transform(salted_join, by_folder, ["base_folder"], spread_by=["run_id"], how="left")
+        .transform(salted_join, by_id, ["base_run_id"], spread_by=["run_id"], how="left")
+        .withColumn("parent", F.coalesce("in_folder", "recorded"))
+        .where("parent IS NOT NULL")
+        .selectExpr("run_id", "folder", "origin", "parent.run_id AS parent_run_id", "parent.folder AS base_folder")
+    )
+
+
 def members(pairs: DataFrame) -> DataFrame:
     """The `run_id` of both runs of each pair."""
     return pairs.selectExpr("explode(array(run_id, parent_run_id)) AS run_id")
