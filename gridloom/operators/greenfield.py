@@ -1,36 +1,39 @@
 """Sizing the plants of one bus and period from nothing, to within a proven gap of the least cost.
 
 Once wind and solar are sized, the screening curve sizes every plant that is dearer to run, exactly. So only wind,
-solar and any plant that runs before them are *searched*, by branch and bound over boxes of sizes. Each pass joins
-the open boxes of all series to their hours and aggregates the cost and its slopes at each box's centre. Cost is
-convex, so that plane bounds it from below everywhere. Boxes that might still beat the best cost by more than
-the gap are split for the next pass, and the search ends when there are none.
+solar and any plant that runs before them are *searched*. Their cost is convex, and the hourly prices at any sizes give
+a plane that bounds it from below. Each plane cuts down an ellipsoid around all sizes that might still beat the best
+cost by more than the gap, and the search ends when nothing is left. The ellipsoid stands in for all earlier planes,
+so nothing piles up, and the steps grow only with the square of the number of searched plants.
+
+Hours are partitioned by series once. The search, the screening curve and the final costing all run where they lie.
 """
 
-from functools import partial
+import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.conventions import HOURS_PER_YEAR, IS_SHEDDING, SERIES
 from gridloom.errors import InputError
-from gridloom.functions import array_total, formulas, named
-from gridloom.functions.windows import earlier, whole
+from gridloom.functions import formulas, named
+from gridloom.functions.windows import earlier
 from gridloom.operators import market
+from gridloom.operators.market import WEATHER
 from gridloom.operators.sizing import menus, split_residual
 from gridloom.operators.skew import spread
+from gridloom.tasks import ship_module
 from gridloom.workspace import cached, materialize
 
+ship_module(__name__)
+
 COST_GAP = 0.005
 
-_BOX = (*SERIES, "box")
-_PLANE = "struct(cost, paid, slopes)"
-_FACTORS = {"firm": "1", "wind": "wind_cf", "solar": "solar_cf"}
-_PARTS_PER_SPLIT = 3
-# A box is split once per axis and pass, but at least and at most this often.
-_SPLITS = (2, 4)
-# Besides its own plane, a box is held against those of this many of the cheapest points found so far.
-_SHARED_PLANES = 12
+# Gives the annual cost at some sizes of the searched plants, and its slope along each.
+_Plane = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def least_cost_sizes(hours: DataFrame, at_bus: DataFrame, gap: float = COST_GAP) -> DataFrame:
@@ -42,8 +45,8 @@ def least_cost_sizes(hours: DataFrame, at_bus: DataFrame, gap: float = COST_GAP)
     if gap <= 0:
         raise InputError("the gap must be positive")
     options = materialize(_options(at_bus))
-    with cached(hours):
-        best = _search(hours, options, gap)
+    with cached(spread(hours, *SERIES)) as hours:
+        best = materialize(_search(hours, options, gap))
         searched = options.join(best, list(SERIES)).withColumns(formulas(p_nom_opt_mw="coalesce(get(sizes, axis), 0)"))
         screened = split_residual(hours, market.supply_totals(searched), menus(options.where("screened")))
         size = formulas(p_nom_opt_mw="if(screened, size_mw, p_nom_opt_mw)")
@@ -84,110 +87,70 @@ def _options(at_bus: DataFrame) -> DataFrame:
 
 
 def _search(hours: DataFrame, options: DataFrame, gap: float) -> DataFrame:
-    """The best `sizes` of each series, as a list by axis."""
-    axis = "CASE WHEN axis IS NOT NULL THEN struct(axis, kind, capital_cost, marginal_cost) END"
-    axes = options.groupBy(*SERIES).agg(*named(axes=f"sort_array(collect_list({axis}))"))
-    terms = materialize(axes.join(menus(options.where("screened")), list(SERIES)))
-    longest = terms.selectExpr("greatest(max(size(axes)), 1)", "greatest(max(size(options)), 2)")
-    most_axes, most_options = longest.first()
-    evaluate = partial(_evaluate, hours=hours, terms=terms, most_axes=most_axes, most_options=most_options)
-
-    # Building nothing comes first. No plant can be worth more capital than that costs in all.
-    nothing = terms.selectExpr(*SERIES, "axes", "array_repeat(0D, size(axes)) AS sizes")
-    everything = formulas(low="sizes", high="transform(axes, axis -> cost / axis.capital_cost)")
-    tried = latest = materialize(evaluate(nothing).withColumns(everything))
-    while not (boxes := materialize(_open_boxes(latest, tried, gap, most_axes))).isEmpty():
-        latest = materialize(evaluate(boxes))
-        tried = tried.unionByName(latest)
-    return materialize(tried.groupBy(*SERIES).agg(*named(sizes="min(struct(cost, sizes)).sizes")))
-
-
-def _evaluate(boxes: DataFrame, hours: DataFrame, terms: DataFrame, most_axes: int, most_options: int) -> DataFrame:
-    """Add the annual `cost` at each box's `sizes`, and its `slopes`, both from the hourly prices that they bring.
+    """The best `sizes` of each series, as a list by axis. The calendar bounds the hours that one row holds."""
 
-    An hour that the searched plants cover pays for the last one needed. The hour with the n-th largest residual
-    load pays what it costs to run a band of the screening curve for n hours instead of n - 1.
-    """
-    boxes, axes = boxes.withColumn("box", F.xxhash64("sizes")), range(most_axes)
+    @F.arrow_udf("array<double>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([_best_sizes(*_cost_plane(series), gap) for series in batch], pa.list_(pa.float64()))
 
-    def up_to(axis: int, kind: str) -> str:
-        of_kind = f"zip_with(axes, sizes, (axis, mw) -> if(axis.kind = '{kind}', mw, 0))"
-        return array_total(f"slice({of_kind}, 1, {axis + 1})")
+    axes = "collect_list(CASE WHEN axis IS NOT NULL THEN struct(axis, kind, capital_cost, marginal_cost) END)"
+    screened = "collect_list(CASE WHEN screened THEN struct(capital_cost, marginal_cost) END)"
+    plants = options.groupBy(*SERIES).agg(*named(axes=f"sort_array({axes})", screened=screened))
+    years = hours.groupBy(*SERIES).agg(*named(hours=f"sort_array(collect_list(struct({', '.join(WEATHER)})))"))
+    sizes = search(F.struct("hours", "axes", "screened"))
+    return market.with_fleet(years, plants).select(*SERIES, sizes.alias("sizes"))
 
-    def band_cost(band_hours: str) -> str:
-        each = (
-            f"{option}.capital_cost * all_hours / {HOURS_PER_YEAR} + {band_hours} * {option}.marginal_cost"
-            for option in (f"get(options, {n})" for n in range(most_options))
-        )
-        return f"least({', '.join(each)})"
-
-    def rent(axis: int) -> str:
-        factor = " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in _FACTORS.items())
-        margin = f"greatest(price - get(axes, {axis}).marginal_cost, 0)"
-        return f"{HOURS_PER_YEAR} * avg(CASE get(axes, {axis}).kind {factor} END * {margin})"
-
-    stacked = named(**{f"{kind}_mw{axis}": up_to(axis, kind) for axis in axes for kind in _FACTORS})
-    covering = " ".join(f"WHEN demand_mw <= {market.offered(str(axis))} THEN {axis}" for axis in axes)
-    falling = Window.partitionBy(*_BOX).orderBy(F.desc("residual_mw"))
-    price = f"coalesce(get(axes, last_needed).marginal_cost, {band_cost('rank')} - {band_cost('(rank - 1)')})"
-    valued = (
-        market.with_fleet(hours, boxes.select(*_BOX, *stacked))
-        .selectExpr(
-            *_BOX,
-            *market.WEATHER,
-            f"CASE {covering} END AS last_needed",
-            f"demand_mw - {market.offered(str(axes[-1]))} AS residual_mw",
-        )
-        .withColumns({"rank": F.row_number().over(falling), "all_hours": F.count("*").over(whole(falling))})
-        .transform(market.with_fleet, terms)
-        .withColumns(formulas(price=price))
-        .groupBy(*_BOX)
-        .agg(*named(paid=f"{HOURS_PER_YEAR} * avg(price * demand_mw)", rents=f"array({', '.join(map(rent, axes))})"))
-    )
-    return (
-        boxes.join(valued, list(_BOX))
-        .withColumns(formulas(slopes="transform(axes, (axis, n) -> axis.capital_cost - rents[n])"))
-        .withColumns(formulas(cost=f"paid + {array_total('zip_with(slopes, sizes, (slope, mw) -> slope * mw)')}"))
-    )
 
+def _cost_plane(series: pa.StructScalar) -> tuple[_Plane, np.ndarray]:
+    """A series' cost as a function of the searched sizes, and those plants' capital costs.
 
-def _open_boxes(latest: DataFrame, tried: DataFrame, gap: float, most_axes: int) -> DataFrame:
-    """The parts of the latest boxes in which no plane rules out a cost that beats the best by more than the gap."""
-    cheapest = f"slice(sort_array(collect_list({_PLANE})), 1, {_SHARED_PLANES})"
-    target = f"planes[0].cost - abs(planes[0].cost) * {gap / (1 + gap)}D"
-    shared = tried.groupBy(*SERIES).agg(*named(planes=cheapest))
-    boxes = spread(market.with_fleet(latest, shared), *_BOX)
-    boxes = _trimmed(boxes.withColumns(formulas(own_plane=_PLANE, target=target)))
-    fewest, most = _SPLITS
-    for split in range(min(max(most_axes, fewest), most)):
-        parts = f"if({split} < greatest(size(axes), {fewest}), {_PARTS_PER_SPLIT}, 1)"
-        capital = "transform(axes, (axis, n) -> struct(axis.capital_cost * (high[n] - low[n]) AS eur, n AS n))"
-        cut = "low[n] + (high[n] - low[n]) / parts *"
-        boxes = _trimmed(
-            boxes.withColumns(formulas(widest=f"array_max({capital}).n", parts=parts))
-            .withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
-            .withColumns(
-                formulas(
-                    low=f"transform(low, (mw, n) -> if(n = widest, {cut} (part - 1), mw))",
-                    high=f"transform(high, (mw, n) -> if(n = widest, {cut} part, mw))",
-                )
-            )
-        )
-    centres = "zip_with(low, high, (least_mw, most_mw) -> (least_mw + most_mw) / 2) AS sizes"
-    return boxes.selectExpr(*SERIES, "axes", "low", "high", centres)
-
-
-def _trimmed(boxes: DataFrame) -> DataFrame:
-    """Shrink each box around where each plane in turn is below the target, and drop it if that is nowhere."""
-    lowest = array_total("transform(plane.slopes, (slope, n) -> least(slope * box.low[n], slope * box.high[n]))")
-    low = "if(slope < 0, greatest(box.low[n], box.high[n] + slack / slope), box.low[n])"
-    high = "if(slope > 0, least(box.high[n], box.low[n] + slack / slope), box.high[n])"
-    shrunk = f"""transform(array(target - plane.paid - {lowest}), slack -> CASE WHEN box IS NOT NULL AND slack > 0 THEN
-        struct(transform(plane.slopes, (slope, n) -> {low}) AS low,
-               transform(plane.slopes, (slope, n) -> {high}) AS high)
-    END)[0]"""
-    left = f"aggregate(array_prepend(planes, own_plane), struct(low, high), (box, plane) -> {shrunk})"
-    return boxes.selectExpr(*SERIES, "axes", "planes", "own_plane", "target", f"inline(array_compact(array({left})))")
+    An hour that the searched plants cover pays for the last one needed. The hour with the n-th largest residual
+    load pays what it costs to run a band of the screening curve for n hours instead of n - 1.
+    """
+    demand, wind, solar = (column.to_numpy() for column in series["hours"].values.flatten())
+    axes, to_year = series["axes"].as_py(), HOURS_PER_YEAR / len(demand)
+    by_kind = {"firm": np.ones_like(demand), "wind": wind, "solar": solar}
+    factors = np.array([by_kind[axis["kind"]] for axis in axes])
+    capital, running = (np.array([axis[cost] for axis in axes]) for cost in ("capital_cost", "marginal_cost"))
+    band_hours = np.arange(len(demand) + 1)
+    bands = [it["capital_cost"] / to_year + it["marginal_cost"] * band_hours for it in series["screened"].as_py()]
+    band_prices = np.diff(np.min(bands, axis=0))
+
+    def plane(sizes: np.ndarray) -> tuple[float, np.ndarray]:
+        surplus = np.cumsum(sizes[:, None] * factors, axis=0) - demand
+        short = np.flatnonzero(surplus[-1] < 0)
+        price = running[(surplus[:-1] < 0).sum(axis=0)]
+        price[short[np.argsort(surplus[-1, short])]] = band_prices[: len(short)]
+        slopes = capital - to_year * (factors * np.maximum(price - running[:, None], 0)).sum(axis=1)
+        return to_year * price @ demand + slopes @ sizes, slopes
+
+    return plane, capital
+
+
+def _best_sizes(plane: _Plane, capital: np.ndarray, gap: float) -> np.ndarray:
+    """Building nothing comes first. No plant can be worth more capital than that costs in all."""
+    axes, best = len(capital), np.zeros_like(capital)
+    least = plane(best)[0] if axes else 0
+    centre = least / capital / 2
+    shape = np.diag(centre * math.sqrt(axes))
+    while least > 0:
+        sizes = np.maximum(centre, 0)
+        cost, slopes = plane(sizes)
+        if cost < least:
+            best, least = sizes, cost
+        # Better sizes lie below the plane's target and above zero. The deepest of those cuts is taken.
+        normals = np.vstack([slopes @ shape, -shape])
+        excess = np.append(cost + slopes @ (centre - sizes) - least / (1 + gap), -centre)
+        reach = np.linalg.norm(normals, axis=1)
+        if not (excess < reach).all():
+            break
+        cut = np.argmax(excess / reach)
+        depth, direction = excess[cut] / reach[cut], normals[cut] / reach[cut]
+        along, across = axes * (1 - depth) / (axes + 1), axes * math.sqrt((1 - depth**2) / max(axes**2 - 1, 1))
+        centre = centre - shape @ direction * (1 - along)
+        shape = across * shape + (along - across) * np.outer(shape @ direction, direction)
+    return best
 
 
 def _with_annual_cost(hours: DataFrame, sized: DataFrame) -> DataFrame:
