@@ -15,7 +15,7 @@ from gridloom.functions import formulas, named
 from gridloom.functions.clock import minute_text
 from gridloom.operators import assets, reports, weeks
 from gridloom.operators.balance import bus_balance, system_balance
-from gridloom.operators.skew import broadcast_if_small
+from gridloom.operators.stacking import stack
 
 SUMMARY = {
     "peak_demand_mw": "bround(peak_demand_mw, 3)",
@@ -73,7 +73,8 @@ def period_reports(balance: DataFrame, all_hours: bool = False) -> DataFrame:
 def run_documents(runs: DataFrame, capacities: DataFrame, periods: DataFrame, reported: DataFrame) -> DataFrame:
     """One row per run: its `metadata` and its `views`, each with capacities and the `period_reports`.
 
-    `periods` lists the dispatched periods of each run.
+    `periods` lists the dispatched periods of each run. A period's record is finished where its hours were gathered.
+    It then moves once, to its run, where only the names of the records are sorted.
     """
 
     def by_view(rows: DataFrame) -> DataFrame:
@@ -81,16 +82,29 @@ def run_documents(runs: DataFrame, capacities: DataFrame, periods: DataFrame, re
 
     viewed = by_view(capacities)
     built = assets.built_capacity(viewed).withColumnRenamed("view", "bus")
+    names = runs.selectExpr("run_id", "'system' AS bus").union(_regional_buses(runs).selectExpr("run_id", _REGION_VIEW))
     views = (
-        _nested(_period_sections(runs, viewed, periods, reported), _VIEW, "periods")
-        .join(_nested(built, _VIEW, "built_capacity"), _VIEW, "left")
+        names.join(_nested(built, _VIEW, "built_capacity"), _VIEW, "left")
         .join(_nested(by_view(assets.unit_capex(capacities)).drop("view"), _VIEW, "capex"), _VIEW, "left")
         .join(viewed.where(IS_GAS).groupBy(*_VIEW).agg(*named(dearest_gas="max(marginal_cost)")), _VIEW, "left")
-        .withColumnRenamed("bus", "view")
     )
     details = ", ".join(name for name in schemas.MODEL_RUNS if name not in ("run_id", *SCENARIO_YEAR))
-    described = runs.selectExpr("run_id", *SCENARIO_YEAR, f"struct({details}) AS metadata")
-    return broadcast_if_small(described).join(_nested(views, ["run_id"], "views"), "run_id")
+    fragments = stack(
+        _period_records(runs, viewed, periods, names, reported),
+        views.selectExpr("run_id", "struct(bus AS name, built_capacity, capex, dearest_gas) AS view"),
+        runs.selectExpr("run_id", f"struct({', '.join(SCENARIO_YEAR)}, struct({details}) AS metadata) AS head"),
+    )
+    places = "sort_array(transform(periods, (it, place) -> struct(it.view, it.record.period, place)))"
+    of_view = f"transform(filter({places}, it -> it.view = view.name), it -> periods[it.place].record)"
+    whole_view = f"struct(view.name AS view, {of_view} AS periods, view.built_capacity, view.capex, view.dearest_gas)"
+    reported_views = "filter(sort_array(views), view -> array_contains(periods.view, view.name))"
+    return (
+        fragments.repartition("run_id")
+        .groupBy("run_id")
+        .agg(*named(head="first(head, true)", views="collect_list(view)", periods="collect_list(period)"))
+        .where("size(periods) > 0")
+        .selectExpr("run_id", "head.*", f"transform({reported_views}, view -> {whole_view}) AS views")
+    )
 
 
 def summaries(documents: DataFrame) -> DataFrame:
@@ -102,16 +116,29 @@ def summaries(documents: DataFrame) -> DataFrame:
     )
 
 
-def _period_sections(runs: DataFrame, viewed: DataFrame, periods: DataFrame, reported: DataFrame) -> DataFrame:
-    links = reports.link_capacities(runs).withColumns(formulas(bus=_REGION_VIEW))
-    totals = reports.with_lost_load_value(reports.with_utilisation(reported, links), viewed)
-    sections = named(
-        summary=f"struct({', '.join(f'{value} AS {name}' for name, value in SUMMARY.items())})",
-        security=f"struct({', '.join((*reports.ADEQUACY, *reports.SCARCITY, *reports.TRADE))})",
+def _period_records(
+    runs: DataFrame, viewed: DataFrame, periods: DataFrame, views: DataFrame, reported: DataFrame
+) -> DataFrame:
+    """All that a period needs from other tables is keyed by series first, so that it travels to the hourly arrays."""
+    context = (
+        views.join(reports.link_capacities(runs).withColumns(formulas(bus=_REGION_VIEW)), _VIEW, "left")
+        .join(reports.lost_load_values(viewed), _VIEW, "left")
+        .join(periods, "run_id")
+        .join(_nested(assets.active_capacity(periods, viewed), SERIES, "active_capacity"), list(SERIES), "left")
+    )
+    derived = formulas(
+        link_mw="coalesce(link_mw, 0)", utilisation_pct=reports.UTILISATION_PCT, voll_meur=reports.VOLL_MEUR
+    )
+    sections = (
+        f"struct({', '.join(f'{value} AS {name}' for name, value in SUMMARY.items())}) AS summary",
+        f"struct({', '.join((*reports.ADEQUACY, *reports.SCARCITY, *reports.TRADE))}) AS security",
+        *("capture", "shares", "duration_curve", "weeks", "week_hours", "active_capacity"),
+    )
+    return (
+        reported.join(context.hint("merge"), list(SERIES), "left")
+        .withColumns(derived)
+        .selectExpr("run_id", f"struct(bus AS view, struct(period, {', '.join(sections)}) AS record) AS period")
     )
-    active = _nested(assets.active_capacity(periods, viewed), SERIES, "active_capacity")
-    charted = ("capture", "shares", "duration_curve", "weeks", "week_hours")
-    return totals.select(*SERIES, *sections, *charted).join(active, list(SERIES), "left")
 
 
 def _week(preset: str) -> str:

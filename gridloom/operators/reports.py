@@ -18,6 +18,9 @@ _EARNERS = tuple(carrier for carrier in CARRIERS if carrier != "load_shedding")
 _SHED = "greatest(load_shedding, 0)"
 _SHEDS = f"load_shedding > {DUST_MW}"
 
+UTILISATION_PCT = "coalesce(try_divide(100 * traded_mwh, link_mw * hours), 0)"
+VOLL_MEUR = "eens_mwh * coalesce(voll, 0) / 1e6"
+
 
 def series_totals(balance: DataFrame, **more: str) -> DataFrame:
     """One row per series of an hourly balance, with any `more` aggregates that the caller wants from the same pass.
@@ -59,15 +62,19 @@ def with_utilisation(totals: DataFrame, links: DataFrame) -> DataFrame:
     return (
         totals.join(links, ["run_id", "bus"], "left")
         .fillna({"link_mw": 0.0})
-        .withColumns(formulas(utilisation_pct="coalesce(try_divide(100 * traded_mwh, link_mw * hours), 0)"))
+        .withColumns(formulas(utilisation_pct=UTILISATION_PCT))
     )
 
 
+def lost_load_values(capacities: DataFrame) -> DataFrame:
+    """The `voll` of each bus of each run, which is the cost of its first shedding asset by name."""
+    return capacities.where(IS_SHEDDING).groupBy("run_id", "bus").agg(*named(voll="min_by(marginal_cost, asset)"))
+
+
 def with_lost_load_value(totals: DataFrame, capacities: DataFrame) -> DataFrame:
-    """Add the `voll` of the bus's first shedding asset by name, and what the unserved energy costs at that price."""
-    volls = capacities.where(IS_SHEDDING).groupBy("run_id", "bus").agg(*named(voll="min_by(marginal_cost, asset)"))
-    worth = formulas(voll_meur="eens_mwh * coalesce(voll, 0) / 1e6")
-    return totals.join(volls, ["run_id", "bus"], "left").withColumns(worth)
+    """Add the bus's `voll`, and what the unserved energy costs at that price."""
+    volls = lost_load_values(capacities)
+    return totals.join(volls, ["run_id", "bus"], "left").withColumns(formulas(voll_meur=VOLL_MEUR))
 
 
 def _capture() -> str:

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import nullcontext
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom import workspace
-from gridloom.operators import skew
+from gridloom.operators import profiles, skew
 from gridloom.plans.compare import ensembles, welfare
 from gridloom.plans.ingest import deliveries
-from gridloom.plans.market import clearing
+from gridloom.plans.market import clearing, sizing
 from gridloom.plans.prepare import inputs
+from gridloom.plans.publish import results
 from gridloom.plans.reports import hourly, periods
+from gridloom.sources.tables import Tables
 from tests import systems
 from tests.support import executed_plans, rows_of, settings, without_broadcasts, write_folder
 
@@ -105,10 +108,10 @@ def test_reports_shuffle_hourly_rows_once_and_read_only_what_they_need(spark, sm
 
 
 @pytest.mark.parametrize("job", [clearing.merit_order_dispatch, clearing.clearing_prices, clearing.link_capacity_sweep])
-def test_markets_clear_where_their_zones_are_summed(spark, small_dir, cluster_like, capsys, job):
+def test_markets_clear_where_their_hours_are_dealt(spark, small_dir, cluster_like, capsys, job):
     plan = plan_of(job(spark, small_dir), capsys)
-    after_summing = plan[: plan.index("partial_sum(demand_mw")]
-    assert "Exchange" not in after_summing
+    after_fanning_out = plan[: plan.index("Join [zone_set")]
+    assert after_fanning_out.count("Exchange") == 1 and "Join" not in after_fanning_out.partition("Exchange")[2]
     assert "source_file" not in plan
 
 
@@ -119,10 +122,11 @@ def test_the_largest_table_is_scanned_once(spark, small_dir, cluster_like, capsy
 
 
 @pytest.mark.parametrize("job", [deliveries.capacity_factor_ingest, deliveries.demand_ingest])
-def test_an_ingest_writes_its_hours_once(spark, awkward_dir, job):
+def test_an_ingest_parses_and_writes_its_hours_once(spark, awkward_dir, job):
     with executed_plans(spark) as plans:
         job(spark, awkward_dir)
     assert len(re.findall(r"InsertIntoHadoopFsRelationCommand .*\btimestep\b", "".join(plans))) == 1
+    assert "".join(plans).count("Generate inline(years") == 1
 
 
 @pytest.mark.parametrize("broadcasts", [True, False])
@@ -141,6 +145,71 @@ def test_bus_inputs_are_the_same_on_both_join_paths_and_are_shuffled_once(spark,
     assert write.partition("Join")[0].count("Exchange") == 1
 
 
+def rows_summed(result: DataFrame) -> int:
+    """How many rows leave the partial sums of demand when the result is computed."""
+    result.collect()
+    pending, rows = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+        if "partial_sum(demand_mw" in step.simpleString(99):
+            rows += step.metrics().apply("numOutputRows").value()
+    return rows
+
+
+@pytest.mark.parametrize("cases", [2, 300])
+def test_a_set_of_zones_is_summed_once_however_many_cases_share_it(spark, tmp_path, cases):
+    demand = systems.demand("A", [1] * 9) + systems.demand("B", [2])
+    tables = Tables(spark, write_folder(tmp_path, demand_profiles=demand))
+    buses = spark.range(cases).selectExpr(
+        "id",
+        "if(id % 2 = 0, array('A', 'B'), array('B', 'A', 'B')) AS demand_zones",
+        *("'A' AS capacity_factor_zone", "2030 AS period", "2009S AS weather_year"),
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}):
+        hours = profiles.bus_inputs(buses, tables.demand, tables.factors, ["id"])
+        assert rows_summed(hours) == 9
+    assert rows_of(hours, "demand_mw") == [(1,)] * 8 * cases + [(3,)] * cases
+
+
+def steps_above(plan: str, marker: str) -> list[list[str]]:
+    """For each step of a plan that has the marker, the steps that its rows then pass."""
+    found, path = [], []
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+-]*", line).end()
+        path = [step for step in path if step[0] < depth]
+        if marker in line:
+            found.append([text for _, text in path])
+        path.append((depth, line))
+    return found
+
+
+def test_the_sizing_search_is_one_pass_over_hours_that_do_not_move(spark, awkward_dir, cluster_like):
+    with executed_plans(spark) as plans:
+        sizing.single_bus_expansion(spark, awkward_dir)
+    paths = [path for plan in plans for path in steps_above(plan, "InMemoryTableScan")]
+    assert len(paths) == 3
+    for path in paths:
+        assert "Exchange" not in "".join(path).rpartition("Aggregate")[2]
+
+
+def test_the_hourly_arrays_of_a_report_cross_one_shuffle(spark, awkward_dir, cluster_like):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "999"}), executed_plans(spark) as plans:
+        results.dashboard_report_export(spark, awkward_dir)
+    (path,) = (path for plan in plans for path in steps_above(plan, "partial_collect_list(struct(col1, isnull(price"))
+    assert sum("Exchange" in step for step in path) == 1
+
+
+def test_scratch_tables_can_be_released_before_the_end(spark):
+    kept = workspace.materialize(spark.range(1))
+    with workspace.Scratch() as scratch:
+        made = workspace.materialize_all(spark.range(2), spark.range(3))
+    files = [Path(file.removeprefix("file:")) for table in made for file in table.inputFiles()]
+    assert files and all(file.exists() for file in files)
+    scratch.release()
+    assert not any(file.exists() for file in files) and kept.count() == 1
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark):
     (file,) = workspace.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert workspace.shared_root(spark).removeprefix("file:") in file
