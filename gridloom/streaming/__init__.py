@@ -2,4 +2,7 @@
 
 Timesteps lie in historical weather years and runs arrive whole, so event time says nothing about what is still
 to come. No job sets a watermark, and no row is dropped for being late.
+
+Every batch adds a version to a job's tables, and readers look through them all. With `compact_every`, a job rewrites
+a table once it has gained that many, so that a late batch opens no more files than an early one.
 """

@@ -12,8 +12,8 @@ from gridloom.conventions import ZONE_YEAR
 from gridloom.functions import named, total
 from gridloom.operators.profiles import DEMAND, FACTORS, current_rows
 from gridloom.sources.keyed_table import KeyedTable
-from gridloom.sources.tables import Tables, profile_store
-from gridloom.streaming.runner import run_stream
+from gridloom.sources.tables import PROFILE_BUCKETS, Tables, profile_store
+from gridloom.streaming.runner import compacting, run_stream
 from gridloom.workspace import output_or_new
 
 DAILY_DEMAND = {
@@ -35,6 +35,7 @@ def stream_profile_upsert(
     output: str | None = None,
     files_per_batch: int | None = None,
     poll_every: str | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Follow arriving wind and solar loads, holding the one row that counts for each hour, and return that store."""
     store = profile_store(spark, output_or_new(spark, output, "profiles"), FACTORS.table)
@@ -42,7 +43,8 @@ def stream_profile_upsert(
     def upsert(loads: DataFrame, _batch_id: int) -> None:
         store.merge(loads, partial(current_rows, kind=FACTORS))
 
-    run_stream(Tables(spark, data_dir).stream(FACTORS.table, files_per_batch), upsert, store.root, poll_every)
+    step = compacting(upsert, [store], compact_every)
+    run_stream(Tables(spark, data_dir).stream(FACTORS.table, files_per_batch), step, store.root, poll_every)
     return store.read()
 
 
@@ -52,6 +54,7 @@ def stream_daily_demand(
     output: str | None = None,
     files_per_batch: int | None = None,
     poll_every: str | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Follow arriving demand loads, holding each series' energy and peak per day, and return those days.
 
@@ -59,13 +62,14 @@ def stream_daily_demand(
     the current hours of the series that a batch touched.
     """
     output = output_or_new(spark, output, "daily_demand")
-    hourly = KeyedTable(spark, f"{output}/current_hours", DEMAND.schema, ZONE_YEAR)
+    hourly = KeyedTable(spark, f"{output}/current_hours", DEMAND.schema, ZONE_YEAR, buckets=PROFILE_BUCKETS)
     daily = KeyedTable(spark, f"{output}/days", DAILY_DEMAND, ZONE_YEAR)
 
     def upsert(loads: DataFrame, _batch_id: int) -> None:
         daily.upsert(daily_demand(hourly.merge(loads, partial(current_rows, kind=DEMAND))))
 
-    run_stream(Tables(spark, data_dir).stream(DEMAND.table, files_per_batch), upsert, daily.root, poll_every)
+    step = compacting(upsert, [hourly, daily], compact_every)
+    run_stream(Tables(spark, data_dir).stream(DEMAND.table, files_per_batch), step, daily.root, poll_every)
     return daily.read()
 
 

@@ -13,7 +13,7 @@ from gridloom.operators.skew import broadcast_if_small
 from gridloom.operators.stacking import stack
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import Tables
-from gridloom.streaming.runner import Results, follow_store, run_stream
+from gridloom.streaming.runner import Results, compacting, follow_store, run_stream
 from gridloom.workspace import cached, output_or_new
 
 _PER_CARRIER = (*RUN_PERIOD, "carrier")
@@ -30,6 +30,7 @@ def stream_carrier_revenue(
     output: str | None = None,
     files_per_batch: int | None = None,
     poll_every: str | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Watch what each carrier earns, whichever of an hour's dispatch and price lands first, and return the totals.
 
@@ -38,10 +39,11 @@ def stream_carrier_revenue(
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "carrier_revenue")
     ledger = RevenueLedger(spark, output)
     if tables.store:
-        follow_store(tables.store, ledger.revenue, _revenue_of_whole_runs, files_per_batch, poll_every)
+        follow_store(tables.store, ledger.revenue, _revenue_of_whole_runs, files_per_batch, poll_every, compact_every)
     else:
         arrivals = stack(*_dispatch_and_prices(lambda name: tables.stream(name, files_per_batch)))
-        run_stream(arrivals, ledger.apply_batch, output, poll_every)
+        step = compacting(ledger.apply_batch, [ledger.prices, ledger.waiting, ledger.revenue], compact_every)
+        run_stream(arrivals, step, output, poll_every)
     return ledger.revenue.read()
 
 

@@ -1,27 +1,34 @@
 """Running a stream into tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.keyed_table import KeyedTable
+from gridloom.workspace import Scratch
 
 # Gives a result table by its name.
 Results = Callable[[str], DataFrame]
+# Applies the rows of a batch, given with the batch's id.
+BatchStep = Callable[[DataFrame, int], None]
 
 
-def run_stream(
-    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output: str, poll_every: str | None = None
-) -> None:
+def run_stream(stream: DataFrame, apply_batch: BatchStep, output: str, poll_every: str | None = None) -> None:
     """Feed each batch to `apply_batch`, going on from the checkpoint under `output` if there is one.
 
     By default the stream catches up with the files that have arrived and stops. With `poll_every`, such as
     "1 minute", it keeps running. After a stop, Spark replays the last batch with the same id and rows, so
-    `apply_batch` must either be repeatable or skip the ids that it has applied.
+    `apply_batch` must either be repeatable or skip the ids that it has applied. Its scratch tables last for one batch.
     """
-    writer = stream.writeStream.foreachBatch(apply_batch).outputMode("update")
+
+    def apply_and_release(batch: DataFrame, batch_id: int) -> None:
+        with Scratch() as scratch:
+            apply_batch(batch, batch_id)
+        scratch.release()
+
+    writer = stream.writeStream.foreachBatch(apply_and_release).outputMode("update")
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
     try:
@@ -30,12 +37,25 @@ def run_stream(
         query.stop()
 
 
+def compacting(apply_batch: BatchStep, tables: Sequence[KeyedTable], every: int | None) -> BatchStep:
+    """The same step, after which each table that has gained `every` versions is compacted, if that is asked for."""
+
+    def apply_and_compact(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id)
+        for table in tables:
+            if table.version_count() > every:
+                table.compact()
+
+    return apply_and_compact if every else apply_batch
+
+
 def follow_store(
     store: BundleStore,
     table: KeyedTable,
     summarize: Callable[[Results], DataFrame],
     commits_per_batch: int | None = None,
     poll_every: str | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Keep `table` equal to `summarize` of a result store, working only on the keys that each publication touches.
 
@@ -47,4 +67,5 @@ def follow_store(
         keys = table.keys_of(store.touched_by(commits))
         table.replace(keys, summarize(partial(store.table_of, bundles=keys)))
 
-    run_stream(store.commits(commits_per_batch), update, f"{table.root}/_publications", poll_every)
+    step = compacting(update, [table], compact_every)
+    run_stream(store.commits(commits_per_batch), step, f"{table.root}/_publications", poll_every)

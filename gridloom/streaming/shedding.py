@@ -13,7 +13,7 @@ from gridloom.functions import named, total
 from gridloom.functions.windows import earlier
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import Tables
-from gridloom.streaming.runner import Results, follow_store, run_stream
+from gridloom.streaming.runner import Results, compacting, follow_store, run_stream
 from gridloom.workspace import output_or_new
 
 BRIDGED_HOURS = 3
@@ -46,6 +46,7 @@ def stream_adequacy_totals(
     output: str | None = None,
     files_per_batch: int | None = None,
     poll_every: str | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Watch a sweep for shortages as its runs land: shedding so far per scenario, weather year and period.
 
@@ -54,11 +55,12 @@ def stream_adequacy_totals(
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "adequacy_totals")
     if tables.store:
         table = KeyedTable(spark, output, _TOTALS, key=SCENARIO_YEAR)
-        follow_store(tables.store, table, _shedding_totals, files_per_batch, poll_every)
+        follow_store(tables.store, table, _shedding_totals, files_per_batch, poll_every, compact_every)
     else:
         table = KeyedTable(spark, output, _TOTALS, key=[*SCENARIO_YEAR, "period"])
         running = _shedding_totals(partial(tables.stream, files_per_batch=files_per_batch))
-        run_stream(running, lambda changed, _: table.upsert(changed), table.root, poll_every)
+        step = compacting(lambda changed, _: table.upsert(changed), [table], compact_every)
+        run_stream(running, step, table.root, poll_every)
     return table.read()
 
 
@@ -68,6 +70,7 @@ def stream_shedding_sessions(
     output: str | None = None,
     files_per_batch: int | None = None,
     poll_every: str | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Watch a sweep for shortage events: shedding hours at most three clock hours apart count as one.
 
@@ -82,9 +85,10 @@ def stream_shedding_sessions(
             events.merge(_as_events(readings), join_events, batch_id)
 
     if tables.store:
-        follow_store(tables.store, events, _events_of_whole_runs, files_per_batch, poll_every)
+        follow_store(tables.store, events, _events_of_whole_runs, files_per_batch, poll_every, compact_every)
     else:
-        run_stream(tables.stream("hourly_dispatch", files_per_batch).where(_IS_SHORT), merge, events.root, poll_every)
+        step = compacting(merge, [events], compact_every)
+        run_stream(tables.stream("hourly_dispatch", files_per_batch).where(_IS_SHORT), step, events.root, poll_every)
     return events.read()
 
 
