@@ -140,14 +140,8 @@ def minimax_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataF
 
 
 def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth embedding and each of its five nearest of the same label, five others that come close.
-
-    Every seventh row is moved to the next of the ten labels, so that the triples show the effect of label noise.
-    """
-    noisy = read_table(spark, data_dir, "embeddings").withColumn(
-        "label", F.expr("if(vec_id % 7 = 0, (label + 1L) % 10, label)")
-    )
-    return hard_negatives.mine(noisy, F.col("vec_id") % 100 == 0)
+    """For every hundredth embedding and each of its five nearest of the same label, five others that come close."""
+    return hard_negatives.mine(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
