@@ -1,8 +1,9 @@
 """Extracting the main text of web pages by removing each site's template.
 
 Menus, notices and other furniture recur across the pages of a host, while articles do not. Element subtrees are
-hashed and counted per host, and the recurring ones are deleted. What varies from page to page, such as adverts and
-reader comments, cannot be found that way, and is then left out by its markup.
+hashed and counted per host, and the recurring ones are deleted. The article is the container with the most text left.
+What varies from page to page, such as adverts and reader comments, cannot be found that way, and is left out by its
+markup.
 """
 
 from dataclasses import dataclass
@@ -15,16 +16,26 @@ from pyspark.sql.types import StructType
 
 from gridloom.functions.columns import formulas, named
 from gridloom.llm.hosts import host_of
-from gridloom.llm.page_tree import LIKE_CONTENT, LIKE_FURNITURE, MARKED_CONTENT, read_page
+from gridloom.llm.page_tree import (
+    LIKE_CONTENT,
+    LIKE_FURNITURE,
+    MARKED_CONTENT,
+    Layout,
+    article_blocks,
+    read_page,
+    without_template,
+)
 from gridloom.llm.texts import map_texts
 from gridloom.operators.skew import salted_join
 from gridloom.workspace import materialize
 
 _TREE = """
-    article long,
-    blocks array<struct<text: string, in_article: boolean>>,
+    story long,
+    blocks array<string>,
+    layout struct<zones: array<int>, weights: array<int>, headline: int>,
     subtrees array<struct<digest: long, first_block: int, end_block: int, likeness: int>>
 """
+_VERDICT = "kept array<boolean>, n_template_blocks int"
 # While no host has more templates than this, pages look them up in a list, which saves shuffling their text.
 _LISTED_TEMPLATES = 2000
 
@@ -51,26 +62,35 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence(), u
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a blank
     line. Without `use_markup`, only the template and what a browser would not show are removed. Null html gives an
-    empty text, and a page without a host has no template. Repeated rows each get their result, and other columns
-    are ignored.
+    empty text, and a page without a host has no template. Of two containers with equal text the first is the
+    article. Repeated rows each get their result, other columns are ignored, and an empty table gives no rows.
     """
     trees = materialize(page_trees(pages).withColumn("row", F.monotonically_increasing_id()))
     templates = materialize(site_templates(trees, recurrence))
-    outside = "NOT exists(doomed, tree -> tree.first_block <= place AND place < tree.end_block)"
+    verdict_type = to_arrow_type(StructType.fromDDL(_VERDICT))
+
+    def judge(layout: dict, recurring: list[dict]) -> tuple[list[bool], int]:
+        stays = without_template(Layout(**layout), [tuple(subtree.values()) for subtree in recurring])
+        return article_blocks(Layout(**layout), stays) if use_markup else stays, stays.count(False)
+
+    @F.arrow_udf(_VERDICT)
+    def judge_pages(layouts: pa.Array, recurring: pa.Array) -> pa.Array:
+        return pa.array(map(judge, layouts.to_pylist(), recurring.to_pylist()), verdict_type)
+
     return (
-        _with_doomed(trees, templates)
-        .withColumns(formulas(kept=f"if(size(doomed) = 0, blocks, filter(blocks, (block, place) -> {outside}))"))
+        _with_recurring(trees, templates)
+        .withColumn("verdict", judge_pages("layout", F.coalesce("recurring", F.array())))
         .selectExpr(
             "page_id",
             "url",
-            rf"array_join(filter(kept, block -> block.in_article OR NOT {use_markup}).text, '\n\n') AS text",
-            "size(blocks) - size(kept) AS n_template_blocks",
+            r"array_join(filter(blocks, (block, place) -> verdict.kept[place]), '\n\n') AS text",
+            "verdict.n_template_blocks",
         )
     )
 
 
 def page_trees(pages: DataFrame) -> DataFrame:
-    """Parse each page once, into its `host`, a hash of its `article`, its `blocks` and its `subtrees`."""
+    """Parse each page once, into its `host`, a hash of its `story`, its `blocks`, their `layout` and its `subtrees`."""
     tree_type = to_arrow_type(StructType.fromDDL(_TREE))
 
     def parse(texts: pa.Array) -> pa.Array:
@@ -81,9 +101,9 @@ def page_trees(pages: DataFrame) -> DataFrame:
 
 
 def site_templates(trees: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """A row per `host` and `digest` of a template, with the highest likeness to content within its `reach`.
+    """A row per `host` and `digest` of a template, with its `n_pages` and the likeness to content in its `reach`.
 
-    Pages with the same article count once, so that a page fetched many times does not become its own template.
+    Pages with the same story count once, so that a page fetched or updated many times is not its own template.
     """
     reach = f"""CASE
         WHEN n_pages >= {recurrence.content_share} * all_pages THEN {MARKED_CONTENT}
@@ -92,32 +112,35 @@ def site_templates(trees: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     END"""
     distinct = (
         trees.where("host IS NOT NULL")
-        .selectExpr("xxhash64(host) AS site", "article", "explode(subtrees.digest) AS digest")
+        .selectExpr("xxhash64(host) AS site", "story", "explode(subtrees.digest) AS digest")
         .groupBy("site", "digest")
-        .agg(*named(n_pages="count(DISTINCT article)"))
+        .agg(*named(n_pages="count(DISTINCT story)"))
         .where(F.col("n_pages") >= recurrence.pages)
     )
-    sizes = trees.groupBy("host").agg(*named(site="xxhash64(host)", all_pages="count(DISTINCT article)"))
+    sizes = trees.groupBy("host").agg(*named(site="xxhash64(host)", all_pages="count(DISTINCT story)"))
     return (
         salted_join(materialize(distinct), materialize(sizes), ["site"], spread_by=["digest"])
         .where(f"n_pages >= {recurrence.share} * all_pages OR n_pages >= {recurrence.pages_on_any_host}")
-        .select("host", "digest", *named(reach=reach))
+        .select("host", "digest", "n_pages", *named(reach=reach))
     )
 
 
-def _with_doomed(trees: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add `doomed`, the page's subtrees that are template. Both plans find the same ones."""
+def _with_recurring(trees: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add `recurring`, the page count and blocks of the page's subtrees that are template. Both plans find the same."""
     if templates.groupBy("host").count().where(F.col("count") > _LISTED_TEMPLATES).isEmpty():
-        likenesses = range(MARKED_CONTENT + 1)
-        lists = ", ".join(f"collect_list(digest) FILTER (WHERE reach >= {likeness})" for likeness in likenesses)
-        listed = materialize(templates.groupBy("host").agg(*named(digests=f"array({lists})")))
-        doomed = formulas(doomed="filter(subtrees, tree -> array_contains(digests[tree.likeness], tree.digest))")
-        return salted_join(trees, listed, ["host"], spread_by=["row"], how="left").withColumns(doomed)
+        listed = templates.groupBy("host").agg(*named(known="collect_list(struct(digest, reach, n_pages))"))
+        listed = materialize(listed.selectExpr("host", "known.digest AS digests", "known"))
+        found = "transform(subtrees, tree -> struct(tree, int(array_position(digests, tree.digest)) - 1 AS at))"
+        recurring = f"""transform(
+            filter({found}, it -> it.tree.likeness <= get(known, it.at).reach),
+            it -> struct(known[it.at].n_pages, it.tree.first_block, it.tree.end_block)
+        )"""
+        return salted_join(trees, listed, ["host"], ["row"], how="left").withColumns(formulas(recurring=recurring))
     subtrees = trees.where("host IS NOT NULL").selectExpr("row", "host", "inline(subtrees)")
     found = (
         salted_join(subtrees, templates, ["host", "digest"], spread_by=["row"])
         .where("likeness <= reach")
         .groupBy("row")
-        .agg(*named(doomed="collect_list(struct(first_block, end_block))"))
+        .agg(*named(recurring="collect_list(struct(n_pages, first_block, end_block))"))
     )
-    return trees.join(found.hint("merge"), "row", "left").withColumns(formulas(doomed="coalesce(doomed, array())"))
+    return trees.join(found.hint("merge"), "row", "left")

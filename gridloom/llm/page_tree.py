@@ -1,9 +1,12 @@
-"""Reading one HTML page as blocks of text and the hashed element subtrees that hold them."""
+"""Reading one HTML page as blocks of text and the hashed subtrees that hold them, and picking out its article."""
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate, compress
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
@@ -15,6 +18,7 @@ ship_module(__name__)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
+_HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("aside button dialog footer form label menu nav select textarea".split())
 _PAGE = frozenset("body html main".split())
 _WRAPPERS = frozenset("article div form section".split())
@@ -34,19 +38,38 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a class, id or role that mark an element as no part of the article.
+# Words in a class, id or role that suggest an element is no part of the article.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related search share sidebar social sponsor sponsored subscribe".split()
 )
+_OUTER_FURNITURE_NAMES = _FURNITURE_NAMES | {"header"}
+# Words that add nothing to such a name. With any other word, as in `related-work`, it is only a hint.
+_FILLER_NAMES = frozenset(
+    "area articles bar block bottom box button buttons container form global item left link links list main page post "
+    "posts primary reader right section signup site slot stories thread top unit user widget wrap wrapper".split()
+)
+# A class that speaks for an element, whatever its other classes say.
+_CONTENT_NAMES = frozenset("article entry hentry post story".split())
+# A heading that, outside the article, opens the readers' comments.
+_COMMENTS = re.compile(r"[\d\s(]*(?:readers?'? )?(?:comments?|comentarios|commentaires|kommentare)[\d\s():]*", re.I)
 # Classes that describe a layout or a topic, such as `has-sidebar`, and not the element itself.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Where a block lies. The article is the blocks of the highest zone that the page has, but never furniture.
+# Where a block lies. The page's articles are numbered on from `_IN_ARTICLE`.
 _IN_FURNITURE, _IN_BODY, _IN_MAIN, _IN_ARTICLE = range(4)
+# The marks of a container count for this factor on its characters, and for this many more.
+_TRUST = {_IN_BODY: (1, 0), _IN_MAIN: (2, 25), _IN_ARTICLE: (3, 100)}
+_HEADLINE_FACTOR = 4
+# A further article is kept, and a hinted element outside any is not furniture, if it has this share of the text.
+_COMPARABLE = 0.25
+# An unmarked block counts as prose from this many characters outside links.
+_SENTENCE = 50
+# The share of an article that template removal must leave: of a marked one's text, and of any other's prose.
+_SPARED_MARKED, _SPARED_UNMARKED = 0.5, 0.2
 
 # How much a subtree looks like content: not at all, as a lone paragraph or a part of `main`, or in a marked article.
 LIKE_FURNITURE, LIKE_CONTENT, MARKED_CONTENT = range(3)
@@ -59,23 +82,90 @@ class _Element:
     unseen: bool = False
     first_block: int = 0
     holds_article: bool = False
+    in_link: bool = False
+    hinted: bool = False
     position: tuple[int, int] | None = None
     content: list[str] = field(default_factory=list)
 
 
-def read_page(html: str) -> tuple[int, list[tuple], list[tuple]]:
-    """A hash of the article, the page's blocks, and its subtrees.
+class Layout(NamedTuple):
+    """Per block, its zone and its characters outside links, and the number of the block that is the headline."""
+
+    zones: list[int]
+    weights: list[int]
+    headline: int | None
+
 
-    A block is its text and whether the markup puts it in the article. A subtree is its hash, the range of its
-    blocks, and how much it looks like content. Those that hold the whole article are not listed.
+class Page(NamedTuple):
+    """`story` is a hash that the versions of one article share.
+
+    A subtree is its hash, the range of its blocks, and how much it looks like content. Those that hold a whole
+    article are not listed.
     """
+
+    story: int
+    blocks: list[str]
+    layout: Layout
+    subtrees: list[tuple[int, int, int, int]]
+
+
+def read_page(html: str) -> Page:
+    """Parse a page, however malformed."""
     reader = _Reader(html)
-    if reader.around_headline and all(zone != _IN_ARTICLE for _, zone in reader.blocks):
+    if reader.around_headline and max(reader.zones, default=0) < _IN_ARTICLE:
         # The only article with a headline lay in supposed furniture, so what surrounds it is mere layout.
-        reader = _Reader(html, layout=reader.around_headline)
-    top = max([_IN_BODY, *(zone for _, zone in reader.blocks)])
-    blocks = [(text, zone == top) for text, zone in reader.blocks]
-    return _digest([text for text, in_article in blocks if in_article]), blocks, reader.subtrees
+        reader = _Reader(html, wrappers=reader.around_headline)
+    layout = reader.layout()
+    article = article_blocks(layout, [True] * len(reader.blocks))
+    telling = list(compress(reader.blocks, article))
+    if max(compress(layout.zones, article), default=0) >= _IN_ARTICLE:
+        # Versions of a marked article differ in its short blocks, such as the time of the last update.
+        telling.sort(key=len, reverse=True)
+        half = sum(map(len, telling)) / 2
+        telling = [text for text, before in zip(telling, accumulate(map(len, telling), initial=0)) if before <= half]
+    return Page(_digest(telling), reader.blocks, layout, reader.subtrees)
+
+
+def without_template(layout: Layout, recurring: Sequence[tuple[int, int, int]]) -> list[bool]:
+    """Whether each block stays, given the page count and block range of each subtree that recurs like a template.
+
+    If too little of the article would be left, the page is one of many versions of it. Its least frequent subtrees
+    are then that article, and only those that recur more widely are template.
+    """
+    article = article_blocks(layout, [True] * len(layout.zones))
+    marked = max(compress(layout.zones, article), default=0) >= _IN_ARTICLE
+    prose = [weight * (own and (marked or weight >= _SENTENCE)) for weight, own in zip(layout.weights, article)]
+    spared = min(sum(prose) * (_SPARED_MARKED if marked else _SPARED_UNMARKED), sum(prose) - _SENTENCE)
+    for versions in [0, *sorted({pages for pages, _, _ in recurring})]:
+        stays = _outside(((first, end) for pages, first, end in recurring if pages > versions), len(prose))
+        if sum(compress(prose, stays)) >= spared:
+            break
+    return stays
+
+
+def article_blocks(layout: Layout, stays: Sequence[bool]) -> list[bool]:
+    """Whether each block is in the article, which is the container with the most text left, weighted by its marks."""
+    sizes = Counter()
+    for zone, weight in compress(zip(layout.zones, layout.weights), stays):
+        sizes[zone] += weight
+    del sizes[_IN_FURNITURE]
+    headed = layout.zones[layout.headline] if layout.headline is not None and stays[layout.headline] else None
+
+    def merit(zone: int) -> int:
+        factor, bonus = _TRUST[min(zone, _IN_ARTICLE)]
+        return sizes[zone] * factor * (_HEADLINE_FACTOR if zone == headed and zone != _IN_BODY else 1) + bonus
+
+    best = max(sizes, key=merit, default=_IN_BODY)
+    peers = {zone for zone in sizes if min(zone, best) >= _IN_ARTICLE and sizes[zone] >= _COMPARABLE * sizes[best]}
+    return [kept and (zone == best or zone in peers) for zone, kept in zip(layout.zones, stays)]
+
+
+def _outside(ranges: Iterable[tuple[int, int]], blocks: int) -> list[bool]:
+    opened = [0] * (blocks + 1)
+    for first, end in ranges:
+        opened[first] += 1
+        opened[end] -= 1
+    return [not depth for depth in accumulate(opened[:-1])]
 
 
 def _digest(parts: list[str]) -> int:
@@ -85,16 +175,29 @@ def _digest(parts: list[str]) -> int:
 class _Reader(HTMLParser):
     """Follows the open elements through tag soup, and hashes each block element from its text and its children."""
 
-    def __init__(self, html: str, layout: frozenset = frozenset()):
+    def __init__(self, html: str, wrappers: frozenset = frozenset()):
         super().__init__()
-        self.layout, self.around_headline = layout, frozenset()
+        self.wrappers, self.around_headline = wrappers, frozenset()
         self.open = [_Element("")]
         self.open_blocks = list(self.open)
         self.open_tags = Counter()
-        self.text, self.blocks, self.subtrees = [], [], []
+        self.text, self.linked, self.articles, self.headline = [], 0, 0, None
+        self.blocks, self.zones, self.weights, self.subtrees, self.hinted = [], [], [], [], []
         self.feed(html)
         self.close()
 
+    def layout(self) -> Layout:
+        """A hinted element is furniture if it is mostly links, or a minor part of a page outside its marked text."""
+        unlinked, lengths = ([0, *accumulate(sizes)] for sizes in (self.weights, map(len, self.blocks)))
+
+        def is_furniture(first: int, end: int, unmarked: bool) -> bool:
+            own = unlinked[end] - unlinked[first]
+            return 2 * own < lengths[end] - lengths[first] or (unmarked and own < _COMPARABLE * unlinked[-1])
+
+        sound = _outside((element[:2] for element in self.hinted if is_furniture(*element)), len(self.blocks))
+        zones = [zone if is_sound else _IN_FURNITURE for zone, is_sound in zip(self.zones, sound)]
+        return Layout(zones, self.weights, self.headline)
+
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self._end_text()
@@ -106,7 +209,7 @@ class _Reader(HTMLParser):
         if tag == "h1" and self.open_tags["article"] and not self.around_headline:
             self.around_headline = frozenset(outer.position for outer in self.open if outer.tag in _WRAPPERS)
         element = self._element(tag, dict(attrs))
-        element.position = self.getpos()
+        element.position, element.in_link = self.getpos(), tag == "a" or self.open[-1].in_link
         self.open.append(element)
         self.open_tags[tag] += 1
         if tag in _BLOCKS:
@@ -121,6 +224,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data):
         if not self.open[-1].unseen:
             self.text.append(data)
+            self.linked += len(data.strip()) * self.open[-1].in_link
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i, report)
@@ -133,30 +237,44 @@ class _Reader(HTMLParser):
 
     def _element(self, tag: str, attrs: dict) -> _Element:
         parent = self.open[-1]
-        unseen, names = parent.unseen or tag in _UNSEEN, set()
+        unseen, names = parent.unseen or tag in _UNSEEN, []
         if attrs and tag not in _PAGE:
             unseen = unseen or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
             # The id of a heading or a paragraph is usually made from its words.
             keys = ("class", "role", "id") if tag in _CONTAINERS else ("class", "role")
-            if label := " ".join(filter(None, map(attrs.get, keys))):
-                names = {name.lower() for name in _NAME.findall(_MODIFIER.sub("", label))}
-        is_header = (tag == "header" or "header" in names) and parent.zone < _IN_MAIN
-        # An article inside an article is a reader's comment.
-        is_comment = tag == "article" and parent.zone == _IN_ARTICLE
+            labels = _MODIFIER.sub("", " ".join(filter(None, map(attrs.get, keys)))).split()
+            names = [{word.lower() for word in _NAME.findall(label)} for label in labels]
         if tag == "main" or attrs.get("role") == "main":
             return _Element(tag, max(parent.zone, _IN_MAIN), unseen, len(self.blocks), holds_article=True)
-        is_furniture = tag in _FURNITURE or is_header or is_comment or not names.isdisjoint(_FURNITURE_NAMES)
-        if is_furniture and not self.open_tags["pre"] and self.getpos() not in self.layout:
+
+        suspect = _FURNITURE_NAMES if parent.zone >= _IN_MAIN else _OUTER_FURNITURE_NAMES
+        hints = [words for words in names if words & suspect]
+        named = any(words - _FILLER_NAMES <= suspect for words in hints)
+        vouched_for = any(words and words <= _CONTENT_NAMES for words in names)
+        # An article inside an article is a reader's comment.
+        by_place = (tag == "header" and parent.zone < _IN_MAIN) or (tag == "article" and parent.zone >= _IN_ARTICLE)
+        exempt = self.open_tags["pre"] or self.getpos() in self.wrappers
+        if (tag in _FURNITURE or by_place or (named and not vouched_for)) and not exempt:
             return _Element(tag, _IN_FURNITURE, unseen or tag not in _BLOCKS, len(self.blocks))
         if tag == "article" and parent.zone != _IN_FURNITURE:
-            return _Element(tag, _IN_ARTICLE, unseen, len(self.blocks), holds_article=True)
-        return _Element(tag, parent.zone, unseen, len(self.blocks), holds_article=tag in _PAGE)
+            self.articles += 1
+            return _Element(tag, _IN_ARTICLE + self.articles - 1, unseen, len(self.blocks), holds_article=True)
+        hinted = bool(hints) and not (vouched_for or exempt)
+        return _Element(tag, parent.zone, unseen, len(self.blocks), holds_article=tag in _PAGE, hinted=hinted)
 
     def _end_text(self) -> None:
         if self.text and (text := " ".join("".join(self.text).split())):
-            self.blocks.append((text, self.open_blocks[-1].zone))
-            self.open_blocks[-1].content.append(text)
+            holder = self.open_blocks[-1]
+            if holder.tag in _HEADINGS and self.articles and holder.zone < _IN_ARTICLE and _COMMENTS.fullmatch(text):
+                holder.zone = self.open_blocks[-2].zone = _IN_FURNITURE
+            if holder.tag == "h1" and self.headline is None and holder.zone != _IN_FURNITURE:
+                self.headline = len(self.blocks)
+            self.blocks.append(text)
+            self.zones.append(holder.zone)
+            self.weights.append(max(len(text) - self.linked, 0))
+            holder.content.append(text)
         self.text.clear()
+        self.linked = 0
 
     def _end_element(self) -> str:
         element = self.open.pop()
@@ -168,10 +286,13 @@ class _Reader(HTMLParser):
             digest, parent = _digest([element.tag, *element.content]), self.open_blocks[-1]
             parent.content.append(f"<{digest}>")
             parent.holds_article |= element.holds_article
+            if element.hinted and not element.holds_article:
+                is_unmarked = element.zone == _IN_BODY and element.tag != "section"
+                self.hinted.append((element.first_block, len(self.blocks), is_unmarked))
             if not element.holds_article:
                 is_paragraph = len(self.blocks) == element.first_block + 1
                 like_content = element.zone > _IN_BODY or (element.zone == _IN_BODY and is_paragraph)
                 unmarked = LIKE_CONTENT if like_content else LIKE_FURNITURE
-                likeness = MARKED_CONTENT if element.zone == _IN_ARTICLE else unmarked
+                likeness = MARKED_CONTENT if element.zone >= _IN_ARTICLE else unmarked
                 self.subtrees.append((digest, element.first_block, len(self.blocks), likeness))
         return element.tag

@@ -1,16 +1,21 @@
 """Main-text extraction on made-up sites."""
 
+import random
+from collections import Counter
+from itertools import compress
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridloom.llm import extraction
 from gridloom.llm.extraction import extract_main_text
-from gridloom.llm.page_tree import read_page
+from gridloom.llm.page_tree import article_blocks, read_page
 from tests.llm.corpus import by_id, prose, with_clashing_columns
 from tests.support import frame, rows_of, without_broadcasts
 
 PAGES = "page_id long, url string, html string"
+STORY = prose(1, 60)
 
 
 def pages(spark, rows):
@@ -43,18 +48,29 @@ def unmarked(body: str) -> str:
         ("<p>a<div class=related><article><h2>teaser</h2></article></div>", ["a"]),
         ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"<main><p>{STORY}</main><article><h2>Next</h2><p>{prose(2, 12)}</article>", [STORY]),
+        (f"<main><article><h1>a</h1>{STORY}</article><article>teaser</article><p>{prose(2, 200)}", ["a", STORY]),
+        (f"<article>{STORY}</article><article>{prose(2, 30)}</article>", [STORY, prose(2, 30)]),
+        ("<div class='post comments-open'><p>a</div><div class='comment-list'>me</div>", ["a"]),
+        (f"<div class=comments-open>{STORY}</div><div class=cookie-law-info>Accept all</div>", [STORY]),
+        ("<article>a<section id=related-work>b</section><section id=binary-search>c</section>", ["a", "b", "c"]),
+        ("<article>a<div class=related-by-topic><a href=x>Read this</a> too</div></article>", ["a"]),
+        ("<p>The <span class=search-term>wind</span> farm<span class=ad>buy</span>", ["The wind farm"]),
+        (f"<article>a</article><h2>3 Comments</h2><article>{STORY}</article><p>me too", ["a"]),
+        ("<article><h2>Comments</h2>Python's start with #.</article>", ["Comments", "Python's start with #."]),
     ],
-    ids=range(14),
+    ids=range(24),
 )
 def test_markup_decides_what_one_page_shows(html, blocks):
-    assert [text for text, in_article in read_page(html)[1] if in_article] == blocks
+    page = read_page(html)
+    assert list(compress(page.blocks, article_blocks(page.layout, [True] * len(page.blocks)))) == blocks
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> <article> <svg> <!-- <![ < > &# x".split())))
 def test_any_tag_soup_gives_trimmed_blocks_within_their_subtrees(parts):
-    _, blocks, subtrees = read_page(" ".join(parts))
-    assert all(text and text == " ".join(text.split()) for text, _ in blocks)
+    _, blocks, _, subtrees = read_page(" ".join(parts))
+    assert all(text and text == " ".join(text.split()) for text in blocks)
     assert all(0 <= first < end <= len(blocks) for _, first, end, _ in subtrees)
 
 
@@ -76,6 +92,51 @@ def test_stock_sentences_and_copied_articles_are_not_template(spark):
     assert texts_of(extract_main_text(pages(spark, rows))) == ["\n\n".join(blocks) for blocks in stock]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_the_versions_of_a_story_do_not_delete_it(spark, tag):
+    versions = [[prose(90, 30), prose(91, 50), f"Updated 12:0{n}"] for n in range(5)]
+    stories = [*versions, *([prose(n)] for n in range(9))]
+    bodies = [f"<{tag}><div><p>{'<p>'.join(story[:2])}</div>{''.join(story[2:])}</{tag}>" for story in stories]
+    rows = [("http://alone.example/", body) for body in bodies[:5]]
+    rows += [("http://news.example/", unmarked(body)) for body in bodies]
+    assert texts_of(extract_main_text(pages(spark, rows))) == ["\n\n".join(blocks) for blocks in versions + stories]
+
+
+def test_random_unmarked_sites_lose_the_subtrees_that_a_plain_count_finds(spark):
+    """A tree is a block's text or a tuple of trees. Widgets are drawn from one pool, as often as each host likes."""
+
+    def subtrees(tree) -> list:
+        return [tree] + ([] if isinstance(tree, str) else [part for child in tree for part in subtrees(child)])
+
+    def blocks(tree, template=()) -> list[str]:
+        if tree in template or isinstance(tree, str):
+            return [] if tree in template else [tree]
+        return [text for child in tree for text in blocks(child, template)]
+
+    def html(tree) -> str:
+        return f"<p>{tree}</p>" if isinstance(tree, str) else f"<div>{''.join(map(html, tree))}</div>"
+
+    def widget(depth: int):
+        is_block = depth == 0 or chance.random() < 0.3
+        return f"w{chance.randrange(60)}" if is_block else tuple(widget(depth - 1) for _ in range(chance.randint(1, 3)))
+
+    chance, rows, expected = random.Random(3), [], []
+    pool, recurrence = [widget(3) for _ in range(14)], extraction.Recurrence(share=0.2, pages_on_any_host=40)
+    for host, size in enumerate([1, 4, 5, 12, 30, 90]):
+        odds, trees = [chance.choice([0.05, 0.2, 0.5, 0.85, 1]) for _ in pool], []
+        for n in range(size):
+            parts = [part for part, share in zip(pool, odds) if chance.random() < share]
+            parts.insert(chance.randint(0, len(parts)), (prose(n, 20), prose(100 + n, 20)))
+            trees.append(tuple(parts))
+        counts = Counter(part for tree in trees for part in set(subtrees(tree)))
+        needed = {part: min(size * (0.8 if len(blocks(part)) == 1 else 0.2), 40) for part in counts}
+        template = {part for part, count in counts.items() if count >= max(needed[part], 5)}
+        rows += [(f"http://{host}.example/", html(tree)) for tree in trees]
+        expected += ["\n\n".join(blocks(tree, template)) for tree in trees]
+    result = extract_main_text(pages(spark, rows), recurrence)
+    assert texts_of(result) == expected and result.where("n_template_blocks > 0").count() > 130
+
+
 def test_the_furniture_of_a_small_section_of_a_large_host_is_template(spark):
     section = "<div><p>Chess<p>Go</div><p>story {}<p>Closed on Sundays."
     in_main, stock = "<main><p>story {}<div><p>Rules<p>Clubs</div></main>", "<article><p>story {}<p>A fine day."
