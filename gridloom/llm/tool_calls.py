@@ -15,19 +15,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gridloom.errors import InputError
-from gridloom.functions.columns import named
+from gridloom.functions.columns import formulas, named
 from gridloom.llm.json_values import Schema, canonical, parse, references, unknown_keywords, violations
 from gridloom.llm.texts import readable
-from gridloom.operators.skew import salted_join, task_count
+from gridloom.operators.skew import running_count, salted_join, task_count
 from gridloom.tasks import ship_module
 from gridloom.workspace import materialize
 
 ship_module(__name__)
 
 ROLES = ("system", "user", "assistant", "tool")
-TURNS_PER_RECORD = 256
+MAX_MESSAGES = 20_000
 
-_TIES_PER_RECORD = 16
 _MESSAGES_AT_ONCE = 1000
 _HASHED_IDS_PER_TASK = 500_000
 _CALLS = "array<struct<id: string, name: string, arguments: string>>"
@@ -37,9 +36,9 @@ _CALL_KEY = ["chat", "call_id"]
 
 
 def format_conversations(
-    messages: DataFrame, tools: Mapping[str, Schema], turns_per_record: int = TURNS_PER_RECORD
+    messages: DataFrame, tools: Mapping[str, Schema], max_messages: int | None = MAX_MESSAGES
 ) -> DataFrame:
-    """A record per conversation: `conv_id`, `part`, `piece`, `json`, counts, `problems` and whether it is `valid`.
+    """A record per conversation: `conv_id`, `part`, `json`, counts, `problems` and whether it is `valid`.
 
     `messages` has `conv_id`, `turn`, `role` and `text`. It may have `tool_calls`, a list of `id`, `name` and JSON
     `arguments`, and `tool_call_id` on results; other columns are ignored. `tools` maps names to the JSON Schema of
@@ -47,11 +46,12 @@ def format_conversations(
 
     No message is dropped, except exact repeats. Faults are named in `problems`: a result that answers no call, or
     is not the first to answer it, stays where it was, and of calls with one id the first counts. Null text is empty,
-    a null turn goes last in the first part, equal turns go by a hash of the message, and rows without `conv_id`
-    are one conversation.
+    a null turn goes last, equal turns go by a hash of the message, and rows without `conv_id` are one conversation.
+    An empty table gives no rows.
 
-    So that no record grows without bound, each `part` holds `turns_per_record` turn numbers. If very many messages
-    share a turn, they are dealt over several `piece`s. Both are 0 for an ordinary conversation.
+    A record is one row, so a runaway log must not become one. Only a conversation of more than `max_messages`, if
+    that is not None, comes in several `part`s, numbered in order. Calls stay with their results, and since no part
+    stands alone, each has the problem `too_long`.
     """
     if unknown := set().union(*map(unknown_keywords, tools.values())):
         raise InputError(f"the tool schemas use keywords that cannot be enforced: {sorted(unknown)}")
@@ -59,25 +59,28 @@ def format_conversations(
     calls = checked.selectExpr("chat", "place", "posexplode(calls) AS (rank, call)")
     links = materialize(_link(calls, checked))
     entries = _placed(checked, links).unionByName(_call_problems(calls, links), allowMissingColumns=True)
-
-    pieces = f"int(ceil(count(DISTINCT place.digest) / {_TIES_PER_RECORD}))"
-    crowded = checked.groupBy("chat", "place.order").agg(*named(pieces=pieces)).where("pieces > 1")
-    entries = entries.withColumn("order", F.col("place.order"))
     return (
-        salted_join(entries, materialize(crowded), ["chat", "order"], spread_by=["place"], how="left")
-        .groupBy(
-            *named(
-                conv_id="chat.conv_id",
-                part=f"coalesce(place.turn, 0) DIV {turns_per_record}",
-                piece="int(pmod(place.digest, coalesce(pieces, 1)))",
-            )
-        )
+        _in_parts(entries, checked, max_messages)
+        .groupBy("chat.conv_id", "part")
         .agg(*named(entries="sort_array(collect_set(struct(place, rank, json, called, problems)))"))
-        .select("conv_id", "part", "piece", *_record(tools))
+        .select("conv_id", "part", *_record(tools))
         .withColumn("valid", F.size("problems") == 0)
     )
 
 
+def _in_parts(entries: DataFrame, checked: DataFrame, max_messages: int | None) -> DataFrame:
+    """Add `part`. The messages of a conversation that may be too long are numbered without gathering them."""
+    long = materialize(checked.groupBy("chat").count().where(F.col("count") > max_messages).select("chat"))
+    if long.isEmpty():
+        return entries.withColumn("part", F.lit(0).cast("bigint"))
+    messages = salted_join(entries.where("json IS NOT NULL"), long, ["chat"], spread_by=["place"], how="left_semi")
+    exchanges = materialize(messages.groupBy("chat", "place").agg(*named(messages="count(DISTINCT rank)")))
+    parts = running_count(exchanges, ["chat"], ["place"], "messages").where(F.col("count_all") > max_messages)
+    parts = materialize(parts.selectExpr("chat", "place", f"count_before DIV {max_messages} AS part"))
+    marked = formulas(part="nvl(part, 0)", problems="nvl2(part, array_append(problems, 'too_long'), problems)")
+    return salted_join(entries, parts, ["chat", "place"], spread_by=["rank"], how="left").withColumns(marked)
+
+
 def _check_messages(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
     """Everything that can be done for one message alone: ordering and validating its calls, and writing its JSON."""
     checked_type = to_arrow_type(StructType.fromDDL(_CHECKED))

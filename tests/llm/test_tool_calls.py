@@ -1,6 +1,7 @@
 """Tool-call linking on chats that are made up for the test."""
 
 import json
+import random
 
 import pytest
 
@@ -84,15 +85,59 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
     assert all(json_values.canonical(json.loads(row.json)) == row.json for row in records)
 
 
-def test_a_huge_conversation_is_cut_into_bounded_records(spark):
-    long = [asks(("a", "now", "")), *({"role": "user", "text": str(n)} for n in range(998)), answers("a")]
+def test_sparse_many_and_tied_turns_each_give_one_record_unless_a_limit_is_passed(spark):
+    sparse = [{"turn": turn, "role": "user"} for turn in (1000, 2000)]
+    talk = [{"role": "user", "text": str(n)} for n in range(996)]
+    long = [asks(("a", "now", "")), *talk, answers("a"), asks(("b", "add", using("a"))), answers("b")]
     tied = [{"conv_id": None, "turn": 7, "role": "user", "text": str(n)} for n in range(1000)]
-    records = format_conversations(chats(spark, long, tied), TOOLS, turns_per_record=100).collect()
-    assert sorted((row.part, row.n_messages) for row in records if row.conv_id == 0) == list(
-        enumerate([101, *[100] * 8, 99])
-    )
-    sizes = [row.n_messages for row in records if row.conv_id is None]
-    assert sum(sizes) == 1000 and max(sizes) < 50
+    logged = chats(spark, sparse * 200, long, tied)
+    whole = {row.conv_id: row for row in format_conversations(logged, TOOLS).collect()}
+    assert {key: (row.n_messages, row.valid) for key, row in whole.items()} == {
+        0: (2, True),
+        1: (1000, True),
+        None: (1000, True),
+    }
+
+    parts = by_id(format_conversations(logged, TOOLS, max_messages=100), "part")
+    assert [row for row in parts if row.conv_id == 0] == [whole[0]]
+    for key in (1, None):
+        own = [row for row in parts if row.conv_id == key]
+        assert [(row.part, row.n_messages, row.problems) for row in own] == [(n, 100, ["too_long"]) for n in range(10)]
+        assert sum((json.loads(row.json)["messages"] for row in own), []) == json.loads(whole[key].json)["messages"]
+
+
+def plain_linked(messages: list[dict]) -> tuple[list, bool]:
+    """The text and call ids of each message in the linked order, and whether all links are sound."""
+    issued = {call["id"]: at for at, message in enumerate(messages) for call in message.get("tool_calls", ())}
+    results = {m["tool_call_id"]: m for m in reversed(messages) if m.get("tool_call_id") in issued}
+    linked, sound = [], results.keys() == issued.keys()
+    for at, message in enumerate(messages):
+        if message in results.values():
+            continue
+        inputs = {call["id"]: json.loads(call["arguments"])["n"] for call in message.get("tool_calls", ())}
+        waiting, order = {key: used and used["$ref"] for key, used in inputs.items()}, []
+        sound &= message["role"] != "tool" and all(issued.get(used, at + 1) <= at for used in waiting.values() if used)
+        while ready := [key for key, used in waiting.items() if used not in waiting]:
+            order, waiting = order + ready, {key: used for key, used in waiting.items() if key not in ready}
+        sound, order = sound and not waiting, list(inputs) if waiting else order
+        linked += [(message.get("text", ""), order), *((results[key]["text"], []) for key in order if key in results)]
+    return linked, sound
+
+
+def test_random_logs_are_linked_as_a_plain_loop_links_them(spark):
+    chance, logs = random.Random(1), []
+    for _ in range(300):
+        ids, log = list("abcdef"[: chance.randint(1, 6)]), [{"role": "user", "text": "hello"}]
+        calls = [(key, "add", using(chance.choice(ids)) if chance.random() < 0.3 else '{"n": 0}') for key in ids]
+        log += [asks(*some) for some in (calls[:4], calls[4:]) if some]
+        answered = [key for key in ids if chance.random() < 0.95] + chance.choices("az", k=chance.random() < 0.2)
+        log += [answers(key, f"result {n}") for n, key in enumerate(answered)]
+        logs.append(chance.sample(log, len(log)))
+    found = []
+    for row in by_id(format_conversations(chats(spark, *logs), TOOLS), "conv_id"):
+        messages = json.loads(row.json)["messages"]
+        found.append(([(m["content"], [call["id"] for call in m.get("tool_calls", ())]) for m in messages], row.valid))
+    assert found == list(map(plain_linked, logs)) and 50 < sum(valid for _, valid in found) < 250
 
 
 def test_plain_chats_and_no_chats(spark):
