@@ -1,9 +1,10 @@
 """Finding test items in training documents.
 
-Spark builds a BM25 inverted index of the items. Every passage of every document queries it with the runs of words
-that it shares with any item, inside the task that read the document, so the corpus is never shuffled. Retrieval
-ignores word order and only proposes, and a single run is enough for that. An item counts as leaked once the runs
-that it shares with the whole document cover its question or its answer.
+Spark builds a BM25 inverted index of the items. Every passage of every document queries it with all its terms, inside
+the task that read the document, so the corpus is not shuffled. Retrieval ignores word order and only proposes. An
+item that was retrieved counts as leaked once the runs that it shares with the document cover its question or answer.
+
+Each entry's threshold is the least score that a quote which passes that check can have, so retrieval loses no leak.
 """
 
 import math
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.columns import named
-from gridloom.llm.texts import Pieces, codes, list_array, map_texts, offsets, ranges, run_starts, words
+from gridloom.llm.texts import Pieces, codes, list_array, map_texts, offsets, ranges, readable, run_starts, words
 from gridloom.llm.wand import PostingLists
 from gridloom.operators.skew import salted_join
+from gridloom.operators.stacking import stack
 from gridloom.tasks import ship_module
 from gridloom.workspace import materialize
 
@@ -31,9 +33,6 @@ ship_module(__name__)
 INDEX_WORDS = 1_000_000
 
 _K1, _B = 1.2, 0.75
-# Items are indexed in entries of at most this many words. Passages are twice as long and overlap by half,
-# so a copy of an entry always lies within one of them.
-_ENTRY_WORDS = 64
 # Keeps a score that equals its threshold from being rounded to just below it.
 _ROUNDING = 1e-5
 
@@ -48,21 +47,27 @@ class Thresholds:
     """What it takes for an item to count as leaked.
 
     At least `overlap` of the words of the question, of the answer or of both together must lie in runs of
-    `run_words` or more that the document shares. Those words must number `evidence_words`, or be the whole item.
+    `run_words` or more that the document shares. Those words must number `evidence_words`, or be the whole item. An
+    item of under `phrase_words` cannot be told from ordinary text, and counts only where it is the whole document.
 
-    A passage retrieves an entry if it earns as much as the entry's weakest run would, or `bm25_share` of what all
-    the entry's words would. So no value of `bm25_share` loses a leak.
+    Passages have up to `passage_words` words, and each repeats the last eighth of the one before. With `scattered`, a
+    longer text also queries as a whole, which finds an item whose pieces lie in different passages. A `bm25_share`
+    above 0 trades recall for speed: no entry is then retrieved for less than that share of its own score.
     """
 
-    bm25_share: float = 0.5
+    bm25_share: float = 0.0
     overlap: float = 0.5
     run_words: int = 5
     evidence_words: int = 9
+    phrase_words: int = 4
+    passage_words: int = 1024
+    scattered: bool = True
 
 
 class _Shard(NamedTuple):
     vocabulary: pa.Array
-    run_hashes: np.ndarray
+    # By their number of words: the runs of the items, and the items that are shorter than a run.
+    run_hashes: dict[int, np.ndarray]
     # Scores are multiples of the share that retrieves the entry, so that one threshold serves all entries.
     postings: PostingLists
     least_share: np.ndarray
@@ -84,16 +89,26 @@ def find_leaks(
     """Add `leaks`, in place of any such column: all the items found in the whole `text`, best score first.
 
     `items` has an integer `item_id`, a `question` and an `answer`. Case and punctuation are ignored, and null reads
-    as empty. An item shorter than one run cannot be told from ordinary text and is never found; a repeated item
-    is found once. Equal scores go by item id. The overlap of an empty question or answer is null.
+    as empty. An item without words is never found, and a repeated item is found once. Equal scores go by item id.
+    The overlap of an empty question or answer is null. Repeated rows each get their result, other columns stay, and
+    an empty table gives no rows.
 
-    Each task holds an index of about `index_words` words at most. Larger benchmarks are searched shard by shard,
-    with one pass over the documents each and the same result.
+    Each task holds an index of about `index_words` words at most. Larger benchmarks are searched shard by shard, with
+    the same result. Each pass then stores only its hits, and these are joined to the documents once.
     """
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    hits, found = [], F.array().cast(_LEAKS)
+    digest = F.md5(readable(F.col("text")))
     for number, shard in enumerate(_shards(items, thresholds, index_words)):
+        if number:
+            hits.append(materialize(docs.select(digest.alias("digest"), F.explode(found).alias("leak"))))
         found = map_texts(F.col("text"), _LEAKS, partial(_Searcher, shard, thresholds))
-        docs = (materialize(docs) if number else docs).withColumn("leaks", F.concat("leaks", found))
+    if hits:
+        earlier = materialize(stack(*hits).groupBy("digest").agg(F.collect_set("leak").alias("earlier")))
+        keyed = docs.select(*named(row=F.struct("*"), found=found, digest=digest, copy=F.spark_partition_id()))
+        both = F.col("row").withField("leaks", F.expr("concat(found, coalesce(earlier, array()))"))
+        docs = salted_join(keyed, earlier, ["digest"], ["copy"], "left").select(both.alias("row")).select("row.*")
+    else:
+        docs = docs.withColumn("leaks", found)
     ranked = "sort_array(transform(leaks, leak -> struct(-leak.bm25_share AS rank, leak AS leak))).leak"
     return docs.withColumn("leaks", F.expr(ranked))
 
@@ -112,7 +127,7 @@ def _shards(items: DataFrame, thresholds: Thresholds, index_words: int) -> Itera
     items = materialize(
         items.select(*named(item_id="bigint(item_id)", **parts))
         .selectExpr("item_id", "size(question) AS question_words", "concat(question, answer) AS terms")
-        .where(f"size(terms) >= {thresholds.run_words}")
+        .where("size(terms) > 0")
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "question_words", "terms"))
     )
@@ -137,19 +152,12 @@ def _shards(items: DataFrame, thresholds: Thresholds, index_words: int) -> Itera
 
 
 def _entries(items: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Each item, and each question or answer that can be a leak alone, in pieces that leave no run divided."""
-    run_words = thresholds.run_words
+    """Each item, and each question or answer that can be a leak alone."""
     separate = "array(slice(terms, 1, question_words), slice(terms, question_words + 1, size(terms)))"
-    alone = f"size(part) >= {max(thresholds.evidence_words, run_words)} AND size(part) < size(terms)"
+    alone = f"size(part) >= {max(thresholds.evidence_words, 1)} AND size(part) < size(terms)"
     parts = f"concat(array(terms), filter({separate}, part -> {alone}))"
-    n_runs = f"(size(terms) - {run_words - 1})"
-    step = f"int(ceil({n_runs} / ceil({n_runs} / {max(_ENTRY_WORDS - run_words + 1, 1)})))"
-    cut = f"transform(sequence(1, {n_runs}, {step}), start -> slice(terms, start, {step} + {run_words - 1}))"
-    return (
-        items.selectExpr("item", f"posexplode({parts}) AS (part, terms)")
-        .selectExpr("item", "part", f"posexplode({cut}) AS (piece, terms)")
-        .selectExpr("item", "xxhash64(item, part, piece) AS entry", "terms")
-    )
+    numbered = items.selectExpr("item", f"posexplode({parts}) AS (part, terms)")
+    return numbered.selectExpr("item", "xxhash64(item, part) AS entry", "terms")
 
 
 def _pack(items: pa.Table, entries: pa.Table, postings: pa.Table, thresholds: Thresholds) -> _Shard:
@@ -162,26 +170,45 @@ def _pack(items: pa.Table, entries: pa.Table, postings: pa.Table, thresholds: Th
 
     spelled = Pieces.of(entries["terms"].combine_chunks())
     word = pc.index_in(spelled.values, terms.dictionary).to_numpy()
-    at, hashes = _hashed_runs(word, spelled.owner, thresholds.run_words)
     posting = pc.index_in(spelled.owner * n_terms + word, pa.array(entry * n_terms + term)).to_numpy()
-    runs = np.sort(posting[at[:, None] + np.arange(thresholds.run_words)])
-    least_share = np.full(len(entries), float(thresholds.bm25_share))
-    # A term that a run repeats scores once.
-    np.minimum.at(least_share, spelled.owner[at], share[runs].sum(axis=1, where=np.diff(runs, prepend=-1) > 0))
+    # A term scores once, however many of its places a quote covers.
+    word_shares = np.split((share / np.bincount(posting))[posting], offsets(np.bincount(spelled.owner))[1:-1])
+    least_share = np.array([max(_weakest_quote(own, thresholds), thresholds.bm25_share) for own in word_shares])
 
     item_terms = items["terms"].combine_chunks()
+    lengths, item_words = item_terms.value_lengths().to_numpy(), Pieces.of(item_terms)
+    item_term = pc.index_in(item_words.values, terms.dictionary).to_numpy()
+    run_words = np.minimum(lengths, thresholds.run_words)[item_words.owner]
     return _Shard(
         vocabulary=terms.dictionary,
-        run_hashes=np.unique(hashes),
+        run_hashes={
+            size: np.unique(_hashed_runs(np.where(run_words == size, item_term, -1), item_words.owner, size)[1])
+            for size in np.unique(run_words).tolist()
+        },
         postings=PostingLists.build(term, entry, share / least_share[entry]),
         least_share=least_share,
         item_of_entry=pc.index_in(entries["item"], items["item"]).to_numpy().astype(np.int64),
         item_ids=items["item_id"].to_pylist(),
         question_words=items["question_words"].to_numpy(),
-        item_terms=list_array(pc.index_in(item_terms.flatten(), terms.dictionary), item_terms.value_lengths()),
+        item_terms=list_array(pa.array(item_term), lengths),
     )
 
 
+def _weakest_quote(shares: np.ndarray, limits: Thresholds) -> float:
+    """The least sum of `shares` over enough words for a leak, in runs that only the entry's ends may cut short."""
+    needed = min(len(shares), max(limits.evidence_words, math.ceil(limits.overlap * len(shares)), 1))
+    # Per length of the run that ends at the current word, and per number of words so far. Both saturate.
+    least = np.full((limits.run_words + 1, needed + 1), np.inf)
+    least[-1, 0] = 0
+    for share in shares:
+        taken = least + share
+        taken[-2] = np.minimum(taken[-2], taken[-1])
+        taken[:, -2] = np.minimum(taken[:, -2], taken[:, -1])
+        least[0] = np.minimum(least[0], least[-1])
+        least[1:, 0], least[1:, 1:] = np.inf, taken[:-1, :-1]
+    return least[:, -1].min()
+
+
 def _hashed_runs(term: np.ndarray, owner: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The place and a hash of every run of known terms that has one owner."""
     known = np.flatnonzero(term >= 0)
@@ -219,65 +246,67 @@ class _Searcher:
 
     def __init__(self, shard: _Shard, thresholds: Thresholds):
         self.shard, self.thresholds = shard, thresholds
-        self.stride = max(_ENTRY_WORDS, thresholds.run_words)
-        self.item_runs = lru_cache(4096)(lambda item: self._runs(shard.item_terms[item].as_py()))
+        self.item_terms = lru_cache(4096)(lambda item: tuple(shard.item_terms[item].as_py()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         spellings, spelling, owner = _terms(texts)
         term = pc.index_in(spellings, self.shard.vocabulary).fill_null(-1).to_numpy().astype(np.int64)[spelling]
-        bounds = offsets(np.bincount(owner, minlength=len(texts)))
-        starts, runs = self._shared_runs(term, owner, bounds)
-        quoted = defaultdict(dict)
-        for text, start, run in zip(owner[starts].tolist(), starts.tolist(), runs, strict=True):
-            quoted[text].setdefault(tuple(run.tolist()), []).append(start)
+        lengths = np.bincount(owner, minlength=len(texts))
+        retrieved = self._retrieve(term, lengths)
+        quoted = self._quoted_runs(np.where(np.isin(owner, list(retrieved)), term, -1), owner)
         leaks = [[] for _ in range(len(texts))]
-        for text, item in self._retrieve(starts, runs, owner):
-            if overlaps := self._verify(item, quoted[text]):
-                places = {start for run in set(self.item_runs(item)) for start in quoted[text].get(run, ())}
-                passages = (term[start : min(start + 2 * self.stride, bounds[text + 1])] for start in places)
-                share = round(max(self._share(item, passage) for passage in passages), 5)
-                leaks[text].append((self.shard.item_ids[item], share, *overlaps))
+        for text, runs in quoted.items():
+            for item, (_, share) in retrieved[text].items():
+                if overlaps := self._verify(item, runs, lengths[text]):
+                    leaks[text].append((self.shard.item_ids[item], round(share, 5), *overlaps))
         return pa.array(leaks, pa.list_(_LEAK))
 
-    def _shared_runs(self, term: np.ndarray, owner: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start of a passage and the terms of a run, for each of its runs that hashes like one of an item."""
-        run_words, indexed = self.thresholds.run_words, self.shard.run_hashes
-        at, hashes = _hashed_runs(term, owner, run_words)
-        at = at[indexed.take(np.searchsorted(indexed, hashes), mode="clip") == hashes]
-        first, stop = bounds[owner[at]], bounds[owner[at] + 1]
-        start = at - (at - first) % self.stride
-        in_first_half, in_second_half = (start == first) | (start + self.stride < stop), start > first
-        starts = np.concatenate([start[in_first_half], start[in_second_half] - self.stride])
-        at = np.concatenate([at[in_first_half], at[in_second_half]])
-        return starts, term[at[:, None] + np.arange(run_words)]
-
-    def _retrieve(self, starts: np.ndarray, runs: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each text and item, once, such that the runs of one of the text's passages retrieve an entry of the item."""
-        n_terms, n_items = len(self.shard.vocabulary), len(self.shard.item_ids)
-        queries = np.divmod(np.unique(starts[:, None] * n_terms + runs), n_terms)
-        pairs = [np.empty(0, np.int64)]
-        for passages, entries, _ in self.shard.postings.search(*queries, 1 - _ROUNDING):
-            pairs.append(np.unique(owner[passages] * n_items + self.shard.item_of_entry[entries]))
-        return (divmod(int(pair), n_items) for pair in np.unique(np.concatenate(pairs)))
-
-    def _share(self, item: int, passage: np.ndarray) -> float:
-        """The largest share of its own score that one of the item's entries gets from all the passage's words."""
-        entries = np.arange(*np.searchsorted(self.shard.item_of_entry, [item, item + 1]))
-        return float((self.shard.postings.score(np.unique(passage), entries) * self.shard.least_share[entries]).max())
-
-    def _verify(self, item: int, quoted: Container[tuple]) -> list[float | None] | None:
+    def _passages(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of each query, its first word there, and its number of words."""
+        size = self.thresholds.passage_words
+        stride = size - size // 8
+        counts = 1 + -(-np.maximum(lengths - size, 0) // stride)
+        text, start = np.repeat(np.arange(len(lengths)), counts), ranges(np.zeros_like(counts), counts) * stride
+        whole = np.flatnonzero((counts > 1) & self.thresholds.scattered)
+        sizes = np.minimum(lengths[text] - start, size)
+        return np.append(text, whole), np.append(start, np.zeros_like(whole)), np.append(sizes, lengths[whole])
+
+    def _retrieve(self, term: np.ndarray, lengths: np.ndarray) -> dict[int, dict[int, tuple[bool, float]]]:
+        """Per text and retrieved item, whether a single passage found it, and the best share of an entry's score."""
+        shard, n_terms = self.shard, len(self.shard.vocabulary)
+        text, start, size = self._passages(lengths)
+        known = np.flatnonzero(term >= 0)
+        first, stop = np.searchsorted(known, offsets(lengths)[text] + [start, start + size])
+        asked = np.repeat(np.arange(len(text)) * n_terms, stop - first) + term[known][ranges(first, stop - first)]
+        asked.sort()
+        retrieved = defaultdict(dict)
+        for query, entry, score in shard.postings.search(*np.divmod(asked[run_starts(asked)], n_terms), 1 - _ROUNDING):
+            is_passage, share = size[query] <= self.thresholds.passage_words, score * shard.least_share[entry]
+            hits = zip(*(part.tolist() for part in (text[query], shard.item_of_entry[entry], is_passage, share)))
+            for owner, item, *merit in hits:
+                retrieved[owner][item] = max(tuple(merit), retrieved[owner].get(item, ()))
+        return retrieved
+
+    def _quoted_runs(self, term: np.ndarray, owner: np.ndarray) -> dict[int, set[tuple]]:
+        """Per text, those of its runs that hash like a run of an item."""
+        quoted = defaultdict(set)
+        for size, indexed in self.shard.run_hashes.items():
+            at, hashes = _hashed_runs(term, owner, size)
+            at = at[indexed.take(np.searchsorted(indexed, hashes), mode="clip") == hashes]
+            for text, run in zip(owner[at].tolist(), term[at[:, None] + np.arange(size)].tolist(), strict=True):
+                quoted[text].add(tuple(run))
+        return quoted
+
+    def _verify(self, item: int, quoted: Container[tuple], text_words: int) -> list[float | None] | None:
         """The overlaps of question and answer with the runs of a text, if they amount to a leak."""
-        limits, runs = self.thresholds, self.item_runs(item)
-        length = len(runs) + limits.run_words - 1
-        shared = [run in quoted for run in runs]
-        if not any(shared):
+        limits, terms = self.thresholds, self.item_terms(item)
+        size = min(limits.run_words, len(terms))
+        shared = [terms[at : at + size] in quoted for at in range(len(terms) - size + 1)]
+        if not any(shared) or len(terms) < min(limits.phrase_words, text_words):
             return None
-        covered = np.convolve(shared, np.ones(limits.run_words)) > 0
+        covered = np.convolve(shared, np.ones(size)) > 0
         parts = np.split(covered, [self.shard.question_words[item]])
-        evidence = min(limits.evidence_words, length)
+        evidence = min(limits.evidence_words, len(terms))
         if not any(part.sum() >= max(evidence, limits.overlap * len(part)) for part in (covered, *parts)):
             return None
         return [part.mean() if len(part) else None for part in parts]
-
-    def _runs(self, terms: list[int]) -> list[tuple]:
-        return list(zip(*(terms[step:] for step in range(self.thresholds.run_words)), strict=False))

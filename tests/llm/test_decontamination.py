@@ -1,6 +1,7 @@
 """Retrieval against exhaustive scoring, and verdicts on planted test items. All items are made up."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from gridloom.llm.decontamination import Thresholds, drop_contaminated, find_leaks, split_items
 from gridloom.llm.wand import PostingLists
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import executed_plans, frame, rows_of
 
 
 def as_items(spark, items):
@@ -69,8 +70,14 @@ def test_only_shared_runs_of_words_make_a_leak(spark):
         f"{prose(3)} {prose(1, 6)}": [],
         "众所周知，天空为什么是蓝色的？因为散射。": [(1, 1)],
         **{text: [] for text in ODD_TEXTS},
+        "one": [(1, None)],
+        "one of many words": [],
+        "Name the capital: Paris.": [(1, 1)],
+        f"{prose(3)} name the capital Paris {prose(4)}": [(1, 1)],
+        "Paris, name the capital": [],
     }
     items = [(7, question, answer)] * 2 + [(None, "天空为什么是蓝色的", "因为散射"), (8, "one", None), (9, None, None)]
+    items.append((10, "Name the capital", "Paris"))
     docs, items = with_clashing_columns(documents(spark, cases)), as_items(spark, items)
     found = [[leak[2:] for leak in row.leaks] for row in by_id(find_leaks(docs, items))]
     assert found == list(cases.values())
@@ -85,7 +92,7 @@ def test_a_short_question_or_answer_is_a_leak_without_the_longer_part(spark):
     assert rows_of(drop_contaminated(docs, items), "doc_id") == [(2,)]
 
 
-@pytest.mark.parametrize("limits", [Thresholds(), Thresholds(overlap=0.3, run_words=3, evidence_words=4)])
+@pytest.mark.parametrize("limits", [Thresholds(), Thresholds(0, 0.3, 3, evidence_words=4, passage_words=64)])
 def test_retrieval_loses_no_leak_that_comparing_all_pairs_finds(spark, limits):
     def overlaps(question, answer, text):
         item, n = question + answer, limits.run_words
@@ -116,6 +123,24 @@ def test_retrieval_loses_no_leak_that_comparing_all_pairs_finds(spark, limits):
     assert sharded == whole
 
 
+def test_retrieval_decides_what_is_verified(spark):
+    question = prose(1, 20).split()
+    texts = [prose(1, 20), prose(1, 11), " ".join([*question[:6], prose(2, 3000), *question[-6:]])]
+    docs, items = documents(spark, texts), as_items(spark, [(1, prose(1, 20), None)])
+    outcomes = {Thresholds(): [], Thresholds(scattered=False): [2], Thresholds(bm25_share=0.9): [1, 2]}
+    for limits, clean in outcomes.items():
+        assert [key for (key,) in rows_of(drop_contaminated(docs, items, limits), "doc_id")] == clean
+
+
+def test_no_shard_copies_the_corpus_and_no_documents_give_no_rows(spark):
+    docs, items = documents(spark, [prose(n, 30) for n in range(9)]), [(n, prose(n, 30), None) for n in range(8)]
+    with executed_plans(spark) as plans:
+        assert rows_of(drop_contaminated(docs, as_items(spark, items), index_words=60), "doc_id") == [(8,)]
+    written = re.findall(r"InsertIntoHadoopFsRelationCommand .*\[(.*)\]", "".join(plans))
+    assert written.count("digest, leak") > 1 and not re.search("text|row", str(written))
+    assert find_leaks(docs.limit(0), as_items(spark, items)).isEmpty()
+
+
 def test_without_items_every_row_stays(spark):
     docs = documents(spark, ["a", "a", None], doc_id=[1, 1, None])
     assert rows_of(drop_contaminated(docs, as_items(spark, []))) == rows_of(docs)
