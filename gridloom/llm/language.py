@@ -16,7 +16,6 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.errors import InputError
 from gridloom.functions.columns import named
 from gridloom.llm.texts import chunks, list_array, map_texts, offsets, readable, run_starts, struct_array
 from gridloom.tasks import ship_module
@@ -26,7 +25,6 @@ ship_module(__name__)
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
-MAX_LANGUAGES = 200
 
 # The Unicode blocks of the major scripts, first and last code point. Letters elsewhere count as one more script.
 SCRIPTS = {
@@ -61,6 +59,7 @@ _SCRIPT_CODES = _OTHER_SCRIPT + 1 + len(SCRIPTS)
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 _LONGEST_GRAM = 4
+_LANGUAGES_PER_FETCH = 8
 # A language is written in the scripts that have this share of its words.
 _SCRIPT_SHARE = 0.02
 _SMOOTHING = 0.01
@@ -90,21 +89,20 @@ class _Words(NamedTuple):
 def fit(docs: DataFrame) -> LanguageModel:
     """Count hashed n-grams and scripts over every `text` that has a `lang`.
 
-    The model takes half a megabyte per language, whatever the size of the corpus. A `lang` with more than
-    `MAX_LANGUAGES` values is refused. One whose texts have no letter is not learned.
+    The model takes half a megabyte per language, whatever the size of the corpus. A language whose texts have
+    no letter is not learned, so an empty table gives a model without languages. Repeated rows count each time.
     """
     examples = docs.where("lang IS NOT NULL").select(*named(lang="string(lang)", text=readable(F.col("text"))))
     counted = examples.mapInArrow(partial(_count_features, _script_table()), "lang string, feature int, count long")
     counted = materialize(counted.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
     sizes = counted.groupBy("lang").agg(F.sum("count").alias("size")).orderBy(F.desc("size"), "lang")
-    languages = [row.lang for row in sizes.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise InputError(f"lang has more than {MAX_LANGUAGES} values")
+    languages = [row.lang for row in sizes.collect()]
 
-    place = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("short")
-    rows = counted.select(place.alias("place"), "feature", F.col("count").cast("float")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS + _SCRIPT_CODES), np.float32)
-    counts[rows["place"].to_numpy() - 1, rows["feature"].to_numpy()] = rows["count"].to_numpy()
+    for first in range(0, len(languages), _LANGUAGES_PER_FETCH):
+        place = F.array_position(F.lit(languages[first : first + _LANGUAGES_PER_FETCH]), F.col("lang"))
+        rows = counted.select(place.alias("place"), "feature", "count").where("place > 0").toArrow()
+        counts[first + rows["place"].to_numpy() - 1, rows["feature"].to_numpy()] = rows["count"].to_numpy()
     grams, scripts = counts[:, :_BUCKETS], counts[:, _BUCKETS:]
 
     shares = grams / grams.sum(axis=1, keepdims=True)
@@ -122,6 +120,7 @@ def identify(text: Column, model: LanguageModel, switch_penalty: float = SWITCH_
     `lang` is the language whose spans hold the most letters; on a tie, the more frequent one in training. `score` is
     its share of the letters, times its probability given its own words. A script that no language was seen in
     rules none out. A text without letters, a null text, or a model without languages gives `und`, 0 and no spans.
+    Each row is judged alone, so repeated rows get the same verdict, and no other column is read or changed.
     """
     kernel = partial(_identify, _script_table(), model, switch_penalty)
     return map_texts(text, _VERDICT, lambda: kernel, _CHUNK_BYTES // max(1, len(model.languages) // 4))

@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridloom.errors import InputError
 from gridloom.llm import language
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.support import rows_of
 
 SYLLABLES = {"aa": "ba de la me ni sa te", "bb": "sch ung la ke it te ör", "cc": "ра по не ст ов"}
 
@@ -70,8 +70,15 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     assert verdicts(spark, model, [None]) == [("und", 0, [])]
 
 
-def test_no_labels_and_too_many(spark):
+def test_no_labels_and_hundreds_of_them(spark):
     assert verdicts(spark, language.fit(documents(spark, [])), ["abc"]) == [("und", 0, [])]
-    count = language.MAX_LANGUAGES + 1
-    with pytest.raises(InputError, match="more than"):
-        language.fit(documents(spark, ["a"] * count, lang=map(str, range(count))))
+    texts = [f"{chr(0x4E00 + n) * 3} " * 5 for n in range(210)]
+    many = language.fit(documents(spark, texts, lang=map(str, range(210))))
+    assert [it.lang for it in verdicts(spark, many, texts)] == list(map(str, range(210)))
+
+
+def test_ties_repeated_rows_clashing_columns_and_no_rows(spark, model):
+    docs = with_clashing_columns(documents(spark, ["рапонест badelame", "badelame рапонест"]))
+    judged = docs.union(docs).withColumn("it", language.identify(F.col("text"), model))
+    assert rows_of(judged, "it.lang", "spans") == [("aa", "mine")] * 4
+    assert verdicts(spark, model, []) == []
