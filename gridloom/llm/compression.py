@@ -66,7 +66,8 @@ def fit(
 def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """Add `size_difference` and `score`, the probability that the whole `text` is good, in place of any such columns.
 
-    A null or empty text has the typical difference and the score that goes with it.
+    A null or empty text has the typical difference and the score that goes with it. Each row is scored alone, so
+    repeated rows get equal scores. Other columns stay, and an empty table gives no rows.
     """
     dictionaries = model.good, model.bad
 

@@ -76,6 +76,7 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Replace each span of `text` by its kind, as in `[EMAIL]`, and keep all rows and all other columns.
 
     Spans that overlap give one placeholder, that of the first. A text without spans stays as it is, also if null.
+    Repeated rows are redacted alike, and an empty table gives no rows.
     """
     placeholder = f"concat({excerpt('wide', 'done[at]', 'span.start')}, '[', upper(span.kind), ']')"
     pieces = f"transform(spans, (span, at) -> if(span.start >= done[at], {placeholder}, ''))"

@@ -53,7 +53,8 @@ def judge_documents(
     """Per row of `docs`: `doc_id`, `host`, the signals, `failed_rules`, the host's verdict, and `kept`.
 
     A document is kept if it breaks no rule and its host is not rejected. The column named by `host` holds URLs or
-    names; a row without one is judged on its own. Repeated rows each count, and other columns are ignored.
+    names; a row without one is judged on its own. Repeated rows each count, other columns are ignored, and an
+    empty table gives no rows.
     """
     measured = materialize(_measured(docs, host, rules, "doc_id"))
     verdicts = materialize(host_verdicts(measured, max_failure_rate)).selectExpr(

@@ -48,7 +48,7 @@ def assign_shards(
     Rows with an equal `group`, null included, share a shard. A `size` that is null or negative counts as 0. Among
     the cuts that reach the least capacity, those nearest to even shares are taken. Shards stay empty only if
     there are too few groups to fill them. Slots follow a hash of `identity`, so copies do not lie side by side;
-    repeated rows get a slot each.
+    repeated rows get a slot each. An empty table gives no rows.
 
     Each cut depends on all before it, so the ranges to be measured grow with the square of `shards`, though not with
     the rows. Beyond a hundred or so, give a `tolerance`: the share of an average shard by which the largest may

@@ -70,7 +70,8 @@ class PieceModel:
 
         Without parity the ids are SentencePiece's, so they are right either way. The round trip holds if they
         `decode` to the text. Without `verify`, both are null and encoding takes a third of the time. A null or empty
-        text has no tokens. `threads` sizes the pool of a Python worker when it first encodes.
+        text has no tokens. `threads` sizes the pool of a Python worker when it first encodes. Each row is encoded
+        alone, so repeated rows get equal ids and an empty table stays empty.
         """
         encoder = partial(_Encoder, self.tokenizer().to_str(), self._words_stand_alone(), threads)
         original, decode = self.content, self._decoder()

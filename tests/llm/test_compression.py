@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import zstandard
 
 from gridloom.llm import compression
 from gridloom.llm.calibration import Calibration, sigmoid
@@ -31,6 +32,18 @@ def test_unseen_texts_of_any_length_are_told_apart(spark, labelled):
     assert [row.score >= 0.5 for row in scored] == [number % 3 > 0 for number in range(300, 400)] + [True, False]
 
 
+def test_the_size_difference_is_that_of_compressing_each_text_twice(spark, labelled):
+    def size(text: str, dictionary: bytes) -> int:
+        known = zstandard.ZstdCompressionDict(dictionary)
+        return len(zstandard.ZstdCompressor(compression._LEVEL, known, write_dict_id=False).compress(text.encode()))
+
+    model, texts = compression.fit(*labelled), [*map(text_for, range(400, 420))] * 2
+    scored, prior = by_id(compression.score(documents(spark, texts), model)), compression._PRIOR_BYTES
+    saved = [row.size_difference * (len(row.text) + prior) - model.typical * prior for row in scored]
+    assert saved == pytest.approx([size(text, model.bad) - size(text, model.good) for text in texts])
+    assert compression.score(documents(spark, []), model).isEmpty()
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_row_order(spark, labelled):
     docs, marks = labelled
     bounded = compression.fit(docs, marks, sample_rows=200, sample_bytes=100_000)

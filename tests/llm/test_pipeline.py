@@ -38,5 +38,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     ]
 
 
+def test_every_stage_copes_with_odd_rows_on_its_own(spark, tmp_path):
+    odd = documents(spark, [None, "", prose(0), prose(0), "ann@example.org"], doc_id=[1, 2, 3, 3, None])
+    docs, data_dir = with_clashing_columns(odd), write_tables(spark, tmp_path, odd)
+    kept = [[key for (key,) in rows_of(stage(spark, docs, data_dir), "doc_id")] for _, stage in corpus_pipeline.STAGES]
+    assert kept == [[3, 3], [None, 1, 3], *[[None, 1, 2, 3, 3]] * 3]
+    redacted = corpus_pipeline.redact_personal_data(spark, docs.union(docs), data_dir).where("NOT doc_id <=> 3")
+    assert rows_of(redacted, "text") == [(text,) for text in (None, "", "[EMAIL]") for _ in range(2)]
+    tokens = rows_of(corpus_pipeline.encode_tokens(spark, docs, data_dir), "doc_id", "token_ids")
+    assert tokens[1:3] == [(1, []), (2, [])] and tokens[3] == tokens[4]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).isEmpty()
