@@ -1,11 +1,14 @@
 """Token ids of whole texts from a `tokenizers` definition.
 
-A byte-level BPE never merges across the space before a word. With such a tokenizer, a chunk of texts is cut there,
-and the library encodes each distinct word once. Any other tokenizer gets the texts whole. The ids are the same.
+A byte-level BPE never merges across the white space before a word, or from a letter to a punctuation mark. With such
+a tokenizer, texts are cut there, and the library encodes each distinct word of a task once, many to a line. Any other
+tokenizer gets the texts whole. The ids are the same.
 """
 
 import json
 import os
+import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gridloom.llm.texts import chunks
+from gridloom.llm.texts import chunks, offsets
 from gridloom.tasks import ship_module
 
 ship_module(__name__)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 16 << 10
+_BATCH_BYTES = 256 << 10
+_WORDS_PER_LINE = 64
+_REMEMBERED_BYTES = 8 << 20
+_SPACES, _MARKS = b" \t\n\r", b".,;:!?"
 # The first bytes of all white space beyond ASCII in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -38,48 +44,83 @@ class Encoder:
     """A tokenizer inside a task. It adds no special tokens, and neither truncates nor pads."""
 
     def __init__(self, definition: str):
+        # Spark already gives every core a task, so the library must not start a thread for each.
+        os.environ.setdefault("RAYON_NUM_THREADS", "2")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(json.loads(definition))
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._cuts_words = _is_plain_byte_bpe(json.loads(definition))
+        self._is_space, self._is_letter = _byte_set(_SPACES), _byte_set(string.ascii_letters.encode())
+        self._is_mark = _byte_set(_MARKS) & ~_byte_set(b"".join(added))
+        self._starts_word = ~_byte_set([*range(ord(" ") + 1), *_WIDE_SPACE_LEADS, *(token[0] for token in added)])
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and where each text's ids start and then where the last ones stop."""
-        words, first_words = self._words(texts)
-        coded = pc.dictionary_encode(words)
-        known = [self._encode_each(batch.to_pylist()) for batch in chunks(coded.dictionary, _BATCH_BYTES)]
-        per_word = pa.chunked_array(known, pa.large_list(pa.uint32())).combine_chunks().take(coded.indices)
-        return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[first_words]
-
-    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The texts cut before their words' spaces, without a copy, and the number of words before each text."""
-        texts = texts.cast(pa.large_string())
-        _, bounds, content = texts.buffers()
-        bounds = np.frombuffer(bounds, np.int64, len(texts) + 1, 8 * texts.offset)
-        content = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        if not self._cuts_words:
+            per_text = self._encode_each(texts)
+            return per_text.flatten().to_numpy(), per_text.offsets.to_numpy()
+        content, bounds = _bytes_and_bounds(texts)
+        cuts = self._cuts(content, bounds)
+        coded = pc.dictionary_encode(pa.concat_arrays([self._known, _between(content, cuts)]))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[len(self._known) :])])
+        per_word = ids.take(coded.indices[len(self._known) :])
+        kept = np.searchsorted(_bytes_and_bounds(coded.dictionary)[1][1:], _REMEMBERED_BYTES)
+        self._known, self._known_ids = coded.dictionary[:kept], ids[:kept]
+        return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+
+    def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(content) + 1, bool)
+        spaces, marks = np.flatnonzero(self._is_space[content[:-1]]), np.flatnonzero(self._is_mark[content])
         is_cut[spaces] = self._starts_word[content[spaces + 1]]
+        # What follows the last byte of a text belongs to the next one.
         is_cut[bounds[1:] - 1] = False
+        is_cut[marks] = self._is_letter[content[marks - 1]]
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        return words, np.searchsorted(cuts, bounds)
+        return np.flatnonzero(is_cut)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word that begins with its space can follow any other on a line. The tokens' lengths tell them apart."""
+        content, bounds = _bytes_and_bounds(words)
+        first, second = (content.take(bounds[:-1] + step, mode="clip") for step in (0, 1))
+        follows = np.append(self._is_space[first] & self._starts_word[second] & (np.diff(bounds) > 1), False)
+        follows[::_WORDS_PER_LINE] = False
+        ids = self._encode_each(_between(content, bounds[~follows])).flatten()
+        token_bounds = offsets(self._token_bytes[ids.to_numpy()])
+        if token_bounds[-1] != len(content):
+            return self._encode_each(words)
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        lots = []
+        for batch in chunks(texts, _BATCH_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
+            lots.append(pa.array([encoding.ids for encoding in encodings], self._known_ids.type))
+        return pa.concat_arrays([self._known_ids[:0], *lots])
+
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    extras = (definition["normalizer"], splitter.get("add_prefix_space"), model.get("dropout"), model.get("unk_token"))
+    spans_spaces = any(it["lstrip"] or it["rstrip"] or it["content"].split() != [it["content"]] for it in added)
+    return splits_at_spaces and not any(extras) and not spans_spaces
 
-    def _encode_each(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
 
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
-def _word_starts(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spans_spaces = any(token["rstrip"] or " " in token["content"] for token in added)
-    if not splits_at_spaces or spans_spaces or definition["normalizer"] or definition["model"].get("dropout"):
-        return np.zeros(256, bool)
-    allowed = np.arange(256) > ord(" ")
-    allowed[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return allowed
+
+def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    texts = texts.cast(pa.large_string())
+    _, bounds, content = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _between(content: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))

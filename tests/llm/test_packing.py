@@ -16,7 +16,7 @@ from gridloom.llm.token_ids import Encoder, load_definition
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of, without_broadcasts
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "a", "The", "'s", "'", "12", ".", "é", "漢", "\xa0", " ", "\x85", "\x1f", "<"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "a", "The", "'s", "'", "1", ".", ",", "é", "漢", "\xa0", " ", "\x85", "\x1f", "<"]
 
 
 @pytest.fixture(scope="module")
