@@ -10,21 +10,23 @@ product is computed that the plain layout would not need.
 """
 
 import math
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import IntegralType, StructType
 
 from gridloom.errors import InputError
+from gridloom.functions.columns import named
 from gridloom.llm.vectors import is_finite, matrix
 from gridloom.operators.skew import salted_join
 from gridloom.tasks import ship_module
@@ -39,6 +41,8 @@ _BLOCKS_PER_TASK = 16
 _LEAST_VARIANCE = 1e-10
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _POSITION_BITS = 33
+# The code by which MLlib tells a dense matrix from a sparse one.
+_DENSE = 1
 
 
 @dataclass(frozen=True)
@@ -110,63 +114,89 @@ def transform(
     if not count:
         return nothing
     blocks = _RowBlocks(numbered.withColumn("vector", F.col("row")[vector]), count, model.mean, block_values)
-    projected = blocks.times(model.projection).mapValues(np.ndarray.tolist)
     whitened = (
-        rows.sparkSession.createDataFrame(projected, "block bigint, rows array<array<double>>", verifySchema=False)
-        .selectExpr("block", "posexplode(rows) AS (place, whitened)")
-        .selectExpr(f"block * {blocks.height} + place AS number", "whitened")
+        blocks.times(model.projection)
+        .selectExpr("*", "explode(sequence(0, height - 1)) AS place")
+        .selectExpr(
+            f"block * {blocks.height}L + place AS number",
+            f"array({', '.join(f'values[place + {n} * height]' for n in range(len(model.explained)))}) AS whitened",
+        )
     )
     row = F.col("row").withField("whitened", F.col("whitened")).alias("row")
     return numbered.join(whitened.hint("merge"), "number").select(row).select("row.*")
 
 
 class _RowBlocks:
-    """Centred rows in blocks of consecutive numbers, and their two block products."""
+    """Centred rows in blocks of consecutive numbers, and their two block products.
+
+    Blocks enter and leave MLlib as DataFrames, through the two calls that PySpark's own wrapper makes. Its RDD form
+    would pickle every number on the way.
+    """
 
     def __init__(self, numbered: DataFrame, count: int, mean: np.ndarray, block_values: int):
         self._count, self._width, self.height = count, len(mean), max(1, block_values // len(mean))
-        self._context = numbered.sparkSession.sparkContext
-        blocks = math.ceil(count / self.height)
+        self._spark, blocks = numbered.sparkSession, math.ceil(count / self.height)
         self._lanes = math.ceil(math.sqrt(blocks))
-        tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(blocks, self._context.defaultParallelism))
-        self._packed = (
-            numbered.selectExpr(f"int(number DIV {self.height}) AS block", "number", "vector")
-            .repartitionById(tasks, "block")
-            .groupBy("block")
-            .applyInArrow(_packer(mean), "block int, columns binary")
-            .rdd
+        tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(blocks, self._spark.sparkContext.defaultParallelism))
+        dealt = numbered.selectExpr(f"int(number DIV {self.height}) AS block", "number", "vector")
+        self._blocks = _as_matrices(
+            dealt.repartitionById(tasks, "block"),
+            lambda rows: matrix(rows.sort_by("number")["vector"], len(mean), np.float64) - mean,
         )
-        self._rows = self._in_lanes(lambda block, lanes: block % lanes)
+        self._rows = self._in_lanes(f"block % {self._lanes}")
 
     def scatter(self) -> np.ndarray:
         """The transpose times the matrix. Each block's share lands in a cell of its own, and the cells are added."""
-        shares = self._in_lanes(lambda block, lanes: block // lanes).transpose().multiply(self._rows)
-        return shares.blocks.map(lambda cell: cell[1].toArray()).treeReduce(np.add)
+        shares = self._in_lanes(f"block DIV {self._lanes}").transpose().multiply(self._rows)
+        return _added_up(_cells(shares), lambda share: share)
+
+    def times(self, projection: np.ndarray) -> DataFrame:
+        """The `_cells` of the rows times the projection, of which every lane gets a copy."""
+        lanes = self._spark.range(self._lanes).selectExpr("int(id) AS block")
+        copies = _as_matrices(lanes.repartitionById(math.isqrt(self._lanes), "block"), lambda _: projection)
+        diagonal = _block_matrix(copies, "block", projection.shape, [self._lanes * size for size in projection.shape])
+        return _cells(self._rows.multiply(diagonal))
+
+    def _in_lanes(self, lane: str) -> BlockMatrix:
+        return _block_matrix(self._blocks, lane, (self.height, self._width), (self._count, self._lanes * self._width))
+
+
+def _as_matrices(rows: DataFrame, build: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Per `block`, the array that is built from its rows, as a dense MLlib `matrix`."""
+    schema = StructType().add("block", "integer").add("matrix", MatrixUDT())
+    matrix_type = to_arrow_type(MatrixUDT.sqlType())
+
+    def pack(group: pa.Table) -> pa.Table:
+        values = build(group)
+        fields = (_DENSE, *values.shape, None, None, values.ravel("F"), False)
+        return pa.table({"block": group["block"][:1], "matrix": pa.array([fields], matrix_type)})
+
+    return rows.groupBy("block").applyInArrow(pack, schema)
+
 
-    def times(self, projection: np.ndarray) -> RDD:
-        """Each block's number and its rows times the projection, of which every lane gets a copy."""
-        lanes, (width, outputs) = self._lanes, projection.shape
-        dense = DenseMatrix(width, outputs, projection.ravel("F"))
-        copies = self._context.range(lanes, numSlices=math.ceil(lanes / _BLOCKS_PER_TASK))
-        diagonal = BlockMatrix(copies.map(lambda n: ((n, n), dense)), width, outputs, lanes * width, lanes * outputs)
-        return self._rows.multiply(diagonal).blocks.map(lambda cell: (cell[0][0], cell[1].toArray()))
+def _block_matrix(blocks: DataFrame, lane: str, block_shape: Sequence[int], shape: Sequence[int]) -> BlockMatrix:
+    placed = blocks.selectExpr(f"struct(bigint(block) AS row, bigint({lane}) AS lane)", "matrix")
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", placed, *block_shape, *shape), *block_shape)
 
-    def _in_lanes(self, choose_lane: Callable[[int, int], int]) -> BlockMatrix:
-        width, lane_of = self._width, partial(choose_lane, lanes=self._lanes)
 
-        def placed(packed) -> tuple[tuple[int, int], DenseMatrix]:
-            values = np.frombuffer(packed.columns)
-            return (packed.block, lane_of(packed.block)), DenseMatrix(len(values) // width, width, values)
+def _cells(product: BlockMatrix) -> DataFrame:
+    """A row per block of a product: its row of blocks, its `height`, and its `values` column by column."""
+    cells = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model).toDF("place", "matrix")
+    fields = F.unwrap_udt("matrix")
+    return cells.select(*named(block="place._1", height=fields["numRows"], values=fields["values"]))
 
-        return BlockMatrix(self._packed.map(placed), self.height, width, self._count, self._lanes * width)
 
+def _added_up(cells: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of a small array over all cells: within each task, and then along a tree."""
 
-def _packer(mean: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    def pack(rows: pa.Table) -> pa.Table:
-        centred = matrix(rows.sort_by("number")["vector"], len(mean), np.float64) - mean
-        return pa.table({"block": rows["block"][:1], "columns": [centred.tobytes("F")]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for height, values in zip(batch["height"].to_pylist(), batch["values"]):
+                total = total + term(values.values.to_numpy().reshape(-1, height).T)
+        yield pa.record_batch({"total": [pickle.dumps(total)]})
 
-    return pack
+    return cells.mapInArrow(add, "total binary").rdd.map(lambda row: pickle.loads(row.total)).treeReduce(np.add)
 
 
 def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -188,7 +218,7 @@ def _sums(vectors: DataFrame) -> list:
     return [int(total) if exact else total for _, total in sorted(totals.collect())]
 
 
-def _covariance(blocks: RDD, count: int) -> np.ndarray:
+def _covariance(cells: DataFrame, count: int) -> np.ndarray:
     """Of rows that are centred but for rounding, and about their own mean."""
-    moments = blocks.values().map(lambda rows: np.vstack([rows.T @ rows, rows.sum(axis=0)])).treeReduce(np.add) / count
+    moments = _added_up(cells, lambda rows: np.vstack([rows.T @ rows, rows.sum(axis=0)])) / count
     return moments[:-1] - np.outer(moments[-1], moments[-1])
