@@ -126,7 +126,6 @@ def unpartitioned_bus_inputs(buses: DataFrame, demand: DataFrame, factors: DataF
     sourced = buses.withColumns(
         formulas(target_year=target_year("period"), demand_zones="sort_array(array_distinct(demand_zones))")
     ).withColumn("zone_set", F.xxhash64(F.to_json(F.struct(*_ZONE_SET))))
-    sourced = materialize(sourced.select("zone_set", *dict.fromkeys([*keys, *_ZONE_SET])))
     summed = zone_set_hours(sourced.select("zone_set", *_ZONE_SET), demand, factors)
     return shared_join(sourced.select("zone_set", *keys), summed, ["zone_set"], keys).select(*keys, *summed.columns[1:])
 

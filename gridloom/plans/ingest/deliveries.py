@@ -6,6 +6,7 @@ written as Parquet or CSV by its suffix, in place of an earlier run's. Side repo
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from gridloom.sources import workbooks
 from gridloom.sources.deliveries import Deliveries
 from gridloom.sources.sinks import beside, table_format, write_sifted, write_table, write_tables
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize, output_or_new
+from gridloom.workspace import materialize, output_or_new, run_together
 
 
 def capacity_factor_ingest(
@@ -50,10 +51,14 @@ def capacity_factor_ingest(
     if strict:
         refuse_any(missing, "capacity-factor files are missing")
     lines = deliveries.lines(layout.folder)
-    headers = materialize(wide_profiles.factor_headers(lines, layout))
+    headers, _ = run_together(
+        spark,
+        partial(materialize, wide_profiles.factor_headers(lines, layout)),
+        partial(write_table, missing, beside(output, "missing")),
+    )
     parsed = wide_profiles.parse_factor_files(deliveries.without_repeats(lines), headers, layout)
     written = write_sifted(parsed, output, wide_profiles.FACTOR_COLUMNS, ["path", "line_no", "weather_year"])
-    write_tables({beside(output, "missing"): missing, beside(output, "summary"): quality.factor_summary(written)})
+    write_table(quality.factor_summary(written), beside(output, "summary"))
     return written
 
 
