@@ -8,13 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridloom import schemas
+from gridloom import schemas, workspace
 from gridloom.errors import InputError
 from gridloom.plans.market.studies import scenario_dispatch_sweep
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.filesystem import Manifest
 from gridloom.streaming import profiles, revenue, shedding
-from gridloom.workspace import shared_root
 from tests import systems
 from tests.support import LOADED, arrow_table, assert_matches_sql, rows_of
 
@@ -112,13 +111,13 @@ def test_a_revised_hour_rewrites_only_its_own_series(spark, tmp_path, zones):
         assert pq.read_table(max(output.glob(f"{table}/rows/*"))).num_rows == rewritten
 
 
-def test_a_long_stream_that_compacts_reads_few_files_and_leaves_no_scratch(spark, tmp_path):
-    loads, scratch = tmp_path / "capacity_factors.parquet", Path(shared_root(spark).removeprefix("file:"))
+def test_a_long_stream_that_compacts_reads_few_files_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: f"{tmp_path}/shared")
+    loads = tmp_path / "capacity_factors.parquet"
     loads.mkdir()
     for number in range(10):
         revision = systems.factors("Z", "solar", [number / 16], loaded_at=LOADED.replace(minute=number))
         pq.write_table(arrow_table(schemas.CAPACITY_FACTORS, revision), loads / f"{number}.parquet")
-    before = set(scratch.glob("gridloom/scratch/*"))
     store = profiles.stream_profile_upsert(spark, str(tmp_path), f"{tmp_path}/out", files_per_batch=1, compact_every=3)
     assert rows_of(store, "capacity_factor") == [(9 / 16,)] and len(store.inputFiles()) == 1
-    assert set(scratch.glob("gridloom/scratch/*")) == before
+    assert list((tmp_path / "shared/gridloom/scratch").iterdir()) == []
