@@ -38,17 +38,18 @@ _BATCH = 32
 # A bound may exceed the cost to beat by this share, which covers both a tie and rounding.
 _MARGIN = 10 * EQUAL_COST
 _IS_SOUND = "size(unknown_assets) + size(over_limit) = 0"
-_NETWORK = (*SCENARIO_YEAR, "regions", "period_weights", "bus_a", "link_mw")
+# While it is scored, a candidate is a run of its own, a *variant* of its source.
+_VARIANT_ID = "xxhash64(run_id, candidate)"
+_NETWORK = (*SCENARIO_YEAR, "regions", "period_weights", "periods", "bus_a", "link_mw")
 
 
 @dataclass(frozen=True)
 class LinkedMarkets:
-    """What all candidates of a run share: the run, its `assets`, its `hours`, and the `periods` in which any clear."""
+    """What all candidates of a run share: its `assets`, its `hours`, and the run with the `periods` that have any."""
 
     runs: DataFrame
     assets: DataFrame
     hours: DataFrame
-    periods: DataFrame
 
     @classmethod
     def of(cls, pairs: DataFrame, capacities: DataFrame, demand: DataFrame, factors: DataFrame) -> "LinkedMarkets":
@@ -67,7 +68,9 @@ class LinkedMarkets:
         )
         peaks = {f"peak_mw_{side}": f"max(demand_mw_{side})" for side in coupling.SIDES}
         periods = hours.groupBy(*RUN_PERIOD).agg(*named(hours="count(*)", **peaks)).join(offered, list(RUN_PERIOD))
-        return cls(pairs.drop("capacity_limits"), assets, hours, materialize(periods.where("both_offer")))
+        listed = f"sort_array(collect_list(struct(period, weight, hours, {', '.join(peaks)})))"
+        cleared = periods.where("both_offer").groupBy("run_id").agg(*named(periods=listed))
+        return cls(materialize(pairs.drop("capacity_limits").join(cleared, "run_id", "left")), assets, hours)
 
 
 def stated_sizes(candidates: DataFrame) -> DataFrame:
@@ -114,11 +117,10 @@ def faults(checked: DataFrame, markets: LinkedMarkets) -> DataFrame:
     of_linked_runs = salted_join(checked, markets.runs.select("run_id"), ["run_id"], ["candidate"], "left_semi")
     steps_passed = stack(
         checked.selectExpr("run_id", f"{_IS_SOUND} AS sound"),
-        markets.runs.selectExpr("run_id", "true AS linked"),
-        markets.periods.selectExpr("run_id", "true AS clears"),
+        markets.runs.selectExpr("run_id", "periods IS NOT NULL AS clears"),
     )
-    first_failure = """CASE WHEN count(linked) = 0 THEN 'not_a_two_region_base_run'
-        WHEN count(clears) = 0 THEN 'no_hours' WHEN count_if(sound) = 0 THEN 'no_candidate_left' END"""
+    first_failure = """CASE WHEN count(clears) = 0 THEN 'not_a_two_region_base_run'
+        WHEN count_if(clears) = 0 THEN 'no_hours' WHEN count_if(sound) = 0 THEN 'no_candidate_left' END"""
     return stack(
         of_linked_runs.selectExpr("run_id", "string(candidate)", reasons).where("size(assets) > 0"),
         steps_passed.groupBy("run_id").agg(*named(reason=first_failure)).where("reason IS NOT NULL"),
@@ -131,21 +133,21 @@ def score(checked: DataFrame, markets: LinkedMarkets, favourites: DataFrame | No
     `favourites` names candidates that are coupled whatever their bound. A good guess also prunes more of the rest.
     """
     counts = checked.where(_IS_SOUND).groupBy("run_id").agg(*named(candidates="count(*)"))
-    networks = materialize(markets.runs.select("run_id", *_NETWORK).join(counts, "run_id"))
+    networks = materialize(markets.runs.select("run_id", *_NETWORK).dropna(subset="periods").join(counts, "run_id"))
     variants = materialize(
         salted_join(checked.where(_IS_SOUND), networks, ["run_id"], ["candidate"])
-        .withColumns(formulas(source_run_id="run_id", run_id="xxhash64(run_id, candidate)"))
+        .withColumns(formulas(source_run_id="run_id", run_id=_VARIANT_ID))
         .withColumns(formulas(batch=f"xxhash64(source_run_id, pmod(run_id, ceil(candidates / {_BATCH})))"))
     )
     curves = coupling.pooled_curves(variants, fleets(variants, markets, "batch"))
     curves = materialize(curves.drop(*SCENARIO_YEAR, "asset", "bus", "bus_a", "carrier"))
-    names = variants.select("run_id", "source_run_id", "candidate", "candidates")
+    names = variants.select("run_id", "source_run_id", "periods", "candidate", "candidates")
     bounded = materialize(_lower_bounds(variants, curves, markets).join(names, "run_id"))
 
-    first = bounded.groupBy("source_run_id").agg(*named(run_id="min_by(run_id, struct(bound_eur, candidate))"))
+    first = bounded.groupBy("source_run_id").agg(*named(run_id="min(struct(bound_eur, run_id)).run_id"))
     if favourites is not None:
-        first = first.union(favourites.selectExpr("run_id", "xxhash64(run_id, candidate)")).distinct()
-    costed = materialize(_running_costs(first, curves, markets))
+        first = first.union(favourites.selectExpr("run_id", _VARIANT_ID))
+    costed = materialize(_running_costs(bounded.join(first, "run_id", "left_semi"), curves, markets))
     to_beat = costed.join(bounded, "run_id").groupBy("source_run_id").agg(*named(eur="min(capital_eur + variable_eur)"))
     compared = salted_join(bounded, materialize(to_beat), ["source_run_id"], ["run_id"])
     rivals = compared.where(f"bound_eur <= eur + {_MARGIN} * abs(eur)").join(costed, "run_id", "left_anti")
@@ -222,9 +224,9 @@ def _lower_bounds(variants: DataFrame, curves: DataFrame, markets: LinkedMarkets
     bound = f"if(weight < 0, double('-inf'), weight * (capital_eur + {least_running}))"
     return (
         curves.groupBy(*RUN_PERIOD)
-        .agg(*standing, *named(source_run_id="first(source_run_id)"))
+        .agg(*standing)
         .join(running, list(RUN_PERIOD), "left")
-        .transform(_with_period, markets)
+        .join(variants.selectExpr("run_id", "inline(periods)"), list(RUN_PERIOD))
         .groupBy("run_id")
         .agg(*named(capital_eur="sum(weight * capital_eur)", bound_eur=f"sum({bound})"))
     )
@@ -232,19 +234,13 @@ def _lower_bounds(variants: DataFrame, curves: DataFrame, markets: LinkedMarkets
 
 def _running_costs(variants: DataFrame, curves: DataFrame, markets: LinkedMarkets) -> DataFrame:
     """The `variable_eur` and `shed_mwh` of each variant, with its hours coupled."""
-    variants = materialize(variants.select("run_id", "source_run_id"))
+    variants = materialize(variants.select("run_id", "source_run_id", "periods"))
     own_curves = salted_join(curves, variants.select("run_id"), ["run_id"], ["period"], "left_semi")
     return (
         coupling.couple(coupling.borrowed_hours(variants, markets.hours), own_curves)
         .groupBy(*RUN_PERIOD)
         .agg(*named(yearly_eur=f"avg(cost_eur) * {HOURS_PER_YEAR}", shed_mwh="sum(shed_a_mw + shed_b_mw)"))
-        .join(variants, "run_id")
-        .transform(_with_period, markets)
+        .join(variants.selectExpr("run_id", "inline(periods)"), list(RUN_PERIOD))
         .groupBy("run_id")
         .agg(*named(variable_eur="sum(weight * yearly_eur)", shed_mwh="sum(shed_mwh)"))
     )
-
-
-def _with_period(totals: DataFrame, markets: LinkedMarkets) -> DataFrame:
-    periods = markets.periods.withColumnRenamed("run_id", "source_run_id")
-    return salted_join(materialize(totals), periods, ["source_run_id", "period"], ["run_id"])
