@@ -1,5 +1,6 @@
 """Language identification on made-up languages, and Viterbi against trying every labelling."""
 
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -44,6 +45,24 @@ def test_viterbi_finds_the_best_labelling_of_each_text(lengths, seed, penalty):
         assert worth[tuple(labels[start:stop])] == max(worth.values())
 
 
+def test_a_word_s_verdict_is_that_of_counting_n_grams_without_hashing(spark):
+    def grams(word: str) -> list[tuple[int, str]]:
+        padded = f" {word} "
+        return [(size, padded[max(end - size, 0) : end]) for size in range(1, 5) for end in range(2, len(padded) + 1)]
+
+    texts = {lang: say(lang, 12) for lang in ("aa", "bb")}
+    counts = [Counter(gram for word in text.split() for gram in grams(word)) for text in texts.values()]
+    words, expected = ["late", "tela", "lateit", "teba", "kesa", "xla"], []
+    for word in words:
+        shares = np.array([[own[gram] / own.total() for own in counts] for gram in grams(word)])
+        shares = shares[shares.any(axis=1)]
+        evidence = np.log(0.99 * shares / shares.mean(axis=1, keepdims=True) + 0.01).sum(axis=0) / 4
+        certainty = 1 / (1 + np.exp(-min(np.ptp(evidence), 6)))
+        expected.append((list(texts)[evidence.argmax()], pytest.approx(certainty, abs=2e-3)))
+    fitted = language.fit(documents(spark, texts.values(), lang=texts))
+    assert [(it.lang, it.score) for it in verdicts(spark, fitted, words)] == expected
+
+
 def test_unseen_texts_get_their_language(spark, model):
     assert model.languages == ["aa", "bb", "cc"]
     cases = [(lang, say(lang, words, 2000 + words).upper()) for lang in SYLLABLES for words in (3, 10, 50, 30_000)]

@@ -11,7 +11,7 @@ import pytest
 
 from gridloom.llm.pii import redaction
 from gridloom.llm.pii.boosting import BoostedTrees
-from gridloom.llm.pii.candidates import CERTAIN_KINDS, FEATURES
+from gridloom.llm.pii.candidates import CERTAIN_KINDS, FEATURES, KINDS, candidates
 from gridloom.llm.pii.examples import made_up_examples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -96,6 +96,20 @@ def test_unseen_examples_are_judged_well(spark, model):
     assert np.mean(caught) > 0.95 and np.mean(alarms) < 0.03
 
 
+def test_the_selection_is_that_of_a_plain_loop_over_the_candidates(spark, model):
+    def is_likely(span) -> bool:
+        margin = model.trees.margin(np.array([span.features or 0]))
+        return span.features is None or model.calibration.probability(margin)[0] >= model.thresholds[span.kind]
+
+    examples = made_up_examples(spark, count=400, seed=2).selectExpr("text", f"{candidates('text')} AS proposed")
+    for row in examples.withColumn("found", redaction.find_spans(model)).collect():
+        chosen, accepted = [], filter(is_likely, row.proposed)
+        for span in sorted(accepted, key=lambda it: (it.start, -it.end, KINDS.index(it.kind))):
+            if span.kind in CERTAIN_KINDS or not any(end >= span.end for *_, end in chosen):
+                chosen.append((span.kind, span.start, span.end))
+        assert sorted(row.found) == sorted(chosen)
+
+
 def test_long_runs_and_many_spans_neither_overflow_nor_stall(spark, model):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "1." * 100_000, "x@y" + ".z" * 100_000]
     texts = [*runs, "é a@b.c " * 20_000]

@@ -68,6 +68,21 @@ def test_the_prior_is_recovered_from_hosts_of_very_unequal_size(spark):
     assert quality_rules.fit_prior(hosts) == pytest.approx((2, 8), rel=0.1)
 
 
+def test_host_verdicts_are_those_of_integrating_each_posterior(spark):
+    chance = np.random.default_rng(1)
+    sizes = chance.integers(2, 80, 150)
+    failed = 1 + chance.binomial(sizes - 2, chance.beta(3, 4, len(sizes)))
+    rows = [{"host": h, "failed_rules": ["x"] * int(n < failed[h])} for h in range(150) for n in range(sizes[h])]
+    verdicts = quality_rules.host_verdicts(frame(spark, "host int, failed_rules array<string>", rows))
+    (alpha, beta), rates = quality_rules.fit_prior(verdicts), np.linspace(0, 1, 20_001)
+    for row in verdicts.collect():
+        density = rates ** (alpha + failed[row.host] - 1) * (1 - rates) ** (beta + (sizes - failed)[row.host] - 1)
+        mean = np.average(rates, weights=density)
+        spread = np.average((rates - mean) ** 2, weights=density) ** 0.5
+        assert (row.shrunk_rate, row.rejected) == (pytest.approx(mean), mean - 2 * spread > 0.5)
+    assert 5 < verdicts.where("rejected").count() < 50
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     docs = documents(spark, [prose(0)] * 3, doc_id=[1, 1, None])
     assert rows_of(quality_rules.judge_documents(docs), "doc_id", "kept") == [(None, True), (1, True), (1, True)]
