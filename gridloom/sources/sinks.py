@@ -1,5 +1,6 @@
 """Plain outputs: tables as Parquet or CSV, and documents as JSON."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -58,32 +59,33 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
 def write_sifted(parsed: DataFrame, path: str, columns: Sequence[str], place: Sequence[str]) -> DataFrame:
     """`write_table` for the `columns` of the rows without a `reason`. The `place` of the others is quarantined.
 
-    The rows are computed once, by a single write that routes them into two folders. One holds the finished files of
-    the table. In the other, each rejected row has its details packed into the last of the `columns`, which is text.
+    The rows are computed once, by a single write that routes them into two folders of a new staging folder. One holds
+    the finished files of the table, which are then moved into place. In the other, each rejected row has its details
+    packed into the last of the `columns`, which is text. Until all rows are written, the earlier table stays.
     """
     spark, (file_format, options), carrier = parsed.sparkSession, table_format(path), columns[-1]
-    table, details = parsed.select(*columns), parsed.select(*place, "reason")
-    is_rejected, (accepted, rejected) = F.isnotnull("reason"), (f"{path}/rejected={it}" for it in ("false", "true"))
-    packed = F.when(is_rejected, F.to_json(F.struct(*details.columns))).otherwise(F.col(carrier))
-    routed = parsed.select(*columns[:-1], packed.alias(carrier), is_rejected.alias("rejected"))
-    for output in (path, beside(path, "quarantine")):
+    no_rows, details = parsed.select(*columns).limit(0), parsed.select(*place, "reason").schema
+    staging, quarantine = f"{path}.staging-{uuid.uuid4().hex}", beside(path, "quarantine")
+    accepted, rejected = f"{staging}/rejected=false", f"{staging}/rejected=true"
+    for output in (path, quarantine):
         require_replaceable(spark, output)
-    routed.write.option(_MARK_SUCCESS, False).save(path, file_format, "overwrite", "rejected", **options)
-
-    found = table.limit(0)
-    if Location(spark, rejected).exists():
-        found = spark.read.load(rejected, file_format, table.schema, **options)
-    write_table(found.select(F.inline(F.array(F.from_json(carrier, details.schema)))), beside(path, "quarantine"))
-    files = Location(spark, accepted).find("part-*")
-    for name in files:
-        Location(spark, f"{accepted}/{name}").move_to(f"{path}/{name}")
-    for own_folder in (accepted, rejected):
-        Location(spark, own_folder).remove()
-    if files:
+
+    def scan(folder: str) -> DataFrame:
+        return spark.read.load(folder, file_format, no_rows.schema, **options)
+
+    packed = F.when(F.isnull("reason"), F.col(carrier)).otherwise(F.to_json(F.struct(*details.names)))
+    routed = parsed.select(*columns[:-1], packed.alias(carrier), F.isnotnull("reason").alias("rejected"))
+    try:
+        routed.write.save(staging, file_format, partitionBy="rejected", **options)
+        faults = scan(rejected) if Location(spark, rejected).exists() else no_rows
+        write_table(faults.select(F.inline(F.array(F.from_json(carrier, details)))), quarantine)
+        no_rows.write.option(_MARK_SUCCESS, False).save(path, file_format, "overwrite", **options)
+        for name in Location(spark, accepted).find("part-*"):
+            Location(spark, f"{accepted}/{name}").move_to(f"{path}/{name}")
         Location(spark, f"{path}/_SUCCESS").create_text("")
-    else:
-        table.limit(0).write.save(path, file_format, "append", **options)
-    return spark.read.load(path, file_format, table.schema, **options)
+    finally:
+        Location(spark, staging).remove()
+    return scan(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
