@@ -72,18 +72,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: that with the smallest id and, among its versions, longest text.
 
-    Rows without an id cannot be told apart, and all stay.
+    Rows without an id cannot be told apart, and all stay. Texts move only if their id repeats, or if the ids to be
+    dropped are too many to broadcast.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    per_id = groups.groupBy("doc_id").agg(*named(loses="max(doc_id != component_id)", versions="count(*)"))
+    marked = materialize(per_id.where("loses OR versions > 1"))
+    keyed = docs.select(*named(doc_id="bigint(doc_id)", row=F.struct("*")))
+    alone = salted_join(keyed, marked.select("doc_id"), ["doc_id"], ["row.text"], "left_anti").select("row.*")
+    repeated = marked.where("NOT loses").select("doc_id")
+    if repeated.isEmpty():
+        return alone
     preferred = Window.partitionBy("doc_id").orderBy(F.desc(F.octet_length("row.text")), "row.text")
-    return (
-        docs.select(*named(doc_id="bigint(doc_id)", row=F.struct("*")))
-        .join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-        .withColumn("place", F.row_number().over(preferred))
-        .where("place = 1")
-        .select("row.*")
-        .union(docs.where("doc_id IS NULL"))
-    )
+    versions = salted_join(keyed, repeated, ["doc_id"], ["row.text"], "left_semi")
+    return alone.union(versions.withColumn("place", F.row_number().over(preferred)).where("place = 1").select("row.*"))
 
 
 def close_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE, grids: int = 2) -> DataFrame:
