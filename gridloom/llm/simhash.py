@@ -3,6 +3,9 @@
 A fingerprint is cut into 32 segments of two bits, and the number of set bits in each is one coordinate of a point.
 A flipped bit moves the point by one step, so the Manhattan distance of two points never exceeds the bit distance
 of their fingerprints. A range join over the grid of points thus finds every close pair, and the bits then decide.
+
+Points are shuffled by coarse cells, over half the axes. Inside a task the other axes form finer cells, so the rows
+that a point sends do not grow with the corpus, and a full coarse cell is not compared pair by pair.
 """
 
 from collections.abc import Iterator
@@ -13,12 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 from xxhash import xxh64_intdigest
 
 from gridloom.errors import InputError
 from gridloom.functions.columns import named
 from gridloom.llm.components import connected_components
-from gridloom.llm.texts import list_array, map_texts, offsets, ranges, run_starts, words
+from gridloom.llm.texts import list_array, map_texts, offsets, ranges, run_starts, slices, words
 from gridloom.operators.skew import salted_join, spread
 from gridloom.tasks import ship_module
 from gridloom.workspace import materialize
@@ -32,9 +36,8 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 8192
 _AXES = 32
 _POINTS_AT_ONCE = 1024
-_BLOCK_POINTS = 256
-# Beyond this many fingerprints, chance meetings in half the axes cost more than searching all axes at once.
-_TWO_GRID_POINTS = 100_000_000
+_BLOCK_POINTS = 1 << 15
+_PAIRS_AT_ONCE = 1 << 19
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -53,13 +56,16 @@ def near_duplicate_groups(
 
     Fingerprints link if at most `max_distance` bits differ. Equal ones are searched for once, however many. Rows
     that share an id are versions of one document and so in one group. A row without an id links no others, and
-    has a group only if a row with an id has the same fingerprint.
+    has a group only if a row with an id has the same fingerprint. Ids must be integers, so give `xxhash64` of any
+    other kind. Other columns are ignored, and an empty table gives no rows.
     """
+    if not isinstance(docs.schema["doc_id"].dataType, IntegralType | NullType):
+        raise InputError("doc_id must be an integer")
     prints = materialize(
         docs.select(*named(doc_id="bigint(doc_id)", fingerprint=fingerprint(F.col("text"), shingle_words)))
     )
     points = materialize(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = close_fingerprints(points, max_distance, grids=2 if points.count() <= _TWO_GRID_POINTS else 1)
+    links = close_fingerprints(points, max_distance)
     components = connected_components(links.unionByName(_version_links(prints, points)))
     labels = materialize(
         points.join(components, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS component_id")
@@ -94,7 +100,7 @@ def close_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE, grid
     The axes are shared out among `grids` grids, in one of which a close pair is within `max_distance // grids`
     steps. Each point probes the cells up to half that far and is filed in those up to the other half, so the pair
     meets in some cell. Fewer grids mean more cells per point and fewer chance meetings; the links are the same.
-    Crowded cells are split into blocks, and a probe meets a block as one row.
+    Crowded cells are split into blocks. A task holds one block at a time, and the probes stream past it.
     """
     if max_distance < 0 or grids < 1 or _AXES % grids:
         raise InputError(f"the distance cannot be negative, and the number of grids must divide {_AXES}")
@@ -107,17 +113,56 @@ def close_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE, grid
     crowded = materialize(
         filed.groupBy("cell").agg(*named(blocks=f"int(ceil(count(*) / {_BLOCK_POINTS}))")).where("blocks > 1")
     )
-    blocks = (
-        salted_join(filed, crowded, ["cell"], ["fingerprint"], "left")
-        .groupBy("cell", *named(block="pmod(hash(fingerprint), coalesce(blocks, 1))"))
-        .agg(*named(members="collect_list(struct(node, fingerprint))"))
-    )
-    probes = salted_join(probes, crowded, ["cell"], ["fingerprint"], "left").selectExpr(
-        "cell", "node", "fingerprint", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS block"
+    filed, probes = (salted_join(side, crowded, ["cell"], ["fingerprint"], "left") for side in (filed, probes))
+    point, blocks = ("node", "fingerprint", "cell"), "coalesce(blocks, 1)"
+    return (
+        filed.selectExpr(*point, f"pmod(hash(fingerprint), {blocks}) AS block", "false AS is_probe")
+        .union(probes.selectExpr(*point, f"explode(sequence(0, {blocks} - 1))", "true"))
+        .repartition("cell", "block")
+        .sortWithinPartitions("cell", "block", "is_probe")
+        .mapInArrow(partial(_meet, max_distance=max_distance, grids=grids), "node long, partners array<long>")
     )
-    close = f"filter(members, member -> bit_count(member.fingerprint ^ fingerprint) BETWEEN 1 AND {max_distance})"
-    met = probes.join(blocks, ["cell", "block"]).selectExpr("node", f"{close}.node AS partners")
-    return met.where("size(partners) > 0")
+
+
+def _meet(batches: Iterator[pa.RecordBatch], max_distance: int, grids: int) -> Iterator[pa.RecordBatch]:
+    """Verify the pairs that share a block and a fine cell. The points of a batch's last block stay for the next."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        node, bits, cell, block, is_probe = (column.to_numpy() for column in rows.columns)
+        group = np.cumsum((np.diff(cell, prepend=0) != 0) | (np.diff(block, prepend=0) != 0))
+        held = rows.filter(~is_probe & (group == group[-1])).to_batches()
+
+        bits = bits.view(np.uint64)
+        in_low_half = 2 * (cell.view(np.uint64) >> (64 // grids)) < grids
+        other_half = np.where(in_low_half, bits >> 32, bits & 0xFFFF_FFFF)
+        for probe, member in _fine_pairs(other_half, group, is_probe, max_distance):
+            distance = np.bitwise_count(bits[probe] ^ bits[member])
+            close = np.flatnonzero((0 < distance) & (distance <= max_distance))
+            firsts = run_starts(probe[close])
+            partners = list_array(pa.array(node[member[close]]), np.diff(firsts, append=len(close)))
+            yield pa.record_batch({"node": node[probe[close[firsts]]], "partners": partners})
+
+
+def _fine_pairs(
+    half: np.ndarray, group: np.ndarray, is_probe: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The probes and points of one group that are within half the distance in one of two grids of eight axes."""
+    members = np.flatnonzero(~is_probe)
+    probes = np.flatnonzero(is_probe & np.isin(group, group[members]))
+
+    def keyed(rows: np.ndarray, grid: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        owner, cell = _cells(half[rows], grid, 4, steps, directions=(-1, 1))
+        key = group[rows[owner]] << 18 | cell.view(np.int64)
+        order = np.argsort(key)
+        return rows[owner[order]], key[order]
+
+    for grid in range(2):
+        (member, filed), (probe, sought) = keyed(members, grid, 0), keyed(probes, grid, max_distance // 2)
+        first = np.searchsorted(filed, sought)
+        met = np.searchsorted(filed, sought, "right") - first
+        for some in slices(np.arange(len(met)), met, _PAIRS_AT_ONCE):
+            yield np.repeat(probe[some], met[some]), member[ranges(first[some], met[some])]
 
 
 def _version_links(prints: DataFrame, points: DataFrame) -> DataFrame:

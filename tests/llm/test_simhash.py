@@ -4,13 +4,15 @@ import random
 import string
 from itertools import combinations
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from gridloom.errors import InputError
 from gridloom.llm import simhash
 from gridloom.llm.components import connected_components
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
-from tests.support import frame, rows_of, settings, without_broadcasts
+from tests.support import executed_plans, frame, rows_of, settings, without_broadcasts
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -63,14 +65,21 @@ def test_the_range_join_finds_exactly_the_close_pairs(spark, distance, grids):
     assert {tuple(sorted((node, other))) for node, others in found for other in others} == plain_links(prints, distance)
 
 
-def test_a_crowded_cell_is_split_without_losing_links(spark):
+def test_a_crowded_cell_is_split_without_losing_links(spark, monkeypatch):
     # Every segment has one bit set, so that all of these fingerprints are the same point.
     prints = [0x5555_5555_5555_5555 ^ int(f"{swaps:b}".replace("1", "3"), 4) for swaps in range(1024)]
-    with without_broadcasts(spark):
+    monkeypatch.setattr(simhash, "_BLOCK_POINTS", 256)
+    with without_broadcasts(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
         found = simhash.close_fingerprints(as_points(spark, prints)).collect()
     assert {tuple(sorted((node, other))) for node, others in found for other in others} == plain_links(prints, 3)
 
 
+def test_fine_cells_spare_a_full_coarse_cell_nearly_all_comparisons():
+    half = np.tile(np.random.default_rng(0).integers(0, 1 << 32, 5000, np.uint64), 2)
+    pairs = simhash._fine_pairs(half, np.zeros(10_000, int), np.arange(10_000) >= 5000, 3)
+    assert sum(len(probes) for probes, _ in pairs) < 0.01 * 5000**2
+
+
 def test_components_of_a_long_chain_and_a_hub_spread_over_many_tasks(spark):
     chance = random.Random(0)
     chain = chance.sample(range(150), 150)
@@ -90,3 +99,13 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "fingerprint", "place") == [(key, "mine", "mine") for key in (None, 3, 7, 9, 11)]
+
+
+def test_texts_with_unique_ids_are_not_shuffled_and_other_ids_are_refused(spark):
+    docs = documents(spark, map(prose, [0, 1, 0]))
+    kept = simhash.drop_near_duplicates(docs)
+    with executed_plans(spark) as plans:
+        assert rows_of(kept, "doc_id") == [(0,), (1,)]
+    assert plans and "Exchange hashpartitioning" not in "".join(plans)
+    with pytest.raises(InputError, match="integer"):
+        simhash.near_duplicate_groups(docs.selectExpr("concat('doc ', doc_id) AS doc_id", "text"))
