@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
-Every stage takes the documents that the one before it kept. All but the last return the columns they were given.
+Every stage takes the documents that the one before it kept. All but the last return the columns they were given, and
+none is disturbed by further columns. Texts are read whole, however long, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +12,38 @@ from gridloom.llm.pii import redaction
 from gridloom.llm.pii.examples import made_up_examples
 from gridloom.llm.queries import read_table
 from gridloom.llm.subwords import PieceModel
-from gridloom.workspace import materialize
+from gridloom.llm.texts import bound_batches
+from gridloom.workspace import Scratch, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a rule, null and empty ones among them, and all those of rejected hosts."""
+    bound_batches(spark)
     return quality_rules.keep_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose fingerprints of three-word shingles link within three bits."""
+    """Keep the smallest id of each group whose fingerprints of three-word shingles link within three bits.
+
+    Null and empty texts form one group. Of rows that repeat an id, one stays, and rows without an id all stay.
+    """
+    bound_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark` table."""
+    """Drop the documents that hold an item of the folder's `benchmark` table.
+
+    Null and empty texts hold none and stay. Repeated rows share their verdict.
+    """
     return decontamination.drop_contaminated(docs, decontamination.split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and change any `n_chars` by as much. No document is dropped."""
+    """Replace personal data by placeholders, and change any `n_chars` by as much. No document is dropped.
+
+    Null and empty texts stay as they are, and repeated rows are redacted alike.
+    """
     model = redaction.fit(made_up_examples(spark))
     if "n_chars" not in docs.columns:
         return redaction.redact(docs, model)
@@ -39,7 +52,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document: `doc_id`, `token_ids`, their `parity` with SentencePiece, their `round_trip` and `n_tokens`."""
+    """Per document: `doc_id`, `token_ids`, their `parity` with SentencePiece, their `round_trip` and `n_tokens`.
+
+    A null or empty text has no tokens, and repeated rows each get theirs.
+    """
+    bound_batches(spark)
     tokens = PieceModel.load(spark).encode(F.col("text"))
     encoded = docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
     return encoded.withColumn("n_tokens", F.size("token_ids"))
@@ -55,8 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet to the shared folder.
+
+    A stage's tables are removed as soon as the next stage has written its own.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), Scratch()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with Scratch() as own:
+            docs = materialize(stage(spark, docs, sf_dir))
+        earlier.release()
+        earlier = own
     return docs

@@ -20,12 +20,14 @@ from gridloom.llm.pii import redaction
 from gridloom.llm.pii.candidates import CERTAIN_KINDS
 from gridloom.llm.pii.examples import made_up_examples
 from gridloom.llm.subwords import PieceModel
+from gridloom.llm.texts import bound_batches
 from gridloom.llm.token_ids import load_definition
 from gridloom.llm.vectors import quantised
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `{name}.parquet` of a data folder."""
+    """The table `{name}.parquet` of a data folder. Every query starts here, so this also sizes the Arrow batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

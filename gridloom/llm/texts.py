@@ -36,17 +36,19 @@ class Pieces(NamedTuple):
         return Pieces(self.values.filter(wanted), self.owner[wanted.to_numpy(zero_copy_only=False)])
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Give a session smaller Arrow batches, unless it has chosen a size. Entry points call this, operators never.
+
+    Spark's own batches of long texts take hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_texts(
     text: Column, result_type: str, make_kernel: Callable[[], Kernel], chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column computed from whole texts. Each task makes the kernel once and feeds it `chunks`.
-
-    Spark's own batches of long texts take hundreds of megabytes outside the heap, so unless the session has chosen
-    a size for them, it is given a smaller one.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    """A column computed from whole texts. Each task makes the kernel once and feeds it `chunks`."""
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
