@@ -66,7 +66,7 @@ class ParquetFiles:
 
     `loose` gives the URI of each file by the `path` under which it is to appear. `packed` has the `path` and
     `content` of more. A file has a fault if it cannot be read to its end, holds a value that its column's type
-    would change, or lacks one of the `required` columns.
+    would change, or lacks one of the `required` columns. Like Spark's own file index, this keeps a line per loose file.
     """
 
     def __init__(
