@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridloom.errors import InputError
 from gridloom.functions.columns import named
 from gridloom.llm.texts import run_starts
-from gridloom.llm.vectors import is_finite, matrix, quantised
+from gridloom.llm.vectors import is_finite, magnitude, matrix, quantised
 from gridloom.operators.skew import task_count
 from gridloom.tasks import ship_module
 from gridloom.workspace import materialize
@@ -140,13 +140,14 @@ class _Grid:
     @classmethod
     def of(cls, usable: DataFrame, places: int, block_values: int) -> "_Grid":
         rows = materialize(usable)
-        squared_length = "aggregate(vector, 0D, (sum, entry) -> sum + coalesce(pow(entry, 2), double('inf')))"
-        count, anchors, width, greatest_score = rows.selectExpr(
-            "count(*)",
-            "count_if(is_anchor)",
-            "coalesce(max(CASE WHEN is_anchor THEN size(vector) END), 0)",
-            f"coalesce(max({squared_length}), 0)",
-        ).first()
+        score_bound = F.coalesce(magnitude(F.col("vector")) ** 2 * F.array_size("vector"), F.lit(math.inf))
+        sizes = named(
+            rows="count(*)",
+            anchors="count_if(is_anchor)",
+            width="coalesce(max(CASE WHEN is_anchor THEN size(vector) END), 0)",
+            greatest_score=F.zeroifnull(F.max(score_bound)),
+        )
+        count, anchors, width, greatest_score = rows.select(*sizes).first()
         if greatest_score >= _ANY_SCORE:
             raise InputError("these vectors are too long for 64-bit scores; choose a smaller scale")
         if greatest_score < 1 << 30:

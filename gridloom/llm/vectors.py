@@ -1,6 +1,6 @@
 """Columns of embeddings: which are usable, how they become integers, and how a task sees them as a matrix."""
 
-import sys
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,20 @@ ship_module(__name__)
 
 def is_finite(vector: Column) -> Column:
     """Whether the vector is there and none of its entries is null, NaN or infinite. Never null."""
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) <= sys.float_info.max).eqNullSafe(True)
+    # A search that finds nothing gives null, not false, if the list holds a null.
+    entries = vector.cast("array<double>")
+    return (~F.array_contains(entries, math.nan) & (magnitude(entries) < math.inf)).eqNullSafe(True)
 
 
-def quantised(vector: Column, scale: float, shift: int = 0) -> Column:
-    """Each entry as the integer `floor(scale * entry) + shift`, or null if that is not within 62 bits."""
+def magnitude(vector: Column) -> Column:
+    """The largest absolute entry, or 0 if there is none. Unlike a lambda over the entries, this is compiled."""
+    return F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"), F.lit(0.0))
 
-    def to_integer(entry: Column) -> Column:
-        scaled = entry.cast("double") * float(scale)
-        return F.when(F.abs(scaled) + abs(shift) < 2.0**62, F.floor(scaled) + shift)
 
-    return F.transform(vector, to_integer)
+def quantised(vector: Column, scale: float, shift: int = 0) -> Column:
+    """Each entry as the integer `floor(scale * entry) + shift`. The vector is null if one is not within 62 bits."""
+    integers = F.transform(vector.cast("array<double>"), lambda entry: F.floor(entry * float(scale)) + shift)
+    return F.when(magnitude(vector) * abs(scale) + abs(shift) < 2.0**62, integers)
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: np.dtype | None = None) -> np.ndarray:
