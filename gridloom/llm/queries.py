@@ -23,6 +23,7 @@ from gridloom.llm.subwords import PieceModel
 from gridloom.llm.texts import bound_batches
 from gridloom.llm.token_ids import load_definition
 from gridloom.llm.vectors import quantised
+from gridloom.workspace import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -156,16 +157,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per embedding and principal component, with the whitened value and the figures of the fit.
 
     Entries are taken as fixed-point integers, so that `deviation`, the squared distance from the mean times the
-    squared number of fitted vectors, is exact. It is null where it passes 64 bits.
+    squared number of fitted vectors, is exact.
     """
     rows = read_table(spark, data_dir, "embeddings")
-    rows = rows.select("vec_id", quantised(F.col("embedding"), scale=64, shift=1_000_000).alias("embedding"))
+    fixed_point = quantised(F.col("embedding"), scale=64, shift=1_000_000)
+    rows = materialize(rows.select("vec_id", fixed_point.alias("embedding")))
     model = whitening.fit(rows)
-    sums = f"try_cast(array({', '.join(map(str, model.sums))}) AS array<bigint>)"
-    gaps = f"zip_with(embedding, {sums}, (entry, sum) -> try_subtract(try_multiply({model.count}L, entry), sum))"
-    deviation = F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))")
     return (
-        whitening.transform(rows.withColumn("deviation", deviation), model)
+        whitening.transform(rows.withColumn("deviation", model.deviation(F.col("embedding"))), model)
         .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
         .select(
             "vec_id",

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegralType, StructType
@@ -65,6 +65,26 @@ class Whitening:
         """The centre of the fitted vectors."""
         return np.array([total / self.count for total in self.sums])
 
+    def deviation(self, vector: Column) -> Column:
+        """For an integer vector, its squared distance from the mean times the squared `count`, which is exact.
+
+        It is null where it would pass 63 bits, and for a vector that `fit` would pass over.
+        """
+        origin, rest = np.array([divmod(total, self.count) for total in self.sums], np.int64).reshape(-1, 2).T
+
+        @F.arrow_udf("bigint")
+        def measure(vectors: pa.Array) -> pa.Array:
+            steps = matrix(vectors.fill_null([]), len(origin), np.int64) - origin
+            too_large = np.square(steps * float(self.count) - rest).sum(axis=1) > 0.999999 * 2.0**63
+            unknown = too_large | vectors.is_null().to_numpy(zero_copy_only=False)
+            return pa.array(np.square(steps * self.count - rest).sum(axis=1), mask=unknown)
+
+        return measure(F.when(self.takes(vector), vector))
+
+    def takes(self, vector: Column) -> Column:
+        """Whether a vector is finite and of the fitted length."""
+        return is_finite(vector) & (F.size(vector) == len(self.sums)) & (self.count > 0)
+
 
 def fit(
     rows: DataFrame, components: int = 16, vector: str = "embedding", block_values: int = BLOCK_VALUES
@@ -106,7 +126,7 @@ def transform(
     Rows whose vector `fit` would pass over are dropped. All others stay, with their other columns, also if they
     repeat or hold nulls there. An empty table gives no rows, and a model without components gives empty lists.
     """
-    usable = rows.where(is_finite(rows[vector]) & (F.size(rows[vector]) == (len(model.sums) or None)))
+    usable = rows.where(model.takes(rows[vector]))
     nothing = usable.withColumn("whitened", F.array().cast("array<double>"))
     if not len(model.explained):
         return nothing

@@ -77,3 +77,10 @@ def test_without_two_distinct_vectors_there_are_no_components(spark):
     copies, nothing = embeddings(spark, [[0.1, 2]] * 3), embeddings(spark, [])
     assert rows_of(whitening.transform(copies, whitening.fit(copies)), "whitened") == [([],)] * 3
     assert whitening.transform(nothing, whitening.fit(nothing)).isEmpty()
+
+
+def test_the_deviation_is_exact_or_null(spark):
+    model = whitening.fit(embeddings(spark, [[10**15, 0], [10**15 + 1, 0], [10**15, -2]], "bigint"))
+    rows = embeddings(spark, [[10**15, 0], [10**15, 10**9], [0, 0], [1], [1, None], None], "bigint")
+    found = [row.it for row in by_id(rows.withColumn("it", model.deviation(rows.embedding)), "vec_id")]
+    assert found == [1 + 4, 1 + (3 * 10**9 + 2) ** 2, None, None, None, None]
