@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,32 @@ from gridloom.session import build_session
 from tests import awkward
 from tests.support import write_folder
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.fixture
+def side_by_side(request, tmp_path_factory) -> None:
+    """Run all of a module's tests that use this fixture at once, since on tiny data each keeps only one core busy.
+
+    Such a test gets a `tmp_path` of its own. Its other fixtures are shared, and it must leave the session as it is.
+    """
+    with ThreadPoolExecutor(4) as pool:
+        for test in request.session.items:
+            if test.module is request.module and "side_by_side" in test.fixturenames and _OUTCOME not in test.stash:
+                given = {name: request.getfixturevalue(name) for name in inspect.signature(test.function).parameters}
+                if "tmp_path" in given:
+                    given["tmp_path"] = tmp_path_factory.mktemp("own")
+                test.stash[_OUTCOME] = pool.submit(test.function, **given)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A test that ran `side_by_side` passes or fails here as it did there."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():

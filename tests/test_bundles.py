@@ -14,6 +14,8 @@ from gridloom.sources.bundle_store import BundleStore
 from tests import systems
 from tests.support import assert_matches_sql, hour, query, rows_of, write_files, write_folder
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def csv_bundle(folder: str, mw: float) -> dict[str, str]:
     return {

@@ -8,6 +8,8 @@ from gridloom.plans.prepare import cases, inputs, networks
 from tests import systems
 from tests.support import rows_of, write_files, write_folder
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 CASE_FILE = """
 investment_periods: [2030, 2040]
 climate_years: [1995, 2009]

@@ -15,6 +15,8 @@ from gridloom.sources.tables import Tables
 from tests import plain_market, systems
 from tests.support import frame, rows_of, without_broadcasts, write_folder
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 CANDIDATES = "run_id bigint, candidate string, asset string, mw double"
 # One EUR an hour, for the ten years of a period.
 DECADE = 10 * 8760
@@ -28,8 +30,8 @@ def gas_sizes(run_id: int) -> list[tuple]:
     return [(run_id, name, "B_gas_2030", mw) for name, mw in {"lean": 45, "tight": 55, "ample": 100}.items()]
 
 
-@pytest.fixture
-def data_dir(tmp_path) -> str:
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
     """A has 100 MW of wind, which give 50 MW in one hour and 25 MW in the other, and B has gas. Each needs 40 MW.
 
     Per MW and hour, wind costs 30 EUR of capital, and gas 5 EUR of capital and 50 EUR to run. Run 2 repeats run 1,
@@ -37,7 +39,7 @@ def data_dir(tmp_path) -> str:
     """
     link = systems.link("A", "B", 20)
     return write_folder(
-        tmp_path / "data",
+        tmp_path_factory.mktemp("data"),
         model_cases=[systems.case("AB", [link], capacity_limits=[{"technology": "wind", "limit_mw": 150}])],
         model_runs=[
             *(systems.run(run_id, "AB", [link]) for run_id in (1, 2)),
@@ -178,6 +180,7 @@ def world(spark, tmp_path_factory) -> RandomSystems:
 
 
 def test_bounds_hold_and_prune_most_candidates_without_losing_the_cheapest(spark, world):
+    spark = spark.newSession()
     tables = Tables(spark, world.data_dir)
     with without_broadcasts(spark):
         pairs = with_case(coupling.two_region_runs(tables.runs), tables.cases, ["capacity_limits"], "left")

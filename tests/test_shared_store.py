@@ -22,6 +22,8 @@ from gridloom.sources.tables import Tables
 from tests import plain_market, systems
 from tests.support import assert_same_rows, query, rows_of, stopped_before_commit, write_files, write_folder
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 LINK = systems.link("A", "B", 20)
 FIGURES = ("consumer_surplus_meur", "producer_surplus_meur", "congestion_rent_meur", "sew_meur", "reclearing_meur")
 
@@ -47,8 +49,7 @@ def solved(folder: str, wind: str = "wind_2030", wind_mw: float = 100, price: fl
     return files
 
 
-@pytest.fixture
-def source(tmp_path) -> Path:
+def source_in(tmp_path: Path) -> Path:
     """A solved base, and profiles that have one hour more than it dispatched."""
     write_folder(
         tmp_path / "data",
@@ -60,8 +61,9 @@ def source(tmp_path) -> Path:
     return Path(write_files(tmp_path / "data", solved("S/weather_2009", run_at="2026-01-01T00:00:00+00:00")))
 
 
-def test_a_forced_build_joins_the_imported_runs_and_can_be_repeated(spark, source, tmp_path):
+def test_a_forced_build_joins_the_imported_runs_and_can_be_repeated(spark, tmp_path):
     """With 40 MW more, the link is full in the first hour and A's price is 0. All other prices fall from 60 to 50."""
+    source = source_in(tmp_path)
     theirs = {"base_model_case": "S", "forced_capacity": {"extra_mw": 10, "base_output_dir": "output/S/weather_2009"}}
     write_files(
         source,
@@ -92,8 +94,8 @@ def test_a_forced_build_joins_the_imported_runs_and_can_be_repeated(spark, sourc
     assert (run.folder, run.base_folder, run.forced_capacity) == (ours, "output/S/weather_2009", (100, 40, 140))
 
 
-def test_import_publication_study_and_welfare_chain_in_one_folder(spark, source):
-    folder = str(source)
+def test_import_publication_study_and_welfare_chain_in_one_folder(spark, tmp_path):
+    folder = str(source_in(tmp_path))
     measured = bundles.import_parquet_bundles(spark, folder, output=folder)
     assert measured.where("measure = 'dispatch_mw'").count() == 8
     assert rows_of(result_store_publish(spark, folder, output=folder), "dispatch_rows", "dispatch_mwh") == [(4, 160)]
@@ -104,7 +106,8 @@ def test_import_publication_study_and_welfare_chain_in_one_folder(spark, source)
     assert rows_of(BundleStore(spark, folder).runs(), "origin", "kind") == [("imported", "base"), ("study", "forced")]
 
 
-def test_a_failed_publication_clears_no_finding(spark, source, tmp_path):
+def test_a_failed_publication_clears_no_finding(spark, tmp_path):
+    source = source_in(tmp_path)
     output, flows = f"{tmp_path}/store", source / "output/S/weather_2009" / BUNDLE_FILES["hourly_flows"]
     sound = flows.read_bytes()
     flows.write_bytes(b"")
@@ -116,7 +119,7 @@ def test_a_failed_publication_clears_no_finding(spark, source, tmp_path):
     assert BundleStore(spark, output).runs().isEmpty()
 
 
-def test_a_store_gains_columns_and_tables_but_no_column_changes_its_type(spark, source, tmp_path):
+def test_a_store_gains_columns_and_tables_but_no_column_changes_its_type(spark, tmp_path):
     store = BundleStore(spark, f"{tmp_path}/store")
     runs = spark.range(2).selectExpr("id AS run_id", "string(id) AS scenario", "2009S AS weather_year")
     store.publish(runs, {"hourly_prices": runs.selectExpr("*", "7D AS price_eur_per_mwh")})
@@ -132,7 +135,7 @@ def test_a_store_gains_columns_and_tables_but_no_column_changes_its_type(spark,
 
     BundleStore(spark, f"{tmp_path}/other").publish(runs.drop("run_id"), {})
     with pytest.raises(InputError, match="does not hold model runs"):
-        bundles.import_parquet_bundles(spark, str(source), f"{tmp_path}/other")
+        bundles.import_parquet_bundles(spark, str(source_in(tmp_path)), f"{tmp_path}/other")
 
 
 def test_the_sample_bundles_give_what_pandas_a_plain_market_and_sql_give(spark, medium_dir, tmp_path):

@@ -1,5 +1,7 @@
 """Studies publish runs on which the ordinary reports work."""
 
+import shutil
+
 import pytest
 
 from gridloom.errors import InputError
@@ -13,15 +15,17 @@ from gridloom.sources.bundle_store import BundleStore
 from tests import systems
 from tests.support import rows_of, write_folder
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 LINK = systems.link("B", "A", 30)
 
 
-@pytest.fixture
-def data_dir(tmp_path) -> str:
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
     """A solved run of two regions, in which A has wind and a battery and B has only an old gas plant."""
     limits = [{"technology": "wind", "limit_mw": 150}]
     return write_folder(
-        tmp_path / "data",
+        tmp_path_factory.mktemp("data"),
         model_cases=[
             systems.case("AB", [LINK], climate_years=[2009, 2010, 2011], capacity_limits=limits),
             systems.case("A", scenario="never run"),
@@ -117,7 +121,8 @@ def test_an_island_has_local_names_and_sunk_capital(spark, data_dir, tmp_path):
         islanding.islanding_study(spark, data_dir, region="C")
 
 
-def test_studies_and_comparisons_chain_within_one_folder(spark, data_dir):
+def test_studies_and_comparisons_chain_within_one_folder(spark, data_dir, tmp_path):
+    data_dir = shutil.copytree(data_dir, f"{tmp_path}/data")
     studies.linked_dispatch_sweep(spark, data_dir, output=data_dir, weather_year=2009)
     studies.forced_build_study(spark, data_dir, output=data_dir, extra_mw=12.5)
     islanding.islanding_study(spark, data_dir, output=data_dir)
