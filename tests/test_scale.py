@@ -125,7 +125,8 @@ def test_the_largest_table_is_scanned_once(spark, small_dir, cluster_like, capsy
 def test_an_ingest_parses_and_writes_its_hours_once(spark, awkward_dir, job):
     with executed_plans(spark) as plans:
         job(spark, awkward_dir)
-    assert len(re.findall(r"InsertIntoHadoopFsRelationCommand .*\btimestep\b", "".join(plans))) == 1
+    hours, clearing_out = (plan for plan in plans if re.search(r"FsRelationCommand .*\btimestep\b", plan))
+    assert "FileScan" in hours and "FileScan" not in clearing_out and "<empty>" in clearing_out
     assert "".join(plans).count("Generate inline(years") == 1
 
 
