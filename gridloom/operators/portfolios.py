@@ -24,7 +24,7 @@ from gridloom.functions.finance import period_weight
 from gridloom.functions.naming import RUN_FOLDER
 from gridloom.operators import coupling, market
 from gridloom.operators.networks import TECHNOLOGY_OF_ASSET
-from gridloom.operators.runs import run_series
+from gridloom.operators.runs import latest, run_series
 from gridloom.operators.sizing import EQUAL_COST
 from gridloom.operators.skew import salted_join, shared_join
 from gridloom.operators.stacking import stack
@@ -174,8 +174,10 @@ def cheapest(scored: DataFrame) -> DataFrame:
 def as_runs(winners: DataFrame, checked: DataFrame, markets: LinkedMarkets, scenario: str) -> DataFrame:
     """Each winner as a run derived from its source, under the `scenario` given as SQL.
 
-    The folder names the source too, so the winners of a source and of its rerun do not replace each other.
+    The folder names the source too, so the winners of a source and of its rerun do not replace each other. So does
+    the scenario of all but the latest source's, which leaves that one to the reports that take the latest run.
     """
+    newest = latest(markets.runs.select("run_id", "run_at", *SCENARIO_YEAR)).selectExpr("run_id", "true AS is_latest")
     derived = formulas(
         scenario=scenario,
         kind="'chosen'",
@@ -186,11 +188,12 @@ def as_runs(winners: DataFrame, checked: DataFrame, markets: LinkedMarkets, scen
     )
     return (
         winners.join(checked.select(F.struct(*CANDIDATE).alias("key"), "sizes"), F.struct(*CANDIDATE) == F.col("key"))
-        .join(markets.runs, "run_id")
+        .join(markets.runs.join(newest, "run_id", "left"), "run_id")
         .withColumns(derived)
         .withColumns(formulas(folder=f"concat({RUN_FOLDER}, '/from_', source_run_id)"))
         .withColumns(formulas(run_id="xxhash64(folder)"))
-        .drop("key")
+        .withColumns(formulas(scenario="if(is_latest, scenario, concat(scenario, '_from_', source_run_id))"))
+        .drop("key", "is_latest")
     )
 
 

@@ -80,8 +80,8 @@ def test_each_winner_is_published_and_a_rerun_replaces_only_its_own(spark, data_
     assert rows_of(linked_portfolio_choice(spark, data_dir, f"{tmp_path}/again.csv", output), "shed_mwh") == [(10,)]
     stored = Tables(spark, output)
     assert rows_of(stored.store.runs(), "scenario", "source_run_id", "candidate", "objective_eur") == [
-        ("S_chosen", 1, "tight", 5400 * DECADE),
         ("S_chosen", 2, "lean", (3225 + 51_875) * DECADE),
+        ("S_chosen_from_1", 1, "tight", 5400 * DECADE),
     ]
     assert rows_of(stored.capacities.where("carrier = 'gas'"), "p_nom_opt_mw") == [(45,), (55,)]
     assert rows_of(stored.flows, "flow_bus0_to_bus1_mw") == [(-15,), (-5,), (10,), (10,)]
