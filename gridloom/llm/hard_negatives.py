@@ -4,8 +4,8 @@ Each positive opens a window of scores, and the windows of one anchor overlap. T
 disjoint *slots*, so a row is offered to one slot only, however many windows hold it. Every task keeps the best few
 rows per slot. A window is then answered by merging, in descending order, its own slot and all that lie below it.
 
-The search is exact. Anchors are dealt into blocks of bounded size and all rows into stripes. A task holds one block
-and streams one stripe past it, so scores are never stored or shuffled, and a hot label does not burden any one task.
+The search is exact. Anchors are dealt into blocks and all rows into stripes, both of bounded size. A task holds one
+block and streams one stripe past it, so scores are never stored or shuffled, and a hot label burdens no one task.
 """
 
 import math
@@ -31,6 +31,8 @@ ship_module(__name__)
 
 BLOCK_VALUES = 1 << 24
 
+# A stripe only passes through its task, so it may have this many times the numbers of a block.
+_BLOCKS_PER_STRIPE = 8
 _LEAST_STRIPE_ROWS = 2000
 _ROWS_AT_ONCE = (16, 2048)
 _ANCHORS_AT_ONCE = 256
@@ -57,7 +59,7 @@ def mine(
     A score is the inner product of two vectors whose entries are `floor(scale * entry)`. An anchor's positives are
     its best other rows of the same label. Each gets the best rows of other labels whose score is within `window_pct`
     percent of its own, both ends included, so one with a negative score gets none. Ties go to the smaller `key`,
-    which must be an integer. `block_values` bounds the numbers that a task holds, and does not change the result.
+    which must be an integer. `block_values` bounds what a task holds and reads, and does not change the result.
 
     Rows with a null key, label or vector, or with an entry that is null or not finite, take no part. A shorter
     vector counts as filled with zeros. A repeated key counts once, with its greatest label and vector. Other
@@ -143,17 +145,19 @@ class _Grid:
         score_bound = F.coalesce(magnitude(F.col("vector")) ** 2 * F.array_size("vector"), F.lit(math.inf))
         sizes = named(
             rows="count(*)",
+            values="coalesce(sum(1 + array_size(vector)), 0)",
             anchors="count_if(is_anchor)",
             width="coalesce(max(CASE WHEN is_anchor THEN size(vector) END), 0)",
             greatest_score=F.zeroifnull(F.max(score_bound)),
         )
-        count, anchors, width, greatest_score = rows.select(*sizes).first()
+        count, values, anchors, width, greatest_score = rows.select(*sizes).first()
         if greatest_score >= _ANY_SCORE:
             raise InputError("these vectors are too long for 64-bit scores; choose a smaller scale")
         if greatest_score < 1 << 30:
             rows = rows.withColumn("vector", F.col("vector").cast("array<smallint>"))
         blocks = max(1, math.ceil(anchors * (width + 2 * places) / block_values))
-        stripes = min(math.ceil(task_count(rows.sparkSession) / blocks), count // _LEAST_STRIPE_ROWS + 1)
+        to_fill_cluster = min(math.ceil(task_count(rows.sparkSession) / blocks), count // _LEAST_STRIPE_ROWS + 1)
+        stripes = max(to_fill_cluster, math.ceil(values / (_BLOCKS_PER_STRIPE * block_values)))
         return cls(rows, blocks, stripes, next(kind for size, kind in _EXACT_TYPES.items() if greatest_score < size))
 
     @property

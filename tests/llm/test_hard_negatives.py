@@ -66,6 +66,22 @@ def test_blocks_and_stripes_do_not_change_the_triples(spark):
             assert rows_of(found) == expected
 
 
+def test_no_task_reads_the_whole_table_when_the_blocks_alone_fill_the_cluster(spark, monkeypatch):
+    rows = random_rows(4, 600, 7)
+    table = embeddings(spark, rows)
+    loads, deal = [], type(table).repartitionById
+
+    def measured(*arguments):
+        dealt = deal(*arguments)
+        loads.extend(load for _, load in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return dealt
+
+    monkeypatch.setattr(type(table), "repartitionById", measured)
+    found = hard_negatives.mine(table, F.col("vec_id") % 100 == 0, block_values=120)
+    assert rows_of(found) == plain_triples(rows, range(0, 591, 100))
+    assert max(loads) < len(rows) / 3
+
+
 def test_overlapping_windows_share_rows_and_include_both_ends(spark):
     scores = {1: (100, "a"), 2: (90, "a"), 3: (-5, "a"), 4: (101, "b"), 5: (100, "b"), 6: (85, "b"), 7: (85, "c")}
     scores |= {8: (72, "b"), 9: (71, "b"), 10: (-5, "b")}
