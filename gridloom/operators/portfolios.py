@@ -1,76 +1,93 @@
-"""Choosing the cheapest of a table of candidate fleets for each two-region run, over all its hours and periods.
+"""Choosing among a table of candidate fleets for each run, over all its hours and periods.
 
-A fleet costs the capital of its vintages in every period in which they serve, plus a year's running cost with the
-link trading, all weighted by period. Coupling a fleet's hours takes two passes over its offers and a row per hour, so
-most candidates never get that far. Each first gets a lower bound, which is a plain sum over hours and offers:
-
-- the cost of both buses as one pool, as if the link had no limit, or, if that is more,
-- the cost of each bus alone, as if the link brought its full capacity to both for nothing.
-
-The candidate with the least bound is coupled, and then only those whose bound does not exceed its cost. The winner
-is therefore the one that coupling all of them would find.
+A fleet costs the capital of its vintages in every period in which they serve, plus a year's running cost, all weighted
+by period. How the running cost is found depends on the run's network, and is left to a kind of `Markets`.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.conventions import ASSET, HOURS_PER_YEAR, RUN_PERIOD, SCENARIO_YEAR
+from gridloom.conventions import ASSET, SCENARIO_YEAR
 from gridloom.errors import InputError
-from gridloom.functions import formulas, lookup, named, total
+from gridloom.functions import formulas, lookup, named
 from gridloom.functions.columns import finite
-from gridloom.functions.finance import period_weight
 from gridloom.functions.naming import RUN_FOLDER
-from gridloom.operators import coupling, market
+from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.networks import TECHNOLOGY_OF_ASSET
-from gridloom.operators.runs import latest, run_series
+from gridloom.operators.runs import latest
 from gridloom.operators.sizing import EQUAL_COST
-from gridloom.operators.skew import salted_join, shared_join
+from gridloom.operators.skew import running_count, salted_join, shared_join
 from gridloom.operators.stacking import stack
-from gridloom.workspace import materialize, materialize_all
+from gridloom.workspace import Scratch, materialize
 
 CANDIDATE = ("run_id", "candidate")
 COSTS = ("capital_eur", "variable_eur", "total_eur", "shed_mwh")
-
 # A run's candidates meet its hours in batches of about this many, so a run with very many is spread over tasks.
-_BATCH = 32
-# A bound may exceed the cost to beat by this share, which covers both a tie and rounding.
-_MARGIN = 10 * EQUAL_COST
-_IS_SOUND = "size(unknown_assets) + size(over_limit) = 0"
+BATCH = 32
 # While it is scored, a candidate is a run of its own, a *variant* of its source.
-_VARIANT_ID = "xxhash64(run_id, candidate)"
-_NETWORK = (*SCENARIO_YEAR, "regions", "period_weights", "periods", "bus_a", "link_mw")
+VARIANT_ID = "xxhash64(run_id, candidate)"
+
+_IS_SOUND = "size(unknown_assets) + size(over_limit) = 0"
 
 
 @dataclass(frozen=True)
-class LinkedMarkets:
+class Markets(ABC):
     """What all candidates of a run share: its `assets`, its `hours`, and the run with the `periods` that have any."""
 
+    # The columns of a run that its variants need, and the finding against a run with another kind of network.
+    NETWORK: ClassVar[tuple[str, ...]]
+    OTHER_RUN: ClassVar[str]
+
     runs: DataFrame
     assets: DataFrame
     hours: DataFrame
 
     @classmethod
-    def of(cls, pairs: DataFrame, capacities: DataFrame, demand: DataFrame, factors: DataFrame) -> "LinkedMarkets":
-        """The markets of `coupling.two_region_runs` that carry the `capacity_limits` of their case."""
-        pairs = materialize(pairs)
-        sized = formulas(p_nom_opt_mw=market.INSTALLED_MW, limit_mw=lookup("capacity_limits", TECHNOLOGY_OF_ASSET))
-        of_run = ("bus_a", "bus_b", "capacity_limits")
-        at_buses = pairs.select("run_id", *of_run).join(capacities, "run_id").where("bus IN (bus_a, bus_b)")
-        assets, hours = materialize_all(
-            at_buses.withColumns(sized).drop(*of_run, *SCENARIO_YEAR), coupling.paired_hours(pairs, demand, factors)
-        )
-        offered = (
-            market.offers(market.in_service(run_series(pairs, "period_weights"), assets))
-            .groupBy(*RUN_PERIOD)
-            .agg(*named(weight=f"max({period_weight()})", both_offer="min(bus) < max(bus)"))
-        )
-        peaks = {f"peak_mw_{side}": f"max(demand_mw_{side})" for side in coupling.SIDES}
-        periods = hours.groupBy(*RUN_PERIOD).agg(*named(hours="count(*)", **peaks)).join(offered, list(RUN_PERIOD))
-        listed = f"sort_array(collect_list(struct(period, weight, hours, {', '.join(peaks)})))"
-        cleared = periods.where("both_offer").groupBy("run_id").agg(*named(periods=listed))
-        return cls(materialize(pairs.drop("capacity_limits").join(cleared, "run_id", "left")), assets, hours)
+    @abstractmethod
+    def of(cls, runs: DataFrame, capacities: DataFrame, demand: DataFrame, factors: DataFrame) -> "Markets":
+        """The markets of those `runs` that are of this kind. Each carries the `capacity_limits` of its case."""
+
+    @abstractmethod
+    def result_tables(self, runs: DataFrame, assets: DataFrame) -> dict[str, DataFrame]:
+        """The capacities and hourly results of runs made by `as_runs`, given their `fleets`, by table name."""
+
+    @abstractmethod
+    def _costs(self, variants: DataFrame, favourites: DataFrame | None, slack: float) -> DataFrame:
+        """The variants with their `bound_eur`, `capital_eur`, `variable_eur` and `shed_mwh`."""
+
+    def score(self, checked: DataFrame, favourites: DataFrame | None = None, slack: float = 0) -> DataFrame:
+        """Each sound candidate with its `COSTS`, and `bound_eur`, below which its total cannot lie.
+
+        A candidate may be pruned, and then has only its capital, if it is sure to cost more than the cheapest plus
+        the share `slack`, which is at most 1. `favourites` names candidates that are never pruned.
+        """
+        sound = checked.where(_IS_SOUND)
+        counts = sound.groupBy("run_id").agg(*named(candidates="count(*)"))
+        networks = self.runs.select("run_id", "periods", *self.NETWORK).dropna(subset="periods").join(counts, "run_id")
+        with Scratch() as steps:
+            variants = salted_join(sound, materialize(networks), ["run_id"], ["candidate"])
+            variants = variants.withColumns(formulas(source_run_id="run_id", run_id=VARIANT_ID))
+            costed = self._costs(materialize(variants), favourites, slack)
+        totals = formulas(run_id="source_run_id", total_eur="capital_eur + variable_eur")
+        scored = materialize(costed.withColumns(totals).select(*CANDIDATE, "candidates", "bound_eur", *COSTS))
+        steps.release()
+        return scored
+
+
+def limited_assets(runs: DataFrame, capacities: DataFrame) -> DataFrame:
+    """The assets in the regions of each run, none below 0 MW, with the `limit_mw` of their technology."""
+    sized = formulas(p_nom_opt_mw=INSTALLED_MW, limit_mw=lookup("capacity_limits", TECHNOLOGY_OF_ASSET))
+    return (
+        runs.selectExpr("run_id", "regions.bus AS buses", "capacity_limits")
+        .join(capacities, "run_id")
+        .where("array_contains(buses, bus)")
+        .withColumns(sized)
+        .drop("buses", "capacity_limits", *SCENARIO_YEAR)
+    )
 
 
 def stated_sizes(candidates: DataFrame) -> DataFrame:
@@ -88,7 +105,7 @@ def stated_sizes(candidates: DataFrame) -> DataFrame:
     )
 
 
-def check(stated: DataFrame, markets: LinkedMarkets) -> DataFrame:
+def check(stated: DataFrame, markets: Markets) -> DataFrame:
     """A row per candidate with the `sizes` that it changes, its `unknown_assets` and those it takes `over_limit`.
 
     An asset that is already beyond its limit may stay so, but not grow.
@@ -111,67 +128,57 @@ def pin(checked: DataFrame, pins: DataFrame) -> DataFrame:
     return salted_join(checked, pins, ["run_id"], ["candidate"]).withColumns(pinned).select(*checked.columns)
 
 
-def faults(checked: DataFrame, markets: LinkedMarkets) -> DataFrame:
+def faults(checked: DataFrame, markets: Markets) -> DataFrame:
     """The candidates that are out, with the `assets` at fault, and the runs that are left without any."""
     reasons = "stack(2, 'unknown_asset', unknown_assets, 'over_limit', over_limit) AS (reason, assets)"
-    of_linked_runs = salted_join(checked, markets.runs.select("run_id"), ["run_id"], ["candidate"], "left_semi")
+    of_known_runs = salted_join(checked, markets.runs.select("run_id"), ["run_id"], ["candidate"], "left_semi")
     steps_passed = stack(
         checked.selectExpr("run_id", f"{_IS_SOUND} AS sound"),
         markets.runs.selectExpr("run_id", "periods IS NOT NULL AS clears"),
     )
-    first_failure = """CASE WHEN count(clears) = 0 THEN 'not_a_two_region_base_run'
+    first_failure = f"""CASE WHEN count(clears) = 0 THEN '{markets.OTHER_RUN}'
         WHEN count_if(clears) = 0 THEN 'no_hours' WHEN count_if(sound) = 0 THEN 'no_candidate_left' END"""
     return stack(
-        of_linked_runs.selectExpr("run_id", "string(candidate)", reasons).where("size(assets) > 0"),
+        of_known_runs.selectExpr("run_id", "string(candidate)", reasons).where("size(assets) > 0"),
         steps_passed.groupBy("run_id").agg(*named(reason=first_failure)).where("reason IS NOT NULL"),
     )
 
 
-def score(checked: DataFrame, markets: LinkedMarkets, favourites: DataFrame | None = None) -> DataFrame:
-    """Each sound candidate with its `bound_eur` and its `COSTS`, of which a pruned one has only the capital.
-
-    `favourites` names candidates that are coupled whatever their bound. A good guess also prunes more of the rest.
-    """
-    counts = checked.where(_IS_SOUND).groupBy("run_id").agg(*named(candidates="count(*)"))
-    networks = materialize(markets.runs.select("run_id", *_NETWORK).dropna(subset="periods").join(counts, "run_id"))
-    variants = materialize(
-        salted_join(checked.where(_IS_SOUND), networks, ["run_id"], ["candidate"])
-        .withColumns(formulas(source_run_id="run_id", run_id=_VARIANT_ID))
-        .withColumns(formulas(batch=f"xxhash64(source_run_id, pmod(run_id, ceil(candidates / {_BATCH})))"))
-    )
-    curves = coupling.pooled_curves(variants, fleets(variants, markets, "batch"))
-    curves = materialize(curves.drop(*SCENARIO_YEAR, "asset", "bus", "bus_a", "carrier"))
-    names = variants.select("run_id", "source_run_id", "periods", "candidate", "candidates")
-    bounded = materialize(_lower_bounds(variants, curves, markets).join(names, "run_id"))
-
-    first = bounded.groupBy("source_run_id").agg(*named(run_id="min(struct(bound_eur, run_id)).run_id"))
-    if favourites is not None:
-        first = first.union(favourites.selectExpr("run_id", _VARIANT_ID))
-    costed = materialize(_running_costs(bounded.join(first, "run_id", "left_semi"), curves, markets))
-    to_beat = costed.join(bounded, "run_id").groupBy("source_run_id").agg(*named(eur="min(capital_eur + variable_eur)"))
-    compared = salted_join(bounded, materialize(to_beat), ["source_run_id"], ["run_id"])
-    rivals = compared.where(f"bound_eur <= eur + {_MARGIN} * abs(eur)").join(costed, "run_id", "left_anti")
-    return materialize(
-        bounded.join(costed.union(_running_costs(rivals, curves, markets)), "run_id", "left")
-        .withColumns(formulas(run_id="source_run_id", total_eur="capital_eur + variable_eur"))
-        .select(*CANDIDATE, "candidates", "bound_eur", *COSTS)
-    )
-
-
 def cheapest(scored: DataFrame) -> DataFrame:
     """The winner of each run. Among candidates whose totals are all but equal, that is the first by name."""
-    coupled = scored.where("total_eur IS NOT NULL")
-    least = coupled.groupBy("run_id").agg(*named(least_eur="min(total_eur)"))
     return (
-        salted_join(coupled, least, ["run_id"], ["candidate"])
-        .where(f"total_eur - least_eur <= {EQUAL_COST} * abs(least_eur)")
+        _close_to_least(scored, 0)
         .groupBy("run_id")
         .agg(F.min(F.struct("candidate", "candidates", *COSTS)).alias("winner"))
         .select("run_id", "winner.*")
     )
 
 
-def as_runs(winners: DataFrame, checked: DataFrame, markets: LinkedMarkets, scenario: str) -> DataFrame:
+def ranking(scored: DataFrame, slack: float) -> DataFrame:
+    """The candidates that cost at most the share `slack` more than the least, with that `extra_eur` and a `rank`.
+
+    They must have been scored with the same slack. Totals that are all but equal go by name, as in `cheapest`.
+    """
+    step = f"coalesce(floor(try_divide(extra_eur, {EQUAL_COST} * abs(least_eur))), 0)"
+    close = _close_to_least(scored, slack).withColumns(formulas(step=step, one="1L"))
+    ranked = running_count(close, ["run_id"], ["step", "candidate"], "one")
+    return ranked.selectExpr("run_id", "count_before + 1 AS rank", "candidate", "candidates", *COSTS, "extra_eur")
+
+
+def size_ranges(ranked: DataFrame, checked: DataFrame, markets: Markets) -> DataFrame:
+    """Per asset, its `chosen_mw` in the first of a `ranking`, and its `least_mw` and `most_mw` in all its `fleets`."""
+    variants = _with_sizes(ranked, checked).withColumns(formulas(source_run_id="run_id", run_id=VARIANT_ID))
+    ranges = named(
+        chosen_mw="max(CASE WHEN rank = 1 THEN p_nom_opt_mw END)",
+        least_mw="min(p_nom_opt_mw)",
+        most_mw="max(p_nom_opt_mw)",
+        fleets="count(*)",
+    )
+    asset = (*named(run_id="source_run_id"), "asset", "bus", "carrier", "build_year")
+    return fleets(variants, markets, "rank").groupBy(*asset).agg(*ranges)
+
+
+def as_runs(winners: DataFrame, checked: DataFrame, markets: Markets, scenario: str) -> DataFrame:
     """Each winner as a run derived from its source, under the `scenario` given as SQL.
 
     The folder names the source too, so the winners of a source and of its rerun do not replace each other. So does
@@ -187,17 +194,17 @@ def as_runs(winners: DataFrame, checked: DataFrame, markets: LinkedMarkets, scen
         objective_eur="total_eur",
     )
     return (
-        winners.join(checked.select(F.struct(*CANDIDATE).alias("key"), "sizes"), F.struct(*CANDIDATE) == F.col("key"))
+        _with_sizes(winners, checked)
         .join(markets.runs.join(newest, "run_id", "left"), "run_id")
         .withColumns(derived)
         .withColumns(formulas(folder=f"concat({RUN_FOLDER}, '/from_', source_run_id)"))
         .withColumns(formulas(run_id="xxhash64(folder)"))
         .withColumns(formulas(scenario="if(is_latest, scenario, concat(scenario, '_from_', source_run_id))"))
-        .drop("key", "is_latest")
+        .drop("is_latest")
     )
 
 
-def fleets(variants: DataFrame, markets: LinkedMarkets, *carried: str) -> DataFrame:
+def fleets(variants: DataFrame, markets: Markets, *carried: str) -> DataFrame:
     """The assets of each variant's `source_run_id`, at the variant's `sizes` and under its `run_id`."""
     assets = markets.assets.withColumnRenamed("run_id", "source_run_id")
     owners = variants.select("run_id", "source_run_id", "sizes", *carried)
@@ -205,45 +212,16 @@ def fleets(variants: DataFrame, markets: LinkedMarkets, *carried: str) -> DataFr
     return shared_join(owners, assets, ["source_run_id"], ["run_id"]).withColumns(resized).drop("sizes")
 
 
-def _lower_bounds(variants: DataFrame, curves: DataFrame, markets: LinkedMarkets) -> DataFrame:
-    """The `capital_eur` and `bound_eur` of each variant. Hours times offers are summed as they are joined."""
-    batches = variants.selectExpr("batch AS run_id", "source_run_id").distinct()
-    hours = coupling.borrowed_hours(batches, markets.hours).withColumnRenamed("run_id", "batch")
-    cheapest_trade = "if(marginal_cost < 0, link_mw, -link_mw)"
-    dispatches = {"pooled_eur": coupling.POOLED_MW, "apart_eur": coupling.local_mw(cheapest_trade)}
-    running = (
-        market.with_fleet(hours, curves.where("p_nom_opt_mw > 0 AND marginal_cost != 0"), ["batch", "period"])
-        .groupBy(*RUN_PERIOD)
-        .agg(*named(**{name: f"sum({mw} * marginal_cost)" for name, mw in dispatches.items()}))
-    )
-    standing = named(
-        capital_eur=total("p_nom_opt_mw * capital_cost", where="NOT sheds"),
-        firm_mw_a=total("firm_mw", where="at_a"),
-        firm_mw_b=total("firm_mw", where="NOT at_a"),
-    )
-    # Demand that not even shedding covers costs nothing, so there the pool may well be dearer than the true market.
-    pooled = "CASE WHEN firm_mw_a >= peak_mw_a AND firm_mw_b >= peak_mw_b THEN pooled_eur END"
-    least_running = f"coalesce(greatest({pooled}, apart_eur), 0) * {HOURS_PER_YEAR} / hours"
-    bound = f"if(weight < 0, double('-inf'), weight * (capital_eur + {least_running}))"
+def _close_to_least(scored: DataFrame, slack: float) -> DataFrame:
+    costed = scored.where("total_eur IS NOT NULL")
+    least = costed.groupBy("run_id").agg(*named(least_eur="min(total_eur)"))
     return (
-        curves.groupBy(*RUN_PERIOD)
-        .agg(*standing)
-        .join(running, list(RUN_PERIOD), "left")
-        .join(variants.selectExpr("run_id", "inline(periods)"), list(RUN_PERIOD))
-        .groupBy("run_id")
-        .agg(*named(capital_eur="sum(weight * capital_eur)", bound_eur=f"sum({bound})"))
+        salted_join(costed, least, ["run_id"], ["candidate"])
+        .withColumns(formulas(extra_eur="total_eur - least_eur"))
+        .where(F.col("extra_eur") <= (slack + EQUAL_COST) * F.abs("least_eur"))
     )
 
 
-def _running_costs(variants: DataFrame, curves: DataFrame, markets: LinkedMarkets) -> DataFrame:
-    """The `variable_eur` and `shed_mwh` of each variant, with its hours coupled."""
-    variants = materialize(variants.select("run_id", "source_run_id", "periods"))
-    own_curves = salted_join(curves, variants.select("run_id"), ["run_id"], ["period"], "left_semi")
-    return (
-        coupling.couple(coupling.borrowed_hours(variants, markets.hours), own_curves)
-        .groupBy(*RUN_PERIOD)
-        .agg(*named(yearly_eur=f"avg(cost_eur) * {HOURS_PER_YEAR}", shed_mwh="sum(shed_a_mw + shed_b_mw)"))
-        .join(variants.selectExpr("run_id", "inline(periods)"), list(RUN_PERIOD))
-        .groupBy("run_id")
-        .agg(*named(variable_eur="sum(weight * yearly_eur)", shed_mwh="sum(shed_mwh)"))
-    )
+def _with_sizes(candidates: DataFrame, checked: DataFrame) -> DataFrame:
+    sizes = checked.select(F.struct(*CANDIDATE).alias("key"), "sizes")
+    return candidates.join(sizes, F.struct(*CANDIDATE) == F.col("key")).drop("key")

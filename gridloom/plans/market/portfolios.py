@@ -1,16 +1,20 @@
-"""Choosing the fleets of two-region runs among candidates, freely or with one asset forced.
+"""Choosing the fleets of runs with one or two regions among candidates, freely or with one asset forced.
 
 `candidates` is a table, or the path of a Parquet or CSV table, with the `mw` of each `run_id`, `candidate` and
 `asset`. An asset that a candidate leaves out keeps the size that it has in the run. Costs are for a year of each
-period's hours, times the period's weight. Batteries stay idle and are not paid for.
+period's hours, times the period's weight. Batteries stay idle and are not paid for. Where a job has the option
+`linked`, it takes the base runs with two regions, or else those with one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.errors import InputError
 from gridloom.functions import formulas, named, total
-from gridloom.operators import coupling, forced, portfolios
-from gridloom.operators.portfolios import CANDIDATE, COSTS, LinkedMarkets
+from gridloom.operators import forced, portfolios
+from gridloom.operators.linked_markets import LinkedMarkets
+from gridloom.operators.lone_markets import LoneMarkets
+from gridloom.operators.portfolios import CANDIDATE, COSTS, Markets
 from gridloom.operators.runs import base_runs, with_case
 from gridloom.operators.skew import with_keys
 from gridloom.operators.stacking import stack
@@ -33,13 +37,51 @@ def linked_portfolio_choice(
     returned with its costs and the number of `candidates` that competed. Its `job_findings` list the candidates
     that name unknown assets or enlarge one beyond its limit, and the runs for which nothing could be chosen.
     """
-    output = output_or_new(spark, output, "results")
-    markets, checked = _markets_and_candidates(Tables(spark, data_dir), candidates)
-    winners = portfolios.cheapest(portfolios.score(checked, markets))
-    runs = materialize(portfolios.as_runs(winners, checked, markets, scenario="concat(scenario, '_chosen')"))
-    _clear_and_publish(output, runs, markets)
-    record_findings(output, "linked_portfolio_choice", _run_ids(checked), portfolios.faults(checked, markets))
-    return runs.selectExpr("source_run_id AS run_id", "candidate", "candidates", *COSTS)
+    return _choose("linked_portfolio_choice", Tables(spark, data_dir), candidates, output, linked=True)
+
+
+def single_bus_portfolio_choice(
+    spark: SparkSession, data_dir: str, candidates: DataFrame | str, output: str | None = None
+) -> DataFrame:
+    """Pick the cheapest pathway for each one-region base run: what to build and when, with all vintages counted.
+
+    Unlike sizing each period alone, this sees that an early plant still serves and is still paid for later. Winners
+    and findings are published as by `linked_portfolio_choice`, and both jobs may share a store.
+    """
+    return _choose("single_bus_portfolio_choice", Tables(spark, data_dir), candidates, output, linked=False)
+
+
+def candidate_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: DataFrame | str,
+    output: str | None = None,
+    within_pct: float = 5,
+    linked: bool = True,
+) -> DataFrame:
+    """Show how close the runners-up are: rank all candidate fleets that cost nearly as little as the cheapest.
+
+    Every candidate at most `within_pct` percent dearer than its run's winner is listed, with its exact costs and its
+    `extra_eur`. Candidates and runs that are out are listed in the `job_findings` at `output`.
+    """
+    return _rank("candidate_ranking", Tables(spark, data_dir), candidates, output, within_pct, linked)[0]
+
+
+def near_optimal_sizes(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: DataFrame | str,
+    output: str | None = None,
+    within_pct: float = 5,
+    linked: bool = True,
+) -> DataFrame:
+    """Tell the builds that every cheap fleet needs from those that hardly matter: each asset's range of sizes.
+
+    The range is over the `fleets` that `candidate_ranking` lists. Building `least_mw` rules none of them out, and
+    none has more than `most_mw`. Candidates and runs that are out are listed in the `job_findings` at `output`.
+    """
+    tables = Tables(spark, data_dir)
+    return portfolios.size_ranges(*_rank("near_optimal_sizes", tables, candidates, output, within_pct, linked))
 
 
 def forced_build_reselection(
@@ -51,6 +93,7 @@ def forced_build_reselection(
     technology: str = "wind",
     build_year: int = 2030,
     extra_mw: float = 1000,
+    linked: bool = True,
 ) -> DataFrame:
     """Value extra capacity in the long run: force it into the cheapest fleet, and choose all the rest again.
 
@@ -63,15 +106,15 @@ def forced_build_reselection(
     its gap to `sew_eur` is what the freedom to adapt is worth.
     """
     tables, output = Tables(spark, data_dir), output_or_new(spark, output, "results")
-    markets, checked = _markets_and_candidates(tables, candidates)
-    free = materialize(portfolios.cheapest(portfolios.score(checked, markets)))
+    markets, checked = _markets_and_candidates(tables, candidates, linked)
+    free = materialize(portfolios.cheapest(markets.score(checked)))
     free_sizes = with_keys(checked, free.select(*CANDIDATE)).selectExpr("*", "run_id AS source_run_id")
     requests = forced.requests(markets.runs.join(free, "run_id", "left_semi"), region, technology, build_year, extra_mw)
     builds = materialize(forced.check_requests(requests, tables.cases, portfolios.fleets(free_sizes, markets)))
 
     granted = builds.where("status = 'ok'")
     pinned = portfolios.pin(checked, granted.selectExpr("run_id", "asset", "p_nom_max AS mw"))
-    scored = portfolios.score(pinned, markets, favourites=free)
+    scored = markets.score(pinned, favourites=free)
     terms = granted.selectExpr(
         "run_id",
         "forced_scenario",
@@ -84,19 +127,43 @@ def forced_build_reselection(
     runs = materialize(stack(free_runs, _as_children(forced_runs, free_runs)))
 
     fleets = _clear_and_publish(output, runs, markets)
-    request = {"request": F.lit(f"{float(extra_mw)} MW of {technology}_{build_year} in {region or 'the first region'}")}
+    place = (region or "the first region") + ("" if linked else " alone")
+    request = {"request": F.lit(f"{float(extra_mw)} MW of {technology}_{build_year} in {place}")}
     refused = forced.refusals(builds).selectExpr("run_id", "reason", "array(asset) AS assets")
     findings = stack(portfolios.faults(checked, markets), refused).withColumns(request)
     record_findings(output, "forced_build_reselection", _run_ids(checked).withColumns(request), findings)
     return _long_run_value(runs, fleets, with_keys(scored, free.select(*CANDIDATE)))
 
 
-def _markets_and_candidates(tables: Tables, candidates: DataFrame | str) -> tuple[LinkedMarkets, DataFrame]:
+def _choose(job: str, tables: Tables, candidates: DataFrame | str, output: str | None, linked: bool) -> DataFrame:
+    output = output_or_new(tables.spark, output, "results")
+    markets, checked = _markets_and_candidates(tables, candidates, linked)
+    winners = portfolios.cheapest(markets.score(checked))
+    runs = materialize(portfolios.as_runs(winners, checked, markets, scenario="concat(scenario, '_chosen')"))
+    _clear_and_publish(output, runs, markets)
+    record_findings(output, job, _run_ids(checked), portfolios.faults(checked, markets))
+    return runs.selectExpr("source_run_id AS run_id", "candidate", "candidates", *COSTS)
+
+
+def _rank(
+    job: str, tables: Tables, candidates: DataFrame | str, output: str | None, within_pct: float, linked: bool
+) -> tuple[DataFrame, DataFrame, Markets]:
+    """The ranking, with the checked candidates and the markets that it comes from."""
+    if not 0 <= within_pct <= 100:
+        raise InputError("within_pct must be between 0 and 100")
+    output, slack = output_or_new(tables.spark, output, "results"), within_pct / 100
+    markets, checked = _markets_and_candidates(tables, candidates, linked)
+    ranked = portfolios.ranking(markets.score(checked, slack=slack), slack)
+    record_findings(output, job, _run_ids(checked), portfolios.faults(checked, markets))
+    return ranked, checked, markets
+
+
+def _markets_and_candidates(tables: Tables, candidates: DataFrame | str, linked: bool) -> tuple[Markets, DataFrame]:
     supplied = read_table(tables.spark, candidates) if isinstance(candidates, str) else candidates
     stated = materialize(portfolios.stated_sizes(supplied))
-    pairs = coupling.two_region_runs(base_runs(tables.runs)).join(_run_ids(stated), "run_id", "left_semi")
-    limited = with_case(pairs, tables.cases, ["capacity_limits"], "left")
-    markets = LinkedMarkets.of(limited, tables.capacities, tables.demand, tables.factors)
+    named_runs = base_runs(tables.runs).join(_run_ids(stated), "run_id", "left_semi")
+    limited = with_case(named_runs, tables.cases, ["capacity_limits"], "left")
+    markets = (LinkedMarkets if linked else LoneMarkets).of(limited, tables.capacities, tables.demand, tables.factors)
     return markets, materialize(portfolios.check(stated, markets))
 
 
@@ -111,12 +178,10 @@ def _as_children(forced_runs: DataFrame, free_runs: DataFrame) -> DataFrame:
     return forced_runs.drop("base_run_id", "base_scenario").join(parents, "source_run_id").withColumns(marks)
 
 
-def _clear_and_publish(output: str, runs: DataFrame, markets: LinkedMarkets) -> DataFrame:
+def _clear_and_publish(output: str, runs: DataFrame, markets: Markets) -> DataFrame:
     """Publish chosen runs with their hourly results, and return their fleets."""
     fleets = materialize(portfolios.fleets(runs, markets))
-    curves = materialize(coupling.pooled_curves(runs, fleets))
-    coupled = materialize(coupling.couple(coupling.borrowed_hours(runs, markets.hours), curves))
-    publish_study(output, runs, solver="portfolio_choice", **coupling.result_tables(runs, fleets, curves, coupled))
+    publish_study(output, runs, solver="portfolio_choice", **markets.result_tables(runs, fleets))
     return fleets
 
 

@@ -6,10 +6,16 @@ from collections import defaultdict
 import pytest
 
 from gridloom.errors import InputError
-from gridloom.operators import coupling, portfolios
+from gridloom.operators import portfolios
+from gridloom.operators.linked_markets import LinkedMarkets
 from gridloom.operators.runs import with_case
 from gridloom.plans.compare.welfare import forced_pair_audit, welfare_effects
-from gridloom.plans.market.portfolios import forced_build_reselection, linked_portfolio_choice
+from gridloom.plans.market.portfolios import (
+    candidate_ranking,
+    forced_build_reselection,
+    linked_portfolio_choice,
+    near_optimal_sizes,
+)
 from gridloom.plans.publish.upkeep import job_findings
 from gridloom.sources.tables import Tables
 from tests import plain_market, systems
@@ -109,6 +115,19 @@ def test_forced_wind_lets_gas_shrink_and_the_reports_work_on_the_pair(spark, dat
     assert rows_of(forced_pair_audit(spark, output), "added_mw", "comparable") == [(40, True)]
 
 
+def test_gas_may_be_anything_from_tight_to_ample_for_five_percent_more(spark, data_dir, tmp_path):
+    """45 MW of spare gas add 225 EUR to the 5,400 EUR of an hour, while the lean fleet sheds load."""
+    output, candidates = f"{tmp_path}/store", as_table(spark, [*gas_sizes(1), (1, "typo", "B_gaz", 1)])
+    ranges = near_optimal_sizes(spark, data_dir, candidates, output).where("carrier != 'load_shedding'")
+    assert rows_of(ranges) == [
+        (1, "A_wind_2030", "A", "wind", 2030, 100, 100, 100, 2),
+        (1, "B_gas_2030", "B", "gas", 2030, 55, 55, 100, 2),
+    ]
+    assert rows_of(job_findings(spark, output, "near_optimal_sizes")) == [(1, "typo", "unknown_asset", ["B_gaz"])]
+    with pytest.raises(InputError, match="between 0 and 100"):
+        candidate_ranking(spark, data_dir, candidates, within_pct=-1)
+
+
 class RandomSystems:
     """Runs with two periods, vintages that retire, negative running costs, and too little or no load shedding."""
 
@@ -183,9 +202,9 @@ def test_bounds_hold_and_prune_most_candidates_without_losing_the_cheapest(spark
     spark = spark.newSession()
     tables = Tables(spark, world.data_dir)
     with without_broadcasts(spark):
-        pairs = with_case(coupling.two_region_runs(tables.runs), tables.cases, ["capacity_limits"], "left")
-        markets = portfolios.LinkedMarkets.of(pairs, tables.capacities, tables.demand, tables.factors)
-        scored = portfolios.score(portfolios.check(portfolios.stated_sizes(world.table(spark)), markets), markets)
+        runs = with_case(tables.runs, tables.cases, ["capacity_limits"], "left")
+        markets = LinkedMarkets.of(runs, tables.capacities, tables.demand, tables.factors)
+        scored = markets.score(portfolios.check(portfolios.stated_sizes(world.table(spark)), markets))
         winners = rows_of(portfolios.cheapest(scored), "run_id", "candidate", "candidates")
 
     totals = {run_id: world.totals(run_id) for run_id in world.runs}
@@ -197,6 +216,18 @@ def test_bounds_hold_and_prune_most_candidates_without_losing_the_cheapest(spark
     assert ordinary.where("total_eur IS NOT NULL").count() < 0.1 * ordinary.count()
 
 
+def test_pruning_loses_no_runner_up(spark, world):
+    expected = []
+    for run_id in world.runs:
+        ranked = sorted((cost, name) for name, cost in world.totals(run_id).items())
+        least = ranked[0][0]
+        close = [(name, cost, cost - least) for cost, name in ranked if cost - least <= 0.8 * abs(least)]
+        expected += [pytest.approx((run_id, rank, *entry), abs=1e-3) for rank, entry in enumerate(close, 1)]
+    assert len(expected) > 3 * len(world.runs)
+    found = candidate_ranking(spark, world.data_dir, world.table(spark), within_pct=80)
+    assert rows_of(found, "run_id", "rank", "candidate", "total_eur", "extra_eur") == expected
+
+
 def test_choosing_again_equals_clearing_every_pinned_candidate(spark, world):
     expected = []
     for run_id in world.runs:
