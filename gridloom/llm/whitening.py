@@ -17,6 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
@@ -27,6 +28,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from gridloom.errors import InputError
 from gridloom.functions.columns import named
+from gridloom.llm.texts import run_starts
 from gridloom.llm.vectors import is_finite, matrix
 from gridloom.operators.skew import salted_join
 from gridloom.tasks import ship_module
@@ -130,20 +132,23 @@ def transform(
     nothing = usable.withColumn("whitened", F.array().cast("array<double>"))
     if not len(model.explained):
         return nothing
-    numbered, count = _numbered(usable.select(F.struct("*").alias("row")))
+    numbered, count = _numbered(usable.toDF(*(f"column_{n}" for n in range(len(rows.columns)))))
     if not count:
         return nothing
-    blocks = _RowBlocks(numbered.withColumn("vector", F.col("row")[vector]), count, model.mean, block_values)
+    # Longer than any of the caller's names. Its columns stay apart, so that those it drops never cross the join.
+    number, values = ("_" * max(map(len, rows.columns)) + name for name in ("number", "values"))
+    numbered = numbered.toDF(*rows.columns, number)
+    vectors = numbered.select(*named(number=number, vector=numbered[vector]))
+    blocks = _RowBlocks(vectors, count, model.mean, block_values)
     whitened = (
         blocks.times(model.projection)
         .selectExpr("*", "explode(sequence(0, height - 1)) AS place")
         .selectExpr(
-            f"block * {blocks.height}L + place AS number",
-            f"array({', '.join(f'values[place + {n} * height]' for n in range(len(model.explained)))}) AS whitened",
+            f"block * {blocks.height}L + place AS {number}",
+            f"array({', '.join(f'values[place + {n} * height]' for n in range(len(model.explained)))}) AS {values}",
         )
     )
-    row = F.col("row").withField("whitened", F.col("whitened")).alias("row")
-    return numbered.join(whitened.hint("merge"), "number").select(row).select("row.*")
+    return numbered.join(whitened.hint("merge"), number).withColumn("whitened", F.col(values)).drop(number, values)
 
 
 class _RowBlocks:
@@ -158,16 +163,12 @@ class _RowBlocks:
         self._spark, blocks = numbered.sparkSession, math.ceil(count / self.height)
         self._lanes = math.ceil(math.sqrt(blocks))
         tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(blocks, self._spark.sparkContext.defaultParallelism))
-        dealt = numbered.selectExpr(f"int(number DIV {self.height}) AS block", "number", "vector")
-        self._blocks = _as_matrices(
-            dealt.repartitionById(tasks, "block"),
-            lambda rows: matrix(rows.sort_by("number")["vector"], len(mean), np.float64) - mean,
-        )
-        self._rows = self._in_lanes(f"block % {self._lanes}")
+        slabs = _slabs(numbered, self.height, self._width).repartitionById(tasks, "block")
+        self._rows = self._in_lanes(_as_matrices(slabs, lambda group: _stacked(group) - mean), f"block % {self._lanes}")
 
     def scatter(self) -> np.ndarray:
         """The transpose times the matrix. Each block's share lands in a cell of its own, and the cells are added."""
-        shares = self._in_lanes(f"block DIV {self._lanes}").transpose().multiply(self._rows)
+        shares = self._in_lanes(_blocks(self._rows), f"block DIV {self._lanes}").transpose().multiply(self._rows)
         return _added_up(_cells(shares), lambda share: share)
 
     def times(self, projection: np.ndarray) -> DataFrame:
@@ -177,8 +178,28 @@ class _RowBlocks:
         diagonal = _block_matrix(copies, "block", projection.shape, [self._lanes * size for size in projection.shape])
         return _cells(self._rows.multiply(diagonal))
 
-    def _in_lanes(self, lane: str) -> BlockMatrix:
-        return _block_matrix(self._blocks, lane, (self.height, self._width), (self._count, self._lanes * self._width))
+    def _in_lanes(self, blocks: DataFrame, lane: str) -> BlockMatrix:
+        return _block_matrix(blocks, lane, (self.height, self._width), (self._count, self._lanes * self._width))
+
+
+def _slabs(numbered: DataFrame, height: int, width: int) -> DataFrame:
+    """Each run of adjacent rows of one `block` as a compressed `slab`, which is cheaper to shuffle than the rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            numbers, vectors = batch["number"].to_numpy(), matrix(batch["vector"], width)
+            starts = run_starts(numbers // height)
+            runs = zip(np.split(numbers, starts[1:]), np.split(vectors, starts[1:]))
+            slabs = [zstandard.compress(pickle.dumps(run), level=1) for run in runs]
+            yield pa.record_batch({"block": pa.array(numbers[starts] // height, pa.int32()), "slab": slabs})
+
+    return numbered.mapInArrow(pack, "block int, slab binary")
+
+
+def _stacked(slabs: pa.Table) -> np.ndarray:
+    """The vectors of one block's `_slabs`, in the order of their numbers."""
+    numbers, vectors = zip(*(pickle.loads(zstandard.decompress(slab)) for slab in slabs["slab"].to_pylist()))
+    return np.vstack(vectors)[np.argsort(np.concatenate(numbers))].astype(np.float64)
 
 
 def _as_matrices(rows: DataFrame, build: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -199,11 +220,16 @@ def _block_matrix(blocks: DataFrame, lane: str, block_shape: Sequence[int], shap
     return BlockMatrix(callMLlibFunc("createBlockMatrix", placed, *block_shape, *shape), *block_shape)
 
 
+def _blocks(whole: BlockMatrix) -> DataFrame:
+    """Each `matrix` of a block matrix, with its row of blocks as `block`. Reading them repeats no shuffle."""
+    placed = callMLlibFunc("getMatrixBlocks", whole._java_matrix_wrapper._java_model).toDF("place", "matrix")
+    return placed.selectExpr("place._1 AS block", "matrix")
+
+
 def _cells(product: BlockMatrix) -> DataFrame:
-    """A row per block of a product: its row of blocks, its `height`, and its `values` column by column."""
-    cells = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model).toDF("place", "matrix")
+    """The `_blocks` of a product, each with its `height`, and its `values` column by column."""
     fields = F.unwrap_udt("matrix")
-    return cells.select(*named(block="place._1", height=fields["numRows"], values=fields["values"]))
+    return _blocks(product).select("block", *named(height=fields["numRows"], values=fields["values"]))
 
 
 def _added_up(cells: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.mllib.linalg.distributed import BlockMatrix
 
 from gridloom.llm import whitening
 from tests.llm.corpus import by_id, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, without_broadcasts
 
 
 def plain_whitening(vectors: np.ndarray, components: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +58,21 @@ def test_no_task_of_a_block_product_gets_more_than_a_few_blocks(spark, monkeypat
     assert [(sum(blocks), max(blocks)) for blocks in loads] == [(144, 16)] * 2
 
 
+def test_rows_that_reach_their_blocks_out_of_order_keep_their_own_values(spark):
+    vectors = correlated(400, 3).astype(np.float32)
+    rows = embeddings(spark, vectors.tolist(), "float").coalesce(1)
+    with without_broadcasts(spark):
+        found = by_id(whitening.transform(rows, whitening.fit(rows, block_values=150), block_values=150), "vec_id")
+    assert np.array([row.whitened for row in found]) == pytest.approx(plain_whitening(vectors.astype(float), 3)[0])
+
+
+def test_vectors_that_the_caller_drops_do_not_cross_the_last_join(spark, capsys):
+    rows = embeddings(spark, correlated(20, 3).tolist())
+    whitening.transform(rows, whitening.fit(rows)).select("vec_id", "whitened").explain("formatted")
+    (read,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema"))
+    assert "array" not in read
+
+
 def test_odd_vectors_are_dropped_and_flat_directions_left_out(spark):
     square = [[1, 0, 7], [-1, 0, 7], [0, 1, 7], [0, -1, 7]]
     odd = [None, [], [1, 2], [3] * 5000, *([1, 1, entry] for entry in (None, math.nan, math.inf))]
