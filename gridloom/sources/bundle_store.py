@@ -4,6 +4,10 @@
     {root}/catalog/publication=…/*.json        one JSON document per bundle
     {root}/_manifests/                         the publications that are complete
 
+A folder costs the same to write, commit and list however few rows it has. In a publication that would need more than
+`MAX_OWN_FOLDERS` per table, scenarios therefore lie together in `scenario_folder=shared`, still with a folder per
+weather year. Each file there holds a sorted range of scenarios, so Parquet's statistics lead a reader to its own.
+
 A bundle is all rows with one key, across all tables. Its latest publication is the one that counts, also in
 tables where that publication has no rows. Nothing is overwritten, so no reader sees a half-replaced bundle.
 
@@ -18,14 +22,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.conventions import SCENARIO_YEAR
+from gridloom.conventions import RUN_HOUR, SCENARIO_YEAR
 from gridloom.errors import InputError
 from gridloom.functions.naming import RUN_FOLDER, folder_name
-from gridloom.operators.skew import with_keys
+from gridloom.operators.skew import task_count, with_keys
 from gridloom.sources.filesystem import Location, Manifest
 from gridloom.workspace import run_together
 
+MAX_OWN_FOLDERS = 500
+
 _CATALOG = "catalog"
+_SHARED_FOLDER = "scenario_folder=shared"
 _FOLDERS = ("scenario_folder", "weather_year")
 _SCENARIO_FOLDER = folder_name("coalesce(scenario, '')")
 _FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -53,7 +60,7 @@ class BundleStore:
     ) -> None:
         """Add or replace the bundles that `catalog` lists, one row each, with their rows in `tables`.
 
-        Files are sorted by `order`.
+        The rows of a scenario and weather year are sorted by `order` in each file.
         """
         manifest = Manifest.latest(self.spark, self.root)
         held = {"keys": list(keys), "schemas": {}, "publications": {}, **manifest.content}
@@ -63,10 +70,11 @@ class BundleStore:
         evolved = {name: _evolved(name, held["schemas"].get(name, {}), offered[name]) for name in offered}
 
         publication = manifest.new_version()
+        write = _write_shared if catalog.select(*SCENARIO_YEAR).distinct().count() > MAX_OWN_FOLDERS else _write_rows
         run_together(
             self.spark,
             partial(_write_catalog, catalog, self._folder(_CATALOG, publication)),
-            *(partial(_write_rows, rows, self._folder(name, publication), order) for name, rows in tables.items()),
+            *(partial(write, rows, self._folder(name, publication), order) for name, rows in tables.items()),
         )
         publications = {**held["publications"], publication: list(offered)}
         manifest.commit({**held, "schemas": held["schemas"] | evolved, "publications": publications})
@@ -92,13 +100,13 @@ class BundleStore:
         return self._history(self._content()).where("NOT replaced").drop("publication", "replaced")
 
     def table(self, name: str, scenario: str | None = None) -> DataFrame:
-        """The rows of every bundle, as last published. For one `scenario`, only its own folders are listed and read."""
+        """The rows of every bundle, as last published. For one `scenario`, only folders that can hold it are read."""
         content = self._content()
         if scenario is None:
             return self._rows(content, name, self._in_use(content))
         named = self.spark.range(1).select(F.lit(scenario).alias("scenario"))
-        subfolder = f"scenario_folder={named.selectExpr(_SCENARIO_FOLDER).first()[0]}"
-        return self._rows(content, name, self._in_use(content, named), subfolder).where(F.col("scenario") == scenario)
+        subfolders = [f"scenario_folder={named.selectExpr(_SCENARIO_FOLDER).first()[0]}", _SHARED_FOLDER]
+        return self._rows(content, name, self._in_use(content, named), subfolders).where(F.col("scenario") == scenario)
 
     def table_of(self, name: str, bundles: DataFrame) -> DataFrame:
         """The rows of some bundles, given by columns that catalog and table share. Skips other publications."""
@@ -148,10 +156,10 @@ class BundleStore:
         current = current if bundles is None else with_keys(current, bundles)
         return {row.publication for row in current.select("publication").distinct().collect()}
 
-    def _rows(self, content: dict, name: str, publications: Iterable[str], subfolder: str = "") -> DataFrame:
+    def _rows(self, content: dict, name: str, publications: Iterable[str], within: Sequence[str] = ("",)) -> DataFrame:
         if name not in content["schemas"]:
             return schemas.empty(self.spark, schemas.STORED_RESULTS[name])
-        folders = [f"{self._folder(name, publication)}/{subfolder}" for publication in sorted(publications)]
+        folders = [f"{self._folder(name, version)}/{part}" for version in sorted(publications) for part in within]
         rows = self._scan(content, name, [folder for folder in folders if Location(self.spark, folder).exists()])
         if len(content["publications"]) > 1:
             owner = ["run_id"] if _holds_runs(content) else content["keys"]
@@ -202,3 +210,14 @@ def _write_rows(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
         .write.partitionBy(*_FOLDERS)
         .parquet(folder)
     )
+
+
+def _write_shared(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Ranges of even size give a file per task and one more per weather year, and split a run that is too large."""
+    within_scenario = order or [name for name in RUN_HOUR if name in rows.columns]
+    (
+        rows.repartitionByRange(task_count(rows.sparkSession), "weather_year", "scenario", *within_scenario)
+        .sortWithinPartitions("weather_year", "scenario", *order)
+        .write.partitionBy("weather_year")
+        .parquet(f"{folder}/{_SHARED_FOLDER}")
+    )
