@@ -3,9 +3,11 @@
 from pathlib import Path
 
 from gridloom.plans.market import islanding
+from gridloom.plans.publish import results
 from gridloom.sources.bundle_store import BundleStore
 from tests import systems
 from tests.support import rows_of, write_folder
+from tests.test_stores import solved_runs
 
 MANY = 600
 
@@ -31,3 +33,12 @@ def test_many_islands_take_few_files_and_a_rerun_replaces_only_its_own(spark, tm
     study(7, source_run_id=3)
     assert rows_of(store.table("hourly_dispatch"), "weather_year", "dispatch_mw") == [(2009, 5)] * 599 + [(2009, 7)]
     assert [rows_of(store.table("hourly_dispatch", name(n)), "dispatch_mw") for n in (2, 3)] == [[(5,)], [(7,)]]
+
+
+def test_many_runs_take_few_files_and_replace_runs_with_folders_of_their_own(spark, tmp_path):
+    output = f"{tmp_path}/store"
+    results.result_store_publish(spark, solved_runs(tmp_path / "few", (-1, "S1", 0, True), (-2, "T", 0, True)), output)
+    many = solved_runs(tmp_path / "many", *((n, f"S{n}", 1, False) for n in range(MANY)))
+    contents = rows_of(results.result_store_publish(spark, many, output), "run_id", "flow_rows", "dispatch_mwh")
+    assert contents == [(-2, 1, -2), *((n, 0, n) for n in range(MANY))]
+    assert len(list(tmp_path.glob("store/hourly_dispatch/*/*/weather_year=2009/*.parquet"))) == 4
