@@ -3,22 +3,25 @@
 Periods are weighted by the years that they stand for, without discounting. Hours are not scaled to a full year.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.conventions import ASSET, BUS_HOUR, DUST_MW, IS_ACTIVE, IS_SHEDDING, RUN_HOUR, RUN_PERIOD, SERIES
-from gridloom.functions import named, total
+from gridloom.functions import formulas, named, total
 from gridloom.functions.finance import period_weight
 from gridloom.functions.windows import so_far, whole
 from gridloom.operators.balance import LINK_ENDS
 from gridloom.operators.runs import both_sides
-from gridloom.operators.skew import broadcast_if_small
+from gridloom.operators.skew import broadcast_if_small, spread
 from gridloom.operators.stacking import stack
 
 COMPONENTS = ("consumer_surplus", "producer_surplus", "congestion_rent")
 NOISE_EUR = 1e-6
 NOISE_MEUR = 1e-6
 
+_DAY = range(24)
 _CAPITAL = total("p_nom_opt_mw * capital_cost", where=f"{IS_ACTIVE} AND NOT {IS_SHEDDING}")
 
 
@@ -89,7 +92,7 @@ def components(
     rents = link_rents(runs, prices, flows)
     parts = [
         regions.selectExpr("run_id", "bus", "explode(period_weights.period) AS period"),
-        _hourly_surplus(capacities, dispatch, prices, flows),
+        _surplus(capacities, dispatch, prices, flows),
         rents.selectExpr(*RUN_PERIOD, "explode(array(bus0, bus1)) AS bus", "rent_eur / 2 AS rent"),
     ]
     return (
@@ -171,24 +174,39 @@ def cost_effects(pairs: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_surplus(capacities: DataFrame, dispatch: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
-    """What consumers `paid`, as a loss, and producers' `margin` per bus and hour. Assets are summed before prices."""
-    costs = broadcast_if_small(capacities.select(*ASSET, "marginal_cost"))
+def _surplus(capacities: DataFrame, dispatch: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
+    """What consumers `paid`, as a loss, and producers' `margin`, for each asset of a series and for its imports.
+
+    Output meets prices a day at a time, and costs are attached to the totals, so no hourly row is ever shuffled.
+    """
+    imports = flows.selectExpr(*RUN_HOUR, LINK_ENDS).withColumnRenamed("import_mw", "mw")
+    supply = stack(dispatch.selectExpr(*BUS_HOUR, "asset", "dispatch_mw AS mw"), imports)
+    days = stack(
+        _by_day(supply, [*SERIES, "asset"], "sum", "mw"),
+        _by_day(prices.selectExpr(*BUS_HOUR, "price_eur_per_mwh AS price"), SERIES, "max", "price"),
+    )
+    of_day = formulas(price="first(price, true)", dispatched="bit_or(CASE WHEN asset IS NOT NULL THEN hours END)")
+    sold = [f"if(getbit(dispatched, {n}) = 1 AND price[{n}] IS NOT NULL, coalesce(mw[{n}], 0), 0)" for n in _DAY]
+    earned = [f"{mw} * coalesce(price[{n}], 0)" for n, mw in zip(_DAY, sold)]
     return (
-        stack(
-            dispatch.join(costs, list(ASSET), "left").select(*BUS_HOUR, "asset", "dispatch_mw", "marginal_cost"),
-            flows.selectExpr(*RUN_HOUR, LINK_ENDS),
-            prices.selectExpr(*BUS_HOUR, "price_eur_per_mwh AS price"),
-        )
-        .groupBy(*BUS_HOUR)
-        .agg(
-            *named(
-                assets="count(asset)",
-                paid=f"-max(price) * ({total('dispatch_mw')} + {total('import_mw')})",
-                margin=f"max(price) * {total('dispatch_mw', where='marginal_cost IS NOT NULL')}"
-                f" - {total('dispatch_mw * marginal_cost')}",
-            )
-        )
-        .where("assets > 0")
-        .select(*SERIES, "paid", "margin")
+        spread(days, *SERIES)
+        .withColumns({name: value.over(Window.partitionBy(*SERIES, "day")) for name, value in of_day.items()})
+        .where("dispatched IS NOT NULL")
+        .groupBy(*SERIES, "asset")
+        .agg(*named(mwh=f"sum({' + '.join(sold)})", revenue=f"sum({' + '.join(earned)})"))
+        .join(capacities.select(*ASSET, "marginal_cost").hint("merge"), list(ASSET), "left")
+        .selectExpr(*SERIES, "-revenue AS paid", "revenue - mwh * marginal_cost AS margin")
+    )
+
+
+def _by_day(hourly: DataFrame, keys: Sequence[str], combine: str, value: str) -> DataFrame:
+    """A row per key and `day`, with `value` as a list by hour, and a bit in `hours` for each hour that has a row.
+
+    A day keeps the minutes of its timesteps, so times that are not on the hour stay apart.
+    """
+    slots = ", ".join(f"{combine}({value}) FILTER (WHERE hour = {n})" for n in _DAY)
+    return (
+        hourly.withColumns(formulas(hour="coalesce(hour(timestep), 0)"))
+        .groupBy(*keys, *named(day="timestep - make_dt_interval(0, hour)"))
+        .agg(*named(hours="bit_or(shiftleft(1, hour))", **{value: f"array({slots})"}))
     )
