@@ -9,7 +9,7 @@ from gridloom.functions import named, total
 from gridloom.operators.balance import bus_balance
 from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.profiles import bus_inputs
-from gridloom.operators.skew import broadcast_if_small
+from gridloom.operators.skew import lookup_join
 from gridloom.operators.stacking import stack
 from gridloom.workspace import materialize
 
@@ -74,8 +74,9 @@ def audit_energy_balance(runs: DataFrame, dispatch: DataFrame, flows: DataFrame,
 
 def _holes_by_hour(runs: DataFrame, dispatch: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFrame:
     """Per run and hour: which tables have it, its null dispatch rows, its unpriced buses and its reported links."""
-    listed_links = broadcast_if_small(runs.selectExpr("run_id", "explode(interconnectors.name) AS link"))
-    reported_flows = flows.where("flow_bus0_to_bus1_mw IS NOT NULL").join(listed_links, ["run_id", "link"], "left_semi")
+    listed_links = runs.selectExpr("run_id", "explode(interconnectors.name) AS link")
+    known_flows = flows.where("flow_bus0_to_bus1_mw IS NOT NULL")
+    reported_flows = lookup_join(known_flows, listed_links.distinct(), ["run_id", "link"])
     bus_hours = (
         stack(dispatch.select(*BUS_HOUR, "carrier", "dispatch_mw"), prices.select(*BUS_HOUR, "price_eur_per_mwh"))
         .groupBy(*BUS_HOUR)
@@ -104,12 +105,24 @@ def _holes_by_hour(runs: DataFrame, dispatch: DataFrame, prices: DataFrame, flow
 
 
 def _overloads(capacities: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """The dispatch rows beyond their asset's size, which is 0 if the asset is unlisted or out of service."""
+    """The dispatch rows beyond their asset's size, which is 0 if the asset is unlisted or out of service.
+
+    Sizes are compared with each period's peak first, so hourly rows meet only the list of overloaded assets.
+    """
+    in_period = [*ASSET, "period"]
     sizes = capacities.select(*ASSET, "carrier", "build_year", "lifetime", "p_nom_opt_mw")
+    running = dispatch.selectExpr(*in_period, "abs(dispatch_mw) AS mw").where(f"mw > {DUST_MW}")
+    key = F.struct(*in_period).alias("key")
+    overloaded = materialize(
+        running.groupBy(*in_period)
+        .agg(*named(peak_mw="max(mw)"))
+        .join(sizes.hint("merge"), list(ASSET), "left")
+        .withColumn("size_mw", F.expr(f"if({IS_ACTIVE}, {INSTALLED_MW}, 0)"))
+        .where(f"peak_mw - size_mw > {DUST_MW}")
+        .select(key, "size_mw")
+    )
     return (
-        dispatch.where(f"abs(dispatch_mw) > {DUST_MW}")
-        .select(*ASSET, "period", "dispatch_mw")
-        .join(broadcast_if_small(sizes), list(ASSET), "left")
-        .where(f"abs(dispatch_mw) - if({IS_ACTIVE}, {INSTALLED_MW}, 0) > {DUST_MW}")
-        .selectExpr("run_id", "true AS overload")
+        lookup_join(running.select(key, "mw"), overloaded, ["key"])
+        .where(f"mw - size_mw > {DUST_MW}")
+        .selectExpr("key.run_id", "true AS overload")
     )

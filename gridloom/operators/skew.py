@@ -54,6 +54,16 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of hourly rows without hot keys to a lookup: by broadcast if that fits, else over all tasks.
+
+    Hourly rows shrink tenfold in a shuffle, so partitions that are merged by their bytes get too many rows to sort.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys))
+    return spread(facts, *keys).join(spread(lookup, *keys).hint("merge"), list(keys))
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that agree with a row of `keys` in all its columns, nulls included; with `left_anti`, the others."""
     wanted = broadcast_if_small(keys.select(F.struct(*keys.columns).alias("_key")))
