@@ -55,10 +55,12 @@ def link_rents(runs: DataFrame, prices: DataFrame, flows: DataFrame) -> DataFram
     first_of_name = "filter(interconnectors, (link, n) -> array_position(interconnectors.name, link.name) = n + 1)"
     ratings = runs.selectExpr("run_id", f"inline({first_of_name})").selectExpr("run_id", "name AS link", "capacity_mw")
     by_bus = "map_from_entries(collect_list(struct(bus, price_eur_per_mwh)))"
+    priced = spread(prices, *RUN_HOUR).groupBy(*RUN_HOUR).agg(*named(price_at=by_bus))
     rent = "flow_bus0_to_bus1_mw * (price_at[bus1] - price_at[bus0])"
     return (
         flows.join(broadcast_if_small(ratings), ["run_id", "link"], "left")
-        .join(prices.groupBy(*RUN_HOUR).agg(*named(price_at=by_bus)).hint("merge"), list(RUN_HOUR), "left")
+        .transform(spread, *RUN_HOUR)
+        .join(priced.hint("merge"), list(RUN_HOUR), "left")
         .groupBy(*RUN_PERIOD, "link", "bus0", "bus1")
         .agg(
             *named(
