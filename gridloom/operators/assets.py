@@ -19,7 +19,7 @@ from gridloom.functions.clock import target_year
 from gridloom.functions.windows import so_far, whole
 from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.profiles import FACTORS, current_values
-from gridloom.operators.skew import broadcast_if_small, narrowed
+from gridloom.operators.skew import broadcast_if_small, lookup_join, narrowed, spread
 from gridloom.operators.stacking import stack
 
 LEVEL_TOLERANCE_MWH = 1e-3
@@ -200,12 +200,13 @@ def curtailment(runs: DataFrame, capacities: DataFrame, dispatch: DataFrame, fac
     (factors,) = narrowed([factors], zones.select("zone", "weather_year"))
     weather = current_values(factors, FACTORS).where("capacity_factor IS NOT NULL")
     return (
-        output.join(broadcast_if_small(sizes), list(ASSET))
+        lookup_join(output, sizes, ASSET)
         .where(IS_ACTIVE)
-        .groupBy(*BUS_HOUR, "is_wind")
-        .agg(*named(realised_mw="sum(dispatch_mw)", installed_mw=f"sum({INSTALLED_MW})"))
-        .join(broadcast_if_small(zones), ["run_id", "bus"])
+        .transform(lookup_join, zones, ["run_id", "bus"])
         .withColumns(formulas(target_year=target_year("period"), technology="if(is_wind, 'onshore_wind', 'solar')"))
+        .transform(spread, *FACTORS.hour)
+        .groupBy(*SERIES, "is_wind", *FACTORS.hour)
+        .agg(*named(realised_mw="sum(dispatch_mw)", installed_mw=f"sum({INSTALLED_MW})"))
         .join(weather.hint("merge"), FACTORS.hour)
         .groupBy(*SERIES, *named(carrier="if(is_wind, 'wind', 'solar')"))
         .agg(

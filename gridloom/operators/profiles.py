@@ -51,7 +51,8 @@ def current_rows(loads: DataFrame, kind: ProfileKind) -> DataFrame:
 
 def current_values(loads: DataFrame, kind: ProfileKind) -> DataFrame:
     """The values of `current_rows` with the number of `loads` behind each. File names are not even read."""
-    return loads.groupBy(*kind.hour).agg(*named(**{kind.value: _current(kind.value)}, loads="count(*)"))
+    hours = spread(loads, *kind.hour).groupBy(*kind.hour)
+    return hours.agg(*named(**{kind.value: _current(kind.value)}, loads="count(*)"))
 
 
 def current_weather(factors: DataFrame) -> DataFrame:
