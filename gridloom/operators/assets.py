@@ -151,8 +151,9 @@ def audit_levels(capacities: DataFrame, dispatch: DataFrame, levels: DataFrame)
 
     Each hour follows the one before it in either table, and the first follows the last, since levels are cyclic.
     """
-    batteries, ledger = broadcast_if_small(_batteries(capacities)), (*ASSET, "period")
-    schedules = dispatch.selectExpr(*ledger, "timestep", "dispatch_mw AS mw").join(batteries, list(ASSET), "left_semi")
+    batteries, ledger = _batteries(capacities), (*ASSET, "period")
+    output = dispatch.selectExpr(*ledger, "timestep", "dispatch_mw AS mw")
+    schedules = lookup_join(output, batteries.select(*ASSET).distinct(), ASSET)
     in_time = Window.partitionBy(*ledger).orderBy("timestep")
     closing = F.last("level").over(whole(in_time))
     before = F.when(F.row_number().over(in_time) > 1, F.lag("level").over(in_time)).otherwise(closing)
@@ -166,11 +167,11 @@ def audit_levels(capacities: DataFrame, dispatch: DataFrame, levels: DataFrame)
     END"""
     return (
         stack(schedules, levels.selectExpr(*ledger, "timestep", "state_of_charge_mwh AS level"))
-        .repartition(*ledger)
+        .transform(spread, *ASSET)
         .groupBy(*ledger, "timestep")
         .agg(*named(mw="max(mw)", level="max(level)"))
         .withColumn("before", before)
-        .join(batteries, list(ASSET), "left")
+        .join(broadcast_if_small(batteries), list(ASSET), "left")
         .withColumns(formulas(gap_mwh=f"abs(level - before - {_GAINED_MWH})"))
         .groupBy(*ledger)
         .agg(
