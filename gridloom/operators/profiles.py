@@ -61,9 +61,13 @@ def current_weather(factors: DataFrame) -> DataFrame:
 
 
 def zone_hours(demand: DataFrame, factors: DataFrame) -> DataFrame:
-    """The `current_weather` of each zone and hour with its current `demand_mw`, and whether it `has_demand` at all."""
+    """The `current_weather` of each zone and hour with its current `demand_mw`, and whether it `has_demand` at all.
+
+    Picking takes a sort, so the rows are spread first. A task of the scan would have tens of millions to sort.
+    """
     loads = stack(demand.selectExpr("*", "true AS is_demand"), factors.selectExpr("*", "false AS is_demand"))
-    return loads.groupBy(*DEMAND.hour).agg(
+    hours = spread(loads, *ZONE_YEAR).groupBy(*DEMAND.hour)
+    return hours.agg(
         *named(has_demand="bool_or(is_demand)", demand_mw=_current("demand_mw", "is_demand"), **_current_factors())
     )
 
