@@ -2,11 +2,16 @@
 
 from pathlib import Path
 
+import pandas as pd
+import pytest
+
 from gridloom.plans.market import islanding
+from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
+from gridloom.sources import bundle_store
 from gridloom.sources.bundle_store import BundleStore
 from tests import systems
-from tests.support import rows_of, write_folder
+from tests.support import assert_matches_sql, rows_of, write_folder
 from tests.test_stores import solved_runs
 
 MANY = 600
@@ -42,3 +47,18 @@ def test_many_runs_take_few_files_and_replace_runs_with_folders_of_their_own(spa
     contents = rows_of(results.result_store_publish(spark, many, output), "run_id", "flow_rows", "dispatch_mwh")
     assert contents == [(-2, 1, -2), *((n, 0, n) for n in range(MANY))]
     assert len(list(tmp_path.glob("store/hourly_dispatch/*/*/weather_year=2009/*.parquet"))) == 4
+
+
+@pytest.fixture
+def crowded(monkeypatch, tmp_path) -> Path:
+    """A store for which even one scenario is too many."""
+    monkeypatch.setattr(bundle_store, "MAX_OWN_FOLDERS", 0)
+    return tmp_path / "store"
+
+
+def test_model_inputs_share_folders(spark, awkward_dir, crowded):
+    result = inputs.model_inputs_build(spark, awkward_dir, str(crowded))
+    assert assert_matches_sql(result, "model_inputs_build", awkward_dir)
+    assert scenario_folders(crowded) == {"shared"}
+    for file in crowded.glob("bus_inputs/*/*/*/*.parquet"):
+        assert pd.read_parquet(file).set_index(["scenario", "period", "timestep"]).index.is_monotonic_increasing
