@@ -5,7 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from gridloom.plans.market import islanding
+from gridloom.plans.market import islanding, studies
 from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
 from gridloom.sources import bundle_store
@@ -62,3 +62,9 @@ def test_model_inputs_share_folders(spark, awkward_dir, crowded):
     assert scenario_folders(crowded) == {"shared"}
     for file in crowded.glob("bus_inputs/*/*/*/*.parquet"):
         assert pd.read_parquet(file).set_index(["scenario", "period", "timestep"]).index.is_monotonic_increasing
+
+
+def test_a_sweep_shares_folders(spark, awkward_dir, crowded):
+    result = studies.scenario_dispatch_sweep(spark, awkward_dir, str(crowded))
+    assert assert_matches_sql(result, "scenario_dispatch_sweep", awkward_dir)
+    assert scenario_folders(crowded) == {"shared"}
