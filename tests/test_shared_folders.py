@@ -5,7 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from gridloom.plans.market import islanding, studies
+from gridloom.plans.market import islanding, portfolios, studies
 from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
 from gridloom.sources import bundle_store
@@ -68,3 +68,27 @@ def test_a_sweep_shares_folders(spark, awkward_dir, crowded):
     result = studies.scenario_dispatch_sweep(spark, awkward_dir, str(crowded))
     assert assert_matches_sql(result, "scenario_dispatch_sweep", awkward_dir)
     assert scenario_folders(crowded) == {"shared"}
+
+
+def choice_of_wind(spark, folder: Path, buses: str) -> tuple:
+    """A data folder and two candidates, of which the one with 10 MW of wind saves all the gas at the first bus."""
+    wind = systems.asset(1, "A", "wind_2030", 1, 0, "wind")
+    data_dir = write_folder(
+        folder / "data",
+        model_cases=[systems.case(buses)],
+        model_runs=[systems.run(1, buses)],
+        optimal_capacities=[wind, *(systems.asset(1, bus, "gas", 20, 5) for bus in buses)],
+        demand_profiles=[row for bus in buses for row in systems.demand(bus, [10])],
+        capacity_factors=systems.factors("A", "onshore_wind", [1]),
+    )
+    sizes = ("1L AS run_id", "id AS candidate", "'A_wind_2030' AS asset", "10 * id AS mw")
+    return data_dir, spark.range(2).selectExpr(*sizes)
+
+
+def wind_output(spark, store: Path) -> list[tuple]:
+    return rows_of(BundleStore(spark, str(store)).table("hourly_dispatch").where("carrier = 'wind'"), "dispatch_mw")
+
+
+def test_free_and_forced_choices_share_folders(spark, tmp_path, crowded):
+    portfolios.forced_build_reselection(spark, *choice_of_wind(spark, tmp_path, "AB"), str(crowded))
+    assert wind_output(spark, crowded) == [(10,), (10,)] and scenario_folders(crowded) == {"shared"}
