@@ -5,13 +5,14 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from gridloom.plans.market import islanding, portfolios, studies
+from gridloom.plans.market import imported, islanding, portfolios, studies
 from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
 from gridloom.sources import bundle_store
 from gridloom.sources.bundle_store import BundleStore
 from tests import systems
-from tests.support import assert_matches_sql, rows_of, write_folder
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_folder
+from tests.test_shared_store import source_in
 from tests.test_stores import solved_runs
 
 MANY = 600
@@ -92,3 +93,12 @@ def wind_output(spark, store: Path) -> list[tuple]:
 def test_free_and_forced_choices_share_folders(spark, tmp_path, crowded):
     portfolios.forced_build_reselection(spark, *choice_of_wind(spark, tmp_path, "AB"), str(crowded))
     assert wind_output(spark, crowded) == [(10,), (10,)] and scenario_folders(crowded) == {"shared"}
+
+
+def test_a_study_of_imported_runs_gives_the_same_from_shared_folders(spark, tmp_path, monkeypatch):
+    source = str(source_in(tmp_path))
+    expected = imported.imported_store_study(spark, source, extra_mw=40).toPandas()
+    monkeypatch.setattr(bundle_store, "MAX_OWN_FOLDERS", 0)
+    shared = imported.imported_store_study(spark, source, f"{tmp_path}/store", extra_mw=40)
+    assert_same_rows(shared.toPandas(), expected)
+    assert len(expected) and scenario_folders(tmp_path / "store") == {"shared"}
