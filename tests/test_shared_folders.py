@@ -102,3 +102,8 @@ def test_a_study_of_imported_runs_gives_the_same_from_shared_folders(spark, tmp_
     shared = imported.imported_store_study(spark, source, f"{tmp_path}/store", extra_mw=40)
     assert_same_rows(shared.toPandas(), expected)
     assert len(expected) and scenario_folders(tmp_path / "store") == {"shared"}
+
+
+def test_linked_choices_share_folders(spark, tmp_path, crowded):
+    portfolios.linked_portfolio_choice(spark, *choice_of_wind(spark, tmp_path, "AB"), str(crowded))
+    assert wind_output(spark, crowded) == [(10,)] and scenario_folders(crowded) == {"shared"}
