@@ -5,6 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from gridloom.plans.ingest import bundles
 from gridloom.plans.market import imported, islanding, portfolios, studies
 from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
@@ -107,3 +108,11 @@ def test_a_study_of_imported_runs_gives_the_same_from_shared_folders(spark, tmp_
 def test_linked_choices_share_folders(spark, tmp_path, crowded):
     portfolios.linked_portfolio_choice(spark, *choice_of_wind(spark, tmp_path, "AB"), str(crowded))
     assert wind_output(spark, crowded) == [(10,)] and scenario_folders(crowded) == {"shared"}
+
+
+def test_parquet_bundles_come_back_the_same_from_shared_folders(spark, tmp_path, monkeypatch):
+    source = str(source_in(tmp_path))
+    expected = rows_of(bundles.import_parquet_bundles(spark, source))
+    monkeypatch.setattr(bundle_store, "MAX_OWN_FOLDERS", 0)
+    assert rows_of(bundles.import_parquet_bundles(spark, source, f"{tmp_path}/store")) == expected
+    assert expected and scenario_folders(tmp_path / "store") == {"shared"}
