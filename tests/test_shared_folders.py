@@ -116,3 +116,9 @@ def test_parquet_bundles_come_back_the_same_from_shared_folders(spark, tmp_path,
     monkeypatch.setattr(bundle_store, "MAX_OWN_FOLDERS", 0)
     assert rows_of(bundles.import_parquet_bundles(spark, source, f"{tmp_path}/store")) == expected
     assert expected and scenario_folders(tmp_path / "store") == {"shared"}
+
+
+def test_registered_bundles_share_folders(spark, tmp_path, crowded):
+    registered = bundles.bundle_run_registry(spark, str(source_in(tmp_path)), str(crowded))
+    stored = BundleStore(spark, str(crowded)).table("hourly_dispatch").select("folder", "period").distinct()
+    assert rows_of(stored) == rows_of(registered, "folder", "period") and scenario_folders(crowded) == {"shared"}
