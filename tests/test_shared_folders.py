@@ -122,3 +122,8 @@ def test_registered_bundles_share_folders(spark, tmp_path, crowded):
     registered = bundles.bundle_run_registry(spark, str(source_in(tmp_path)), str(crowded))
     stored = BundleStore(spark, str(crowded)).table("hourly_dispatch").select("folder", "period").distinct()
     assert rows_of(stored) == rows_of(registered, "folder", "period") and scenario_folders(crowded) == {"shared"}
+
+
+def test_one_region_choices_share_folders(spark, tmp_path, crowded):
+    portfolios.single_bus_portfolio_choice(spark, *choice_of_wind(spark, tmp_path, "A"), str(crowded))
+    assert wind_output(spark, crowded) == [(10,)] and scenario_folders(crowded) == {"shared"}
