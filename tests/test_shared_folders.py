@@ -127,3 +127,9 @@ def test_registered_bundles_share_folders(spark, tmp_path, crowded):
 def test_one_region_choices_share_folders(spark, tmp_path, crowded):
     portfolios.single_bus_portfolio_choice(spark, *choice_of_wind(spark, tmp_path, "A"), str(crowded))
     assert wind_output(spark, crowded) == [(10,)] and scenario_folders(crowded) == {"shared"}
+
+
+def test_a_linked_sweep_shares_folders(spark, awkward_dir, crowded):
+    result = studies.linked_dispatch_sweep(spark, awkward_dir, str(crowded))
+    assert assert_matches_sql(result, "linked_dispatch_sweep", awkward_dir)
+    assert scenario_folders(crowded) == {"shared"}
