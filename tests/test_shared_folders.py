@@ -133,3 +133,9 @@ def test_a_linked_sweep_shares_folders(spark, awkward_dir, crowded):
     result = studies.linked_dispatch_sweep(spark, awkward_dir, str(crowded))
     assert assert_matches_sql(result, "linked_dispatch_sweep", awkward_dir)
     assert scenario_folders(crowded) == {"shared"}
+
+
+def test_csv_bundles_share_folders(spark, awkward_dir, crowded):
+    result = bundles.result_bundle_import(spark, awkward_dir, str(crowded))
+    assert assert_matches_sql(result, "result_bundle_import", awkward_dir)
+    assert scenario_folders(crowded) == {"shared"}
