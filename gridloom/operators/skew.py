@@ -18,6 +18,8 @@ BROADCAST_BYTES = 32 << 20
 BROADCAST_ROWS = 500_000
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
+RANGE = "_range"
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of shuffle partitions for which the session is sized, but on one machine at most two per core."""
@@ -33,6 +35,26 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+class Ranges:
+    """At most `count` even ranges of the rows of `keys`, into which any table with those columns can be dealt.
+
+    `repartitionByRange` computes a table twice, the first time to sample it. Here only the keys are sampled, and rows
+    look up their range by a digest of theirs. That list is broadcast up to `BROADCAST_BYTES`, at 16 bytes a key.
+    """
+
+    def __init__(self, keys: DataFrame, count: int):
+        self._digest = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in keys.dtypes))
+        pieces = keys.repartitionByRange(count, *keys.columns).withColumn(RANGE, F.spark_partition_id())
+        places = materialize(pieces.groupBy(self._digest.alias("_digest")).agg(F.min(RANGE).alias(RANGE)))
+        self._places = F.broadcast(places) if 16 * places.count() <= BROADCAST_BYTES else places.hint("merge")
+        self._count = count
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows in a partition per range, with its number as `RANGE`. Keys that were not listed go to the first."""
+        placed = rows.withColumn("_digest", self._digest).join(self._places, "_digest", "left").drop("_digest")
+        return placed.fillna({RANGE: 0}).repartitionById(self._count, F.col(RANGE))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is within the session's broadcast threshold, `BROADCAST_BYTES` and `BROADCAST_ROWS`.
 

@@ -15,22 +15,26 @@ The key of a model run is its `folder`, the place that it has or would have in a
 published and studied runs share one store. Tables and columns may be added later, and are empty for earlier bundles.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.conventions import RUN_HOUR, SCENARIO_YEAR
+from gridloom.conventions import SCENARIO_YEAR
 from gridloom.errors import InputError
 from gridloom.functions.naming import RUN_FOLDER, folder_name
-from gridloom.operators.skew import task_count, with_keys
+from gridloom.operators.skew import RANGE, Ranges, task_count, with_keys
 from gridloom.sources.filesystem import Location, Manifest
 from gridloom.workspace import run_together
 
 MAX_OWN_FOLDERS = 500
+# Shared folders are written by a task per so many runs, where the session is sized for fewer.
+RUNS_PER_TASK = 400
 
+_MOST_RANGES = 2048
 _CATALOG = "catalog"
 _SHARED_FOLDER = "scenario_folder=shared"
 _FOLDERS = ("scenario_folder", "weather_year")
@@ -39,6 +43,8 @@ _FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _RUN_KEY = ["folder"]
 _OWN_OR_USUAL_FOLDER = f"coalesce(folder, {RUN_FOLDER})"
 
+Finish = Callable[[DataFrame, str], DataFrame]
+
 
 class BundleStore:
     """A store at `root`, which need not exist yet. It takes one writer at a time and any number of readers."""
@@ -57,10 +63,13 @@ class BundleStore:
         tables: Mapping[str, DataFrame],
         keys: Sequence[str] = SCENARIO_YEAR,
         order: Sequence[str] = (),
+        finish: Finish | None = None,
     ) -> None:
         """Add or replace the bundles that `catalog` lists, one row each, with their rows in `tables`.
 
-        The rows of a scenario and weather year are sorted by `order` in each file.
+        The rows of a scenario and weather year are sorted by `order` in each file. `finish` gets each table and its
+        name last of all, and may change values. If the table then has the column `RANGE`, that is the same for all
+        rows of a run, and a window that includes it needs no shuffle.
         """
         manifest = Manifest.latest(self.spark, self.root)
         held = {"keys": list(keys), "schemas": {}, "publications": {}, **manifest.content}
@@ -70,7 +79,11 @@ class BundleStore:
         evolved = {name: _evolved(name, held["schemas"].get(name, {}), offered[name]) for name in offered}
 
         publication = manifest.new_version()
-        write = _write_shared if catalog.select(*SCENARIO_YEAR).distinct().count() > MAX_OWN_FOLDERS else _write_rows
+        write = _write_rows
+        if catalog.select(*SCENARIO_YEAR).distinct().count() > MAX_OWN_FOLDERS:
+            write, tables = _write_shared, _in_ranges(catalog, tables)
+        if finish:
+            tables = {name: finish(rows, name) for name, rows in tables.items()}
         run_together(
             self.spark,
             partial(_write_catalog, catalog, self._folder(_CATALOG, publication)),
@@ -79,13 +92,13 @@ class BundleStore:
         publications = {**held["publications"], publication: list(offered)}
         manifest.commit({**held, "schemas": held["schemas"] | evolved, "publications": publications})
 
-    def publish_runs(self, runs: DataFrame, **results: DataFrame) -> None:
+    def publish_runs(self, runs: DataFrame, finish: Finish | None = None, **results: DataFrame) -> None:
         """Publish model runs with their result tables, given by name. A table that is left out reads as empty.
 
         A run without a `folder` gets `output/{scenario}/weather_{year}`, and so replaces that scenario and year.
         """
         tables = {name: schemas.conform(rows, schemas.STORED_RESULTS[name]) for name, rows in results.items()}
-        self.publish(_as_metadata(runs), tables, _RUN_KEY)
+        self.publish(_as_metadata(runs), tables, _RUN_KEY, finish=finish)
 
     def runs(self) -> DataFrame:
         """The `catalog` of a store of model runs, which is empty until the first are published."""
@@ -156,7 +169,7 @@ class BundleStore:
         current = current if bundles is None else with_keys(current, bundles)
         return {row.publication for row in current.select("publication").distinct().collect()}
 
-    def _rows(self, content: dict, name: str, publications: Iterable[str], within: Sequence[str] = ("",)) -> DataFrame:
+    def _rows(self, content: dict, name: str, publications: set[str], within: Sequence[str] = ("",)) -> DataFrame:
         if name not in content["schemas"]:
             return schemas.empty(self.spark, schemas.STORED_RESULTS[name])
         folders = [f"{self._folder(name, version)}/{part}" for version in sorted(publications) for part in within]
@@ -212,11 +225,20 @@ def _write_rows(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
     )
 
 
+def _in_ranges(catalog: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Deal each table into ranges of about equally many runs, which the catalog tells without computing any row."""
+    frames = (catalog, *tables.values())
+    key = [name for name in ("weather_year", "scenario", "run_id") if all(name in frame.columns for frame in frames)]
+    runs = catalog.select(*key).distinct()
+    wanted = min(math.ceil(runs.count() / RUNS_PER_TASK), _MOST_RANGES)
+    ranges = Ranges(runs, max(wanted, task_count(catalog.sparkSession)))
+    return {name: ranges.deal(rows) for name, rows in tables.items()}
+
+
 def _write_shared(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Ranges of even size give a file per task and one more per weather year, and split a run that is too large."""
-    within_scenario = order or [name for name in RUN_HOUR if name in rows.columns]
+    """Rows that come `_in_ranges` give a file per task and one more per weather year."""
     (
-        rows.repartitionByRange(task_count(rows.sparkSession), "weather_year", "scenario", *within_scenario)
+        rows.drop(RANGE)
         .sortWithinPartitions("weather_year", "scenario", *order)
         .write.partitionBy("weather_year")
         .parquet(f"{folder}/{_SHARED_FOLDER}")
