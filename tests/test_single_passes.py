@@ -1,13 +1,17 @@
 """Hourly rows are computed, moved and sorted no more often than a job needs."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from gridloom.operators import skew
+from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
 from gridloom.sources import bundle_store
 from gridloom.sources.bundle_store import BundleStore
-from tests.support import rows_of
+from tests.support import executed_plans, rows_of, settings
+from tests.test_shared_folders import choice_of_wind
 from tests.test_stores import solved_runs
 
 
@@ -40,3 +44,20 @@ def test_ranges_are_in_order_and_take_null_and_unlisted_keys(spark):
     placed = dealt.select("*", F.spark_partition_id().alias("task")).collect()
     tasks = [row.task for row in sorted(placed, key=lambda row: (row.year or 0, row.name or ""))]
     assert len(tasks) == 200 and tasks == sorted(tasks) and set(tasks) == set(range(7))
+
+
+def plans_of(spark, job, *arguments) -> list[str]:
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), executed_plans(spark) as plans:
+        job(spark, *arguments).collect()
+    return plans
+
+
+def write_of(table: str, plans: list[str]) -> str:
+    (write,) = (plan for plan in plans if re.search(f"Command .*/{table}/", plan))
+    return write
+
+
+def test_model_inputs_fan_out_once(spark, tmp_path, store):
+    plans = plans_of(spark, inputs.model_inputs_build, choice_of_wind(spark, tmp_path, "A")[0], store.root)
+    assert "rangepartitioning" not in write_of("bus_inputs", plans)
+    assert rows_of(store.table("bus_inputs"), "demand_mw", "wind_cf") == [(10, 1)]
