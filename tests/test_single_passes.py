@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.operators import skew
+from gridloom.plans.market import studies
 from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
 from gridloom.sources import bundle_store
@@ -61,3 +62,9 @@ def test_model_inputs_fan_out_once(spark, tmp_path, store):
     plans = plans_of(spark, inputs.model_inputs_build, choice_of_wind(spark, tmp_path, "A")[0], store.root)
     assert "rangepartitioning" not in write_of("bus_inputs", plans)
     assert rows_of(store.table("bus_inputs"), "demand_mw", "wind_cf") == [(10, 1)]
+
+
+def test_a_sweep_computes_its_dispatch_once(spark, tmp_path, store):
+    plans = plans_of(spark, studies.scenario_dispatch_sweep, choice_of_wind(spark, tmp_path, "A")[0], store.root)
+    assert "rangepartitioning" not in write_of("hourly_dispatch", plans)
+    assert rows_of(store.table("hourly_dispatch"), "carrier", "dispatch_mw") == [("gas", 9), ("wind", 1)]
