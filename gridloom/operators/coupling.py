@@ -5,18 +5,21 @@ shedding, and then to the link. Each bus is then cleared alone, with that flow a
 The first cut changes no cost, but without it a region could shed its own load in order to export.
 
 Everything is joined and grouped by run and period, so hours that arrive partitioned that way are not shuffled.
+Each group's hours meet its offers as arrays, in `linked_hours`, so a task keeps no running totals per hour.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridloom import schemas
 from gridloom.conventions import DUST_MW, RUN_HOUR, RUN_PERIOD, SCENARIO_YEAR, SERIES
-from gridloom.functions import array_total, formulas, named, total
+from gridloom.functions import array_total, formulas, named
 from gridloom.functions.windows import earlier
-from gridloom.operators import market
+from gridloom.operators import linked_hours, market
 from gridloom.operators.market import OFFER_SIZES, WEATHER, offered, taken
 from gridloom.operators.runs import rows_of_runs, run_series
 from gridloom.operators.skew import broadcast_if_small, shared_join, spread
@@ -30,16 +33,11 @@ _JOINING_LINKS = f"filter(interconnectors, link -> {_JOINS_BOTH})"
 _OWN_OFFER = f"if(at_a, {offered('', '_a')}, {offered('', '_b')})"
 _CHEAPER = {side: offered(f"_before_{side}", f"_{side}") for side in SIDES}
 _BOTH_WEATHERS = tuple(f"{name}_{side}" for side in SIDES for name in WEATHER)
-_OF_THE_HOUR = {name: f"first({name})" for name in (*_BOTH_WEATHERS, "link_mw")}
-
-# SQL for what an offer of the `pooled_curves` delivers in an hour if the link has no limit.
-POOLED_MW = taken("(demand_mw_a + demand_mw_b)", f"({_CHEAPER['a']} + {_CHEAPER['b']})", _OWN_OFFER)
-
-
-def local_mw(export_mw: str) -> str:
-    """SQL for what such an offer delivers if its bus serves its own demand and this export."""
-    demand = f"(if(at_a, demand_mw_a, demand_mw_b) + {export_mw})"
-    return taken(demand, f"if(at_a, {_CHEAPER['a']}, {_CHEAPER['b']})", _OWN_OFFER)
+_SIZES = tuple(f"{size}{part}" for size in OFFER_SIZES for part in ("", "_before_a", "_before_b"))
+_OUTCOMES = ("price_a", "price_b", "shed_a_mw", "shed_b_mw", "cost_eur", "cost_a_eur", "cost_b_eur")
+_DISPATCH_MW = taken(
+    "if(at_a, demand_mw_a + flow_mw, demand_mw_b - flow_mw)", f"if(at_a, {_CHEAPER['a']}, {_CHEAPER['b']})", _OWN_OFFER
+)
 
 
 def two_region_runs(runs: DataFrame) -> DataFrame:
@@ -87,43 +85,28 @@ def couple(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int] = (100,
 
     The pool does not depend on the link, so it is cleared once for all percentages.
     """
-    flows = (
-        _clear_pool(hours, curves)
-        .withColumns(formulas(wanted_mw="greatest(least(pool_flow_mw, spare_mw_a), -spare_mw_b)"))
-        .withColumn("link_pct", F.explode(F.lit(list(link_pcts))))
-        .withColumns(formulas(link_mw="link_mw * (link_pct / 100)"))
-        .withColumns(
-            formulas(
-                # Adding zero turns -0.0 into 0.0.
-                flow_mw="greatest(least(wanted_mw, link_mw), -link_mw) + 0D",
-                congested=f"abs(wanted_mw) - link_mw > {DUST_MW}",
-            )
-        )
-    )
-    return (
-        dispatch(flows, curves)
-        .groupBy(*RUN_HOUR, "link_pct")
-        .agg(
-            *named(
-                **_OF_THE_HOUR,
-                flow_mw="first(flow_mw)",
-                congested="first(congested)",
-                price_a=f"if(first(congested), {_dearest_running('at_a')}, first(pool_price))",
-                price_b=f"if(first(congested), {_dearest_running('NOT at_a')}, first(pool_price))",
-                shed_a_mw=total("dispatch_mw", where="sheds AND at_a"),
-                shed_b_mw=total("dispatch_mw", where="sheds AND NOT at_a"),
-                cost_eur="sum(dispatch_mw * marginal_cost)",
-                cost_a_eur=total("dispatch_mw * marginal_cost", where="at_a"),
-                cost_b_eur=total("dispatch_mw * marginal_cost", where="NOT at_a"),
-            )
-        )
-    )
+    columns = {
+        "timestep": dict(hours.dtypes)["timestep"],
+        "link_pct": _percent_type(link_pcts),
+        **dict.fromkeys((*_BOTH_WEATHERS, "link_mw", "flow_mw"), "double"),
+        "congested": "boolean",
+        **dict.fromkeys(_OUTCOMES, "double"),
+    }
+    return _per_group(hours, curves, RUN_PERIOD, linked_hours.coupled, columns, list(link_pcts))
+
+
+def relaxed_costs(hours: DataFrame, curves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per run and period of the curves, the cost as one pool and with each bus given the whole link for nothing.
+
+    Curves meet the hours that have the same `keys`, which include the period, so many runs can share one copy.
+    """
+    return _per_group(hours, curves, keys, linked_hours.relaxed_costs, {"pooled_eur": "double", "apart_eur": "double"})
 
 
 def dispatch(coupled: DataFrame, curves: DataFrame) -> DataFrame:
     """Each asset's `dispatch_mw` in hours whose `flow_mw` is settled."""
-    at_own_bus = local_mw("if(at_a, flow_mw, -flow_mw)")
-    return market.with_fleet(coupled, curves.drop("link_mw"), RUN_PERIOD).withColumn("dispatch_mw", F.expr(at_own_bus))
+    offers = market.with_fleet(coupled, curves.drop("link_mw"), RUN_PERIOD)
+    return offers.withColumn("dispatch_mw", F.expr(_DISPATCH_MW))
 
 
 def bus_prices(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -187,44 +170,31 @@ def summarize(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def value_links(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int]) -> DataFrame:
     """Totals per run, period and percentage of the link, with the cost saved against having no link."""
-    without_link = F.expr("max(CASE WHEN link_pct = 0 THEN cost_eur END)").over(Window.partitionBy(*RUN_PERIOD))
-    return (
-        couple(hours, curves, sorted({0, *link_pcts}))
-        .groupBy(*RUN_PERIOD, "link_pct")
-        .agg(
-            *named(
-                link_mw="first(link_mw)",
-                congested_hours="count_if(congested)",
-                lole_hours=f"count_if(shed_a_mw + shed_b_mw > {DUST_MW})",
-                eens_mwh="sum(shed_a_mw + shed_b_mw)",
-                traded_mwh="sum(abs(flow_mw))",
-                cost_eur="sum(cost_eur)",
-            )
-        )
-        .withColumn("saving_eur", without_link - F.col("cost_eur"))
-        .where(F.col("link_pct").isin(*link_pcts))
-    )
+    columns = {
+        "link_pct": _percent_type(link_pcts),
+        "link_mw": "double",
+        **dict.fromkeys(("congested_hours", "lole_hours"), "bigint"),
+        **dict.fromkeys(("eens_mwh", "traded_mwh", "cost_eur", "saving_eur"), "double"),
+    }
+    return _per_group(hours, curves, RUN_PERIOD, linked_hours.link_values, columns, list(link_pcts))
 
 
-def _clear_pool(hours: DataFrame, curves: DataFrame) -> DataFrame:
-    """The flow and price of each hour if the link had no limit, and what each bus can spare without shedding."""
-    return (
-        market.with_fleet(hours, curves, RUN_PERIOD)
-        .withColumns(formulas(offer_mw=_OWN_OFFER, dispatch_mw=POOLED_MW))
-        .groupBy(*RUN_HOUR)
-        .agg(
-            *named(
-                **_OF_THE_HOUR,
-                pool_flow_mw=f"{total('dispatch_mw', where='at_a')} - first(demand_mw_a)",
-                spare_mw_a=f"greatest({total('offer_mw', where='at_a AND NOT sheds')} - first(demand_mw_a), 0)",
-                spare_mw_b=f"greatest({total('offer_mw', where='NOT at_a AND NOT sheds')} - first(demand_mw_b), 0)",
-                pool_price=_dearest_running("true"),
-                both_offer="bool_or(at_a) AND bool_or(NOT at_a)",
-            )
-        )
-        .where("both_offer")
-    )
+def _per_group(
+    hours: DataFrame, curves: DataFrame, keys: Sequence[str], clear: Callable, columns: schemas.Schema, *settings
+) -> DataFrame:
+    """Apply `clear` to the hours and offers that share their `keys`. It gives a run, a period and the `columns`."""
+    schema = StructType.fromDDL(schemas.ddl({**dict(curves.select(*RUN_PERIOD).dtypes), **columns}))
+    wanted, key_types = to_arrow_schema(schema), dict(curves.select(*keys).dtypes)
+
+    def grouped(rows: DataFrame, *names: str):
+        # Unlike a join, a cogroup does not give the keys of its two sides one type.
+        same_keys = (f"CAST({key} AS {kind}) AS {key}" for key, kind in key_types.items())
+        return rows.selectExpr(*same_keys, *(name for name in names if name not in keys)).groupBy(*keys)
+
+    offers = grouped(curves, "run_id", "at_a", "sheds", "marginal_cost", "link_mw", *_SIZES)
+    both = grouped(hours, "timestep", *_BOTH_WEATHERS).cogroup(offers)
+    return both.applyInArrow(lambda some_hours, fleet: clear(some_hours, fleet, wanted, *settings), schema)
 
 
-def _dearest_running(among: str) -> str:
-    return f"max(CASE WHEN {among} AND dispatch_mw > {DUST_MW} THEN marginal_cost END)"
+def _percent_type(link_pcts: Sequence[float]) -> str:
+    return "double" if any(isinstance(pct, float) for pct in link_pcts) else "int"

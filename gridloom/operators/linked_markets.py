@@ -76,16 +76,11 @@ class LinkedMarkets(Markets):
 
 
 def _lower_bounds(variants: DataFrame, curves: DataFrame, markets: LinkedMarkets) -> DataFrame:
-    """The `capital_eur` and `bound_eur` of each variant. Hours times offers are summed as they are joined."""
+    """The `capital_eur` and `bound_eur` of each variant. A batch of variants shares one copy of the hours."""
     batches = variants.selectExpr("batch AS run_id", "source_run_id").distinct()
     hours = coupling.borrowed_hours(batches, markets.hours).withColumnRenamed("run_id", "batch")
-    cheapest_trade = "if(marginal_cost < 0, link_mw, -link_mw)"
-    dispatches = {"pooled_eur": coupling.POOLED_MW, "apart_eur": coupling.local_mw(cheapest_trade)}
-    running = (
-        market.with_fleet(hours, curves.where("p_nom_opt_mw > 0 AND marginal_cost != 0"), ["batch", "period"])
-        .groupBy(*RUN_PERIOD)
-        .agg(*named(**{name: f"sum({mw} * marginal_cost)" for name, mw in dispatches.items()}))
-    )
+    paid = curves.where("p_nom_opt_mw > 0 AND marginal_cost != 0")
+    running = coupling.relaxed_costs(hours, paid, ["batch", "period"])
     standing = named(
         capital_eur=total("p_nom_opt_mw * capital_cost", where="NOT sheds"),
         firm_mw_a=total("firm_mw", where="at_a"),

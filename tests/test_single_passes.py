@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridloom.operators import skew
-from gridloom.plans.market import studies
+from gridloom.operators import coupling, skew
+from gridloom.plans.market import portfolios, studies
 from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
 from gridloom.sources import bundle_store
 from gridloom.sources.bundle_store import BundleStore
-from tests.support import executed_plans, rows_of, settings
+from gridloom.sources.tables import Tables
+from tests import systems
+from tests.support import executed_plans, rows_of, settings, write_folder
 from tests.test_shared_folders import choice_of_wind
 from tests.test_stores import solved_runs
 
@@ -68,3 +70,26 @@ def test_a_sweep_computes_its_dispatch_once(spark, tmp_path, store):
     plans = plans_of(spark, studies.scenario_dispatch_sweep, choice_of_wind(spark, tmp_path, "A")[0], store.root)
     assert "rangepartitioning" not in write_of("hourly_dispatch", plans)
     assert rows_of(store.table("hourly_dispatch"), "carrier", "dispatch_mw") == [("gas", 9), ("wind", 1)]
+
+
+def test_a_reselection_bounds_costs_without_a_row_per_hour_and_offer(spark, tmp_path):
+    plans = plans_of(spark, portfolios.forced_build_reselection, *choice_of_wind(spark, tmp_path, "AB"))
+    assert "Join [batch" not in "".join(plans)
+
+
+@pytest.mark.parametrize(("demand_mw", "pooled_eur", "apart_eur"), [(30, 120, 100), (float("inf"), 610, 120)])
+def test_relaxed_costs_cover_all_hours_of_a_long_period(spark, tmp_path, demand_mw, pooled_eur, apart_eur):
+    count = 7000
+    wind = systems.asset(1, "A", "wind", 20, 1, "wind")
+    data_dir = write_folder(
+        tmp_path,
+        model_runs=[systems.run(1, "AB", [systems.link("A", "B", 5)])],
+        optimal_capacities=[wind, systems.asset(1, "A", "gas", 25, 2), systems.asset(1, "B", "gas", 55, 10)],
+        demand_profiles=systems.demand("A", [demand_mw] * count) + systems.demand("B", [10, 12] * (count // 2)),
+        capacity_factors=systems.factors("A", "onshore_wind", [0.5] * count),
+    )
+    tables = Tables(spark, data_dir)
+    pairs = coupling.two_region_runs(tables.runs)
+    hours = coupling.paired_hours(pairs, tables.demand, tables.factors)
+    costs = coupling.relaxed_costs(hours, coupling.pooled_curves(pairs, tables.capacities), ["run_id", "period"])
+    assert rows_of(costs) == [(1, 2030, pooled_eur * count, apart_eur * count)]
