@@ -177,7 +177,9 @@ class BundleStore:
         if len(content["publications"]) > 1:
             owner = ["run_id"] if _holds_runs(content) else content["keys"]
             replaced = self._history(content).where("replaced").select("publication", *owner)
-            rows = with_keys(rows, replaced, "left_anti")
+            # A large catalog is not broadcast, so even an empty list would have all rows shuffled and sorted.
+            if not replaced.where(F.col("publication").isin(*publications)).isEmpty():
+                rows = with_keys(rows, replaced, "left_anti")
         return schemas.conform(rows, schemas.STORED_RESULTS.get(name, {}) | content["schemas"][name])
 
     def _scan(self, content: dict, name: str, folders: list[str], file_format: str = "parquet") -> DataFrame:

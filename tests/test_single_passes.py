@@ -13,7 +13,8 @@ from gridloom.sources import bundle_store
 from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.tables import Tables
 from tests import systems
-from tests.support import executed_plans, rows_of, settings, write_folder
+from tests.support import executed_plans, rows_of, settings, without_broadcasts, write_folder
+from tests.test_scale import plan_of
 from tests.test_shared_folders import choice_of_wind
 from tests.test_stores import solved_runs
 
@@ -93,3 +94,16 @@ def test_relaxed_costs_cover_all_hours_of_a_long_period(spark, tmp_path, demand_
     hours = coupling.paired_hours(pairs, tables.demand, tables.factors)
     costs = coupling.relaxed_costs(hours, coupling.pooled_curves(pairs, tables.capacities), ["run_id", "period"])
     assert rows_of(costs) == [(1, 2030, pooled_eur * count, apart_eur * count)]
+
+
+def test_reading_a_store_moves_no_rows_unless_some_were_replaced(spark, store, capsys):
+    def publish(*numbers: int, value: int) -> None:
+        runs = spark.range(*numbers).selectExpr("string(id) AS scenario", "2009S AS weather_year")
+        store.publish(runs, {"values": runs.withColumn("value", F.lit(value))})
+
+    publish(0, 2, value=1)
+    publish(2, 3, value=2)
+    with without_broadcasts(spark):
+        assert "Exchange" not in plan_of(store.table("values"), capsys)
+        publish(1, 2, value=3)
+        assert rows_of(store.table("values"), "scenario", "value") == [("0", 1), ("1", 3), ("2", 2)]
