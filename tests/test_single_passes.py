@@ -107,3 +107,9 @@ def test_reading_a_store_moves_no_rows_unless_some_were_replaced(spark, store, c
         assert "Exchange" not in plan_of(store.table("values"), capsys)
         publish(1, 2, value=3)
         assert rows_of(store.table("values"), "scenario", "value") == [("0", 1), ("1", 3), ("2", 2)]
+
+
+def test_a_linked_choice_joins_hours_to_offers_only_to_publish_them(spark, tmp_path, store):
+    plans = plans_of(spark, portfolios.linked_portfolio_choice, *choice_of_wind(spark, tmp_path, "AB"), store.root)
+    assert "rangepartitioning" not in write_of("hourly_dispatch", plans)
+    assert not re.search(r"Join \[batch|first\(demand_mw_a", "".join(plans))
