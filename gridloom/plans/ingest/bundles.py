@@ -20,7 +20,7 @@ from gridloom.functions import formulas, lookup, named
 from gridloom.functions.naming import FILE_OF_PATH, FOLDER_OF_PATH, bus_by_name
 from gridloom.operators import bundle_metadata, solver_bundles
 from gridloom.operators.bundle_metadata import METADATA_FILE
-from gridloom.operators.skew import salted_join
+from gridloom.operators.skew import RANGE, salted_join
 from gridloom.operators.stacking import stack
 from gridloom.sources import pandas_files
 from gridloom.sources.bundle_store import BundleStore
@@ -233,16 +233,18 @@ def _publish(store: BundleStore, found: DataFrame, runs: DataFrame, **results: D
         runs.where(unweighted).selectExpr("folder", "'no_weight' AS reason"),
         runs.where("kind != 'base' AND base_run_id IS NULL").selectExpr("folder", "'no_base' AS reason"),
     )
-    ranked = {table: _ranked(rows, table) for table, rows in results.items()}
-    store.publish_runs(runs.withColumn("origin", F.lit("imported")), **ranked)
+    store.publish_runs(runs.withColumn("origin", F.lit("imported")), finish=_ranked, **results)
     record_findings(store.root, "bundle_import", found.select("folder"), findings)
 
 
 def _ranked(rows: DataFrame, table: str) -> DataFrame:
-    """Mark all rows of a key as `outranked` but the one with the largest value. A key lies within one file."""
+    """Mark all rows of a key as `outranked` but the one with the largest value. A key lies within one file.
+
+    The key begins like the store's order and includes its range, so marking and writing share a shuffle and a sort.
+    """
     value, name, _ = _MEASURED[table]
-    rows = schemas.conform(rows, schemas.STORED_RESULTS[table])
-    key = [column for column in ("run_id", "period", "timestep", name) if column in rows.columns]
+    fullest_key = ("weather_year", "scenario", "run_id", name, "period", "timestep", RANGE)
+    key = [column for column in fullest_key if column in rows.columns]
     rest = [column for column in schemas.RESULT_TABLES[table] if column not in (*key, *_RUN, value)]
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, (value, *rest))))
     return rows.withColumn("outranked", place > 1)

@@ -216,6 +216,7 @@ def _decode(files: DataFrame, columns: schemas.Schema, required: Sequence[str])
     """The rows in the `content` of whole files. A file with a fault ends in a row that names it."""
     schema = StructType.fromDDL(schemas.ddl({**_ABOUT_FILE, **columns}))
     wanted = to_arrow_schema(schema)
+    kinds = dict(zip(wanted.names, wanted.types))
 
     def rows_of(path: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
         parquet = pq.ParquetFile(pa.BufferReader(content))
@@ -223,10 +224,12 @@ def _decode(files: DataFrame, columns: schemas.Schema, required: Sequence[str])
         if missing := sorted(set(required) - set(map(_name, labels))):
             yield pa.RecordBatch.from_pylist([{"path": path, "fault": f"lacks {', '.join(missing)}"}], wanted)
             return
-        for rows in parquet.iter_batches():
+        for rows in parquet.iter_batches(use_threads=False):
             found = {_name(label): rows[label] for label in labels if _name(label) in columns}
-            found |= {"path": pa.repeat(path, len(rows)), "has_bus": pa.repeat("bus" in labels, len(rows))}
-            arrays = [_cast(found.get(field.name, pa.nulls(len(rows))), field.type) for field in wanted]
+            found = {name: _cast(values, kinds[name]) for name, values in found.items()}
+            for name, value in (("path", path), ("has_bus", "bus" in labels)):
+                found[name] = pa.repeat(pa.scalar(value, kinds[name]), len(rows))
+            arrays = [found[name] if name in found else pa.nulls(len(rows), kind) for name, kind in kinds.items()]
             yield pa.record_batch(arrays, wanted)
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.operators import coupling, skew
+from gridloom.plans.ingest import bundles
 from gridloom.plans.market import portfolios, studies
 from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
@@ -16,6 +17,7 @@ from tests import systems
 from tests.support import executed_plans, rows_of, settings, without_broadcasts, write_folder
 from tests.test_scale import plan_of
 from tests.test_shared_folders import choice_of_wind
+from tests.test_shared_store import source_in
 from tests.test_stores import solved_runs
 
 
@@ -113,3 +115,9 @@ def test_a_linked_choice_joins_hours_to_offers_only_to_publish_them(spark, tmp_p
     plans = plans_of(spark, portfolios.linked_portfolio_choice, *choice_of_wind(spark, tmp_path, "AB"), store.root)
     assert "rangepartitioning" not in write_of("hourly_dispatch", plans)
     assert not re.search(r"Join \[batch|first\(demand_mw_a", "".join(plans))
+
+
+def test_imported_rows_are_ranked_and_written_in_one_shuffle_and_one_sort(spark, tmp_path, store):
+    plans = plans_of(spark, bundles.import_parquet_bundles, str(source_in(tmp_path)), store.root)
+    write = write_of("hourly_dispatch", plans)
+    assert (write.count(" Exchange "), write.count(" Sort "), write.count(" Window ")) == (1, 1, 1)
