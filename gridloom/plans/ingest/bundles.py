@@ -10,7 +10,7 @@ Repeated rows are all stored. Of those that share a key, reports and studies see
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom import schemas
@@ -167,34 +167,31 @@ def import_parquet(store: BundleStore, source_dir: str, root: str, weights: Mapp
     deliveries = Deliveries(store.spark, source_dir)
     files = deliveries.files("bundle_files", f"{root}/")
     parquet = deliveries.parquet_files("bundle_files", f"{root}/", list(BUNDLE_FILES.values()), RESULT_COLUMNS)
-    tables = {name: parquet.rows(f"/{file}").withColumns(_in_folder()) for name, file in BUNDLE_FILES.items()}
-    found = materialize(_parquet_folders(files, tables, parquet.faults().withColumns(_in_folder()), root))
+    tables = {name: parquet.rows(f"/{file}") for name, file in BUNDLE_FILES.items()}
+    found = materialize(_parquet_folders(files, tables, parquet.faults(), root))
     metadata = deliveries.files("bundle_files", f"{root}/", METADATA_FILE)
     lines = metadata.selectExpr("path", "0 AS line_no", "try_validate_utf8(string(content)) AS line")
     runs = _as_runs(store, source_dir, found, lines, root, weights)
 
     owners, results = runs.select("folder", *_RUN, "buses"), {}
     for name, rows in tables.items():
-        results[name] = salted_join(rows, owners, ["folder"], spread_by=["timestep", "asset"])
+        by_path = owners.withColumns(formulas(path=f"concat(folder, '/{BUNDLE_FILES[name]}')"))
+        results[name] = salted_join(rows, by_path, ["path"], spread_by=["timestep", "asset"])
     for name in ("optimal_capacities", "hourly_dispatch"):
         results[name] = results[name].withColumns(formulas(bus=f"if(has_bus, bus, {bus_by_name('asset', 'buses')})"))
     _publish(store, found, runs, **results)
     return runs
 
 
-def _in_folder() -> dict[str, Column]:
-    return formulas(folder=FOLDER_OF_PATH, file=FILE_OF_PATH)
-
-
 def _parquet_folders(files: DataFrame, tables: Mapping[str, DataFrame], faults: DataFrame, root: str) -> DataFrame:
     """Every folder with its priced `buses`, its dispatched `periods` and, if it is `skipped`, why."""
     folders = solver_bundles.folders(files, pandas_files.REQUIRED_FILES)
     chosen = bundle_metadata.catalogued(solver_bundles.complete(folders), root).selectExpr("folder", "true AS chosen")
     evidence = stack(
-        faults.select("folder", "file"),
-        tables["hourly_prices"].select("folder", "bus"),
-        tables["hourly_dispatch"].select("folder", "period"),
-    )
+        faults.selectExpr("path", f"{FILE_OF_PATH} AS file"),
+        tables["hourly_prices"].select("path", "bus").distinct(),
+        tables["hourly_dispatch"].select("path", "period").distinct(),
+    ).withColumns(formulas(folder=FOLDER_OF_PATH))
     listed = {"unreadable_files": "file", "buses": "bus", "periods": "period"}
     contents = evidence.groupBy("folder").agg(
         *named(**{name: f"sort_array(collect_set({column}))" for name, column in listed.items()})

@@ -15,7 +15,7 @@ from gridloom.sources.bundle_store import BundleStore
 from gridloom.sources.tables import Tables
 from tests import systems
 from tests.support import executed_plans, rows_of, settings, without_broadcasts, write_folder
-from tests.test_scale import plan_of
+from tests.test_scale import plan_of, steps_above
 from tests.test_shared_folders import choice_of_wind
 from tests.test_shared_store import source_in
 from tests.test_stores import solved_runs
@@ -121,3 +121,11 @@ def test_imported_rows_are_ranked_and_written_in_one_shuffle_and_one_sort(spark,
     plans = plans_of(spark, bundles.import_parquet_bundles, str(source_in(tmp_path)), store.root)
     write = write_of("hourly_dispatch", plans)
     assert (write.count(" Exchange "), write.count(" Sort "), write.count(" Window ")) == (1, 1, 1)
+
+
+def test_a_registry_takes_paths_apart_per_file_and_not_per_row(spark, tmp_path, store):
+    plans = plans_of(spark, bundles.bundle_run_registry, str(source_in(tmp_path)), store.root)
+    paths = [path for plan in plans for path in steps_above(plan, "/hourly_dispatch.parquet)")]
+    assert len(paths) >= 2
+    for path in paths:
+        assert "substring_index" not in "".join(path).rpartition("Aggregate")[2]
