@@ -129,3 +129,9 @@ def test_a_registry_takes_paths_apart_per_file_and_not_per_row(spark, tmp_path,
     assert len(paths) >= 2
     for path in paths:
         assert "substring_index" not in "".join(path).rpartition("Aggregate")[2]
+
+
+def test_a_one_region_choice_computes_its_dispatch_once(spark, tmp_path, store):
+    plans = plans_of(spark, portfolios.single_bus_portfolio_choice, *choice_of_wind(spark, tmp_path, "A"), store.root)
+    assert "rangepartitioning" not in write_of("hourly_dispatch", plans)
+    assert rows_of(store.table("hourly_dispatch"), "carrier", "dispatch_mw") == [("gas", 0), ("wind", 10)]
