@@ -135,3 +135,9 @@ def test_a_one_region_choice_computes_its_dispatch_once(spark, tmp_path, store):
     plans = plans_of(spark, portfolios.single_bus_portfolio_choice, *choice_of_wind(spark, tmp_path, "A"), store.root)
     assert "rangepartitioning" not in write_of("hourly_dispatch", plans)
     assert rows_of(store.table("hourly_dispatch"), "carrier", "dispatch_mw") == [("gas", 0), ("wind", 10)]
+
+
+def test_a_linked_sweep_computes_its_results_once(spark, tmp_path, store):
+    plans = plans_of(spark, studies.linked_dispatch_sweep, choice_of_wind(spark, tmp_path, "AB")[0], store.root)
+    assert all("rangepartitioning" not in write_of(table, plans) for table in ("hourly_dispatch", "hourly_prices"))
+    assert rows_of(store.table("hourly_dispatch"), "bus", "dispatch_mw") == [("A", 1), ("A", 9), ("B", 10)]
