@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators import coupling, skew
 from gridloom.plans.ingest import bundles
-from gridloom.plans.market import portfolios, studies
+from gridloom.plans.market import clearing, portfolios, studies
 from gridloom.plans.prepare import inputs
 from gridloom.plans.publish import results
 from gridloom.sources import bundle_store
@@ -141,3 +141,20 @@ def test_a_linked_sweep_computes_its_results_once(spark, tmp_path, store):
     plans = plans_of(spark, studies.linked_dispatch_sweep, choice_of_wind(spark, tmp_path, "AB")[0], store.root)
     assert all("rangepartitioning" not in write_of(table, plans) for table in ("hourly_dispatch", "hourly_prices"))
     assert rows_of(store.table("hourly_dispatch"), "bus", "dispatch_mw") == [("A", 1), ("A", 9), ("B", 10)]
+
+
+def test_a_forced_build_keeps_no_totals_per_hour_while_it_clears(spark, tmp_path):
+    plans = plans_of(spark, studies.forced_build_study, choice_of_wind(spark, tmp_path, "AB")[0])
+    (path,) = (path for plan in plans for path in steps_above(plan, "partial_max(CASE WHEN (bus"))
+    assert sum("Aggregate" in step for step in path) == 1
+
+
+def test_an_offer_without_a_cost_runs_first_but_neither_costs_nor_sets_a_price(spark, tmp_path):
+    data_dir = write_folder(
+        tmp_path,
+        model_runs=[systems.run(1, "AB", [systems.link("A", "B", 5)])],
+        optimal_capacities=[systems.asset(1, "A", "gas", 50, None), systems.asset(1, "B", "gas", 50, 7)],
+        demand_profiles=systems.demand("A", [10, 10]) + systems.demand("B", [2, 8]),
+    )
+    coupled = clearing.two_region_coupling(spark, data_dir)
+    assert rows_of(coupled, "flow_mw", "price_a", "price_b", "cost_eur") == [(2, None, None, 0), (5, None, 7, 21)]
