@@ -158,3 +158,9 @@ def test_an_offer_without_a_cost_runs_first_but_neither_costs_nor_sets_a_price(s
     )
     coupled = clearing.two_region_coupling(spark, data_dir)
     assert rows_of(coupled, "flow_mw", "price_a", "price_b", "cost_eur") == [(2, None, None, 0), (5, None, 7, 21)]
+
+
+def test_the_cells_of_csv_bundles_cross_one_shuffle(spark, awkward_dir, store):
+    write = write_of("hourly_dispatch", plans_of(spark, bundles.result_bundle_import, awkward_dir, store.root))
+    (path,) = steps_above(write, "Generate inline")
+    assert sum(" Exchange " in step for step in path) == 1
