@@ -10,7 +10,7 @@ from gridloom import schemas
 from gridloom.conventions import HOURS_PER_YEAR, SCENARIO_YEAR, ZONE_YEAR
 from gridloom.functions import formulas, named, total
 from gridloom.functions.clock import hours_after_midnight, target_year
-from gridloom.operators.skew import narrowed, shared_join, spread
+from gridloom.operators.skew import narrowed, shared_join, spread, spread_by_size
 from gridloom.operators.stacking import stack
 from gridloom.workspace import materialize
 
@@ -66,7 +66,7 @@ def zone_hours(demand: DataFrame, factors: DataFrame) -> DataFrame:
     Picking takes a sort, so the rows are spread first. A task of the scan would have tens of millions to sort.
     """
     loads = stack(demand.selectExpr("*", "true AS is_demand"), factors.selectExpr("*", "false AS is_demand"))
-    hours = spread(loads, *ZONE_YEAR).groupBy(*DEMAND.hour)
+    hours = spread_by_size(loads, *ZONE_YEAR).groupBy(*DEMAND.hour)
     return hours.agg(
         *named(has_demand="bool_or(is_demand)", demand_mw=_current("demand_mw", "is_demand"), **_current_factors())
     )

@@ -3,6 +3,7 @@
 Every broadcast that the library asks for is decided here: behind a check of its size, with a shuffle beyond it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,11 @@ _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 RANGE = "_range"
 
+# Stored hourly rows take a few bytes each, so this is a million or two of them.
+STORED_BYTES_PER_TASK = 4 << 20
+_MOST_TASKS = 20_000
+_UNKNOWN_SIZE = (1 << 63) - 1
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of shuffle partitions for which the session is sized, but on one machine at most two per core."""
@@ -35,6 +41,20 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def tasks_for(frame: DataFrame) -> int:
+    """The `task_count`, or more where the files behind the frame are too large for that. No row is read."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    sizes = (int(str(source.stats().sizeInBytes())) for source in sources if source.nodeName() == "LogicalRelation")
+    wanted = math.ceil(sum(size for size in sizes if size < _UNKNOWN_SIZE) / STORED_BYTES_PER_TASK)
+    return max(min(wanted, _MOST_TASKS), task_count(frame.sparkSession))
+
+
+def spread_by_size(frame: DataFrame, *keys: str) -> DataFrame:
+    """Like `spread`, but what a task then sorts or holds stays about the same as the frame's files grow."""
+    return frame.repartition(tasks_for(frame), *keys)
+
+
 class Ranges:
     """At most `count` even ranges of the rows of `keys`, into which any table with those columns can be dealt.
 
