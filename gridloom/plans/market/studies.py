@@ -37,7 +37,7 @@ def scenario_dispatch_sweep(
         runs,
         solver="merit_order",
         optimal_capacities=rows_of_runs(capacities, runs),
-        hourly_dispatch=market.dispatch(cleared, curves),
+        hourly_dispatch=market.dispatch_table(cleared, curves),
         hourly_prices=rows_of_runs(market.prices(cleared), runs),
     )
     reason = "if(fleet_run_id IS NULL, 'no_fleet', 'no_bus_with_hours_and_assets')"

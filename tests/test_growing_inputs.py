@@ -1,17 +1,19 @@
 """Larger tables take more tasks, not larger ones, and rows multiply only after their last shuffle and sort."""
 
 import re
+from contextlib import nullcontext
 
 import pytest
 
 from gridloom.operators import skew
+from gridloom.plans.market import studies
 from gridloom.plans.prepare import inputs
 from gridloom.sources import bundle_store
 from gridloom.sources.bundle_store import BundleStore
-from tests.support import rows_of
+from tests.support import rows_of, without_broadcasts
 from tests.test_scale import steps_above
 from tests.test_shared_folders import choice_of_wind
-from tests.test_single_passes import plans_of
+from tests.test_single_passes import plans_of, write_of
 
 
 @pytest.fixture
@@ -42,3 +44,31 @@ def test_larger_profiles_are_sorted_by_more_tasks(spark, tmp_path, store, large_
 def test_rows_that_come_from_no_file_take_the_usual_tasks(spark, large_files):
     rows = spark.createDataFrame([(1,), (2,)], "id int")
     assert skew.spread_by_size(rows, "id").rdd.getNumPartitions() == skew.task_count(spark)
+
+
+def is_written_as_joined(plans: list[str]) -> bool:
+    """Whether dispatch goes from the join of hours and assets to its files without a shuffle or a sort."""
+    later, _, join = write_of("hourly_dispatch", plans).partition("SortMergeJoin")
+    return "period#" in join.partition("\n")[0] and not re.search(" (Exchange|Sort) ", later)
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_sweep_neither_moves_nor_sorts_its_dispatch(spark, tmp_path, store, broadcasts):
+    with nullcontext() if broadcasts else without_broadcasts(spark):
+        plans = plans_of(spark, studies.scenario_dispatch_sweep, choice_of_wind(spark, tmp_path, "A")[0], store.root)
+    assert is_written_as_joined(plans)
+    assert not re.search(rf"hashpartitioning\(.*{skew.RANGE}", write_of("hourly_dispatch", plans))
+    assert rows_of(store.table("hourly_dispatch"), "carrier", "dispatch_mw") == [("gas", 9), ("wind", 1)]
+
+
+@pytest.mark.parametrize("unnamed", [-1, 3])
+def test_a_fan_out_is_stored_as_its_join_with_repeated_rows_and_unnamed_runs(spark, store, unnamed):
+    labels = (f"string(nullif(id % 5, {unnamed})) AS scenario", "smallint(2009 + id % 2) AS weather_year")
+    runs = spark.range(12).selectExpr("id AS run_id", *labels)
+    hours = spark.range(60).selectExpr("nullif(id % 14, 1) AS run_id", "id % 4 AS timestep")
+    assets = runs.selectExpr("*", "explode(array(1, 2, 2)) AS asset")
+    table = skew.FanOut(hours, assets, ["run_id"], lambda joined: joined.select(*assets.columns, "timestep"))
+    store.publish(runs, {"values": table})
+    columns = table.rows().columns
+    assert store.table("values").select(columns).exceptAll(table.rows()).isEmpty()
+    assert store.table("values").count() == table.rows().count() == 141
