@@ -22,7 +22,7 @@ from gridloom.functions.windows import earlier
 from gridloom.operators import linked_hours, market
 from gridloom.operators.market import OFFER_SIZES, WEATHER, offered, taken
 from gridloom.operators.runs import rows_of_runs, run_series
-from gridloom.operators.skew import broadcast_if_small, shared_join, spread
+from gridloom.operators.skew import broadcast_if_small, shared_join, spread_by_size
 
 SIDES = ("a", "b")
 
@@ -77,7 +77,7 @@ def borrowed_hours(variants: DataFrame, hours: DataFrame) -> DataFrame:
     """The `paired_hours` of each variant's `source_run_id`, under its own `run_id`."""
     shared = hours.withColumnRenamed("run_id", "source_run_id")
     copies = shared_join(variants.select("run_id", "source_run_id"), shared, ["source_run_id"], ["run_id"])
-    return spread(copies.drop("source_run_id"), *RUN_PERIOD)
+    return spread_by_size(copies.drop("source_run_id"), *RUN_PERIOD)
 
 
 def couple(hours: DataFrame, curves: DataFrame, link_pcts: Sequence[int] = (100,)) -> DataFrame:

@@ -207,8 +207,8 @@ def as_runs(winners: DataFrame, checked: DataFrame, markets: Markets, scenario:
 def fleets(variants: DataFrame, markets: Markets, *carried: str) -> DataFrame:
     """The assets of each variant's `source_run_id`, at the variant's `sizes` and under its `run_id`."""
     assets = markets.assets.withColumnRenamed("run_id", "source_run_id")
-    owners = variants.select("run_id", "source_run_id", "sizes", *carried)
-    resized = formulas(p_nom_opt_mw=f"coalesce({lookup('sizes', 'asset')}, p_nom_opt_mw)")
+    owners = variants.select("run_id", "source_run_id", *named(sizes="map_from_entries(sizes)"), *carried)
+    resized = formulas(p_nom_opt_mw="coalesce(try_element_at(sizes, asset), p_nom_opt_mw)")
     return shared_join(owners, assets, ["source_run_id"], ["run_id"]).withColumns(resized).drop("sizes")
 
 

@@ -6,7 +6,7 @@ from contextlib import nullcontext
 import pytest
 
 from gridloom.operators import skew
-from gridloom.plans.market import studies
+from gridloom.plans.market import portfolios, studies
 from gridloom.plans.prepare import inputs
 from gridloom.sources import bundle_store
 from gridloom.sources.bundle_store import BundleStore
@@ -72,3 +72,10 @@ def test_a_fan_out_is_stored_as_its_join_with_repeated_rows_and_unnamed_runs(spa
     columns = table.rows().columns
     assert store.table("values").select(columns).exceptAll(table.rows()).isEmpty()
     assert store.table("values").count() == table.rows().count() == 141
+
+
+def test_a_linked_choice_indexes_sizes_once_and_scores_more_hours_on_more_tasks(spark, tmp_path, store, large_files):
+    plans = plans_of(spark, portfolios.linked_portfolio_choice, *choice_of_wind(spark, tmp_path, "AB"), store.root)
+    assert "element_at(map_from_entries(sizes" not in "".join(plans)
+    scoring = [plan for plan in plans if "FlatMapCoGroups" in plan]
+    assert min(tasks_after("FileScan", "run_id", scoring)) > skew.task_count(spark)
