@@ -15,7 +15,7 @@ from gridloom.functions.finance import period_weight
 from gridloom.operators import market
 from gridloom.operators.portfolios import BATCH, Markets, fleets, limited_assets
 from gridloom.operators.runs import rows_of_runs, run_series
-from gridloom.operators.skew import salted_join, shared_join, spread
+from gridloom.operators.skew import FanOut, salted_join, shared_join, tasks_for
 from gridloom.workspace import materialize, materialize_all
 
 
@@ -41,13 +41,13 @@ class LoneMarkets(Markets):
         )
         return cls(materialize(runs.drop("capacity_limits").join(cleared, "run_id", "left")), assets, hours)
 
-    def result_tables(self, runs: DataFrame, assets: DataFrame) -> dict[str, DataFrame]:
+    def result_tables(self, runs: DataFrame, assets: DataFrame) -> dict[str, DataFrame | FanOut]:
         curves = materialize(market.supply_curves(market.in_service(run_series(runs), assets)))
         hours = self._hours_for(runs.select("run_id", "source_run_id"), "run_id", together=SERIES)
         cleared = materialize(market.clear(hours, curves))
         return {
             "optimal_capacities": rows_of_runs(assets, runs),
-            "hourly_dispatch": market.dispatch(cleared, curves),
+            "hourly_dispatch": market.dispatch_table(cleared, curves),
             "hourly_prices": rows_of_runs(market.prices(cleared), runs),
         }
 
@@ -87,7 +87,7 @@ class LoneMarkets(Markets):
         batch = f"xxhash64(source_run_id, period, pmod(fleet, ceil(candidates / {BATCH}))) AS batch"
         batched = materialize(distinct.selectExpr(batch, "source_run_id", "period", "fleet", "offers"))
         hours = self._hours_for(batched.select("batch", "source_run_id", "period").distinct(), "batch", ["batch"])
-        offers = spread(batched, "batch").selectExpr("batch", "fleet", "inline(offers)")
+        offers = self._spread(batched, "batch").selectExpr("batch", "fleet", "inline(offers)")
         paid = market.supply_curves(offers, ["batch", "fleet"]).where("marginal_cost != 0 OR sheds")
         return (
             market.with_fleet(hours, paid, ["batch"])
@@ -100,4 +100,9 @@ class LoneMarkets(Markets):
     def _hours_for(self, users: DataFrame, user: str, together: Sequence[str]) -> DataFrame:
         """Each `user` with the hours of its `source_run_id` that agree with it in all its other columns."""
         hours = self.hours.withColumnRenamed("run_id", "source_run_id")
-        return spread(shared_join(users, hours, users.drop(user).columns, [user]).drop("source_run_id"), *together)
+        copies = shared_join(users, hours, users.drop(user).columns, [user])
+        return self._spread(copies.drop("source_run_id"), *together)
+
+    def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Hours and the offers that meet them take the same number of tasks, or their join would undo one of them."""
+        return rows.repartition(tasks_for(self.hours), *keys)

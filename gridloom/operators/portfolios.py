@@ -20,7 +20,7 @@ from gridloom.operators.market import INSTALLED_MW
 from gridloom.operators.networks import TECHNOLOGY_OF_ASSET
 from gridloom.operators.runs import latest
 from gridloom.operators.sizing import EQUAL_COST
-from gridloom.operators.skew import running_count, salted_join, shared_join
+from gridloom.operators.skew import FanOut, running_count, salted_join, shared_join
 from gridloom.operators.stacking import stack
 from gridloom.workspace import Scratch, materialize
 
@@ -52,7 +52,7 @@ class Markets(ABC):
         """The markets of those `runs` that are of this kind. Each carries the `capacity_limits` of its case."""
 
     @abstractmethod
-    def result_tables(self, runs: DataFrame, assets: DataFrame) -> dict[str, DataFrame]:
+    def result_tables(self, runs: DataFrame, assets: DataFrame) -> dict[str, DataFrame | FanOut]:
         """The capacities and hourly results of runs made by `as_runs`, given their `fleets`, by table name."""
 
     @abstractmethod

@@ -79,3 +79,10 @@ def test_a_linked_choice_indexes_sizes_once_and_scores_more_hours_on_more_tasks(
     assert "element_at(map_from_entries(sizes" not in "".join(plans)
     scoring = [plan for plan in plans if "FlatMapCoGroups" in plan]
     assert min(tasks_after("FileScan", "run_id", scoring)) > skew.task_count(spark)
+
+
+def test_a_one_region_choice_scores_on_more_tasks_and_writes_dispatch_as_joined(spark, tmp_path, store, large_files):
+    plans = plans_of(spark, portfolios.single_bus_portfolio_choice, *choice_of_wind(spark, tmp_path, "A"), store.root)
+    assert is_written_as_joined(plans)
+    assert max(tasks_after("FileScan", "batch", plans)) > skew.task_count(spark)
+    assert rows_of(store.table("hourly_dispatch"), "carrier", "dispatch_mw") == [("gas", 0), ("wind", 10)]
