@@ -22,7 +22,7 @@ from gridloom.functions.windows import earlier
 from gridloom.operators import linked_hours, market
 from gridloom.operators.market import OFFER_SIZES, WEATHER, offered, taken
 from gridloom.operators.runs import rows_of_runs, run_series
-from gridloom.operators.skew import broadcast_if_small, shared_join, spread_by_size
+from gridloom.operators.skew import FanOut, broadcast_if_small, shared_join, spread_by_size
 
 SIDES = ("a", "b")
 
@@ -105,8 +105,13 @@ def relaxed_costs(hours: DataFrame, curves: DataFrame, keys: Sequence[str]) -> D
 
 def dispatch(coupled: DataFrame, curves: DataFrame) -> DataFrame:
     """Each asset's `dispatch_mw` in hours whose `flow_mw` is settled."""
-    offers = market.with_fleet(coupled, curves.drop("link_mw"), RUN_PERIOD)
-    return offers.withColumn("dispatch_mw", F.expr(_DISPATCH_MW))
+    return dispatch_table(coupled, curves).rows()
+
+
+def dispatch_table(coupled: DataFrame, curves: DataFrame) -> FanOut:
+    """The rows of `dispatch` for a store, which makes them in the tasks that write them."""
+    delivered = formulas(dispatch_mw=_DISPATCH_MW)
+    return FanOut(coupled, curves.drop("link_mw"), RUN_PERIOD, lambda offers: offers.withColumns(delivered))
 
 
 def bus_prices(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -130,15 +135,17 @@ def link_flows(coupled: DataFrame, pairs: DataFrame) -> DataFrame:
     return shared.withColumns(formulas(flow_bus0_to_bus1_mw="flow_mw * share"))
 
 
-def result_tables(pairs: DataFrame, fleets: DataFrame, curves: DataFrame, coupled: DataFrame) -> dict[str, DataFrame]:
+def result_tables(
+    pairs: DataFrame, fleets: DataFrame, curves: DataFrame, coupled: DataFrame
+) -> dict[str, DataFrame | FanOut]:
     """The capacities, dispatch, prices and flows of some of the coupled runs, by the name of their table."""
     tables = {
         "optimal_capacities": rows_of_runs(fleets, pairs),
-        "hourly_dispatch": dispatch(coupled, rows_of_runs(curves, pairs)),
+        "hourly_dispatch": dispatch_table(coupled, rows_of_runs(curves, pairs)),
         "hourly_prices": bus_prices(coupled, pairs),
         "hourly_flows": link_flows(coupled, pairs),
     }
-    return {name: schemas.conform(rows, schemas.RESULT_TABLES[name]) for name, rows in tables.items()}
+    return {name: rows.transform(schemas.conform, schemas.RESULT_TABLES[name]) for name, rows in tables.items()}
 
 
 def summarize(coupled: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from gridloom.operators import coupling, market
 from gridloom.operators.portfolios import BATCH, VARIANT_ID, Markets, fleets, limited_assets
 from gridloom.operators.runs import run_series
 from gridloom.operators.sizing import EQUAL_COST
-from gridloom.operators.skew import salted_join
+from gridloom.operators.skew import FanOut, salted_join
 from gridloom.workspace import materialize, materialize_all
 
 # A bound may exceed the cost to beat by this share, which covers both a tie and rounding.
@@ -49,7 +49,7 @@ class LinkedMarkets(Markets):
         cleared = periods.where("both_offer").groupBy("run_id").agg(*named(periods=listed))
         return cls(materialize(pairs.drop("capacity_limits").join(cleared, "run_id", "left")), assets, hours)
 
-    def result_tables(self, runs: DataFrame, assets: DataFrame) -> dict[str, DataFrame]:
+    def result_tables(self, runs: DataFrame, assets: DataFrame) -> dict[str, DataFrame | FanOut]:
         curves = materialize(coupling.pooled_curves(runs, assets))
         coupled = materialize(coupling.couple(coupling.borrowed_hours(runs, self.hours), curves))
         return coupling.result_tables(runs, assets, curves, coupled)

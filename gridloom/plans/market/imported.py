@@ -7,6 +7,7 @@ from gridloom.functions import formulas
 from gridloom.functions.naming import RUN_FOLDER
 from gridloom.operators import coupling, forced, welfare
 from gridloom.operators.runs import base_runs, having_rows_in, latest, members, stored_pairs
+from gridloom.operators.skew import as_rows
 from gridloom.operators.stacking import stack
 from gridloom.plans.ingest import bundles
 from gridloom.plans.market.publishing import publish_study
@@ -63,7 +64,7 @@ def _publish_beside_bases(builds: DataFrame, inputs: Tables, stored: Tables) ->
     coupled = materialize(coupling.couple(coupling.borrowed_hours(both, hours), curves))
 
     runs = materialize(having_rows_in(planned, coupled))
-    unforced = welfare.components(bases, *coupling.result_tables(bases, fleets, curves, coupled).values())
+    unforced = welfare.components(bases, *map(as_rows, coupling.result_tables(bases, fleets, curves, coupled).values()))
     labels = runs.select("base_run_id", "run_id", *SCENARIO_YEAR)
     publish_study(
         stored.folder,

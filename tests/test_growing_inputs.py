@@ -86,3 +86,9 @@ def test_a_one_region_choice_scores_on_more_tasks_and_writes_dispatch_as_joined(
     assert is_written_as_joined(plans)
     assert max(tasks_after("FileScan", "batch", plans)) > skew.task_count(spark)
     assert rows_of(store.table("hourly_dispatch"), "carrier", "dispatch_mw") == [("gas", 0), ("wind", 10)]
+
+
+def test_a_linked_sweep_neither_moves_nor_sorts_its_dispatch(spark, tmp_path, store):
+    plans = plans_of(spark, studies.linked_dispatch_sweep, choice_of_wind(spark, tmp_path, "AB")[0], store.root)
+    assert is_written_as_joined(plans)
+    assert rows_of(store.table("hourly_dispatch"), "bus", "dispatch_mw") == [("A", 1), ("A", 9), ("B", 10)]
