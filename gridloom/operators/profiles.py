@@ -123,7 +123,7 @@ def bus_inputs(
     to the buses. The result is partitioned by `together` (by default `keys`), so joins, windows and aggregates that
     keep to those columns need no shuffle.
     """
-    return spread(unpartitioned_bus_inputs(buses, demand, factors, keys), *(together or keys))
+    return spread_by_size(unpartitioned_bus_inputs(buses, demand, factors, keys), *(together or keys))
 
 
 def unpartitioned_bus_inputs(buses: DataFrame, demand: DataFrame, factors: DataFrame, keys: Sequence[str]) -> DataFrame:

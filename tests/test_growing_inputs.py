@@ -92,3 +92,8 @@ def test_a_linked_sweep_neither_moves_nor_sorts_its_dispatch(spark, tmp_path, st
     plans = plans_of(spark, studies.linked_dispatch_sweep, choice_of_wind(spark, tmp_path, "AB")[0], store.root)
     assert is_written_as_joined(plans)
     assert rows_of(store.table("hourly_dispatch"), "bus", "dispatch_mw") == [("A", 1), ("A", 9), ("B", 10)]
+
+
+def test_a_forced_build_pairs_and_clears_more_hours_on_more_tasks(spark, tmp_path, store, large_files):
+    plans = plans_of(spark, studies.forced_build_study, choice_of_wind(spark, tmp_path, "AB")[0], store.root)
+    assert min(tasks_after("demand_profiles.parquet", "run_id", plans)) > skew.task_count(spark)
